@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +17,14 @@ from pyspark.sql import functions as F
 from fieldlens.functions.values import indicator
 from fieldlens.models.kernels import KernelMap, kernel_features
 from fieldlens.models.linear import LinearModel
-from fieldlens.operators.vectors import draw_vectors, map_vectors
-from fieldlens.runtime import SEED, cached, training_partitions
+from fieldlens.operators.vectors import Sums, as_matrix, draw_vectors, map_vectors, sum_over_batches
+from fieldlens.runtime import SEED, cached, materialize, training_partitions
 
 SVM_LANDMARKS = 256
-SVM_ITERATIONS = 60
+# The hinge's corner is rounded over this distance to either side, which gives Newton's method a curvature.
+HINGE_SMOOTHING = 0.25
+SVM_TOLERANCE = 1e-4
+SVM_MAX_PASSES = 100
 
 
 @dataclass(frozen=True)
@@ -77,14 +83,13 @@ class KernelSvm:
     @classmethod
     def fit(cls, examples: Examples, c: float = 1.0, seed: int = SEED) -> KernelSvm:
         """Minimise ``c`` times the summed hinge loss plus half the squared norm, with gamma = 1 / dimension."""
-        rows = examples.rows.select("id", "label", F.array(*examples.features).alias("vector"))
-        basis, _ = kernel_features("rbf", draw_vectors(rows, examples.n, SVM_LANDMARKS, seed))
-        lifted = rows.select("label", array_to_vector(map_vectors("vector", basis, "array<double>")).alias("features"))
-        machine = LinearSVC(regParam=1 / (c * examples.n), standardization=False, maxIter=SVM_ITERATIONS).fit(lifted.coalesce(training_partitions(examples.n)))
-        margin = basis.then(machine.coefficients.toArray(), machine.intercept)
-
-        with cached(rows.select("label", map_vectors("vector", margin, "double").alias("margin"))) as margins:
-            calibration = Logistic.fit(Examples(margins, ["margin"], examples.n, examples.positives))
+        with cached(examples.rows.select("id", "label", F.array(*examples.features).alias("vector"))) as rows:
+            basis, _ = kernel_features("rbf", draw_vectors(rows, examples.n, SVM_LANDMARKS, seed))
+            weights = _minimise_hinge(rows, basis, c)
+            margin = basis.then(weights[:-1], weights[-1])
+            margins = materialize(rows.select("label", map_vectors("vector", margin, "double").alias("margin")))
+
+        calibration = Logistic.fit(Examples(margins, ["margin"], examples.n, examples.positives))
         if calibration.log_odds.weights[0] < 0:
             base_rate = math.log(examples.positives / (examples.n - examples.positives))
             calibration = Logistic(["margin"], LinearModel([0.0], base_rate))
@@ -94,3 +99,35 @@ class KernelSvm:
         """Add ``margin``, ``probability`` and ``predicted``, which follows the sign of the margin."""
         scored = df.withColumn("margin", map_vectors(F.array(*self.features), self.margin, "double"))
         return scored.withColumns({"probability": self.calibration.probability(), "predicted": indicator(F.col("margin") > 0)})
+
+
+def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:
+    """The feature weights and, last, the intercept, by Newton's method in the primal (Chapelle, 2007).
+
+    This takes about ten passes and computes the kernel features as it goes. MLlib's LinearSVC takes over a
+    hundred, on a cached copy of those features that is dozens of times the size of the rows.
+    """
+    penalised = np.append(np.ones(basis.weights.shape[1]), 0.0)
+    weights, step, lowest = np.zeros_like(penalised), np.zeros_like(penalised), math.inf
+    for _ in range(SVM_MAX_PASSES):
+        trial = weights - step
+        loss, gradient, hessian = sum_over_batches(rows, partial(_hinge_sums, basis, trial))
+        objective = c * loss + penalised @ trial**2 / 2
+        if objective > lowest:
+            step /= 3
+            continue
+        weights, lowest, gradient = trial, objective, c * gradient + penalised * trial
+        step = np.linalg.solve(c * hessian + np.eye(len(trial)), gradient)
+        if gradient @ step <= SVM_TOLERANCE * objective:
+            break
+    return weights
+
+
+def _hinge_sums(basis: KernelMap, weights: np.ndarray, batch: pa.RecordBatch) -> Sums:
+    features = np.column_stack([basis(as_matrix(batch["vector"])), np.ones(batch.num_rows)])
+    sign, width = 2.0 * batch["label"].to_numpy() - 1, 2 * HINGE_SMOOTHING
+    shortfall = 1 + HINGE_SMOOTHING - sign * (features @ weights)
+    slope = np.clip(shortfall / width, 0, 1)
+    # No row is near the corner at the start. Counting all of them makes the first step a least-squares fit.
+    curved = features[(slope > 0) & (slope < 1)] / math.sqrt(width) if weights.any() else features
+    return [slope @ (shortfall - slope * HINGE_SMOOTHING), -(sign * slope) @ features, curved.T @ curved]

@@ -69,9 +69,10 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
 
 def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> DataFrame:
     ends = positions.select(F.col("id").alias("neighbor_id"), F.col("vector").alias("neighbor_vector"))
-    placed = edges.join(ends, "neighbor_id").join(tiles.place(positions), "id")
-    by_tile = placed.repartition(task_count(edges.sparkSession), "cell", "shard").groupBy("cell", "shard")
-    return by_tile.applyInArrow(lambda tile: relaxation.relax(tile), positions.schema.toNullable())
+    tile = (F.col("cell") * tiles.shards + F.col("shard")).alias("tile")
+    placed = edges.join(ends, "neighbor_id").join(tiles.place(positions).select("id", "vector", "cell", tile), "id")
+    by_tile = placed.repartitionById(task_count(edges.sparkSession), "tile").groupBy("tile")
+    return by_tile.applyInArrow(lambda rows: relaxation.relax(rows), positions.schema.toNullable())
 
 
 def _memberships(distances: np.ndarray) -> np.ndarray:
@@ -138,9 +139,9 @@ class _Relaxation:
 
     def _pull(self, offset: np.ndarray) -> np.ndarray:
         square = offset.real**2 + offset.imag**2 + 1e-12
-        power = self.a * square**self.b
+        power = self.a * square.astype(np.float32) ** self.b
         return offset * (-2 * self.b * power / (square * (1 + power)))
 
     def _push(self, offset: np.ndarray) -> np.ndarray:
-        square = offset.real**2 + offset.imag**2 + 1e-3
+        square = (offset.real**2 + offset.imag**2).astype(np.float32) + 1e-3
         return offset * np.minimum(2 * self.b / (square * (1 + self.a * square**self.b)), MAX_MOVE / np.sqrt(square))

@@ -23,7 +23,7 @@ MIN_COUNT = 2
 # MLlib broadcasts its whole model in every epoch. This many terms of 100 dimensions take 400 MB.
 MAX_TRAINED_TERMS = 500_000
 # Partitions train apart and are averaged after each epoch, so each needs enough text to learn from.
-MIN_WORDS_PER_PARTITION = 50_000
+MIN_WORDS_PER_PARTITION = 25_000
 
 
 def vocabulary(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.operators.vectors import draw_vectors, map_vectors
@@ -61,7 +61,8 @@ class Cells:
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add the ``cell`` that each ``vector`` lies in, and the row's ``shard`` of that cell."""
-        return df.withColumns({"cell": self._cell_column(), "shard": F.pmod(F.hash("id"), F.lit(self.shards))})
+        cell = map_vectors("vector", self.cell_of, "int")
+        return df.withColumns({"cell": cell, "shard": F.pmod(F.hash("id"), F.lit(self.shards))})
 
     def cell_of(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
@@ -86,9 +87,6 @@ class Cells:
             gap = np.concatenate([gap, far_gap[crosses]])
         return rows, split
 
-    def _cell_column(self) -> Column:
-        return map_vectors("vector", self.cell_of, "int") if self.depth else F.lit(1)
-
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         # Added in a fixed order, unlike a matrix product, so a retried task puts every row in the same cell.
         return sum(np.outer(column, direction) for column, direction in zip(vectors.T, self.rotation, strict=True))
