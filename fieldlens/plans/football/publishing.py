@@ -65,6 +65,12 @@ def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def query_football(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Answer a Spark SQL query over the typed stadiums, teams, players, registrations, matches and goals."""
+    with named_tables(report_tables(spark, data_dir)):
+        return spark.sql(sql)
+
+
 def run_football_reports(
     spark: SparkSession,
     data_dir: str,
