@@ -22,7 +22,7 @@ from fieldlens.runtime import SEED, cached, materialize, training_partitions
 
 SVM_LANDMARKS = 256
 # The hinge's corner is rounded over this distance to either side, which gives Newton's method a curvature.
-HINGE_SMOOTHING = 0.25
+HINGE_SMOOTHING = 0.5
 SVM_TOLERANCE = 1e-4
 SVM_MAX_PASSES = 100
 
@@ -108,15 +108,16 @@ def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:
     hundred, on a cached copy of those features that is dozens of times the size of the rows.
     """
     penalised = np.append(np.ones(basis.weights.shape[1]), 0.0)
-    weights, step, lowest = np.zeros_like(penalised), np.zeros_like(penalised), math.inf
+    (weights, gradient, step), lowest = np.zeros((3, len(penalised))), math.inf
     for _ in range(SVM_MAX_PASSES):
         trial = weights - step
-        loss, gradient, hessian = sum_over_batches(rows, partial(_hinge_sums, basis, trial))
+        loss, loss_gradient, hessian = sum_over_batches(rows, partial(_hinge_sums, basis, trial))
         objective = c * loss + penalised @ trial**2 / 2
         if objective > lowest:
-            step /= 3
+            # Back off to the lowest point of the parabola through both ends of the step.
+            step *= max(gradient @ step / (objective - lowest + gradient @ step) / 2, 0.02)
             continue
-        weights, lowest, gradient = trial, objective, c * gradient + penalised * trial
+        weights, lowest, gradient = trial, objective, c * loss_gradient + penalised * trial
         step = np.linalg.solve(c * hessian + np.eye(len(trial)), gradient)
         if gradient @ step <= SVM_TOLERANCE * objective:
             break
@@ -124,10 +125,13 @@ def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:
 
 
 def _hinge_sums(basis: KernelMap, weights: np.ndarray, batch: pa.RecordBatch) -> Sums:
-    features = np.column_stack([basis(as_matrix(batch["vector"])), np.ones(batch.num_rows)])
-    sign, width = 2.0 * batch["label"].to_numpy() - 1, 2 * HINGE_SMOOTHING
-    shortfall = 1 + HINGE_SMOOTHING - sign * (features @ weights)
-    slope = np.clip(shortfall / width, 0, 1)
+    """The loss, its gradient and its Hessian. Only the rows near the corner need their features spelled out."""
+    similarity, sign = basis.similarities(as_matrix(batch["vector"])), 2.0 * batch["label"].to_numpy() - 1
+    shortfall = 1 + HINGE_SMOOTHING - sign * (similarity @ (basis.weights @ weights[:-1]) + weights[-1])
+    slope = np.clip(shortfall / (2 * HINGE_SMOOTHING), 0, 1)
+    gradient = -np.append((sign * slope) @ similarity @ basis.weights, sign @ slope)
+
     # No row is near the corner at the start. Counting all of them makes the first step a least-squares fit.
-    curved = features[(slope > 0) & (slope < 1)] / math.sqrt(width) if weights.any() else features
-    return [slope @ (shortfall - slope * HINGE_SMOOTHING), -(sign * slope) @ features, curved.T @ curved]
+    curved, width = (similarity[(slope > 0) & (slope < 1)], 2 * HINGE_SMOOTHING) if weights.any() else (similarity, 1)
+    features = np.column_stack([curved @ basis.weights, np.ones(len(curved))])
+    return [slope @ (shortfall - slope * HINGE_SMOOTHING), gradient, features.T @ features / width]

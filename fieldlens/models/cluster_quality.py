@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.operators.scaling import Scaler
-from fieldlens.operators.vectors import Sums, as_matrix, squared_distance, squared_distances, sum_over_batches, uniform_draw
+from fieldlens.operators.vectors import Sums, as_matrix, in_chunks, squared_distance, squared_distances, sum_over_batches, uniform_draw
 from fieldlens.runtime import SEED, collect_bounded, small_frame
 
 MAX_CLUSTERS = 4096
@@ -145,8 +145,7 @@ def _silhouette_sums(clusters: Sequence[_Cluster], labelings: Sequence[list[int]
     sums = []
     for group in labelings:
         rows, total = np.flatnonzero(np.isin(slots, group)), 0.0
-        for start in range(0, len(rows), _CHUNK_ROWS):
-            chunk = rows[start : start + _CHUNK_ROWS]
+        for chunk in in_chunks(rows, _CHUNK_ROWS):
             total += weights[chunk] @ _scores([clusters[slot] for slot in group], slots[chunk] - group[0], vectors[chunk])
         sums.append(np.array([total, weights[rows].sum()]))
     return sums

@@ -1,7 +1,7 @@
 """Gradient descent for the line ``y = w * x + b``, with the loss of every epoch.
 
-The squared error of a line and its gradient depend on a batch only through five means. One scan computes those
-for every batch of every epoch, so 500 epochs cost one Spark job instead of 500 or more.
+The squared error of a line and its gradient depend on a batch only through five means. One scan yields those
+for every batch of every epoch, so the cost per row does not grow with the number of epochs.
 """
 
 from __future__ import annotations
@@ -12,31 +12,38 @@ from operator import attrgetter
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldlens.runtime import SEED, small_frame
+from fieldlens.runtime import SEED, materialize, small_frame
 
 HISTORY_SCHEMA = "epoch int, loss double, w double, b double"
+# Rows are hashed into this many random packets, and it is the packets that each epoch deals into batches.
+PACKETS = 4096
+
+_SUMS = ("x", "y", "xx", "xy", "yy")
 
 
 def batch_descent(df: DataFrame, x: str, y: str, rate: float, epochs: int) -> DataFrame:
     """One step per epoch over all rows, from zero. ``loss`` is taken before the step, ``w`` and ``b`` after."""
-    means = df.agg(*_means(x, y)).first()
+    means = df.agg(*_sums(x, y)).agg(*_means()).first()
     history, w, b = [], 0.0, 0.0
-    for epoch in range(1, epochs + 1) if means.x is not None else ():
-        loss = _loss(means, w, b)
-        w, b = _step(means, w, b, rate)
-        history.append((epoch, loss, w, b))
+    if means.x is not None:
+        for epoch in range(1, epochs + 1):
+            loss = _loss(means, w, b)
+            w, b = _step(means, w, b, rate)
+            history.append((epoch, loss, w, b))
     return small_frame(df.sparkSession, history, HISTORY_SCHEMA)
 
 
 def minibatch_descent(
     df: DataFrame, key: str, x: str, y: str, rate: float, epochs: int, batches: int = 4, seed: int = SEED
 ) -> DataFrame:
-    """One step per batch, with the rows dealt afresh in each epoch. ``loss`` is over all rows, after the epoch."""
-    overall = df.agg(*_means(x, y)).first()
-    dealt = df.select(key, x, y, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
-    batch = F.pmod(F.xxhash64(F.lit(seed), key, "epoch"), F.lit(batches)).alias("batch")
-    # At most epochs * batches rows, and they are aggregated before the shuffle.
-    schedule = sorted(dealt.groupBy("epoch", batch).agg(*_means(x, y)).collect())
+    """One step per batch, with the batches dealt afresh in each epoch. ``loss`` is over all rows, after the epoch."""
+    packet = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(PACKETS)).alias("packet")
+    packets = materialize(df.groupBy(packet).agg(*_sums(x, y)))
+    overall = packets.agg(*_means()).first()
+    dealt = packets.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    batch = F.pmod(F.xxhash64(F.lit(seed), "packet", "epoch"), F.lit(batches)).alias("batch")
+    # At most epochs * batches rows.
+    schedule = sorted(dealt.groupBy("epoch", batch).agg(*_means()).collect())
 
     history, w, b = [], 0.0, 0.0
     for epoch, steps in groupby(schedule, attrgetter("epoch")):
@@ -46,9 +53,14 @@ def minibatch_descent(
     return small_frame(df.sparkSession, history, HISTORY_SCHEMA)
 
 
-def _means(x_name: str, y_name: str) -> list[Column]:
+def _sums(x_name: str, y_name: str) -> list[Column]:
     x, y = F.col(x_name).cast("double"), F.col(y_name).cast("double")
-    return [F.avg(value).alias(name) for name, value in {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}.items()]
+    terms = zip(_SUMS, (x, y, x * x, x * y, y * y), strict=True)
+    return [F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in terms)]
+
+
+def _means() -> list[Column]:
+    return [F.try_divide(F.sum(name), F.sum("n")).alias(name) for name in _SUMS]
 
 
 def _step(means: Row, w: float, b: float, rate: float) -> tuple[float, float]:

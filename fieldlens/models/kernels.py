@@ -10,6 +10,10 @@ import numpy as np
 from fieldlens.operators.vectors import squared_distances
 
 
+def _cube(matrix: np.ndarray) -> np.ndarray:
+    return matrix * matrix * matrix
+
+
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1.0)
@@ -18,9 +22,9 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 # Each takes two matrices of z-scored rows. gamma is 1 / dimension, the degree 3 and the constant term 1.
 KERNELS: dict[str, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
     "linear": lambda x, y: x @ y.T,
-    "poly": lambda x, y: (x @ y.T / x.shape[1] + 1) ** 3,
-    "rbf": lambda x, y: np.exp(-squared_distances(x, y) / x.shape[1]),
-    "sigmoid": lambda x, y: np.tanh(x @ y.T / x.shape[1] + 1),
+    "poly": lambda x, y: _cube(x @ (y.T / x.shape[1]) + 1),
+    "rbf": lambda x, y: np.exp(squared_distances(x, y) * (-1 / x.shape[1])),
+    "sigmoid": lambda x, y: np.tanh(x @ (y.T / x.shape[1]) + 1),
     "cosine": lambda x, y: _unit_rows(x) @ _unit_rows(y).T,
 }
 # These are dot products in the original dimensions, so the coordinate axes are exact landmarks.
@@ -38,7 +42,11 @@ class KernelMap:
     offset: np.ndarray | float = 0.0
 
     def __call__(self, vectors: np.ndarray) -> np.ndarray:
-        return KERNELS[self.kernel](vectors, np.asarray(self.landmarks)) @ np.asarray(self.weights) + self.offset
+        return self.similarities(vectors) @ np.asarray(self.weights) + self.offset
+
+    def similarities(self, vectors: np.ndarray) -> np.ndarray:
+        """The kernel between each vector and each landmark."""
+        return KERNELS[self.kernel](vectors, np.asarray(self.landmarks))
 
     def then(self, weights: np.ndarray, offset: np.ndarray | float) -> KernelMap:
         """This map of features followed by a linear one, folded into a single step."""

@@ -21,8 +21,8 @@ from fieldlens.operators.cells import Cells
 from fieldlens.operators.vectors import Points, as_arrow, as_matrix, draw_vectors, map_vectors, uniform_draw
 from fieldlens.runtime import SEED, materialize, task_count
 
-SWEEPS = 5
-EPOCHS_PER_SWEEP = 40
+SWEEPS = 4
+EPOCHS_PER_SWEEP = 30
 TILE_ROWS = 4096
 # Points outside a tile push on it through a sample of this size.
 BACKGROUND_ROWS = 4096
@@ -39,7 +39,7 @@ def neighbor_layout(points: Points, graph: DataFrame, min_dist: float = 0.1, see
         for sweep in range(SWEEPS):
             tiles = Cells.fit(positions, points.n_distinct, 2, TILE_ROWS, seed + sweep)
             background = draw_vectors(positions, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
-            relaxation = _Relaxation(sweep, seed, points.n_distinct, *curve, background, tiles.cell_of(background))
+            relaxation = _Relaxation(sweep, seed, points.n_distinct, *curve, background)
             positions = materialize(_sweep(positions, edges, tiles, relaxation))
     return positions.select("id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y"))
 
@@ -69,9 +69,9 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
 
 def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> DataFrame:
     ends = positions.select(F.col("id").alias("neighbor_id"), F.col("vector").alias("neighbor_vector"))
-    tile = (F.col("cell") * tiles.shards + F.col("shard")).alias("tile")
-    placed = edges.join(ends, "neighbor_id").join(tiles.place(positions).select("id", "vector", "cell", tile), "id")
-    by_tile = placed.repartitionById(task_count(edges.sparkSession), "tile").groupBy("tile")
+    starts = tiles.place(positions).withColumn("cell", F.col("cell").cast("int"))
+    placed = edges.join(ends, "neighbor_id").join(starts, "id")
+    by_tile = placed.repartitionById(task_count(edges.sparkSession), "cell").groupBy("cell")
     return by_tile.applyInArrow(lambda rows: relaxation.relax(rows), positions.schema.toNullable())
 
 
@@ -110,7 +110,6 @@ class _Relaxation:
     a: float
     b: float
     background: np.ndarray
-    background_cells: np.ndarray
 
     def relax(self, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("id", "ascending"), ("neighbor_id", "ascending")])
@@ -118,8 +117,9 @@ class _Relaxation:
         neighbors, strength, cell = tile["neighbor_id"].to_numpy(), tile["strength"].to_numpy(), tile["cell"][0].as_py()
 
         # One array holds the tile's moving points, then the other ends of its edges, then the background.
-        outside = self.background[self.background_cells != cell]
-        places = _plane(np.vstack([as_matrix(tile["vector"])[first], as_matrix(tile["neighbor_vector"]), outside]))
+        own = _plane(as_matrix(tile["vector"])[first])
+        outside = np.setdiff1d(_plane(self.background), own)
+        places = np.concatenate([own, _plane(as_matrix(tile["neighbor_vector"])), outside])
         inside = np.minimum(np.searchsorted(ids, neighbors), len(ids) - 1)
         target = np.where(ids[inside] == neighbors, inside, len(ids) + np.arange(len(source)))
         random = np.random.default_rng([self.seed, self.sweep, cell])

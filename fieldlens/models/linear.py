@@ -14,6 +14,7 @@ from fieldlens.models.moments import Moments
 # Directions with less than this share of the largest variance are taken to have none.
 RANK_TOLERANCE = 1e-11
 MAX_SWEEPS = 20_000
+SWEEP_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -58,9 +59,17 @@ def elastic_net(moments: Moments, alpha: float = 0.01, l1_ratio: float = 0.5) ->
         for j in varying:
             pull = cross[j] - gram[j] @ weights + gram[j, j] * weights[j]
             weights[j] = (pull - min(max(pull, -l1), l1)) / (gram[j, j] + l2)
-        if np.abs(weights - previous).max() <= 1e-12 * np.abs(weights).max():
+        if gram.diagonal() @ (weights - previous) ** 2 <= SWEEP_TOLERANCE * moments.covariance[-1, -1]:
             break
-    return _model(moments, weights, _mse(moments, weights) / 2 + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2)
+
+    # The sweeps have settled which weights stay, and their signs. One linear solve now makes them exact.
+    kept, curvature = np.flatnonzero(weights), gram + l2 * np.eye(len(gram))
+    slope = cross - curvature @ weights - l1 * np.sign(weights)
+    exact = weights[kept] + np.linalg.lstsq(curvature[np.ix_(kept, kept)], slope[kept], rcond=RANK_TOLERANCE)[0]
+    if (exact * weights[kept] > 0).all():
+        weights[kept] = exact
+    penalty = l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
+    return _model(moments, weights, _mse(moments, weights) / 2 + penalty)
 
 
 LINEAR_FITS: dict[str, Callable[[Moments], LinearModel]] = {

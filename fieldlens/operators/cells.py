@@ -1,92 +1,178 @@
-"""Range partitioning for vectors: boxes that hold about equally many rows, cut from a bounded sample."""
+"""Range partitioning for vectors: cells of space that hold about equally many rows.
+
+Like Spark's own range partitioner, it takes its boundaries from a bounded sample. Where one such sample cannot
+make the cells small enough, each cell is cut again from a sample of its own, in a task, for as many levels as needed.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from fieldlens.operators.vectors import draw_vectors, map_vectors
+from fieldlens.operators.joins import LookupTable, lookup_all
+from fieldlens.operators.vectors import as_arrow, as_matrix, draw_vectors, in_chunks, uniform_draw
+from fieldlens.runtime import materialize, task_count
 
 SAMPLE_PER_CELL = 32
-# The sample never holds more numbers than this. Rows beyond what it can cut apart are dealt into shards.
-MAX_SAMPLE_NUMBERS = 1 << 24
+# No sample holds more numbers than this, which bounds the depth of a level.
+MAX_SAMPLE_NUMBERS = 1 << 23
+MAX_INNER_DEPTH = 10
+
+_ROUTED_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
-class Cells:
-    """``2 ** depth`` boxes made by halving space at medians along the sample's principal axes.
+class Splits:
+    """Boxes made by halving space again and again, at medians along the principal axes of a sample.
 
-    Split ``i`` has the children ``2i`` and ``2i + 1``; it cuts the range ``low[i]`` to ``high[i]`` of ``axis[i]``.
+    Row ``i`` of ``table`` is a split ``(axis, low, cut, high)`` with the children ``2i`` and ``2i + 1``.
     """
 
-    depth: int
-    shards: int
     rotation: np.ndarray
-    axis: np.ndarray
-    low: np.ndarray
-    cut: np.ndarray
-    high: np.ndarray
+    table: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, n_rows: int, dimension: int, block_rows: int, seed: int) -> Cells:
-        """Cells for ``n_rows`` rows ``(id, vector)``, with at most about ``block_rows`` in a shard of a cell."""
-        blocks = math.ceil(n_rows / block_rows)
-        affordable = int(math.log2(MAX_SAMPLE_NUMBERS / (SAMPLE_PER_CELL * dimension)))
-        depth = min(math.ceil(math.log2(blocks)), affordable)
-        sample = draw_vectors(df, n_rows, SAMPLE_PER_CELL << depth, seed) if depth else np.zeros((1, dimension))
-        return cls.from_sample(sample, depth, math.ceil(blocks / (1 << depth)))
-
-    @classmethod
-    def from_sample(cls, sample: np.ndarray, depth: int, shards: int) -> Cells:
-        """Cut each box across the axis along which its share of the sample spreads most."""
+    def from_sample(cls, sample: np.ndarray, depth: int) -> Splits:
+        """``2 ** depth`` boxes, each cut across the axis along which its share of the sample spreads most."""
         centred = sample - sample.mean(axis=0)
-        rotation = np.linalg.eigh(centred.T @ centred)[1]
-        axis = np.zeros(1 << depth, dtype=int)
-        low, cut, high = np.zeros((3, 1 << depth))
+        rotation, table = np.linalg.eigh(centred.T @ centred)[1], np.zeros((1 << depth, 4))
         unbounded = np.full(sample.shape[1], np.inf)
         boxes = {1: (sample @ rotation, -unbounded, unbounded)}
-        for split in range(1, 1 << depth):
+        for split in range(1, len(table)):
             inside, lows, highs = boxes.pop(split)
-            along = inside.var(axis=0).argmax() if len(inside) else 0
-            middle = np.clip(np.median(inside[:, along]) if len(inside) else 0.0, lows[along], highs[along])
-            axis[split], low[split], cut[split], high[split] = along, lows[along], middle, highs[along]
-            above, is_cut = inside[:, along] > middle, np.arange(len(lows)) == along
-            boxes[2 * split] = inside[~above], lows, np.where(is_cut, middle, highs)
-            boxes[2 * split + 1] = inside[above], np.where(is_cut, middle, lows), highs
-        return cls(depth, shards, rotation, axis, low, cut, high)
+            axis = inside.var(axis=0).argmax() if len(inside) else 0
+            cut = np.clip(np.median(inside[:, axis]) if len(inside) else 0.0, lows[axis], highs[axis])
+            table[split] = axis, lows[axis], cut, highs[axis]
+            above, is_axis = inside[:, axis] > cut, np.arange(len(lows)) == axis
+            boxes[2 * split] = inside[~above], lows, np.where(is_axis, cut, highs)
+            boxes[2 * split + 1] = inside[above], np.where(is_axis, cut, lows), highs
+        return cls(rotation, table)
 
-    def place(self, df: DataFrame) -> DataFrame:
-        """Add the ``cell`` that each ``vector`` lies in, and the row's ``shard`` of that cell."""
-        cell = map_vectors("vector", self.cell_of, "int")
-        return df.withColumns({"cell": cell, "shard": F.pmod(F.hash("id"), F.lit(self.shards))})
-
-    def cell_of(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector."""
-        rotated, rows = self._rotate(vectors), np.arange(len(vectors))
-        split = np.ones(len(vectors), dtype=np.int32)
-        for _ in range(self.depth):
-            split = 2 * split + (rotated[rows, self.axis[split]] > self.cut[split])
-        return split
-
-    def cells_within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ``(row, cell)`` for which the cell's box comes within that row's ``radius`` of its vector."""
-        rotated, rows = self._rotate(vectors), np.arange(len(vectors))
-        split, gap = np.ones(len(vectors), dtype=np.int32), np.zeros(len(vectors))
-        for _ in range(self.depth):
-            x = rotated[rows, self.axis[split]]
-            near = 2 * split + (x > self.cut[split])
-            outside = x - np.clip(x, self.low[split], self.high[split])
-            far_gap = gap - outside**2 + (x - self.cut[split]) ** 2
-            crosses = far_gap <= radius[rows] ** 2
+    def boxes_within(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ``(row, box)`` for which the box holds the row's vector or is nearer to it than its ``reach``."""
+        # Added in a fixed order, unlike a matrix product, so a retried task puts every row in the same box.
+        rotated = sum(np.outer(column, direction) for column, direction in zip(vectors.T, self.rotation, strict=True))
+        rows, split, gap = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64), np.zeros(len(vectors))
+        while split[0] < len(self.table):
+            axis, low, cut, high = self.table[split].T
+            x = rotated[rows, axis.astype(int)]
+            near = 2 * split + (x > cut)
+            far_gap = gap - (x - np.clip(x, low, high)) ** 2 + (x - cut) ** 2
+            crosses = np.maximum(far_gap, 0) < reach[rows] ** 2
             rows = np.concatenate([rows, rows[crosses]])
             split = np.concatenate([near, near[crosses] ^ 1])
             gap = np.concatenate([gap, far_gap[crosses]])
-        return rows, split
+        return rows, split - len(self.table)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The ``top`` splits, and per further level its depth and a table with the splits of each cell so far."""
+
+    top: Splits
+    inner_levels: Sequence[tuple[int, DataFrame]] = ()
+
+    @classmethod
+    def fit(cls, df: DataFrame, n_rows: int, dimension: int, cell_rows: int, seed: int) -> Cells:
+        """Cells of at most about ``cell_rows`` for ``n_rows`` rows ``(id, vector)`` without large groups of copies."""
+        needed = math.ceil(math.log2(math.ceil(n_rows / cell_rows)))
+        affordable = int(math.log2(MAX_SAMPLE_NUMBERS / (SAMPLE_PER_CELL * dimension)))
+        reached = min(needed, affordable)
+        sample = draw_vectors(df, n_rows, SAMPLE_PER_CELL << reached, seed) if reached else np.zeros((1, dimension))
+        cells = cls(Splits.from_sample(sample, reached))
+        while reached < needed:
+            depth = min(needed - reached, affordable, MAX_INNER_DEPTH)
+            reached += depth
+            drawn = df.where(uniform_draw("id", seed) < (SAMPLE_PER_CELL << reached) / n_rows).select("id", "vector")
+            by_cell = cells.place(drawn).groupBy("cell")
+            schema = "cell bigint, rotation array<array<double>>, splits array<array<double>>"
+            level = materialize(by_cell.applyInArrow(_cell_cutter(depth), schema))
+            cells = cls(cells.top, [*cells.inner_levels, (depth, level)])
+        return cells
+
+    @property
+    def is_single(self) -> bool:
+        """Whether all of space is one cell."""
+        return len(self.top.table) == 1
+
+    def place(self, df: DataFrame) -> DataFrame:
+        """Add the ``cell`` that each ``vector`` lies in."""
+        return self.visits(df.withColumn("reach", F.lit(0.0)))
+
+    def visits(self, df: DataFrame) -> DataFrame:
+        """Each row once per ``cell`` that is within its ``reach``, a column that is dropped."""
+        schema = StructType(list(df.schema)).add("cells", ArrayType(LongType())).toNullable()
+
+        def one_per_cell(routed: DataFrame) -> DataFrame:
+            return routed.select(*df.columns, F.explode("cells").alias("cell"))
+
+        visits = one_per_cell(df.mapInArrow(partial(_route_batches, self.top), schema))
+        for depth, level in self.inner_levels:
+            visits = one_per_cell(join_cells(visits, level, partial(_route_inside, depth), schema, _ROUTED_AT_ONCE))
+        return visits.drop("reach")
+
+
+def join_cells(
+    visits: DataFrame,
+    residents: DataFrame,
+    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    part_rows: int,
+) -> DataFrame:
+    """Call ``combine(visits, residents)`` per cell, where the residents of a cell are few.
+
+    A cell may draw any number of visits. They are dealt into parts of about ``part_rows``, each with its own
+    copy of the residents, so a popular cell is shared among many tasks.
+    """
+    loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    parts = [LookupTable.of(loads, "cell")]
+    left = lookup_all(visits, parts, "inner").withColumn("part", F.pmod(F.xxhash64("id"), "parts") + 1)
+    right = lookup_all(residents, parts, "inner").withColumn("part", F.explode(F.expr("sequence(1L, parts)")))
+
+    def by_part(side: DataFrame):
+        # Naming the columns anew keeps the two sides apart when they come from one table.
+        renamed = side.toDF(*side.columns).drop("parts")
+        return renamed.repartition(task_count(side.sparkSession), "cell", "part").groupBy("cell", "part")
+
+    result = to_arrow_schema(schema)
+    paired = by_part(left).cogroup(by_part(right))
+    return paired.applyInArrow(lambda a, b: combine(a, b).select(result.names).cast(result), schema)
+
+
+def _cell_cutter(depth: int) -> Callable[[pa.Table], pa.Table]:
+    def cut(sample: pa.Table) -> pa.Table:
+        splits = Splits.from_sample(as_matrix(sample.sort_by("id")["vector"]), depth)
+        arrays = {"rotation": as_arrow(splits.rotation[None]), "splits": as_arrow(splits.table[None])}
+        return pa.table({"cell": sample["cell"][:1], **arrays})
+
+    return cut
+
+
+def _cell_lists(splits: Splits, rows: pa.Table | pa.RecordBatch, first_cell: int = 0) -> pa.Array:
+    owners, boxes = splits.boxes_within(as_matrix(rows["vector"]), rows["reach"].to_numpy())
+    offsets = np.append(0, np.bincount(owners).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, first_cell + boxes[np.argsort(owners, kind="stable")])
+
+
+def _route_batches(top: Splits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in in_chunks(batch, _ROUTED_AT_ONCE):
+            yield chunk.append_column("cells", _cell_lists(top, chunk))
+
 
-    def _rotate(self, vectors: np.ndarray) -> np.ndarray:
-        # Added in a fixed order, unlike a matrix product, so a retried task puts every row in the same cell.
-        return sum(np.outer(column, direction) for column, direction in zip(vectors.T, self.rotation, strict=True))
+def _route_inside(depth: int, rows: pa.Table, stored: pa.Table) -> pa.Table:
+    if stored.num_rows:
+        splits = Splits(as_matrix(stored["rotation"][0].values), as_matrix(stored["splits"][0].values))
+    else:
+        # A cell that the sample missed is small enough to stay whole.
+        splits = Splits.from_sample(as_matrix(rows["vector"][:1]), 0)
+    return rows.append_column("cells", _cell_lists(splits, rows, rows["cell"][0].as_py() << depth))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.values import all_of, all_present
-from fieldlens.operators.joins import flag_known, union_all
+from fieldlens.operators.joins import LookupTable, lookup_all, union_all
 
 NULL_KEY, REPEAT, ORPHAN = "null_key", "repeated_key", "orphan"
 
@@ -58,11 +58,10 @@ def mark_repeats(df: DataFrame, key: Sequence[str], order: str | None = None) ->
 
 def mark_orphans(df: DataFrame, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
     """Set ``fault`` on rows that have none yet and name a missing parent. Parent keys must be unique."""
-    flagged, resolved = df, []
-    for number, foreign_key in enumerate(foreign_keys):
-        flagged = flag_known(flagged, foreign_key.parent_keys(parents), f"_found_{number}")
-        resolved.append(F.col(f"_found_{number}") | ~all_present(foreign_key.columns))
-    return flagged.withColumn("fault", F.coalesce("fault", F.when(~all_of(resolved), ORPHAN))).select(df.columns)
+    flags = {f"_found_{number}": foreign_key for number, foreign_key in enumerate(foreign_keys)}
+    flagged = lookup_all(df, [LookupTable.of_keys(key.parent_keys(parents), flag) for flag, key in flags.items()])
+    resolved = all_of(F.col(flag).isNotNull() | ~all_present(key.columns) for flag, key in flags.items())
+    return flagged.withColumn("fault", F.coalesce("fault", F.when(~resolved, ORPHAN))).select(df.columns)
 
 
 def _key_violations(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:

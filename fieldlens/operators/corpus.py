@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.text import count_words, strip_space, tokenize
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.ordering import top_k
+from fieldlens.operators.vectors import squared_length
 
 MIN_TERM_LENGTH = 3
 MAX_FEATURES = 50
@@ -63,18 +64,21 @@ def tfidf(corpus: DataFrame, keys: Sequence[str], max_features: int = MAX_FEATUR
 
     The inverse frequency is ``ln((1 + N) / (1 + documents with the term)) + 1``. MLlib's IDF lacks the final 1,
     which would erase the terms that occur everywhere. ``corpus`` is scanned three times; materialize it.
+    Only totals per term are shuffled: each document is weighted where it lies.
     """
-    occurrences = corpus.select(*keys, F.explode("terms").alias("term"))
-    counts = occurrences.groupBy(*keys, "term").agg(F.count("*").alias("term_count"))
-    totals = counts.groupBy("term").agg(F.sum("term_count").alias("n"), F.count("*").alias("n_documents"))
-    n_documents = corpus.select(F.count_if(F.size("terms") > 0)).scalar()
-    idf = F.log((1 + n_documents) / (1 + F.col("n_documents"))) + 1
-    vocabulary = totals.orderBy(F.desc("n"), "term").limit(max_features).select("term", idf.alias("idf"))
+    idf = _inverse_frequencies(corpus, max_features)
+    vocabulary = F.lit(list(idf)).cast("array<string>")
+    idf_of = F.map_from_arrays(vocabulary, F.lit(list(idf.values())).cast("array<double>"))
 
-    raw = F.col("term_count") * F.col("idf")
-    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-    # The vocabulary has at most max_features rows, and so has each document's window.
-    return counts.join(F.broadcast(vocabulary), "term").select(*keys, "term", "term_count", (raw / length).alias("weight"))
+    def entry(term: Column) -> Column:
+        count = (F.size("terms") - F.size(F.array_remove("terms", term))).cast("bigint")
+        return F.struct(term.alias("term"), count.alias("term_count"), (count * idf_of[term]).alias("raw"))
+
+    documents = corpus.select(*keys, F.transform(F.array_intersect("terms", vocabulary), entry).alias("entries"))
+    measured = documents.withColumn("length", F.sqrt(squared_length("entries.raw")))
+    # For an inner generator Spark adds a filter on the array, which would compute it a second time.
+    entries = measured.select(*keys, "length", F.inline_outer("entries")).where("term IS NOT NULL")
+    return entries.select(*keys, "term", "term_count", (F.col("raw") / F.col("length")).alias("weight"))
 
 
 def top_terms(weights: DataFrame, k: int) -> DataFrame:
@@ -82,3 +86,18 @@ def top_terms(weights: DataFrame, k: int) -> DataFrame:
     scores = weights.groupBy("term").agg(F.count("*").alias("n_documents"), F.sum("weight").alias("score"))
     # Rounding lets sums that differ only by the order of addition count as a tie.
     return top_k(scores, [F.round("score", 9).desc(), "term"], k)
+
+
+def _inverse_frequencies(corpus: DataFrame, max_features: int) -> dict[str, float]:
+    # Each document lists its terms and then its distinct terms, so one aggregate counts both.
+    listed = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("position", "term")
+    is_occurrence = F.col("position") < F.col("length")
+    totals = (
+        corpus.select(F.size("terms").alias("length"), "terms")
+        .select("length", listed)
+        .groupBy("term")
+        .agg(F.count_if(is_occurrence).alias("n"), F.count_if(~is_occurrence).alias("n_documents"))
+    )
+    all_documents = corpus.select(F.count_if(F.size("terms") > 0)).scalar()
+    idf = F.log((1 + all_documents) / (1 + F.col("n_documents"))) + 1
+    return dict(totals.orderBy(F.desc("n"), "term").limit(max_features).select("term", idf).collect())

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.operators.joins import lookup
+from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.operators.ordering import number_rows
 from fieldlens.operators.shaping import stack_columns
 from fieldlens.runtime import materialize
@@ -34,22 +34,26 @@ def apply_codes(
 
 def attach_per_category(df: DataFrame, table: DataFrame, columns: Sequence[str], field: str, suffix: str) -> DataFrame:
     """Look up ``field`` in a table keyed by ``(column_name, category)``. Without a suffix it replaces the column."""
-    attached = df
-    for name in columns:
-        entries = table.where(F.col("column_name") == name).select("category", field)
-        attached = lookup(attached, entries.toDF(name, f"_found_{name}"), name)
+
+    def entries(name: str) -> LookupTable:
+        own = table.where(F.col("column_name") == name).select("category", field)
+        return LookupTable.of(own.toDF(name, f"_found_{name}"), name)
+
+    attached = lookup_all(df, [entries(name) for name in columns])
     found = {name + suffix: F.col(f"_found_{name}") for name in columns}
     return attached.withColumns(found).select(*dict.fromkeys([*df.columns, *found]))
 
 
-def attach_group_mean(df: DataFrame, key: str, value: str, name: str, fit_on: DataFrame | None = None) -> DataFrame:
-    """Add the mean of ``value`` over the rows of ``fit_on`` (default ``df``) with the same non-null ``key``.
+def attach_group_means(df: DataFrame, means: Mapping[str, tuple[str, str]], fit_on: DataFrame) -> DataFrame:
+    """Add, for each ``name: (key, value)``, the mean value of the rows of ``fit_on`` with the same non-null key.
 
     An aggregate and a lookup, where a window would send all rows of a hot key to one task.
     """
-    source = df if fit_on is None else fit_on
-    means = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias(name))
-    return lookup(df, means, key).select(*df.columns, name)
+    tables = [
+        LookupTable.of(fit_on.groupBy(key).agg(F.avg(value).alias(name)), key)
+        for name, (key, value) in means.items()
+    ]
+    return lookup_all(df, tables).select(*df.columns, *means)
 
 
 @dataclass(frozen=True)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from fieldlens.runtime import task_count
+from fieldlens.runtime import SEED, materialize, task_count
 
-# A key is hot from this share of the rows on, so at most 1 / HOT_SHARE keys are.
-HOT_SHARE = 0.001
+# A key outside the most frequent this many holds under 0.1% of the rows.
+MAX_HOT_KEYS = 1000
+# Hot keys are spotted in this share of the rows. That only decides where rows are joined, never which.
+HOT_KEY_SAMPLE = 0.01
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,41 +23,56 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is under the session's broadcast threshold, by its statistics or else by measuring it."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    if int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit:
-        return True
-    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(8))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+@dataclass(frozen=True)
+class LookupTable:
+    """A table with one row per value of ``keys``, and whether it was found small enough to broadcast."""
 
+    rows: DataFrame
+    keys: list[str]
+    is_small: bool
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    @classmethod
+    def of(cls, table: DataFrame, *keys: str) -> LookupTable:
+        """Check the size against the session's threshold. If statistics cannot tell, store the table and measure it."""
+        limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        is_small = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+        if not is_small and limit >= 0:
+            table = materialize(table)
+            row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(8))
+            is_small = (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+        return cls(table, list(keys), is_small)
+
+    @classmethod
+    def of_keys(cls, distinct_keys: DataFrame, flag: str) -> LookupTable:
+        """A table that sets ``flag`` on the rows whose key is known, and leaves it null on the others."""
+        return cls.of(distinct_keys.withColumn(flag, F.lit(True)), *distinct_keys.columns)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
     A table that is checked to be small is broadcast. Otherwise the rows of hot keys are salted over
     all tasks, and only those keys' table rows are copied. ``how`` is inner, left, left_semi or left_anti.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    return lookup_all(rows, [LookupTable.of(table, on)], how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salts = task_count(rows.sparkSession)
-    # The input partition is the salt: it separates identical rows, and a retried task repeats it.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
+def lookup_all(rows: DataFrame, tables: Sequence[LookupTable], how: str = "left") -> DataFrame:
+    """:func:`lookup` in several tables, with one pass over ``rows`` to spot the hot keys of all large ones."""
+    joined, large = rows, [table for table in tables if not table.is_small]
+    for table in tables:
+        if table.is_small:
+            joined = joined.join(F.broadcast(table.rows), table.keys, how)
 
-def flag_known(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether the row's values are among the distinct ``keys``, matched by column name."""
-    marked = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns)
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    hashes = [F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in table.keys)) for table in large]
+    hot = _hot_hashes(rows, hashes) if large else []
+    for table, key_hash in zip(large, hashes, strict=True):
+        salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
+        # The input partition is the salt: it separates identical rows, and a retried task repeats it.
+        salted = joined.withColumn("_salt", F.spark_partition_id() % salts)
+        copied = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = salted.join(copied, [*table.keys, "_salt"], how).drop("_salt")
+    return joined
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
@@ -68,6 +86,12 @@ def latest_values(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(value, order).alias(value))
 
 
+def _hot_hashes(rows: DataFrame, hashes: Sequence[Column]) -> list[int]:
+    counts = rows.sample(HOT_KEY_SAMPLE, SEED).select(F.explode(F.array(*hashes)).alias("key")).groupBy("key").count()
+    frequent = counts.where("count >= 10").orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(hashes))
+    return [row.key for row in frequent.collect()]
+
+
 def _value_bytes(field: StructField) -> Column:
     value, kind = F.col(field.name), field.dataType
     if isinstance(kind, StringType | BinaryType):

@@ -8,33 +8,27 @@ radius. Both passes are equi-joins of blocks of bounded size, and crowded cells
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldlens.functions.values import is_finite
-from fieldlens.operators.cells import Cells
-from fieldlens.operators.vectors import as_matrix, squared_distances, squared_length
-from fieldlens.runtime import SEED, materialize, small_frame, task_count
+from fieldlens.operators.cells import Cells, join_cells
+from fieldlens.operators.vectors import as_matrix, fingerprint, in_chunks, squared_distances, squared_length
+from fieldlens.runtime import SEED, materialize, small_frame
 
 # Small cells prune best. In many dimensions little can be pruned, and large cells save copies of the queries.
 CELL_ROWS = 1024
 WIDE_CELL_ROWS = 8192
 WIDE_FROM_DIMENSION = 24
-# The range for the number of queries that one task compares with one block of candidates.
-MIN_QUERY_ROWS = 256
-MAX_QUERY_ROWS = 16384
 
 _CHUNK_ROWS = 256
 # Distances from a matrix product are trusted only up to this relative error; finalists are measured again.
 _ROUNDING = 1e-11
-_BLOCK = ("cell", "shard", "query_part")
 
 
 def nearest_neighbors(
@@ -48,19 +42,12 @@ def nearest_neighbors(
     """
     wanted = k + exclude_self
     # Among copies only the lowest ids can win. Spark applies this limit before the shuffle as well.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copy_no = F.row_number().over(Window.partitionBy(*fingerprint().values()).orderBy("id"))
     pool = materialize(candidates.withColumn("_copy", copy_no).where(F.col("_copy") <= wanted).drop("_copy"))
-    n_rows, dimension = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
 
-    carried = [field for field in pool.schema if field.name not in ("id", "vector")]
-    pair_schema = StructType().add("id", queries.schema["id"].dataType).add("neighbor_id", pool.schema["id"].dataType)
-    pair_schema = StructType([*pair_schema.add("distance", "double"), *carried]).toNullable()
-    if n_rows:
-        cell_rows = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS
-        cells = Cells.fit(pool, n_rows, dimension, max(cell_rows, 8 * wanted), SEED)
-        pairs = _search(queries.select("id", "vector"), cells.place(pool), cells, wanted, reach, pair_schema)
-    else:
-        pairs = small_frame(queries.sparkSession, [], pair_schema)
+    ids = StructType().add("id", queries.schema["id"].dataType).add("neighbor_id", pool.schema["id"].dataType)
+    pair_schema = StructType([*ids.add("distance", "double"), *pool.drop("id", "vector").schema]).toNullable()
+    pairs = _search(queries.select("id", "vector"), pool, wanted, reach, pair_schema)
 
     others = pairs.where("id != neighbor_id") if exclude_self else pairs
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
@@ -72,87 +59,75 @@ def cosine_neighbors(queries: DataFrame, candidates: DataFrame, k: int, dimensio
 
     A query without a usable vector (``dimension`` finite elements, not all zero) gets one row of rank 0.
     """
-    nearest = nearest_neighbors(unit_vectors(queries, dimension), unit_vectors(candidates, dimension), k, exclude_self=True)
+    asked, known = (_directions(side, dimension) for side in (queries, candidates))
+    nearest = nearest_neighbors(asked.where("is_usable"), known.where("is_usable"), k, exclude_self=True)
     similar = nearest.withColumn("cosine", F.greatest(1 - F.col("distance") ** 2 / 2, F.lit(-1.0)))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbor_id"))
     ranked = similar.select("id", rank.alias("rank"), "neighbor_id", "cosine")
-    return queries.select("id").join(ranked, "id", "left").fillna(0, ["rank"])
+    unknown = asked.where("NOT is_usable").select("id", F.lit(0).alias("rank"))
+    return ranked.unionByName(unknown, allowMissingColumns=True)
 
 
-def unit_vectors(df: DataFrame, dimension: int) -> DataFrame:
-    """The usable vectors scaled to length 1, where a smaller distance means a greater cosine."""
+def _directions(df: DataFrame, dimension: int) -> DataFrame:
+    """The vectors scaled to length 1, where a smaller distance means a greater cosine."""
     doubles = df.select("id", F.col("vector").cast("array<double>").alias("vector"))
-    measured = doubles.where(F.size("vector") == dimension).withColumn("length", F.sqrt(squared_length("vector")))
-    usable = measured.where(is_finite(F.col("length")) & (F.col("length") > 0))
-    scaled = F.zip_with("vector", F.array_repeat("length", dimension), lambda element, length: element / length)
-    return usable.select("id", scaled.alias("vector"))
-
+    measured, length = doubles.withColumn("length", F.sqrt(squared_length("vector"))), F.col("length")
+    is_usable = ((F.size("vector") == dimension) & is_finite(length) & (length > 0)).eqNullSafe(True)
+    scaled = F.transform("vector", lambda element: F.try_divide(element, length))
+    return measured.select("id", scaled.alias("vector"), is_usable.alias("is_usable"))
 
-def _search(queries: DataFrame, blocks: DataFrame, cells: Cells, k: int, reach: float, schema: StructType) -> DataFrame:
-    bounded = materialize(cells.place(queries).withColumn("radius", F.lit(math.inf)))
-    if cells.depth:
-        bounded = materialize(_join_blocks(bounded, blocks, partial(_bound_radius, k), bounded.schema.toNullable()))
-    visits = bounded.drop("shard").mapInArrow(partial(_route, cells, reach), bounded.drop("shard").schema.toNullable())
-    visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(cells.shards - 1))))
-    return _join_blocks(visits, blocks, partial(_nearest_in_block, k), schema)
 
+def _search(queries: DataFrame, pool: DataFrame, k: int, reach: float, schema: StructType) -> DataFrame:
+    """Pairs that include each query's ``k`` nearest in the pool, at most ``k`` per cell that it visits."""
+    n_rows, dimension = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_rows:
+        return small_frame(pool.sparkSession, [], schema)
+    cell_rows = max(WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS, 8 * k)
+    cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED)
+    blocks, part_rows = cells.place(pool), 2 * cell_rows
 
-def _join_blocks(
-    visits: DataFrame, blocks: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """Bring each block of candidates together with the queries that visit it, a bounded part of them at a time."""
-    spark = visits.sparkSession
-    # One row per cell, and the number of cells is bounded.
-    loads = visits.groupBy("cell", "shard").count().groupBy("cell").agg(F.max("count")).collect()
-    fair_share = sum(load for _, load in loads) / task_count(spark)
-    part_rows = min(max(fair_share, MIN_QUERY_ROWS), MAX_QUERY_ROWS)
-    part_counts = [(cell, math.ceil(load / part_rows)) for cell, load in loads]
-    parts = F.broadcast(small_frame(spark, part_counts, "cell int, parts int"))
-
-    left = visits.join(parts, "cell").withColumn("query_part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    right = blocks.join(parts, "cell").withColumn("query_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    # Naming the columns anew keeps the sides apart when both come from one table.
-    left, right = (side.toDF(*side.columns).repartition(task_count(spark), *_BLOCK).groupBy(*_BLOCK) for side in (left, right))
-    result = to_arrow_schema(schema)
-    return left.cogroup(right).applyInArrow(lambda a, b: compare(a, b).select(result.names).cast(result), schema)
+    bounded = queries.withColumn("radius", F.lit(math.inf))
+    if not cells.is_single:
+        bound = partial(_bound_radius, k)
+        bounded = join_cells(cells.place(bounded), blocks, bound, bounded.schema.toNullable(), part_rows)
+    visits = cells.visits(materialize(bounded).withColumn("reach", reach * F.col("radius")))
+    return join_cells(visits, blocks, partial(_nearest_in_block, k), schema, part_rows)
 
 
 def _bound_radius(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
-    if not queries.num_rows or block.num_rows < k:
+    if block.num_rows < k:
         return queries
-    limits = [limit for _, _, limit in _scan(as_matrix(queries["vector"]), as_matrix(block["vector"]), k)]
+    left, right = as_matrix(queries["vector"]), as_matrix(block["vector"])
+    limits = [_kth_limit(squared_distances(chunk, right), chunk, k) for chunk in in_chunks(left, _CHUNK_ROWS)]
     return queries.drop_columns("radius").append_column("radius", pa.array(np.sqrt(np.concatenate(limits))))
 
 
-def _route(cells: Cells, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _CHUNK_ROWS):
-            chunk = batch.slice(start, _CHUNK_ROWS)
-            rows, visited = cells.cells_within(as_matrix(chunk["vector"]), reach * chunk["radius"].to_numpy())
-            yield chunk.take(rows).set_column(chunk.schema.get_field_index("cell"), "cell", pa.array(visited))
-
-
 def _nearest_in_block(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     block = block.sort_by("id")
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    if queries.num_rows and block.num_rows:
+    if block.num_rows:
         left, right, radius = as_matrix(queries["vector"]), as_matrix(block["vector"]), queries["radius"].to_numpy()
-        for chunk, rough, limit in _scan(left, right, min(k, len(right))):
-            rows, columns = np.nonzero(rough <= np.minimum(limit, radius[chunk] ** 2)[:, None])
-            rows = rows + chunk.start
-            distances = np.sqrt(np.square(left[rows] - right[columns]).sum(axis=1))
-            order = np.lexsort((columns, distances, rows))
-            best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((rows[best], columns[best], distances[best]))
+        for chunk in in_chunks(np.arange(len(left)), _CHUNK_ROWS):
+            rows, columns = _finalists(left[chunk], radius[chunk], right, k)
+            distances = np.sqrt(np.square(left[chunk[rows]] - right[columns]).sum(axis=1))
+            # The sort is stable and the block is in id order, so ties go to the smaller id.
+            best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+            found.append((chunk[rows[best]], columns[best], distances[best]))
     rows, columns, distances = (np.concatenate(part) for part in zip(*found, strict=True))
     pairs = block.drop_columns("vector").take(columns).rename_columns({"id": "neighbor_id"})
     return pairs.append_column("id", queries["id"].take(rows)).append_column("distance", pa.array(distances))
 
 
-def _scan(queries: np.ndarray, block: np.ndarray, k: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Chunk by chunk: rough squared distances, and per query a limit that its ``k`` nearest surely meet."""
-    for start in range(0, len(queries), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        rough = squared_distances(queries[chunk], block)
-        kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        yield chunk, rough, kth + _ROUNDING * (kth + np.square(queries[chunk]).sum(axis=1))
+def _finalists(queries: np.ndarray, radius: np.ndarray, block: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of row numbers that include each query's ``k`` nearest within its radius, and few others."""
+    rough = squared_distances(queries, block)
+    within = rough <= np.square(radius)[:, None]
+    crowded = np.flatnonzero(within.sum(axis=1, dtype=np.int32) > 3 * k)
+    within[crowded] &= rough[crowded] <= _kth_limit(rough[crowded], queries[crowded], min(k, len(block)))[:, None]
+    return np.divmod(np.flatnonzero(within), len(block))
+
+
+def _kth_limit(rough: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """Per query, a squared distance that its ``k`` nearest meet in spite of rounding."""
+    kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
+    return kth + _ROUNDING * (kth + np.vecdot(queries, queries))

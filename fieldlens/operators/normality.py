@@ -67,9 +67,11 @@ def shapiro_wilk_of_runs(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _one_row_per_rank(runs: DataFrame, by: Sequence[str]) -> DataFrame:
     first, last = F.col("n_before") + 1, F.col("n_before") + F.col("n")
-    starts = F.explode(F.sequence(first, last, F.lit(RANKS_PER_PIECE).cast("bigint")))
+    # Pieces grow with the square root of a very long run, which keeps both lists of ranks short.
+    piece_ranks = F.greatest(F.ceil(F.sqrt("n")), F.lit(RANKS_PER_PIECE))
+    starts = F.explode(F.sequence(first, last, piece_ranks))
     pieces = runs.where("n > 0").withColumn("_start", starts).repartition(task_count(runs.sparkSession), *by, "_start")
-    piece_end = F.least(F.col("_start") + RANKS_PER_PIECE - 1, last)
+    piece_end = F.least(F.col("_start") + piece_ranks - 1, last)
     return pieces.withColumn("rank", F.explode(F.sequence("_start", piece_end)))
 
 

@@ -7,18 +7,23 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.runtime import SEED, materialize_wide
 
 # Partial sums are merged this many at a time, in as many stages as it takes.
 FAN_IN = 32
+# Matrices of this many rows by a few hundred landmarks stay in the processor's cache.
+CHUNK_ROWS = 1024
 
 Sums = list[np.ndarray]
+Sliceable = TypeVar("Sliceable", np.ndarray, pa.Array, pa.RecordBatch)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -38,15 +43,25 @@ def as_arrow(values: np.ndarray) -> pa.Array:
 
 def map_vectors(vector: Column | str, function: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
     """Apply a function from a matrix of vectors to one result per row."""
-    return F.arrow_udf(lambda batch: as_arrow(function(as_matrix(batch))), result_type)(vector)
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return as_arrow(np.concatenate([function(as_matrix(chunk)) for chunk in in_chunks(batch)]))
+
+    return F.arrow_udf(apply, result_type)(vector)
+
+
+def in_chunks(rows: Sliceable, size: int = CHUNK_ROWS) -> Iterator[Sliceable]:
+    """Consecutive non-empty slices of an array or a batch."""
+    return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, by one matrix product."""
-    distances = left @ (-2 * right.T)
-    distances += np.square(left).sum(axis=1)[:, None]
-    distances += np.square(right).sum(axis=1)
-    return np.maximum(distances, 0, out=distances)
+    left_terms = np.column_stack([-2 * left, np.vecdot(left, left), np.ones(len(left))])
+    right_terms = np.column_stack([right, np.ones(len(right)), np.vecdot(right, right)])
+    distances = left_terms @ right_terms.T
+    # Rounding can leave the distance between equal vectors slightly negative.
+    return np.abs(distances, out=distances)
 
 
 def squared_length(vector: Column | str) -> Column:
@@ -59,6 +74,17 @@ def squared_distance(left: Column | str, right: Column | str) -> Column:
     return squared_length(F.zip_with(left, right, lambda a, b: a - b))
 
 
+def fingerprint() -> dict[str, Column]:
+    """Two hashes that tell vectors apart. Sorting and joining on them is far cheaper than on the arrays."""
+    return {f"_print_{half}": F.xxhash64(F.lit(half), "vector") for half in range(2)}
+
+
+def attach_by_vector(rows: DataFrame, results: DataFrame) -> DataFrame:
+    """Give all copies of a ``vector`` the ``results`` that were worked out for it once."""
+    rows, results = (side.withColumns(fingerprint()).drop("vector") for side in (rows, results))
+    return lookup_all(rows, [LookupTable.of(results, *fingerprint())]).drop(*fingerprint())
+
+
 def sum_over_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:
     """Add up the arrays of fixed shapes that ``summarize`` gives for each batch, in one pass over ``df``."""
     partials = df.mapInArrow(partial(_sum_task, summarize), "sums binary")
@@ -121,6 +147,6 @@ def _sum_partials(batch: pa.RecordBatch) -> Sums:
 
 
 def _sum_task(summarize: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = _add(summarize(batch) for batch in batches if batch.num_rows)
+    total = _add(summarize(chunk) for batch in batches for chunk in in_chunks(batch))
     if total:
         yield pa.record_batch({"sums": [pickle.dumps(total)]})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.values import all_present, indicator
-from fieldlens.operators.encoding import apply_codes, attach_group_mean, fit_codes
+from fieldlens.operators.encoding import apply_codes, attach_group_means, fit_codes
 from fieldlens.plans.football.views import CATEGORIES, SCORES, all_rows, distinct_matches, goal_difference, home_win, total_goals
 from fieldlens.runtime import materialize
 from fieldlens.sources.store import Store
@@ -33,9 +33,7 @@ def encode_matches(matches: DataFrame, codes: DataFrame) -> DataFrame:
 
 def with_side_means(matches: DataFrame, fit_on: DataFrame) -> DataFrame:
     """Add the home team's mean score at home and the away team's mean score away, over the matches ``fit_on``."""
-    for side, name in SIDE_MEANS.items():
-        matches = attach_group_mean(matches, side, f"{side}_score", name, fit_on)
-    return matches
+    return attach_group_means(matches, {name: (side, f"{side}_score") for side, name in SIDE_MEANS.items()}, fit_on)
 
 
 def attended_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,6 @@ from fieldlens.plans.football.views import (
     total_goals,
 )
 from fieldlens.sources.catalog import named_tables
-from fieldlens.sources.files import write_json_lines
 from fieldlens.sources.store import Store
 
 # The standard reports, each with the column whose sum lets a receiver check the delivery.
@@ -83,9 +82,12 @@ def run_football_reports(
     """Run SQL reports, write each to a folder of its name, and return row counts and control totals."""
     parameters = {"limit": checked_limit(limit), "first_name": first_name, "last_name": last_name}
     reports = reports or standard_reports()
-    with named_tables(report_tables(spark, data_dir)):
+    store, tables = Store.open(spark, out_dir), report_tables(spark, data_dir)
+    # Most reports read these two. Stored, they are deduplicated once, and Spark can split a skewed join on them.
+    tables |= store.child("report_tables").write_all({name: tables[name] for name in ("matches", "teams")})
+    with named_tables(tables):
         results = {report.name: spark.sql(report.sql, parameters) for report in reports}
-    written = Store.open(spark, out_dir).write_all(results)
+    written = store.write_all(results)
     return union_all(
         written[report.name].agg(
             F.lit(report.name).alias("report"),
@@ -100,7 +102,7 @@ def export_match_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Export every match with its total goals to ``matches_json``, and return the lines that were written."""
     matches = distinct_matches(spark, data_dir, "season", "home_team", "away_team", *SCORES).select("*", total_goals())
     records = matches.toDF(*(name.upper() for name in matches.columns))
-    lines = write_json_lines(records, Store.open(spark, out_dir).path("matches_json"))
+    lines = Store.open(spark, out_dir).write_json_lines("matches_json", records)
     return lines.select(F.json_tuple("record", "MATCH_ID", "TOTAL_GOALS").alias("match_id", "goals"), "record").select(
         "match_id", F.col("goals").cast("bigint").alias("total_goals"), "record"
     )

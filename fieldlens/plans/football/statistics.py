@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.correlation import correlation_matrix, target_correlations
-from fieldlens.operators.encoding import apply_codes, attach_group_mean, fit_codes
+from fieldlens.operators.encoding import apply_codes, attach_group_means, fit_codes
 from fieldlens.operators.metrics import regression_metrics
 from fieldlens.operators.profiling import numeric_profile
 from fieldlens.operators.quantiles import medians
@@ -55,11 +55,11 @@ def goal_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the overall, season and home-team means as predictions of total goals: the bar for any model."""
     matches = distinct_matches(spark, data_dir, "season", "home_team", *SCORES)
     rows = materialize(matches.select("season", "home_team", total_goals()).dropna())
-    predicted = rows.withColumn("overall_mean", F.lit(rows.agg(F.avg("total_goals")).first()[0]).cast("double"))
-    for key in ("season", "home_team"):
-        predicted = attach_group_mean(predicted, key, "total_goals", f"{key}_mean", fit_on=rows)
+    group_means = {f"{key}_mean": (key, "total_goals") for key in ("season", "home_team")}
+    overall_mean = rows.select(F.avg("total_goals")).scalar()
+    predicted = attach_group_means(rows, group_means, rows).withColumn("overall_mean", overall_mean)
 
-    models = ("overall_mean", "season_mean", "home_team_mean")
+    models = ("overall_mean", *group_means)
     stacked = stack_columns(predicted, {name: F.col(name) for name in models}, ["total_goals"], "model")
     metrics = regression_metrics(stacked, "total_goals", "value", ["model"])
     return name_list(spark, "model", models).join(metrics, "model", "left").fillna(0, ["n", "n_zero"])

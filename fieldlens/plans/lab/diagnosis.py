@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlens.models.classifiers import Examples, KernelSvm, Logistic
 from fieldlens.models.comparison import compare_classifiers
 from fieldlens.models.knn import knn_classify
+from fieldlens.operators.joins import lookup
 from fieldlens.operators.scaling import Scaler
 from fieldlens.operators.splitting import train_test_split
 from fieldlens.plans.lab.samples import DIAGNOSES, MEASURES, complete_samples, readings
@@ -33,7 +34,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = read_table(spark, data_dir, "lab_samples").select("sample_id", "target").where("target IS NOT NULL")
     split = train_test_split(samples, "sample_id", stratify="target")
     quotas = small_frame(spark, split.quotas.items(), "target int, class_test_rows bigint")
-    return split.rows.join(quotas, "target").select("sample_id", "target", "is_test", "class_test_rows")
+    return lookup(split.rows, quotas, "target").select("sample_id", "target", "is_test", "class_test_rows")
 
 
 def logistic_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,4 +14,6 @@ nearest AS (
     FROM usable AS own JOIN usable AS other ON own.vec_id <> other.vec_id
     QUALIFY rank <= 5
 )
-SELECT vec_id, coalesce(rank, 0)::INTEGER AS rank, neighbor_id, cosine FROM embeddings LEFT JOIN nearest USING (vec_id)"""
+SELECT vec_id, rank::INTEGER AS rank, neighbor_id, cosine FROM nearest
+UNION ALL
+SELECT vec_id, 0, NULL, NULL FROM embeddings ANTI JOIN usable USING (vec_id)"""

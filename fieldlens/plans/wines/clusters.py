@@ -17,7 +17,6 @@ from fieldlens.operators.shaping import stack_columns
 from fieldlens.operators.vectors import Points
 from fieldlens.plans.wines.measures import MEASURES, Wines
 from fieldlens.runtime import materialize, run_together, small_frame, spread
-from fieldlens.sources.csv_files import write_csv
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
 
@@ -25,6 +24,8 @@ CLUSTER_COUNTS = tuple(range(2, 11))
 METHODS = ("kmeans", "hierarchical")
 # Labels that are handed on should hardly change in another pass, which takes more passes than ranking the counts.
 LABEL_TOLERANCE = 5e-6
+# K-means clusters are compact, so this many points of each give their silhouette to about 0.001.
+SWEEP_REPRESENTATIVES = 256
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
@@ -37,7 +38,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, counts: Sequence[in
     models = fit_kmeans(points, micro, sorted(k for k in counts if k < len(micro.sizes)))
 
     labelled = materialize(points.frame.withColumns({str(k): model.label("vector") for k, model in models.items()}))
-    scores = silhouettes(_labelings(labelled, [str(k) for k in models]))
+    scores = silhouettes(_labelings(labelled, [str(k) for k in models]), SWEEP_REPRESENTATIVES)
     best = max(models, key=lambda k: scores[str(k)])
     rows = [(k, points.n_rows, fit.centres.tolist(), fit.inertia, scores[str(k)], k == best) for k, fit in models.items()]
     return small_frame(spark, rows, schema)
@@ -80,7 +81,7 @@ def cluster_wines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     labelled = materialize(_label(spread(wines.vectors(), "id"), kmeans, tree).drop("id", "vector"))
     exported = labelled.withColumnsRenamed({method: f"{method}_cluster" for method in METHODS})
     outputs = [
-        partial(write_csv, exported, store.path("clustered_wines")),
+        partial(store.write_csv, "clustered_wines", exported),
         partial(store.write_parameters, "kmeans_model", asdict(kmeans) | {"scaler": asdict(wines.scaler)}),
         partial(_store_tree, tree, wines, store),
         lambda: store.write("quality", _quality(points, kmeans, tree)),

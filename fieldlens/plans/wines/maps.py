@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from fieldlens.models.layout import neighbor_layout
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import discriminant_axes, kernel_components, principal_components
-from fieldlens.operators.joins import lookup
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.shaping import stack_columns
-from fieldlens.operators.vectors import Points, map_vectors
+from fieldlens.operators.vectors import Points, attach_by_vector, map_vectors
 from fieldlens.plans.wines.measures import MEASURES, Wines
 from fieldlens.runtime import run_together, small_frame
 from fieldlens.sources.store import Store
@@ -51,7 +50,7 @@ def wine_kernel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = No
     projected = map_vectors("vector", lambda rows: np.hstack([fit(rows) for fit in fits.values()]), "array<double>")
     # Copies are projected once and joined back, so they get the very same coordinates.
     coordinates = points.frame.select("vector", projected.alias("all_kernels"))
-    placed = lookup(wines.vectors().select("wine_id", "vector"), coordinates, "vector")
+    placed = attach_by_vector(wines.vectors(), coordinates)
     pairs = {kernel: F.slice("all_kernels", 2 * number + 1, 2) for number, kernel in enumerate(fits)}
     stacked = stack_columns(placed, pairs, ["wine_id"], "kernel")
     return stacked.select("wine_id", "kernel", F.col("value")[0].alias("pc1"), F.col("value")[1].alias("pc2"))
@@ -83,7 +82,7 @@ def wine_neighbor_embedding(spark: SparkSession, data_dir: str, out_dir: str | N
         return small_frame(spark, [], "wine_id bigint, quality int, x double, y double")
     distinct = points.frame.select("id", "vector")
     positions = distinct.join(neighbor_layout(points, _graph(distinct, GRAPH_REACH)), "id").drop("id")
-    layout = lookup(vectors, positions, "vector").select("wine_id", "quality", "x", "y")
+    layout = attach_by_vector(vectors, positions).select("wine_id", "quality", "x", "y")
     return Store.open(spark, out_dir).write("layout", layout)
 
 

@@ -31,8 +31,3 @@ def read_csv_inferred(
     inferred = read_csv(spark, path, separator, inferSchema=True, **options).schema
     fields = [StructField(f.name.lower(), StringType() if f.name.lower() in keep_text else f.dataType) for f in inferred]
     return read_csv(spark, path, separator, StructType(fields), **options)
-
-
-def write_csv(df: DataFrame, path: str, separator: str = ",") -> None:
-    """Write UTF-8 CSV files, each with a header, replacing an earlier export."""
-    df.write.mode("overwrite").options(**DIALECT, sep=separator).csv(path)

@@ -1,4 +1,4 @@
-"""Folders of raw files as tables with one row per file, and JSON lines as a sink."""
+"""Folders of raw files as tables with one row per file."""
 
 from __future__ import annotations
 
@@ -20,9 +20,3 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, file_name, file_text)`` for the UTF-8 files at ``path``, a folder or a pattern."""
     text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     return read_binary_files(spark, path).select("file_id", "file_name", text.alias("file_text"))
-
-
-def write_json_lines(df: DataFrame, path: str) -> DataFrame:
-    """Write one JSON object per row, nulls included, replacing an earlier export. Returns the lines as ``record``."""
-    df.write.mode("overwrite").json(path, ignoreNullFields=False)
-    return df.sparkSession.read.text(path, lineSep="\n").toDF("record")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -13,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fieldlens.runtime import run_together, shared_folder, small_frame
+from fieldlens.sources.csv_files import DIALECT
+
+_MARKER = "_FIELDLENS"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -24,8 +30,18 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None) -> Store:
-        """The caller's folder, or a new one inside the shared folder. Reruns resume only in a named folder."""
-        return cls(spark, str(out_dir or f"{shared_folder(spark)}/fieldlens-{uuid.uuid4().hex}").rstrip("/"))
+        """The caller's folder, or a new one inside the shared folder. Reruns resume only in a named folder.
+
+        Jobs replace their earlier outputs, so a named folder must be new, empty or already such a store.
+        """
+        store = cls(spark, str(out_dir or f"{shared_folder(spark)}/fieldlens-{uuid.uuid4().hex}").rstrip("/"))
+        if not store.exists(_MARKER):
+            files, root = store._locate(".")
+            if files.exists(root) and len(files.listStatus(root)):
+                raise FileExistsError(f"{store.root} holds other files; name a new or empty folder for the output")
+            files.createNewFile(store._locate(_MARKER)[1])
+            log.info("outputs go to %s", store.root)
+        return store
 
     def path(self, name: str) -> str:
         """Where the output ``name`` lies."""
@@ -37,9 +53,8 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether anything lies at ``name``, finished or not."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+        files, path = self._locate(name)
+        return files.exists(path)
 
     def has(self, name: str) -> bool:
         """Whether a write of ``name`` ran to its end."""
@@ -59,6 +74,15 @@ class Store:
         stored = run_together(self.spark, [partial(self.write, name, df) for name, df in tables.items()])
         return dict(zip(tables, stored, strict=True))
 
+    def write_csv(self, name: str, df: DataFrame, separator: str = ",") -> None:
+        """Export UTF-8 CSV files, each with a header, replacing an earlier export."""
+        df.write.mode("overwrite").options(**DIALECT, sep=separator).csv(self.path(name))
+
+    def write_json_lines(self, name: str, df: DataFrame) -> DataFrame:
+        """Export one JSON object per row, nulls included, and return the written lines as ``record``."""
+        df.write.mode("overwrite").json(self.path(name), ignoreNullFields=False)
+        return self.spark.read.text(self.path(name), lineSep="\n").toDF("record")
+
     def write_parameters(self, name: str, parameters: Mapping[str, Any]) -> None:
         """Store a fitted model's numbers, NumPy arrays included, as one JSON document."""
         document = json.dumps(parameters, default=lambda array: array.tolist())
@@ -68,3 +92,9 @@ class Store:
     def read_parameters(self, name: str) -> dict[str, Any]:
         """The document stored by :meth:`write_parameters`."""
         return json.loads(self.spark.read.text(self.path(name)).first().value)
+
+    def _locate(self, name: str) -> tuple[Any, Any]:
+        """Hadoop's file system and path for ``name``."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path

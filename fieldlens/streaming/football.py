@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlens.operators.joins import flag_known
+from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.plans.football.attendance_models import SERVING_FOREST, AttendanceForest, forest_predictions
 from fieldlens.plans.football.dashboard import summarize_seasons
 from fieldlens.plans.football.database import typed_goals
@@ -18,27 +18,26 @@ from fieldlens.plans.football.features import attended_matches, is_complete
 from fieldlens.plans.football.views import CATEGORIES, SCORES, all_rows
 from fieldlens.runtime import cached
 from fieldlens.sources.store import Store
-from fieldlens.streaming.runner import append_batch, arriving_rows, drain, stored_rows, upsert
+from fieldlens.streaming.runner import append_batch, arriving_rows, drain, first_arrivals, stored_rows, upsert
 
 
 def stream_goal_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append arriving goals to ``goals``, or to ``quarantined_goals`` if their match or scorer is unknown."""
     store = Store.open(spark, out_dir)
-    goals = typed_goals(arriving_rows(spark, data_dir, "goals").dropDuplicates(["goal_id"]))
+    goals = typed_goals(first_arrivals(arriving_rows(spark, data_dir, "goals"), "goal_id"))
     matches = all_rows(spark, data_dir, "cup_matches").select("match_id").distinct()
     players = all_rows(spark, data_dir, "players").select(F.col("player_id").alias("pid")).distinct()
+    known = [LookupTable.of_keys(matches, "has_match"), LookupTable.of_keys(players, "has_player")]
     status = (
-        F.when(F.col("match_id").isNotNull() & ~F.col("has_match"), "unknown_match")
-        .when(F.col("pid").isNotNull() & ~F.col("has_player"), "unknown_player")
+        F.when(F.expr("match_id IS NOT NULL AND has_match IS NULL"), "unknown_match")
+        .when(F.expr("pid IS NOT NULL AND has_player IS NULL"), "unknown_player")
         .otherwise("loaded")
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            checked = flag_known(flag_known(batch, matches, "has_match"), players, "has_player")
-            with cached(checked.select(*goals.columns, status.alias("status"))) as judged:
-                append_batch(store, "goals", judged.where("status = 'loaded'"), batch_id)
-                append_batch(store, "quarantined_goals", judged.where("status != 'loaded'"), batch_id)
+        with cached(batch), cached(lookup_all(batch, known).select(*goals.columns, status.alias("status"))) as judged:
+            append_batch(store, "goals", judged.where("status = 'loaded'"), batch_id)
+            append_batch(store, "quarantined_goals", judged.where("status != 'loaded'"), batch_id)
 
     drain(goals, store, "goals", load)
     schema = goals.withColumn("status", F.lit("")).schema
@@ -49,7 +48,7 @@ def stream_season_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     """Keep the matches, goals and attendance of each season current in ``season_stats``."""
     store = Store.open(spark, out_dir)
     matches = arriving_rows(spark, data_dir, "cup_matches").select("match_id", "season", *SCORES, "attendance")
-    seasons = summarize_seasons(matches.dropDuplicates(["match_id"]))
+    seasons = summarize_seasons(first_arrivals(matches, "match_id"))
     drain(seasons, store, "season_stats", lambda changed, _: upsert(store, "season_stats", changed, "season"), mode="update")
     return stored_rows(store, "season_stats", seasons.schema)
 
@@ -67,5 +66,5 @@ def stream_attendance_predictions(spark: SparkSession, data_dir: str, out_dir: s
             answers = forest_predictions(forest, batch).select("match_id", "is_valid", predicted)
             append_batch(store, "attendance_answers", answers, batch_id)
 
-    drain(requests.dropDuplicates(["match_id"]), store, "attendance_answers", answer)
+    drain(first_arrivals(requests, "match_id"), store, "attendance_answers", answer)
     return stored_rows(store, "attendance_answers", StructType.fromDDL("match_id string, is_valid boolean, predicted double"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +16,14 @@ from fieldlens.runtime import small_frame
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import stream_table
 
-# A micro-batch takes this much input per core, which also bounds what copies of one key can send to one task.
+# A micro-batch takes this much input per core, so a backlog is worked off in steps that a stop does not undo.
 BATCH_BYTES_PER_CORE = 32 << 20
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Rows may repeat however late, so no key is ever forgotten. That much state belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def arriving_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -27,6 +32,20 @@ def arriving_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return normalize_missing(stream_table(spark, data_dir, table, batch_bytes))
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key.
+
+    Streaming deduplication has no partial step and would send all copies of a key to one task, so copies
+    that lie close together are dropped before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass all that has arrived since the last run to ``handle``, one micro-batch at a time."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
@@ -53,12 +72,13 @@ def stored_rows(store: Store, name: str, schema: StructType) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Rows may repeat however late, so no key is ever forgotten. Unless told otherwise, keep them off the heap."""
-    if spark.conf.get(_PROVIDER_SETTING, None):
-        yield
-        return
-    spark.conf.set(_PROVIDER_SETTING, _ON_DISK_PROVIDER)
+    """Apply those state settings that the session leaves open, for as long as it takes to start a query."""
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in STATE_SETTINGS.items()}
+    added = [name for name in wanted if spark.conf.get(name, None) is None]
     try:
+        for name in added:
+            spark.conf.set(name, wanted[name])
         yield
     finally:
-        spark.conf.unset(_PROVIDER_SETTING)
+        for name in added:
+            spark.conf.unset(name)

@@ -156,7 +156,7 @@ def _measurements(draw: random.Random) -> dict[str, list[dict]]:
         experience_years=[3, 0, 1, 2, 15, 30, -1, None],
         age=[30, 20, 23, 35, 65, 0, None],
         education=["школа", "Школа", " вуз ", "", None],
-        city=["Усть, Юг", 'Город "Н"', "two\nlines", "two\r\nlines", "back\\slash", " ", "", None],
+        city=["Усть, Юг", 'Город "Н"', "two\nlines", "two\r\nlines", "lone\rreturn", '""', "#1", "back\\slash", " ", "", None],
         programming_language=["Zed++", "zed++", "Lumel", "", None],
         company_size=["50–500"],
         english_level=[None],

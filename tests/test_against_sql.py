@@ -25,7 +25,7 @@ from fieldlens.plans.salaries import statistics_sql as salary_statistics_sql
 from fieldlens.plans.wines import grades, grades_sql
 from fieldlens.streaming import football as football_streams
 from fieldlens.streaming import football_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 SQL_OF = {
     database.load_football_database: database_sql.LOAD_ACCOUNTS,
@@ -98,7 +98,5 @@ def test_on_ordinary_tables(spark, small_dir, job):
 def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, at_scale, job):
     result = job(spark, awkward_dir)
     assert_same_rows(result, run_sql(SQL_OF[job], awkward_dir))
-
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert operator not in plan_of(result)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from fieldlens.operators import cells, neighbors
-from fieldlens.operators.cells import Cells
+from fieldlens.operators.cells import Splits
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.runtime import small_frame
 from tests import brute_force
@@ -23,11 +23,10 @@ def clouds():
 
 
 @pytest.mark.parametrize("name", clouds())
-def test_the_join_is_exact_with_many_cells_shards_and_query_parts(spark, at_scale, monkeypatch, name):
+def test_the_join_is_exact_with_several_levels_of_cells(spark, at_scale, monkeypatch, name):
     points = clouds()[name]
     monkeypatch.setattr(neighbors, "CELL_ROWS", 32)
-    monkeypatch.setattr(neighbors, "MAX_QUERY_ROWS", 100)
-    monkeypatch.setattr(cells, "MAX_SAMPLE_NUMBERS", 8 * cells.SAMPLE_PER_CELL * points.shape[1])
+    monkeypatch.setattr(cells, "MAX_SAMPLE_NUMBERS", 4 * cells.SAMPLE_PER_CELL * points.shape[1])
     table = frame_of(spark, points)
     found = np.array(rows_of(nearest_neighbors(table, table, 4, exclude_self=True)))
     expected = brute_force.nearest_others(points, 4)
@@ -44,10 +43,12 @@ def test_fewer_candidates_than_wanted(spark):
 
 def test_cells_are_even_and_a_query_visits_few_of_them():
     points = np.random.default_rng(2).lognormal(size=(200_000, 3))
-    grid = Cells.from_sample(points[:8192], depth=8, shards=1)
-    assert np.bincount(grid.cell_of(points)).max() < 2 * len(points) / 256
+    splits = Splits.from_sample(points[:8192], depth=8)
+    _, homes = splits.boxes_within(points, np.zeros(len(points)))
+    assert len(homes) == len(points)
+    assert np.bincount(homes).max() < 2 * len(points) / 256
 
     queries = points[-200:]
     radius = np.partition(brute_force.distances(queries, points), 5)[:, 5]
-    visits, _ = grid.cells_within(queries, radius)
+    visits, _ = splits.boxes_within(queries, radius)
     assert len(visits) < 3 * len(queries)

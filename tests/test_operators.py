@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.operators import splitting, vectors
 from fieldlens.operators.features import Preparation
-from fieldlens.operators.joins import fits_broadcast, lookup
+from fieldlens.operators.joins import lookup
 from fieldlens.operators.metrics import improvement_pct
 from fieldlens.operators.ordering import number_rows, running_totals
 from fieldlens.operators.profiling import histograms, measurement_scales
@@ -15,7 +15,7 @@ from fieldlens.operators.quantiles import exact_quantiles, medians
 from fieldlens.operators.splitting import apportion, train_test_split
 from fieldlens.runtime import collect_bounded, materialize, shared_folder, small_frame
 from fieldlens.sources.store import Store
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
 
 def largest_partition_share(df) -> float:
@@ -43,9 +43,10 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, skewed, at_scale):
 
 
 def test_the_broadcast_check_measures_when_statistics_are_too_high(spark):
+    rows, narrow = spark.range(100_000), spark.range(100_000).where("id % 10000 = 0")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
-        assert fits_broadcast(spark.range(100_000).where("id < 10"))
-        assert not fits_broadcast(spark.range(100_000).where("id < 10").select(F.repeat(F.lit("x"), 5000).alias("text")))
+        assert "BroadcastHashJoin" in plan_of(lookup(rows, narrow, "id"))
+        assert "BroadcastHashJoin" not in plan_of(lookup(rows, narrow.withColumn("text", F.lit("x" * 5000)), "id"))
 
 
 def test_row_numbers_continue_across_slices_and_restart_per_group(spark, at_scale):
@@ -147,6 +148,13 @@ def test_checkpoints_and_default_output_lie_in_the_configured_folder(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_a_store_refuses_a_folder_that_holds_other_files(spark, tmp_path):
+    Store.open(spark, str(tmp_path / "ours")).write("table", spark.range(1))
+    assert Store.open(spark, str(tmp_path / "ours")).has("table")
+    with pytest.raises(FileExistsError):
+        Store.open(spark, str(tmp_path))
+
+
 def test_a_summary_that_is_too_large_fails_instead_of_being_cut(spark):
     with pytest.raises(ValueError, match="at most 2 things"):
         collect_bounded(spark.range(3), 2, "things")
