@@ -58,7 +58,9 @@ class Logistic:
     def fit(cls, examples: Examples, c: float = 1.0, max_iterations: int = 1000) -> Logistic:
         """Minimise ``c`` times the summed log loss plus ``sum(w^2) / 2``."""
         rows = examples.rows.select("label", array_to_vector(F.array(*examples.features)).alias("features"))
-        estimator = LogisticRegression(regParam=1 / (c * examples.n), standardization=False, maxIter=max_iterations, tol=1e-10)
+        estimator = LogisticRegression(
+            regParam=1 / (c * examples.n), standardization=False, maxIter=max_iterations, tol=1e-10
+        )
         model = estimator.fit(rows.coalesce(training_partitions(examples.n)))
         return cls(examples.features, LinearModel(model.coefficients.toArray().tolist(), model.intercept))
 
@@ -98,7 +100,9 @@ class KernelSvm:
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``predicted``, which follows the sign of the margin."""
         scored = df.withColumn("margin", map_vectors(F.array(*self.features), self.margin, "double"))
-        return scored.withColumns({"probability": self.calibration.probability(), "predicted": indicator(F.col("margin") > 0)})
+        return scored.withColumns(
+            {"probability": self.calibration.probability(), "predicted": indicator(F.col("margin") > 0)}
+        )
 
 
 def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:

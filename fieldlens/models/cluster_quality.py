@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.operators.scaling import Scaler
-from fieldlens.operators.vectors import Sums, as_matrix, in_chunks, squared_distance, squared_distances, sum_over_batches, uniform_draw
+from fieldlens.operators.vectors import (
+    Sums,
+    as_matrix,
+    in_chunks,
+    squared_distance,
+    squared_distances,
+    sum_over_batches,
+    uniform_draw,
+)
 from fieldlens.runtime import SEED, collect_bounded, small_frame
 
 MAX_CLUSTERS = 4096
@@ -77,7 +85,9 @@ class _Cluster:
         return np.where(exact > _COINCIDENT, np.sqrt(squares, out=squares) @ self.shares * correction, 0.0)
 
 
-def silhouettes(labelings: Labelings, representatives: int = REPRESENTATIVES, seed: int = SEED) -> dict[Any, float | None]:
+def silhouettes(
+    labelings: Labelings, representatives: int = REPRESENTATIVES, seed: int = SEED
+) -> dict[Any, float | None]:
     """Per labelling, the mean silhouette of all rows by plain Euclidean distance; None for a single cluster.
 
     Every row is scored, against a bounded summary of each cluster instead of all its members, which makes the
@@ -96,7 +106,9 @@ def silhouettes(labelings: Labelings, representatives: int = REPRESENTATIVES, se
 def davies_bouldin(labelings: Labelings) -> DataFrame:
     """Per cluster its ``scatter`` and the cluster it overlaps most, and per labelling the mean of those ratios."""
     distance = F.sqrt(squared_distance("vector", "centroid"))
-    scatter_of = dict(labelings.members.groupBy("slot").agg(F.sum(F.col("weight") * distance) / F.sum("weight")).collect())
+    scatter_of = dict(
+        labelings.members.groupBy("slot").agg(F.sum(F.col("weight") * distance) / F.sum("weight")).collect()
+    )
 
     report = []
     for name, slots in labelings.slots().items():
@@ -116,7 +128,11 @@ def davies_bouldin(labelings: Labelings) -> DataFrame:
 def cluster_profiles(df: DataFrame, cluster: str, scaler: Scaler, extras: Sequence[Column] = ()) -> DataFrame:
     """Per cluster and scaled ``measure``: size, share, any ``extras`` aggregates, and the centre in both units."""
     centres = [
-        F.struct(F.lit(name).alias("measure"), F.avg(name).alias("centre"), scaler.z_score(name, F.avg(name)).alias("centre_z"))
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.avg(name).alias("centre"),
+            scaler.z_score(name, F.avg(name)).alias("centre_z"),
+        )
         for name in scaler.means
     ]
     groups = df.groupBy(cluster).agg(F.count("*").alias("n"), *extras, F.array(*centres).alias("_centres"))
@@ -136,7 +152,9 @@ def _represent(labelings: Labelings, size: int, seed: int) -> list[_Cluster]:
     clusters = []
     for slot, row in enumerate(labelings.clusters):
         own = slots == slot
-        clusters.append(_Cluster(row.n, np.array(row.centroid), row.variance, points[own], weights[own] / weights[own].sum()))
+        clusters.append(
+            _Cluster(row.n, np.array(row.centroid), row.variance, points[own], weights[own] / weights[own].sum())
+        )
     return clusters
 
 
@@ -146,7 +164,9 @@ def _silhouette_sums(clusters: Sequence[_Cluster], labelings: Sequence[list[int]
     for group in labelings:
         rows, total = np.flatnonzero(np.isin(slots, group)), 0.0
         for chunk in in_chunks(rows, _CHUNK_ROWS):
-            total += weights[chunk] @ _scores([clusters[slot] for slot in group], slots[chunk] - group[0], vectors[chunk])
+            total += weights[chunk] @ _scores(
+                [clusters[slot] for slot in group], slots[chunk] - group[0], vectors[chunk]
+            )
         sums.append(np.array([total, weights[rows].sum()]))
     return sums
 

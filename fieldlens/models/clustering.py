@@ -74,7 +74,9 @@ def fit_kmeans(
     """
     starts = [run.centres for k in ks for run in _best_starts(micro, k, np.random.default_rng([seed, k]))]
     with cached(points.frame.select("vector", "weight")) as frame:
-        runs = _lloyd(starts, lambda active: sum_over_batches(frame, partial(_assignment_sums, active)), micro.anchors, tolerance)
+        runs = _lloyd(
+            starts, lambda active: sum_over_batches(frame, partial(_assignment_sums, active)), micro.anchors, tolerance
+        )
     return {k: min((run for run in runs if len(run.centres) == k), key=attrgetter("inertia")) for k in ks}
 
 

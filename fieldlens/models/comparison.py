@@ -19,8 +19,22 @@ from fieldlens.models.linear import LINEAR_FITS, LinearModel
 from fieldlens.models.moments import Moments
 from fieldlens.operators.features import Preparation
 from fieldlens.operators.joins import union_all
-from fieldlens.operators.metrics import classification_metrics, rank_scores, regression_metrics, residual, roc_auc, roc_curve
-from fieldlens.operators.profiling import histograms, missing_values, numeric_profile, table_shape, text_profile, value_counts
+from fieldlens.operators.metrics import (
+    classification_metrics,
+    rank_scores,
+    regression_metrics,
+    residual,
+    roc_auc,
+    roc_curve,
+)
+from fieldlens.operators.profiling import (
+    histograms,
+    missing_values,
+    numeric_profile,
+    table_shape,
+    text_profile,
+    value_counts,
+)
 from fieldlens.operators.scaling import Scaler
 from fieldlens.operators.shaping import text_columns
 from fieldlens.operators.splitting import Split, train_test_split
@@ -56,7 +70,9 @@ def compare_classifiers(split: Split, features: Sequence[str], store: Store) ->
     ranked = rank_scores(predictions, "label", "probability", ["model"])
     store.write_all({"class_balance": value_counts(rows, "label"), "roc_curves": roc_curve(ranked, ["model"])})
 
-    metrics = classification_metrics(predictions, "label", "predicted", ["model"]).join(roc_auc(ranked, ["model"]), "model")
+    metrics = classification_metrics(predictions, "label", "predicted", ["model"]).join(
+        roc_auc(ranked, ["model"]), "model"
+    )
     return metrics.select("model", *_sizes(split), *metrics.columns[1:])
 
 
@@ -71,7 +87,9 @@ def compare_table_regressors(table: DataFrame, key: str, target: str, store: Sto
         store.write(f"input_profile/{name}", profiles[name](columns))
 
     def compare() -> DataFrame:
-        preparation, split = run_together(store.spark, [partial(Preparation.fit, table, key, target), partial(train_test_split, table, key)])
+        preparation, split = run_together(
+            store.spark, [partial(Preparation.fit, table, key, target), partial(train_test_split, table, key)]
+        )
         preparation.save(store.child("best_model/preparation"))
         rows = preparation.transform(split.rows).withColumnsRenamed({key: "id", target: "label"})
         return compare_regressors(replace(split, rows=rows), preparation.features, store)
@@ -82,7 +100,8 @@ def compare_table_regressors(table: DataFrame, key: str, target: str, store: Sto
 def compare_regressors(split: Split, features: Sequence[str], store: Store) -> DataFrame:
     """Held-out quality of four linear models and the neighbour mean; ``is_best`` marks the highest R squared.
 
-    Features must be z-scored. Writes the winner as ``best_model``, with its ``predictions`` and ``residual_histogram``, to ``store``.
+    Features must be z-scored. Writes the winner as ``best_model``, with its ``predictions`` and
+    ``residual_histogram``, to ``store``.
     """
     rows = materialize(split.rows.select("id", *features, F.col("label").cast("double"), "is_test"))
     train, test = rows.where("NOT is_test").drop("is_test"), rows.where("is_test")
@@ -108,7 +127,9 @@ def compare_regressors(split: Split, features: Sequence[str], store: Store) -> D
         parameters = {"neighbors": NEIGHBORS} if best == "knn" else asdict(linear_model(best))
         store.write_parameters("best_model/parameters", {"model": best, "features": list(features), **parameters})
     residuals = predictions.where(F.col("model") == best).select("*", residual(F.col("label"), F.col("predicted")))
-    store.write_all({"predictions": residuals, "residual_histogram": histograms(residuals, {"residual": RESIDUAL_BINS})})
+    store.write_all(
+        {"predictions": residuals, "residual_histogram": histograms(residuals, {"residual": RESIDUAL_BINS})}
+    )
 
     table = small_frame(store.spark, scores, metrics.schema)
     return table.select("model", *_sizes(split), *metrics.columns[1:], (F.col("model") == best).alias("is_best"))

@@ -64,7 +64,9 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
     scale = START_SPREAD / (math.sqrt(projection.shares[0] * np.trace(moments.covariance)) or 1.0)
     # Rounding removes the last bits, which depend on the order of addition and which relaxation would magnify.
     axes = [F.round(F.nvl(projection.coordinate(i, names), F.lit(0.0)) * scale, 4) for i in range(2)]
-    return columns.select("id", F.array(*(x + 1e-3 * uniform_draw("id", seed - i - 1) for i, x in enumerate(axes))).alias("vector"))
+    return columns.select(
+        "id", F.array(*(x + 1e-3 * uniform_draw("id", seed - i - 1) for i, x in enumerate(axes))).alias("vector")
+    )
 
 
 def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> DataFrame:
@@ -129,10 +131,14 @@ class _Relaxation:
             pulled, pushed = source[drawn], np.repeat(source[drawn], PUSHES_PER_PULL)
             others = random.integers(self.n_points if len(outside) else len(ids), size=len(pushed))
             others = np.where(others < len(ids), others, len(places) - 1 - others % max(len(outside), 1))
-            moves = np.concatenate([self._pull(places[pulled] - places[target[drawn]]), self._push(places[pushed] - places[others])])
+            moves = np.concatenate(
+                [self._pull(places[pulled] - places[target[drawn]]), self._push(places[pushed] - places[others])]
+            )
             movers = np.concatenate([pulled, pushed])
             rate = 1 - (self.sweep + epoch / EPOCHS_PER_SWEEP) / SWEEPS
-            places[: len(ids)] += rate * (np.bincount(movers, moves.real, len(ids)) + 1j * np.bincount(movers, moves.imag, len(ids)))
+            places[: len(ids)] += rate * (
+                np.bincount(movers, moves.real, len(ids)) + 1j * np.bincount(movers, moves.imag, len(ids))
+            )
 
         moved = places[: len(ids)]
         return pa.table({"id": tile["id"].take(first), "vector": as_arrow(np.column_stack([moved.real, moved.imag]))})

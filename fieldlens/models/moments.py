@@ -37,7 +37,9 @@ class Moments:
 
     @classmethod
     def _from_sums(cls, row: Row) -> Moments:
-        mean, products = (np.nan_to_num(np.array(sums, dtype=float)) / max(row.n, 1) for sums in (row.sums, row.products))
+        mean, products = (
+            np.nan_to_num(np.array(sums, dtype=float)) / max(row.n, 1) for sums in (row.sums, row.products)
+        )
         second = np.zeros((len(mean), len(mean)))
         upper = np.triu_indices(len(mean))
         second[upper] = second.T[upper] = products

@@ -66,7 +66,9 @@ def word_vectors(
         ordered = _with_context(corpus).repartition(partitions, *keys).sortWithinPartitions(*keys)
         with cached(ordered.select("terms")) as documents:
             trained = estimator.fit(documents).getVectors()
-        vectors = materialize(trained.select(F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector")))
+        vectors = materialize(
+            trained.select(F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector"))
+        )
 
     if trained_from > min_count:
         rare = terms.where(F.col("n") < trained_from).select("term")
@@ -87,7 +89,9 @@ def _lowest_affordable_count(terms: DataFrame, limit: int) -> int:
     return 0
 
 
-def _from_contexts(corpus: DataFrame, rare: DataFrame, trained: DataFrame, dimension: int, window: int, seed: int) -> DataFrame:
+def _from_contexts(
+    corpus: DataFrame, rare: DataFrame, trained: DataFrame, dimension: int, window: int, seed: int
+) -> DataFrame:
     def surroundings(term, position):
         start = F.greatest(position - window, F.lit(0))
         return F.struct(term.alias("term"), F.slice("terms", start + 1, position + window + 1 - start).alias("around"))
@@ -99,5 +103,9 @@ def _from_contexts(corpus: DataFrame, rare: DataFrame, trained: DataFrame, dimen
     means = known.groupBy("term").agg(vector_to_array(mean, "float32").alias("vector"))
 
     # A term with no trained term near it keeps a small random vector, as it would in skip-gram itself.
-    noise = F.transform(F.sequence(F.lit(1), F.lit(dimension)), lambda i: (uniform_draw(F.struct("term", i), seed) - 0.5) / dimension)
-    return rare.join(means, "term", "left").select("term", F.coalesce("vector", noise.cast("array<float>")).alias("vector"))
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(dimension)), lambda i: (uniform_draw(F.struct("term", i), seed) - 0.5) / dimension
+    )
+    return rare.join(means, "term", "left").select(
+        "term", F.coalesce("vector", noise.cast("array<float>")).alias("vector")
+    )

@@ -46,7 +46,9 @@ def extract_terms(documents: DataFrame, keys: Sequence[str], terms: DataFrame) -
 
     Words without an entry in the :func:`term_table` stand for themselves.
     """
-    tokenized = documents.select(*keys, count_words(F.col("text")).alias("words_before"), tokenize(F.col("text")).alias("forms"))
+    tokenized = documents.select(
+        *keys, count_words(F.col("text")).alias("words_before"), tokenize(F.col("text")).alias("forms")
+    )
     tokens = tokenized.select(*keys, "words_before", F.posexplode_outer("forms").alias("position", "form"))
     term = F.coalesce("term", "form")
     kept = F.when(F.length(term) >= MIN_TERM_LENGTH, F.struct("position", term.alias("term")))

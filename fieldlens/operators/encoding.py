@@ -65,9 +65,13 @@ class TargetMeans:
     priors: Sequence[float]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], target: str, views: Sequence[Column] | None = None) -> TargetMeans:
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], target: str, views: Sequence[Column] | None = None
+    ) -> TargetMeans:
         """Fit all ``views`` in one aggregate. By default there is a single one, of all rows."""
-        seen = {f"_view_{n}": F.when(view, F.col(target).cast("double")) for n, view in enumerate(views or [F.lit(True)])}
+        seen = {
+            f"_view_{n}": F.when(view, F.col(target).cast("double")) for n, view in enumerate(views or [F.lit(True)])
+        }
         viewed = df.withColumns(seen)
         priors = [prior or 0.0 for prior in viewed.agg(*(F.avg(name) for name in seen)).first()]
         means = [
@@ -85,4 +89,6 @@ class TargetMeans:
     def choose(self, attached: DataFrame, view: Column | int = 0) -> DataFrame:
         """Add ``<column>_mean`` under one view. A category that the view never saw gets its overall mean."""
         prior = F.lit(list(self.priors))[view]
-        return attached.withColumns({f"{name}_mean": F.coalesce(F.col(f"{name}_means")[view], prior) for name in self.columns})
+        return attached.withColumns(
+            {f"{name}_mean": F.coalesce(F.col(f"{name}_means")[view], prior) for name in self.columns}
+        )

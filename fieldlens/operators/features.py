@@ -35,7 +35,9 @@ class Preparation:
         else:
             codes = small_frame(df.sparkSession, [], CODE_SCHEMA)
         features = [name for name in table.columns if name in fill_values and name != target]
-        return cls(fill_values, categories, codes, Scaler.fit(apply_codes(filled, codes, categories, suffix=""), features))
+        return cls(
+            fill_values, categories, codes, Scaler.fit(apply_codes(filled, codes, categories, suffix=""), features)
+        )
 
     @property
     def features(self) -> list[str]:

@@ -120,7 +120,9 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def group_statistics(df: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
     """Count, mean and sample deviation of ``value`` per category of each dimension, ranked by falling mean."""
-    rows = stack_columns(df.withColumn("_amount", F.col(value)), {d: F.col(d) for d in dimensions}, ["_amount"], "dimension")
+    rows = stack_columns(
+        df.withColumn("_amount", F.col(value)), {d: F.col(d) for d in dimensions}, ["_amount"], "dimension"
+    )
     kind, amount = df.schema[value].dataType, F.col("_amount")
     mean = F.avg(amount) if isinstance(kind, DoubleType | FloatType) else exact_mean(amount, getattr(kind, "scale", 0))
     groups = rows.dropna().groupBy("dimension", F.col("value").alias("category")).agg(

@@ -117,7 +117,9 @@ def _two_sample_sums(runs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _normality(runs: DataFrame, by: Sequence[str], alpha: float) -> DataFrame:
     sides = [part for s in _SIDES for part in (F.lit(s), s, f"{s}_before", f"{s}_total", f"mass_{s}_total")]
-    per_side = runs.select(*by, "value", F.stack(F.lit(2), *sides).alias("side", "n", "n_before", "n_total", "mass_total"))
+    per_side = runs.select(
+        *by, "value", F.stack(F.lit(2), *sides).alias("side", "n", "n_before", "n_total", "mass_total")
+    )
     tests = shapiro_wilk_of_runs(per_side, [*by, "side"])
     passed = F.col("p_value") > alpha
     return tests.groupBy(*by).agg(*(F.bool_or(passed & (F.col("side") == s)).alias(f"normal_{s}") for s in _SIDES))
@@ -143,5 +145,8 @@ def _mann_whitney_p() -> Column:
 def _with_verdict(tested: DataFrame, verdict: str, alpha: float) -> DataFrame:
     p_value = F.col("p_value")
     return tested.withColumns(
-        {"p_value": F.when(p_value < SMALLEST_P, 0.0).otherwise(p_value), verdict: F.coalesce(p_value < alpha, F.lit(False))}
+        {
+            "p_value": F.when(p_value < SMALLEST_P, 0.0).otherwise(p_value),
+            verdict: F.coalesce(p_value < alpha, F.lit(False)),
+        }
     )

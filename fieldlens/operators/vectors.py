@@ -146,7 +146,9 @@ def _sum_partials(batch: pa.RecordBatch) -> Sums:
     return _add(pickle.loads(part.as_py()) for part in batch["sums"])
 
 
-def _sum_task(summarize: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_task(
+    summarize: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     total = _add(summarize(chunk) for batch in batches for chunk in in_chunks(batch))
     if total:
         yield pa.record_batch({"sums": [pickle.dumps(total)]})

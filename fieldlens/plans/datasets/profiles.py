@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import union_all
-from fieldlens.operators.profiling import approximate_text_profile, missing_values, per_table, text_profile, value_counts
+from fieldlens.operators.profiling import (
+    approximate_text_profile,
+    missing_values,
+    per_table,
+    text_profile,
+    value_counts,
+)
 from fieldlens.plans.football.views import SCORES, TABLES, distinct_matches, home_win
 from fieldlens.sources.catalog import catalog_tables, create_database, database_name, declare_table, describe_tables
 from fieldlens.sources.store import Store

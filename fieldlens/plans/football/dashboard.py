@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.functions.values import exact_mean, full_name
-from fieldlens.operators.joins import first_per_key, lookup
+from fieldlens.operators.joins import lookup
 from fieldlens.operators.ordering import top_k
+from fieldlens.operators.search import first_matches
 from fieldlens.operators.shaping import name_list
 from fieldlens.plans.football.reports import with_tallies
 from fieldlens.plans.football.views import DEFAULT_LIMIT, TABLES, all_rows, checked_limit, total_goals
@@ -48,7 +49,9 @@ def top_scorers_by_name(spark: SparkSession, data_dir: str, limit: int = DEFAULT
 
 def top_scorer_nationalities(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Divide the goals of the leading scorers among their nationalities."""
-    nations = top_scorers_by_name(spark, data_dir, limit).groupBy("nationality").agg(F.sum("total_goals").alias("total_goals"))
+    nations = top_scorers_by_name(spark, data_dir, limit).groupBy("nationality").agg(
+        F.sum("total_goals").alias("total_goals")
+    )
     return nations.withColumn("goal_share", F.expr("total_goals / sum(total_goals) OVER ()"))
 
 
@@ -57,13 +60,9 @@ def find_players(
 ) -> DataFrame:
     """Answer each partial name with the first player whose name contains it, in any case, and their goals.
 
-    One scan serves all needles. Those that match nobody are written to ``unmatched_needles``.
+    Needles that match nobody are written to ``unmatched_needles``.
     """
-    needles = list(dict.fromkeys(needles))
-    players = all_rows(spark, data_dir, "players").withColumn("name", F.lower(F.concat_ws(" ", "first_name", "last_name")))
-    matching = [F.when(F.col("name").contains(F.lower(F.lit(needle))), needle) for needle in needles]
-    hits = players.withColumn("needle", F.explode(F.array(*matching).cast("array<string>"))).where("needle IS NOT NULL")
-    firsts = first_per_key(hits, ["needle"], "line_no")
+    firsts = first_matches(all_rows(spark, data_dir, "players"), ["first_name", "last_name"], needles, "line_no")
     # At most one row per needle.
     answers = firsts.collect()
 
@@ -90,7 +89,9 @@ def stadium_usage_by_name(spark: SparkSession, data_dir: str, limit: int = DEFAU
     listings = all_rows(spark, data_dir, "stadiums").withColumnRenamed("name", "stadium_name")
     details = listings.join(F.broadcast(leaders), "stadium_name").orderBy(*order, "line_no").limit(limit)
     candidates = leaders.join(details.drop("n_matches"), "stadium_name", "left").fillna(0, ["capacity"])
-    return top_k(candidates, [*order, "line_no"], limit).select("rank", "stadium_name", "city", "country", "capacity", "n_matches")
+    return top_k(candidates, [*order, "line_no"], limit).select(
+        "rank", "stadium_name", "city", "country", "capacity", "n_matches"
+    )
 
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.parsing import parse_clock_time, parse_date, parse_int
 from fieldlens.functions.values import full_name
-from fieldlens.operators.constraints import NULL_KEY, ORPHAN, REPEAT, ForeignKey, mark_orphans, mark_repeats, violation_report
+from fieldlens.operators.constraints import (
+    NULL_KEY,
+    ORPHAN,
+    REPEAT,
+    ForeignKey,
+    mark_orphans,
+    mark_repeats,
+    violation_report,
+)
 from fieldlens.operators.joins import lookup, union_all
 from fieldlens.operators.ordering import number_rows
 from fieldlens.plans.football.views import TABLES, all_rows, distinct_matches, stadium_cities
@@ -47,6 +55,14 @@ FOREIGN_KEYS = (
 # Parents come before their children; the tables of one stage load side by side.
 LOAD_STAGES = (("stadiums",), ("teams",), ("players", "managers", "cup_matches"), ("goals",))
 
+_ACCOUNT_COLUMNS = {
+    "read": "rows_read",
+    "loaded": "rows_loaded",
+    NULL_KEY: "null_keys",
+    REPEAT: "repeats",
+    ORPHAN: "orphans",
+}
+
 
 def typed_players(players: DataFrame) -> DataFrame:
     """Player rows with their date of birth and numbers read from text."""
@@ -130,8 +146,8 @@ def load_football_database(
             accounts.append(_account(name, raw[name], table, refused))
 
     store.write("missing_cities", missing_stadium_cities(spark, data_dir).where("table_name = 'teams'"))
-    totals = {"read": "rows_read", "loaded": "rows_loaded", NULL_KEY: "null_keys", REPEAT: "repeats", ORPHAN: "orphans"}
-    return union_all(accounts).groupBy("table_name").pivot("kind", list(totals)).sum("n_rows").fillna(0).withColumnsRenamed(totals)
+    totals = union_all(accounts).groupBy("table_name").pivot("kind", list(_ACCOUNT_COLUMNS)).sum("n_rows")
+    return totals.fillna(0).withColumnsRenamed(_ACCOUNT_COLUMNS)
 
 
 def _load_table(
@@ -164,8 +180,12 @@ def _typed(name: str, raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _account(name: str, raw: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:
-    counted = [rows.select(F.lit(kind).alias("kind"), F.lit(1).alias("n_rows")) for kind, rows in (("read", raw), ("loaded", loaded))]
-    return union_all([*counted, refused.select(F.col("fault").alias("kind"), "n_rows")]).withColumn("table_name", F.lit(name))
+    parts = [
+        raw.selectExpr("'read' AS kind", "1 AS n_rows"),
+        loaded.selectExpr("'loaded' AS kind", "1 AS n_rows"),
+        refused.selectExpr("fault AS kind", "n_rows"),
+    ]
+    return union_all(parts).withColumn("table_name", F.lit(name))
 
 
 def _with_city(rows: DataFrame, stadium: str, stadiums: DataFrame) -> DataFrame:

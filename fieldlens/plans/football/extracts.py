@@ -72,7 +72,9 @@ def _scorers(players: DataFrame, goals: DataFrame) -> DataFrame:
 def _profile(players: DataFrame, goals: DataFrame, first_name: str, last_name: str) -> DataFrame:
     named = players.where((F.col("first_name") == first_name) & (F.col("last_name") == last_name))
     spells = named.select("player_id", "team").distinct()
-    own_goals = lookup(goals.withColumnRenamed("pid", "player_id"), spells.select("player_id").distinct(), "player_id", "left_semi")
+    own_goals = lookup(
+        goals.withColumnRenamed("pid", "player_id"), spells.select("player_id").distinct(), "player_id", "left_semi"
+    )
     tallies = own_goals.groupBy("player_id").agg(F.count_distinct("goal_id").alias("goals"))
     return _lines(spells.join(tallies, "player_id", "left"), "player_id", "team", F.zeroifnull("goals"))
 

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.values import all_present, indicator
 from fieldlens.operators.encoding import apply_codes, attach_group_means, fit_codes
-from fieldlens.plans.football.views import CATEGORIES, SCORES, all_rows, distinct_matches, goal_difference, home_win, total_goals
+from fieldlens.plans.football.views import (
+    CATEGORIES,
+    SCORES,
+    all_rows,
+    distinct_matches,
+    goal_difference,
+    home_win,
+    total_goals,
+)
 from fieldlens.runtime import materialize
 from fieldlens.sources.store import Store
 

@@ -28,7 +28,9 @@ def compare_home_win_classifiers(spark: SparkSession, data_dir: str, out_dir: st
     train = split.rows.where("NOT is_test")
     all_teams = train.agg(*(F.zeroifnull(F.avg(f"{side}_score")).alias(name) for side, name in SIDE_MEANS.items()))
     rows = with_side_means(split.rows, train).fillna(all_teams.first().asDict())
-    return compare_classifiers(replace(split, rows=rows), ["attendance", *SIDE_MEANS.values()], Store.open(spark, out_dir))
+    return compare_classifiers(
+        replace(split, rows=rows), ["attendance", *SIDE_MEANS.values()], Store.open(spark, out_dir)
+    )
 
 
 def compare_goal_regressors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,9 @@ class Report:
 def standard_reports() -> list[Report]:
     """The eight reports that ship with the package."""
     texts = resources.files(__package__) / "report_texts"
-    return [Report(name, (texts / f"{name}.sql").read_text("utf-8"), column) for name, column in CONTROL_COLUMNS.items()]
+    return [
+        Report(name, (texts / f"{name}.sql").read_text("utf-8"), column) for name, column in CONTROL_COLUMNS.items()
+    ]
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -98,7 +98,9 @@ def season_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def home_goal_difference(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT, more_than: int = 5) -> DataFrame:
+def home_goal_difference(
+    spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT, more_than: int = 5
+) -> DataFrame:
     """Rank the teams with ``more_than`` so many home matches by goals scored minus conceded at home."""
     teams = distinct_matches(spark, data_dir, "home_team", *SCORES).groupBy("home_team").agg(
         F.count("*").alias("home_matches"),
@@ -123,10 +125,14 @@ def multi_team_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_
     names = first_per_key(players.drop("team").join(leaders, "player_id"), ["player_id"], "line_no")
     teams_list = F.array_join(F.sort_array(F.collect_set("team")), ", ").alias("teams_list")
     lists = listed.join(leaders, "player_id", "left_semi").groupBy("player_id").agg(teams_list)
-    return names.join(lists, "player_id").select("rank", "player_id", "first_name", "last_name", "teams_count", "teams_list")
+    return names.join(lists, "player_id").select(
+        "rank", "player_id", "first_name", "last_name", "teams_count", "teams_list"
+    )
 
 
 def top_scoring_matches(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Rank matches by their total goals."""
     matches = distinct_matches(spark, data_dir, "season", "home_team", "away_team", *SCORES)
-    return top_k(matches.select("*", total_goals()), [F.desc_nulls_last("total_goals"), "match_id"], checked_limit(limit))
+    return top_k(
+        matches.select("*", total_goals()), [F.desc_nulls_last("total_goals"), "match_id"], checked_limit(limit)
+    )

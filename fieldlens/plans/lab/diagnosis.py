@@ -24,7 +24,9 @@ def standardize_lab_samples(spark: SparkSession, data_dir: str, out_dir: str | N
     samples = read_table(spark, data_dir, "lab_samples")
     scaler = Scaler.fit(samples.where("target IS NOT NULL"), MEASURES)
     Store.open(spark, out_dir).write_parameters("scaler", asdict(scaler))
-    restored = F.coalesce(*(F.when(F.col("measure") == name, scaler.restore(name, F.col("value"))) for name in MEASURES))
+    restored = F.coalesce(
+        *(F.when(F.col("measure") == name, scaler.restore(name, F.col("value"))) for name in MEASURES)
+    )
     scores = readings(scaler.transform(samples))
     return scores.select("sample_id", "measure", F.col("value").alias("z_score"), restored.alias("restored"))
 
@@ -56,7 +58,9 @@ def knn_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_lab_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare three classifiers for the diagnosis on a held-out fifth of the samples."""
     diagnosed = complete_samples(spark, data_dir).where(F.col("label").isin(*DIAGNOSES))
-    return compare_classifiers(train_test_split(diagnosed, "id", stratify="label"), MEASURES, Store.open(spark, out_dir))
+    return compare_classifiers(
+        train_test_split(diagnosed, "id", stratify="label"), MEASURES, Store.open(spark, out_dir)
+    )
 
 
 def _standardized(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,7 +70,9 @@ def _standardized(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     return scaler.transform(samples), scaler.transform(train)
 
 
-def _diagnose(spark: SparkSession, data_dir: str, classifier: type[Logistic | KernelSvm], outputs: dict[str, str]) -> DataFrame:
+def _diagnose(
+    spark: SparkSession, data_dir: str, classifier: type[Logistic | KernelSvm], outputs: dict[str, str]
+) -> DataFrame:
     samples, train = _standardized(complete_samples(spark, data_dir))
     examples = Examples.of(spread(train, "id"), MEASURES)
     if examples.has_both_classes:

@@ -29,7 +29,9 @@ def lyrics_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS, dimension: int = 64) -> DataFrame:
     """List each stored embedding's most similar others by cosine. One without a usable vector has rank 0."""
-    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
     return cosine_neighbors(vectors, vectors, k, dimension).withColumnRenamed("id", "vec_id")
 
 
@@ -38,7 +40,9 @@ def lyrics_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_map(*_scores_and_vectors(materialize(song_terms(spark, data_dir))))
 
 
-def analyse_lyrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, probes: Sequence[str] = ()) -> DataFrame:
+def analyse_lyrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, probes: Sequence[str] = ()
+) -> DataFrame:
     """Rank the leading terms by TF-IDF, each with the five words that are used most like it.
 
     Also writes ``word_counts`` per song, ``corpus_statistics``, ``term_scores`` for a word cloud, the

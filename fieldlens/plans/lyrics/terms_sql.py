@@ -49,8 +49,8 @@ FROM terms"""
 
 TFIDF_WEIGHTS = f"""{_SONGS},
 vocabulary AS (
-    SELECT term,
-        1 + ln((SELECT 1 + count(DISTINCT (file_id, song_no)) FROM terms) / (1 + count(DISTINCT (file_id, song_no)))) AS idf
+    SELECT term, count(DISTINCT (file_id, song_no)) AS n_songs,
+        1 + ln((SELECT 1 + count(DISTINCT (file_id, song_no)) FROM terms) / (1 + n_songs)) AS idf
     FROM terms
     GROUP BY term
     ORDER BY count(*) DESC, term

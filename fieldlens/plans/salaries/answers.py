@@ -13,7 +13,9 @@ VALID = {"salary": "salary > 0", "age": "age > 0", "experience_years": "experien
 
 def valid_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The rows in which all of ``columns`` are valid, with empty text as null."""
-    return normalize_missing(read_table(spark, data_dir, "developers").where(" AND ".join(VALID[name] for name in columns)))
+    return normalize_missing(
+        read_table(spark, data_dir, "developers").where(" AND ".join(VALID[name] for name in columns))
+    )
 
 
 def valid_values() -> list[Column]:

@@ -16,7 +16,9 @@ WITH residuals AS (
     SELECT y - avg(y) OVER () - coalesce(nullif(regr_slope(y, x) OVER (), 'NaN'::DOUBLE), 0) * (x - avg(x) OVER ()) AS e
     FROM (SELECT experience_years AS x, salary::DOUBLE AS y FROM developers WHERE salary > 0 AND experience_years >= 0)
 ),
-ranged AS (SELECT e, min(e) OVER () AS low, max(e) OVER () - low AS span, if(span < 1e-9, 1, 20) AS bins FROM residuals),
+ranged AS (
+    SELECT e, min(e) OVER () AS low, max(e) OVER () - low AS span, if(span < 1e-9, 1, 20) AS bins FROM residuals
+),
 placed AS (SELECT if(bins = 1, 1, least(floor((e - low) * bins / span) + 1, bins)) AS bin, e FROM ranged)
 SELECT bin::INTEGER AS bin, low + span * (bin - 1) / bins AS lower_edge, low + span * bin / bins AS upper_edge,
     count(e) AS n

@@ -41,4 +41,6 @@ def salary_welch_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_correlation_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether experience, age and level of education each correlate with salary."""
-    return pearson_tests(read_table(spark, data_dir, "developers"), ["experience_years", "age", "education_code"], "salary")
+    return pearson_tests(
+        read_table(spark, data_dir, "developers"), ["experience_years", "age", "education_code"], "salary"
+    )

@@ -40,7 +40,9 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, counts: Sequence[in
     labelled = materialize(points.frame.withColumns({str(k): model.label("vector") for k, model in models.items()}))
     scores = silhouettes(_labelings(labelled, [str(k) for k in models]), SWEEP_REPRESENTATIVES)
     best = max(models, key=lambda k: scores[str(k)])
-    rows = [(k, points.n_rows, fit.centres.tolist(), fit.inertia, scores[str(k)], k == best) for k, fit in models.items()]
+    rows = [
+        (k, points.n_rows, fit.centres.tolist(), fit.inertia, scores[str(k)], k == best) for k, fit in models.items()
+    ]
     return small_frame(spark, rows, schema)
 
 
@@ -106,7 +108,9 @@ def _fit_both(points: Points, k: int) -> tuple[KMeans, WardTree]:
 
 
 def _label(vectors: DataFrame, kmeans: KMeans, tree: WardTree) -> DataFrame:
-    return vectors.withColumns({"kmeans": kmeans.label("vector"), "hierarchical": tree.labels("vector", [len(kmeans.centres)])[0]})
+    return vectors.withColumns(
+        {"kmeans": kmeans.label("vector"), "hierarchical": tree.labels("vector", [len(kmeans.centres)])[0]}
+    )
 
 
 def _labelings(labelled: DataFrame, columns: Sequence[str]) -> Labelings:
@@ -125,7 +129,9 @@ def _quality(points: Points, kmeans: KMeans, tree: WardTree) -> DataFrame:
 def _profiles(labelled: DataFrame, wines: Wines) -> DataFrame:
     extras = [F.avg("quality").alias("mean_quality")]
     return union_all(
-        cluster_profiles(labelled.withColumnRenamed(method, "cluster"), "cluster", wines.scaler, extras).withColumn("method", F.lit(method))
+        cluster_profiles(labelled.withColumnRenamed(method, "cluster"), "cluster", wines.scaler, extras).withColumn(
+            "method", F.lit(method)
+        )
         for method in METHODS
     )
 

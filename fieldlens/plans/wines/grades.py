@@ -82,4 +82,6 @@ def _coefficients(spark: SparkSession, data_dir: str, *models: str) -> DataFrame
 
 def _grades(spark: SparkSession, data_dir: str) -> Labelings:
     points = Points.of(Wines.read(spark, data_dir, tasted_only=True).vectors(), by=["quality"])
-    return Labelings.of(points.frame.withColumns({"labeling": F.lit("quality"), "cluster": F.col("quality")}), len(MEASURES))
+    return Labelings.of(
+        points.frame.withColumns({"labeling": F.lit("quality"), "cluster": F.col("quality")}), len(MEASURES)
+    )

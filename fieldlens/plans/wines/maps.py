@@ -45,7 +45,9 @@ def wine_kernel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = No
         return small_frame(spark, [], "wine_id bigint, kernel string, pc1 double, pc2 double")
     fits = kernel_components(points)
     scaling = {"scaler": asdict(wines.scaler)}
-    run_together(spark, [partial(store.write_parameters, kernel, asdict(fit) | scaling) for kernel, fit in fits.items()])
+    run_together(
+        spark, [partial(store.write_parameters, kernel, asdict(fit) | scaling) for kernel, fit in fits.items()]
+    )
 
     projected = map_vectors("vector", lambda rows: np.hstack([fit(rows) for fit in fits.values()]), "array<double>")
     # Copies are projected once and joined back, so they get the very same coordinates.

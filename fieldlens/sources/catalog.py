@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from fieldlens.operators.profiling import measurement_scales, per_table
 from fieldlens.runtime import small_frame
 
-_COLUMN_LIST = "table_name string, column_name string, ordinal int, data_type string, is_nullable boolean, n_columns int"
+_DECLARED = "table_name string, column_name string, ordinal int, data_type string, is_nullable boolean, n_columns int"
 
 
 def database_name(prefix: str, location: str) -> str:
@@ -22,7 +22,9 @@ def database_name(prefix: str, location: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Make sure that the database exists."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": database, "location": location})
+    spark.sql(
+        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", {"name": database, "location": location}
+    )
 
 
 def declare_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
@@ -48,7 +50,7 @@ def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         for ordinal, field in enumerate(table.schema, 1)
     ]
     measured = per_table(tables, measurement_scales)
-    return small_frame(spark, declared, _COLUMN_LIST).join(measured, ["table_name", "column_name"]).select(
+    return small_frame(spark, declared, _DECLARED).join(measured, ["table_name", "column_name"]).select(
         "table_name", "column_name", "ordinal", "data_type", "is_nullable", "scale", "n_rows", "n_columns"
     )
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, separator: str = ",", schema: StructType | None = None, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, separator: str = ",", schema: StructType | None = None, **options
+) -> DataFrame:
     """Read CSV files with a header; without a ``schema`` every column is text.
 
     Quoted fields may span lines, so each file is read by one task. Pass ``multiLine=False`` for large
@@ -29,5 +31,7 @@ def read_csv_inferred(
     Columns in ``keep_text`` stay text whatever they look like, so that the id '007' does not become 7.
     """
     inferred = read_csv(spark, path, separator, inferSchema=True, **options).schema
-    fields = [StructField(f.name.lower(), StringType() if f.name.lower() in keep_text else f.dataType) for f in inferred]
+    fields = [
+        StructField(f.name.lower(), StringType() if f.name.lower() in keep_text else f.dataType) for f in inferred
+    ]
     return read_csv(spark, path, separator, StructType(fields), **options)

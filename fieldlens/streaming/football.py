@@ -49,7 +49,13 @@ def stream_season_stats(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store.open(spark, out_dir)
     matches = arriving_rows(spark, data_dir, "cup_matches").select("match_id", "season", *SCORES, "attendance")
     seasons = summarize_seasons(first_arrivals(matches, "match_id"))
-    drain(seasons, store, "season_stats", lambda changed, _: upsert(store, "season_stats", changed, "season"), mode="update")
+    drain(
+        seasons,
+        store,
+        "season_stats",
+        lambda changed, _: upsert(store, "season_stats", changed, "season"),
+        mode="update",
+    )
     return stored_rows(store, "season_stats", seasons.schema)
 
 
@@ -67,4 +73,6 @@ def stream_attendance_predictions(spark: SparkSession, data_dir: str, out_dir: s
             append_batch(store, "attendance_answers", answers, batch_id)
 
     drain(first_arrivals(requests, "match_id"), store, "attendance_answers", answer)
-    return stored_rows(store, "attendance_answers", StructType.fromDDL("match_id string, is_valid boolean, predicted double"))
+    return stored_rows(
+        store, "attendance_answers", StructType.fromDDL("match_id string, is_valid boolean, predicted double")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_start_lock = threading.Lock()
+
 
 def arriving_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream in its declared schema, with empty strings as null."""
@@ -46,10 +49,12 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
-def drain(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(
+    stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Pass all that has arrived since the last run to ``handle``, one micro-batch at a time."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    with _state_on_disk(store.spark):
+    with _start_lock, _state_on_disk(store.spark):
         query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
     query.awaitTermination()
 

@@ -18,7 +18,18 @@ UNLISTED = ["Nowhere", "", None]
 GROUNDS = ["Bowl", "Bowl ", "Арена", "Park, North", "Shared"]
 NUMBERS = ["184", " 184.0 ", "183.5", "-0.5", "+7", "2.4999", "183,5", "184 cm", "NaN", "1e3", "5.", ".5", "5\n", "٣"]
 NUMBERS += ["2147483647.4", "2147483647.5", "-2147483648", "00000000000000000012", "9" * 45, "", None]
-DATES = ["6.7.1969", " 11.18.1982 ", "2.29.2000", "2.29.1900", "13.1.1990", "1962-11-02", "1962-1-2", "1.1.90", "", None]
+DATES = [
+    "6.7.1969",
+    " 11.18.1982 ",
+    "2.29.2000",
+    "2.29.1900",
+    "13.1.1990",
+    "1962-11-02",
+    "1962-1-2",
+    "1.1.90",
+    "",
+    None,
+]
 KICK_OFFS = [
     "07-MAR-21 08.45.00.000000000 PM",
     "14-mar-21 02.30.00.5 am",
@@ -34,7 +45,7 @@ KICK_OFFS = [
     None,
 ]
 LYRICS = [
-    "Intro words here\nПесня 7\nКоты и КОТА, кот_1 ab12cde\r\nПесня 7\r\n  \nПесня 9\nи the\nПесня 3 (бис)\nдым дымы\tél",
+    "Intro words\nПесня 7\nКоты и КОТА, кот_1 ab12cde\r\nПесня 7\r\n  \nПесня 9\nи the\nПесня 3 (бис)\nдым дымы\tél",
     "Песня 1\nодиночка\nПесня 2\nдымы дымы коты 😀 стали Песня 12\nхвост хвоста эти ели",
     "Песня 1\nодиночка\nпесня 2\n ",
     "Песня 1\nи the 12\n",
@@ -96,9 +107,31 @@ def _football(draw: random.Random) -> dict[str, list[dict]]:
     player_ids, scores = [f"p{number}" for number in range(40)], [1, 0, 2, 3, 7, -1, None]
     cities = ["Alby", "Берг", "Cove", "", None]
     return {
-        "stadiums": _rows(draw, 25, "line_no", _wide_id, name=[*GROUNDS, "Idle", "", None], city=cities, country=countries, capacity=[100, 0, 900, None]),
-        "teams": _with_copies(_rows(draw, len(TEAMS), "team_name", TEAMS.__getitem__, country=countries, home_stadium=grounds)),
-        "players": _rows(draw, 150, "line_no", _wide_id, player_id=player_ids, **person, jersey_number=NUMBERS, height=NUMBERS, weight=NUMBERS, position=["Back", ""]),
+        "stadiums": _rows(
+            draw,
+            25,
+            "line_no",
+            _wide_id,
+            name=[*GROUNDS, "Idle", "", None],
+            city=cities,
+            country=countries,
+            capacity=[100, 0, 900, None],
+        ),
+        "teams": _with_copies(
+            _rows(draw, len(TEAMS), "team_name", TEAMS.__getitem__, country=countries, home_stadium=grounds)
+        ),
+        "players": _rows(
+            draw,
+            150,
+            "line_no",
+            _wide_id,
+            player_id=player_ids,
+            **person,
+            jersey_number=NUMBERS,
+            height=NUMBERS,
+            weight=NUMBERS,
+            position=["Back", ""],
+        ),
         "managers": _rows(draw, 30, "line_no", _wide_id, **person),
         "cup_matches": _with_copies(
             _rows(
@@ -132,7 +165,9 @@ def _football(draw: random.Random) -> dict[str, list[dict]]:
         ),
         "match_files": [
             {"file_id": number, "file_name": name, "received_at": datetime(2022, 6, 1), "file_bytes": content}
-            for number, (name, content) in enumerate([("a.csv", b"MATCH_ID,SEASON\nm1,x\nn1,y"), ("b.csv", None), ("c.xlsx", b"")])
+            for number, (name, content) in enumerate(
+                [("a.csv", b"MATCH_ID,SEASON\nm1,x\nn1,y"), ("b.csv", None), ("c.xlsx", b"")]
+            )
         ],
     }
 
@@ -141,7 +176,9 @@ def _measurements(draw: random.Random) -> dict[str, list[dict]]:
     def readings() -> list:
         return [round(draw.gauss(5, 2), 2) for _ in range(150)] + [None, math.nan, math.inf]
 
-    lab = {name: [*draw.sample(range(900), 80), None] if name in ("osmo", "urea") else readings() for name in LAB_MEASURES}
+    lab = {
+        name: [*draw.sample(range(900), 80), None] if name in ("osmo", "urea") else readings() for name in LAB_MEASURES
+    }
     samples = _rows(draw, 150, "sample_id", _wide_id, **lab | {"gravity": [1.1]}, target=[0, 1, 1, 2, None])
     wine = {name: readings() for name in WINE_MEASURES}
     wines = _rows(draw, 150, "wine_id", _wide_id, **wine | {"density": [0.1]}, quality=[5, 6, 7, None])
@@ -156,14 +193,28 @@ def _measurements(draw: random.Random) -> dict[str, list[dict]]:
         experience_years=[3, 0, 1, 2, 15, 30, -1, None],
         age=[30, 20, 23, 35, 65, 0, None],
         education=["школа", "Школа", " вуз ", "", None],
-        city=["Усть, Юг", 'Город "Н"', "two\nlines", "two\r\nlines", "lone\rreturn", '""', "#1", "back\\slash", " ", "", None],
+        city=[
+            "Усть, Юг",
+            'Город "Н"',
+            "two\nlines",
+            "two\r\nlines",
+            "lone\rreturn",
+            '""',
+            "#1",
+            "back\\slash",
+            " ",
+            "",
+            None,
+        ],
         programming_language=["Zed++", "zed++", "Lumel", "", None],
         company_size=["50–500"],
         english_level=[None],
         education_code=[0, 1, 2, None],
         salary=[*map(Decimal, ["0.10", "0.25", "0.40", "1.60", "3.10", "2.05", "0.00", "-1.00"]), None],
     )
-    developers.append({"row_no": 1, "programming_language": "Solo", "salary": Decimal("1.00"), "age": 20, "experience_years": 0})
+    developers.append(
+        {"row_no": 1, "programming_language": "Solo", "salary": Decimal("1.00"), "age": 20, "experience_years": 0}
+    )
     return {"lab_samples": samples, "wines": wines, "developers": developers}
 
 
@@ -172,7 +223,13 @@ def _texts(draw: random.Random) -> dict[str, list[dict]]:
     vectors += [vectors[0]] * 9 + [[4 * x for x in vectors[1]]]
     vectors += [None, [], [0.0] * 64, [1.0] * 63, [math.nan] + [1.0] * 63, [None] + [1.0] * 63, [math.inf] * 64]
     return {
-        "track_files": [{"file_id": number, "file_name": "tracks.txt", "file_text": text} for number, text in enumerate(LYRICS + LYRICS[:1])],
-        "lexicon": [{"entry_no": number, "form": form, "lemma": lemma, "stop_list": stop_list} for number, (form, lemma, stop_list) in enumerate(LEXICON)],
+        "track_files": [
+            {"file_id": number, "file_name": "tracks.txt", "file_text": text}
+            for number, text in enumerate(LYRICS + LYRICS[:1])
+        ],
+        "lexicon": [
+            {"entry_no": number, "form": form, "lemma": lemma, "stop_list": stop_list}
+            for number, (form, lemma, stop_list) in enumerate(LEXICON)
+        ],
         "embeddings": [{"vec_id": _wide_id(number), "embedding": vector} for number, vector in enumerate(vectors)],
     }

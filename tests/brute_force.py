@@ -80,7 +80,9 @@ def logistic_probabilities(train: np.ndarray, labels: np.ndarray, rows: np.ndarr
     penalty, weights = np.diag([1.0] * train.shape[1] + [0.0]), np.zeros(design.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+        weights -= np.linalg.solve(
+            design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights
+        )
     return 1 / (1 + np.exp(-rows @ weights[:-1] - weights[-1]))
 
 
@@ -90,7 +92,8 @@ def svm_margins(train: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> np.n
     sign = 2.0 * labels - 1
     dual, slack, low, high = np.zeros(len(sign)), sign.copy(), np.minimum(sign, 0), np.maximum(sign, 0)
     while True:
-        i, j = np.where(dual < high - 1e-12, slack, -np.inf).argmax(), np.where(dual > low + 1e-12, slack, np.inf).argmin()
+        i = np.where(dual < high - 1e-12, slack, -np.inf).argmax()
+        j = np.where(dual > low + 1e-12, slack, np.inf).argmin()
         if slack[i] - slack[j] < 1e-3:
             return np.exp(-(distances(rows, train) ** 2) / train.shape[1]) @ dual + (slack[i] + slack[j]) / 2
         step = min(high[i] - dual[i], dual[j] - low[j], (slack[i] - slack[j]) / max(2 - 2 * kernel[i, j], 1e-12))
@@ -106,7 +109,9 @@ def forest_predictions(train: np.ndarray, target: np.ndarray, rows: np.ndarray,
         cuts = []
         for feature in range(train.shape[1] if depth and len(asked) else 0):
             values, groups = np.unique(train[bag, feature], return_inverse=True)
-            sizes, sums = (np.bincount(groups, weights).cumsum()[:-1] for weights in (None, target[bag] - target[bag].mean()))
+            sizes, sums = (
+                np.bincount(groups, weights).cumsum()[:-1] for weights in (None, target[bag] - target[bag].mean())
+            )
             if len(sizes):
                 gains = sums**2 / sizes / (len(bag) - sizes)
                 cuts.append((gains.max(), feature, values[gains.argmax() :][:2].mean()))

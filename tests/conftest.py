@@ -9,7 +9,7 @@ from fieldlens.session import build_session
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import SCHEMAS
 from tests import awkward_tables
-from tests.support import add_rows, session_settings
+from tests.support import AT_SCALE, add_rows, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +58,5 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan as if nothing were small: no automatic broadcasts and no merging of partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with session_settings(spark, settings):
+    with session_settings(spark, AT_SCALE):
         yield

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -17,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from fieldlens.sources.tables import SCHEMAS
 
+# Plan as if nothing were small: no automatic broadcasts and no merging of partitions.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 
 def add_rows(folder: Path, table: str, rows: Sequence[Mapping] | pd.DataFrame) -> str:
     """Add one file to a table in ``folder``. Columns that a row leaves out are null."""
@@ -41,6 +45,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def run_each(run: Callable, jobs: Iterable[Callable]) -> dict[Callable, Future]:
+    """Run many small jobs a few at a time. A failure shows when that job's result is asked for."""
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_sort_key)
@@ -56,7 +66,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    left, right = (sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected))
+    left, right = (
+        sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(left, right, strict=True):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 

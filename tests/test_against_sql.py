@@ -25,7 +25,7 @@ from fieldlens.plans.salaries import statistics_sql as salary_statistics_sql
 from fieldlens.plans.wines import grades, grades_sql
 from fieldlens.streaming import football as football_streams
 from fieldlens.streaming import football_sql
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import AT_SCALE, assert_same_rows, plan_of, run_each, run_sql, session_settings
 
 SQL_OF = {
     database.load_football_database: database_sql.LOAD_ACCOUNTS,
@@ -86,17 +86,27 @@ SQL_OF = {
     football_streams.stream_season_stats: football_sql.SEASON_STATS,
 }
 
-each_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 
+@pytest.fixture(
+    scope="module", params=[("small_dir", {}), ("awkward_dir", AT_SCALE)], ids=["ordinary", "awkward_planned_as_large"]
+)
+def outcomes(spark, request):
+    """The data folder, and per job its rows and its plan."""
+    folder, settings = request.param
+    data_dir = request.getfixturevalue(folder)
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result.toArrow(), plan_of(result)
 
-@each_job
-def test_on_ordinary_tables(spark, small_dir, job):
-    assert_same_rows(job(spark, small_dir), run_sql(SQL_OF[job], small_dir))
+    with session_settings(spark, settings):
+        return data_dir, run_each(run, SQL_OF)
 
 
-@each_job
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_dir, at_scale, job):
-    result = job(spark, awkward_dir)
-    assert_same_rows(result, run_sql(SQL_OF[job], awkward_dir))
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_the_job_agrees_with_its_sql(outcomes, job):
+    data_dir, by_job = outcomes
+    rows, plan = by_job[job].result()
+    assert_same_rows(rows, run_sql(SQL_OF[job], data_dir))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan_of(result)
+        assert operator not in plan

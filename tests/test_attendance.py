@@ -88,7 +88,13 @@ def test_a_restart_serves_the_stored_models(spark, medium_dir, trained, no_train
     forest = results[attendance.train_attendance_forest].to_pylist()[0]
     winner = results[attendance.select_attendance_model].sort_by("rank").to_pylist()[0]
     assert rows_of(attendance.selected_model_improvement(spark, medium_dir, out_dir)) == [
-        (metric, winner["model"], forest[metric], winner[metric], round(sign * (winner[metric] / forest[metric] - 1), 2))
+        (
+            metric,
+            winner["model"],
+            forest[metric],
+            winner[metric],
+            round(sign * (winner[metric] / forest[metric] - 1), 2),
+        )
         for metric, sign in (("mae", -100), ("r2", 100), ("rmse", -100))
     ]
 
@@ -103,9 +109,14 @@ def test_the_stream_answers_like_the_stored_forest(spark, medium_dir, trained, m
 
 def test_the_forest_ignores_row_order_and_is_retrained_when_the_history_changes(spark, awkward_dir, tmp_path, store):
     data_dir = add_rows(tmp_path, "cup_matches", read_pandas(awkward_dir, "cup_matches").iloc[::-1])
-    assert_same_rows(attendance.train_attendance_forest(spark, data_dir, store.root), attendance.train_attendance_forest(spark, awkward_dir))
-
-    add_rows(tmp_path, "cup_matches", [{"match_id": f"new{n}", "season": "2030", "attendance": 90_000} for n in range(30)])
+    assert_same_rows(
+        attendance.train_attendance_forest(spark, data_dir, store.root),
+        attendance.train_attendance_forest(spark, awkward_dir),
+    )
+
+    add_rows(
+        tmp_path, "cup_matches", [{"match_id": f"new{n}", "season": "2030", "attendance": 90_000} for n in range(30)]
+    )
     assert attendance.train_attendance_forest(spark, data_dir, store.root).agg(F.max("predicted")).first()[0] > 80_000
 
 
@@ -116,7 +127,11 @@ def test_a_category_per_row_cannot_leak_the_target_through_the_encoding(spark):
 
 @pytest.mark.parametrize("name", ["ridge", "tree"])
 def test_a_selected_model_survives_storage_and_unseen_categories(spark, store, name):
-    rows = spark.range(300).select("id", (F.col("id") % 3).cast("string").alias("kind"), (F.col("id") % 3 * 10).alias("y"))
+    rows = spark.range(300).select(
+        "id", (F.col("id") % 3).cast("string").alias("kind"), (F.col("id") % 3 * 10).alias("y")
+    )
     SelectedModel.fit(name, rows, Task("id", ["kind"], [], "y")).save(store)
     asked = spark.createDataFrame([("0",), ("2",), ("unseen",)], "kind string")
-    assert dict(SelectedModel.load(store).predict(asked).collect()) == pytest.approx({"0": 0, "2": 20, "unseen": 10}, abs=0.01)
+    assert dict(SelectedModel.load(store).predict(asked).collect()) == pytest.approx(
+        {"0": 0, "2": 20, "unseen": 10}, abs=0.01
+    )

@@ -10,7 +10,19 @@ def shared_session(spark, monkeypatch):
 
 
 def test_a_job_takes_its_parameters_as_options(spark, small_dir, tmp_path):
-    cli.main(["top_scorers", "--data-dir", small_dir, "--limit", "3", "--save", str(tmp_path / "out"), "--save-format", "json"])
+    cli.main(
+        [
+            "top_scorers",
+            "--data-dir",
+            small_dir,
+            "--limit",
+            "3",
+            "--save",
+            str(tmp_path / "out"),
+            "--save-format",
+            "json",
+        ]
+    )
     assert spark.read.json(str(tmp_path / "out")).count() == 3
 
 

@@ -75,7 +75,11 @@ def test_three_different_wines_among_many_copies(spark, tmp_path):
     data_dir = add_rows(tmp_path, "wines", wines)
     assert rows_of(clusters.choose_cluster_count(spark, data_dir), "k") == [(2,)]
     assert set(rows_of(clusters.wine_ward_hierarchy(spark, data_dir), "k")) == {(2,), (3,)}
-    assert rows_of(clusters.cluster_wines(spark, data_dir).groupBy("kmeans_cluster").count()) == [(0, 10), (1, 10), (2, 10)]
+    assert rows_of(clusters.cluster_wines(spark, data_dir).groupBy("kmeans_cluster").count()) == [
+        (0, 10),
+        (1, 10),
+        (2, 10),
+    ]
 
 
 def test_the_silhouette_of_small_grades_is_exact(spark, awkward_dir):
@@ -91,9 +95,19 @@ def test_the_silhouette_of_large_clusters_withstands_copies_and_outliers(spark):
     weights = np.where(np.arange(6000) == 0, 3000, 1)
     rows = [("one", *row) for row in zip(labels, range(6000), points.tolist(), weights, strict=True)]
     estimate = silhouettes(Labelings.of(small_frame(spark, rows, LABELLED_POINTS), 4))["one"]
-    assert estimate == pytest.approx(brute_force.silhouette(points.repeat(weights, axis=0), labels.repeat(weights)), abs=0.01)
+    assert estimate == pytest.approx(
+        brute_force.silhouette(points.repeat(weights, axis=0), labels.repeat(weights)), abs=0.01
+    )
 
 
 def test_degenerate_silhouettes(spark):
-    rows = [("single", 0, 1, [0.1], 2), ("single", 0, 2, [0.7], 1), ("coincident", 0, 1, [0.1], 3), ("coincident", 1, 2, [0.1], 7)]
-    assert silhouettes(Labelings.of(small_frame(spark, rows, LABELLED_POINTS), 1)) == {"single": None, "coincident": 0.0}
+    rows = [
+        ("single", 0, 1, [0.1], 2),
+        ("single", 0, 2, [0.7], 1),
+        ("coincident", 0, 1, [0.1], 3),
+        ("coincident", 1, 2, [0.1], 7),
+    ]
+    assert silhouettes(Labelings.of(small_frame(spark, rows, LABELLED_POINTS), 1)) == {
+        "single": None,
+        "coincident": 0.0,
+    }

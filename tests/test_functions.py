@@ -51,11 +51,17 @@ def test_an_exact_half_rounds_by_the_rule_asked_for(spark):
 
 def test_normal_distribution(spark):
     shares = [1e-12, 0.001, 0.02425, 0.3, 0.5, 0.975, 0.99999]
-    assert evaluate(spark, normal_quantile, shares, "double") == pytest.approx({p: NormalDist().inv_cdf(p) for p in shares})
-    assert evaluate(spark, normal_upper_tail, [1.959964, None], "double") == pytest.approx({1.959964: 0.025, None: None})
+    assert evaluate(spark, normal_quantile, shares, "double") == pytest.approx(
+        {p: NormalDist().inv_cdf(p) for p in shares}
+    )
+    assert evaluate(spark, normal_upper_tail, [1.959964, None], "double") == pytest.approx(
+        {1.959964: 0.025, None: None}
+    )
 
 
 @pytest.mark.parametrize(("degrees_of_freedom", "critical"), [(1, 12.7062), (10, 2.228139), (1e9, 1.959964)])
 def test_student_tails_match_published_critical_values(spark, degrees_of_freedom, critical):
-    tails = evaluate(spark, lambda t: student_two_sided(t, F.lit(degrees_of_freedom)), [critical, -critical, 0.0], "double")
+    tails = evaluate(
+        spark, lambda t: student_two_sided(t, F.lit(degrees_of_freedom)), [critical, -critical, 0.0], "double"
+    )
     assert tails == pytest.approx({critical: 0.05, -critical: 0.05, 0.0: 1.0}, rel=1e-5)

@@ -16,9 +16,17 @@ from tests.support import add_rows, assert_same_rows, read_pandas, rows_of
 
 
 def test_refusals_cascade_and_a_rerun_leaves_the_same_database(spark, tmp_path, store):
-    add_rows(tmp_path, "stadiums", [{"line_no": 1, "name": "Bowl", "city": "Alby"}, {"line_no": 2, "name": "Park", "city": ""}])
+    add_rows(
+        tmp_path,
+        "stadiums",
+        [{"line_no": 1, "name": "Bowl", "city": "Alby"}, {"line_no": 2, "name": "Park", "city": ""}],
+    )
     add_rows(tmp_path, "teams", [{"team_name": "Ash", "home_stadium": "Park"}] * 3)
-    add_rows(tmp_path, "players", [{"line_no": 1, "player_id": "p1", "team": "Gone"}, {"line_no": 2, "player_id": "p1", "team": "Ash"}])
+    add_rows(
+        tmp_path,
+        "players",
+        [{"line_no": 1, "player_id": "p1", "team": "Gone"}, {"line_no": 2, "player_id": "p1", "team": "Ash"}],
+    )
     add_rows(tmp_path, "managers", [{"line_no": 4, "team": "Gone"}, {"line_no": 9, "team": "Ash", "dob": "2.3.1970"}])
     add_rows(tmp_path, "cup_matches", [{"match_id": "m1", "home_team": "Ash", "stadium": "Bowl"}])
     goals = [{"goal_id": "g1", "match_id": "m1", "pid": "p1"}, {"goal_id": "g2", "match_id": "m1", "duration": "67.0"}]
@@ -72,7 +80,12 @@ def test_a_callers_report_gets_its_parameters_and_leaves_their_views_alone(spark
 
 @pytest.mark.parametrize("limit", [0, 51])
 @pytest.mark.parametrize(
-    "job", [run_football_reports, dashboard.home_attendance_all, dashboard.top_scorers_by_name, dashboard.stadium_usage_by_name]
+    "job", [
+        run_football_reports,
+        dashboard.home_attendance_all,
+        dashboard.top_scorers_by_name,
+        dashboard.stadium_usage_by_name,
+    ]
 )
 def test_limits_out_of_range_are_refused(spark, awkward_dir, job, limit):
     with pytest.raises(ValueError, match="between 1 and 50"):
@@ -122,7 +135,11 @@ def test_salary_files_are_named_by_position(spark, tmp_path):
 
 def test_a_database_round_trip_changes_no_value_and_can_be_repeated(spark, awkward_dir, tmp_path):
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database, answers = Database("jdbc:derby:memory:round_trip;create=true"), read_table(spark, awkward_dir, "developers")
+    database, answers = Database("jdbc:derby:memory:round_trip;create=true"), read_table(
+        spark, awkward_dir, "developers"
+    )
     for _ in range(2):
         returned = publish_to_database([answers.where("row_no < 5"), answers.where("row_no >= 5")], database)
-        assert_same_rows(returned, answers.where("salary > 0 AND age > 0 AND experience_years >= 0").select(returned.columns))
+        assert_same_rows(
+            returned, answers.where("salary > 0 AND age > 0 AND experience_years >= 0").select(returned.columns)
+        )

@@ -42,7 +42,12 @@ def test_adjacent_terms_get_closer_vectors_than_random_ones(spark, medium_dir):
 def test_terms_beyond_the_trained_vocabulary_take_after_their_contexts(spark, at_scale):
     random = np.random.default_rng(1)
     songs = [[f"{theme}{word}" for word in random.integers(4, size=12)] for theme in ("sea", "sky") for _ in range(100)]
-    songs += [["sea0", "gull", "sea1"], ["sky2", "kite"], ["lost", "alone"]] * 2 + [["once", "sea0"], ["single"], ["single"], []]
+    songs += [["sea0", "gull", "sea1"], ["sky2", "kite"], ["lost", "alone"]] * 2 + [
+        ["once", "sea0"],
+        ["single"],
+        ["single"],
+        [],
+    ]
     corpus = small_frame(spark, enumerate(songs), "id int, terms array<string>")
     unit = directions(word_vectors(corpus, ["id"], max_trained_terms=9).collect())
     assert len(unit) == 12 and np.isfinite(list(unit.values())).all()
@@ -58,7 +63,10 @@ def test_the_whole_analysis(spark, small_dir, store):
     rows = result.collect()
     assert len(rows) == store.read("term_scores").count() == 50
     assert all(len(set(row.similar_terms) - {row.term}) == 5 for row in rows)
-    assert Counter(rows_of(store.read("probe_words"), "term", "has_vector")) == {(known, True): 5, ("no such word", False): 1}
+    assert Counter(rows_of(store.read("probe_words"), "term", "has_vector")) == {
+        (known, True): 5,
+        ("no such word", False): 1,
+    }
     assert store.read("word_counts").count() == store.read("corpus_statistics").first().n_songs
     assert store.read("word_map").count() == 15
     assert_same_rows(similarity.lyrics_word_map(spark, small_dir), store.read("word_map"))
@@ -74,4 +82,6 @@ def test_a_map_of_points_in_a_plane_keeps_their_distances(count):
     random = np.random.default_rng(2)
     points = random.normal(size=(count, 2)) @ random.normal(size=(2, 10))
     positions = distance_map(points)
-    np.testing.assert_allclose(brute_force.distances(positions, positions), brute_force.distances(points, points), atol=1e-9)
+    np.testing.assert_allclose(
+        brute_force.distances(positions, positions), brute_force.distances(points, points), atol=1e-9
+    )

@@ -72,7 +72,9 @@ def test_quantiles_interpolate_across_ties_and_slices(spark, at_scale):
 
 
 def test_a_split_is_exact_and_independent_of_layout_and_search_depth(spark, monkeypatch):
-    rows = spark.range(20_003).select(F.concat(F.lit("m"), "id").alias("key"), "id", (F.col("id") % 3 == 0).alias("label"))
+    rows = spark.range(20_003).select(
+        F.concat(F.lit("m"), "id").alias("key"), "id", (F.col("id") % 3 == 0).alias("label")
+    )
     held_out = rows_of(train_test_split(rows, "key", "label").rows.where("is_test"), "id", "label")
     assert len(held_out) == math.ceil(20_003 / 5)
     assert sum(label for _, label in held_out) == 1334
@@ -131,7 +133,8 @@ def test_a_stored_preparation_treats_new_rows_like_the_old(spark, store):
     [(8.0, 6.0, False, 25.0), (0.6, 0.8, True, 33.33), (0.0, 1.0, False, 0.0), (-0.2, 0.5, True, 0.0)],
 )
 def test_improvement(spark, baseline, candidate, higher_is_better, gain):
-    assert spark.range(1).select(improvement_pct(*map(F.lit, (baseline, candidate, higher_is_better)))).first()[0] == gain
+    improvement = improvement_pct(F.lit(baseline), F.lit(candidate), F.lit(higher_is_better))
+    assert spark.range(1).select(improvement).first()[0] == gain
 
 
 def test_partial_sums_merge_in_stages(spark, monkeypatch):

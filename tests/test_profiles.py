@@ -22,7 +22,8 @@ def test_distinct_estimates_ignore_order_and_repeats(spark, size):
     values = spark.range(0, size, numPartitions=1).select(F.hex("id").alias("x"), F.lit("").alias("blank"))
     once = rows_of(approximate_text_profile(values), "column_name", "approx_distinct")
     assert once == [("blank", 0), ("x", pytest.approx(size, rel=0.05))]
-    assert rows_of(approximate_text_profile(values.union(values).repartition(11)), "column_name", "approx_distinct") == once
+    shuffled = values.union(values).repartition(11)
+    assert rows_of(approximate_text_profile(shuffled), "column_name", "approx_distinct") == once
 
 
 def test_approximate_quartiles_have_nearly_the_right_rank(spark, medium_dir):
@@ -30,6 +31,8 @@ def test_approximate_quartiles_have_nearly_the_right_rank(spark, medium_dir):
     assert len(rows) == 12
     for row in rows:
         x = complete(wines, [row.column_name])[row.column_name]
-        assert (row.n, row.mean, row.std_dev, row.min_value, row.max_value) == pytest.approx((len(x), x.mean(), x.std(), x.min(), x.max()))
+        assert (row.n, row.mean, row.std_dev, row.min_value, row.max_value) == pytest.approx(
+            (len(x), x.mean(), x.std(), x.min(), x.max())
+        )
         for name, share in QUARTILES.items():
             assert (x < row[name]).mean() - 0.001 <= share <= (x <= row[name]).mean() + 0.001

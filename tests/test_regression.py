@@ -45,7 +45,9 @@ def test_sparse_models_meet_their_optimality_conditions(spark, awkward_dir, tast
         pull = x.T @ errors / len(y) - l2 * weights
         assert pull[kept] == pytest.approx(l1 * np.sign(weights[kept]))
         assert not kept.all() and (np.abs(pull[~kept]) <= l1).all()
-        assert objective == pytest.approx(np.mean(errors**2) / 2 + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2)
+        assert objective == pytest.approx(
+            np.mean(errors**2) / 2 + l1 * np.abs(weights).sum() + l2 * weights @ weights / 2
+        )
 
 
 def test_equal_features_share_their_weight(spark):
@@ -56,7 +58,8 @@ def test_equal_features_share_their_weight(spark):
 
 def test_a_perfect_line_leaves_one_bin_of_residuals(spark, tmp_path):
     rows = [{"row_no": years, "experience_years": years, "salary": 7 * years + 3} for years in (0, 1, 3, 4, 9, 11, 30)]
-    assert rows_of(regression.salary_residual_histogram(spark, add_rows(tmp_path, "developers", rows))) == [(1, 0.0, 0.0, 7)]
+    histogram = regression.salary_residual_histogram(spark, add_rows(tmp_path, "developers", rows))
+    assert rows_of(histogram) == [(1, 0.0, 0.0, 7)]
 
 
 def test_minibatch_descent_logs_the_full_loss_and_settles_near_the_optimum(spark, medium_dir):
@@ -76,7 +79,9 @@ def test_prepared_salary_features(spark, awkward_dir, at_scale):
             filled = np.unique(values.fillna("").replace("", "unknown"), return_inverse=True)[1]
         else:
             filled = values.fillna(values.median())
-        np.testing.assert_allclose(prepared[name], filled if name == "salary" else brute_force.z_scores(filled), atol=1e-12)
+        np.testing.assert_allclose(
+            prepared[name], filled if name == "salary" else brute_force.z_scores(filled), atol=1e-12
+        )
     assert prepared.is_test.sum() == math.ceil(len(raw) / 5)
 
 
@@ -93,8 +98,11 @@ def test_salary_regressors_are_scored_on_the_held_out_rows(spark, small_dir, sto
         assert scores.mae[model] == pytest.approx(np.abs(errors).mean())
         assert scores.r2[model] == pytest.approx(1 - np.mean(errors**2) / y[test].var())
     assert len(scores) == 5
-    assert list(scores.index[scores.is_best]) == [scores.r2.idxmax()] == [store.read_parameters("best_model/parameters")["model"]]
-    assert store.read("predictions").count() == store.read("residual_histogram").agg(F.sum("n")).first()[0] == test.sum()
+    assert list(scores.index[scores.is_best]) == [scores.r2.idxmax()] == [
+        store.read_parameters("best_model/parameters")["model"]
+    ]
+    assert store.read("predictions").count() == test.sum()
+    assert store.read("residual_histogram").agg(F.sum("n")).first()[0] == test.sum()
     assert rows_of(store.read("input_profile/size")) == [(len(y), 9)]
 
 
@@ -108,7 +116,11 @@ def test_a_failing_model_is_reported_and_the_stored_winner_predicts_again(spark,
     assert rows_of(store.read("failed_models")) == [("knn", "made-up failure")]
 
     best = store.read_parameters("best_model/parameters")
-    prepared = Preparation.load(store.child("best_model/preparation")).transform(read_table(spark, small_dir, "cup_matches"))
-    again = dict(prepared.select("match_id", LinearModel(best["weights"], best["intercept"]).apply(best["features"])).collect())
+    prepared = Preparation.load(store.child("best_model/preparation")).transform(
+        read_table(spark, small_dir, "cup_matches")
+    )
+    again = dict(
+        prepared.select("match_id", LinearModel(best["weights"], best["intercept"]).apply(best["features"])).collect()
+    )
     stored = dict(rows_of(store.read("predictions"), "id", "predicted"))
     assert stored and stored == pytest.approx({match_id: again[match_id] for match_id in stored})

@@ -6,12 +6,16 @@ import pytest
 
 from fieldlens.cli import JOBS
 from fieldlens.sources.tables import SCHEMAS
-from tests.support import add_rows, read_pandas
+from tests.support import add_rows, read_pandas, run_each
 
 
 def needs_only_tables(job) -> bool:
     parameters = inspect.signature(job).parameters
-    return [name for name, parameter in parameters.items() if parameter.default is parameter.empty] == ["spark", "data_dir"]
+    required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"]
+
+
+TABLE_JOBS = [job for job in JOBS if needs_only_tables(job)]
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +26,18 @@ def one_row_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if needs_only_tables(job)], ids=lambda job: job.__name__)
-def test_the_result_keeps_its_columns(spark, empty_dir, one_row_dir, job):
-    results = [job(spark, folder) for folder in (empty_dir, one_row_dir)]
-    for result in results:
-        result.collect()
-    assert results[0].dtypes == results[1].dtypes
+@pytest.fixture(scope="module")
+def columns_of(spark, empty_dir, one_row_dir):
+    def run(job):
+        results = [job(spark, folder) for folder in (empty_dir, one_row_dir)]
+        for result in results:
+            result.collect()
+        return [result.dtypes for result in results]
+
+    return run_each(run, TABLE_JOBS)
+
+
+@pytest.mark.parametrize("job", TABLE_JOBS, ids=lambda job: job.__name__)
+def test_the_result_keeps_its_columns(columns_of, job):
+    when_empty, with_one_row = columns_of[job].result()
+    assert when_empty == with_one_row

@@ -27,7 +27,13 @@ def finite_sample(samples, measure, target):
 def test_shapiro_wilk_on_known_samples(spark):
     # The weights of eleven men, from the paper that introduced the test.
     weights = np.array([148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
-    samples = {"weights": weights, "shifted": weights * 1e-3 + 1e5, "three": [1, 2, 4], "two": [1, 2], "flat": [0.1] * 9}
+    samples = {
+        "weights": weights,
+        "shifted": weights * 1e-3 + 1e5,
+        "three": [1, 2, 4],
+        "two": [1, 2],
+        "flat": [0.1] * 9,
+    }
     tests = shapiro_of(spark, samples)
     assert tests["weights"] == pytest.approx((0.78881, 0.006704), abs=1e-5)
     assert tests["shifted"] == pytest.approx(tests["weights"])
@@ -37,7 +43,9 @@ def test_shapiro_wilk_on_known_samples(spark):
 
 @pytest.mark.parametrize("size", [4, 5, 8, 12, 100])
 def test_shapiro_wilk_p_values_are_uniform_for_normal_samples(spark, size):
-    samples = {str(number): sample for number, sample in enumerate(np.random.default_rng(size).normal(size=(1000, size)))}
+    samples = {
+        str(number): sample for number, sample in enumerate(np.random.default_rng(size).normal(size=(1000, size)))
+    }
     p_values = np.sort([p for _, p in shapiro_of(spark, samples).values()])
     assert np.abs(p_values - np.linspace(0, 1, 1000)).max() < 0.06
 
@@ -62,8 +70,13 @@ def test_the_normality_check_chooses_the_test(spark):
         "absent": ([], []),
     }
     rows = [(name, side == 0, float(x)) for name, pair in pairs.items() for side in (0, 1) for x in pair[side]]
-    table = small_frame(spark, [*rows, ("normal", None, 99.0), ("normal", True, None)], "name string, first boolean, x double")
-    tests = {row[0]: row[3:] for row in compare_samples(table, "x", F.col("first"), name_list(spark, "name", pairs)).collect()}
+    table = small_frame(
+        spark, [*rows, ("normal", None, 99.0), ("normal", True, None)], "name string, first boolean, x double"
+    )
+    tests = {
+        row[0]: row[3:]
+        for row in compare_samples(table, "x", F.col("first"), name_list(spark, "name", pairs)).collect()
+    }
 
     t, _, p = brute_force.welch(*pairs["normal"])
     assert tests["normal"] == pytest.approx((True, True, "welch", t, p, bool(p < 0.05)))
@@ -90,7 +103,9 @@ def test_match_samples(spark, awkward_dir):
 
     goals, median = matches.home_team_score + matches.away_team_score, matches.attendance.median()
     row = attendance_goal_test(spark, awkward_dir).first()
-    expected = brute_force.mann_whitney(goals[matches.attendance > median].dropna(), goals[matches.attendance <= median].dropna())
+    expected = brute_force.mann_whitney(
+        goals[matches.attendance > median].dropna(), goals[matches.attendance <= median].dropna()
+    )
     assert (row.median_attendance, row.statistic, row.p_value) == pytest.approx((median, *expected))
 
 

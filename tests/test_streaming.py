@@ -30,7 +30,9 @@ def stop_after(monkeypatch, writer: str, calls: int) -> None:
     ],
     ids=["goals", "seasons"],
 )
-def test_a_stream_resumes_after_a_stop_and_ignores_late_copies(spark, awkward_dir, tmp_path, store, monkeypatch, job, table, writer, sql):
+def test_a_stream_resumes_after_a_stop_and_ignores_late_copies(
+    spark, awkward_dir, tmp_path, store, monkeypatch, job, table, writer, sql
+):
     for name in {"cup_matches", "players"} - {table}:
         add_rows(tmp_path, name, read_pandas(awkward_dir, name))
     rows = read_pandas(awkward_dir, table)

@@ -42,7 +42,8 @@ def test_discriminant_axes(spark, awkward_dir):
 @pytest.mark.parametrize(("grades", "axes"), [([5], 0), ([5, 6], 1)])
 def test_few_grades_give_fewer_axes(spark, small_dir, tmp_path, grades, axes):
     wines = read_pandas(small_dir, "wines")
-    result = maps.wine_discriminant_axes(spark, add_rows(tmp_path, "wines", wines[wines.quality.isin(grades)])).toPandas()
+    data_dir = add_rows(tmp_path, "wines", wines[wines.quality.isin(grades)])
+    result = maps.wine_discriminant_axes(spark, data_dir).toPandas()
     assert result[["ld1", "ld2"]].notna().any().sum() == axes
     assert result.empty == (axes == 0)
 
@@ -66,11 +67,17 @@ def test_kernel_components_reach_the_exact_eigenvalues(spark, request, folder, s
         coordinates = result[result.kernel == name][["pc1", "pc2"]].to_numpy()
         squares = np.square(coordinates).sum(axis=0)
         np.testing.assert_allclose(squares, expected, rtol=0.03, err_msg=name)
-        np.testing.assert_allclose(np.diag(coordinates.T @ centred @ coordinates) / squares, expected, rtol=0.03, err_msg=name)
-        np.testing.assert_allclose([*coordinates.mean(axis=0), np.corrcoef(coordinates.T)[0, 1]], 0, atol=1e-6, err_msg=name)
+        np.testing.assert_allclose(
+            np.diag(coordinates.T @ centred @ coordinates) / squares, expected, rtol=0.03, err_msg=name
+        )
+        np.testing.assert_allclose(
+            [*coordinates.mean(axis=0), np.corrcoef(coordinates.T)[0, 1]], 0, atol=1e-6, err_msg=name
+        )
 
         stored = store.read_parameters(f"projections/{name}")
-        np.testing.assert_allclose(KernelMap(name, stored["landmarks"], stored["weights"], stored["offset"])(z), coordinates, atol=1e-6)
+        np.testing.assert_allclose(
+            KernelMap(name, stored["landmarks"], stored["weights"], stored["offset"])(z), coordinates, atol=1e-6
+        )
 
 
 def test_the_approximate_graph_finds_nearly_all_neighbors(spark, medium_dir, monkeypatch):
@@ -93,7 +100,9 @@ def test_the_layout_keeps_more_neighbors_than_principal_components(spark, medium
         return (brute_force.nearest_others(positions, 15)[:, :, None] == truth[:, None, :]).any(axis=2).mean()
 
     result = maps.wine_neighbor_embedding(spark, medium_dir).toPandas().sort_values("wine_id")
-    assert retention(result[["x", "y"]].to_numpy()) > 1.5 * retention(z @ np.linalg.svd(z, full_matrices=False)[2][:2].T)
+    assert retention(result[["x", "y"]].to_numpy()) > 1.5 * retention(
+        z @ np.linalg.svd(z, full_matrices=False)[2][:2].T
+    )
 
 
 def test_the_layout_ignores_row_order_and_keeps_copies_together(spark, awkward_dir, tmp_path):
