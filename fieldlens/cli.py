@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldlens.plans.datasets import profiles
+from fieldlens.plans.datasets import any_table, importing, profiles
 from fieldlens.plans.football import (
     attendance,
     dashboard,
@@ -34,6 +34,12 @@ from fieldlens.streaming import football as football_streams
 Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
+    importing.import_table,
+    any_table.profile_numbers,
+    any_table.compare_groups,
+    any_table.correlate_with,
+    any_table.compare_regressors_for,
+    any_table.compare_classifiers_for,
     database.load_football_database,
     database.load_matches,
     database.load_players,

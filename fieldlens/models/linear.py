@@ -27,8 +27,8 @@ class LinearModel:
 
     def apply(self, features: Sequence[str]) -> Column:
         """The model's value for each row."""
-        terms = (F.col(name) * float(weight) for name, weight in zip(features, self.weights, strict=True))
-        return sum(terms, F.lit(float(self.intercept)))
+        terms = [f"`{name}` * {float(weight)!r}D" for name, weight in zip(features, self.weights, strict=True)]
+        return F.expr(" + ".join([f"{float(self.intercept)!r}D", *terms]))
 
 
 def least_squares(moments: Moments) -> LinearModel:

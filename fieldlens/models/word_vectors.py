@@ -81,12 +81,8 @@ def _with_context(corpus: DataFrame) -> DataFrame:
 
 
 def _lowest_affordable_count(terms: DataFrame, limit: int) -> int:
-    """The lowest count that at most ``limit`` terms reach. N words have fewer than sqrt(2N) different counts."""
-    for count, n_terms in terms.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        limit -= n_terms
-        if limit < 0:
-            return count + 1
-    return 0
+    """The lowest count that at most ``limit`` terms reach."""
+    return terms.select("n").orderBy(F.desc("n")).limit(limit + 1).agg(F.min("n")).first()[0] + 1
 
 
 def _from_contexts(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.operators.ordering import number_rows
 from fieldlens.operators.shaping import stack_columns
-from fieldlens.runtime import materialize
+from fieldlens.runtime import materialize, small_frame
 
 CODE_SCHEMA = "column_name string, category string, code bigint"
 # A category's mean target is drawn towards the overall mean as if by this many extra rows.
@@ -20,6 +20,8 @@ PRIOR_ROWS = 3
 
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The code table: each column's distinct non-null values numbered from 0 in code-point order."""
+    if not columns:
+        return small_frame(df.sparkSession, [], CODE_SCHEMA)
     values = stack_columns(df, {name: F.col(name) for name in columns}).withColumnRenamed("value", "category")
     return number_rows(values.dropna().distinct(), ["category"], "code", by=["column_name"], start=0)
 

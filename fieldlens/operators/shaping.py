@@ -6,8 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructType
+from pyspark.sql.types import IntegerType, NumericType, StringType, StructField, StructType
 
+from fieldlens.functions.parsing import parse_int
 from fieldlens.runtime import small_frame
 
 
@@ -26,7 +27,13 @@ def conform_columns(df: DataFrame, schema: str) -> DataFrame:
     declared = StructType.fromDDL(schema)
     if len(df.columns) != len(declared):
         raise ValueError(f"expected {len(declared)} columns to name {declared.names}, found {df.columns}")
-    return df.toDF(*declared.names).select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared])
+
+    def convert(field: StructField) -> Column:
+        value = F.col(field.name)
+        # Exports often write the whole numbers of a column with gaps as '3.0', which a cast refuses.
+        return parse_int(value.cast("string")) if field.dataType == IntegerType() else value.try_cast(field.dataType)
+
+    return df.toDF(*declared.names).select([convert(field).alias(field.name) for field in declared])
 
 
 def stack_columns(

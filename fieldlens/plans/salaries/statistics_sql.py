@@ -35,7 +35,7 @@ GROUP BY ALL"""
 SALARY_GROUP_STATS = " UNION ALL ".join(
     f"""
     SELECT '{dimension}' AS dimension, {dimension} AS category,
-        row_number() OVER (ORDER BY avg(salary) DESC, {dimension})::INTEGER AS rank,
+        row_number() OVER (ORDER BY round(avg(salary), 10) DESC, {dimension})::INTEGER AS rank,
         count(*) AS n, avg(salary) AS mean_salary, stddev_samp(salary) AS std_salary
     FROM developers
     WHERE {" AND ".join(_VALID.values())} AND {dimension} <> ''
