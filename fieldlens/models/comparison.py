@@ -70,9 +70,8 @@ def compare_classifiers(split: Split, features: Sequence[str], store: Store) ->
     ranked = rank_scores(predictions, "label", "probability", ["model"])
     store.write_all({"class_balance": value_counts(rows, "label"), "roc_curves": roc_curve(ranked, ["model"])})
 
-    metrics = classification_metrics(predictions, "label", "predicted", ["model"]).join(
-        roc_auc(ranked, ["model"]), "model"
-    )
+    areas = roc_auc(ranked, ["model"])
+    metrics = classification_metrics(predictions, "label", "predicted", ["model"]).join(areas, "model")
     return metrics.select("model", *_sizes(split), *metrics.columns[1:])
 
 
@@ -86,15 +85,25 @@ def compare_table_regressors(table: DataFrame, key: str, target: str, store: Sto
     def report(name: str) -> None:
         store.write(f"input_profile/{name}", profiles[name](columns))
 
-    def compare() -> DataFrame:
-        preparation, split = run_together(
-            store.spark, [partial(Preparation.fit, table, key, target), partial(train_test_split, table, key)]
-        )
-        preparation.save(store.child("best_model/preparation"))
-        rows = preparation.transform(split.rows).withColumnsRenamed({key: "id", target: "label"})
-        return compare_regressors(replace(split, rows=rows), preparation.features, store)
+    fits = [partial(Preparation.fit, table, key, target), partial(train_test_split, table, key)]
+    preparation, split, *_ = run_together(store.spark, [*fits, *(partial(report, name) for name in profiles)])
+    rows = preparation.transform(split.rows).withColumnsRenamed({key: "id", target: "label"})
+    steps = [
+        partial(compare_regressors, replace(split, rows=rows), preparation.features, store),
+        partial(preparation.save, store.child("best_model/preparation")),
+    ]
+    return run_together(store.spark, steps)[0]
 
-    return run_together(store.spark, [compare, *(partial(report, name) for name in profiles)])[0]
+
+def predict_with_best(table: DataFrame, key: str, store: Store) -> DataFrame:
+    """``(key, predicted)`` for new rows, by the winner that :func:`compare_table_regressors` left in ``store``."""
+    best = store.read_parameters("best_model/parameters")
+    rows = Preparation.load(store.child("best_model/preparation")).transform(table).withColumnRenamed(key, "id")
+    if best["model"] == "knn":
+        scored = knn_regress(store.read("best_model/training_rows"), rows, best["features"], best["neighbors"])
+    else:
+        scored = rows.withColumn("predicted", LinearModel(best["weights"], best["intercept"]).apply(best["features"]))
+    return scored.select(F.col("id").alias(key), "predicted")
 
 
 def compare_regressors(split: Split, features: Sequence[str], store: Store) -> DataFrame:
@@ -121,15 +130,14 @@ def compare_regressors(split: Split, features: Sequence[str], store: Store) -> D
     scores = sorted(metrics.collect(), key=lambda row: list(models).index(row.model))
     best = max(scores, key=lambda row: -row.mse if row.r2 is None else row.r2).model if scores else None
 
+    residuals = predictions.where(F.col("model") == best).select("*", residual(F.col("label"), F.col("predicted")))
+    outputs = {"predictions": residuals, "residual_histogram": histograms(residuals, {"residual": RESIDUAL_BINS})}
     if best == "knn":
-        store.write("best_model/training_rows", train)
+        outputs["best_model/training_rows"] = train
+    store.write_all(outputs)
     if best:
         parameters = {"neighbors": NEIGHBORS} if best == "knn" else asdict(linear_model(best))
         store.write_parameters("best_model/parameters", {"model": best, "features": list(features), **parameters})
-    residuals = predictions.where(F.col("model") == best).select("*", residual(F.col("label"), F.col("predicted")))
-    store.write_all(
-        {"predictions": residuals, "residual_histogram": histograms(residuals, {"residual": RESIDUAL_BINS})}
-    )
 
     table = small_frame(store.spark, scores, metrics.schema)
     return table.select("model", *_sizes(split), *metrics.columns[1:], (F.col("model") == best).alias("is_best"))
@@ -152,6 +160,8 @@ def _predictions(
 
     predictions = union_all(run_together(store.spark, [partial(attempt, name) for name in models]))
     store.write("failed_models", small_frame(store.spark, failures, "model string, error string"))
+    if len(failures) == len(models):
+        raise RuntimeError(f"every model failed; see {store.path('failed_models')}")
     return predictions
 
 

@@ -39,29 +39,35 @@ def violation_report(
     return union_all([*reports, *(_orphans(tables, foreign_key) for foreign_key in foreign_keys)])
 
 
-def mark_repeats(df: DataFrame, key: Sequence[str], order: str | None = None) -> DataFrame:
-    """Add ``fault`` for null keys and for all but a key's first row, and ``n_rows``, the rows each one stands for.
+def mark_faults(
+    df: DataFrame,
+    key: Sequence[str],
+    foreign_keys: Sequence[ForeignKey],
+    parents: Mapping[str, DataFrame],
+    order: str | None = None,
+) -> DataFrame:
+    """Add each row's first ``fault``, if any: a null key, not being its key's first row, or a missing parent.
 
-    The first row has the lowest value in the unique column ``order``. Without ``order`` the rows of a key
-    must be copies; the surplus ones are folded into a single row, so that any number of them is cheap.
+    The first row has the lowest value in the unique column ``order``. Without ``order`` the rows of a key must be
+    copies. The surplus ones are then folded into one, and ``n_rows`` says how many rows each one stands for.
     """
-    if order:
+    flags = {f"_found_{number}": foreign_key for number, foreign_key in enumerate(foreign_keys)}
+    flagged = lookup_all(df, [LookupTable.of_keys(link.parent_keys(parents), flag) for flag, link in flags.items()])
+    has_parents = all_of(F.col(flag).isNotNull() | ~all_present(link.columns) for flag, link in flags.items())
+
+    one = F.lit(1).cast("bigint")
+    if not key:
+        marked = flagged.withColumns({"_is_first": F.lit(True), "n_rows": one})
+    elif order:
         firsts = df.groupBy(*key).agg(F.min(order).alias(order)).select(order, F.lit(True).alias("_is_first"))
-        marked = df.join(firsts, order, "left").withColumn("n_rows", F.lit(1).cast("bigint"))
+        marked = flagged.join(firsts, order, "left").withColumn("n_rows", one)
     else:
-        copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        parts = F.stack(F.lit(2), F.lit(True), F.lit(1).cast("bigint"), F.lit(None), F.col("_copies") - 1)
+        copies = flagged.groupBy(*flagged.columns).agg(F.count("*").alias("_copies"))
+        parts = F.stack(F.lit(2), F.lit(True), one, F.lit(None), F.col("_copies") - 1)
         marked = copies.select("*", parts.alias("_is_first", "n_rows")).where("n_rows > 0")
-    fault = F.when(~all_present(key), NULL_KEY).when(F.col("_is_first").isNull(), REPEAT)
-    return marked.select(*df.columns, "n_rows", fault.alias("fault"))
 
-
-def mark_orphans(df: DataFrame, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Set ``fault`` on rows that have none yet and name a missing parent. Parent keys must be unique."""
-    flags = {f"_found_{number}": foreign_key for number, foreign_key in enumerate(foreign_keys)}
-    flagged = lookup_all(df, [LookupTable.of_keys(key.parent_keys(parents), flag) for flag, key in flags.items()])
-    resolved = all_of(F.col(flag).isNotNull() | ~all_present(key.columns) for flag, key in flags.items())
-    return flagged.withColumn("fault", F.coalesce("fault", F.when(~resolved, ORPHAN))).select(df.columns)
+    fault = F.when(~all_present(key), NULL_KEY).when(F.col("_is_first").isNull(), REPEAT).when(~has_parents, ORPHAN)
+    return marked.select(*df.columns, "n_rows", fault.alias("fault"))
 
 
 def _key_violations(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -52,7 +52,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> Dat
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
     A table that is checked to be small is broadcast. Otherwise the rows of hot keys are salted over
-    all tasks, and only those keys' table rows are copied. ``how`` is inner, left, left_semi or left_anti.
+    all tasks, and only those keys' table rows are copied. Spotting them reads the keys of ``rows`` once more,
+    so look up before an expensive step, not after it. ``how`` is inner, left, left_semi or left_anti.
     """
     return lookup_all(rows, [LookupTable.of(table, on)], how)
 

@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.parsing import parse_clock_time, parse_date, parse_int
 from fieldlens.functions.values import full_name
-from fieldlens.operators.constraints import (
-    NULL_KEY,
-    ORPHAN,
-    REPEAT,
-    ForeignKey,
-    mark_orphans,
-    mark_repeats,
-    violation_report,
-)
+from fieldlens.operators.constraints import NULL_KEY, ORPHAN, REPEAT, ForeignKey, mark_faults, violation_report
 from fieldlens.operators.joins import lookup, union_all
 from fieldlens.operators.ordering import number_rows
-from fieldlens.plans.football.views import TABLES, all_rows, distinct_matches, stadium_cities
+from fieldlens.plans.football.views import TABLES, all_rows, stadium_cities
 from fieldlens.runtime import materialize, run_together
 from fieldlens.sources.catalog import create_database, database_name, declare_table
 from fieldlens.sources.store import Store
@@ -75,6 +67,11 @@ def typed_matches(matches: DataFrame, stadiums: DataFrame) -> DataFrame:
     return _with_city(matches, "stadium", stadiums).withColumn("date_time", parse_clock_time(F.col("date_time")))
 
 
+def all_typed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`typed_matches` for every row of the extract, repeats included."""
+    return typed_matches(all_rows(spark, data_dir, "cup_matches"), all_rows(spark, data_dir, "stadiums"))
+
+
 def typed_goals(goals: DataFrame) -> DataFrame:
     """Goal rows with the minute of play as a number."""
     return goals.withColumn("duration", parse_int(F.col("duration")))
@@ -88,8 +85,7 @@ def keyed_managers(managers: DataFrame) -> DataFrame:
 
 def load_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each match once as ``matches``, with its kick-off time and the city of its stadium."""
-    matches = typed_matches(distinct_matches(spark, data_dir), all_rows(spark, data_dir, "stadiums"))
-    return Store.open(spark, out_dir).write("matches", matches)
+    return Store.open(spark, out_dir).write("matches", all_typed_matches(spark, data_dir).distinct())
 
 
 def load_players(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,12 +149,9 @@ def load_football_database(
 def _load_table(
     name: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], store: Store
 ) -> tuple[DataFrame, DataFrame]:
-    rows = _typed(name, raw)
-    if name in PRIMARY_KEYS:
-        rows = mark_repeats(rows, PRIMARY_KEYS[name], "line_no" if "line_no" in rows.columns else None)
-    else:
-        rows = rows.withColumns({"n_rows": F.lit(1).cast("bigint"), "fault": F.lit(None).cast("string")})
-    judged = materialize(mark_orphans(rows, [key for key in FOREIGN_KEYS if key.table == name], parents))
+    rows, foreign_keys = _typed(name, raw), [key for key in FOREIGN_KEYS if key.table == name]
+    order = "line_no" if "line_no" in rows.columns else None
+    judged = materialize(mark_faults(rows, PRIMARY_KEYS.get(name, ()), foreign_keys, parents, order))
 
     accepted = judged.where("fault IS NULL").drop("n_rows", "fault")
     table = keyed_managers(accepted) if name == "managers" else accepted.drop("line_no")

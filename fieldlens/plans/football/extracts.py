@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,21 +12,32 @@ from fieldlens.operators.cleaning import normalize_missing
 from fieldlens.operators.joins import lookup, union_all
 from fieldlens.operators.ordering import number_rows, top_k
 from fieldlens.operators.profiling import per_table, table_shape
-from fieldlens.plans.football.views import DEFAULT_LIMIT, FEATURED_PLAYER, TABLES, checked_limit
-from fieldlens.runtime import run_together
+from fieldlens.plans.football.views import DEFAULT_LIMIT, FEATURED_PLAYER, checked_limit
+from fieldlens.runtime import materialize, run_together
 from fieldlens.sources.csv_files import read_csv_inferred
 
-# Ids and names are text even if every one of them looks like a number.
-NAME_COLUMNS = frozenset(
-    "name city country team_name team home_team stadium player_id pid first_name last_name nationality "
-    "match_id goal_id".split()
-)
+# What the reports use of each extract.
+USED_COLUMNS = {
+    "stadiums": ("name", "city", "country", "capacity"),
+    "teams": ("team_name",),
+    "players": ("player_id", "first_name", "last_name", "nationality", "team"),
+    "managers": ("team",),
+    "cup_matches": ("match_id", "home_team", "stadium", "attendance"),
+    "goals": ("goal_id", "pid"),
+}
+# The others are ids and names, which are text even if every one of them looks like a number.
+NUMBER_COLUMNS = {"capacity", "attendance"}
 
 
 def read_extracts(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
-    """The semicolon-separated files or folders ``<table>.csv`` in ``csv_dir``, with inferred types."""
-    reads = [partial(read_csv_inferred, spark, f"{csv_dir}/{name}.csv", ";", NAME_COLUMNS) for name in TABLES]
-    return dict(zip(TABLES, map(normalize_missing, run_together(spark, reads)), strict=True))
+    """The semicolon-separated files or folders ``<table>.csv`` with inferred types, parsed once for all reports."""
+
+    def read(name: str, columns: Sequence[str]) -> DataFrame:
+        extract = read_csv_inferred(spark, f"{csv_dir}/{name}.csv", ";", keep_text=set(columns) - NUMBER_COLUMNS)
+        return materialize(normalize_missing(extract.select(*columns)))
+
+    extracts = run_together(spark, [partial(read, name, columns) for name, columns in USED_COLUMNS.items()])
+    return dict(zip(USED_COLUMNS, extracts, strict=True))
 
 
 def report_on_extracts(

@@ -51,14 +51,14 @@ def attended_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the sorted teams, stadiums and seasons of attended matches as ``category_codes``."""
-    return Store.open(spark, out_dir).write("category_codes", _attended_codes(spark, data_dir))
+    return Store.open(spark, out_dir).write("category_codes", fit_codes(_attended_rows(spark, data_dir), CATEGORIES))
 
 
 def attendance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the numeric table that the attendance forest trains on."""
-    matches = attended_matches(spark, data_dir).withColumn("is_complete", is_complete())
-    encoded = encode_matches(matches, materialize(_attended_codes(spark, data_dir)))
-    return encoded.select("match_id", *CODE_FEATURES, *SCORE_FEATURES, "attendance", "is_complete")
+    rows = _attended_rows(spark, data_dir).withColumn("is_complete", is_complete())
+    encoded = encode_matches(rows, materialize(fit_codes(rows, CATEGORIES)))
+    return encoded.select("match_id", *CODE_FEATURES, *SCORE_FEATURES, "attendance", "is_complete").distinct()
 
 
 def encode_latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,9 @@ def encode_latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = all_rows(spark, data_dir, "cup_matches")
     latest = rows.agg(F.max("season")).first()[0]
     codes = materialize(fit_codes(rows.where(F.col("season") != latest), columns))
-    matches = rows.where(F.col("season") == latest).select("match_id", *columns).distinct()
+    coded = apply_codes(rows.where(F.col("season") == latest), codes, columns, unseen=None)
     n_unseen = sum(indicator(F.col(name).isNull()) for name in code_columns).alias("n_unseen")
-    return apply_codes(matches, codes, columns, unseen=None).select("match_id", *code_columns, n_unseen).fillna(0)
+    return coded.select("match_id", *code_columns, n_unseen).fillna(0).distinct()
 
 
 def home_win_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def home_win_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_side_means(matches, matches).select("match_id", *features, home_win()).where(all_present(features))
 
 
-def _attended_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_codes(all_rows(spark, data_dir, "cup_matches").where("attendance IS NOT NULL"), CATEGORIES)
+def _attended_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return all_rows(spark, data_dir, "cup_matches").where("attendance IS NOT NULL")

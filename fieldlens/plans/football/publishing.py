@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import first_per_key, union_all
-from fieldlens.plans.football.database import typed_goals, typed_matches, typed_players
+from fieldlens.plans.football.database import all_typed_matches, typed_goals, typed_players
 from fieldlens.plans.football.views import (
     DEFAULT_LIMIT,
     FEATURED_PLAYER,
@@ -61,7 +61,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "teams": all_rows(spark, data_dir, "teams").dropDuplicates(["team_name"]),
         "players": typed_players(first_per_key(players, ["player_id"], "line_no")),
         "registrations": players.select("player_id", "team").distinct(),
-        "matches": typed_matches(all_rows(spark, data_dir, "cup_matches").dropDuplicates(["match_id"]), stadiums),
+        "matches": all_typed_matches(spark, data_dir).distinct(),
         "goals": typed_goals(all_rows(spark, data_dir, "goals").dropDuplicates(["goal_id"])),
     }
 

@@ -20,6 +20,7 @@ from fieldlens.plans.football.views import (
     stadium_cities,
     total_goals,
 )
+from fieldlens.runtime import materialize
 from fieldlens.sources.tables import read_table
 
 
@@ -39,12 +40,11 @@ def top_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT)
     """Rank the players of listed teams by their goals."""
     goals = all_rows(spark, data_dir, "goals").select("goal_id", "pid").distinct()
     tallies = goals.groupBy(F.col("pid").alias("player_id")).agg(F.count("*").alias("total_goals"))
-    rows = all_rows(spark, data_dir, "players").select(
-        "line_no", "player_id", "first_name", "last_name", F.col("team").alias("team_name"), "nationality"
-    )
-    scorers = first_per_key(rows, ["player_id"], "line_no").drop("line_no").join(tallies, "player_id")
-    listed = lookup(scorers, listed_teams(spark, data_dir, "team_name"), "team_name", "left_semi")
-    return top_k(listed.select(scorers.columns), [F.desc("total_goals"), "player_id"], checked_limit(limit))
+    details = ["player_id", "first_name", "last_name", "team_name", "nationality"]
+    rows = _flag_listed(all_rows(spark, data_dir, "players"), data_dir).withColumnRenamed("team", "team_name")
+    players = first_per_key(rows.select("line_no", "is_listed", *details), ["player_id"], "line_no")
+    scorers = players.where("is_listed").select(details).join(tallies, "player_id")
+    return top_k(scorers, [F.desc("total_goals"), "player_id"], checked_limit(limit))
 
 
 def player_profile(
@@ -54,15 +54,15 @@ def player_profile(
     has_name = (F.col("first_name") == first_name) & (F.col("last_name") == last_name)
     # Narrowing to the ids that ever bear the name keeps the other players and their goals out of every shuffle.
     ids = read_table(spark, data_dir, "players").where(has_name).select("player_id").distinct()
-    rows = lookup(all_rows(spark, data_dir, "players"), ids, "player_id", "left_semi")
-    named = first_per_key(rows, ["player_id"], "line_no").where(has_name)
-    players = lookup(named, listed_teams(spark, data_dir, "team"), "team", "left_semi")
+    rows = _flag_listed(lookup(all_rows(spark, data_dir, "players"), ids, "player_id", "left_semi"), data_dir)
+    players = first_per_key(rows, ["player_id"], "line_no").where(has_name & F.col("is_listed"))
 
     goals = all_rows(spark, data_dir, "goals").select("goal_id", "match_id", F.col("pid").alias("player_id"))
-    per_match = lookup(goals, ids, "player_id", "left_semi").distinct().groupBy("player_id", "match_id").count()
+    own_goals = lookup(goals, ids, "player_id", "left_semi").distinct()
+    per_match = materialize(own_goals.groupBy("player_id", "match_id").count())
     matches = all_rows(spark, data_dir, "cup_matches").select("match_id", F.lit(True).alias("is_known"))
     known = lookup(matches, per_match.select("match_id").distinct(), "match_id", "left_semi").distinct()
-    tallies = per_match.join(known, "match_id", "left").groupBy("player_id").agg(
+    tallies = lookup(per_match, known, "match_id").groupBy("player_id").agg(
         F.sum("count").alias("total_goals"), F.count("is_known").alias("matches_scored_in")
     )
     return with_tallies(players, tallies).withColumnRenamed("team", "current_team")
@@ -115,17 +115,17 @@ def home_goal_difference(
 def multi_team_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Rank the scorers who are registered with several listed teams, and name those teams."""
     players = all_rows(spark, data_dir, "players").select("line_no", "player_id", "first_name", "last_name", "team")
-    listed = lookup(players.select("player_id", "team"), listed_teams(spark, data_dir, "team"), "team", "left_semi")
-    counts = listed.distinct().groupBy("player_id").agg(F.count("*").alias("teams_count")).where("teams_count > 1")
+    spells = _flag_listed(players.select("player_id", "team"), data_dir).where("is_listed").distinct()
+    counts = spells.groupBy("player_id").agg(F.count("*").alias("teams_count")).where("teams_count > 1")
     scorers = all_rows(spark, data_dir, "goals").select(F.col("pid").alias("player_id")).distinct()
     order = [F.desc("teams_count"), "player_id"]
     leaders = F.broadcast(top_k(counts.join(scorers, "player_id", "left_semi"), order, checked_limit(limit)))
 
     # Names and team lists are put together for the leaders only.
     names = first_per_key(players.drop("team").join(leaders, "player_id"), ["player_id"], "line_no")
-    teams_list = F.array_join(F.sort_array(F.collect_set("team")), ", ").alias("teams_list")
-    lists = listed.join(leaders, "player_id", "left_semi").groupBy("player_id").agg(teams_list)
-    return names.join(lists, "player_id").select(
+    teams_list = F.array_join(F.sort_array(F.collect_list("team")), ", ").alias("teams_list")
+    lists = spells.join(leaders, "player_id").groupBy(*leaders.columns).agg(teams_list)
+    return names.join(lists, leaders.columns).select(
         "rank", "player_id", "first_name", "last_name", "teams_count", "teams_list"
     )
 
@@ -136,3 +136,8 @@ def top_scoring_matches(spark: SparkSession, data_dir: str, limit: int = DEFAULT
     return top_k(
         matches.select("*", total_goals()), [F.desc_nulls_last("total_goals"), "match_id"], checked_limit(limit)
     )
+
+
+def _flag_listed(players: DataFrame, data_dir: str) -> DataFrame:
+    teams = listed_teams(players.sparkSession, data_dir, "team")
+    return lookup(players, teams.withColumn("is_listed", F.lit(True)), "team")

@@ -31,11 +31,9 @@ def attendance_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goal_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric and label-encoded match features by their correlation with total goals."""
-    numbers = [*SCORES, "attendance"]
-    codes = materialize(fit_codes(all_rows(spark, data_dir, "cup_matches"), CATEGORIES))
-    matches = distinct_matches(spark, data_dir, *CATEGORIES, *numbers).select("*", total_goals())
-    features = apply_codes(matches, codes, CATEGORIES, unseen=None, suffix="")
-    return target_correlations(features, [*numbers, *CATEGORIES], "total_goals")
+    features, rows = [*SCORES, "attendance", *CATEGORIES], all_rows(spark, data_dir, "cup_matches")
+    coded = apply_codes(rows, materialize(fit_codes(rows, CATEGORIES)), CATEGORIES, unseen=None, suffix="")
+    return target_correlations(coded.select("match_id", *features, total_goals()).distinct(), features, "total_goals")
 
 
 def home_away_goal_test(spark: SparkSession, data_dir: str) -> DataFrame:

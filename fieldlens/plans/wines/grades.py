@@ -51,14 +51,16 @@ def knn_wine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by the mean silhouette how well the grades separate the wines."""
-    grades = _grades(spark, data_dir)
+    vectors = Wines.read(spark, data_dir, tasted_only=True).vectors()
+    grades = _by_grade(Points.of(vectors, by=["quality"]).frame)
     result = (sum(grade.n for grade in grades.clusters), len(grades.clusters), silhouettes(grades).get("quality"))
     return small_frame(spark, [result], "n bigint, n_clusters int, silhouette double")
 
 
 def grade_davies_bouldin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by the Davies-Bouldin index how much each grade overlaps another, and which."""
-    overlaps = davies_bouldin(_grades(spark, data_dir)).drop("labeling")
+    vectors = Wines.read(spark, data_dir, tasted_only=True).vectors()
+    overlaps = davies_bouldin(_by_grade(vectors.withColumn("weight", F.lit(1)))).drop("labeling")
     return overlaps.withColumnsRenamed({"cluster": "quality", "worst_cluster": "worst_quality"})
 
 
@@ -80,8 +82,5 @@ def _coefficients(spark: SparkSession, data_dir: str, *models: str) -> DataFrame
     return small_frame(spark, rows, "model string, term string, coefficient double, objective double")
 
 
-def _grades(spark: SparkSession, data_dir: str) -> Labelings:
-    points = Points.of(Wines.read(spark, data_dir, tasted_only=True).vectors(), by=["quality"])
-    return Labelings.of(
-        points.frame.withColumns({"labeling": F.lit("quality"), "cluster": F.col("quality")}), len(MEASURES)
-    )
+def _by_grade(points: DataFrame) -> Labelings:
+    return Labelings.of(points.withColumns({"labeling": F.lit("quality"), "cluster": F.col("quality")}), len(MEASURES))

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.models import comparison
-from fieldlens.models.linear import LinearModel, least_squares
+from fieldlens.models.linear import least_squares
 from fieldlens.models.moments import Moments
-from fieldlens.operators.features import Preparation
 from fieldlens.plans.football.outcomes import compare_goal_regressors
 from fieldlens.plans.salaries import regression
 from fieldlens.plans.wines.grades import lasso_and_elastic_net, least_squares_and_ridge
@@ -115,12 +114,14 @@ def test_a_failing_model_is_reported_and_the_stored_winner_predicts_again(spark,
     assert rows_of(scores, "model") == [("elastic_net",), ("lasso",), ("linear",), ("ridge",)]
     assert rows_of(store.read("failed_models")) == [("knn", "made-up failure")]
 
-    best = store.read_parameters("best_model/parameters")
-    prepared = Preparation.load(store.child("best_model/preparation")).transform(
-        read_table(spark, small_dir, "cup_matches")
-    )
-    again = dict(
-        prepared.select("match_id", LinearModel(best["weights"], best["intercept"]).apply(best["features"])).collect()
-    )
+    again = dict(comparison.predict_with_best(read_table(spark, small_dir, "cup_matches"), "match_id", store).collect())
     stored = dict(rows_of(store.read("predictions"), "id", "predicted"))
     assert stored and stored == pytest.approx({match_id: again[match_id] for match_id in stored})
+
+
+def test_the_neighbor_model_wins_on_a_curve_and_predicts_again(spark, store):
+    table = spark.range(200).selectExpr("id AS key", "id - 100 AS x", "abs(id - 100) AS y")
+    scores = comparison.compare_table_regressors(table, "key", "y", store)
+    assert rows_of(scores.where("is_best"), "model") == [("knn",)]
+    predicted = comparison.predict_with_best(table.where("x = -60").drop("y"), "key", store)
+    assert rows_of(predicted) == [(40, pytest.approx(60, abs=2))]
