@@ -6,7 +6,7 @@ each anchor's count and mean. A fitted clustering is a rule on the vector, so la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
@@ -44,9 +44,9 @@ class MicroClusters:
     means: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, count: int = MICRO_CLUSTERS, seed: int = SEED) -> MicroClusters:
+    def of(cls, points: Points, seed: int = SEED) -> MicroClusters:
         """Summarise all of ``points``, which must not be empty."""
-        anchors = points.landmarks(count, seed)
+        anchors = points.landmarks(MICRO_CLUSTERS, seed)
         sizes, sums, _ = sum_over_batches(points.frame, partial(_assignment_sums, [anchors]))
         used = sizes > 0
         return cls(anchors[used], sizes[used], sums[used] / sizes[used, None])
@@ -144,7 +144,9 @@ def _weighted_sums(vectors: np.ndarray, weights: np.ndarray, runs: Sequence[np.n
     return sums
 
 
-def _lloyd(starts: Sequence[np.ndarray], measure, spare: np.ndarray, tolerance: float) -> list[KMeans]:
+def _lloyd(
+    starts: Sequence[np.ndarray], measure: Callable[[Sequence[np.ndarray]], Sums], spare: np.ndarray, tolerance: float
+) -> list[KMeans]:
     """Move all runs to their clusters' means until they settle. An empty cluster restarts at a ``spare`` row."""
     active, finished = list(starts), []
     for remaining in reversed(range(MAX_PASSES)):

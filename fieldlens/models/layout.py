@@ -64,9 +64,8 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
     scale = START_SPREAD / (math.sqrt(projection.shares[0] * np.trace(moments.covariance)) or 1.0)
     # Rounding removes the last bits, which depend on the order of addition and which relaxation would magnify.
     axes = [F.round(F.nvl(projection.coordinate(i, names), F.lit(0.0)) * scale, 4) for i in range(2)]
-    return columns.select(
-        "id", F.array(*(x + 1e-3 * uniform_draw("id", seed - i - 1) for i, x in enumerate(axes))).alias("vector")
-    )
+    shaken = [axis + 1e-3 * uniform_draw("id", seed - number) for number, axis in enumerate(axes, 1)]
+    return columns.select("id", F.array(*shaken).alias("vector"))
 
 
 def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> DataFrame:
@@ -102,6 +101,10 @@ def _plane(vectors: np.ndarray) -> np.ndarray:
     return vectors[:, 0] + 1j * vectors[:, 1]
 
 
+def _total_per_point(points: np.ndarray, moves: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount(points, moves.real, count) + 1j * np.bincount(points, moves.imag, count)
+
+
 @dataclass(frozen=True)
 class _Relaxation:
     """One sweep's work on a tile: sampled edges pull their ends together, and random points push them apart."""
@@ -113,35 +116,33 @@ class _Relaxation:
     b: float
     background: np.ndarray
 
-    def relax(self, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("id", "ascending"), ("neighbor_id", "ascending")])
-        ids, first, source = np.unique(tile["id"].to_numpy(), return_index=True, return_inverse=True)
-        neighbors, strength, cell = tile["neighbor_id"].to_numpy(), tile["strength"].to_numpy(), tile["cell"][0].as_py()
+    def relax(self, edges: pa.Table) -> pa.Table:
+        """The new ``(id, vector)`` of the tile's points, given all edges that start at them."""
+        edges = edges.sort_by([("id", "ascending"), ("neighbor_id", "ascending")])
+        ids, first_edges, sources = np.unique(edges["id"].to_numpy(), return_index=True, return_inverse=True)
+        neighbors, strengths, n_own = edges["neighbor_id"].to_numpy(), edges["strength"].to_numpy(), len(ids)
 
         # One array holds the tile's moving points, then the other ends of its edges, then the background.
-        own = _plane(as_matrix(tile["vector"])[first])
+        own = _plane(as_matrix(edges["vector"])[first_edges])
         outside = np.setdiff1d(_plane(self.background), own)
-        places = np.concatenate([own, _plane(as_matrix(tile["neighbor_vector"])), outside])
-        inside = np.minimum(np.searchsorted(ids, neighbors), len(ids) - 1)
-        target = np.where(ids[inside] == neighbors, inside, len(ids) + np.arange(len(source)))
-        random = np.random.default_rng([self.seed, self.sweep, cell])
+        places = np.concatenate([own, _plane(as_matrix(edges["neighbor_vector"])), outside])
+        targets = np.where(np.isin(neighbors, ids), np.searchsorted(ids, neighbors), n_own + np.arange(len(edges)))
+        random = np.random.default_rng([self.seed, self.sweep, edges["cell"][0].as_py()])
 
         for epoch in range(EPOCHS_PER_SWEEP):
-            drawn = np.flatnonzero(random.random(len(strength)) < strength)
-            pulled, pushed = source[drawn], np.repeat(source[drawn], PUSHES_PER_PULL)
-            others = random.integers(self.n_points if len(outside) else len(ids), size=len(pushed))
-            others = np.where(others < len(ids), others, len(places) - 1 - others % max(len(outside), 1))
-            moves = np.concatenate(
-                [self._pull(places[pulled] - places[target[drawn]]), self._push(places[pushed] - places[others])]
-            )
-            movers = np.concatenate([pulled, pushed])
+            drawn = np.flatnonzero(random.random(len(edges)) < strengths)
+            pulled, pushed = sources[drawn], np.repeat(sources[drawn], PUSHES_PER_PULL)
+            # A pusher is any point of the whole layout. For one outside the tile, a background point stands in.
+            pushers = random.integers(self.n_points if len(outside) else n_own, size=len(pushed))
+            pushers = np.where(pushers < n_own, pushers, len(places) - 1 - pushers % max(len(outside), 1))
+
+            pulls = _total_per_point(pulled, self._pull(places[pulled] - places[targets[drawn]]), n_own)
+            pushes = _total_per_point(pushed, self._push(places[pushed] - places[pushers]), n_own)
             rate = 1 - (self.sweep + epoch / EPOCHS_PER_SWEEP) / SWEEPS
-            places[: len(ids)] += rate * (
-                np.bincount(movers, moves.real, len(ids)) + 1j * np.bincount(movers, moves.imag, len(ids))
-            )
+            places[:n_own] += rate * (pulls + pushes)
 
-        moved = places[: len(ids)]
-        return pa.table({"id": tile["id"].take(first), "vector": as_arrow(np.column_stack([moved.real, moved.imag]))})
+        moved = np.column_stack([places[:n_own].real, places[:n_own].imag])
+        return pa.table({"id": edges["id"].take(first_edges), "vector": as_arrow(moved)})
 
     def _pull(self, offset: np.ndarray) -> np.ndarray:
         square = offset.real**2 + offset.imag**2 + 1e-12

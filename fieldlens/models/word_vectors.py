@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.operators.corpus import count_terms
@@ -20,8 +20,8 @@ DIMENSION = 100
 WINDOW = 5
 EPOCHS = 10
 MIN_COUNT = 2
-# MLlib broadcasts its whole model in every epoch. This many terms of 100 dimensions take 400 MB.
-MAX_TRAINED_TERMS = 500_000
+# MLlib broadcasts its whole model in every epoch. This many terms of 100 dimensions take 200 MB.
+MAX_TRAINED_TERMS = 250_000
 # Partitions train apart and are averaged after each epoch, so each needs enough text to learn from.
 MIN_WORDS_PER_PARTITION = 25_000
 
@@ -65,10 +65,8 @@ def word_vectors(
         )
         ordered = _with_context(corpus).repartition(partitions, *keys).sortWithinPartitions(*keys)
         with cached(ordered.select("terms")) as documents:
-            trained = estimator.fit(documents).getVectors()
-        vectors = materialize(
-            trained.select(F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector"))
-        )
+            trained = estimator.fit(documents).getVectors().toDF("term", "vector")
+        vectors = materialize(trained.withColumn("vector", vector_to_array("vector", "float32")))
 
     if trained_from > min_count:
         rare = terms.where(F.col("n") < trained_from).select("term")
@@ -88,7 +86,7 @@ def _lowest_affordable_count(terms: DataFrame, limit: int) -> int:
 def _from_contexts(
     corpus: DataFrame, rare: DataFrame, trained: DataFrame, dimension: int, window: int, seed: int
 ) -> DataFrame:
-    def surroundings(term, position):
+    def surroundings(term: Column, position: Column) -> Column:
         start = F.greatest(position - window, F.lit(0))
         return F.struct(term.alias("term"), F.slice("terms", start + 1, position + window + 1 - start).alias("around"))
 
@@ -99,9 +97,6 @@ def _from_contexts(
     means = known.groupBy("term").agg(vector_to_array(mean, "float32").alias("vector"))
 
     # A term with no trained term near it keeps a small random vector, as it would in skip-gram itself.
-    noise = F.transform(
-        F.sequence(F.lit(1), F.lit(dimension)), lambda i: (uniform_draw(F.struct("term", i), seed) - 0.5) / dimension
-    )
-    return rare.join(means, "term", "left").select(
-        "term", F.coalesce("vector", noise.cast("array<float>")).alias("vector")
-    )
+    places = F.sequence(F.lit(1), F.lit(dimension))
+    noise = F.transform(places, lambda place: (uniform_draw(F.struct("term", place), seed) - 0.5) / dimension)
+    return rare.join(means, "term", "left").withColumn("vector", F.coalesce("vector", noise.cast("array<float>")))

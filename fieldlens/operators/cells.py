@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -138,7 +138,7 @@ def join_cells(
     left = lookup_all(visits, parts, "inner").withColumn("part", F.pmod(F.xxhash64("id"), "parts") + 1)
     right = lookup_all(residents, parts, "inner").withColumn("part", F.explode(F.expr("sequence(1L, parts)")))
 
-    def by_part(side: DataFrame):
+    def by_part(side: DataFrame) -> GroupedData:
         # Naming the columns anew keeps the two sides apart when they come from one table.
         renamed = side.toDF(*side.columns).drop("parts")
         return renamed.repartition(task_count(side.sparkSession), "cell", "part").groupBy("cell", "part")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.operators.ordering import top_k
+from fieldlens.runtime import small_frame
 
 # Rounding keeps a perfect line from reaching 1 exactly; anything this close is reported as perfect.
 _PERFECT = 1 - 1e-13
@@ -16,11 +17,17 @@ _PERFECT = 1 - 1e-13
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """``n`` and ``r`` for each pair of columns, in one scan. ``r`` is null where a side is constant."""
-    cells = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *_pearson(*sorted((a, b)))) for a, b in pairs
-    ]
-    table = df.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-    return table.withColumn("r", F.when(F.abs("r") > _PERFECT, F.signum("r")).otherwise(F.col("r")))
+    numbers = {pair: number for number, pair in enumerate(dict.fromkeys(tuple(sorted(pair)) for pair in pairs))}
+    sides = [part for (a, b), number in numbers.items() for part in (F.lit(number), _double(a), _double(b))]
+    values = df.select(F.stack(F.lit(len(numbers)), *sides).alias("pair", "x", "y")).dropna()
+    # The built-in corr raises on a constant column in ANSI mode.
+    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = values.groupBy("pair").agg(
+        F.count("*").alias("n"), F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r).alias("r")
+    )
+    wanted = [(*pair, numbers[tuple(sorted(pair))]) for pair in pairs]
+    cells = small_frame(df.sparkSession, wanted, "column_a string, column_b string, pair int")
+    return cells.join(measured, "pair", "left").drop("pair").fillna(0, ["n"])
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -35,8 +42,5 @@ def target_correlations(df: DataFrame, features: Sequence[str], target: str) ->
     return top_k(named, [F.desc_nulls_last("r"), "feature"], len(features)).select("feature", "rank", "n", "r")
 
 
-def _pearson(a: str, b: str) -> tuple[Column, Column]:
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    # The built-in corr raises on a constant column in ANSI mode.
-    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.regr_count(y, x).alias("n"), r.alias("r")
+def _double(name: str) -> Column:
+    return F.col(name).cast("double")

@@ -90,11 +90,11 @@ def _weighted_sum() -> Column:
 
 
 def _p_value(w: Column, n: Column) -> Column:
-    y = F.log(1 - w)
-    small = (-F.log(polynomial(n, _SMALL_BOUND) - y) - polynomial(n, _SMALL_MEAN)) / F.exp(
-        polynomial(n, _SMALL_LOG_DEVIATION)
-    )
-    large = (y - polynomial(F.log(n), _LARGE_MEAN)) / F.exp(polynomial(F.log(n), _LARGE_LOG_DEVIATION))
+    def standardized(value: Column, size: Column, mean: Sequence[float], log_deviation: Sequence[float]) -> Column:
+        return (value - polynomial(size, mean)) / F.exp(polynomial(size, log_deviation))
+
+    small = standardized(-F.log(polynomial(n, _SMALL_BOUND) - F.log(1 - w)), n, _SMALL_MEAN, _SMALL_LOG_DEVIATION)
+    large = standardized(F.log(1 - w), F.log(n), _LARGE_MEAN, _LARGE_LOG_DEVIATION)
     of_three = F.greatest(6 / math.pi * (F.asin(F.sqrt(w)) - math.pi / 3), F.lit(0.0))
     approximate = F.coalesce(normal_upper_tail(F.when(n <= 11, small).otherwise(large)), F.lit(0.0))
     return F.when(w.isNull(), None).when(w == 1, 1.0).when(n == 3, of_three).otherwise(approximate)

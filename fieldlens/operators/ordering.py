@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldlens.operators.joins import lookup
-from fieldlens.runtime import materialize
+from fieldlens.runtime import materialize, task_count
 
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
@@ -51,8 +51,10 @@ def running_totals(
         *((F.sum(a).over(group.orderBy("_slice._no")) - F.col(a)).alias(f"_{a}_offset") for a in amounts),
         *(F.sum(a).over(group).alias(f"{a}_total") for a in amounts),
     )
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lookup(sliced, offsets, "_slice", "inner").select(
+    # One slice per task. Hashing their numbers would pile several onto some tasks and leave others idle.
+    placed = lookup(sliced, offsets, "_slice", "inner").withColumn("_no", F.col("_slice._no"))
+    so_far = Window.partitionBy("_no", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return placed.repartitionById(task_count(df.sparkSession), "_no").select(
         *df.columns,
         *((F.col(f"_{a}_offset") + F.sum(a).over(so_far) - F.col(a)).alias(f"{a}_before") for a in amounts),
         *(f"{a}_total" for a in amounts),
@@ -63,5 +65,5 @@ def _slice_key(by: Sequence[str]) -> Column:
     return F.struct(F.spark_partition_id().alias("_no"), *by)
 
 
-def _slices_of_group(by: Sequence[str]):
+def _slices_of_group(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*(F.col("_slice")[name] for name in by))

@@ -24,6 +24,7 @@ from fieldlens.operators.joins import union_all
 from fieldlens.operators.ordering import number_rows
 from fieldlens.operators.quantiles import exact_quantiles
 from fieldlens.operators.shaping import name_list, numeric_columns, stack_columns, text_columns
+from fieldlens.runtime import task_count
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 PROFILE_QUANTILES = {"q10": 0.1, **QUARTILES, "q90": 0.9}
@@ -64,12 +65,10 @@ def numeric_profile(df: DataFrame, shares: Mapping[str, float] = PROFILE_QUANTIL
 
 def approximate_numeric_profile(df: DataFrame, shares: Mapping[str, float] = QUARTILES) -> DataFrame:
     """Like :func:`numeric_profile` in one scan and no shuffle of values; quantile ranks are within 0.01%."""
-
-    def measures(name: str) -> dict[str, Column]:
-        quantiles = F.percentile_approx(finite_or_null(F.col(name)), list(shares.values()), QUANTILE_ACCURACY)
-        return _moments(name) | {label: F.get(quantiles, place) for place, label in enumerate(shares)}
-
-    return _per_column(df, numeric_columns(df), measures)
+    quantiles = F.percentile_approx("value", list(shares.values()), QUANTILE_ACCURACY)
+    measures = _moments("value") | {label: F.get(quantiles, place) for place, label in enumerate(shares)}
+    values = {name: finite_or_null(F.col(name)) for name in numeric_columns(df)}
+    return _sketch_per_column(df, values, measures).fillna(0, ["n"])
 
 
 def text_profile(df: DataFrame) -> DataFrame:
@@ -90,11 +89,9 @@ def text_profile(df: DataFrame) -> DataFrame:
 
 def approximate_text_profile(df: DataFrame) -> DataFrame:
     """Per text column, the number of values and an estimate of the distinct ones that no row order changes."""
-
-    def measures(name: str) -> dict[str, Column]:
-        return {"n_values": F.count(name), "approx_distinct": _distinct_estimate(name, SKETCH_BITS)}
-
-    return _per_column(normalize_missing(df), text_columns(df), measures)
+    measures = {"n_values": F.count("value"), "approx_distinct": _distinct_estimate("value", SKETCH_BITS)}
+    values = {name: F.col(name) for name in text_columns(df)}
+    return _sketch_per_column(normalize_missing(df), values, measures).fillna(0)
 
 
 def measurement_scales(df: DataFrame) -> DataFrame:
@@ -103,8 +100,8 @@ def measurement_scales(df: DataFrame) -> DataFrame:
     def scale(name: str) -> Column:
         kind = df.schema[name].dataType
         if isinstance(kind, StringType):
-            # A sketch of 64 hashes counts exactly around the limit, without shuffling any values.
-            return F.when(_distinct_estimate(name, 6) < CATEGORY_LIMIT, "categorical").otherwise("nominal")
+            # A sketch of 16 hashes counts exactly around the limit, without shuffling any values.
+            return F.when(_distinct_estimate(name, 4) < CATEGORY_LIMIT, "categorical").otherwise("nominal")
         if isinstance(kind, NumericType | DateType | TimestampType | TimestampNTZType):
             return F.lit("quantitative")
         return F.lit("binary" if isinstance(kind, BooleanType) else "undefined")
@@ -183,6 +180,14 @@ def _per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str],
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def _sketch_per_column(df: DataFrame, values: Mapping[str, Column], measures: Mapping[str, Column]) -> DataFrame:
+    """Aggregates with large partial results. Few tasks make them, and each column merges its own in a separate task."""
+    spark = df.sparkSession
+    by_column = stack_columns(df.coalesce(task_count(spark)), values).groupBy("column_name")
+    sketched = by_column.agg(*(measure.alias(label) for label, measure in measures.items()))
+    return name_list(spark, "column_name", values).join(sketched, "column_name", "left")
+
+
 def _moments(name: str) -> dict[str, Column]:
     value = finite_or_null(F.col(name))
     return {

@@ -24,10 +24,8 @@ class Scaler:
 
         def parameters(name: str) -> Column:
             value = finite_or_null(F.col(name))
-            varies = F.min(value) < F.max(value)
-            return F.when(varies, F.array(F.avg(value), F.stddev_pop(value))).otherwise(
-                F.array(F.min(value), F.lit(1.0))
-            )
+            usual, constant = F.array(F.avg(value), F.stddev_pop(value)), F.array(F.min(value), F.lit(1.0))
+            return F.when(F.min(value) < F.max(value), usual).otherwise(constant)
 
         fitted = df.agg(*(parameters(name).alias(name) for name in columns)).first()
         return cls({name: fitted[name][0] for name in columns}, {name: fitted[name][1] or 1.0 for name in columns})

@@ -18,7 +18,7 @@ from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.runtime import SEED, materialize_wide
 
 # Partial sums are merged this many at a time, in as many stages as it takes.
-FAN_IN = 32
+FAN_IN = 16
 # Matrices of this many rows by a few hundred landmarks stay in the processor's cache.
 CHUNK_ROWS = 1024
 

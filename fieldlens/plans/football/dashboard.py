@@ -49,9 +49,8 @@ def top_scorers_by_name(spark: SparkSession, data_dir: str, limit: int = DEFAULT
 
 def top_scorer_nationalities(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Divide the goals of the leading scorers among their nationalities."""
-    nations = top_scorers_by_name(spark, data_dir, limit).groupBy("nationality").agg(
-        F.sum("total_goals").alias("total_goals")
-    )
+    leaders = top_scorers_by_name(spark, data_dir, limit)
+    nations = leaders.groupBy("nationality").agg(F.sum("total_goals").alias("total_goals"))
     return nations.withColumn("goal_share", F.expr("total_goals / sum(total_goals) OVER ()"))
 
 

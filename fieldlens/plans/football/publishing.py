@@ -9,7 +9,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.operators.joins import first_per_key, union_all
+from fieldlens.operators.joins import first_per_key, lookup, union_all
 from fieldlens.plans.football.database import all_typed_matches, typed_goals, typed_players
 from fieldlens.plans.football.views import (
     DEFAULT_LIMIT,
@@ -18,6 +18,7 @@ from fieldlens.plans.football.views import (
     all_rows,
     checked_limit,
     distinct_matches,
+    flag_listed_team,
     total_goals,
 )
 from fieldlens.sources.catalog import named_tables
@@ -35,6 +36,8 @@ CONTROL_COLUMNS = {
     "top_scoring_matches": "total_goals",
 }
 
+_SHARED_TABLES = ("matches", "players", "scorers")
+
 
 @dataclass(frozen=True)
 class Report:
@@ -54,20 +57,25 @@ def standard_reports() -> list[Report]:
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Typed tables with one row per key, and ``registrations``, the distinct teams of each player."""
-    stadiums, players = all_rows(spark, data_dir, "stadiums"), all_rows(spark, data_dir, "players")
+    """Typed tables with one row per key, and two derived ones that spare SQL text its joins on hot keys.
+
+    ``registrations`` has the distinct teams of each player, and ``scorers`` each scorer's goals and matches.
+    """
+    stadiums, goals = all_rows(spark, data_dir, "stadiums"), all_rows(spark, data_dir, "goals")
+    players = flag_listed_team(all_rows(spark, data_dir, "players"), data_dir)
     return {
         "stadiums": first_per_key(stadiums.dropna(subset=["name", "city"]), ["name", "city"], "line_no"),
-        "teams": all_rows(spark, data_dir, "teams").dropDuplicates(["team_name"]),
+        "teams": all_rows(spark, data_dir, "teams").distinct(),
         "players": typed_players(first_per_key(players, ["player_id"], "line_no")),
-        "registrations": players.select("player_id", "team").distinct(),
         "matches": all_typed_matches(spark, data_dir).distinct(),
-        "goals": typed_goals(all_rows(spark, data_dir, "goals").dropDuplicates(["goal_id"])),
+        "goals": typed_goals(goals.dropDuplicates(["goal_id"])),
+        "registrations": players.select("player_id", "team", "team_is_listed").distinct(),
+        "scorers": _scorers(goals, all_rows(spark, data_dir, "cup_matches")),
     }
 
 
 def query_football(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
-    """Answer a Spark SQL query over the typed stadiums, teams, players, registrations, matches and goals."""
+    """Answer a Spark SQL query over stadiums, teams, players, matches, goals, registrations and scorers."""
     with named_tables(report_tables(spark, data_dir)):
         return spark.sql(sql)
 
@@ -85,8 +93,8 @@ def run_football_reports(
     parameters = {"limit": checked_limit(limit), "first_name": first_name, "last_name": last_name}
     reports = reports or standard_reports()
     store, tables = Store.open(spark, out_dir), report_tables(spark, data_dir)
-    # Most reports read these two. Stored, they are deduplicated once, and Spark can split a skewed join on them.
-    tables |= store.child("report_tables").write_all({name: tables[name] for name in ("matches", "teams")})
+    # Several reports read each of these, so they are worked out once.
+    tables |= store.child("report_tables").write_all({name: tables[name] for name in _SHARED_TABLES})
     with named_tables(tables):
         results = {report.name: spark.sql(report.sql, parameters) for report in reports}
     written = store.write_all(results)
@@ -108,3 +116,10 @@ def export_match_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     return lines.select(F.json_tuple("record", "MATCH_ID", "TOTAL_GOALS").alias("match_id", "goals"), "record").select(
         "match_id", F.col("goals").cast("bigint").alias("total_goals"), "record"
     )
+
+
+def _scorers(goals: DataFrame, matches: DataFrame) -> DataFrame:
+    known = matches.select("match_id", F.col("match_id").alias("known_match")).distinct()
+    scored = lookup(goals, known, "match_id").select("goal_id", F.col("pid").alias("player_id"), "known_match")
+    tallies = [F.count("*").alias("total_goals"), F.count_distinct("known_match").alias("matches_scored_in")]
+    return scored.where("player_id IS NOT NULL").distinct().groupBy("player_id").agg(*tallies)

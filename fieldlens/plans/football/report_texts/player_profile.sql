@@ -1,21 +1,7 @@
-WITH namesakes AS (
-    SELECT player_id, first_name, last_name, team AS current_team, nationality, position, height, weight
-    FROM players
-    SEMI JOIN teams ON teams.team_name = players.team
-    WHERE first_name = :first_name AND last_name = :last_name
-),
-per_match AS (
-    SELECT pid, match_id, count(*) AS n_goals
-    FROM goals
-    SEMI JOIN namesakes ON namesakes.player_id = goals.pid
-    GROUP BY pid, match_id
-),
-tallies AS (
-    SELECT pid, sum(n_goals) AS n_goals, count(matches.match_id) AS n_matches
-    FROM per_match
-    LEFT JOIN matches ON matches.match_id = per_match.match_id
-    GROUP BY pid
-)
-SELECT namesakes.*, coalesce(n_goals, 0) AS total_goals, coalesce(n_matches, 0) AS matches_scored_in
-FROM namesakes
-LEFT JOIN tallies ON tallies.pid = namesakes.player_id
+SELECT
+    player_id, first_name, last_name, team AS current_team, nationality, position, height, weight,
+    coalesce(total_goals, 0) AS total_goals,
+    coalesce(matches_scored_in, 0) AS matches_scored_in
+FROM players
+LEFT JOIN scorers USING (player_id)
+WHERE first_name = :first_name AND last_name = :last_name AND team_is_listed

@@ -1,11 +1,8 @@
-WITH tallies AS (
-    SELECT pid AS player_id, count(*) AS total_goals FROM goals GROUP BY pid
-),
-leaders AS (
+WITH leaders AS (
     SELECT player_id, first_name, last_name, team AS team_name, nationality, total_goals
     FROM players
-    JOIN tallies USING (player_id)
-    SEMI JOIN teams ON teams.team_name = players.team
+    JOIN scorers USING (player_id)
+    WHERE team_is_listed
     ORDER BY total_goals DESC, player_id
     LIMIT :limit
 )

@@ -16,6 +16,7 @@ from fieldlens.plans.football.views import (
     all_rows,
     checked_limit,
     distinct_matches,
+    flag_listed_team,
     listed_teams,
     stadium_cities,
     total_goals,
@@ -41,9 +42,9 @@ def top_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT)
     goals = all_rows(spark, data_dir, "goals").select("goal_id", "pid").distinct()
     tallies = goals.groupBy(F.col("pid").alias("player_id")).agg(F.count("*").alias("total_goals"))
     details = ["player_id", "first_name", "last_name", "team_name", "nationality"]
-    rows = _flag_listed(all_rows(spark, data_dir, "players"), data_dir).withColumnRenamed("team", "team_name")
-    players = first_per_key(rows.select("line_no", "is_listed", *details), ["player_id"], "line_no")
-    scorers = players.where("is_listed").select(details).join(tallies, "player_id")
+    rows = flag_listed_team(all_rows(spark, data_dir, "players"), data_dir).withColumnRenamed("team", "team_name")
+    players = first_per_key(rows.select("line_no", "team_is_listed", *details), ["player_id"], "line_no")
+    scorers = players.where("team_is_listed").select(details).join(tallies, "player_id")
     return top_k(scorers, [F.desc("total_goals"), "player_id"], checked_limit(limit))
 
 
@@ -54,8 +55,8 @@ def player_profile(
     has_name = (F.col("first_name") == first_name) & (F.col("last_name") == last_name)
     # Narrowing to the ids that ever bear the name keeps the other players and their goals out of every shuffle.
     ids = read_table(spark, data_dir, "players").where(has_name).select("player_id").distinct()
-    rows = _flag_listed(lookup(all_rows(spark, data_dir, "players"), ids, "player_id", "left_semi"), data_dir)
-    players = first_per_key(rows, ["player_id"], "line_no").where(has_name & F.col("is_listed"))
+    rows = flag_listed_team(lookup(all_rows(spark, data_dir, "players"), ids, "player_id", "left_semi"), data_dir)
+    players = first_per_key(rows, ["player_id"], "line_no").where(has_name & F.col("team_is_listed"))
 
     goals = all_rows(spark, data_dir, "goals").select("goal_id", "match_id", F.col("pid").alias("player_id"))
     own_goals = lookup(goals, ids, "player_id", "left_semi").distinct()
@@ -115,7 +116,7 @@ def home_goal_difference(
 def multi_team_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Rank the scorers who are registered with several listed teams, and name those teams."""
     players = all_rows(spark, data_dir, "players").select("line_no", "player_id", "first_name", "last_name", "team")
-    spells = _flag_listed(players.select("player_id", "team"), data_dir).where("is_listed").distinct()
+    spells = flag_listed_team(players.select("player_id", "team"), data_dir).where("team_is_listed").distinct()
     counts = spells.groupBy("player_id").agg(F.count("*").alias("teams_count")).where("teams_count > 1")
     scorers = all_rows(spark, data_dir, "goals").select(F.col("pid").alias("player_id")).distinct()
     order = [F.desc("teams_count"), "player_id"]
@@ -136,8 +137,3 @@ def top_scoring_matches(spark: SparkSession, data_dir: str, limit: int = DEFAULT
     return top_k(
         matches.select("*", total_goals()), [F.desc_nulls_last("total_goals"), "match_id"], checked_limit(limit)
     )
-
-
-def _flag_listed(players: DataFrame, data_dir: str) -> DataFrame:
-    teams = listed_teams(players.sparkSession, data_dir, "team")
-    return lookup(players, teams.withColumn("is_listed", F.lit(True)), "team")

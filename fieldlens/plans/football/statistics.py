@@ -46,9 +46,8 @@ def attendance_goal_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether matches with above-median attendance see a different number of goals than the rest."""
     matches = materialize(distinct_matches(spark, data_dir, *SCORES, "attendance").select("attendance", total_goals()))
     median = F.lit(medians(matches, ["attendance"])["attendance"]).cast("double")
-    return compare_samples(matches, "total_goals", F.col("attendance") > median).select(
-        median.alias("median_attendance"), "*"
-    )
+    test = compare_samples(matches, "total_goals", F.col("attendance") > median)
+    return test.select(median.alias("median_attendance"), "*")
 
 
 def goal_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

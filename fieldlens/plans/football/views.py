@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.functions.values import indicator
 from fieldlens.operators.cleaning import normalize_missing
-from fieldlens.operators.joins import latest_values
+from fieldlens.operators.joins import LookupTable, latest_values, lookup_all
 from fieldlens.sources.tables import read_table
 
 TABLES = ("stadiums", "teams", "players", "managers", "cup_matches", "goals")
@@ -35,6 +35,12 @@ def listed_teams(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return all_rows(spark, data_dir, "teams").select(F.col("team_name").alias(name)).distinct()
 
 
+def flag_listed_team(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add ``team_is_listed``: whether the row's ``team`` is one of the teams."""
+    teams = LookupTable.of_keys(listed_teams(rows.sparkSession, data_dir, "team"), "team_is_listed")
+    return lookup_all(rows, [teams]).select(*rows.columns, F.col("team_is_listed").isNotNull().alias("team_is_listed"))
+
+
 def stadium_cities(stadiums: DataFrame, name: str = "stadium") -> DataFrame:
     """``(name, stadium_city)``. Teams and matches give only a stadium's name, so its last listing decides the city."""
     return latest_values(stadiums, "name", "city", "line_no").toDF(name, "stadium_city")

@@ -29,9 +29,7 @@ def lyrics_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS, dimension: int = 64) -> DataFrame:
     """List each stored embedding's most similar others by cosine. One without a usable vector has rank 0."""
-    vectors = read_table(spark, data_dir, "embeddings").select(
-        F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
-    )
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id AS id", "embedding AS vector")
     return cosine_neighbors(vectors, vectors, k, dimension).withColumnRenamed("id", "vec_id")
 
 

@@ -108,9 +108,8 @@ def _fit_both(points: Points, k: int) -> tuple[KMeans, WardTree]:
 
 
 def _label(vectors: DataFrame, kmeans: KMeans, tree: WardTree) -> DataFrame:
-    return vectors.withColumns(
-        {"kmeans": kmeans.label("vector"), "hierarchical": tree.labels("vector", [len(kmeans.centres)])[0]}
-    )
+    cut = tree.labels("vector", [len(kmeans.centres)])[0]
+    return vectors.withColumns({"kmeans": kmeans.label("vector"), "hierarchical": cut})
 
 
 def _labelings(labelled: DataFrame, columns: Sequence[str]) -> Labelings:
@@ -127,13 +126,12 @@ def _quality(points: Points, kmeans: KMeans, tree: WardTree) -> DataFrame:
 
 
 def _profiles(labelled: DataFrame, wines: Wines) -> DataFrame:
-    extras = [F.avg("quality").alias("mean_quality")]
-    return union_all(
-        cluster_profiles(labelled.withColumnRenamed(method, "cluster"), "cluster", wines.scaler, extras).withColumn(
-            "method", F.lit(method)
-        )
-        for method in METHODS
-    )
+    def profile(method: str) -> DataFrame:
+        clustered = labelled.withColumnRenamed(method, "cluster")
+        profiles = cluster_profiles(clustered, "cluster", wines.scaler, [F.avg("quality").alias("mean_quality")])
+        return profiles.select(F.lit(method).alias("method"), "*")
+
+    return union_all(map(profile, METHODS))
 
 
 def _store_tree(tree: WardTree, wines: Wines, store: Store) -> None:

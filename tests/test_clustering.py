@@ -25,7 +25,7 @@ def z(medium_dir):
 @pytest.fixture
 def coarse_start(monkeypatch):
     """Far fewer micro-clusters than wines, as on a large table."""
-    monkeypatch.setattr(clustering.MicroClusters.of.__func__, "__defaults__", (200, 42))
+    monkeypatch.setattr(clustering, "MICRO_CLUSTERS", 200)
 
 
 def test_the_sweep_over_cluster_counts(spark, medium_dir, z, coarse_start):

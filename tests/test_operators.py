@@ -151,6 +151,19 @@ def test_checkpoints_and_default_output_lie_in_the_configured_folder(spark):
     assert "ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_a_result_survives_the_loss_of_all_shuffle_files_and_cached_blocks(spark, skewed, at_scale):
+    numbered = number_rows(spark.range(8000).toDF("key"), [F.desc("key")], "place")
+    result = lookup(skewed, numbered, "key", "inner")
+    before = rows_of(result)
+
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_rows in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached_rows.unpersist(True)
+    assert rows_of(result) == before
+    assert all(key + place == 8000 for key, place in before)
+
+
 def test_a_store_refuses_a_folder_that_holds_other_files(spark, tmp_path):
     Store.open(spark, str(tmp_path / "ours")).write("table", spark.range(1))
     assert Store.open(spark, str(tmp_path / "ours")).has("table")
