@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import principal_components
-from fieldlens.operators.cells import Cells
+from fieldlens.operators.cells import Cells, rows_per_cell
 from fieldlens.operators.vectors import Points, as_arrow, as_matrix, draw_vectors, map_vectors, uniform_draw
 from fieldlens.runtime import SEED, materialize, task_count
 
@@ -36,8 +36,9 @@ def neighbor_layout(points: Points, graph: DataFrame, min_dist: float = 0.1, see
     positions = materialize(_starting_positions(points, seed))
     if points.n_distinct > 1:
         edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
+        tile_rows = rows_per_cell(points.n_distinct, TILE_ROWS)
         for sweep in range(SWEEPS):
-            tiles = Cells.fit(positions, points.n_distinct, 2, TILE_ROWS, seed + sweep)
+            tiles = Cells.fit(positions, points.n_distinct, 2, tile_rows, seed + sweep)
             background = draw_vectors(positions, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
             relaxation = _Relaxation(sweep, seed, points.n_distinct, *curve, background)
             positions = materialize(_sweep(positions, edges, tiles, relaxation))

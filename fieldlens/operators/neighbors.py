@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.functions.values import is_finite
-from fieldlens.operators.cells import Cells, join_cells
+from fieldlens.operators.cells import Cells, join_cells, rows_per_cell
 from fieldlens.operators.vectors import as_matrix, fingerprint, in_chunks, squared_distances, squared_length
 from fieldlens.runtime import SEED, materialize, small_frame
 
@@ -82,7 +82,8 @@ def _search(queries: DataFrame, pool: DataFrame, k: int, reach: float, schema: S
     n_rows, dimension = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_rows:
         return small_frame(pool.sparkSession, [], schema)
-    cell_rows = max(WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS, 8 * k)
+    most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS
+    cell_rows = max(rows_per_cell(n_rows, most), 8 * k)
     cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED)
     blocks, part_rows = cells.place(pool), 2 * cell_rows
 
