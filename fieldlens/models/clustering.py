@@ -19,7 +19,7 @@ from fieldlens.operators.vectors import Points, Sums, as_matrix, map_vectors, sq
 from fieldlens.runtime import SEED, cached, small_frame
 
 MICRO_CLUSTERS = 1024
-RESTARTS = 10
+RESTARTS = 20
 # Of the restarts on the micro-clusters, this many of the best go on to passes over all rows.
 FINALISTS = 3
 MAX_PASSES = 300
@@ -69,8 +69,8 @@ def fit_kmeans(
 ) -> dict[int, KMeans]:
     """The best k-means run for each of ``ks``, none of which may exceed the number of micro-clusters.
 
-    Every pass over the rows advances all unfinished runs at once, so a sweep of 90 restarts costs about as
-    many scans as a single MLlib fit.
+    Every pass over the rows advances all unfinished runs at once, so a whole sweep with restarts costs about
+    as many scans as a single MLlib fit.
     """
     starts = [run.centres for k in ks for run in _best_starts(micro, k, np.random.default_rng([seed, k]))]
     with cached(points.frame.select("vector", "weight")) as frame:

@@ -23,7 +23,9 @@ from fieldlens.runtime import SEED, materialize, task_count
 
 SWEEPS = 4
 EPOCHS_PER_SWEEP = 30
-TILE_ROWS = 4096
+# The larger a tile, the more of its points' neighbours move with them. One of this size takes about 100 MB.
+TILE_ROWS = 32_768
+MIN_TILE_ROWS = 1024
 # Points outside a tile push on it through a sample of this size.
 BACKGROUND_ROWS = 4096
 PUSHES_PER_PULL = 5
@@ -36,7 +38,7 @@ def neighbor_layout(points: Points, graph: DataFrame, min_dist: float = 0.1, see
     positions = materialize(_starting_positions(points, seed))
     if points.n_distinct > 1:
         edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
-        tile_rows = rows_per_cell(points.n_distinct, TILE_ROWS)
+        tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, TILE_ROWS)
         for sweep in range(SWEEPS):
             tiles = Cells.fit(positions, points.n_distinct, 2, tile_rows, seed + sweep)
             background = draw_vectors(positions, points.n_distinct, BACKGROUND_ROWS, seed + sweep)

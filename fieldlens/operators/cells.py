@@ -23,7 +23,6 @@ from fieldlens.operators.vectors import as_arrow, as_matrix, draw_vectors, in_ch
 from fieldlens.runtime import materialize, task_count
 
 MIN_CELLS = 8
-MIN_CELL_ROWS = 256
 SAMPLE_PER_CELL = 32
 # No sample holds more numbers than this, which bounds the depth of a level.
 MAX_SAMPLE_NUMBERS = 1 << 23
@@ -123,9 +122,9 @@ class Cells:
         return visits.drop("reach")
 
 
-def rows_per_cell(n_rows: int, most: int) -> int:
-    """At ``most`` so many, and fewer where a small table would otherwise keep only one or two tasks busy."""
-    return min(most, max(math.ceil(n_rows / MIN_CELLS), MIN_CELL_ROWS))
+def rows_per_cell(n_rows: int, least: int, most: int) -> int:
+    """A cell size in the given range: the ``most``, unless that would keep only a few tasks busy."""
+    return min(most, max(math.ceil(n_rows / MIN_CELLS), least))
 
 
 def join_cells(

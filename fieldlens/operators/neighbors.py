@@ -25,6 +25,7 @@ from fieldlens.runtime import SEED, materialize, small_frame
 CELL_ROWS = 1024
 WIDE_CELL_ROWS = 8192
 WIDE_FROM_DIMENSION = 24
+MIN_CELL_ROWS = 256
 
 _CHUNK_ROWS = 256
 # Distances from a matrix product are trusted only up to this relative error; finalists are measured again.
@@ -83,7 +84,7 @@ def _search(queries: DataFrame, pool: DataFrame, k: int, reach: float, schema: S
     if not n_rows:
         return small_frame(pool.sparkSession, [], schema)
     most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS
-    cell_rows = max(rows_per_cell(n_rows, most), 8 * k)
+    cell_rows = max(rows_per_cell(n_rows, MIN_CELL_ROWS, most), 8 * k)
     cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED)
     blocks, part_rows = cells.place(pool), 2 * cell_rows
 
