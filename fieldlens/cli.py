@@ -39,6 +39,7 @@ JOBS: tuple[Job, ...] = (
     any_table.compare_groups,
     any_table.correlate_with,
     any_table.compare_regressors_for,
+    any_table.predict_for,
     any_table.compare_classifiers_for,
     database.load_football_database,
     database.load_matches,
@@ -130,6 +131,7 @@ JOBS: tuple[Job, ...] = (
     clusters.wine_ward_hierarchy,
     clusters.cluster_wines,
     clusters.compare_wine_clusterings,
+    clusters.wine_cluster_profiles,
     terms.split_songs,
     terms.clean_lyrics,
     terms.lyrics_corpus_stats,

@@ -9,6 +9,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark orders NaN above infinity, so one range excludes both and pushes down to the scan.
+_FINITE = "`{0}` > double('-inf') AND `{0}` < double('inf')"
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
@@ -20,15 +23,14 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
-def is_finite(number: Column) -> Column:
-    """True for ordinary numbers. Spark orders NaN above infinity, so one range excludes both and pushes down."""
-    return (number > float("-inf")) & (number < float("inf"))
+def is_finite(name: str) -> Column:
+    """True where the named column holds an ordinary number."""
+    return F.expr(_FINITE.format(name))
 
 
-def finite_or_null(number: Column) -> Column:
-    """The number as a double, or null if it is NaN or infinite."""
-    number = number.cast("double")
-    return F.when(is_finite(number), number)
+def finite_or_null(name: str) -> Column:
+    """The named column as a double under the same name, or null where it is NaN or infinite."""
+    return F.expr(f"if({_FINITE.format(name)}, double(`{name}`), NULL) AS `{name}`")
 
 
 def indicator(condition: Column) -> Column:

@@ -25,6 +25,8 @@ SVM_LANDMARKS = 256
 HINGE_SMOOTHING = 0.5
 SVM_TOLERANCE = 1e-4
 SVM_MAX_PASSES = 100
+# The margin itself is approximate, so further digits of its calibration are not worth their passes over the rows.
+CALIBRATION_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,11 @@ class Logistic:
     log_odds: LinearModel
 
     @classmethod
-    def fit(cls, examples: Examples, c: float = 1.0, max_iterations: int = 1000) -> Logistic:
+    def fit(cls, examples: Examples, c: float = 1.0, max_iterations: int = 1000, tolerance: float = 1e-10) -> Logistic:
         """Minimise ``c`` times the summed log loss plus ``sum(w^2) / 2``."""
         rows = examples.rows.select("label", array_to_vector(F.array(*examples.features)).alias("features"))
         estimator = LogisticRegression(
-            regParam=1 / (c * examples.n), standardization=False, maxIter=max_iterations, tol=1e-10
+            regParam=1 / (c * examples.n), standardization=False, maxIter=max_iterations, tol=tolerance
         )
         model = estimator.fit(rows.coalesce(training_partitions(examples.n)))
         return cls(examples.features, LinearModel(model.coefficients.toArray().tolist(), model.intercept))
@@ -91,7 +93,8 @@ class KernelSvm:
             margin = basis.then(weights[:-1], weights[-1])
             margins = materialize(rows.select("label", map_vectors("vector", margin, "double").alias("margin")))
 
-        calibration = Logistic.fit(Examples(margins, ["margin"], examples.n, examples.positives))
+        scored = Examples(margins, ["margin"], examples.n, examples.positives)
+        calibration = Logistic.fit(scored, tolerance=CALIBRATION_TOLERANCE)
         if calibration.log_odds.weights[0] < 0:
             base_rate = math.log(examples.positives / (examples.n - examples.positives))
             calibration = Logistic(["margin"], LinearModel([0.0], base_rate))

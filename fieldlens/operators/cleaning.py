@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
@@ -17,13 +17,13 @@ UNKNOWN = "unknown"
 
 def normalize_missing(df: DataFrame) -> DataFrame:
     """Turn empty strings and NaN into null, the only missing value that Spark's aggregates skip."""
-    return df.select([_null_if_missing(field).alias(field.name) for field in df.schema])
+    return df.selectExpr(*map(_null_if_missing, df.schema))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all of ``columns`` are finite numbers, with those columns as doubles."""
-    doubles = df.withColumns({name: F.col(name).cast("double") for name in columns})
-    return doubles.where(all_of(is_finite(F.col(name)) for name in columns))
+    doubles = df.withColumns({name: F.expr(f"double(`{name}`)") for name in columns})
+    return doubles.where(all_of(map(is_finite, columns)))
 
 
 def fit_fill_values(df: DataFrame, without: Sequence[str] = ()) -> dict[str, float | str]:
@@ -37,10 +37,10 @@ def fill_missing(df: DataFrame, fill_values: Mapping[str, float | str]) -> DataF
     return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in fill_values.items()})
 
 
-def _null_if_missing(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
+def _null_if_missing(field: StructField) -> str:
+    name = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
-        return F.nullif(value, F.lit(""))
+        return f"nullif({name}, '') AS {name}"
     if isinstance(field.dataType, DoubleType | FloatType):
-        return F.when(~F.isnan(value), value)
-    return value
+        return f"if(isnan({name}), NULL, {name}) AS {name}"
+    return name

@@ -73,7 +73,7 @@ def _directions(df: DataFrame, dimension: int) -> DataFrame:
     """The vectors scaled to length 1, where a smaller distance means a greater cosine."""
     doubles = df.select("id", F.col("vector").cast("array<double>").alias("vector"))
     measured, length = doubles.withColumn("length", F.sqrt(squared_length("vector"))), F.col("length")
-    is_usable = ((F.size("vector") == dimension) & is_finite(length) & (length > 0)).eqNullSafe(True)
+    is_usable = ((F.size("vector") == dimension) & is_finite("length") & (length > 0)).eqNullSafe(True)
     scaled = F.transform("vector", lambda element: F.try_divide(element, length))
     return measured.select("id", scaled.alias("vector"), is_usable.alias("is_usable"))
 

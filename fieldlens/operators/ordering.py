@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fieldlens.operators.joins import lookup
 from fieldlens.runtime import materialize, task_count
 
+# With this many buckets per wanted row, two of the best rows seldom share one.
+BUCKETS_PER_RANK = 32
+
 
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, led by a ``rank`` from 1. Each task forwards only its own best ``k``."""
@@ -17,6 +20,18 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
+def top_k_distinct(df: DataFrame, score: str, key: str, k: int) -> DataFrame:
+    """:func:`top_k` by falling ``score`` and then ``key``, counting the copies that share a key once.
+
+    A narrow scan first finds the best score in each hash bucket of keys. ``k`` different keys reach the
+    ``k``-th best of those, so only the rows that reach it too are shuffled to drop their copies.
+    """
+    peaks = df.groupBy(F.pmod(F.xxhash64(key), F.lit(BUCKETS_PER_RANK * k))).agg(F.max(score).alias("peak"))
+    best = peaks.dropna().orderBy(F.desc("peak")).limit(k).collect()
+    contenders = df.where(F.col(score) >= best[-1].peak) if len(best) == k else df
+    return top_k(contenders.distinct(), [F.desc_nulls_last(score), key], k)
+
+
 def number_rows(
     df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = (), start: int = 1
 ) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql.types import (
 from fieldlens.functions.values import exact_mean, finite_or_null
 from fieldlens.operators.cleaning import normalize_missing
 from fieldlens.operators.joins import union_all
-from fieldlens.operators.ordering import number_rows
-from fieldlens.operators.quantiles import exact_quantiles
+from fieldlens.operators.ordering import number_rows, running_totals
+from fieldlens.operators.quantiles import quantile_of_runs
 from fieldlens.operators.shaping import name_list, numeric_columns, stack_columns, text_columns
 from fieldlens.runtime import task_count
 
@@ -47,27 +47,53 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def missing_values(df: DataFrame) -> DataFrame:
     """Per column, how many values are null, NaN or empty."""
-
-    def measures(name: str) -> dict[str, Column]:
-        return {"n_rows": F.count("*"), "n_missing": F.count("*") - F.count(name)}
-
-    report = _per_column(normalize_missing(df), df.columns, measures)
-    return report.withColumn("missing_pct", F.try_divide(100 * F.col("n_missing"), F.col("n_rows")))
+    return _per_column(normalize_missing(df), F.count, "n_present").selectExpr(
+        "column_name", "n_rows", "n_rows - n_present AS n_missing", "try_divide(100 * n_missing, n_rows) AS missing_pct"
+    )
 
 
 def numeric_profile(df: DataFrame, shares: Mapping[str, float] = PROFILE_QUANTILES) -> DataFrame:
-    """Per number column, the moments and exact quantiles of its finite values."""
-    columns = numeric_columns(df)
-    values = stack_columns(df, {name: finite_or_null(F.col(name)) for name in columns})
-    quantiles = exact_quantiles(values, "value", shares, ["column_name"])
-    return _per_column(df, columns, _moments).join(quantiles, "column_name", "left")
+    """Per number column, the moments and exact quantiles of its finite values.
+
+    ``df`` is read once, to count the rows of each distinct value. All figures follow from those counts.
+    """
+    columns, value, n = numeric_columns(df), F.col("value"), F.col("n")
+    values = stack_columns(df, {name: F.col(name).cast("double") for name in columns})
+    counts = values.withColumn("value", finite_or_null("value")).groupBy("column_name", "value").agg(
+        F.count("*").alias("n_rows"), F.count(value).alias("n")
+    )
+    runs = running_totals(counts.withColumn("mass", F.zeroifnull(n * value)), ["value"], ["n", "mass"], ["column_name"])
+
+    # A constant column is its own mean; dividing its sum could be off in the last digit.
+    mean = F.when(n == F.col("n_total"), value).when(n > 0, F.col("mass_total") / F.col("n_total"))
+    variance = F.when(F.sum(n) > 1, F.try_divide(F.sum(n * (value - mean) ** 2), F.sum(n) - 1))
+    profile = runs.groupBy("column_name").agg(
+        F.sum(n).alias("n"),
+        F.expr("sum(n_rows - n) / sum(n_rows) AS missing_share"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.max(mean).alias("mean"),
+        variance.alias("variance"),
+        F.sqrt(variance).alias("std_dev"),
+        *(quantile_of_runs("value", share).alias(label) for label, share in shares.items()),
+    )
+    return name_list(df.sparkSession, "column_name", columns).join(profile, "column_name", "left").fillna(0, ["n"])
 
 
 def approximate_numeric_profile(df: DataFrame, shares: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Like :func:`numeric_profile` in one scan and no shuffle of values; quantile ranks are within 0.01%."""
+    """Like :func:`numeric_profile` without a shuffle of values; quantile ranks are within 0.01%."""
     quantiles = F.percentile_approx("value", list(shares.values()), QUANTILE_ACCURACY)
-    measures = _moments("value") | {label: F.get(quantiles, place) for place, label in enumerate(shares)}
-    values = {name: finite_or_null(F.col(name)) for name in numeric_columns(df)}
+    measures = {
+        "n": F.count("value"),
+        "missing_share": F.try_divide(F.count_if(F.isnull("value")), F.count("*")),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean": F.avg("value"),
+        "variance": F.var_samp("value"),
+        "std_dev": F.sqrt(F.var_samp("value")),
+        **{label: F.get(quantiles, place) for place, label in enumerate(shares)},
+    }
+    values = {name: finite_or_null(name) for name in numeric_columns(df)}
     return _sketch_per_column(df, values, measures).fillna(0, ["n"])
 
 
@@ -106,7 +132,7 @@ def measurement_scales(df: DataFrame) -> DataFrame:
             return F.lit("quantitative")
         return F.lit("binary" if isinstance(kind, BooleanType) else "undefined")
 
-    return _per_column(df, df.columns, lambda name: {"scale": scale(name), "n_rows": F.count("*")})
+    return _per_column(df, scale, "scale")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:
@@ -165,19 +191,17 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 def _in_common_type(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     kinds = [df.schema[name].dataType for name in columns]
     if any(isinstance(kind, DoubleType | FloatType) for kind in kinds):
-        return {name: finite_or_null(F.col(name)) for name in columns}
+        return {name: finite_or_null(name) for name in columns}
     scale = max(getattr(kind, "scale", 0) for kind in kinds)
     digits = max(kind.precision - kind.scale if isinstance(kind, DecimalType) else 19 for kind in kinds)
     return {name: F.col(name).cast(DecimalType(min(digits + scale, 38), scale)) for name in columns}
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
-    """One aggregate over the table, turned into a row per column."""
-    rows = [
-        F.struct(F.lit(name).alias("column_name"), *(value.alias(label) for label, value in measures(name).items()))
-        for name in columns
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def _per_column(df: DataFrame, measure: Callable[[str], Column], label: str) -> DataFrame:
+    """One aggregate over the table, turned into a row ``(column_name, label, n_rows)`` per column."""
+    totals = df.agg(F.array(*map(measure, df.columns)).alias("measures"), F.count("*").alias("n_rows"))
+    by_name = F.map_from_arrays(F.lit(df.columns), "measures")
+    return totals.select(F.explode(by_name).alias("column_name", label), "n_rows")
 
 
 def _sketch_per_column(df: DataFrame, values: Mapping[str, Column], measures: Mapping[str, Column]) -> DataFrame:
@@ -188,19 +212,6 @@ def _sketch_per_column(df: DataFrame, values: Mapping[str, Column], measures: Ma
     return name_list(spark, "column_name", values).join(sketched, "column_name", "left")
 
 
-def _moments(name: str) -> dict[str, Column]:
-    value = finite_or_null(F.col(name))
-    return {
-        "n": F.count(value),
-        "missing_share": F.try_divide(F.count("*") - F.count(value), F.count("*")),
-        "min_value": F.min(value),
-        "max_value": F.max(value),
-        "mean": F.avg(value),
-        "variance": F.var_samp(value),
-        "std_dev": F.sqrt(F.var_samp(value)),
-    }
-
-
 def _distinct_estimate(name: str, bits: int) -> Column:
     # Hashing first makes the empty string a value; the sketch would skip it.
     hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))

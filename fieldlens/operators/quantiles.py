@@ -11,21 +11,28 @@ from fieldlens.operators.ordering import running_totals
 from fieldlens.operators.shaping import stack_columns
 
 
-def exact_quantiles(df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
-    """One column per named share: the sorted value at position ``share * (n - 1)``, interpolated linearly."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n"))
-    ranked = running_totals(counts, [value], ["n"], by)
+def exact_quantiles(
+    df: DataFrame, value: str, shares: Mapping[str, float], by: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
+    """One column per named share: the sorted value at position ``share * (n - 1)``, interpolated linearly.
+
+    For rows that are already counted, ``copies`` names the column that says how many each one stands for.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(copies or F.lit(1)).alias("n"))
+    runs = running_totals(counts, [value], ["n"], by)
+    return runs.groupBy(*by).agg(*(quantile_of_runs(value, share).alias(name) for name, share in shares.items()))
+
+
+def quantile_of_runs(value: str, share: float) -> Column:
+    """Aggregate: a quantile of distinct values that come with their count ``n``, ``n_before`` and ``n_total``."""
 
     def value_at(position: Column) -> Column:
-        covers = position.between(F.col("n_before"), F.col("n_before") + F.col("n") - 1)
+        covers = position.between(F.col("n_before"), F.expr("n_before + n - 1"))
         return F.max(F.when(covers, F.col(value).cast("double")))
 
-    def quantile(share: float) -> Column:
-        position = (F.col("n_total") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    return ranked.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in shares.items()))
+    position = F.expr("n_total - 1") * share
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position % 1)
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -21,13 +21,8 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaler:
         """Fit on each column's finite values. A constant column gets deviation 1, and so scales to exactly 0."""
-
-        def parameters(name: str) -> Column:
-            value = finite_or_null(F.col(name))
-            usual, constant = F.array(F.avg(value), F.stddev_pop(value)), F.array(F.min(value), F.lit(1.0))
-            return F.when(F.min(value) < F.max(value), usual).otherwise(constant)
-
-        fitted = df.agg(*(parameters(name).alias(name) for name in columns)).first()
+        parameters = "if(min(`{0}`) < max(`{0}`), array(avg(`{0}`), stddev_pop(`{0}`)), array(min(`{0}`), 1)) AS `{0}`"
+        fitted = df.select(*map(finite_or_null, columns)).selectExpr(*map(parameters.format, columns)).first()
         return cls({name: fitted[name][0] for name in columns}, {name: fitted[name][1] or 1.0 for name in columns})
 
     def z_score(self, name: str, value: Column) -> Column:

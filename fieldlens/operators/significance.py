@@ -21,19 +21,25 @@ _SIDES = ("a", "b")
 
 
 def compare_samples(
-    df: DataFrame, value: str, in_a: Column, series: DataFrame | None = None, alpha: float = ALPHA
+    df: DataFrame,
+    value: str,
+    in_a: Column,
+    series: DataFrame | None = None,
+    alpha: float = ALPHA,
+    copies: str | None = None,
 ) -> DataFrame:
     """Test whether two samples differ: by Welch's t if both pass Shapiro-Wilk, else by Mann-Whitney's U.
 
     A row belongs to sample a where ``in_a`` is true, to b where it is false, and to neither where it is
     null. For several tests at once, ``series`` has a row for each, whose columns pick its rows of ``df``.
+    For rows that are already counted, ``copies`` names the column that says how many each one stands for.
     One ranking of the distinct values serves all three tests.
     """
     shown = series.columns if series is not None else []
     if series is None:
         df, series = df.withColumn("series", F.lit("all")), name_list(df.sparkSession, "series", ["all"])
     by = series.columns
-    runs = _ranked_runs(df, value, in_a, by)
+    runs = _ranked_runs(df, value, in_a, F.col(copies) if copies else F.lit(1), by)
     summary = series.join(_two_sample_sums(runs, by), by, "left").join(_normality(runs, by, alpha), by, "left")
     summary = summary.fillna({"n_a": 0, "n_b": 0, "u": 0.0, "normal_a": False, "normal_b": False})
 
@@ -88,10 +94,10 @@ def pearson_tests(df: DataFrame, features: Sequence[str], target: str, alpha: fl
     return _with_verdict(tested, "significant", alpha)
 
 
-def _ranked_runs(df: DataFrame, value: str, in_a: Column, by: Sequence[str]) -> DataFrame:
+def _ranked_runs(df: DataFrame, value: str, in_a: Column, copies: Column, by: Sequence[str]) -> DataFrame:
     """Per distinct value, each sample's count and sum with their running totals."""
-    rows = df.select(*by, F.col(value).cast("double").alias("value"), in_a.alias("in_a")).dropna()
-    counts = rows.groupBy(*by, "value").agg(F.count_if("in_a").alias("a"), F.count_if(~F.col("in_a")).alias("b"))
+    rows = df.select(*by, F.col(value).cast("double").alias("value"), in_a.alias("in_a"), copies.alias("n")).dropna()
+    counts = rows.groupBy(*by, "value").agg(F.expr("sum(if(in_a, n, 0)) AS a"), F.expr("sum(if(in_a, 0, n)) AS b"))
     masses = {f"mass_{side}": F.col(side) * F.col("value") for side in _SIDES}
     return running_totals(counts.withColumns(masses), ["value"], [*_SIDES, *masses], by)
 

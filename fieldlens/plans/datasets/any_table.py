@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.models.comparison import compare_classifiers, compare_table_regressors
+from fieldlens.models.comparison import compare_classifiers, compare_table_regressors, predict_with_best
 from fieldlens.operators.cleaning import complete_rows, normalize_missing
 from fieldlens.operators.encoding import apply_codes, fit_codes
 from fieldlens.operators.profiling import numeric_profile
@@ -43,6 +43,11 @@ def compare_regressors_for(
     return compare_table_regressors(_keyed(spark, data_dir, table, key), key, target, Store.open(spark, out_dir))
 
 
+def predict_for(spark: SparkSession, data_dir: str, table: str, model_dir: str, key: str = "line_no") -> DataFrame:
+    """Score a table with the best regressor of an earlier comparison, whose ``out_dir`` is ``model_dir``."""
+    return predict_with_best(_keyed(spark, data_dir, table, key), key, Store(spark, model_dir))
+
+
 def compare_classifiers_for(
     spark: SparkSession, data_dir: str, table: str, target: str, key: str = "line_no", out_dir: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlens.functions.parsing import parse_int
 from fieldlens.functions.values import exact_mean
 from fieldlens.operators.joins import first_per_key, lookup
-from fieldlens.operators.ordering import top_k
+from fieldlens.operators.ordering import top_k, top_k_distinct
 from fieldlens.plans.football.views import (
     DEFAULT_LIMIT,
     FEATURED_PLAYER,
@@ -133,7 +133,5 @@ def multi_team_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_
 
 def top_scoring_matches(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Rank matches by their total goals."""
-    matches = distinct_matches(spark, data_dir, "season", "home_team", "away_team", *SCORES)
-    return top_k(
-        matches.select("*", total_goals()), [F.desc_nulls_last("total_goals"), "match_id"], checked_limit(limit)
-    )
+    matches = all_rows(spark, data_dir, "cup_matches").select("match_id", "season", "home_team", "away_team", *SCORES)
+    return top_k_distinct(matches.select("*", total_goals()), "total_goals", "match_id", checked_limit(limit))

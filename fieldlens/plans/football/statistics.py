@@ -9,7 +9,7 @@ from fieldlens.operators.correlation import correlation_matrix, target_correlati
 from fieldlens.operators.encoding import apply_codes, attach_group_means, fit_codes
 from fieldlens.operators.metrics import regression_metrics
 from fieldlens.operators.profiling import numeric_profile
-from fieldlens.operators.quantiles import medians
+from fieldlens.operators.quantiles import exact_quantiles
 from fieldlens.operators.shaping import name_list, numeric_columns, stack_columns
 from fieldlens.operators.significance import compare_samples
 from fieldlens.plans.football.views import CATEGORIES, SCORES, all_rows, distinct_matches, goal_difference, total_goals
@@ -44,9 +44,10 @@ def home_away_goal_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_goal_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether matches with above-median attendance see a different number of goals than the rest."""
-    matches = materialize(distinct_matches(spark, data_dir, *SCORES, "attendance").select("attendance", total_goals()))
-    median = F.lit(medians(matches, ["attendance"])["attendance"]).cast("double")
-    test = compare_samples(matches, "total_goals", F.col("attendance") > median)
+    matches = distinct_matches(spark, data_dir, *SCORES, "attendance")
+    counted = materialize(matches.groupBy("attendance", total_goals()).count())
+    median = F.lit(exact_quantiles(counted, "attendance", {"median": 0.5}, copies="count").first()[0]).cast("double")
+    test = compare_samples(counted, "total_goals", F.col("attendance") > median, copies="count")
     return test.select(median.alias("median_attendance"), "*")
 
 

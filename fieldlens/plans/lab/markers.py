@@ -7,10 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.functions.values import indicator
-from fieldlens.operators.metrics import classification_metrics, rank_scores, roc_auc, roc_curve
+from fieldlens.operators.metrics import median_cut_metrics, rank_scores, roc_curve
 from fieldlens.operators.normality import RELIABLE_SIZES, shapiro_wilk
-from fieldlens.operators.quantiles import exact_quantiles
 from fieldlens.operators.shaping import name_list
 from fieldlens.operators.significance import compare_samples
 from fieldlens.plans.lab.samples import DIAGNOSES, MEASURES, diagnosed_readings
@@ -33,14 +31,13 @@ def lab_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marker_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each measure as a classifier that calls a sample positive above the measure's median."""
-    rows = diagnosed_readings(spark, data_dir)
-    # One row per measure.
-    thresholds = F.broadcast(exact_quantiles(rows, "value", {"threshold": 0.5}, ["measure"]))
-    called = rows.join(thresholds, "measure").withColumn("predicted", indicator(F.col("value") > F.col("threshold")))
-    areas = roc_auc(rank_scores(rows, "target", "value", ["measure"]), ["measure"])
-    return classification_metrics(called, "target", "predicted", ["measure", "threshold"]).join(areas, "measure")
+    return median_cut_metrics(_ranked_readings(spark, data_dir), ["measure"])
 
 
 def marker_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC curve of each measure, with a point for every distinct value."""
-    return roc_curve(rank_scores(diagnosed_readings(spark, data_dir), "target", "value", ["measure"]), ["measure"])
+    return roc_curve(_ranked_readings(spark, data_dir), ["measure"])
+
+
+def _ranked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rank_scores(diagnosed_readings(spark, data_dir), "target", "value", ["measure"])

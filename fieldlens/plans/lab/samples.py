@@ -17,7 +17,7 @@ DIAGNOSES = (0, 1)
 def readings(samples: DataFrame) -> DataFrame:
     """One row ``(sample_id, target, measure, value)`` per sample and measure; the value is null unless finite."""
     return stack_columns(
-        samples, {name: finite_or_null(F.col(name)) for name in MEASURES}, ["sample_id", "target"], "measure"
+        samples, {name: finite_or_null(name) for name in MEASURES}, ["sample_id", "target"], "measure"
     )
 
 

@@ -80,7 +80,7 @@ def cluster_wines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if not points.n_rows:
         return small_frame(spark, [], "wine_id bigint, quality int, kmeans_cluster int, hierarchical_cluster int")
     kmeans, tree = _fit_both(points, k)
-    labelled = materialize(_label(spread(wines.vectors(), "id"), kmeans, tree).drop("id", "vector"))
+    labelled = _labelled_wines(wines, kmeans, tree)
     exported = labelled.withColumnsRenamed({method: f"{method}_cluster" for method in METHODS})
     outputs = [
         partial(store.write_csv, "clustered_wines", exported),
@@ -101,6 +101,15 @@ def compare_wine_clusterings(spark: SparkSession, data_dir: str, k: int = 3) ->
     return _quality(points, *_fit_both(points, k))
 
 
+def wine_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Describe each k-means and Ward cluster by its size, share, mean grade and centre in original units."""
+    wines = Wines.read(spark, data_dir)
+    points = Points.of(wines.vectors())
+    if not points.n_rows:
+        return _profiles(wines.rows.withColumns(dict.fromkeys(METHODS, F.lit(0))), wines)
+    return _profiles(_labelled_wines(wines, *_fit_both(points, k)), wines)
+
+
 def _fit_both(points: Points, k: int) -> tuple[KMeans, WardTree]:
     micro = MicroClusters.of(points)
     k = min(k, len(micro.sizes))
@@ -112,6 +121,10 @@ def _label(vectors: DataFrame, kmeans: KMeans, tree: WardTree) -> DataFrame:
     return vectors.withColumns({"kmeans": kmeans.label("vector"), "hierarchical": cut})
 
 
+def _labelled_wines(wines: Wines, kmeans: KMeans, tree: WardTree) -> DataFrame:
+    return materialize(_label(spread(wines.vectors(), "id"), kmeans, tree).drop("id", "vector"))
+
+
 def _labelings(labelled: DataFrame, columns: Sequence[str]) -> Labelings:
     stacked = stack_columns(labelled, {name: F.col(name) for name in columns}, ["id", "vector", "weight"], "labeling")
     return Labelings.of(stacked.withColumnRenamed("value", "cluster"), len(MEASURES))

@@ -18,7 +18,8 @@ from pyspark.sql.types import StructType
 
 SEED = 42
 MAX_PARALLEL_ACTIONS = 12
-TRAINING_ROWS_PER_PARTITION = 100_000
+MIN_TRAINING_ROWS, MAX_TRAINING_ROWS = 100_000, 4_000_000
+TRAINING_WIDTH = 512
 
 T = TypeVar("T")
 
@@ -62,8 +63,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def training_partitions(n_rows: int) -> int:
-    """Partitions for an MLlib fit. Each one sends its statistics in every iteration, so they should be full."""
-    return max(math.ceil(n_rows / TRAINING_ROWS_PER_PARTITION), 2)
+    """Partitions for an MLlib fit.
+
+    Each one sends all its statistics in every iteration, and those of a deep forest outweigh a small partition's
+    rows. So beyond ``TRAINING_WIDTH`` partitions, they are filled up before any more are added.
+    """
+    narrow = min(math.ceil(n_rows / MIN_TRAINING_ROWS), TRAINING_WIDTH)
+    return max(narrow, math.ceil(n_rows / MAX_TRAINING_ROWS), 2)
 
 
 def spread(scan: DataFrame, *keys: Column | str) -> DataFrame:
