@@ -74,7 +74,8 @@ def _directions(df: DataFrame, dimension: int) -> DataFrame:
     doubles = df.select("id", F.col("vector").cast("array<double>").alias("vector"))
     measured, length = doubles.withColumn("length", F.sqrt(squared_length("vector"))), F.col("length")
     is_usable = ((F.size("vector") == dimension) & is_finite("length") & (length > 0)).eqNullSafe(True)
-    scaled = F.transform("vector", lambda element: F.try_divide(element, length))
+    # Named inside a lambda, the length would be inlined there and computed again for every element.
+    scaled = F.zip_with("vector", F.array_repeat(length, dimension), F.try_divide)
     return measured.select("id", scaled.alias("vector"), is_usable.alias("is_usable"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    LongType,
     NumericType,
     StringType,
     TimestampNTZType,
@@ -166,10 +167,12 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     ranges = values.groupBy("column_name").agg(F.min(value).alias("low"), F.max(value).alias("high"))
     ranges = ranges.withColumn("n_bins", F.when(low < high, wanted).otherwise(1))
 
+    position = (value - low).cast("double") * n_bins / (high - low).cast("double")
+    full_bins = F.floor(position)
     if isinstance(values.schema["value"].dataType, DecimalType):
-        full_bins = F.expr("((value - low) * n_bins) div (high - low)")
-    else:
-        full_bins = F.floor((value - low) * n_bins / (high - low))
+        # Decimal division is slow, so it only settles the values that lie on or right beside an edge.
+        exact = F.expr("((value - low) * n_bins) div (high - low)")
+        full_bins = F.when(F.abs(position - F.rint(position)) < 1e-6, exact).otherwise(full_bins)
     bin_no = F.when(value < high, F.least(full_bins + 1, n_bins)).otherwise(n_bins).cast("int")
     # One row per column, whatever the size of the table.
     counts = values.join(F.broadcast(ranges), "column_name").groupBy("column_name", bin_no.alias("bin")).count()
@@ -193,8 +196,14 @@ def _in_common_type(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     if any(isinstance(kind, DoubleType | FloatType) for kind in kinds):
         return {name: finite_or_null(name) for name in columns}
     scale = max(getattr(kind, "scale", 0) for kind in kinds)
-    digits = max(kind.precision - kind.scale if isinstance(kind, DecimalType) else 19 for kind in kinds)
-    return {name: F.col(name).cast(DecimalType(min(digits + scale, 38), scale)) for name in columns}
+    precision = min(max(map(_whole_digits, kinds)) + scale, 38)
+    return {name: F.col(name).cast(DecimalType(precision, scale)) for name in columns}
+
+
+def _whole_digits(kind: NumericType) -> int:
+    if isinstance(kind, DecimalType):
+        return kind.precision - kind.scale
+    return 19 if isinstance(kind, LongType) else 10
 
 
 def _per_column(df: DataFrame, measure: Callable[[str], Column], label: str) -> DataFrame:

@@ -41,11 +41,17 @@ def top_scorers(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIMIT)
     """Rank the players of listed teams by their goals."""
     goals = all_rows(spark, data_dir, "goals").select("goal_id", "pid").distinct()
     tallies = goals.groupBy(F.col("pid").alias("player_id")).agg(F.count("*").alias("total_goals"))
-    details = ["player_id", "first_name", "last_name", "team_name", "nationality"]
-    rows = flag_listed_team(all_rows(spark, data_dir, "players"), data_dir).withColumnRenamed("team", "team_name")
-    players = first_per_key(rows.select("line_no", "team_is_listed", *details), ["player_id"], "line_no")
-    scorers = players.where("team_is_listed").select(details).join(tallies, "player_id")
-    return top_k(scorers, [F.desc("total_goals"), "player_id"], checked_limit(limit))
+    rows = all_rows(spark, data_dir, "players")
+    players = flag_listed_team(rows, data_dir).groupBy("player_id").agg(
+        F.min("line_no").alias("line_no"), F.expr("min(line_no) FILTER (WHERE team_is_listed) AS first_listed")
+    )
+    scorers = players.where("line_no = first_listed").join(tallies, "player_id")
+    leaders = top_k(scorers, [F.desc("total_goals"), "player_id"], checked_limit(limit)).drop("player_id")
+
+    # Names are fetched for the leaders only, which keeps them out of every shuffle.
+    return rows.join(F.broadcast(leaders), "line_no").selectExpr(
+        "rank", "player_id", "first_name", "last_name", "team AS team_name", "nationality", "total_goals"
+    )
 
 
 def player_profile(

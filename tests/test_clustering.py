@@ -69,6 +69,15 @@ def test_both_clusterings_and_their_exports(spark, medium_dir, z, store):
     for quality in (store.read("quality"), clusters.compare_wine_clusterings(spark, medium_dir)):
         assert dict(rows_of(quality, "method", "silhouette")) == pytest.approx(expected, abs=0.005)
 
+    profiles = clusters.wine_cluster_profiles(spark, medium_dir).collect()
+    assert len(profiles) == 2 * 3 * len(MEASURES)
+    for row in profiles:
+        inside = labels[f"{row.method}_cluster"] == row.cluster
+        centre = z[inside, MEASURES.index(row.measure)].mean()
+        assert (row.n, row.group_share, row.mean_quality, row.centre_z) == pytest.approx(
+            (inside.sum(), inside.mean(), labels.quality[inside].mean(), centre)
+        )
+
 
 def test_three_different_wines_among_many_copies(spark, tmp_path):
     wines = [{"wine_id": number, **dict.fromkeys(MEASURES, 1.0), "ph": float(number % 3) ** 2} for number in range(30)]

@@ -143,3 +143,31 @@ def test_a_database_round_trip_changes_no_value_and_can_be_repeated(spark, awkwa
         assert_same_rows(
             returned, answers.where("salary > 0 AND age > 0 AND experience_years >= 0").select(returned.columns)
         )
+
+
+@pytest.mark.parametrize("doubled_writes", [1, 99])
+def test_rows_that_a_retried_task_inserted_twice_are_noticed(spark, doubled_writes):
+    class DoublingDatabase:
+        """Counts what it is sent, and commits its first appends twice."""
+
+        n_rows = n_appends = 0
+
+        def write(self, df, table, mode):
+            if mode == "overwrite":
+                self.n_rows = df.count()
+            else:
+                self.n_appends += 1
+                self.n_rows += df.count() * (2 if self.n_appends <= doubled_writes else 1)
+
+        def count(self, spark, table):
+            return self.n_rows
+
+        def read(self, spark, query, split_by):
+            return spark.range(self.n_rows)
+
+    deliveries = [spark.range(3), spark.range(4)]
+    if doubled_writes == 1:
+        assert publish_to_database(deliveries, DoublingDatabase()).count() == 7
+    else:
+        with pytest.raises(RuntimeError, match="11 rows are stored, but 7 were sent"):
+            publish_to_database(deliveries, DoublingDatabase())

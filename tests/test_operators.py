@@ -9,11 +9,11 @@ from fieldlens.operators import splitting, vectors
 from fieldlens.operators.features import Preparation
 from fieldlens.operators.joins import lookup
 from fieldlens.operators.metrics import improvement_pct
-from fieldlens.operators.ordering import number_rows, running_totals
+from fieldlens.operators.ordering import number_rows, running_totals, top_k_distinct
 from fieldlens.operators.profiling import histograms, measurement_scales
 from fieldlens.operators.quantiles import exact_quantiles, medians
 from fieldlens.operators.splitting import apportion, train_test_split
-from fieldlens.runtime import collect_bounded, materialize, shared_folder, small_frame
+from fieldlens.runtime import collect_bounded, materialize, shared_folder, small_frame, training_partitions
 from fieldlens.sources.store import Store
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings
 
@@ -49,6 +49,19 @@ def test_the_broadcast_check_measures_when_statistics_are_too_high(spark):
         assert "BroadcastHashJoin" not in plan_of(lookup(rows, narrow.withColumn("text", F.lit("x" * 5000)), "id"))
 
 
+@pytest.mark.parametrize("n_scored", [0, 3, 400])
+def test_copies_take_one_place_in_a_ranking(spark, at_scale, n_scored):
+    scores = {key: key % 53 if key < n_scored else None for key in range(500)}
+    best = sorted(scores, key=lambda key: (scores[key] is None, -(scores[key] or 0), key))[:10]
+    rows = small_frame(spark, [*scores.items(), *[(best[0], scores[best[0]])] * 250], "key int, score int")
+    expected = [(rank, key, scores[key]) for rank, key in enumerate(best, 1)]
+    assert rows_of(top_k_distinct(rows, "score", "key", 10)) == expected
+
+
+def test_training_partitions_fill_up_but_stay_bounded():
+    assert [training_partitions(n) for n in (0, 10**6, 10**9, 10**11)] == [2, 10, 512, 25_000]
+
+
 def test_row_numbers_continue_across_slices_and_restart_per_group(spark, at_scale):
     rows = spark.range(3000).repartition(5).withColumn("group", F.when(F.col("id") % 10 > 0, "large"))
     numbered = number_rows(rows, [F.desc("id")], "place", by=["group"])

@@ -64,3 +64,9 @@ def test_model_comparisons(spark, cars_dir):
     assert len(regressors) == 5 and regressors.r2.min() > 0.85
     classifiers = any_table.compare_classifiers_for(spark, cars_dir, "cars", "thirsty", key="id").toPandas()
     assert len(classifiers) == 3 and classifiers.accuracy.min() > 0.9
+
+
+def test_the_stored_winner_scores_a_table(spark, cars, cars_dir, store):
+    any_table.compare_regressors_for(spark, cars_dir, "cars", "value", out_dir=store.root)
+    scored = any_table.predict_for(spark, cars_dir, "cars", store.root).toPandas().sort_values("line_no")
+    assert np.abs(scored.predicted.to_numpy() - cars.Value).mean() < 0.3

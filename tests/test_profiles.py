@@ -1,9 +1,11 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldlens.operators.profiling import QUARTILES, approximate_text_profile
+from fieldlens.operators.profiling import PROFILE_QUANTILES, QUARTILES, approximate_text_profile, numeric_profile
 from fieldlens.plans.datasets.profiles import approximate_distinct_counts
 from fieldlens.plans.wines.grades import approximate_wine_summary
+from fieldlens.runtime import small_frame
 from tests.brute_force import complete
 from tests.support import read_pandas, rows_of
 
@@ -36,3 +38,22 @@ def test_approximate_quartiles_have_nearly_the_right_rank(spark, medium_dir):
         )
         for name, share in QUARTILES.items():
             assert (x < row[name]).mean() - 0.001 <= share <= (x <= row[name]).mean() + 0.001
+
+
+def test_the_exact_profile_of_odd_columns(spark, at_scale):
+    finite = np.concatenate([np.random.default_rng(3).normal(1e6, 1, 400).round(2), np.full(200, 1e6)])
+    values = [*finite, None, np.nan, np.inf, -np.inf]
+    rows = [(value, 0.1, None, None if place else 7) for place, value in enumerate(values)]
+    table = small_frame(spark, rows, "tied double, constant double, empty int, single int")
+    profile = {row.column_name: row for row in numeric_profile(table).collect()}
+
+    def figures(column, *names):
+        return [profile[column][name] for name in names]
+
+    moments = ("n", "missing_share", "mean", "variance")
+    assert figures("tied", *moments) == pytest.approx([600, 4 / 604, finite.mean(), finite.var(ddof=1)], rel=1e-9)
+    expected = np.quantile(finite, list(PROFILE_QUANTILES.values()))
+    assert figures("tied", *PROFILE_QUANTILES) == pytest.approx(expected, rel=1e-12)
+    assert figures("constant", *moments, "median") == [604, 0.0, 0.1, 0.0, 0.1]
+    assert figures("empty", *moments, "median") == [0, 1.0, None, None, None]
+    assert figures("single", *moments, "median") == [1, 603 / 604, 7.0, None, 7.0]
