@@ -167,11 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             if parameter.annotation in _OPTION_KINDS:
-                required = parameter.default is parameter.empty
-                usage = {"required": True} if required else {
-                    "default": parameter.default,
-                    "help": "default: %(default)s",
-                }
+                optional = {"default": parameter.default, "help": "default: %(default)s"}
+                usage = {"required": True} if parameter.default is parameter.empty else optional
                 command.add_argument(f"--{name.replace('_', '-')}", **_OPTION_KINDS[parameter.annotation], **usage)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--save-format", choices=("parquet", "csv", "json"), default="parquet")

@@ -16,6 +16,8 @@ from fieldlens.runtime import SEED, materialize, task_count
 MAX_HOT_KEYS = 1000
 # Hot keys are spotted in this share of the rows. That only decides where rows are joined, never which.
 HOT_KEY_SAMPLE = 0.01
+# A key is left unsalted if its rows come to less than this share of an average task.
+HOT_KEY_LOAD = 0.25
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -68,11 +70,10 @@ def lookup_all(rows: DataFrame, tables: Sequence[LookupTable], how: str = "left"
     hashes = [F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in table.keys)) for table in large]
     hot = _hot_hashes(rows, hashes) if large else []
     for table, key_hash in zip(large, hashes, strict=True):
-        salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
-        # The input partition is the salt: it separates identical rows, and a retried task repeats it.
-        salted = joined.withColumn("_salt", F.spark_partition_id() % salts)
-        copied = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = salted.join(copied, [*table.keys, "_salt"], how).drop("_salt")
+        if hot:
+            joined = _salted_join(joined, table, key_hash.isin(hot), how)
+        else:
+            joined = joined.join(table.rows, table.keys, how)
     return joined
 
 
@@ -87,10 +88,20 @@ def latest_values(df: DataFrame, key: str, value: str, order: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(value, order).alias(value))
 
 
+def _salted_join(rows: DataFrame, table: LookupTable, is_hot: Column, how: str) -> DataFrame:
+    salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
+    # The input partition is the salt: it separates identical rows, and a retried task repeats it.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*table.keys, "_salt"], how).drop("_salt")
+
+
 def _hot_hashes(rows: DataFrame, hashes: Sequence[Column]) -> list[int]:
     counts = rows.sample(HOT_KEY_SAMPLE, SEED).select(F.explode(F.array(*hashes)).alias("key")).groupBy("key").count()
-    frequent = counts.where("count >= 10").orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(hashes))
-    return [row.key for row in frequent.collect()]
+    frequent = dict(counts.where("count >= 10").orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(hashes)).collect())
+    # Only the frequent keys are added up, which errs on the side of salting.
+    task_rows = sum(frequent.values()) / len(hashes) / task_count(rows.sparkSession)
+    return [key for key, count in frequent.items() if count >= HOT_KEY_LOAD * task_rows]
 
 
 def _value_bytes(field: StructField) -> Column:

@@ -135,9 +135,8 @@ def test_salary_files_are_named_by_position(spark, tmp_path):
 
 def test_a_database_round_trip_changes_no_value_and_can_be_repeated(spark, awkward_dir, tmp_path):
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database, answers = Database("jdbc:derby:memory:round_trip;create=true"), read_table(
-        spark, awkward_dir, "developers"
-    )
+    database = Database("jdbc:derby:memory:round_trip;create=true")
+    answers = read_table(spark, awkward_dir, "developers")
     for _ in range(2):
         returned = publish_to_database([answers.where("row_no < 5"), answers.where("row_no >= 5")], database)
         assert_same_rows(

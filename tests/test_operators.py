@@ -42,6 +42,11 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, skewed, at_scale):
     assert largest_partition_share(lookup(skewed, table, "key")) < 0.3
 
 
+def test_a_lookup_leaves_evenly_frequent_keys_unsalted(spark, at_scale):
+    rows = spark.range(400_000).selectExpr("id % 200 AS key")
+    assert "_salt" not in plan_of(lookup(rows, spark.range(200).toDF("key"), "key"))
+
+
 def test_the_broadcast_check_measures_when_statistics_are_too_high(spark):
     rows, narrow = spark.range(100_000), spark.range(100_000).where("id % 10000 = 0")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 10_000}):
