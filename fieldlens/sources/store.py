@@ -36,10 +36,10 @@ class Store:
         """
         store = cls(spark, str(out_dir or f"{shared_folder(spark)}/fieldlens-{uuid.uuid4().hex}").rstrip("/"))
         if not store.exists(_MARKER):
-            files, root = store._locate(".")
+            files, root = store.locate(".")
             if files.exists(root) and len(files.listStatus(root)):
                 raise FileExistsError(f"{store.root} holds other files; name a new or empty folder for the output")
-            files.createNewFile(store._locate(_MARKER)[1])
+            files.createNewFile(store.locate(_MARKER)[1])
             log.info("outputs go to %s", store.root)
         return store
 
@@ -53,7 +53,7 @@ class Store:
 
     def exists(self, name: str) -> bool:
         """Whether anything lies at ``name``, finished or not."""
-        files, path = self._locate(name)
+        files, path = self.locate(name)
         return files.exists(path)
 
     def has(self, name: str) -> bool:
@@ -93,7 +93,7 @@ class Store:
         """The document stored by :meth:`write_parameters`."""
         return json.loads(self.spark.read.text(self.path(name)).first().value)
 
-    def _locate(self, name: str) -> tuple[Any, Any]:
+    def locate(self, name: str) -> tuple[Any, Any]:
         """Hadoop's file system and path for ``name``."""
         context = self.spark.sparkContext
         path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
