@@ -38,7 +38,8 @@ _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señ
 
 # Endings that show a surname's gender or case. They stay in the text, and the stem before them names the family.
 _GENDERED_ENDING = regex.compile(
-    r"(?<=..)(?:(?:[оеё]в|[иы]н)(?:а|у|е|ым|ой)?|[сц]к(?:ий|ая|ого|ой|ому|ую|им)|[oe]va?|[sc]k[ia]|ová|ος|ης|ας|ου)$",
+    r"(?<=..)(?:(?:[оеё]в|[иы]н)(?:а|у|е|ым|ой)?|[сц]к(?:ий|ая|ого|ой|ому|ую|им)"
+    r"|[oe]va?|[sc]k[ia]|ová|[οόηήαά]ς|ο[υύ])$",
     regex.IGNORECASE,
 )
 
