@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.functions.values import indicator
-from fieldlens.operators.neighbors import nearest_neighbors
+from fieldlens.operators.neighbors import EUCLIDEAN, Metric, nearest_neighbors
+from fieldlens.operators.scaling import Scaler
 
 NEIGHBORS = 5
 
 
-def knn_regress(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = NEIGHBORS) -> DataFrame:
-    """Per query ``id``: ``predicted``, the mean ``label`` of its ``k`` nearest rows, and ``farthest_distance``."""
-    vector = F.array(*features).alias("vector")
-    nearest = nearest_neighbors(queries.select("id", vector), train.select("id", vector, "label"), k)
+def knn_regress(
+    train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = NEIGHBORS, scaler: Scaler | None = None
+) -> DataFrame:
+    """Per query ``id``: ``predicted``, the mean ``label`` of its ``k`` nearest rows, and ``farthest_distance``.
+
+    Given a ``scaler``, the features are in their own units, and rows that are equally far in those tie exactly.
+    """
+    vectors, metric = [F.array(*features).alias("vector")], EUCLIDEAN
+    if scaler:
+        z_scores = F.array(*(scaler.z_score(name, F.col(name)) for name in features))
+        vectors = [z_scores.alias("vector"), F.array(*features).cast("array<double>").alias("raw")]
+        metric = Metric([scaler.deviations[name] for name in features])
+    nearest = nearest_neighbors(queries.select("id", *vectors), train.select("id", *vectors, "label"), k, metric=metric)
     return nearest.groupBy("id").agg(F.avg("label").alias("predicted"), F.max("distance").alias("farthest_distance"))
 
 
-def knn_classify(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = NEIGHBORS) -> DataFrame:
+def knn_classify(
+    train: DataFrame, queries: DataFrame, features: Sequence[str], k: int = NEIGHBORS, scaler: Scaler | None = None
+) -> DataFrame:
     """Per query ``id``: ``probability``, the share of its neighbours with ``label`` 1, and the majority's class."""
     share = F.col("predicted")
-    votes = knn_regress(train, queries, features, k)
+    votes = knn_regress(train, queries, features, k, scaler)
     return votes.select("id", share.alias("probability"), indicator(share > 0.5).alias("predicted"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from fieldlens.operators.joins import LookupTable, lookup_all
-from fieldlens.operators.vectors import as_arrow, as_matrix, draw_vectors, in_chunks, uniform_draw
+from fieldlens.operators.vectors import as_matrix, draw_vectors, in_chunks, squared_distances, uniform_draw
 from fieldlens.runtime import materialize, task_count
 
 MIN_CELLS = 8
@@ -27,6 +27,7 @@ SAMPLE_PER_CELL = 32
 # No sample holds more numbers than this, which bounds the depth of a level.
 MAX_SAMPLE_NUMBERS = 1 << 23
 MAX_INNER_DEPTH = 10
+CENTRE_PASSES = 4
 
 _ROUTED_AT_ONCE = 1024
 
@@ -58,6 +59,11 @@ class Splits:
             boxes[2 * split + 1] = inside[above], np.where(is_axis, cut, lows), highs
         return cls(rotation, table)
 
+    @property
+    def count(self) -> int:
+        """The number of boxes."""
+        return len(self.table)
+
     def boxes_within(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ``(row, box)`` for which the box holds the row's vector or is nearer to it than its ``reach``."""
         # Added in a fixed order, unlike a matrix product, so a retried task puts every row in the same box.
@@ -75,35 +81,76 @@ class Splits:
         return rows, split - len(self.table)
 
 
+@dataclass(frozen=True)
+class Cones:
+    """For unit vectors: the directions that are closer in angle to one of the ``centres`` than to any other.
+
+    A box is bounded along a few axes only, which rules out nothing in many dimensions. A cone is bounded towards every
+    other centre, so a cluster of vectors is ruled out as a whole.
+    """
+
+    centres: np.ndarray
+
+    @classmethod
+    def from_sample(cls, sample: np.ndarray, depth: int) -> Cones:
+        """At most ``2 ** depth`` cones, by a few passes of spherical k-means over a sample."""
+        centres = sample[:: math.ceil(len(sample) / (1 << depth))]
+        for _ in range(CENTRE_PASSES if depth else 0):
+            homes = np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in in_chunks(sample)])
+            sums = np.column_stack([np.bincount(homes, column) for column in sample.T])
+            lengths = np.linalg.norm(sums, axis=1)
+            centres = sums[lengths > 0] / lengths[lengths > 0, None] if lengths.any() else centres
+        return cls(centres)
+
+    @property
+    def count(self) -> int:
+        """The number of cones."""
+        return len(self.centres)
+
+    def boxes_within(self, vectors: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ``(row, cone)`` for which the cone holds the row's vector or may be nearer to it than its ``reach``."""
+        cosines = vectors @ self.centres.T
+        shortfall = np.maximum(cosines.max(axis=1, keepdims=True) - cosines - 1e-12, 0)
+        # The first of the centres that only rounding tells apart is the home, so a retried task chooses the same.
+        homes = (shortfall == 0).argmax(axis=1)
+        # A cone lies beyond the plane that halves the angle between its centre and that of the home.
+        is_near = shortfall < reach[:, None] * np.sqrt(squared_distances(self.centres[homes], self.centres) + 1e-12)
+        is_near[np.arange(len(vectors)), homes] = True
+        return np.nonzero(is_near)
+
+
+Shape = type[Splits] | type[Cones]
+
+
 @dataclass(frozen=True)
 class Cells:
     """The ``top`` splits, and per further level its depth and a table with the splits of each cell so far."""
 
-    top: Splits
+    top: Splits | Cones
     inner_levels: Sequence[tuple[int, DataFrame]] = ()
 
     @classmethod
-    def fit(cls, df: DataFrame, n_rows: int, dimension: int, cell_rows: int, seed: int) -> Cells:
+    def fit(cls, df: DataFrame, n_rows: int, dimension: int, cell_rows: int, seed: int, shape: Shape = Splits) -> Cells:
         """Cells of at most about ``cell_rows`` for ``n_rows`` rows ``(id, vector)`` without large groups of copies."""
         needed = math.ceil(math.log2(math.ceil(n_rows / cell_rows)))
         affordable = int(math.log2(MAX_SAMPLE_NUMBERS / (SAMPLE_PER_CELL * dimension)))
-        reached = min(needed, affordable)
+        reached = min(needed, affordable, needed if shape is Splits else MAX_INNER_DEPTH)
         sample = draw_vectors(df, n_rows, SAMPLE_PER_CELL << reached, seed) if reached else np.zeros((1, dimension))
-        cells = cls(Splits.from_sample(sample, reached))
+        cells = cls(shape.from_sample(sample, reached))
         while reached < needed:
             depth = min(needed - reached, affordable, MAX_INNER_DEPTH)
             reached += depth
             drawn = df.where(uniform_draw("id", seed) < (SAMPLE_PER_CELL << reached) / n_rows).select("id", "vector")
             by_cell = cells.place(drawn).groupBy("cell")
-            schema = "cell bigint, rotation array<array<double>>, splits array<array<double>>"
-            level = materialize(by_cell.applyInArrow(_cell_cutter(depth), schema))
+            schema = "cell bigint, matrices array<array<array<double>>>"
+            level = materialize(by_cell.applyInArrow(_cell_cutter(shape, depth), schema))
             cells = cls(cells.top, [*cells.inner_levels, (depth, level)])
         return cells
 
     @property
     def is_single(self) -> bool:
         """Whether all of space is one cell."""
-        return len(self.top.table) == 1
+        return self.top.count == 1
 
     def place(self, df: DataFrame) -> DataFrame:
         """Add the ``cell`` that each ``vector`` lies in."""
@@ -114,11 +161,13 @@ class Cells:
         schema = StructType(list(df.schema)).add("cells", ArrayType(LongType())).toNullable()
 
         def one_per_cell(routed: DataFrame) -> DataFrame:
-            return routed.select(*df.columns, F.explode("cells").alias("cell"))
+            # Visits are read several times. Stored before the explode, they are routed once and take little room.
+            return materialize(routed).select(*df.columns, F.explode("cells").alias("cell"))
 
         visits = one_per_cell(df.mapInArrow(partial(_route_batches, self.top), schema))
         for depth, level in self.inner_levels:
-            visits = one_per_cell(join_cells(visits, level, partial(_route_inside, depth), schema, _ROUTED_AT_ONCE))
+            route = partial(_route_inside, type(self.top), depth)
+            visits = one_per_cell(join_cells(visits, level, route, schema, _ROUTED_AT_ONCE))
         return visits.drop("reach")
 
 
@@ -154,31 +203,30 @@ def join_cells(
     return paired.applyInArrow(lambda a, b: combine(a, b).select(result.names).cast(result), schema)
 
 
-def _cell_cutter(depth: int) -> Callable[[pa.Table], pa.Table]:
+def _cell_cutter(shape: Shape, depth: int) -> Callable[[pa.Table], pa.Table]:
     def cut(sample: pa.Table) -> pa.Table:
-        splits = Splits.from_sample(as_matrix(sample.sort_by("id")["vector"]), depth)
-        arrays = {"rotation": as_arrow(splits.rotation[None]), "splits": as_arrow(splits.table[None])}
-        return pa.table({"cell": sample["cell"][:1], **arrays})
+        splits = shape.from_sample(as_matrix(sample.sort_by("id")["vector"]), depth)
+        return pa.table({"cell": sample["cell"][:1], "matrices": [[matrix.tolist() for matrix in astuple(splits)]]})
 
     return cut
 
 
-def _cell_lists(splits: Splits, rows: pa.Table | pa.RecordBatch, first_cell: int = 0) -> pa.Array:
+def _cell_lists(splits: Splits | Cones, rows: pa.Table | pa.RecordBatch, first_cell: int = 0) -> pa.Array:
     owners, boxes = splits.boxes_within(as_matrix(rows["vector"]), rows["reach"].to_numpy())
     offsets = np.append(0, np.bincount(owners).cumsum()).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, first_cell + boxes[np.argsort(owners, kind="stable")])
 
 
-def _route_batches(top: Splits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _route_batches(top: Splits | Cones, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in in_chunks(batch, _ROUTED_AT_ONCE):
             yield chunk.append_column("cells", _cell_lists(top, chunk))
 
 
-def _route_inside(depth: int, rows: pa.Table, stored: pa.Table) -> pa.Table:
+def _route_inside(shape: Shape, depth: int, rows: pa.Table, stored: pa.Table) -> pa.Table:
     if stored.num_rows:
-        splits = Splits(as_matrix(stored["rotation"][0].values), as_matrix(stored["splits"][0].values))
+        splits = shape(*(as_matrix(matrix.values) for matrix in stored["matrices"][0].values))
     else:
         # A cell that the sample missed is small enough to stay whole.
-        splits = Splits.from_sample(as_matrix(rows["vector"][:1]), 0)
+        splits = shape.from_sample(as_matrix(rows["vector"][:1]), 0)
     return rows.append_column("cells", _cell_lists(splits, rows, rows["cell"][0].as_py() << depth))

@@ -7,7 +7,10 @@ radius. Both passes are equi-joins of blocks of bounded size, and crowded cells
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,56 +20,113 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.functions.values import is_finite
-from fieldlens.operators.cells import Cells, join_cells, rows_per_cell
+from fieldlens.operators.cells import Cells, Cones, Splits, join_cells, rows_per_cell
+from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.operators.vectors import as_matrix, fingerprint, in_chunks, squared_distances, squared_length
-from fieldlens.runtime import SEED, materialize, small_frame
+from fieldlens.runtime import SEED, materialize, run_together, small_frame
 
 # Small cells prune best. In many dimensions little can be pruned, and large cells save copies of the queries.
 CELL_ROWS = 1024
 WIDE_CELL_ROWS = 8192
 WIDE_FROM_DIMENSION = 24
 MIN_CELL_ROWS = 256
+# Up to this many queries travel with the tasks of one scan, which is cheaper for them than cutting space into cells.
+MAX_SCAN_QUERIES = 1024
+# An approximate search takes the first of these shares of the radius that gives its recall on a sample of queries.
+REACHES = (0.0, 0.02, 0.04, 0.07, 0.1, 0.14, 0.2, 0.3, 0.45, 0.7, 1.0)
+# Cosines are compared and reported with this many decimals. Beyond them, scaling a vector changes the digits.
+COSINE_DECIMALS = 12
 
 _CHUNK_ROWS = 256
 # Distances from a matrix product are trusted only up to this relative error; finalists are measured again.
 _ROUNDING = 1e-11
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Metric:
+    """How finalists are measured. They are cut and ranked by this one number, so rounding never decides a tie.
+
+    With ``deviations``, both sides also have the ``raw`` values of their z-scored vectors. Those are subtracted before
+    they are scaled, which keeps equal differences equal. ``is_angular`` is for vectors of length 1.
+    """
+
+    deviations: Sequence[float] | None = None
+    is_angular: bool = False
+
+    @property
+    def column(self) -> str:
+        """The column that :meth:`distances` needs."""
+        return "vector" if self.deviations is None else "raw"
+
+    def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Euclidean distance between the rows of each pair."""
+        squares = np.square((left - right) / (1.0 if self.deviations is None else self.deviations)).sum(axis=1)
+        return np.sqrt(2 * np.round(squares / 2, COSINE_DECIMALS) if self.is_angular else squares)
+
+
+EUCLIDEAN, ANGULAR = Metric(), Metric(is_angular=True)
+
 
 def nearest_neighbors(
-    queries: DataFrame, candidates: DataFrame, k: int, exclude_self: bool = False, reach: float = 1.0
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    exclude_self: bool = False,
+    reach: float = 1.0,
+    recall: float = 1.0,
+    metric: Metric = EUCLIDEAN,
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query by Euclidean distance, ties by smaller id.
 
     Both sides have a unique ``id`` and a finite ``vector``. Returns ``(id, rank, neighbor_id, distance)`` and the
     candidates' other columns. With ``exclude_self`` a row is not its own neighbour. A ``reach`` under 1 makes the
-    search approximate: only cells within that share of the radius are visited.
+    search approximate: only cells within that share of the radius are visited. A ``recall`` under 1 chooses the reach
+    instead, as the least that finds this share of the true neighbours of a sample of the queries.
     """
-    wanted = k + exclude_self
+    wanted, compared = k + exclude_self, list(dict.fromkeys(["id", "vector", metric.column]))
     # Among copies only the lowest ids can win. Spark applies this limit before the shuffle as well.
     copy_no = F.row_number().over(Window.partitionBy(*fingerprint().values()).orderBy("id"))
     pool = materialize(candidates.withColumn("_copy", copy_no).where(F.col("_copy") <= wanted).drop("_copy"))
+    queries, schema = queries.select(compared), _pair_schema(queries, pool)
+    n_rows, dimension = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_rows:
+        return _ranked(small_frame(pool.sparkSession, [], schema), k, exclude_self)
 
-    ids = StructType().add("id", queries.schema["id"].dataType).add("neighbor_id", pool.schema["id"].dataType)
-    pair_schema = StructType([*ids.add("distance", "double"), *pool.drop("id", "vector").schema]).toNullable()
-    pairs = _search(queries.select("id", "vector"), pool, wanted, reach, pair_schema)
-
-    others = pairs.where("id != neighbor_id") if exclude_self else pairs
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
-    return others.select("id", rank.alias("rank"), *pair_schema.names[1:]).where(F.col("rank") <= k)
+    most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION and recall == 1 else CELL_ROWS
+    cell_rows = max(rows_per_cell(n_rows, MIN_CELL_ROWS, most), 8 * wanted)
+    cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED, Cones if metric.is_angular else Splits)
+    unbounded, part_rows = queries.withColumn("radius", F.lit(math.inf)), 2 * cell_rows
+    blocks, visits = run_together(pool.sparkSession, [partial(cells.place, side) for side in (pool, unbounded)])
+    if not cells.is_single:
+        if recall < 1:
+            reach = _reach_for(recall, queries, blocks, cells, k, exclude_self, metric)
+        bounded = join_cells(visits, blocks, partial(_bound_radius, wanted), unbounded.schema.toNullable(), part_rows)
+        visits = cells.visits(bounded.withColumn("reach", F.nanvl(reach * F.col("radius"), F.col("radius"))))
+    pairs = join_cells(visits, blocks, partial(_nearest_in_block, wanted, metric), schema, part_rows)
+    return _ranked(pairs, k, exclude_self)
 
 
-def cosine_neighbors(queries: DataFrame, candidates: DataFrame, k: int, dimension: int) -> DataFrame:
-    """``(id, rank, neighbor_id, cosine)`` for each query's ``k`` most similar other vectors.
+def cosine_neighbors(
+    queries: DataFrame, candidates: DataFrame, k: int, dimension: int, recall: float = 1.0
+) -> DataFrame:
+    """``(id, rank, neighbor_id, cosine)`` for each query's ``k`` most similar other vectors, ties by smaller id.
 
-    A query without a usable vector (``dimension`` finite elements, not all zero) gets one row of rank 0.
+    A query without a usable vector (``dimension`` finite elements, not all zero) gets one row of rank 0. The search is
+    exact unless ``recall`` is under 1. It skips the clusters that are far from a query; among unrelated vectors of
+    many dimensions there are none, and both the shuffle and the arithmetic of an exact search are then quadratic.
     """
     asked, known = (_directions(side, dimension) for side in (queries, candidates))
-    nearest = nearest_neighbors(asked.where("is_usable"), known.where("is_usable"), k, exclude_self=True)
-    similar = nearest.withColumn("cosine", F.greatest(1 - F.col("distance") ** 2 / 2, F.lit(-1.0)))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbor_id"))
-    ranked = similar.select("id", rank.alias("rank"), "neighbor_id", "cosine")
+    usable, pool = (side.where("is_usable").drop("is_usable") for side in (asked, known))
+    few = usable.limit(MAX_SCAN_QUERIES + 1).toArrow()
+    if len(few) <= MAX_SCAN_QUERIES:
+        nearest = _ranked(_scan(few, pool, k + 1, ANGULAR, _pair_schema(usable, pool)), k, exclude_self=True)
+    else:
+        nearest = nearest_neighbors(usable, pool, k, exclude_self=True, recall=recall, metric=ANGULAR)
+    cosine = F.round(1 - F.col("distance") ** 2 / 2, COSINE_DECIMALS).alias("cosine")
     unknown = asked.where("NOT is_usable").select("id", F.lit(0).alias("rank"))
-    return ranked.unionByName(unknown, allowMissingColumns=True)
+    return nearest.select("id", "rank", "neighbor_id", cosine).unionByName(unknown, allowMissingColumns=True)
 
 
 def _directions(df: DataFrame, dimension: int) -> DataFrame:
@@ -79,22 +139,45 @@ def _directions(df: DataFrame, dimension: int) -> DataFrame:
     return measured.select("id", scaled.alias("vector"), is_usable.alias("is_usable"))
 
 
-def _search(queries: DataFrame, pool: DataFrame, k: int, reach: float, schema: StructType) -> DataFrame:
-    """Pairs that include each query's ``k`` nearest in the pool, at most ``k`` per cell that it visits."""
-    n_rows, dimension = pool.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not n_rows:
-        return small_frame(pool.sparkSession, [], schema)
-    most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS
-    cell_rows = max(rows_per_cell(n_rows, MIN_CELL_ROWS, most), 8 * k)
-    cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED)
-    blocks, part_rows = cells.place(pool), 2 * cell_rows
+def _pair_schema(queries: DataFrame, pool: DataFrame) -> StructType:
+    ids = StructType().add("id", queries.schema["id"].dataType).add("neighbor_id", pool.schema["id"].dataType)
+    return StructType([*ids.add("distance", "double"), *pool.drop("id", "vector", "raw").schema]).toNullable()
 
-    bounded = queries.withColumn("radius", F.lit(math.inf))
-    if not cells.is_single:
-        bound = partial(_bound_radius, k)
-        bounded = join_cells(cells.place(bounded), blocks, bound, bounded.schema.toNullable(), part_rows)
-    visits = cells.visits(materialize(bounded).withColumn("reach", reach * F.col("radius")))
-    return join_cells(visits, blocks, partial(_nearest_in_block, k), schema, part_rows)
+
+def _ranked(pairs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    others = pairs.where("id != neighbor_id") if exclude_self else pairs
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbor_id"))
+    return others.select("id", rank.alias("rank"), *pairs.columns[1:]).where(F.col("rank") <= k)
+
+
+def _scan(few: pa.Table, pool: DataFrame, k: int, metric: Metric, schema: StructType) -> DataFrame:
+    """Pairs that include the ``k`` nearest of each of a ``few`` queries, from one pass over the pool."""
+    queries, names = few.append_column("radius", pa.array(np.full(len(few), np.inf))), schema.names
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _nearest_in_block(k, metric, queries, pa.table(batch)).select(names).to_batches()
+
+    return pool.mapInArrow(search, schema)
+
+
+def _reach_for(
+    recall: float, queries: DataFrame, blocks: DataFrame, cells: Cells, k: int, exclude_self: bool, metric: Metric
+) -> float:
+    """The least of ``REACHES`` at which sample queries visit the cells of enough of their true neighbours."""
+    sample = materialize(queries.orderBy(F.xxhash64("id")).limit(MAX_SCAN_QUERIES))
+    pairs = _scan(sample.toArrow(), blocks, k + exclude_self, metric, _pair_schema(queries, blocks))
+    truth = _ranked(pairs, k, exclude_self).groupBy("id")
+    # The search's own radius is never below this one, so the estimate errs on the low side.
+    needs = truth.agg(F.max("distance").alias("radius"), F.collect_list("cell").alias("needed"))
+    probes = materialize(lookup_all(sample, [LookupTable.of(needs, "id")], "inner"))
+    trials = probes.withColumn("share", F.explode(F.lit(list(REACHES)))).withColumn("reach", F.expr("share * radius"))
+    hits = F.size(F.filter("needed", lambda cell: cell == F.col("cell")))
+    found = dict(cells.visits(trials).groupBy("share").agg(F.sum(hits)).collect())
+    n_needed = probes.agg(F.sum(F.size("needed"))).first()[0] or 0
+    reach = next((share for share in REACHES if found.get(share, 0) >= recall * n_needed), 1.0)
+    log.info("a reach of %s finds %d of %d sampled neighbours", reach, found.get(reach, 0), n_needed)
+    return reach
 
 
 def _bound_radius(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
@@ -105,19 +188,20 @@ def _bound_radius(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     return queries.drop_columns("radius").append_column("radius", pa.array(np.sqrt(np.concatenate(limits))))
 
 
-def _nearest_in_block(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
+def _nearest_in_block(k: int, metric: Metric, queries: pa.Table, block: pa.Table) -> pa.Table:
     block = block.sort_by("id")
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-    if block.num_rows:
+    if block.num_rows and queries.num_rows:
         left, right, radius = as_matrix(queries["vector"]), as_matrix(block["vector"]), queries["radius"].to_numpy()
+        own, theirs = as_matrix(queries[metric.column]), as_matrix(block[metric.column])
         for chunk in in_chunks(np.arange(len(left)), _CHUNK_ROWS):
             rows, columns = _finalists(left[chunk], radius[chunk], right, k)
-            distances = np.sqrt(np.square(left[chunk[rows]] - right[columns]).sum(axis=1))
+            distances = metric.distances(own[chunk[rows]], theirs[columns])
             # The sort is stable and the block is in id order, so ties go to the smaller id.
             best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
             found.append((chunk[rows[best]], columns[best], distances[best]))
     rows, columns, distances = (np.concatenate(part) for part in zip(*found, strict=True))
-    pairs = block.drop_columns("vector").take(columns).rename_columns({"id": "neighbor_id"})
+    pairs = block.drop_columns({"vector", metric.column}).take(columns).rename_columns({"id": "neighbor_id"})
     return pairs.append_column("id", queries["id"].take(rows)).append_column("distance", pa.array(distances))
 
 

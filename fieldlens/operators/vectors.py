@@ -85,14 +85,15 @@ def attach_by_vector(rows: DataFrame, results: DataFrame) -> DataFrame:
     return lookup_all(rows, [LookupTable.of(results, *fingerprint())]).drop(*fingerprint())
 
 
-def sum_over_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Sums]) -> Sums:
-    """Add up the arrays of fixed shapes that ``summarize`` gives for each batch, in one pass over ``df``."""
-    partials = df.mapInArrow(partial(_sum_task, summarize), "sums binary")
+def sum_over_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Sums], add: np.ufunc = np.add) -> Sums:
+    """Combine by ``add`` the arrays of fixed shapes that ``summarize`` gives for each batch, in one pass."""
+    partials = df.mapInArrow(partial(_sum_task, summarize, add), "sums binary")
     tasks = df.rdd.getNumPartitions()
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(partial(_sum_task, _sum_partials), "sums binary")
-    return _add(pickle.loads(row.sums) for row in partials.collect())
+        merge = partial(_sum_task, partial(_sum_partials, add), add)
+        partials = partials.repartition(tasks).mapInArrow(merge, "sums binary")
+    return _add((pickle.loads(row.sums) for row in partials.collect()), add)
 
 
 def uniform_draw(key: Column | str, seed: int) -> Column:
@@ -135,20 +136,20 @@ class Points:
         return draw_vectors(self.frame, self.n_distinct, size, seed, boost)
 
 
-def _add(parts: Iterable[Sums]) -> Sums:
+def _add(parts: Iterable[Sums], add: np.ufunc) -> Sums:
     total: Sums = []
     for part in parts:
-        total = [a + b for a, b in zip(total, part, strict=True)] if total else part
+        total = [add(a, b) for a, b in zip(total, part, strict=True)] if total else part
     return total
 
 
-def _sum_partials(batch: pa.RecordBatch) -> Sums:
-    return _add(pickle.loads(part.as_py()) for part in batch["sums"])
+def _sum_partials(add: np.ufunc, batch: pa.RecordBatch) -> Sums:
+    return _add((pickle.loads(part.as_py()) for part in batch["sums"]), add)
 
 
 def _sum_task(
-    summarize: Callable[[pa.RecordBatch], Sums], batches: Iterator[pa.RecordBatch]
+    summarize: Callable[[pa.RecordBatch], Sums], add: np.ufunc, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = _add(summarize(chunk) for batch in batches for chunk in in_chunks(batch))
+    total = _add((summarize(chunk) for batch in batches for chunk in in_chunks(batch)), add)
     if total:
         yield pa.record_batch({"sums": [pickle.dumps(total)]})
