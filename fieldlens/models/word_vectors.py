@@ -1,102 +1,178 @@
-"""Skip-gram word vectors from a corpus with an array of ``terms`` per document."""
+"""Skip-gram word vectors with negative sampling, from a corpus with an array of ``terms`` per document.
+
+The model is never in one place. Terms are hashed into blocks, each with a matrix of term vectors and one of context
+vectors, and the counted ``(term, context)`` pairs into the tiles of two blocks. The tiles of one diagonal share no
+vector, so they train side by side without any averaging, and an epoch takes all diagonals in turn (Gemulla et al.,
+2011). The number of blocks follows from the corpus alone, so the vectors do not depend on the session.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.operators.corpus import count_terms
-from fieldlens.operators.joins import lookup
-from fieldlens.operators.vectors import uniform_draw
-from fieldlens.runtime import SEED, cached, materialize, small_frame, task_count
+from fieldlens.operators.vectors import as_arrow, in_chunks
+from fieldlens.runtime import SEED, materialize
+from fieldlens.sources.store import Store
 
 DIMENSION = 100
 WINDOW = 5
 EPOCHS = 10
 MIN_COUNT = 2
-# MLlib broadcasts its whole model in every epoch. This many terms of 100 dimensions take 200 MB.
-MAX_TRAINED_TERMS = 250_000
-# Partitions train apart and are averaged after each epoch, so each needs enough text to learn from.
-MIN_WORDS_PER_PARTITION = 25_000
+NEGATIVES = 5
+LEARNING_RATE = 0.1
+# Terms above about this share of the text are weighted down, as by word2vec's subsampling.
+FREQUENT_SHARE = 1e-3
+# What one task holds: two blocks of 40 MB at 100 dimensions, and one tile.
+BLOCK_TERMS = 100_000
+TILE_PAIRS = 4_000_000
+# Short of those limits, this many pairs times the cube of the blocks balances idle cores against further rounds.
+ROUND_PAIRS = 40_000
+
+_STEP_PAIRS, _SHARED_NEGATIVES = 512, 32
+_ROUNDS_PER_CHECKPOINT = 8
+_STATE = "role string, block int, state binary"
 
 
 def vocabulary(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """``(term, n)`` for the terms that recur in documents long enough to give a term any context."""
-    return count_terms(_with_context(corpus)).where(F.col("n") >= min_count)
+    return count_terms(corpus.where(F.size("terms") > 1)).where(F.col("n") >= min_count)
 
 
 def word_vectors(
     corpus: DataFrame,
-    keys: Sequence[str],
     dimension: int = DIMENSION,
     window: int = WINDOW,
     epochs: int = EPOCHS,
     min_count: int = MIN_COUNT,
-    max_trained_terms: int = MAX_TRAINED_TERMS,
+    block_terms: int = BLOCK_TERMS,
     seed: int = SEED,
 ) -> DataFrame:
-    """``(term, n, vector)`` for the whole :func:`vocabulary`. Contexts never cross documents.
-
-    A vocabulary too large to broadcast is trained on its most frequent terms. Each rarer term then gets the mean
-    vector of the trained terms around its occurrences, by joins that have no such limit.
-    """
-    spark, terms = corpus.sparkSession, materialize(vocabulary(corpus, min_count))
-    n_terms, n_words, highest_count = terms.agg(F.count("*"), F.sum("n"), F.max("n")).first()
-    trained_from = min_count if n_terms <= max_trained_terms else _lowest_affordable_count(terms, max_trained_terms)
-
-    vectors = small_frame(spark, [], "term string, vector array<float>")
-    if n_terms and trained_from <= highest_count:
-        partitions = min(math.ceil(n_words / MIN_WORDS_PER_PARTITION), task_count(spark))
-        estimator = Word2Vec(
-            inputCol="terms",
-            vectorSize=dimension,
-            windowSize=window,
-            maxIter=epochs,
-            minCount=trained_from,
-            numPartitions=partitions,
-            maxSentenceLength=corpus.agg(F.max(F.size("terms"))).first()[0],
-            seed=seed,
-        )
-        ordered = _with_context(corpus).repartition(partitions, *keys).sortWithinPartitions(*keys)
-        with cached(ordered.select("terms")) as documents:
-            trained = estimator.fit(documents).getVectors().toDF("term", "vector")
-        vectors = materialize(trained.withColumn("vector", vector_to_array("vector", "float32")))
-
-    if trained_from > min_count:
-        rare = terms.where(F.col("n") < trained_from).select("term")
-        vectors = vectors.unionByName(_from_contexts(corpus, rare, vectors, dimension, window, seed))
-    return terms.join(vectors, "term")
-
-
-def _with_context(corpus: DataFrame) -> DataFrame:
-    return corpus.where(F.size("terms") > 1)
-
-
-def _lowest_affordable_count(terms: DataFrame, limit: int) -> int:
-    """The lowest count that at most ``limit`` terms reach."""
-    return terms.select("n").orderBy(F.desc("n")).limit(limit + 1).agg(F.min("n")).first()[0] + 1
-
-
-def _from_contexts(
-    corpus: DataFrame, rare: DataFrame, trained: DataFrame, dimension: int, window: int, seed: int
-) -> DataFrame:
-    def surroundings(term: Column, position: Column) -> Column:
-        start = F.greatest(position - window, F.lit(0))
-        return F.struct(term.alias("term"), F.slice("terms", start + 1, position + window + 1 - start).alias("around"))
-
-    occurrences = lookup(corpus.select(F.inline(F.transform("terms", surroundings))), rare, "term", "left_semi")
-    pairs = occurrences.select("term", F.explode("around").alias("context")).groupBy("term", "context").count()
-    mean = Summarizer.mean(array_to_vector("vector"), F.col("count").cast("double"))
-    known = lookup(pairs, trained.withColumnRenamed("term", "context"), "context", "inner")
-    means = known.groupBy("term").agg(vector_to_array(mean, "float32").alias("vector"))
-
-    # A term with no trained term near it keeps a small random vector, as it would in skip-gram itself.
-    places = F.sequence(F.lit(1), F.lit(dimension))
-    noise = F.transform(places, lambda place: (uniform_draw(F.struct("term", place), seed) - 0.5) / dimension)
-    return rare.join(means, "term", "left").withColumn("vector", F.coalesce("vector", noise.cast("array<float>")))
+    """``(term, n, vector)`` for the whole :func:`vocabulary`. Contexts never cross documents."""
+    terms = materialize(vocabulary(corpus, min_count).withColumn("key", F.xxhash64("term")))
+    n_terms, n_words = terms.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
+    most_pairs = min(2 * window * n_words, n_terms**2)
+    needs = (2, n_terms / block_terms, math.sqrt(most_pairs / TILE_PAIRS), min(math.cbrt(most_pairs / ROUND_PAIRS), 64))
+    training = _Training(math.ceil(max(needs)), n_words, dimension, seed)
+
+    store = Store.open(corpus.sparkSession, None)
+    tiles = _tiles(corpus, window, training.n_blocks)
+    tiles.write.partitionBy("diagonal").parquet(store.path("tiles"))
+    tiles = store.read("tiles", tiles.schema)
+
+    by_block = terms.withColumn("block", F.pmod("key", F.lit(training.n_blocks)).cast("int")).groupBy("block")
+    model = by_block.applyInArrow(lambda members: training.start(members), _STATE)
+    for number in range(epochs * training.n_blocks if n_terms else 0):
+        model = _train_diagonal(model, tiles, training, number)
+        if (number + 1) % _ROUNDS_PER_CHECKPOINT == 0:
+            model = materialize(model)
+    return materialize(model.where("role = 'terms'").mapInArrow(_rows, "term string, n bigint, vector array<float>"))
+
+
+def _tiles(corpus: DataFrame, window: int, n_blocks: int) -> DataFrame:
+    """One row per tile with its counted pairs. A pair counts less with distance, as under a window of random width."""
+    keys = corpus.select(F.transform("terms", lambda term: F.xxhash64(term)).alias("keys"))
+    gapped = keys.select("keys", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("gap"))
+    later = F.slice("keys", F.col("gap") + 1, F.size("keys"))
+    forward = gapped.select("gap", F.inline(F.arrays_zip("keys", later)).alias("first", "second")).dropna()
+    counted = forward.groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")).agg(
+        (F.sum(window + 1 - F.col("gap")) / window).cast("float").alias("weight")
+    )
+    pairs = counted.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context"), "weight")
+    block, other = (F.pmod(side, F.lit(n_blocks)).cast("int") for side in ("term", "context"))
+
+    def pack(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("term", "ascending"), ("context", "ascending")])
+        state = {name: tile[name].to_numpy() for name in ("term", "context", "weight")}
+        return _state_rows({("pairs", tile["block"][0].as_py()): state}).append_column("diagonal", tile["diagonal"][:1])
+
+    placed = pairs.withColumns({"block": block, "diagonal": F.pmod(other - block, F.lit(n_blocks))})
+    return placed.groupBy("block", "diagonal").applyInArrow(pack, f"{_STATE}, diagonal int")
+
+
+def _train_diagonal(model: DataFrame, tiles: DataFrame, training: _Training, number: int) -> DataFrame:
+    """Bring each tile of the next diagonal together with its two matrices, and return the matrices after it."""
+    diagonal = number % training.n_blocks
+    parts = model.unionByName(tiles.where(F.col("diagonal") == diagonal).drop("diagonal"))
+    shift = F.when(F.col("role") == "contexts", diagonal).otherwise(0)
+    seated = parts.withColumn("seat", F.pmod(F.col("block") - shift, F.lit(training.n_blocks)))
+    by_seat = seated.repartitionById(training.n_blocks, "seat").groupBy("seat")
+    return by_seat.applyInArrow(lambda rows: training.train(rows, number), _STATE)
+
+
+@dataclass(frozen=True)
+class _Training:
+    """The work inside a task."""
+
+    n_blocks: int
+    n_words: int
+    dimension: int
+    seed: int
+
+    def start(self, members: pa.Table) -> pa.Table:
+        """A block's two matrices before training: small random term vectors, and context vectors of zero."""
+        members, block = members.sort_by("key"), members["block"][0].as_py()
+        shared = {"key": members["key"].to_numpy(), "n": members["n"].to_numpy(), "squares": np.zeros(len(members))}
+        noise = np.random.default_rng([self.seed, block]).random((len(members), self.dimension), np.float32)
+        terms = shared | {"term": members["term"].to_pylist(), "vectors": (noise - 0.5) / self.dimension}
+        return _state_rows({("terms", block): terms, ("contexts", block): shared | {"vectors": np.zeros_like(noise)}})
+
+    def train(self, rows: pa.Table, number: int) -> pa.Table:
+        """One pass over a tile's pairs in random order. Matrices that lack a partner or a tile are handed on."""
+        blocks = dict(zip(rows["role"].to_pylist(), rows["block"].to_pylist(), strict=True))
+        states = dict(zip(blocks, map(pickle.loads, rows["state"].to_pylist()), strict=True))
+        if len(states) == 3:
+            self._descend(**states, random=np.random.default_rng([self.seed, number, blocks["terms"]]))
+        return _state_rows({(role, blocks[role]): state for role, state in states.items() if role != "pairs"})
+
+    def _descend(self, pairs: dict, terms: dict, contexts: dict, random: np.random.Generator) -> None:
+        rows, row_weight = self._find(pairs["term"], terms)
+        columns, column_weight = self._find(pairs["context"], contexts)
+        weights = (pairs["weight"] * row_weight * column_weight).astype(np.float32)
+        noise = np.cumsum(contexts["n"] ** 0.75)
+        for step in in_chunks(random.permutation(np.flatnonzero(weights)), _STEP_PAIRS):
+            # The pairs of a step share their negative samples, which turns most of the work into matrix products.
+            negatives = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
+            own = terms["vectors"][rows[step]]
+            seen, unseen = contexts["vectors"][columns[step]], contexts["vectors"][negatives]
+            pull = (weights[step] * _sigmoid(-np.vecdot(own, seen)))[:, None]
+            push = _sigmoid(own @ unseen.T) * (weights[step, None] * (NEGATIVES / _SHARED_NEGATIVES))
+            _adagrad(terms, rows[step], pull * seen - push @ unseen)
+            _adagrad(contexts, np.concatenate([columns[step], negatives]), np.concatenate([pull * own, -push.T @ own]))
+
+    def _find(self, keys: np.ndarray, block: dict) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``keys`` in a block, and their weights: lower for frequent terms, 0 outside the vocabulary."""
+        rows = np.minimum(np.searchsorted(block["key"], keys), len(block["key"]) - 1)
+        rarity = FREQUENT_SHARE * self.n_words / block["n"]
+        return rows, np.minimum(np.sqrt(rarity) + rarity, 1)[rows] * (block["key"][rows] == keys)
+
+
+def _adagrad(block: dict, rows: np.ndarray, gains: np.ndarray) -> None:
+    """Move vectors along their ``gains``, each by a rate that falls with all the gains it has had."""
+    width = gains.shape[1]
+    np.add.at(block["squares"], rows, np.vecdot(gains, gains).astype(float) / width)
+    gains *= (LEARNING_RATE / np.sqrt(block["squares"][rows] + 1e-12)).astype(np.float32)[:, None]
+    np.add.at(block["vectors"].reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), gains.ravel())
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _state_rows(states: dict[tuple[str, int], dict]) -> pa.Table:
+    rows = [{"role": role, "block": block, "state": pickle.dumps(state)} for (role, block), state in states.items()]
+    return pa.Table.from_pylist(rows, pa.schema({"role": pa.string(), "block": pa.int32(), "state": pa.binary()}))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in map(pickle.loads, batch["state"].to_pylist()):
+            yield pa.record_batch({"term": block["term"], "n": block["n"], "vector": as_arrow(block["vectors"])})

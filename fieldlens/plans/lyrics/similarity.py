@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fieldlens.models.projection import distance_map
 from fieldlens.models.word_vectors import DIMENSION, word_vectors
-from fieldlens.operators.corpus import MAX_FEATURES, tfidf, top_terms
+from fieldlens.operators.corpus import MAX_FEATURES, count_terms, tfidf, top_terms
+from fieldlens.operators.joins import lookup
 from fieldlens.operators.neighbors import cosine_neighbors
 from fieldlens.operators.shaping import name_list
 from fieldlens.plans.lyrics.terms import SONG, corpus_statistics, song_terms
@@ -20,11 +21,15 @@ from fieldlens.sources.tables import read_table
 
 SIMILAR_WORDS = 5
 MAP_TERMS = 15
+# Words to look up when the caller names none: brother, I smoke, smoke and cold.
+DEFAULT_PROBES = ("брат", "курю", "дым", "холодный")
+FREQUENT_PROBES = 10
+THESAURUS_RECALL = 0.95
 
 
 def lyrics_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a skip-gram vector for every recurring term."""
-    return word_vectors(materialize(song_terms(spark, data_dir)), SONG)
+    return word_vectors(materialize(song_terms(spark, data_dir)))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS, dimension: int = 64) -> DataFrame:
@@ -33,13 +38,41 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS,
     return cosine_neighbors(vectors, vectors, k, dimension).withColumnRenamed("id", "vec_id")
 
 
+def lyrics_similar_words(
+    spark: SparkSession, data_dir: str, probes: Sequence[str] = DEFAULT_PROBES, frequent: int = FREQUENT_PROBES
+) -> DataFrame:
+    """Give the five most similar terms, with both vectors, for the ``probes`` and the most ``frequent`` terms.
+
+    A word without a vector gets one row of rank 0.
+    """
+    corpus = materialize(song_terms(spark, data_dir))
+    vectors = word_vectors(corpus).select("term", "vector")
+    leading = count_terms(corpus).orderBy(F.desc("n"), "term").limit(frequent).select("term")
+    similar = similar_words(leading.union(name_list(spark, "term", probes)).distinct(), vectors)
+    answers = materialize(similar.toDF("probe", "rank", "neighbor", "cosine"))
+    for side in ("probe", "neighbor"):
+        answers = lookup(answers, vectors.toDF(side, f"{side}_vector"), side)
+    return answers.select("probe", "rank", "neighbor", "cosine", "probe_vector", "neighbor_vector")
+
+
+def lyrics_thesaurus(spark: SparkSession, data_dir: str, recall: float = THESAURUS_RECALL) -> DataFrame:
+    """List five similar terms for every term, by a search tuned to find the ``recall`` share of the true five."""
+    vectors = word_vectors(materialize(song_terms(spark, data_dir))).select(F.col("term").alias("id"), "vector")
+    nearest = cosine_neighbors(vectors, vectors, SIMILAR_WORDS, DIMENSION, recall).where("rank > 0")
+    lists = nearest.groupBy("id").agg(F.collect_list(F.struct("rank", "neighbor_id", "cosine")).alias("similar"))
+    similar = F.sort_array(F.coalesce("similar", F.array()))
+    return vectors.join(lists, "id", "left").select(
+        F.col("id").alias("term"), "vector", similar.neighbor_id.alias("similar_terms"), similar.cosine.alias("cosines")
+    )
+
+
 def lyrics_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the 15 best TF-IDF terms that have a vector on a plane, with similar words close together."""
     return word_map(*_scores_and_vectors(materialize(song_terms(spark, data_dir))))
 
 
 def analyse_lyrics(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, probes: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, probes: Sequence[str] = DEFAULT_PROBES
 ) -> DataFrame:
     """Rank the leading terms by TF-IDF, each with the five words that are used most like it.
 
@@ -66,7 +99,8 @@ def analyse_lyrics(
 def similar_words(words: DataFrame, vectors: DataFrame, k: int = SIMILAR_WORDS) -> DataFrame:
     """``(term, rank, similar_term, cosine)`` for each ``term`` of ``words``; rank 0 marks one without a vector."""
     known = vectors.select(F.col("term").alias("id"), "vector")
-    asked = words.select(F.col("term").alias("id")).join(known, "id", "left")
+    ids = materialize(words.select(F.col("term").alias("id")))
+    asked = materialize(ids.join(lookup(known, ids, "id", "left_semi"), "id", "left"))
     return cosine_neighbors(asked, known, k, DIMENSION).toDF("term", "rank", "similar_term", "cosine")
 
 
@@ -83,4 +117,4 @@ def _scores_and_vectors(corpus: DataFrame) -> list[DataFrame]:
     def scores() -> DataFrame:
         return materialize(top_terms(tfidf(corpus, SONG), MAX_FEATURES).select("term", "rank", "score"))
 
-    return run_together(corpus.sparkSession, [scores, lambda: word_vectors(corpus, SONG)])
+    return run_together(corpus.sparkSession, [scores, lambda: word_vectors(corpus)])

@@ -10,7 +10,7 @@ from fieldlens.plans.lyrics import similarity, terms, terms_sql
 from fieldlens.runtime import small_frame
 from fieldlens.sources.files import read_text_files
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings
 
 
 def directions(vectors):
@@ -23,46 +23,90 @@ def test_songs_can_come_from_a_folder_of_text_files(spark, tmp_path):
     assert rows_of(songs, "song_no", "text") == [(1, "раз\nдва"), (2, "три")]
 
 
-def test_adjacent_terms_get_closer_vectors_than_random_ones(spark, medium_dir):
-    texts = run_sql(terms_sql.CLEAN_LYRICS, medium_dir)["clean_text"].to_pylist()
-    songs = [text.split() for text in texts if " " in text]
-    words = [word for song in songs for word in song]
-    rows = similarity.lyrics_word_vectors(spark, medium_dir).collect()
-    assert {row.term: row.n for row in rows} == {term: n for term, n in Counter(words).items() if n >= 2}
-    assert {len(row.vector) for row in rows} == {100}
-    unit = directions(rows)
+def songs_of(data_dir):
+    return [text.split() for text in run_sql(terms_sql.CLEAN_LYRICS, data_dir)["clean_text"].to_pylist()]
 
-    def mean_cosine(pairs):
-        return np.mean([unit[a] @ unit[b] for a, b in pairs if a != b and a in unit and b in unit])
 
-    shuffled = np.random.default_rng(0).permutation(words)
-    assert mean_cosine(pair for song in songs for pair in pairwise(song)) > mean_cosine(pairwise(shuffled)) + 0.1
+def true_neighbors(unit, term):
+    cosines = dict(zip(unit, np.array(list(unit.values())) @ unit[term], strict=True))
+    return sorted(set(unit) - {term}, key=lambda other: (-round(cosines[other], 12), other))[:5]
 
 
-def test_terms_beyond_the_trained_vocabulary_take_after_their_contexts(spark, at_scale):
+@pytest.fixture(scope="module")
+def small_vectors(spark, small_dir):
+    """Trained with another number of partitions than the jobs that are compared with them."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 23}):
+        return similarity.lyrics_word_vectors(spark, small_dir).collect()
+
+
+def test_every_recurring_term_has_a_vector(small_dir, small_vectors):
+    counts = Counter(word for song in songs_of(small_dir) if len(song) > 1 for word in song)
+    assert {row.term: row.n for row in small_vectors} == {term: n for term, n in counts.items() if n >= 2}
+    assert {len(row.vector) for row in small_vectors} == {100}
+
+
+def test_the_thesaurus_has_its_recall_and_vectors_that_put_adjacent_terms_close(spark, medium_dir):
+    songs, rows = songs_of(medium_dir), similarity.lyrics_thesaurus(spark, medium_dir).collect()
+    unit, words = directions(rows), [word for song in songs for word in song]
+    counts, shuffled = Counter(words), np.random.default_rng(0).permutation(words)
+
+    def mean_cosine(pairs, most):
+        return np.mean([unit[a] @ unit[b] for a, b in pairs if a != b and {a, b} <= unit.keys() and counts[a] <= most])
+
+    adjacent = [pair for song in songs for pair in pairwise(song)]
+    for most in (3, len(words)):
+        assert mean_cosine(adjacent, most) > mean_cosine(pairwise(shuffled), most) + 0.1
+
+    found = []
+    for row in rows[::7]:
+        assert row.cosines == pytest.approx([unit[row.term] @ unit[other] for other in row.similar_terms])
+        assert len(set(row.similar_terms) - {row.term}) == 5 and row.cosines == sorted(row.cosines, reverse=True)
+        found.append(len(set(row.similar_terms) & set(true_neighbors(unit, row.term))) / 5)
+    assert np.mean(found) > 0.92
+
+
+def test_rare_terms_are_trained_across_many_blocks(spark, at_scale):
     random = np.random.default_rng(1)
     songs = [[f"{theme}{word}" for word in random.integers(4, size=12)] for theme in ("sea", "sky") for _ in range(100)]
-    songs += [["sea0", "gull", "sea1"], ["sky2", "kite"], ["lost", "alone"]] * 2 + [
-        ["once", "sea0"],
-        ["single"],
-        ["single"],
-        [],
-    ]
+    songs += [["sea0", "gull", "sea1"], ["sky2", "kite"], ["lost", "alone"]] * 2
+    songs += [["once", "sea0"], ["single"], ["single"], []]
     corpus = small_frame(spark, enumerate(songs), "id int, terms array<string>")
-    unit = directions(word_vectors(corpus, ["id"], max_trained_terms=9).collect())
+    unit = directions(word_vectors(corpus, block_terms=3).collect())
     assert len(unit) == 12 and np.isfinite(list(unit.values())).all()
     assert unit["gull"] @ unit["sea3"] > unit["gull"] @ unit["sky3"]
     assert unit["kite"] @ unit["sky3"] > unit["kite"] @ unit["sea3"]
 
 
-def test_the_whole_analysis(spark, small_dir, store):
+def test_chosen_words_get_their_exact_neighbors(spark, small_dir, small_vectors):
+    songs, unit = songs_of(small_dir), directions(small_vectors)
+    counts = Counter(word for song in songs for word in song)
+    frequent = sorted(counts, key=lambda term: (-counts[term], term))[:10]
+    result = similarity.lyrics_similar_words(spark, small_dir, probes=["no such word"]).toPandas().sort_values("rank")
+    assert list(result[result["rank"] == 0].probe) == ["no such word"] and result.probe.nunique() == 11
+
+    def shared_songs(probe, terms):
+        return np.mean([np.mean([probe in song for song in sets if term in song]) for term in terms])
+
+    sets, lifts = list(map(set, songs)), []
+    for probe in frequent:
+        rows = result[result.probe == probe]
+        assert list(rows.neighbor) == true_neighbors(unit, probe)
+        for row in rows.itertuples():
+            left, right = (vector / np.linalg.norm(vector) for vector in (row.probe_vector, row.neighbor_vector))
+            assert row.cosine == pytest.approx(left @ right, abs=1e-6)
+        lifts.append(shared_songs(probe, rows.neighbor) - shared_songs(probe, unit))
+    assert np.mean(lifts) > 0
+
+
+def test_the_whole_analysis(spark, small_dir, small_vectors, store):
     expected = run_sql(terms_sql.TOP_TERMS, small_dir).select(["term", "rank", "score"])
     known = expected["term"][0].as_py()
     result = similarity.analyse_lyrics(spark, small_dir, store.root, probes=[known, "no such word"])
     assert_same_rows(result.where("rank <= 10").drop("similar_terms"), expected)
     rows = result.collect()
     assert len(rows) == store.read("term_scores").count() == 50
-    assert all(len(set(row.similar_terms) - {row.term}) == 5 for row in rows)
+    unit = directions(small_vectors)
+    assert all(row.similar_terms == true_neighbors(unit, row.term) for row in rows)
     assert Counter(rows_of(store.read("probe_words"), "term", "has_vector")) == {
         (known, True): 5,
         ("no such word", False): 1,
@@ -71,6 +115,11 @@ def test_the_whole_analysis(spark, small_dir, store):
     assert store.read("word_map").count() == 15
     assert_same_rows(similarity.lyrics_word_map(spark, small_dir), store.read("word_map"))
 
+    mapped = store.read("word_map").toPandas()
+    spaces = (mapped[["x", "y"]].to_numpy(), np.array([unit[term] for term in mapped.term]))
+    on_map, by_vectors = (brute_force.distances(points, points)[np.triu_indices(15, 1)] for points in spaces)
+    assert np.corrcoef(on_map, by_vectors)[0, 1] > 0.6
+
 
 def test_a_term_without_a_vector_has_no_similar_terms(spark, awkward_dir):
     similar = dict(rows_of(similarity.analyse_lyrics(spark, awkward_dir), "term", "similar_terms"))
