@@ -70,7 +70,7 @@ def find_players(
         log.warning("no player matches %s", unmatched)
     Store.open(spark, out_dir).write("unmatched_needles", name_list(spark, "needle", unmatched))
 
-    goals = all_rows(spark, data_dir, "goals").where(F.col("pid").isin([answer.player_id for answer in answers]))
+    goals = all_rows(spark, data_dir, "goals", F.col("pid").isin([row.player_id for row in answers if row.player_id]))
     tallies = goals.groupBy(F.col("pid").alias("player_id")).agg(
         F.count("*").alias("total_goals"), F.count_distinct("match_id").alias("matches_scored_in")
     )

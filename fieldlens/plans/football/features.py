@@ -65,10 +65,11 @@ def encode_latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the newest season with codes fitted on the earlier ones, counting the values they have not seen."""
     columns = ["home_team", "away_team", "stadium"]
     code_columns = [f"{name}_code" for name in columns]
-    rows = all_rows(spark, data_dir, "cup_matches")
-    latest = rows.agg(F.max("season")).first()[0]
-    codes = materialize(fit_codes(rows.where(F.col("season") != latest), columns))
-    coded = apply_codes(rows.where(F.col("season") == latest), codes, columns, unseen=None)
+    season = F.col("season")
+    latest = all_rows(spark, data_dir, "cup_matches").agg(F.max(season)).first()[0]
+    earlier = all_rows(spark, data_dir, "cup_matches", (season > "") & (season < latest))
+    newest = all_rows(spark, data_dir, "cup_matches", season == latest)
+    coded = apply_codes(newest, materialize(fit_codes(earlier, columns)), columns, unseen=None)
     n_unseen = sum(indicator(F.col(name).isNull()) for name in code_columns).alias("n_unseen")
     return coded.select("match_id", *code_columns, n_unseen).fillna(0).distinct()
 

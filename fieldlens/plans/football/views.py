@@ -19,9 +19,13 @@ MAX_LIMIT = 50
 FEATURED_PLAYER = ("Orvaneth", "Téllurik")
 
 
-def all_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Every row of a table, repeats included, with empty strings as null."""
-    return normalize_missing(read_table(spark, data_dir, table))
+def all_rows(spark: SparkSession, data_dir: str, table: str, where: Column | None = None) -> DataFrame:
+    """Every row of a table, repeats included, with empty strings as null.
+
+    The condition ``where`` sees the values as stored, empty strings included, which lets it reach the Parquet scan.
+    """
+    stored = read_table(spark, data_dir, table)
+    return normalize_missing(stored if where is None else stored.where(where))
 
 
 def distinct_matches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -18,26 +18,34 @@ from fieldlens.plans.football.features import attended_matches, is_complete
 from fieldlens.plans.football.views import CATEGORIES, SCORES, all_rows
 from fieldlens.runtime import cached
 from fieldlens.sources.store import Store
-from fieldlens.streaming.runner import append_batch, arriving_rows, drain, first_arrivals, stored_rows, upsert
+from fieldlens.streaming.runner import (
+    append_batch,
+    arriving_rows,
+    drain,
+    first_arrivals,
+    standing_keys,
+    stored_rows,
+    unknown_keys,
+    upsert,
+)
 
 
 def stream_goal_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append arriving goals to ``goals``, or to ``quarantined_goals`` if their match or scorer is unknown."""
     store = Store.open(spark, out_dir)
     goals = typed_goals(first_arrivals(arriving_rows(spark, data_dir, "goals"), "goal_id"))
-    matches = all_rows(spark, data_dir, "cup_matches").select("match_id").distinct()
-    players = all_rows(spark, data_dir, "players").select(F.col("player_id").alias("pid")).distinct()
-    known = [LookupTable.of_keys(matches, "has_match"), LookupTable.of_keys(players, "has_player")]
-    status = (
-        F.when(F.expr("match_id IS NOT NULL AND has_match IS NULL"), "unknown_match")
-        .when(F.expr("pid IS NOT NULL AND has_player IS NULL"), "unknown_player")
-        .otherwise("loaded")
-    )
+    known = {
+        "unknown_match": standing_keys(all_rows(spark, data_dir, "cup_matches").select("match_id")),
+        "unknown_player": standing_keys(all_rows(spark, data_dir, "players").select(F.col("player_id").alias("pid"))),
+    }
+    status = F.coalesce(*(F.when(F.col(fault), fault) for fault in known), F.lit("loaded")).alias("status")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(lookup_all(batch, known).select(*goals.columns, status.alias("status"))) as judged:
-            append_batch(store, "goals", judged.where("status = 'loaded'"), batch_id)
-            append_batch(store, "quarantined_goals", judged.where("status != 'loaded'"), batch_id)
+        with cached(batch):
+            faults = [LookupTable.of_keys(unknown_keys(batch, keys), fault) for fault, keys in known.items()]
+            with cached(lookup_all(batch, faults).select(*goals.columns, status)) as judged:
+                append_batch(store, "goals", judged.where("status = 'loaded'"), batch_id)
+                append_batch(store, "quarantined_goals", judged.where("status != 'loaded'"), batch_id)
 
     drain(goals, store, "goals", load)
     schema = goals.withColumn("status", F.lit("")).schema

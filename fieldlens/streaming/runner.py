@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.operators.cleaning import normalize_missing
-from fieldlens.runtime import small_frame
+from fieldlens.runtime import small_frame, task_count
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import stream_table
 
@@ -42,11 +44,29 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     that lie close together are dropped before the shuffle.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+    def is_first_of_batch(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), pa.array(np.arange(len(keys), dtype=np.int32)))
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+    # Only the key goes to Python. The answer depends on the batch, so the optimiser must not move the filter.
+    is_first = F.arrow_udf(is_first_of_batch, "boolean").asNondeterministic()
+    return stream.where(is_first(key)).dropDuplicates([key])
+
+
+def standing_keys(keys: DataFrame) -> DataFrame:
+    """Store a one-column table in sorted buckets, so that no micro-batch that joins it has to shuffle it again."""
+    spark, (key,), table = keys.sparkSession, keys.columns, f"fieldlens_{uuid.uuid4().hex}"
+    buckets = task_count(spark)
+    writer = keys.distinct().repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, format="parquet", path=Store.open(spark, None).path("keys"))
+    # Only the catalog can declare buckets. The scan remembers them, and the files of an external table outlive it.
+    scan = spark.table(table)
+    spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table})
+    return scan
+
+
+def unknown_keys(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's distinct non-null values of the key that :func:`standing_keys` lacks. Being distinct, none is hot."""
+    return batch.select(known.columns).dropna().distinct().join(known, known.columns, "left_anti")
 
 
 def drain(
