@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.operators.ordering import number_rows
@@ -16,6 +15,8 @@ from fieldlens.sources.tables import SCHEMAS, read_table, table_path
 
 WHOLE_FILE_TABLES = {"match_files": read_binary_files, "track_files": read_text_files}
 
+_POSITION = "_position"
+
 
 def import_table(spark: SparkSession, data_dir: str, table: str, path: str, separator: str = ",") -> DataFrame:
     """Turn the files at ``path`` into a new table of the data folder.
@@ -26,9 +27,10 @@ def import_table(spark: SparkSession, data_dir: str, table: str, path: str, sepa
     if table in WHOLE_FILE_TABLES:
         rows = WHOLE_FILE_TABLES[table](spark, path)
     elif table in SCHEMAS:
-        rows = _as_declared(_with_plain_names(read_csv(spark, path, separator)), SCHEMAS[table])
+        rows = _as_declared(_with_plain_names(read_csv(spark, path, separator, position=_POSITION)), SCHEMAS[table])
     else:
-        rows = _with_line_numbers(_with_plain_names(read_csv(spark, path, separator, inferSchema=True)))
+        records = read_csv(spark, path, separator, infer_types=True, position=_POSITION)
+        rows = _with_line_numbers(_with_plain_names(records))
     rows.write.parquet(table_path(data_dir, table))
     return read_table(spark, data_dir, table)
 
@@ -38,8 +40,7 @@ def _with_plain_names(records: DataFrame) -> DataFrame:
 
 
 def _with_line_numbers(records: DataFrame) -> DataFrame:
-    placed = records.withColumns({"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()})
-    return number_rows(placed, ["_file", "_record"], "line_no").select("line_no", *records.columns)
+    return number_rows(records, [_POSITION], "line_no").select("line_no", *records.columns).drop(_POSITION)
 
 
 def _as_declared(records: DataFrame, schema: str) -> DataFrame:

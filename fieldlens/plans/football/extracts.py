@@ -14,7 +14,7 @@ from fieldlens.operators.ordering import number_rows, top_k
 from fieldlens.operators.profiling import per_table, table_shape
 from fieldlens.plans.football.views import DEFAULT_LIMIT, FEATURED_PLAYER, checked_limit
 from fieldlens.runtime import materialize, run_together
-from fieldlens.sources.csv_files import read_csv_inferred
+from fieldlens.sources.csv_files import read_csv
 
 # What the reports use of each extract.
 USED_COLUMNS = {
@@ -33,8 +33,9 @@ def read_extracts(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
     """The semicolon-separated files or folders ``<table>.csv`` with inferred types, parsed once for all reports."""
 
     def read(name: str, columns: Sequence[str]) -> DataFrame:
-        extract = read_csv_inferred(spark, f"{csv_dir}/{name}.csv", ";", keep_text=set(columns) - NUMBER_COLUMNS)
-        return materialize(normalize_missing(extract.select(*columns)))
+        texts = set(columns) - NUMBER_COLUMNS
+        extract = read_csv(spark, f"{csv_dir}/{name}.csv", ";", infer_types=True, keep_text=texts)
+        return materialize(normalize_missing(extract.select(*columns).toDF(*columns)))
 
     extracts = run_together(spark, [partial(read, name, columns) for name, columns in USED_COLUMNS.items()])
     return dict(zip(USED_COLUMNS, extracts, strict=True))

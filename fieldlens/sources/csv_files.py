@@ -5,33 +5,53 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldlens.sources.csv_splits import read_records
+
 # RFC 4180: a header, quotation marks doubled inside quotes, and spaces that belong to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(
-    spark: SparkSession, path: str, separator: str = ",", schema: StructType | None = None, **options
-) -> DataFrame:
-    """Read CSV files with a header; without a ``schema`` every column is text.
-
-    Quoted fields may span lines, so each file is read by one task. Pass ``multiLine=False`` for large
-    files that are known to have no such fields, and Spark will split them.
-    """
-    reader = spark.read.options(**{**DIALECT, "sep": separator, "multiLine": True, **options})
-    return reader.csv(path, schema=schema)
-
-
-def read_csv_inferred(
-    spark: SparkSession, path: str, separator: str = ",", keep_text: Collection[str] = (), **options
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    infer_types: bool = False,
+    keep_text: Collection[str] = (),
+    position: str | None = None,
 ) -> DataFrame:
-    """Read CSV files with inferred types and lower-case column names.
+    """Read UTF-8 CSV files with a header. Quoted fields may span lines, and a large file is read by many tasks.
 
-    Columns in ``keep_text`` stay text whatever they look like, so that the id '007' does not become 7.
+    Columns are text unless ``infer_types`` is set. Even then those named, in lower case, in ``keep_text`` stay text,
+    so that the id '007' does not become 7. A last column named ``position`` sorts the rows by file and record.
     """
-    inferred = read_csv(spark, path, separator, inferSchema=True, **options).schema
-    fields = [
-        StructField(f.name.lower(), StringType() if f.name.lower() in keep_text else f.dataType) for f in inferred
-    ]
-    return read_csv(spark, path, separator, StructType(fields), **options)
+    options = {**DIALECT, "sep": separator}
+    rows = spark.read.options(**options, multiLine=True).csv(path)
+    titles = rows.columns
+
+    def typed(inferred: StructType) -> StructType:
+        pairs = zip(titles, inferred, strict=True)
+        return StructType([StructField(t, StringType() if t.lower() in keep_text else f.dataType) for t, f in pairs])
+
+    # Spark's reader gives a task whole files if fields may span lines, which is all that files of one split need.
+    if _largest_file(spark, path) <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
+        if infer_types:
+            schema = typed(spark.read.options(**options, multiLine=True, inferSchema=True).csv(path).schema)
+            rows = spark.read.options(**options, multiLine=True).csv(path, schema)
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+        return rows.withColumn(position, place) if position else rows
+
+    records, schema = read_records(spark, path, separator).where("record != ''"), rows.schema
+    if infer_types:
+        header_first = records.where("number = 0").limit(1).union(records.where("number > 0")).select("record")
+        strings = getattr(header_first._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+        schema = typed(DataFrame(spark.read.options(**options, inferSchema=True)._jreader.csv(strings), spark).schema)
+    settings = {name: str(value) for name, value in options.items()}
+    parsed = records.where("number > 0").withColumn("fields", F.from_csv("record", schema.toDDL(), settings))
+    return parsed.select("fields.*", *([F.struct("file", "number").alias(position)] if position else []))
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
