@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,15 +19,17 @@ from fieldlens.functions.values import indicator
 from fieldlens.models.kernels import KernelMap, kernel_features
 from fieldlens.models.linear import LinearModel
 from fieldlens.operators.vectors import Sums, as_matrix, draw_vectors, map_vectors, sum_over_batches
-from fieldlens.runtime import SEED, cached, materialize, training_partitions
+from fieldlens.runtime import SEED, cached, training_partitions
 
 SVM_LANDMARKS = 256
 # The hinge's corner is rounded over this distance to either side, which gives Newton's method a curvature.
 HINGE_SMOOTHING = 0.5
 SVM_TOLERANCE = 1e-4
 SVM_MAX_PASSES = 100
-# The margin itself is approximate, so further digits of its calibration are not worth their passes over the rows.
-CALIBRATION_TOLERANCE = 1e-6
+# Margins are calibrated in this many bins, which are finest near the boundary.
+CALIBRATION_BINS = 4096
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -85,20 +88,14 @@ class KernelSvm:
     calibration: Logistic
 
     @classmethod
-    def fit(cls, examples: Examples, c: float = 1.0, seed: int = SEED) -> KernelSvm:
+    def fit(cls, examples: Examples, c: float = 1.0, landmarks: int = SVM_LANDMARKS, seed: int = SEED) -> KernelSvm:
         """Minimise ``c`` times the summed hinge loss plus half the squared norm, with gamma = 1 / dimension."""
         with cached(examples.rows.select("id", "label", F.array(*examples.features).alias("vector"))) as rows:
-            basis, _ = kernel_features("rbf", draw_vectors(rows, examples.n, SVM_LANDMARKS, seed))
+            basis, _ = kernel_features("rbf", draw_vectors(rows, examples.n, landmarks, seed))
             weights = _minimise_hinge(rows, basis, c)
             margin = basis.then(weights[:-1], weights[-1])
-            margins = materialize(rows.select("label", map_vectors("vector", margin, "double").alias("margin")))
-
-        scored = Examples(margins, ["margin"], examples.n, examples.positives)
-        calibration = Logistic.fit(scored, tolerance=CALIBRATION_TOLERANCE)
-        if calibration.log_odds.weights[0] < 0:
-            base_rate = math.log(examples.positives / (examples.n - examples.positives))
-            calibration = Logistic(["margin"], LinearModel([0.0], base_rate))
-        return cls(examples.features, margin, calibration)
+            calibration = _calibrate(rows.select("label", map_vectors("vector", margin, "double").alias("margin")))
+        return cls(examples.features, margin, Logistic(["margin"], calibration))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``predicted``, which follows the sign of the margin."""
@@ -108,6 +105,25 @@ class KernelSvm:
         )
 
 
+def _calibrate(margins: DataFrame) -> LinearModel:
+    """The log odds as a rising line in the ``margin``, by Newton's method on a histogram of all rows."""
+    bins = margins.groupBy(F.floor(F.atan("margin") * (CALIBRATION_BINS / math.pi)))
+    _, margin, n, positives = np.array(sorted(bins.agg(F.avg("margin"), F.count("*"), F.sum("label")).collect())).T
+    design, penalty = np.column_stack([margin, np.ones(len(margin))]), np.diag([1.0, 0.0])
+    line = flat = np.array([0.0, math.log(positives.sum() / (n - positives).sum())])
+
+    def loss(line: np.ndarray) -> float:
+        return n @ np.logaddexp(0, design @ line) - positives @ design @ line + line[0] ** 2 / 2
+
+    for _ in range(50):
+        chance = 0.5 + 0.5 * np.tanh(design @ line / 2)
+        curvature = design.T * (n * chance * (1 - chance)) @ design + penalty
+        step = np.linalg.solve(curvature, design.T @ (n * chance - positives) + penalty @ line)
+        line = min((line - step / 2**halvings for halvings in range(8)), key=loss)
+    slope, intercept = (line if line[0] >= 0 else flat).tolist()
+    return LinearModel([slope], intercept)
+
+
 def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:
     """The feature weights and, last, the intercept, by Newton's method in the primal (Chapelle, 2007).
 
@@ -128,6 +144,8 @@ def _minimise_hinge(rows: DataFrame, basis: KernelMap, c: float) -> np.ndarray:
         step = np.linalg.solve(c * hessian + np.eye(len(trial)), gradient)
         if gradient @ step <= SVM_TOLERANCE * objective:
             break
+    else:
+        log.warning("the support vector machine had not converged after %d passes", SVM_MAX_PASSES)
     return weights
 
 

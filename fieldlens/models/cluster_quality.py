@@ -1,18 +1,23 @@
-"""How well labellings separate z-scored vectors: silhouette, Davies-Bouldin index and cluster profiles."""
+"""How well labellings separate z-scored vectors: silhouette, Davies-Bouldin index and cluster profiles.
+
+Figures per cluster stay in tables, so a labelling may have any number of clusters.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from fieldlens.operators.joins import LookupTable, lookup, lookup_all
 from fieldlens.operators.scaling import Scaler
 from fieldlens.operators.vectors import (
     Sums,
@@ -23,106 +28,95 @@ from fieldlens.operators.vectors import (
     sum_over_batches,
     uniform_draw,
 )
-from fieldlens.runtime import SEED, collect_bounded, small_frame
+from fieldlens.runtime import SEED, materialize, small_frame, task_count
 
-MAX_CLUSTERS = 4096
-# Clusters of up to this many distinct points are measured exactly; larger ones by about this many representatives.
-REPRESENTATIVES = 1024
+SILHOUETTE_TOLERANCE = 0.01
+# Centroids are compared in tiles of two blocks of about this many clusters.
+BLOCK_CLUSTERS = 2048
 
-_CHUNK_ROWS = 256
+_CLUSTER = ["labeling", "cluster"]
+_CHUNK_DISTANCES = 1 << 18
 # Squared distances below this are rounding noise between equal points.
 _COINCIDENT = 1e-12
 
 
 @dataclass(frozen=True)
 class Labelings:
-    """Any number of labellings of the same points, in long form, and a summary of each of their clusters."""
+    """A few labellings of the same points in long form, each point with the size and moments of its cluster.
+
+    ``sizes`` has, per labelling, the number ``n`` of its rows and its ``n_clusters``.
+    """
 
     members: DataFrame
-    clusters: Sequence[Row]
+    sizes: Mapping[Any, Row]
 
     @classmethod
     def of(cls, points: DataFrame, dimension: int) -> Labelings:
-        """Summarise rows ``(labeling, cluster, id, vector, weight)``. They are scanned up to three times."""
+        """Summarise rows ``(labeling, cluster, id, vector, weight)``. They are scanned up to four times."""
         weight, elements = F.col("weight"), [F.col("vector")[i] for i in range(dimension)]
-        summary = points.groupBy("labeling", "cluster").agg(
+        summary = points.groupBy(*_CLUSTER).agg(
             F.sum(weight).alias("n"),
-            F.count("*").alias("n_distinct"),
             F.array(*(F.sum(weight * x) / F.sum(weight) for x in elements)).cast("array<double>").alias("centroid"),
             (F.sum(weight * sum(x * x for x in elements)) / F.sum(weight)).alias("mean_square"),
         )
         variance = F.col("mean_square") - sum(F.col("centroid")[i] ** 2 for i in range(dimension))
-        summary = summary.withColumn("variance", F.greatest(variance, F.lit(0.0))).drop("mean_square")
-        clusters = sorted(collect_bounded(summary, MAX_CLUSTERS, "clusters"))
-        schema = StructType(list(summary.schema)).add("slot", "integer")
-        slots = small_frame(points.sparkSession, [(*row, slot) for slot, row in enumerate(clusters)], schema)
-        return cls(points.join(F.broadcast(slots), ["labeling", "cluster"]), clusters)
-
-    def slots(self) -> dict[Any, list[int]]:
-        """Per labelling, the positions of its clusters in ``clusters``."""
-        grouped: dict[Any, list[int]] = {}
-        for slot, row in enumerate(self.clusters):
-            grouped.setdefault(row.labeling, []).append(slot)
-        return grouped
-
-
-@dataclass(frozen=True)
-class _Cluster:
-    """A cluster's exact moments and weighted representatives."""
-
-    n: int
-    centroid: np.ndarray
-    variance: float
-    points: np.ndarray
-    shares: np.ndarray
-
-    def mean_distance(self, vectors: np.ndarray) -> np.ndarray:
-        """The moments give the mean squared distance exactly; representatives only supply the step to the mean."""
-        squares = squared_distances(vectors, self.points)
-        estimated = squares @ self.shares
-        exact = np.square(vectors - self.centroid).sum(axis=1) + self.variance
-        correction = np.sqrt(exact / np.maximum(estimated, _COINCIDENT))
-        return np.where(exact > _COINCIDENT, np.sqrt(squares, out=squares) @ self.shares * correction, 0.0)
+        clusters = materialize(summary.withColumn("variance", F.greatest(variance, F.lit(0.0))).drop("mean_square"))
+        sizes = clusters.groupBy("labeling").agg(F.sum("n").alias("n"), F.count("*").alias("n_clusters")).collect()
+        members = lookup_all(points, [LookupTable.of(clusters, *_CLUSTER)], "inner")
+        return cls(members, {row.labeling: row for row in sorted(sizes)})
 
 
 def silhouettes(
-    labelings: Labelings, representatives: int = REPRESENTATIVES, seed: int = SEED
+    labelings: Labelings, tolerance: float = SILHOUETTE_TOLERANCE, seed: int = SEED
 ) -> dict[Any, float | None]:
-    """Per labelling, the mean silhouette of all rows by plain Euclidean distance; None for a single cluster.
+    """Per labelling, the mean silhouette by plain Euclidean distance, within ``tolerance``; None for one cluster.
 
-    Every row is scored, against a bounded summary of each cluster instead of all its members, which makes the
-    work linear. MLlib's evaluator is linear too, but measures squared distances and gives other values.
+    The exact mean needs all pairs of rows. Here every row has a chance to be scored and a chance to represent its
+    cluster, and is weighted back by it. Both chances follow from the tolerance and reach 1 where there are few rows.
+    MLlib's evaluator is cheaper still, but measures squared distances and gives other values.
     """
-    slots = labelings.slots()
-    contested = {name: group for name, group in slots.items() if len(group) > 1}
+    contested = {name: size.n for name, size in labelings.sizes.items() if size.n_clusters > 1}
     if not contested:
-        return dict.fromkeys(slots)
-    clusters = _represent(labelings, representatives, seed)
-    rows = labelings.members.select("slot", "vector", "weight")
-    totals = sum_over_batches(rows, partial(_silhouette_sums, clusters, list(contested.values())))
-    return dict.fromkeys(slots) | {name: float(score / n) for name, (score, n) in zip(contested, totals, strict=True)}
+        return dict.fromkeys(labelings.sizes)
+    members = labelings.members.where(F.col("labeling").isin(*contested))
+    # Scores lie between -1 and 1, so the tolerance is at least 2.5 standard errors, and usually about ten.
+    chance = F.least((2.5 / tolerance) ** 2 * F.col("weight") / min(contested.values()), F.lit(1.0))
+    drawn = _drawn(members, chance, seed + 1).select(*_CLUSTER, "n", "vector", "weight").toArrow()
+    probes = {name: drawn.filter(pc.field("labeling") == name) for name in contested}
+
+    representatives = _representatives(members, 0.1 / tolerance**2, seed)
+    distances = sum_over_batches(representatives, partial(_own_and_nearest_other, probes), np.minimum)
+    means = dict.fromkeys(labelings.sizes)
+    for (name, scored), (own, outside) in zip(probes.items(), distances, strict=True):
+        size = scored["n"].to_numpy()
+        inside = own * size / np.maximum(size - 1, 1)
+        scores = np.where(size > 1, (outside - inside) / np.maximum(np.maximum(inside, outside), _COINCIDENT), 0.0)
+        means[name] = float(np.average(scores, weights=scored["weight"].to_numpy()))
+    return means
 
 
 def davies_bouldin(labelings: Labelings) -> DataFrame:
     """Per cluster its ``scatter`` and the cluster it overlaps most, and per labelling the mean of those ratios."""
-    distance = F.sqrt(squared_distance("vector", "centroid"))
-    scatter_of = dict(
-        labelings.members.groupBy("slot").agg(F.sum(F.col("weight") * distance) / F.sum("weight")).collect()
+    spark, distance = labelings.members.sparkSession, F.sqrt(squared_distance("vector", "centroid"))
+    scatter = (F.sum(F.col("weight") * distance) / F.sum("weight")).alias("scatter")
+    clusters = labelings.members.groupBy(*_CLUSTER, "centroid").agg(scatter)
+
+    # The index is defined over all pairs of clusters. A tile emits only the worst partner of each of its own.
+    n_blocks = math.ceil(max((size.n_clusters for size in labelings.sizes.values()), default=1) / BLOCK_CLUSTERS)
+    own = F.pmod(F.xxhash64("cluster"), F.lit(n_blocks))
+    tiles = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), lambda other: F.sort_array(F.array(own, other)))
+    types = dict(clusters.dtypes)
+    schema = "labeling {labeling}, cluster {cluster}, scatter double, other {cluster}, ratio double".format(**types)
+    partners = clusters.withColumn("tile", F.explode(tiles)).groupBy("labeling", "tile").applyInArrow(_overlaps, schema)
+
+    worst = F.min(F.when(F.col("ratio") >= 0, F.struct(-F.col("ratio"), "other", "ratio")))
+    report = materialize(
+        partners.groupBy(*_CLUSTER).agg(
+            F.max("scatter").alias("scatter"), worst.other.alias("worst_cluster"), worst.ratio.alias("worst_ratio")
+        )
     )
-
-    report = []
-    for name, slots in labelings.slots().items():
-        clusters = [labelings.clusters[slot] for slot in slots]
-        scatter, centroids = np.array([scatter_of[slot] for slot in slots]), np.array([c.centroid for c in clusters])
-        worst = [_worst_overlap(own, scatter, centroids) for own in range(len(slots))]
-        index = float(np.mean([ratio for _, ratio in worst]))
-        for cluster, spread, (other, ratio) in zip(clusters, scatter, worst, strict=True):
-            overlap = (clusters[other].cluster, ratio, index) if len(slots) > 1 else (None, None, None)
-            report.append((name, cluster.cluster, spread, *overlap))
-
-    types = dict(labelings.members.dtypes)
-    schema = "labeling {labeling}, cluster {cluster}, scatter double, worst_cluster {cluster}".format(**types)
-    return small_frame(labelings.members.sparkSession, report, f"{schema}, worst_ratio double, davies_bouldin double")
+    indexes = report.groupBy("labeling").agg(F.avg("worst_ratio").alias("davies_bouldin"))
+    return lookup(report, small_frame(spark, indexes.collect(), indexes.schema), "labeling")
 
 
 def cluster_profiles(df: DataFrame, cluster: str, scaler: Scaler, extras: Sequence[Column] = ()) -> DataFrame:
@@ -140,48 +134,58 @@ def cluster_profiles(df: DataFrame, cluster: str, scaler: Scaler, extras: Sequen
     return shared.select("*", F.inline("_centres")).drop("_centres")
 
 
-def _represent(labelings: Labelings, size: int, seed: int) -> list[_Cluster]:
-    """Draw about ``size`` points per cluster, favouring frequent and outlying ones, and weight them back."""
+def _drawn(members: DataFrame, chance: Column, seed: int) -> DataFrame:
+    """The members that are drawn with this chance, each weighted for those that are not."""
+    drawn = members.withColumn("chance", chance).where(uniform_draw("id", seed) < F.col("chance"))
+    return drawn.withColumn("weight", F.col("weight") / F.col("chance"))
+
+
+def _representatives(members: DataFrame, size: float, seed: int) -> DataFrame:
+    """One row per cluster with its moments and about ``size`` points, favouring frequent and outlying ones."""
     remoteness = F.coalesce(F.try_divide(squared_distance("vector", "centroid"), "variance"), F.lit(1.0))
-    odds = size * F.col("weight") / F.col("n") * (1 + remoteness) / 2
-    chance = F.when(F.col("n_distinct") <= size, 1.0).otherwise(F.least(odds, F.lit(1.0)))
-    drawn = labelings.members.withColumn("chance", chance).where(uniform_draw("id", seed) < F.col("chance"))
-    table = drawn.select("slot", "vector", (F.col("weight") / F.col("chance")).alias("weight")).toArrow()
-    slots, points, weights = table["slot"].to_numpy(), as_matrix(table["vector"]), table["weight"].to_numpy()
-
-    clusters = []
-    for slot, row in enumerate(labelings.clusters):
-        own = slots == slot
-        clusters.append(
-            _Cluster(row.n, np.array(row.centroid), row.variance, points[own], weights[own] / weights[own].sum())
-        )
-    return clusters
-
-
-def _silhouette_sums(clusters: Sequence[_Cluster], labelings: Sequence[list[int]], batch: pa.RecordBatch) -> Sums:
-    slots, vectors, weights = batch["slot"].to_numpy(), as_matrix(batch["vector"]), batch["weight"].to_numpy()
-    sums = []
-    for group in labelings:
-        rows, total = np.flatnonzero(np.isin(slots, group)), 0.0
-        for chunk in in_chunks(rows, _CHUNK_ROWS):
-            total += weights[chunk] @ _scores(
-                [clusters[slot] for slot in group], slots[chunk] - group[0], vectors[chunk]
-            )
-        sums.append(np.array([total, weights[rows].sum()]))
-    return sums
-
-
-def _scores(clusters: Sequence[_Cluster], labels: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    distances = np.column_stack([cluster.mean_distance(vectors) for cluster in clusters])
-    own, size = (np.arange(len(labels)), labels), np.array([cluster.n for cluster in clusters])[labels]
-    inside = distances[own] * size / np.maximum(size - 1, 1)
-    distances[own] = np.inf
-    outside = distances.min(axis=1)
-    return np.where(size > 1, (outside - inside) / np.maximum(np.maximum(inside, outside), _COINCIDENT), 0.0)
-
-
-def _worst_overlap(own: int, scatter: np.ndarray, centroids: np.ndarray) -> tuple[int, float]:
-    separation = np.linalg.norm(centroids - centroids[own], axis=1)
-    ratios = (scatter + scatter[own]) / np.where(separation > _COINCIDENT, separation, np.inf)
-    ratios[own] = -1.0
-    return int(ratios.argmax()), float(ratios.max())
+    drawn = _drawn(members, F.least(size * F.col("weight") / F.col("n") * (1 + remoteness) / 2, F.lit(1.0)), seed)
+    by_cluster = drawn.repartition(task_count(members.sparkSession), *_CLUSTER).groupBy(*_CLUSTER)
+    moments = [F.first(name).alias(name) for name in ("centroid", "variance")]
+    return by_cluster.agg(*moments, F.collect_list(F.struct("vector", "weight")).alias("points"))
+
+
+def _own_and_nearest_other(probes: Mapping[Any, pa.Table], clusters: pa.RecordBatch) -> Sums:
+    """Per labelling and probe, its mean distance to its own cluster and the least to another, among these."""
+    found = []
+    for name, scored in probes.items():
+        vectors, labels = as_matrix(scored["vector"]), scored["cluster"].to_numpy()
+        own, other = nearest = np.full((2, len(scored)), np.inf)
+        for cluster in clusters.filter(pc.equal(clusters["labeling"], name)).to_pylist():
+            distances, is_own = _mean_distances(vectors, cluster), labels == cluster["cluster"]
+            own[is_own] = distances[is_own]
+            np.minimum(other, distances, out=other, where=~is_own)
+        found.append(nearest)
+    return found
+
+
+def _mean_distances(vectors: np.ndarray, cluster: Mapping[str, Any]) -> np.ndarray:
+    """The moments give the mean squared distance exactly; representatives only supply the step to the mean."""
+    points, weights = (np.array([point[name] for point in cluster["points"]]) for name in ("vector", "weight"))
+    shares, means = weights / weights.sum(), []
+    for chunk in in_chunks(vectors, _CHUNK_DISTANCES // len(points)):
+        squares, offsets = squared_distances(chunk, points), chunk - cluster["centroid"]
+        exact = np.vecdot(offsets, offsets) + cluster["variance"]
+        correction = np.sqrt(exact / np.maximum(squares @ shares, _COINCIDENT))
+        means.append(np.where(exact > _COINCIDENT, np.sqrt(squares, out=squares) @ shares * correction, 0.0))
+    return np.concatenate(means)
+
+
+def _overlaps(tile: pa.Table) -> pa.Table:
+    """For each cluster of a tile, the ``other`` with the highest ``ratio``, the smaller on a tie; -1 if it is alone."""
+    tile = tile.sort_by("cluster")
+    scatter, centroids = tile["scatter"].to_numpy(), as_matrix(tile["centroid"])
+    partners, highest = [], []
+    for own, centroid in enumerate(centroids):
+        offsets = centroids - centroid
+        separation = np.sqrt(np.vecdot(offsets, offsets))
+        ratios = (scatter + scatter[own]) / np.where(separation > _COINCIDENT, separation, np.inf)
+        ratios[own] = -1.0
+        partners.append(ratios.argmax())
+        highest.append(ratios.max())
+    report = tile.select([*_CLUSTER, "scatter"])
+    return report.append_column("other", tile["cluster"].take(partners)).append_column("ratio", pa.array(highest))

@@ -6,6 +6,7 @@ each anchor's count and mean. A fitted clustering is a rule on the vector, so la
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +22,14 @@ from fieldlens.runtime import SEED, cached, small_frame
 MICRO_CLUSTERS = 1024
 RESTARTS = 20
 # Of the restarts on the micro-clusters, this many of the best go on to passes over all rows.
-FINALISTS = 3
+FINALISTS = 10
 MAX_PASSES = 300
 # A run has converged once moving its centres would save less than this share of its inertia.
 TOLERANCE = 1e-4
 MERGE_SCHEMA = "step int, left int, right int, distance double, size bigint"
 
+log = logging.getLogger(__name__)
+
 
 def nearest_centre(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre; the first of those that only rounding tells apart."""
@@ -44,9 +47,9 @@ class MicroClusters:
     means: np.ndarray
 
     @classmethod
-    def of(cls, points: Points, seed: int = SEED) -> MicroClusters:
-        """Summarise all of ``points``, which must not be empty."""
-        anchors = points.landmarks(MICRO_CLUSTERS, seed)
+    def of(cls, points: Points, count: int = MICRO_CLUSTERS, seed: int = SEED) -> MicroClusters:
+        """Summarise all of ``points``, which must not be empty, around at most ``count`` anchors."""
+        anchors = points.landmarks(count, seed)
         sizes, sums, _ = sum_over_batches(points.frame, partial(_assignment_sums, [anchors]))
         used = sizes > 0
         return cls(anchors[used], sizes[used], sums[used] / sizes[used, None])
@@ -58,6 +61,7 @@ class KMeans:
 
     centres: np.ndarray
     inertia: float
+    converged: bool = True
 
     def label(self, vector: Column | str) -> Column:
         """The cluster of each row, from 0."""
@@ -77,7 +81,10 @@ def fit_kmeans(
         runs = _lloyd(
             starts, lambda active: sum_over_batches(frame, partial(_assignment_sums, active)), micro.anchors, tolerance
         )
-    return {k: min((run for run in runs if len(run.centres) == k), key=attrgetter("inertia")) for k in ks}
+    best = {k: min((run for run in runs if len(run.centres) == k), key=attrgetter("inertia")) for k in ks}
+    if unsettled := [k for k, run in best.items() if not run.converged]:
+        log.warning("k-means had not converged after %d passes for k in %s", MAX_PASSES, unsettled)
+    return best
 
 
 @dataclass(frozen=True)
@@ -156,8 +163,9 @@ def _lloyd(
         for centres, sizes, totals, inertia in zip(measured, sums[::3], sums[1::3], sums[2::3], strict=True):
             means = totals / np.maximum(sizes, 1)[:, None]
             saving = sizes @ np.square(means - centres).sum(axis=1)
-            if not remaining or (sizes.all() and saving <= tolerance * inertia + 1e-18):
-                finished.append(KMeans(centres, float(inertia)))
+            converged = bool(sizes.all() and saving <= tolerance * inertia + 1e-18)
+            if converged or not remaining:
+                finished.append(KMeans(centres, float(inertia), converged))
                 continue
             for empty in np.flatnonzero(sizes == 0):
                 means[empty] = spare[squared_distances(spare, means).min(axis=1).argmax()]

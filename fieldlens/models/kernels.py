@@ -29,7 +29,8 @@ KERNELS: dict[str, Callable[[np.ndarray, np.ndarray], np.ndarray]] = {
 }
 # These are dot products in the original dimensions, so the coordinate axes are exact landmarks.
 _AXIS_KERNELS = ("linear", "cosine")
-_NEGLIGIBLE = 1e-11
+# Directions weaker than this share of the strongest are dropped.
+_NEGLIGIBLE, _NEGLIGIBLE_IF_SIGNED = 1e-11, 3e-4
 
 
 @dataclass(frozen=True)
@@ -53,17 +54,15 @@ class KernelMap:
         return KernelMap(self.kernel, self.landmarks, self.weights @ weights, offset)
 
 
-def kernel_features(kernel: str, landmarks: np.ndarray, is_sample: bool = True) -> tuple[KernelMap, np.ndarray]:
+def kernel_features(kernel: str, landmarks: np.ndarray) -> tuple[KernelMap, np.ndarray]:
     """Features ``f`` and ``signs`` for which ``sum(f(x) * signs * f(y))`` approximates ``kernel(x, y)``.
 
-    The sigmoid kernel has negative eigenvalues, hence the signs. Its weakest directions on a sample are
-    unstable, so there only the stronger half is kept (Nakatsukasa and Park, 2023).
+    The sigmoid kernel has negative eigenvalues, hence the signs. Its weak directions are unstable and
+    need a higher threshold (Nakatsukasa and Park, 2023).
     """
     if kernel in _AXIS_KERNELS:
         landmarks = np.eye(landmarks.shape[1])
     values, directions = np.linalg.eigh(KERNELS[kernel](landmarks, landmarks))
     strength = np.abs(values)
-    kept = strength > _NEGLIGIBLE * strength.max()
-    if kernel == "sigmoid" and is_sample:
-        kept &= strength >= np.median(strength)
+    kept = strength > (_NEGLIGIBLE_IF_SIGNED if kernel == "sigmoid" else _NEGLIGIBLE) * strength.max()
     return KernelMap(kernel, landmarks, directions[:, kept] / np.sqrt(strength[kept])), np.sign(values[kept])

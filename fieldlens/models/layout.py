@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import principal_components
 from fieldlens.operators.cells import Cells, rows_per_cell
+from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.vectors import Points, as_arrow, as_matrix, draw_vectors, map_vectors, uniform_draw
 from fieldlens.runtime import SEED, materialize, task_count
 
@@ -33,20 +34,38 @@ START_SPREAD = 2.5
 MAX_MOVE = 4.0
 
 
-def neighbor_layout(points: Points, graph: DataFrame, min_dist: float = 0.1, seed: int = SEED) -> DataFrame:
-    """``(id, x, y)`` for the ``points``, given their ``graph`` of rows ``(id, neighbor_id, distance)``."""
+def neighbor_layout(
+    points: Points, graph: DataFrame, min_dist: float = 0.1, sweeps: int = SWEEPS, seed: int = SEED
+) -> DataFrame:
+    """``(id, x, y)`` for the ``points``, given their ``graph`` of rows ``(id, neighbor_id, distance)``.
+
+    The step size falls to zero over the ``sweeps``, so the layout always comes to rest. More cool it more slowly.
+    """
     positions = materialize(_starting_positions(points, seed))
     if points.n_distinct > 1:
         edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
         tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, TILE_ROWS)
-        for sweep in range(SWEEPS):
+        for sweep in range(sweeps):
             tiles = Cells.fit(positions, points.n_distinct, 2, tile_rows, seed + sweep)
             background = draw_vectors(positions, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
-            relaxation = _Relaxation(sweep, seed, points.n_distinct, *curve, background)
+            relaxation = _Relaxation(sweep, sweeps, seed, points.n_distinct, *curve, background)
             positions = materialize(_sweep(positions, edges, tiles, relaxation))
     return positions.select("id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y"))
 
 
+def place_among(new: DataFrame, layout: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+    """Rows ``(id, vector, x, y)`` for ``new`` vectors in a finished ``layout`` of such rows, which does not move.
+
+    Each goes, regardless of the other new ones, to where most of its ``k`` nearest lie. Their mean could be anywhere
+    between two islands of the layout.
+    """
+    new = materialize(new.select("id", "vector"))
+    nearest = nearest_neighbors(new, layout, k, reach=reach)
+    lists = nearest.groupBy("id").agg(F.sort_array(F.collect_list(F.array("rank", "x", "y"))).alias("near"))
+    placed = lists.select("id", map_vectors(F.flatten("near"), _densest_spots, "array<double>").alias("spot"))
+    return new.join(placed, "id").select("id", "vector", F.col("spot")[0].alias("x"), F.col("spot")[1].alias("y"))
+
+
 def fuzzy_edges(graph: DataFrame) -> DataFrame:
     """Both directions of each edge, with the ``strength`` that at least one end counts the other as close."""
     lists = graph.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("distance", "neighbor_id"))).alias("nearest"))
@@ -91,6 +110,17 @@ def _memberships(distances: np.ndarray) -> np.ndarray:
     return strengths
 
 
+def _densest_spots(neighbors: np.ndarray) -> np.ndarray:
+    """Per row of repeated ``(rank, x, y)``: the mean position around the neighbour with most others close."""
+    places = neighbors.reshape(len(neighbors), -1, 3)[:, :, 1:]
+    apart = np.square(places[:, :, None] - places[:, None]).sum(axis=3)
+    # What counts as close is the usual gap between these neighbours, so it follows the density of the layout.
+    gap = np.median(np.sort(apart)[:, :, :2].max(axis=2), axis=1)
+    support = np.exp(-apart / (2 * gap[:, None, None] + 1e-12))
+    weights = support[np.arange(len(support)), support.sum(axis=2).argmax(axis=1), :, None]
+    return (weights * places).sum(axis=1) / weights.sum(axis=1)
+
+
 def _closeness_curve(min_dist: float) -> tuple[float, float]:
     """The a and b for which ``1 / (1 + a * d^2b)`` best follows 1 up to ``min_dist`` and exponential decay beyond."""
     d = np.linspace(0, 3, 100)[:, None, None]
@@ -113,6 +143,7 @@ class _Relaxation:
     """One sweep's work on a tile: sampled edges pull their ends together, and random points push them apart."""
 
     sweep: int
+    n_sweeps: int
     seed: int
     n_points: int
     a: float
@@ -141,7 +172,7 @@ class _Relaxation:
 
             pulls = _total_per_point(pulled, self._pull(places[pulled] - places[targets[drawn]]), n_own)
             pushes = _total_per_point(pushed, self._push(places[pushed] - places[pushers]), n_own)
-            rate = 1 - (self.sweep + epoch / EPOCHS_PER_SWEEP) / SWEEPS
+            rate = 1 - (self.sweep + epoch / EPOCHS_PER_SWEEP) / self.n_sweeps
             places[:n_own] += rate * (pulls + pushes)
 
         moved = np.column_stack([places[:n_own].real, places[:n_own].imag])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ RANK_TOLERANCE = 1e-11
 MAX_SWEEPS = 20_000
 SWEEP_TOLERANCE = 1e-11
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -61,6 +64,8 @@ def elastic_net(moments: Moments, alpha: float = 0.01, l1_ratio: float = 0.5) ->
             weights[j] = (pull - min(max(pull, -l1), l1)) / (gram[j, j] + l2)
         if gram.diagonal() @ (weights - previous) ** 2 <= SWEEP_TOLERANCE * moments.covariance[-1, -1]:
             break
+    else:
+        log.warning("coordinate descent had not converged after %d sweeps", MAX_SWEEPS)
 
     # The sweeps have settled which weights stay, and their signs. One linear solve now makes them exact.
     kept, curvature = np.flatnonzero(weights), gram + l2 * np.eye(len(gram))

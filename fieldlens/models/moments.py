@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from fieldlens.runtime import collect_bounded
 
-MAX_GROUPS = 10_000
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -25,16 +23,23 @@ class Moments:
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str]) -> Moments:
-        """The moments of the whole table, from one aggregate."""
-        return cls._from_sums(df.agg(*_sums(columns)).first())
+    def of(cls, df: DataFrame, columns: Sequence[str], weight: str | None = None) -> Moments:
+        """The moments of the whole table, from one aggregate. A row stands for as many as its ``weight`` says."""
+        return cls._from_sums(df.agg(*_sums(columns, weight)).first())
 
     @classmethod
-    def per_group(cls, df: DataFrame, columns: Sequence[str], group: str) -> dict[Any, Moments]:
-        """The moments of each group, from one aggregate."""
-        rows = collect_bounded(df.groupBy(group).agg(*_sums(columns)), MAX_GROUPS, f"values of {group}")
+    def per_group(cls, df: DataFrame, columns: Sequence[str], group: str, n_groups: int) -> dict[Any, Moments]:
+        """The moments of each of a known, small number of groups, such as folds, from one aggregate."""
+        rows = collect_bounded(df.groupBy(group).agg(*_sums(columns)), n_groups, f"values of {group}")
         return {row[0]: cls._from_sums(row) for row in rows}
 
+    @classmethod
+    def between_classes(cls, df: DataFrame, columns: Sequence[str], label: str) -> tuple[Moments, int]:
+        """The moments when every row is replaced by the mean of its class, and the number of classes, however large."""
+        means = df.groupBy(label).agg(F.count("*").alias("_size"), *(F.avg(name).alias(name) for name in columns))
+        row = means.agg(*_sums(columns, "_size"), F.count("*").alias("n_classes")).first()
+        return cls._from_sums(row), row.n_classes
+
     @classmethod
     def _from_sums(cls, row: Row) -> Moments:
         mean, products = (
@@ -46,8 +51,9 @@ class Moments:
         return cls(row.n, mean, second - np.outer(mean, mean))
 
 
-def _sums(columns: Sequence[str]) -> list[Column]:
-    values = [f"double(`{name}`)" for name in columns]
-    sums = ", ".join(f"sum({value})" for value in values)
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(values, 2))
-    return [F.count("*").alias("n"), F.expr(f"array({sums}) AS sums"), F.expr(f"array({products}) AS products")]
+def _sums(columns: Sequence[str], weight: str | None = None) -> list[Column]:
+    values, times = [f"double(`{name}`)" for name in columns], f"`{weight}` * " if weight else ""
+    sums = ", ".join(f"sum({times}{value})" for value in values)
+    products = ", ".join(f"sum({times}{a} * {b})" for a, b in combinations_with_replacement(values, 2))
+    n = F.zeroifnull(F.sum(weight)) if weight else F.count("*")
+    return [n.alias("n"), F.expr(f"array({sums}) AS sums"), F.expr(f"array({products}) AS products")]

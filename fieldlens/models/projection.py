@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.models.kernels import KERNELS, KernelMap, kernel_features
@@ -42,30 +42,38 @@ def principal_components(moments: Moments, k: int = 2) -> Projection:
     return Projection(moments.mean, _oriented(axes), variances / (np.trace(moments.covariance) or 1.0))
 
 
-def discriminant_axes(classes: Collection[Moments], k: int = 2) -> Projection:
-    """Up to ``k`` axes that best separate the classes, each with a pooled within-class variance of 1."""
-    n = sum(group.n for group in classes)
-    centre = sum(group.n * group.mean for group in classes) / n
-    within = sum(group.n * group.covariance for group in classes) / max(n - len(classes), 1)
-    between = sum(group.n * np.outer(group.mean - centre, group.mean - centre) for group in classes) / n
+def discriminant_axes(df: DataFrame, features: Sequence[str], label: str, k: int = 2) -> Projection | None:
+    """Up to ``k`` axes that best separate the classes, each with a pooled within-class variance of 1.
+
+    Returns None for fewer than two classes.
+    """
+    class_means, n_classes = Moments.between_classes(df, features, label)
+    if n_classes < 2:
+        return None
+    total, between = Moments.of(df, features), class_means.covariance
+    within = (total.covariance - between) * (total.n / (total.n - n_classes) if total.n > n_classes else 0.0)
 
     spread, directions = np.linalg.eigh(within)
     has_spread = spread > RANK_TOLERANCE * np.trace(within + between)
     whitening = directions[:, has_spread] / np.sqrt(spread[has_spread])
     whitened = whitening.T @ between @ whitening
-    separation, axes = _leading_eigenvectors(whitened, min(k, len(classes) - 1))
-    return Projection(centre, _oriented(axes @ whitening.T), separation / (np.trace(whitened) or 1.0))
+    separation, axes = _leading_eigenvectors(whitened, min(k, n_classes - 1))
+    return Projection(total.mean, _oriented(axes @ whitening.T), separation / (np.trace(whitened) or 1.0))
 
 
 def kernel_components(
-    points: Points, kernels: Sequence[str] = tuple(KERNELS), k: int = 2, seed: int = SEED
+    points: Points,
+    kernels: Sequence[str] = tuple(KERNELS),
+    k: int = 2,
+    n_landmarks: int = KERNEL_LANDMARKS,
+    seed: int = SEED,
 ) -> dict[str, KernelMap]:
     """Per kernel, the map to the first ``k`` kernel principal components.
 
     Landmarks only fix the basis. The covariance in that basis comes from all rows, in one pass for all kernels.
     """
-    landmarks = points.landmarks(KERNEL_LANDMARKS, seed)
-    bases = [kernel_features(kernel, landmarks, len(landmarks) < points.n_distinct) for kernel in kernels]
+    landmarks = points.landmarks(n_landmarks, seed)
+    bases = [kernel_features(kernel, landmarks) for kernel in kernels]
     sums = sum_over_batches(points.frame, partial(_feature_sums, [features for features, _ in bases]))
 
     fitted = {}

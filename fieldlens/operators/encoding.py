@@ -60,37 +60,40 @@ def attach_group_means(df: DataFrame, means: Mapping[str, tuple[str, str]], fit_
 
 @dataclass(frozen=True)
 class TargetMeans:
-    """Each category's smoothed mean target, once per view. A view is a choice of rows, such as all but one fold."""
+    """Each category's smoothed mean target, with the rows of any folds left out.
+
+    A tally is an array of the target's sum and count over all rows, followed by the same two for each fold. ``table``
+    has one per category, and ``overall`` is that of the whole input.
+    """
 
     columns: Sequence[str]
     table: DataFrame
-    priors: Sequence[float]
+    overall: Sequence[float]
 
     @classmethod
-    def fit(
-        cls, df: DataFrame, columns: Sequence[str], target: str, views: Sequence[Column] | None = None
-    ) -> TargetMeans:
-        """Fit all ``views`` in one aggregate. By default there is a single one, of all rows."""
-        seen = {
-            f"_view_{n}": F.when(view, F.col(target).cast("double")) for n, view in enumerate(views or [F.lit(True)])
-        }
-        viewed = df.withColumns(seen)
-        priors = [prior or 0.0 for prior in viewed.agg(*(F.avg(name) for name in seen)).first()]
-        means = [
-            (F.coalesce(F.sum(name), F.lit(0.0)) + PRIOR_ROWS * prior) / (F.count(name) + PRIOR_ROWS)
-            for name, prior in zip(seen, priors, strict=True)
-        ]
-        values = stack_columns(viewed, {name: F.col(name) for name in columns}, list(seen))
-        table = values.groupBy("column_name", F.col("value").alias("category")).agg(F.array(*means).alias("means"))
-        return cls(columns, materialize(table), priors)
+    def fit(cls, df: DataFrame, columns: Sequence[str], target: str, folds: int) -> TargetMeans:
+        """Tally rows that have a ``fold`` from 0, for all columns and folds in one aggregate."""
+        value = F.col(target).cast("double")
+        parts = [value, *(F.when(F.col("fold") == fold, value) for fold in range(folds))]
+        tally = F.array(*(total for part in parts for total in (F.zeroifnull(F.sum(part)), F.count(part))))
+        values = stack_columns(df, {name: F.col(name) for name in columns}, [target, "fold"])
+        table = values.groupBy("column_name", F.col("value").alias("category")).agg(tally.alias("tally"))
+        return cls(columns, materialize(table), df.agg(tally).first()[0])
 
     def attach(self, df: DataFrame) -> DataFrame:
-        """Add ``<column>_means``, which holds the category's mean under every view."""
-        return attach_per_category(df, self.table, self.columns, "means", "_means")
+        """Add ``<column>_tally``, from which :meth:`means` derives the encodings."""
+        return attach_per_category(df, self.table, self.columns, "tally", "_tally")
+
+    def means(self, attached: DataFrame, without: Sequence[Column | int] = ()) -> DataFrame:
+        """Add ``<column>_mean`` over all folds but those ``without``. An unseen category gets the overall mean."""
+
+        def left_of(tally: Column) -> list[Column]:
+            return [F.zeroifnull(tally[at] - sum(tally[2 * fold + 2 + at] for fold in without)) for at in range(2)]
 
-    def choose(self, attached: DataFrame, view: Column | int = 0) -> DataFrame:
-        """Add ``<column>_mean`` under one view. A category that the view never saw gets its overall mean."""
-        prior = F.lit(list(self.priors))[view]
+        total, n_rows = left_of(F.lit(list(self.overall)))
+        # The prior shrinks with the rows left out, so that leaving them out does not pull the means together.
+        prior_total, prior_rows = (PRIOR_ROWS / max(self.overall[1], 1) * amount for amount in (total, n_rows))
+        tallies = {f"{name}_mean": left_of(F.col(f"{name}_tally")) for name in self.columns}
         return attached.withColumns(
-            {f"{name}_mean": F.coalesce(F.col(f"{name}_means")[view], prior) for name in self.columns}
+            {name: F.zeroifnull(F.try_divide(own + prior_total, n + prior_rows)) for name, (own, n) in tallies.items()}
         )

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.models.classifiers import Examples, KernelSvm, Logistic
+from fieldlens.models.classifiers import SVM_LANDMARKS, Examples, KernelSvm, Logistic
 from fieldlens.models.comparison import compare_classifiers
 from fieldlens.models.knn import knn_classify
-from fieldlens.operators.joins import lookup
 from fieldlens.operators.scaling import Scaler
 from fieldlens.operators.splitting import train_test_split
 from fieldlens.plans.lab.samples import DIAGNOSES, MEASURES, complete_samples, readings
-from fieldlens.runtime import small_frame, spread
+from fieldlens.runtime import spread
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
 
@@ -34,25 +35,29 @@ def standardize_lab_samples(spark: SparkSession, data_dir: str, out_dir: str | N
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a fifth of the diagnosed samples, keeping the proportions of the classes."""
     samples = read_table(spark, data_dir, "lab_samples").select("sample_id", "target").where("target IS NOT NULL")
-    split = train_test_split(samples, "sample_id", stratify="target")
-    quotas = small_frame(spark, split.quotas.items(), "target int, class_test_rows bigint")
-    return lookup(split.rows, quotas, "target").select("sample_id", "target", "is_test", "class_test_rows")
+    return train_test_split(samples, "sample_id", stratify="target").rows
 
 
 def logistic_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every complete sample its probability of a positive diagnosis, by penalised logistic regression."""
-    return _diagnose(spark, data_dir, Logistic, {"probability": "double", "predicted": "int"})
+    return _diagnose(spark, data_dir, Logistic.fit, {"probability": "double", "predicted": "int"})
 
 
-def kernel_svm_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every complete sample by a non-linear boundary, with its margin and a calibrated probability."""
-    return _diagnose(spark, data_dir, KernelSvm, {"margin": "double", "probability": "double", "predicted": "int"})
+def kernel_svm_diagnosis(spark: SparkSession, data_dir: str, landmarks: int = SVM_LANDMARKS) -> DataFrame:
+    """Classify every complete sample by a non-linear boundary, with its margin and a calibrated probability.
+
+    The boundary is fitted on all diagnosed samples and spanned by this many ``landmarks``. More follow it more closely.
+    """
+    fit = partial(KernelSvm.fit, landmarks=landmarks)
+    return _diagnose(spark, data_dir, fit, {"margin": "double", "probability": "double", "predicted": "int"})
 
 
 def knn_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the samples that await a diagnosis by a vote of their five nearest diagnosed ones."""
-    samples, train = _standardized(complete_samples(spark, data_dir))
-    return knn_classify(train, samples.where("label IS NULL"), MEASURES).withColumnRenamed("id", "sample_id")
+    samples = complete_samples(spark, data_dir)
+    train = samples.where(F.col("label").isin(*DIAGNOSES))
+    votes = knn_classify(train, samples.where("label IS NULL"), MEASURES, scaler=Scaler.fit(train, MEASURES))
+    return votes.withColumnRenamed("id", "sample_id")
 
 
 def compare_lab_classifiers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,12 +76,12 @@ def _standardized(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _diagnose(
-    spark: SparkSession, data_dir: str, classifier: type[Logistic | KernelSvm], outputs: dict[str, str]
+    spark: SparkSession, data_dir: str, fit: Callable[[Examples], Logistic | KernelSvm], outputs: dict[str, str]
 ) -> DataFrame:
     samples, train = _standardized(complete_samples(spark, data_dir))
     examples = Examples.of(spread(train, "id"), MEASURES)
     if examples.has_both_classes:
-        scored = classifier.fit(examples).predict(samples)
+        scored = fit(examples).predict(samples)
     else:
         scored = samples.limit(0).withColumns({name: F.lit(None).cast(kind) for name, kind in outputs.items()})
     return scored.select(F.col("id").alias("sample_id"), F.col("label").alias("target"), *outputs)

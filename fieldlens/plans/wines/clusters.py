@@ -1,4 +1,8 @@
-"""Finding groups of similar wines without looking at their grades."""
+"""Finding groups of similar wines without looking at their grades.
+
+All jobs first summarise the wines in at most ``micro_clusters`` small groups. K-means only takes its starts from them.
+The Ward tree has them as its leaves, so more of them bring it closer to the tree of single wines.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.models.cluster_quality import Labelings, cluster_profiles, davies_bouldin, silhouettes
-from fieldlens.models.clustering import KMeans, MicroClusters, WardTree, fit_kmeans
+from fieldlens.models.clustering import MICRO_CLUSTERS, KMeans, MicroClusters, WardTree, fit_kmeans
 from fieldlens.operators.joins import union_all
 from fieldlens.operators.profiling import missing_values
 from fieldlens.operators.shaping import stack_columns
-from fieldlens.operators.vectors import Points
+from fieldlens.operators.vectors import Points, attach_by_vector
 from fieldlens.plans.wines.measures import MEASURES, Wines
 from fieldlens.runtime import materialize, run_together, small_frame, spread
 from fieldlens.sources.store import Store
@@ -24,21 +28,23 @@ CLUSTER_COUNTS = tuple(range(2, 11))
 METHODS = ("kmeans", "hierarchical")
 # Labels that are handed on should hardly change in another pass, which takes more passes than ranking the counts.
 LABEL_TOLERANCE = 5e-6
-# K-means clusters are compact, so this many points of each give their silhouette to about 0.001.
-SWEEP_REPRESENTATIVES = 256
+# Silhouettes that only rank the counts need less precision than one that is reported alone.
+SWEEP_TOLERANCE = 0.02
 
 
-def choose_cluster_count(spark: SparkSession, data_dir: str, counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+def choose_cluster_count(
+    spark: SparkSession, data_dir: str, counts: Sequence[int] = CLUSTER_COUNTS, micro_clusters: int = MICRO_CLUSTERS
+) -> DataFrame:
     """Run k-means for each cluster count, and mark the count with the best silhouette."""
     schema = "k int, n bigint, centres array<array<double>>, inertia double, silhouette double, is_best boolean"
     points = Points.of(Wines.read(spark, data_dir).vectors())
     if points.n_distinct <= min(counts):
         return small_frame(spark, [], schema)
-    micro = MicroClusters.of(points)
+    micro = MicroClusters.of(points, micro_clusters)
     models = fit_kmeans(points, micro, sorted(k for k in counts if k < len(micro.sizes)))
 
     labelled = materialize(points.frame.withColumns({str(k): model.label("vector") for k, model in models.items()}))
-    scores = silhouettes(_labelings(labelled, [str(k) for k in models]), SWEEP_REPRESENTATIVES)
+    scores = silhouettes(_labelings(labelled, [str(k) for k in models]), SWEEP_TOLERANCE)
     best = max(models, key=lambda k: scores[str(k)])
     rows = [
         (k, points.n_rows, fit.centres.tolist(), fit.inertia, scores[str(k)], k == best) for k, fit in models.items()
@@ -47,14 +53,18 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, counts: Sequence[in
 
 
 def wine_ward_hierarchy(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, counts: Sequence[int] = CLUSTER_COUNTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    counts: Sequence[int] = CLUSTER_COUNTS,
+    micro_clusters: int = MICRO_CLUSTERS,
 ) -> DataFrame:
     """Give each wine's cluster in the nested cuts of a Ward tree, which is stored as ``merge_tree``."""
     wines = Wines.read(spark, data_dir)
     points = Points.of(wines.vectors())
     if points.n_distinct < min(counts):
         return small_frame(spark, [], "wine_id bigint, k int, cluster_no int, merge_distance double")
-    tree = WardTree.fit(MicroClusters.of(points))
+    tree = WardTree.fit(MicroClusters.of(points, micro_clusters))
     _store_tree(tree, wines, Store.open(spark, out_dir))
 
     ks = [k for k in counts if k <= len(tree.anchors)]
@@ -68,7 +78,9 @@ def wine_ward_hierarchy(
     )
 
 
-def cluster_wines(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3) -> DataFrame:
+def cluster_wines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3, micro_clusters: int = MICRO_CLUSTERS
+) -> DataFrame:
     """Label every wine by k-means and by Ward merging.
 
     Also writes the labelled wines as CSV (``clustered_wines``), both models, ``missing_values``, and the two
@@ -79,50 +91,56 @@ def cluster_wines(spark: SparkSession, data_dir: str, out_dir: str | None = None
     points = Points.of(wines.vectors())
     if not points.n_rows:
         return small_frame(spark, [], "wine_id bigint, quality int, kmeans_cluster int, hierarchical_cluster int")
-    kmeans, tree = _fit_both(points, k)
-    labelled = _labelled_wines(wines, kmeans, tree)
+    kmeans, tree = _fit_both(points, k, micro_clusters)
+    labels = _label(points, kmeans, tree)
+    labelled = _labelled_wines(wines, labels)
     exported = labelled.withColumnsRenamed({method: f"{method}_cluster" for method in METHODS})
     outputs = [
         partial(store.write_csv, "clustered_wines", exported),
         partial(store.write_parameters, "kmeans_model", asdict(kmeans) | {"scaler": asdict(wines.scaler)}),
         partial(_store_tree, tree, wines, store),
-        lambda: store.write("quality", _quality(points, kmeans, tree)),
+        lambda: store.write("quality", _quality(labels)),
         lambda: store.write("profiles", _profiles(labelled, wines)),
     ]
     run_together(spark, outputs)
     return exported.select("wine_id", "quality", *(f"{method}_cluster" for method in METHODS))
 
 
-def compare_wine_clusterings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def compare_wine_clusterings(
+    spark: SparkSession, data_dir: str, k: int = 3, micro_clusters: int = MICRO_CLUSTERS
+) -> DataFrame:
     """Compare k-means and Ward merging by silhouette and Davies-Bouldin index."""
     points = Points.of(Wines.read(spark, data_dir).vectors())
     if not points.n_rows:
         return small_frame(spark, [], "method string, n_clusters int, silhouette double, davies_bouldin double")
-    return _quality(points, *_fit_both(points, k))
+    return _quality(_label(points, *_fit_both(points, k, micro_clusters)))
 
 
-def wine_cluster_profiles(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def wine_cluster_profiles(
+    spark: SparkSession, data_dir: str, k: int = 3, micro_clusters: int = MICRO_CLUSTERS
+) -> DataFrame:
     """Describe each k-means and Ward cluster by its size, share, mean grade and centre in original units."""
     wines = Wines.read(spark, data_dir)
     points = Points.of(wines.vectors())
     if not points.n_rows:
         return _profiles(wines.rows.withColumns(dict.fromkeys(METHODS, F.lit(0))), wines)
-    return _profiles(_labelled_wines(wines, *_fit_both(points, k)), wines)
+    return _profiles(_labelled_wines(wines, _label(points, *_fit_both(points, k, micro_clusters))), wines)
 
 
-def _fit_both(points: Points, k: int) -> tuple[KMeans, WardTree]:
-    micro = MicroClusters.of(points)
+def _fit_both(points: Points, k: int, micro_clusters: int) -> tuple[KMeans, WardTree]:
+    micro = MicroClusters.of(points, micro_clusters)
     k = min(k, len(micro.sizes))
     return fit_kmeans(points, micro, [k], LABEL_TOLERANCE)[k], WardTree.fit(micro)
 
 
-def _label(vectors: DataFrame, kmeans: KMeans, tree: WardTree) -> DataFrame:
+def _label(points: Points, kmeans: KMeans, tree: WardTree) -> DataFrame:
+    """The distinct wines with both labels, worked out once for all that is derived from them."""
     cut = tree.labels("vector", [len(kmeans.centres)])[0]
-    return vectors.withColumns({"kmeans": kmeans.label("vector"), "hierarchical": cut})
+    return materialize(points.frame.withColumns({"kmeans": kmeans.label("vector"), "hierarchical": cut}))
 
 
-def _labelled_wines(wines: Wines, kmeans: KMeans, tree: WardTree) -> DataFrame:
-    return materialize(_label(spread(wines.vectors(), "id"), kmeans, tree).drop("id", "vector"))
+def _labelled_wines(wines: Wines, labels: DataFrame) -> DataFrame:
+    return attach_by_vector(wines.vectors().drop("id"), labels.select("vector", *METHODS))
 
 
 def _labelings(labelled: DataFrame, columns: Sequence[str]) -> Labelings:
@@ -130,9 +148,9 @@ def _labelings(labelled: DataFrame, columns: Sequence[str]) -> Labelings:
     return Labelings.of(stacked.withColumnRenamed("value", "cluster"), len(MEASURES))
 
 
-def _quality(points: Points, kmeans: KMeans, tree: WardTree) -> DataFrame:
-    labelings = _labelings(materialize(_label(points.frame, kmeans, tree)), METHODS)
-    scores = small_frame(points.frame.sparkSession, silhouettes(labelings).items(), "method string, silhouette double")
+def _quality(labels: DataFrame) -> DataFrame:
+    labelings = _labelings(labels, METHODS)
+    scores = small_frame(labels.sparkSession, silhouettes(labelings).items(), "method string, silhouette double")
     overlaps = davies_bouldin(labelings).groupBy(F.col("labeling").alias("method"), "davies_bouldin").count()
     n_clusters = F.col("count").cast("int").alias("n_clusters")
     return scores.join(overlaps, "method").select("method", n_clusters, "silhouette", "davies_bouldin")

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.models.cluster_quality import Labelings, cluster_profiles, davies_bouldin, silhouettes
+from fieldlens.models.cluster_quality import (
+    SILHOUETTE_TOLERANCE,
+    Labelings,
+    cluster_profiles,
+    davies_bouldin,
+    silhouettes,
+)
 from fieldlens.models.knn import knn_regress
 from fieldlens.models.linear import LINEAR_FITS
 from fieldlens.models.moments import Moments
@@ -44,16 +50,17 @@ def knn_wine_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the grade of each untasted wine as the mean of its five nearest tasted ones."""
     rows = complete_rows(read_table(spark, data_dir, "wines"), MEASURES)
     rows = rows.withColumnsRenamed({"wine_id": "id", "quality": "label"})
-    scaled = Scaler.fit(rows.where("label IS NOT NULL"), MEASURES).transform(rows)
-    estimates = knn_regress(scaled.where("label IS NOT NULL"), scaled.where("label IS NULL"), MEASURES)
+    tasted = rows.where("label IS NOT NULL")
+    estimates = knn_regress(tasted, rows.where("label IS NULL"), MEASURES, scaler=Scaler.fit(tasted, MEASURES))
     return estimates.toDF("wine_id", "predicted_quality", "farthest_distance")
 
 
-def grade_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by the mean silhouette how well the grades separate the wines."""
+def grade_silhouette(spark: SparkSession, data_dir: str, tolerance: float = SILHOUETTE_TOLERANCE) -> DataFrame:
+    """Measure by the mean silhouette, to within ``tolerance``, how well the grades separate the wines."""
     vectors = Wines.read(spark, data_dir, tasted_only=True).vectors()
     grades = _by_grade(Points.of(vectors, by=["quality"]).frame)
-    result = (sum(grade.n for grade in grades.clusters), len(grades.clusters), silhouettes(grades).get("quality"))
+    size = grades.sizes.get("quality")
+    result = (size.n, size.n_clusters, silhouettes(grades, tolerance)["quality"]) if size else (0, 0, None)
     return small_frame(spark, [result], "n bigint, n_clusters int, silhouette double")
 
 

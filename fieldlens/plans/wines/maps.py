@@ -9,9 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.models.layout import neighbor_layout
+from fieldlens.models.layout import SWEEPS, neighbor_layout
 from fieldlens.models.moments import Moments
-from fieldlens.models.projection import discriminant_axes, kernel_components, principal_components
+from fieldlens.models.projection import KERNEL_LANDMARKS, discriminant_axes, kernel_components, principal_components
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.shaping import stack_columns
 from fieldlens.operators.vectors import Points, attach_by_vector, map_vectors
@@ -37,13 +37,18 @@ def wine_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wine_kernel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Project the wines under each of five kernels. The fits are stored as ``projections/<kernel>``."""
+def wine_kernel_pca(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landmarks: int = KERNEL_LANDMARKS
+) -> DataFrame:
+    """Project the wines under each of five kernels. The fits are stored as ``projections/<kernel>``.
+
+    The axes are fitted on all wines and spanned by this many ``landmarks``. More come closer to the exact axes.
+    """
     wines, store = Wines.read(spark, data_dir), Store.open(spark, out_dir).child("projections")
     points = Points.of(wines.vectors())
     if not points.n_rows:
         return small_frame(spark, [], "wine_id bigint, kernel string, pc1 double, pc2 double")
-    fits = kernel_components(points)
+    fits = kernel_components(points, n_landmarks=landmarks)
     scaling = {"scaler": asdict(wines.scaler)}
     run_together(
         spark, [partial(store.write_parameters, kernel, asdict(fit) | scaling) for kernel, fit in fits.items()]
@@ -61,10 +66,9 @@ def wine_kernel_pca(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def wine_discriminant_axes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Project the tasted wines onto the two axes that best separate the grades, stored as ``projection``."""
     wines = Wines.read(spark, data_dir, tasted_only=True)
-    grades = Moments.per_group(wines.z_scores(), MEASURES, "quality")
-    if len(grades) < 2:
+    projection = discriminant_axes(wines.z_scores(), MEASURES, "quality")
+    if projection is None:
         return small_frame(spark, [], "wine_id bigint, quality int, ld1 double, ld2 double")
-    projection = discriminant_axes(grades.values())
     Store.open(spark, out_dir).write_parameters("projection", asdict(projection) | {"scaler": asdict(wines.scaler)})
     coordinates = [projection.coordinate(axis, MEASURES).alias(f"ld{axis + 1}") for axis in range(2)]
     return wines.z_scores().select("wine_id", "quality", *coordinates)
@@ -76,16 +80,25 @@ def wine_neighbor_graph(spark: SparkSession, data_dir: str, reach: float = GRAPH
     return _graph(vectors, reach).withColumnRenamed("id", "wine_id")
 
 
-def wine_neighbor_embedding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lay the wines out in the plane so that neighbours stay together, stored as ``layout``."""
+def wine_neighbor_embedding(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reach: float = GRAPH_REACH, sweeps: int = SWEEPS
+) -> DataFrame:
+    """Lay the wines out in the plane so that neighbours stay together, stored as ``layout``.
+
+    A ``reach`` of 1 builds it on the exact neighbour graph. Each of the ``sweeps`` has 30 epochs.
+    """
     vectors = Wines.read(spark, data_dir).vectors().select("id", "wine_id", "quality", "vector")
     points = Points.of(vectors)
     if not points.n_rows:
         return small_frame(spark, [], "wine_id bigint, quality int, x double, y double")
+    layout = attach_by_vector(vectors, lay_out(points, reach, sweeps).drop("id"))
+    return Store.open(spark, out_dir).write("layout", layout.select("wine_id", "quality", "x", "y"))
+
+
+def lay_out(points: Points, reach: float = GRAPH_REACH, sweeps: int = SWEEPS) -> DataFrame:
+    """``(id, vector, x, y)`` for distinct wines, of which there must be at least one."""
     distinct = points.frame.select("id", "vector")
-    positions = distinct.join(neighbor_layout(points, _graph(distinct, GRAPH_REACH)), "id").drop("id")
-    layout = attach_by_vector(vectors, positions).select("wine_id", "quality", "x", "y")
-    return Store.open(spark, out_dir).write("layout", layout)
+    return distinct.join(neighbor_layout(points, _graph(distinct, reach), sweeps=sweeps), "id")
 
 
 def _graph(vectors: DataFrame, reach: float) -> DataFrame:

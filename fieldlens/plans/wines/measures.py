@@ -28,17 +28,17 @@ MEASURES = (
 
 @dataclass(frozen=True)
 class Wines:
-    """``rows`` in original units, and a scaler fitted on exactly these rows."""
+    """``rows`` in original units, and their scaler."""
 
     rows: DataFrame
     scaler: Scaler
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, tasted_only: bool = False) -> Wines:
-        """The wines with finite measures, optionally only those that have a grade."""
+    def read(cls, spark: SparkSession, data_dir: str, tasted_only: bool = False, scaler: Scaler | None = None) -> Wines:
+        """The wines with finite measures, or only the graded ones. Without a ``scaler``, one is fitted on them."""
         rows = complete_rows(read_table(spark, data_dir, "wines"), MEASURES)
         rows = rows.where("quality IS NOT NULL") if tasted_only else rows
-        return cls(rows, Scaler.fit(rows, MEASURES))
+        return cls(rows, scaler or Scaler.fit(rows, MEASURES))
 
     def z_scores(self) -> DataFrame:
         """The rows with each measure replaced by its z-score."""

@@ -172,3 +172,22 @@ def silhouette(points: np.ndarray, labels) -> float:
         inside, outside = sums[own] / max(sizes[own] - 1, 1), np.delete(sums / sizes, own).min()
         scores.append((outside - inside) / max(inside, outside) if sizes[own] > 1 and max(inside, outside) else 0)
     return float(np.mean(scores))
+
+
+def davies_bouldin(points: np.ndarray, labels) -> float:
+    groups = [points[np.asarray(labels) == label] for label in np.unique(labels)]
+    centroids = np.array([group.mean(axis=0) for group in groups])
+    scatter = np.array([distances([group.mean(axis=0)], group).mean() for group in groups])
+    apart = distances(centroids, centroids) + np.diag(np.full(len(groups), np.inf))
+    return float(((scatter + scatter[:, None]) / apart).max(axis=1).mean())
+
+
+def kernels(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
+    dots, width = left @ right.T, left.shape[1]
+    return {
+        "linear": dots,
+        "poly": (dots / width + 1) ** 3,
+        "rbf": np.exp(-(distances(left, right) ** 2) / width),
+        "sigmoid": np.tanh(dots / width + 1),
+        "cosine": dots / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)),
+    }

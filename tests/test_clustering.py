@@ -1,12 +1,15 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fieldlens.models import clustering
 from fieldlens.models.cluster_quality import Labelings, silhouettes
+from fieldlens.operators.vectors import Points
 from fieldlens.plans.wines import clusters
-from fieldlens.plans.wines.grades import grade_silhouette
+from fieldlens.plans.wines.grades import grade_davies_bouldin, grade_silhouette
+from fieldlens.plans.wines.maps import wine_discriminant_axes
 from fieldlens.plans.wines.measures import MEASURES
 from fieldlens.runtime import small_frame
 from fieldlens.sources.csv_files import read_csv
@@ -14,6 +17,8 @@ from tests import brute_force
 from tests.support import add_rows, read_pandas, rows_of
 
 LABELLED_POINTS = "labeling string, cluster int, id bigint, vector array<double>, weight bigint"
+# Far fewer micro-clusters than wines, as on a large table.
+COARSE = 200
 
 
 @pytest.fixture(scope="module")
@@ -22,14 +27,8 @@ def z(medium_dir):
     return brute_force.z_scores(wines[list(MEASURES)])
 
 
-@pytest.fixture
-def coarse_start(monkeypatch):
-    """Far fewer micro-clusters than wines, as on a large table."""
-    monkeypatch.setattr(clustering, "MICRO_CLUSTERS", 200)
-
-
-def test_the_sweep_over_cluster_counts(spark, medium_dir, z, coarse_start):
-    rows = clusters.choose_cluster_count(spark, medium_dir).collect()
+def test_the_sweep_over_cluster_counts(spark, medium_dir, z):
+    rows = clusters.choose_cluster_count(spark, medium_dir, micro_clusters=COARSE).collect()
     assert [(row.k, row.n) for row in rows] == [(k, len(z)) for k in range(2, 11)]
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.silhouette)]
     for row in rows:
@@ -40,8 +39,8 @@ def test_the_sweep_over_cluster_counts(spark, medium_dir, z, coarse_start):
         assert row.silhouette == pytest.approx(brute_force.silhouette(z, apart.argmin(axis=0)), abs=0.005)
 
 
-def test_ward_cuts_are_nested_and_nearly_as_tight_as_exact_ones(spark, medium_dir, z, coarse_start):
-    result = clusters.wine_ward_hierarchy(spark, medium_dir).toPandas()
+def test_ward_cuts_are_nested_and_nearly_as_tight_as_exact_ones(spark, medium_dir, z):
+    result = clusters.wine_ward_hierarchy(spark, medium_dir, micro_clusters=COARSE).toPandas()
     cuts, exact = result.pivot(index="wine_id", columns="k", values="cluster_no"), brute_force.ward_costs(z)
     for k in range(2, 11):
         groups = [z[cuts[k] == number] for number in range(k)]
@@ -68,6 +67,8 @@ def test_both_clusterings_and_their_exports(spark, medium_dir, z, store):
     expected = {method: brute_force.silhouette(z, labels[f"{method}_cluster"]) for method in clusters.METHODS}
     for quality in (store.read("quality"), clusters.compare_wine_clusterings(spark, medium_dir)):
         assert dict(rows_of(quality, "method", "silhouette")) == pytest.approx(expected, abs=0.005)
+        for method, n_clusters, index in rows_of(quality, "method", "n_clusters", "davies_bouldin"):
+            assert (n_clusters, index) == (3, pytest.approx(brute_force.davies_bouldin(z, labels[f"{method}_cluster"])))
 
     profiles = clusters.wine_cluster_profiles(spark, medium_dir).collect()
     assert len(profiles) == 2 * 3 * len(MEASURES)
@@ -120,3 +121,38 @@ def test_degenerate_silhouettes(spark):
         "single": None,
         "coincident": 0.0,
     }
+
+
+def test_davies_bouldin_by_hand(spark, tmp_path):
+    # Centroids at 1, 6 and 23 with scatters of 1, 2 and 3.
+    points = [(3, 0), (3, 2), (5, 4), (5, 8), (7, 20), (7, 26)]
+    wines = [{"wine_id": ph, **dict.fromkeys(MEASURES, 1.0), "ph": ph, "quality": grade} for grade, ph in points]
+    result = grade_davies_bouldin(spark, add_rows(tmp_path, "wines", wines)).drop("scatter")
+    index = (3 / 5 + 3 / 5 + 5 / 17) / 3
+    np.testing.assert_allclose(rows_of(result), [(3, 5, 3 / 5, index), (5, 3, 3 / 5, index), (7, 5, 5 / 17, index)])
+
+
+def test_twelve_thousand_grades(spark, tmp_path):
+    # Each grade is two wines 2 apart, 10 on from the grade before.
+    grade = np.arange(24_000) // 2
+    columns = {"wine_id": range(24_000), **dict.fromkeys(MEASURES, 1.0), "ph": 10.0 * grade + [0, 2] * 12_000}
+    data_dir = add_rows(tmp_path, "wines", pd.DataFrame({**columns, "quality": grade}))
+    assert tuple(grade_silhouette(spark, data_dir, 0.05).first()) == pytest.approx((24_000, 12_000, 7 / 9), abs=0.001)
+    overlaps = grade_davies_bouldin(spark, data_dir).toPandas()
+    assert len(overlaps) == 12_000 and set(abs(overlaps.quality - overlaps.worst_quality)) == {1}
+    np.testing.assert_allclose(overlaps.davies_bouldin, 0.2)
+    axes = wine_discriminant_axes(spark, data_dir).toPandas()
+    assert axes.groupby("quality").ld1.var().mean() == pytest.approx(1, rel=1e-3)
+
+
+def test_the_silhouette_stays_within_a_tolerance_that_scores_few_of_the_rows(spark, medium_dir):
+    wines = brute_force.complete(read_pandas(medium_dir, "wines"), [*MEASURES, "quality"])
+    exact = brute_force.silhouette(brute_force.z_scores(wines[list(MEASURES)]), wines.quality)
+    assert grade_silhouette(spark, medium_dir, tolerance=0.08).first().silhouette == pytest.approx(exact, abs=0.04)
+
+
+def test_an_unconverged_fit_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    points = Points.of(spark.range(500).selectExpr("id", "array(id / 100D) AS vector"))
+    assert not clustering.fit_kmeans(points, clustering.MicroClusters.of(points), [7])[7].converged
+    assert "had not converged" in caplog.text

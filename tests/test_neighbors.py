@@ -2,11 +2,13 @@ import numpy as np
 import pytest
 
 from fieldlens.operators import cells, neighbors
-from fieldlens.operators.cells import Splits
-from fieldlens.operators.neighbors import nearest_neighbors
+from fieldlens.operators.cells import Cones, Splits
+from fieldlens.operators.neighbors import cosine_neighbors, nearest_neighbors
+from fieldlens.plans.lab.diagnosis import knn_diagnosis
+from fieldlens.plans.lab.samples import MEASURES
 from fieldlens.runtime import small_frame
 from tests import brute_force
-from tests.support import rows_of
+from tests.support import add_rows, rows_of
 
 
 def frame_of(spark, points):
@@ -52,3 +54,45 @@ def test_cells_are_even_and_a_query_visits_few_of_them():
     radius = np.partition(brute_force.distances(queries, points), 5)[:, 5]
     visits, _ = splits.boxes_within(queries, radius)
     assert len(visits) < 3 * len(queries)
+
+
+def clustered_directions(count, n_clusters):
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(n_clusters, 64))[random.integers(n_clusters, size=count)]
+    points = centres + 0.25 * random.normal(size=(count, 64))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_clustered_directions_in_many_dimensions_visit_few_cones():
+    points = clustered_directions(50_000, 100)
+    cones, queries = Cones.from_sample(points[:8192], depth=8), points[-200:]
+    radius = np.sqrt(np.partition(2 - 2 * queries @ points.T, 5)[:, 5])
+    visits, _ = cones.boxes_within(queries, radius)
+    assert len(visits) < 0.05 * len(queries) * cones.count
+
+
+def test_the_cosine_search_is_exact_with_several_levels_of_cones(spark, at_scale, monkeypatch):
+    points = clustered_directions(1200, 12)
+    monkeypatch.setattr(neighbors, "WIDE_CELL_ROWS", 64)
+    monkeypatch.setattr(cells, "MAX_INNER_DEPTH", 3)
+    table = frame_of(spark, points)
+    found = np.array(rows_of(cosine_neighbors(table, table, 4, 64), "id", "rank", "neighbor_id"))
+    np.testing.assert_array_equal(found[:, 2].reshape(-1, 4), brute_force.nearest_others(points, 4))
+
+
+@pytest.mark.parametrize("scanned", [0, 100], ids=["by_cells", "by_scan"])
+def test_scaled_copies_of_a_vector_tie_and_go_by_id(spark, monkeypatch, scanned):
+    monkeypatch.setattr(neighbors, "MAX_SCAN_QUERIES", scanned)
+    table = frame_of(spark, np.outer(range(1, 25, 2), np.random.default_rng(4).normal(size=64)))
+    found = cosine_neighbors(table, table, 5, 64).where("id = 0")
+    assert rows_of(found) == [(0, rank, rank, 1.0) for rank in range(1, 6)]
+
+
+def test_a_tie_for_the_last_neighbor_goes_to_the_smaller_id(spark, tmp_path):
+    samples = []
+    for group in range(40):
+        side = 1 if group % 2 else -1
+        for offset, target in ((0, None), (0, 0), (0, 0), (0, 1), (0, 1), (side, 1), (-side, 0)):
+            readings = {**dict.fromkeys(MEASURES, 1), "osmo": 37 * group + offset}
+            samples.append({"sample_id": len(samples), "target": target, **readings})
+    assert rows_of(knn_diagnosis(spark, add_rows(tmp_path, "lab_samples", samples)), "probability") == [(0.6,)] * 40

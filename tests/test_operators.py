@@ -108,9 +108,28 @@ def test_tiny_splits(spark, n_rows, n_test):
     assert train_test_split(spark.range(n_rows), "id").rows.where("is_test").count() == n_test
 
 
-def test_left_over_places_go_to_the_largest_remainders_then_the_smaller_class():
-    assert apportion(3, {2: 4, 1: 4, 0: 3}) == {2: 1, 1: 1, 0: 1}
-    assert apportion(1, {7: 2, 3: 2}) == {7: 0, 3: 1}
+def test_left_over_places_go_to_the_largest_remainders_then_the_smaller_class(spark):
+    def quotas(total, sizes):
+        table = small_frame(spark, sizes.items(), "label int, size bigint")
+        return dict(apportion(total, table, sum(sizes.values())).collect())
+
+    assert quotas(3, {2: 4, 1: 4, 0: 3}) == {2: 1, 1: 1, 0: 1}
+    assert quotas(1, {7: 2, 3: 2}) == {7: 0, 3: 1}
+    assert quotas(10**12 + 1, {1: 10**13, 2: 10**13}) == {1: 5 * 10**11 + 1, 2: 5 * 10**11}
+
+
+def test_a_plain_split_does_not_depend_on_its_search_depth(spark, monkeypatch):
+    held_out = rows_of(train_test_split(spark.range(20_003), "id").rows.where("is_test"))
+    monkeypatch.setattr(splitting, "MAX_COLLECTED_LOTS", 2)
+    assert rows_of(train_test_split(spark.range(20_003), "id").rows.where("is_test")) == held_out
+    assert len(held_out) == 4001
+
+
+def test_a_split_with_hundreds_of_large_and_thousands_of_small_classes(spark):
+    rows = spark.range(1_512_000).selectExpr("id", "if(id < 1500000, id % 300, id) AS label")
+    held_out = train_test_split(rows, "id", "label").rows.where("is_test").groupBy("label", "class_test_rows").count()
+    expected = [(label, 1000, 1000) for label in range(300)] + [(1_500_000 + n, 1, 1) for n in range(2400)]
+    assert rows_of(held_out) == expected
 
 
 def test_a_value_on_an_edge_belongs_to_the_higher_bin(spark):
