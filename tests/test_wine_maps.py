@@ -4,10 +4,10 @@ import pytest
 from fieldlens.models import layout
 from fieldlens.models.kernels import KernelMap
 from fieldlens.operators import neighbors
-from fieldlens.plans.wines import maps
+from fieldlens.plans.wines import maps, placing
 from fieldlens.plans.wines.measures import MEASURES
 from tests import brute_force
-from tests.support import add_rows, read_pandas
+from tests.support import add_rows, assert_same_rows, read_pandas
 
 
 def wine_matrix(data_dir, *also_filled):
@@ -52,14 +52,7 @@ def test_few_grades_give_fewer_axes(spark, small_dir, tmp_path, grades, axes):
 def test_kernel_components_reach_the_exact_eigenvalues(spark, request, folder, store):
     data_dir = request.getfixturevalue(folder)
     _, z = wine_matrix(data_dir)
-    dots, lengths = z @ z.T, np.linalg.norm(z, axis=1)
-    kernels = {
-        "linear": dots,
-        "poly": (dots / 11 + 1) ** 3,
-        "rbf": np.exp(-(brute_force.distances(z, z) ** 2) / 11),
-        "sigmoid": np.tanh(dots / 11 + 1),
-        "cosine": dots / np.outer(lengths, lengths),
-    }
+    kernels = brute_force.kernels(z, z)
     result = maps.wine_kernel_pca(spark, data_dir, store.root).toPandas().sort_values("wine_id")
     for name, kernel in kernels.items():
         centred = kernel - kernel.mean(axis=0) - kernel.mean(axis=1)[:, None] + kernel.mean()
@@ -115,3 +108,53 @@ def test_the_layout_ignores_row_order_and_keeps_copies_together(spark, awkward_d
     assert np.isfinite(first).all()
     assert len(np.unique(first, axis=0)) == len(np.unique(z, axis=0))
     np.testing.assert_allclose(first, second)
+
+
+def history_matrix(data_dir):
+    """All complete wines z-scored by the tasted ones, and which of them are new."""
+    wines, _ = wine_matrix(data_dir)
+    measures, is_new = wines[list(MEASURES)], wines.quality.isna().to_numpy()
+    return brute_force.z_scores(measures, measures[~is_new]), is_new
+
+
+def test_new_wines_are_placed_by_the_stored_models(spark, medium_dir, store, monkeypatch):
+    z, is_new = history_matrix(medium_dir)
+    first = placing.place_new_wines(spark, medium_dir, store.root).toArrow()
+    placed = dict(list(first.to_pandas().sort_values("wine_id").groupby("projection")))
+    for name, kernel in brute_force.kernels(z, z[~is_new]).items():
+        centred = kernel - kernel[~is_new].mean(axis=0) - kernel.mean(axis=1)[:, None] + kernel[~is_new].mean()
+        coordinates = placed[name][["x", "y"]].to_numpy()
+        known = coordinates[~is_new]
+        errors = (centred @ known / np.square(known).sum(axis=0) - coordinates)[is_new]
+        assert (np.sqrt(np.square(errors).mean(axis=0)) < 0.05 * known.std(axis=0)).all(), name
+
+    rows = placed["discriminant"]
+    fitted = maps.wine_discriminant_axes(spark, medium_dir).toPandas().sort_values("wine_id")[["ld1", "ld2"]]
+    np.testing.assert_allclose(rows[["x", "y"]], z @ np.linalg.lstsq(z[~is_new], fitted)[0], atol=1e-7)
+    means = np.array([z[~is_new & (rows.kmeans_cluster == number)].mean(axis=0) for number in range(3)])
+    apart = brute_force.distances(z, means)
+    assert (apart[range(len(z)), rows.kmeans_cluster] < 1.02 * apart.min(axis=1)).all()
+    assert list(rows.is_new) == list(is_new)
+
+    monkeypatch.delattr(placing, "_fit_models")
+    monkeypatch.delattr(placing.Scaler, "fit")
+    assert_same_rows(placing.place_new_wines(spark, medium_dir, store.root), first)
+
+
+def test_new_wines_join_the_stored_layout_next_to_similar_ones(spark, medium_dir, store, tmp_path, monkeypatch):
+    z, is_new = history_matrix(medium_dir)
+    placed = placing.extend_wine_layout(spark, medium_dir, store.root).toPandas().set_index("wine_id").sort_index()
+
+    def nearest_in_history(points):
+        apart = brute_force.distances(points, points) + np.diag(np.full(len(points), np.inf))
+        return np.argsort(apart[:, ~is_new], axis=1, kind="stable")[:, :15]
+
+    truth, shown = nearest_in_history(z), nearest_in_history(placed[["x", "y"]].to_numpy())
+    retention = (shown[:, :, None] == truth[:, None, :]).any(axis=2).mean(axis=1)
+    assert retention[is_new].mean() > 0.8 * retention[~is_new].mean() > 0.15
+
+    monkeypatch.delattr(placing, "lay_out")
+    few = add_rows(tmp_path, "wines", read_pandas(medium_dir, "wines")[:300])
+    again = placing.extend_wine_layout(spark, few, store.root).toPandas().set_index("wine_id")
+    assert again.is_new.any()
+    np.testing.assert_allclose(again[["x", "y"]], placed.loc[again.index, ["x", "y"]])
