@@ -1,4 +1,5 @@
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from fieldlens.models import selection
 from fieldlens.models.selection import CANDIDATES, SelectedModel, Task, cross_validate
 from fieldlens.models.trees import Forest
-from fieldlens.plans.football import attendance
+from fieldlens.operators.encoding import TargetMeans
+from fieldlens.plans.football import attendance, attendance_models
 from fieldlens.plans.football.views import CATEGORIES, SCORES
 from fieldlens.sources.store import Store
 from fieldlens.streaming.football import stream_attendance_predictions
@@ -49,7 +51,8 @@ def test_the_forest_follows_an_exact_one(trained, matches):
         home, away = part[list(SCORES)].to_numpy(dtype=float).T
         return np.nan_to_num(np.column_stack([*codes, home, away, home + away, abs(home - away)]))
 
-    exact = brute_force.forest_predictions(features(train), train.attendance.to_numpy(dtype=float), features(test))
+    exact = brute_force.forest_predictions(features(train), train.attendance.to_numpy(float), features(test), 40)
+    assert rows.rmse.iloc[0] < 1.03 * math.sqrt(np.mean((test.attendance - exact) ** 2))
     assert np.corrcoef(exact, test.predicted)[0, 1] > 0.9
     assert rows.rmse.iloc[0] < (test.attendance - test.season.map(train.groupby("season").attendance.mean())).std()
 
@@ -99,6 +102,34 @@ def test_a_restart_serves_the_stored_models(spark, medium_dir, trained, no_train
     ]
 
 
+def test_every_complete_match_is_predicted_by_the_stored_winner(spark, medium_dir, trained, matches, no_training):
+    rows = attendance.predict_with_selected_model(spark, medium_dir, trained[0]).toPandas().set_index("match_id")
+    complete = matches.dropna(subset=[*CATEGORIES, *SCORES])
+    assert sorted(rows.index) == sorted(complete.index) and np.isfinite(rows.predicted).all()
+    assert set(rows.model_used) == {trained[1][attendance.select_attendance_model].sort_by("rank")["model"][0].as_py()}
+    np.testing.assert_allclose(rows.gap, rows.predicted - matches.attendance.mean())
+    around_seasons = complete.attendance - complete.groupby("season").attendance.transform("mean")
+    assert math.sqrt(((rows.attendance - rows.predicted) ** 2).mean()) < 0.8 * around_seasons.std()
+    assert Store.open(spark, trained[0]).read("incomplete_matches").count() == len(matches) - len(complete)
+
+
+def test_a_leaderboard_of_other_matches_is_not_served(spark, small_dir, trained, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(attendance_models, "cross_validate", stop)
+    with pytest.raises(InterruptedError):
+        attendance.select_attendance_model(spark, small_dir, str(shutil.copytree(trained[0], tmp_path / "models")))
+
+
+def test_target_means_leave_out_the_folds_they_are_told_to(spark):
+    rows = spark.createDataFrame([("a", 0, 10), ("a", 1, 20), ("a", 2, 60)], "kind string, fold int, y int")
+    encoder = TargetMeans.fit(rows, ["kind"], "y", folds=3)
+    for without, expected in (([], [30, 30, 30]), ([F.col("fold")], [40, 35, 15]), ([0, 2], [20, 20, 20])):
+        means = rows_of(encoder.means(encoder.attach(rows), without), "fold", "kind_mean")
+        assert [mean for _, mean in means] == pytest.approx(expected)
+
+
 def test_the_stream_answers_like_the_stored_forest(spark, medium_dir, trained, matches, no_training):
     answers = stream_attendance_predictions(spark, medium_dir, trained[0])
     assert answers.count() == matches.attendance.isna().sum()
