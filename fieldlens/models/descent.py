@@ -1,22 +1,22 @@
 """Gradient descent for the line ``y = w * x + b``, with the loss of every epoch.
 
 The squared error of a line and its gradient depend on a batch only through five means. One scan yields those
-for every batch of every epoch, so the cost per row does not grow with the number of epochs.
+for every batch of every epoch, so the rows are read once and never shuffled.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
-from operator import attrgetter
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldlens.runtime import SEED, materialize, small_frame
+from fieldlens.operators.vectors import Sums, sum_over_batches
+from fieldlens.runtime import SEED, small_frame, spread
 
 HISTORY_SCHEMA = "epoch int, loss double, w double, b double"
-# Rows are hashed into this many random packets, and it is the packets that each epoch deals into batches.
-PACKETS = 4096
 
 _SUMS = ("x", "y", "xx", "xy", "yy")
 
@@ -36,23 +36,36 @@ def batch_descent(df: DataFrame, x: str, y: str, rate: float, epochs: int) -> Da
 def minibatch_descent(
     df: DataFrame, key: str, x: str, y: str, rate: float, epochs: int, batches: int = 4, seed: int = SEED
 ) -> DataFrame:
-    """One step per batch, with the batches dealt afresh in each epoch. ``loss`` is over all rows, after the epoch."""
-    packet = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(PACKETS)).alias("packet")
-    packets = materialize(df.groupBy(packet).agg(*_sums(x, y)))
-    overall = packets.agg(*_means()).first()
-    dealt = packets.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    batch = F.pmod(F.xxhash64(F.lit(seed), "packet", "epoch"), F.lit(batches)).alias("batch")
-    # At most epochs * batches rows.
-    schedule = sorted(dealt.groupBy("epoch", batch).agg(*_means()).collect())
+    """One step per batch, with every row dealt afresh in each epoch. ``loss`` is over all rows, after the epoch."""
+    rows = df.select(F.xxhash64(F.lit(seed), key).alias("lot"), *(F.col(name).cast("double") for name in (x, y)))
+    totals = sum_over_batches(spread(rows, "lot"), partial(_batch_sums, epochs, batches))
+
+    def means(sums: np.ndarray) -> Row:
+        return Row(**dict(zip(_SUMS, (sums[1:] / sums[0]).tolist(), strict=True)))
 
     history, w, b = [], 0.0, 0.0
-    for epoch, steps in groupby(schedule, attrgetter("epoch")):
-        for means in steps:
-            w, b = _step(means, w, b, rate)
-        history.append((epoch, _loss(overall, w, b), w, b))
+    for epoch, steps in enumerate(totals[0] if totals else (), 1):
+        for sums in steps[steps[:, 0] > 0]:
+            w, b = _step(means(sums), w, b, rate)
+        history.append((epoch, _loss(means(steps.sum(axis=0)), w, b), w, b))
     return small_frame(df.sparkSession, history, HISTORY_SCHEMA)
 
 
+def deal(lots: np.ndarray, epochs: int, batches: int) -> np.ndarray:
+    """The batch of each row in each epoch, by a different multiply-shift hash of the row's 64-bit lot per epoch."""
+    factors = np.random.default_rng(SEED).integers(1 << 64, size=(epochs, 1), dtype=np.uint64) | 1
+    return ((factors * lots.view(np.uint64) >> 32) * np.uint64(batches) >> 32).astype(np.int64)
+
+
+def _batch_sums(epochs: int, batches: int, rows: pa.RecordBatch) -> Sums:
+    """Per epoch and batch: the number of rows, and then the sums named by ``_SUMS``."""
+    lots, x, y = (column.to_numpy() for column in rows.columns)
+    cells = (deal(lots, epochs, batches) + batches * np.arange(epochs)[:, None]).ravel()
+    terms = (np.ones(len(x)), x, y, x * x, x * y, y * y)
+    sums = [np.bincount(cells, np.tile(term, epochs), epochs * batches) for term in terms]
+    return [np.stack(sums, axis=1).reshape(epochs, batches, -1)]
+
+
 def _sums(x_name: str, y_name: str) -> list[Column]:
     x, y = F.col(x_name).cast("double"), F.col(y_name).cast("double")
     terms = zip(_SUMS, (x, y, x * x, x * y, y * y), strict=True)

@@ -1,19 +1,22 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from fieldlens.models import comparison
+from fieldlens.models.descent import deal
 from fieldlens.models.linear import least_squares
 from fieldlens.models.moments import Moments
 from fieldlens.plans.football.outcomes import compare_goal_regressors
+from fieldlens.plans.football.views import CATEGORIES
 from fieldlens.plans.salaries import regression
 from fieldlens.plans.wines.grades import lasso_and_elastic_net, least_squares_and_ridge
 from fieldlens.plans.wines.measures import MEASURES
 from fieldlens.sources.tables import read_table
 from tests import brute_force
-from tests.support import add_rows, read_pandas, rows_of
+from tests.support import add_rows, assert_same_rows, read_pandas, rows_of
 
 
 @pytest.fixture
@@ -70,6 +73,13 @@ def test_minibatch_descent_logs_the_full_loss_and_settles_near_the_optimum(spark
     assert history.w[-100:].nunique() == 100
 
 
+def test_rows_change_their_batch_mates_from_epoch_to_epoch():
+    batches = deal(np.random.default_rng(1).integers(-(2**63), 2**63, 10_000), epochs=500, batches=4)
+    together = (batches[:, 1:] == batches[:, :1]).mean(axis=0)
+    assert 0.15 < together.min() and together.max() < 0.35
+    assert all(np.ptp(np.bincount(epoch)) < 400 for epoch in batches)
+
+
 def test_prepared_salary_features(spark, awkward_dir, at_scale):
     raw = read_pandas(awkward_dir, "developers").astype({"salary": float}).set_index("row_no").sort_index()
     prepared = regression.prepare_salary_features(spark, awkward_dir).toPandas().set_index("row_no").sort_index()
@@ -125,3 +135,44 @@ def test_the_neighbor_model_wins_on_a_curve_and_predicts_again(spark, store):
     assert rows_of(scores.where("is_best"), "model") == [("knn",)]
     predicted = comparison.predict_with_best(table.where("x = -60").drop("y"), "key", store)
     assert rows_of(predicted) == [(40, pytest.approx(60, abs=2))]
+
+
+def test_goal_regressors_match_exact_models_on_matches_with_a_signal(spark, tmp_path, store):
+    random = np.random.default_rng(6)
+    codes = random.integers([5, 31, 43, 17], size=(1500, 4))
+    goals = codes[:, 1] // 5 + codes[:, 0] % 2 + random.integers(2, size=1500)
+    matches = pd.DataFrame(np.char.zfill(codes.astype(str), 2), columns=list(CATEGORIES))
+    matches = matches.assign(match_id=[f"m{n:04d}" for n in range(1500)], home_team_score=goals, away_team_score=0)
+    data_dir = add_rows(tmp_path, "cup_matches", matches.to_dict("records"))
+    scores = compare_goal_regressors(spark, data_dir, store.root).toPandas().set_index("model")
+
+    test = matches.match_id.isin(store.read("predictions").toPandas().id).to_numpy()
+    x = np.column_stack([brute_force.z_scores(codes), np.ones(1500)])
+    nearest = np.argsort(brute_force.distances(x[test], x[~test]), kind="stable")[:, :5]
+    exact = {"linear": x[test] @ np.linalg.lstsq(x[~test], goals[~test])[0], "knn": goals[~test][nearest].mean(axis=1)}
+    for model, predicted in exact.items():
+        r2 = 1 - np.mean((goals[test] - predicted) ** 2) / goals[test].var()
+        assert r2 > 0.8 and scores.r2[model] == pytest.approx(r2, abs=0.002)
+
+
+def test_missing_salaries_are_estimated_by_the_stored_winner(spark, medium_dir, store, monkeypatch):
+    first = regression.estimate_missing_salaries(spark, medium_dir, store.root).toArrow()
+    rows = first.to_pandas().set_index("row_no").sort_index()
+    raw = read_pandas(medium_dir, "developers").set_index("row_no").sort_index()
+    salary = raw.pop("salary").astype(float)
+    known, train = salary.notna().to_numpy(), (rows.role == "train").to_numpy()
+    assert list(rows.role == "new") == list(~known) and (rows.role == "test").sum() == math.ceil(known.sum() / 5)
+
+    def feature(values):
+        if values.dtype != object:
+            return values.fillna(values[known].median())
+        filled = values.fillna("").replace("", "unknown")
+        return pd.Index(sorted(set(filled[known]))).get_indexer(filled).clip(0)
+
+    x = np.column_stack([*(feature(values) for _, values in raw.items()), np.ones(len(raw))])
+    assert set(rows.model) < {"linear", "ridge", "lasso", "elastic_net"}
+    exact = x @ np.linalg.lstsq(x[train], salary[train])[0]
+    np.testing.assert_allclose(rows.predicted, exact, atol=0.03 * salary.std())
+
+    monkeypatch.delattr(regression, "compare_table_regressors")
+    assert_same_rows(regression.estimate_missing_salaries(spark, medium_dir, store.root), first)
