@@ -16,6 +16,7 @@ from fieldlens.operators.ordering import number_rows
 from fieldlens.plans.football.views import TABLES, all_rows, stadium_cities
 from fieldlens.runtime import materialize, run_together
 from fieldlens.sources.catalog import create_database, database_name, declare_table
+from fieldlens.sources.sql_dump import read_dump
 from fieldlens.sources.store import Store
 
 PRIMARY_KEYS = {
@@ -146,6 +147,23 @@ def load_football_database(
     return totals.fillna(0).withColumnsRenamed(_ACCOUNT_COLUMNS)
 
 
+def restore_dump(spark: SparkSession, dump_path: str, out_dir: str | None = None) -> DataFrame:
+    """Restore the tables of a plain-text SQL dump as ``<table>.parquet``, and list every restored row as text cells.
+
+    ``out_dir`` can then serve other jobs as their data folder. Keys and references are not checked.
+    """
+    tables = read_dump(spark, dump_path)
+    if not tables or not all(name.isidentifier() for name in tables):
+        raise ValueError(f"expected tables with plain names in {dump_path}, found {list(tables)}")
+    written = Store.open(spark, out_dir).write_all({f"{name}.parquet": table for name, table in tables.items()})
+
+    def listed(name: str, table: DataFrame) -> DataFrame:
+        cells = F.array(*(table[place].cast("string") for place in range(len(table.columns))))
+        return table.select(F.lit(name).alias("table_name"), cells.alias("cells"))
+
+    return union_all(map(listed, tables, written.values()))
+
+
 def _load_table(
     name: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], store: Store
 ) -> tuple[DataFrame, DataFrame]:
