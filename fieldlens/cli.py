@@ -26,7 +26,7 @@ from fieldlens.plans.lab import diagnosis, markers
 from fieldlens.plans.lyrics import similarity, terms
 from fieldlens.plans.salaries import loading, regression
 from fieldlens.plans.salaries import statistics as salary_statistics
-from fieldlens.plans.wines import clusters, grades, maps
+from fieldlens.plans.wines import clusters, grades, maps, placing
 from fieldlens.session import build_session
 from fieldlens.sources.csv_files import DIALECT
 from fieldlens.streaming import football as football_streams
@@ -42,6 +42,7 @@ JOBS: tuple[Job, ...] = (
     any_table.predict_for,
     any_table.compare_classifiers_for,
     database.load_football_database,
+    database.restore_dump,
     database.load_matches,
     database.load_players,
     database.load_managers,
@@ -87,6 +88,7 @@ JOBS: tuple[Job, ...] = (
     attendance.train_attendance_forest,
     attendance.predict_attendance,
     attendance.select_attendance_model,
+    attendance.predict_with_selected_model,
     attendance.selected_model_improvement,
     profiles.describe_catalog,
     profiles.missing_report,
@@ -104,6 +106,7 @@ JOBS: tuple[Job, ...] = (
     regression.salary_residual_histogram,
     regression.prepare_salary_features,
     regression.compare_salary_regressors,
+    regression.estimate_missing_salaries,
     markers.lab_normality,
     markers.lab_group_tests,
     markers.marker_metrics,
@@ -127,6 +130,8 @@ JOBS: tuple[Job, ...] = (
     maps.wine_discriminant_axes,
     maps.wine_neighbor_graph,
     maps.wine_neighbor_embedding,
+    placing.place_new_wines,
+    placing.extend_wine_layout,
     clusters.choose_cluster_count,
     clusters.wine_ward_hierarchy,
     clusters.cluster_wines,
@@ -139,6 +144,8 @@ JOBS: tuple[Job, ...] = (
     terms.lyrics_top_terms,
     similarity.lyrics_word_vectors,
     similarity.nearest_vectors,
+    similarity.lyrics_similar_words,
+    similarity.lyrics_thesaurus,
     similarity.lyrics_word_map,
     similarity.analyse_lyrics,
     football_streams.stream_goal_load,
@@ -157,11 +164,11 @@ _OPTION_KINDS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="fieldlens", description="Run a job and show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -175,9 +182,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run the job that ``arguments`` name, and show its first rows unless it is to be saved."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, folder, file_format = (options.pop(name) for name in ("job", "save", "save_format"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("fieldlens").setLevel(logging.INFO)
