@@ -115,7 +115,7 @@ class _Partition:
         self._maybe[minima & self._mask] = True
 
     def candidates(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in a stream of shingles and items, such that the shingle is a minimum of its window and the item."""
+        """Pairs of a position in a stream of shingles and an item that has the same minimum as the window there."""
         n_windows = -(-len(shingles) // self._window)
         padded = np.pad(shingles.astype(np.uint32), (0, n_windows * self._window - len(shingles)), "edge")
         windows = np.ascontiguousarray(padded.reshape(n_windows, self._window).T)

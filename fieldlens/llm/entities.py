@@ -24,7 +24,8 @@ GIVEN_NAMES = {
         "Philippe Pierre Richard Robert Stefan Thomas William Wolfgang"
     ),
     ("cyrillic", "female"): (
-        "Анастасия Анна Вера Галина Дарья Екатерина Елена Ирина Людмила Марина Мария Наталья Ольга Светлана Татьяна Юлия"
+        "Анастасия Анна Вера Галина Дарья Екатерина Елена Ирина Людмила Марина Мария Наталья Ольга Светлана Татьяна "
+        "Юлия"
     ),
     ("cyrillic", "male"): (
         "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Игорь Максим Михаил Николай Олег Павел Пётр Сергей"

@@ -10,8 +10,10 @@ WITH split AS (
 ),
 repeated AS (
     SELECT doc_id, start
-    FROM (SELECT doc_id, unnest([{{start: i, phrase: words[i:i + 7]}} FOR i IN range(1, len(words) - 6)], max_depth := 2)
-          FROM split)
+    FROM (
+        SELECT doc_id, unnest([{{start: i, phrase: words[i:i + 7]}} FOR i IN range(1, len(words) - 6)], max_depth := 2)
+        FROM split
+    )
     QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ),
 covered AS (SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY doc_id)
@@ -43,8 +45,8 @@ WITH RECURSIVE split AS (
     FROM documents
 ),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM split
     WHERE len(words) > 0
 ),
@@ -73,8 +75,9 @@ WITH payloads AS (
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
     array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(digits, 1 + i // 4 * 5, 5))::INT >> (15 - i % 4 * 5) & 31)]
-         FOR i IN range(32)], ''
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + five_bits]
+         FOR five_bits IN [('0x' || substr(digits, 1 + i // 4 * 5, 5))::INT >> (15 - i % 4 * 5) & 31 FOR i IN range(32)]
+        ], ''
     ) AS payload_digest,
     if(page_id = first_page, 'response', 'revisit') AS record_type,
     nullif(first_page, page_id) AS refers_to,

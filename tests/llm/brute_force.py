@@ -80,8 +80,8 @@ def contained_items(text, items, threshold, width=5):
     def shingles(text):
         return set(windows(re.findall(r"[^\W_]+", (text or "").lower()), width))
 
-    own = shingles(text)
-    shares = ((item_id, Fraction(len(own & theirs), len(theirs))) for item_id, item in items if (theirs := shingles(item)))
+    own, sets = shingles(text), [(item_id, shingles(item)) for item_id, item in items]
+    shares = ((item_id, Fraction(len(own & theirs), len(theirs))) for item_id, theirs in sets if theirs)
     return sorted({(item_id, float(share)) for item_id, share in shares if share >= Fraction(str(threshold))})
 
 
@@ -91,7 +91,8 @@ def cross_entropies(texts, is_target, order, prior_weight):
     streams = [words + padding if (words := words_of(text, fold=True)) else [] for text in texts]
 
     def grams(stream):
-        return [window[len(window) - n :] for window in windows(padding + stream, len(padding) + 1) for n in range(order + 1)]
+        longest = windows(padding + stream, len(padding) + 1)
+        return [window[len(window) - n :] for window in longest for n in range(order + 1)]
 
     own = [Counter(grams(stream)) for stream in streams]
     target = sum((counts for counts, wanted in zip(own, is_target, strict=True) if wanted), Counter())

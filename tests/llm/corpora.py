@@ -23,8 +23,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
-    "slots matches found so_far source _0 document attempts words batch kept n_tokens n_words group label component spans"
-    " bucket a.b back`tick"
+    "slots matches found so_far source _0 document attempts words batch kept n_tokens n_words group label component"
+    " spans bucket a.b back`tick"
 ).split()
 
 

@@ -5,7 +5,7 @@ from fieldlens.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_i
 from fieldlens.runtime import small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_frame, with_clashing_columns, words
-from tests.support import assert_same_rows, read_pandas, rows_of
+from tests.support import assert_same_rows, read_pandas
 
 ITEMS = [(number, prose(size, 100 + number)) for number, size in enumerate([5, 6, 14, 20, 21, 37, 64, 150, 700])]
 

@@ -10,7 +10,8 @@ from tests.support import assert_same_rows, read_pandas, rows_of
 
 
 def assert_exact(result, texts, threshold):
-    for row, text, removed in zip(sorted(result.collect()), texts, brute_force.removed_lines(texts, threshold), strict=True):
+    expected = brute_force.removed_lines(texts, threshold)
+    for row, text, removed in zip(sorted(result.collect()), texts, expected, strict=True):
         lines = [] if text is None else text.split("\n")
         remaining = text and "\n".join(line for number, line in enumerate(lines) if number not in removed)
         assert tuple(row)[1:] == (remaining, len(lines), len(removed), removed)
@@ -26,7 +27,8 @@ def test_lines_from_a_tiny_vocabulary_where_every_token_is_common(spark, at_scal
 
 def test_odd_texts_long_lines_a_large_group_and_the_threshold_itself(spark):
     common, long = prose(30, 2), prose(20_000, 3)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "p q r s t", "s r q p p", "p q r", long, edited(long, 500, 1), edited(long, 9000, 2)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "p q r s t", "s r q p p", "p q r"]
+    texts += [long, edited(long, 500, 1), edited(long, 9000, 2)]
     texts += [f"{prose(9, seed + 10)}\n\n{edited(common, seed % 6, seed)}" for seed in range(200)]
     texts.append("\n".join(words(20, 4) * 100))
     assert_exact(dedup_lines(documents(spark, texts)), texts, 0.8)

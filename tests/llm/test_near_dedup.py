@@ -29,7 +29,8 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
 
 def test_signatures_estimate_the_similarity():
     hasher, vocabulary = MinHasher(1, Fraction(4, 5)), [f"w{number}" for number in range(20_000)]
-    texts = [" ".join(vocabulary[start : start + 90]) for first in range(0, 20_000, 100) for start in (first, first + 10)]
+    starts = [first + shift for first in range(0, 20_000, 100) for shift in (0, 10)]
+    texts = [" ".join(vocabulary[start : start + 90]) for start in starts]
     signatures = hasher.signatures(hasher.sets(pa.array(texts)))
     agreement = (signatures[::2] == signatures[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)

@@ -27,7 +27,8 @@ TEXTS = {
 
 
 def write_tables(spark, folder, rows):
-    docs = small_frame(spark, [(*row, None, 0) for row in rows], "doc_id bigint, text string, lang string, n_chars bigint")
+    columns = "doc_id bigint, text string, lang string, n_chars bigint"
+    docs = small_frame(spark, [(*row, None, 0) for row in rows], columns)
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
     small_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
