@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Besides the space, these characters separate words.
-_OTHER_BLANKS = "\t\n\v\f\r"
+# Besides the space and the line feed, these characters separate words.
+_RARE_BLANKS = "\t\v\f\r"
 
 
 def named(name: str) -> Column:
@@ -32,10 +34,11 @@ def text_of(name: str = "text") -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters other than ASCII white space, in order."""
-    # Byte-wise replacing and a split at one literal character are much faster than a pattern.
-    for blank in _OTHER_BLANKS:
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    # Looking for single bytes and splitting at one literal character is several times faster than any pattern.
+    has_rare_blank = reduce(or_, map(text.contains, _RARE_BLANKS))
+    parts = F.when(has_rare_blank, F.split(text, f"[ \n{_RARE_BLANKS}]"))
+    parts = parts.when(text.contains("\n"), F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))
+    return F.array_remove(parts.otherwise(F.split(text, " ")), "")
 
 
 def lines_of(text: Column) -> Column:

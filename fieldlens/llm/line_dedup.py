@@ -5,7 +5,7 @@ any earlier line of the input reaches the threshold. Lines are ordered by ``doc_
 
 Equal token sets are settled by one aggregate. The distinct sets are joined as in Xiao et al., "Efficient similarity
 joins for near duplicate detection", 2008: with tokens ordered by rarity, similar sets share a token among their first
-few, and their sizes and that token's positions bound their overlap. A 128-bit parity sketch of each set bounds it
+few, and their sizes and that token's positions bound their overlap. A parity sketch of each set bounds it
 once more. What passes all filters is verified on the words themselves.
 
 One earlier match is enough to remove a line. So lines are compared with the earliest holders of their tokens first,
@@ -28,10 +28,12 @@ from fieldlens.operators.joins import union_all
 # Tokens are counted in this many hash buckets, so the rarity table has a fixed size. Any order keeps the join exact.
 RARITY_BUCKETS = 1 << 18
 FIRST_PARTNERS, PARTNER_GROWTH = 4, 32
+# From this many tokens on, a sketch of 64 bits stops telling unrelated sets apart, and it gets 64 more.
+WIDE_SKETCH_TOKENS = 72
 
 # A line is named by its document and its slot: the line number in the upper half, a hash of the line in the lower.
 _PLACE = ["doc_id", "slot"]
-_SET = ["set_hash", "parity_0", "parity_1"]
+_SET = ["set_hash", "parity"]
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +70,7 @@ def _with_removed_slots(docs: DataFrame, name: str, threshold: float) -> DataFra
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
     with scratch(docs.sparkSession) as stash:
         lines = stash(_describe_lines(texts, _rarity_table(texts), share))
-        earliest = F.min(F.struct(*_PLACE, "size", "prefix")).alias("first")
+        earliest = F.min(F.struct(*_PLACE, "size", "half_parity", "prefix")).alias("first")
         sets = stash(lines.groupBy(*_SET).agg(earliest, F.count("*").alias("n")).select(*_SET, "n", "first.*"))
         repeated = sets.where("n > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
         copies = lines.join(repeated, _SET).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
@@ -96,40 +98,43 @@ def _describe_lines(texts: DataFrame, rarity: Column, share: Fraction) -> DataFr
     """For every line with a word: its place, the size, hash and sketch of its token set, and its rarest tokens."""
 
     def sort_key(token_hash: Column) -> Column:
-        return F.shiftleft(rarity[_bucket(token_hash)], 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
+        # No level is null. Saying so lets Spark sort the keys as primitives.
+        level = F.coalesce(rarity[_bucket(token_hash)], F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
 
-    def parity(bit_of: Callable[[Column], Column]) -> Column:
-        return F.aggregate("keys", F.lit(0).cast("bigint"), lambda bits, key: bits.bitwiseXOR(bit_of(key)))
+    def parity(flips: Callable[[Column], Column]) -> Column:
+        """64 bits, of which each token with ``flips`` 1 has flipped the one that its lowest six bits name."""
 
-    def bit(value: Column, key: Column) -> Column:
-        return F.call_function("shiftleft", value, key.bitwiseAND(63).cast("int"))
+        def flip(bits: Column, key: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(key), key.bitwiseAND(63).cast("int")))
+
+        return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
     lines = texts.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("number", "line"))
-    hashes = F.array_distinct(F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word)))
+    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
     keyed = lines.where(has_word(F.col("line"))).select(
         "doc_id",
         _slot(F.col("line"), F.col("number")).alias("slot"),
-        F.sort_array(F.transform(hashes, sort_key)).alias("keys"),
+        F.sort_array(F.array_distinct(F.transform(hashes, sort_key))).alias("keys"),
     )
     size = F.size("keys")
     # A similar set lacks at most this many tokens of the line, so it has one of the first that many plus one.
     lacking = 1 - share
     spare = F.call_function("div", size.cast("bigint") * lacking.numerator, F.lit(lacking.denominator))
-    # Each token flips one of 128 bits: its lowest six bits say which bit of a half, and the seventh which half.
-    sketched = keyed.select(
+    return keyed.select(
         *_PLACE,
         size.alias("size"),
         F.xxhash64("keys").alias("set_hash"),
-        parity(lambda key: bit(F.lit(1).cast("bigint"), key)).alias("both_halves"),
-        parity(lambda key: bit(F.shiftright(key, 6).bitwiseAND(1), key)).alias("parity_1"),
+        parity(lambda _: F.lit(1).cast("bigint")).alias("parity"),
+        F.when(size >= WIDE_SKETCH_TOKENS, parity(lambda key: F.shiftright(key, 6).bitwiseAND(1))).alias("half_parity"),
         F.transform(F.slice("keys", 1, (spare + 1).cast("int")), lambda key: F.hash(key)).alias("prefix"),
     )
-    return sketched.withColumn("parity_0", F.col("both_halves").bitwiseXOR(F.col("parity_1"))).drop("both_halves")
 
 
 def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stash: Stash) -> list[DataFrame]:
     """Tables with the places of those distinct token sets to which an earlier set is similar."""
-    postings = sets.select(*_PLACE, "size", "parity_0", "parity_1", F.posexplode("prefix").alias("position", "token"))
+    # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.
+    postings = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("set_hash", "n", "prefix")
     could_match = _could_match(share)
     own, other = (F.struct(*(F.col(f"{side}.{name}") for name in _PLACE)) for side in ("own", "other"))
     # A semi-join stops at the first partner and emits no pair. Few postings are left after it.
@@ -142,14 +147,15 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stas
     if last_turn is None:
         return []
 
-    tokens = stash(_tokens_at(live.select(*_PLACE), texts))
+    lines = stash(_lines_at(live.select(*_PLACE), texts))
     matched, unmatched, done, until = [], live, 0, FIRST_PARTNERS
     while done < last_turn:
         log.info("comparing lines with holders %d to %d of their rarest tokens", done + 1, until)
         partners = live.where(F.col("turn").between(done + 1, until))
         candidates = unmatched.alias("own").join(partners.alias("other"), could_match & (other < own))
-        pairs = candidates.select(own.alias("later"), other.alias("earlier")).distinct()
-        matched.append(stash(_verified(pairs, tokens, share)))
+        both_sizes = (F.col("own.size") + F.col("other.size")).alias("both_sizes")
+        pairs = candidates.select(own.alias("later"), other.alias("earlier"), both_sizes).distinct()
+        matched.append(stash(_verified(pairs, lines, share)))
         unmatched = live.join(union_all(matched), _PLACE, "left_anti")
         done, until = until, until * PARTNER_GROWTH
     return matched
@@ -163,10 +169,16 @@ def _could_match(share: Fraction) -> Column:
 
     size, other_size = (column.cast("bigint") for column in both("size"))
     position, other_position = both("position")
-    differing = sum(F.bit_count(left.bitwiseXOR(right)) for left, right in (both("parity_0"), both("parity_1")))
+    whole, half = (left.bitwiseXOR(right) for left, right in (both("parity"), both("half_parity")))
+
+    def allows(differing_bits: Column) -> Column:
+        """Every bit in which two sketches differ takes a token that only one of the sets has."""
+        return _reaches(size + other_size - differing_bits, 2 * (size + other_size), share)
+
     return (
         (F.col("own.token") == F.col("other.token"))
-        & _reaches(size + other_size - differing, 2 * (size + other_size), share)
+        & allows(F.bit_count(whole))
+        & allows(F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.lit(0)))
         & _reaches(F.least(size, other_size), size + other_size, share)
         & _reaches(F.least(size - position, other_size - other_position), size + other_size, share)
     )
@@ -177,8 +189,8 @@ def _reaches(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     return overlap.cast("bigint") * (share.numerator + share.denominator) >= both_sizes.cast("bigint") * share.numerator
 
 
-def _tokens_at(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``tokens`` of the line at each ``place``."""
+def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` at each ``place``."""
     wanted = texts.join(places.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "doc_id")
 
     def chosen(lines: Column) -> Column:
@@ -186,15 +198,14 @@ def _tokens_at(places: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform(slots, lambda slot: F.struct(slot.alias("slot"), lines[_line_number(slot)].alias("line")))
 
     found = wanted.select("doc_id", F.inline_outer(let(lines_of(F.col("text")), chosen)))
-    tokens = F.array_distinct(words_of(F.col("line"))).alias("tokens")
-    return found.distinct().select(F.struct(*_PLACE).alias("place"), tokens)
+    return found.distinct().select(F.struct(*_PLACE).alias("place"), "line")
 
 
-def _verified(pairs: DataFrame, tokens: DataFrame, share: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     """The places of the ``later`` lines that really are similar to an ``earlier`` line that they are paired with."""
-    both = pairs.join(tokens.toDF("earlier", "theirs"), "earlier").join(tokens.toDF("later", "ours"), "later")
-    overlap = F.size(F.array_intersect("ours", "theirs"))
-    similar = both.where(_reaches(overlap, F.size("ours") + F.size("theirs"), share))
+    both = pairs.join(lines.toDF("earlier", "theirs"), "earlier").join(lines.toDF("later", "ours"), "later")
+    overlap = F.size(F.array_intersect(words_of(F.col("ours")), words_of(F.col("theirs"))))
+    similar = both.where(_reaches(overlap, F.col("both_sizes"), share))
     return similar.select("later.*").distinct()
 
 
