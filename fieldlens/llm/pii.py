@@ -3,12 +3,16 @@
 Across the whole corpus, all mentions of one entity get one stand-in, two entities never get the same, and no stand-in
 is a value that really occurs. Given names are the exception to the last rule: they are exchanged for other common
 names of the same gender and script.
+
+A first pass gathers the entities and checks their stand-ins for collisions. Nearly every entity keeps its first draw,
+which the second pass can repeat from the key alone. Only the exceptions are joined to the documents.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -40,18 +44,18 @@ def pseudonymize(docs: DataFrame, key: str | bytes, keep: Sequence[str] = ("doc_
     """
     if not key:
         raise ValueError("the key must not be empty")
+    secret = key.encode() if isinstance(key, str) else key
     with scratch(docs.sparkSession) as stash:
         mentions = stash(find_mentions(docs))
-        table = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, stash)
-        edit = F.struct("start", "end", "kind", "surrogate")
-        edited = mentions.join(table, _ENTITY).groupBy("document")
-        edits = stored(edited.agg(F.sort_array(F.collect_set(edit)).alias("edits")))
-
-    document, changes = free_name(docs, "document"), free_name(docs, "edits")
-    rows = docs.withColumn(document, _document_key()).join(edits.toDF(document, changes), document, "left")
-    source = F.struct(F.make_valid_utf8("text").alias("text"), F.col(changes).alias("edits"))
+        redrawn = assign_surrogates(mentions.select(*_ENTITY).distinct(), secret, stash).where("attempt > 0")
+        by_document = mentions.join(redrawn, _ENTITY).groupBy("document")
+        exceptions = stored(by_document.agg(F.collect_set(F.struct("start", "attempt")).alias("attempts")))
+
+    document, attempts = free_name(docs, "document"), free_name(docs, "attempts")
+    rows = docs.withColumn(document, _document_key()).join(exceptions.toDF(document, attempts), document, "left")
+    source = F.struct(F.make_valid_utf8("text").alias("text"), F.col(attempts).alias("attempts"))
     added = "text string, n_replaced bigint, spans array<struct<start:int,end:int,kind:string>>"
-    return map_column(rows, source, _rewrite, added, keep)
+    return map_column(rows, source, partial(_rewrite, PerWorker(docs.sparkSession, Detector), secret), added, keep)
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -66,19 +70,20 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return found.select("document", F.inline("found"))
 
 
-def assign_surrogates(entities: DataFrame, key: str | bytes, stash: Stash) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: bytes, stash: Stash) -> DataFrame:
     """Add to distinct ``(kind, value)`` a ``surrogate`` that is neither a real value nor another entity's surrogate.
 
     Every entity draws one. Where several draw the same, the smallest value keeps it, and all who lost draw again.
+    ``attempt`` counts those further draws.
     """
-    secret = key.encode() if isinstance(key, str) else key
     waiting = stash(entities)
     real = waiting.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
     settled: list[DataFrame] = []
     for attempt in count():
         taken = union_all([real, *(table.select("kind", "surrogate") for table in settled)])
-        free = _draw(waiting, secret, attempt).join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(stash(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
+        free = _draw(waiting, key, attempt).join(taken, ["kind", "surrogate"], "left_anti")
+        winners = stash(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
+        settled.append(winners.withColumn("attempt", F.lit(attempt)))
         waiting = stash(waiting.join(settled[-1], _ENTITY, "left_anti"))
         if waiting.isEmpty():
             break
@@ -99,18 +104,20 @@ def _draw(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     return map_column(entities, F.struct("value", "kind"), draw, "surrogate string", _ENTITY)
 
 
-def _rewrite(rows: pa.StructArray) -> list[pa.Array]:
-    texts, spans = rows.field("text").to_pylist(), [[] for _ in range(len(rows))]
-    for row, edits in enumerate(rows.field("edits").to_pylist()):
-        if not edits:
+def _rewrite(detector: PerWorker, key: bytes, rows: pa.StructArray) -> list[pa.Array]:
+    texts, attempts = rows.field("text").to_pylist(), rows.field("attempts").to_pylist()
+    spans = [[] for _ in texts]
+    for row, mentions in enumerate(detector.get().search(rows.field("text"))):
+        if not mentions:
             continue
+        attempt_at = {entry["start"]: entry["attempt"] for entry in attempts[row] or ()}
         text, parts, read, written = texts[row], [], 0, 0
-        for edit in edits:
-            new = surrogates.spell(edit["kind"], edit["surrogate"], text[edit["start"] : edit["end"]])
-            parts += [text[read : edit["start"]], new]
-            written += edit["start"] - read + len(new)
-            spans[row].append((written - len(new), written, edit["kind"]))
-            read = edit["end"]
+        for start, end, kind, value in mentions:
+            new = surrogates.spell(kind, surrogates.draw(key, kind, value, attempt_at.get(start, 0)), text[start:end])
+            parts += [text[read:start], new]
+            written += start - read + len(new)
+            spans[row].append((written - len(new), written, kind))
+            read = end
         texts[row] = "".join([*parts, text[read:]])
     counts = pa.array(list(map(len, spans)), pa.int64())
     return [pa.array(texts, pa.string()), counts, pa.array(spans, pa.list_(pa.struct(_SPAN)))]
