@@ -71,10 +71,11 @@ def score_documents(
         summary = pa.table([pa.array([size], pa.int64()) for size in sizes], list(_SIZES))
         return pa.concat_tables([tally.reply(reports), summary], promote_options="default")
 
-    shards = tally.reports.deliver(batches.map(report, PARCELS))
+    reported = batches.map(report, PARCELS)
+    shards = tally.gather(reported)
     counted = stored(shards.applyInArrow(add_up, ", ".join([PARCELS, *(f"{name} bigint" for name in _SIZES)])))
     models = _Models(order, prior_weight, *(size or 0 for size in counted.agg(*map(F.sum, _SIZES)).first()))
-    replies = counted.where(F.col("address").isNotNull()).select("address", "parcel")
+    replies = tally.hand_down(counted.where(F.col("address").isNotNull()).select("address", "parcel"), reported)
     return batches.receive(tally.replies, replies, models.score, _RESULT)
 
 

@@ -122,8 +122,9 @@ class Batches:
 class Tally:
     """Tells each batch two corpus-wide counts for each of its hashed keys.
 
-    A batch reports a key once, with its own counts. So however frequent a key is, the shard that adds it up gets one
-    record per batch, and no table of counts is broadcast.
+    A batch reports a key once, with its own counts, to a shard of its region of ``fan_out`` batches. Where there are
+    several regions, their shards report in turn, like batches, to corpus-wide shards. So even a key that is in every
+    document brings a shard only one record per batch of a region, or one per region. No counts are broadcast.
     """
 
     n_batches: int
@@ -132,7 +133,7 @@ class Tally:
     @property
     def reports(self) -> Route:
         """From the batches to as many shards, each of which owns a range of keys."""
-        fields = (("key", "<u8"), ("batch", "<u4"), ("slot", "<u4"), ("counts", "<u4", 2))
+        fields = (("key", "<u8"), ("batch", "<u4"), ("slot", "<u4"), ("counts", "<u8", 2))
         return Route(fields, self.n_batches, self.fan_out)
 
     @property
@@ -142,17 +143,27 @@ class Tally:
 
     def report(self, batch: int, keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.Table:
         """The parcels with one batch's two counts for each of its distinct ``keys``."""
-        shard = ((keys >> 32) * np.uint64(self.n_batches)) >> 32
-        columns = {"key": keys, "batch": batch, "slot": np.arange(len(keys)), "counts": np.stack([first, second], 1)}
-        return self.reports.pack(self.reports.records(shard, **columns))
+        start = batch // self.fan_out * self.fan_out
+        return self._send(batch, keys, np.stack([first, second], 1), range(self.n_batches)[start:][: self.fan_out])
+
+    def gather(self, reports: DataFrame) -> GroupedData:
+        """The parcels of :meth:`report` in shards that each have all counts of their keys, ready for :meth:`reply`."""
+        shards = self.reports.deliver(reports)
+        if self.n_batches <= self.fan_out:
+            return shards
+        return self.reports.deliver(shards.applyInArrow(lambda parcels: self._pass_up(parcels), PARCELS))
 
     def reply(self, reports: np.ndarray) -> pa.Table:
         """The parcels that answer all reports to one shard."""
-        order = np.argsort(reports["key"])
-        totals = np.empty((len(reports), 2), np.uint64)
-        counts = reports["counts"].astype(np.uint64).take(order, axis=0)
-        totals[order] = reduce_runs(np.add, counts, run_starts(reports["key"][order]))
-        return self.replies.pack(self.replies.records(reports["batch"], slot=reports["slot"], counts=totals))
+        _, counts, slots = _add_up(reports)
+        return self._answer(reports, counts.take(slots, axis=0))
+
+    def hand_down(self, replies: DataFrame, reports: DataFrame) -> DataFrame:
+        """The parcels of :meth:`reply`, addressed to the batches that sent the ``reports``."""
+        if self.n_batches <= self.fan_out:
+            return replies
+        regional = self.reports.deliver(reports).cogroup(self.replies.deliver(replies))
+        return regional.applyInArrow(lambda asked, answered: self._pass_down(asked, answered), PARCELS)
 
     @staticmethod
     def totals(replies: np.ndarray) -> np.ndarray:
@@ -161,6 +172,29 @@ class Tally:
         totals[:, replies["slot"]] = replies["counts"].T
         return totals
 
+    def _send(self, sender: int, keys: np.ndarray, counts: np.ndarray, shards: range) -> pa.Table:
+        to = shards.start + ((keys >> 32) * np.uint64(len(shards)) >> 32)
+        records = self.reports.records(to, key=keys, batch=sender, slot=np.arange(len(keys)), counts=counts)
+        return self.reports.pack(records)
+
+    def _answer(self, reports: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return self.replies.pack(self.replies.records(reports["batch"], slot=reports["slot"], counts=counts))
+
+    def _pass_up(self, parcels: pa.Table) -> pa.Table:
+        keys, counts, _ = _add_up(self.reports.unpack(parcels))
+        return self._send(parcels["address"][0].as_py(), keys, counts, range(self.n_batches))
+
+    def _pass_down(self, parcels: pa.Table, replies: pa.Table) -> pa.Table:
+        reports = self.reports.unpack(parcels)
+        return self._answer(reports, self.totals(self.replies.unpack(replies)).T[_add_up(reports)[2]])
+
+
+def _add_up(reports: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys, their summed counts, and the place among them of each report's key."""
+    keys, slots = np.unique(reports["key"], return_inverse=True)
+    sums = [np.bincount(slots, counts, len(keys)) for counts in reports["counts"].T]
+    return keys, np.stack(sums, 1).astype(np.uint64), slots
+
 
 def _ordered(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])

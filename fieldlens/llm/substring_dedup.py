@@ -59,8 +59,9 @@ def remove_repeats(
     search = _Search(min_bytes, hot_anchor_pieces, Tally(batches.count, fan_out))
     tally = search.tally
 
-    reports = tally.reports.deliver(batches.map(search.report_anchors, PARCELS))
-    counts = reports.applyInArrow(lambda parcels: tally.reply(tally.reports.unpack(parcels)), PARCELS)
+    reports = batches.map(search.report_anchors, PARCELS)
+    replies = tally.gather(reports).applyInArrow(lambda parcels: tally.reply(tally.reports.unpack(parcels)), PARCELS)
+    counts = tally.hand_down(replies, reports)
     pieces = search.pieces.deliver(batches.receive(tally.replies, counts, search.send_pieces, PARCELS))
     spans = pieces.applyInArrow(lambda parcels: search.find_repeats(search.pieces.unpack(parcels)), PARCELS)
     return batches.receive(search.spans, spans, _cut, _RESULT)
