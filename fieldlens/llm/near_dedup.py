@@ -27,6 +27,8 @@ from fieldlens.runtime import task_count
 
 # A tile compares two blocks of documents, each with about this many shingles and minima.
 BLOCK_VALUES = 400_000
+# Up to this many ids, about 100 MB as a hash table, are broadcast to spare the texts a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def find_groups(
@@ -53,7 +55,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     with scratch(docs.sparkSession) as stash:
         _, components = _components(docs, MinHasher(shingle_words, exact_share(threshold)), BLOCK_VALUES, stash)
         later = stored(components.select(F.col("node").alias("doc_id")))
-    return docs.join(later, "doc_id", "left_anti").select(*map(named, docs.columns))
+    return docs.join(_ids_of(later), "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
 def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: Stash) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +72,7 @@ def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: St
     sizes = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     members = stash(postings.join(stash(sizes.where("n > 1").drop("n")), "bucket"))
     candidates = stash(members.groupBy("doc_id").agg(F.min("leader").alias("group"), F.max("weight").alias("weight")))
-    full_sets = stash(_full_sets(docs.join(candidates, "doc_id", "left_semi"), hasher))
+    full_sets = stash(_full_sets(docs.join(_ids_of(candidates), "doc_id", "left_semi"), hasher))
 
     def check(groups: DataFrame) -> DataFrame:
         return _check_in_tiles(stash(groups), full_sets, hasher, block_values, stash)
@@ -80,6 +82,11 @@ def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: St
     return sketches, connected_components(copies.union(stars).union(remaining), stash)
 
 
+def _ids_of(table: DataFrame) -> DataFrame:
+    ids = table.select("doc_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _sketch(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         sets, rows = hasher.sets(texts), np.arange(len(texts) + 1)
@@ -135,7 +142,8 @@ def _check_in_tiles(
 
         def seat(other: Column) -> Column:
             row, column = (own, other) if role == "probe" else (other, own)
-            return F.struct((row * F.col("target_blocks") + column).alias("tile"), F.lit(role == "probe").alias("probes"))
+            tile = row * F.col("target_blocks") + column
+            return F.struct(tile.alias("tile"), F.lit(role == "probe").alias("probes"))
 
         every_block = F.sequence(F.lit(0), F.col(f"{partner}_blocks") - 1)
         return F.when(F.col(f"is_{role}"), F.transform(every_block, seat)).otherwise(F.array())
