@@ -44,7 +44,7 @@ def write_archives(
     captured_at: datetime | None = None,
     file_bytes: int = FILE_BYTES,
 ) -> str:
-    """Write a record for each ``(page_id, url, html)`` into files of about ``file_bytes``, and return their folder.
+    """Write a record for each ``(page_id, url, html)`` to files of about ``file_bytes``, and return their new folder.
 
     The payload is the html in UTF-8, empty for null. Among pages with the same payload of ``min_revisit_bytes`` or
     more, the smallest id is a response and the others revisit it. A row without an id is a response that nothing
@@ -74,7 +74,7 @@ def write_archives(
         dealt = rows.repartition(max(math.ceil(total / file_bytes), busy_cores), "page_id", "content")
         planned = dealt.join(revisits, ["page_id", "content"], "left").select("page_id", "url", "payload", "original")
         chunks = planned.mapInArrow(lambda batches: _archive(batches, date), "chunk binary")
-        writer = chunks.select(F.col("chunk").cast("string")).write.mode("overwrite")
+        writer = chunks.select(F.col("chunk").cast("string")).write
         writer.options(compression="none", lineSep="\n", maxRecordsPerFile=0).text(store.path(name))
 
     files, pattern = store.locate(f"{name}/part-*.txt")

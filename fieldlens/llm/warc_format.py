@@ -60,7 +60,7 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, original:
     if original is None:
         return _serialize(headers, http.encode() + payload)
     reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(original, digest)}
-    return _serialize(headers | reference, http.encode())
+    return _serialize(headers | reference | {"WARC-Refers-To-Date": date}, http.encode())
 
 
 def train_dictionary(records: Sequence[bytes], max_bytes: int, level: int) -> zstandard.ZstdCompressionDict:
