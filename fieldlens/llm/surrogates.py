@@ -78,7 +78,9 @@ def _is_hex(value: str) -> bool:
 
 
 def _octet(chance: random.Random, n_digits: int) -> str:
-    return str(chance.randint(*{1: (1, 9), 2: (10, 99), 3: (100, 254)}.get(n_digits, (0, 255))))
+    """As long as the original. Once such addresses run out it is any octet, and once all do, any number."""
+    unbounded = (0, 255 if n_digits < 10 else 2**n_digits)
+    return str(chance.randint(*{1: (1, 9), 2: (10, 99), 3: (100, 254)}.get(n_digits, unbounded)))
 
 
 def _scramble(chance: random.Random, value: str, is_hex: bool = False) -> str:
