@@ -19,6 +19,7 @@ from fieldlens.llm import (
     token_counts,
     warc,
 )
+from fieldlens.runtime import materialize
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
 
@@ -124,4 +125,5 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a small table of few files to every core. Any other table is left in its own splits."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _SMALL_TABLE_BYTES
-    return scan.repartition(cores) if is_small and len(scan.inputFiles()) < cores else scan
+    # Stored, because the optimiser would move a costly filter in front of a mere repartition.
+    return materialize(scan.repartition(cores)) if is_small and len(scan.inputFiles()) < cores else scan
