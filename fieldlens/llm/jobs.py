@@ -11,6 +11,7 @@ from fieldlens.llm import (
     bpe,
     decontamination,
     line_dedup,
+    line_sketches,
     lm_scoring,
     near_dedup,
     pii,
@@ -66,7 +67,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Return every document without the lines whose words are nearly those of an earlier line."""
-    return line_dedup.dedup_lines(read_documents(spark, data_dir), threshold)
+    return line_dedup.dedup_lines(read_documents(spark, data_dir), threshold, line_sketches.sketch_with_numpy)
 
 
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

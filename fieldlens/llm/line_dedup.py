@@ -35,17 +35,21 @@ WIDE_SKETCH_TOKENS = 72
 _PLACE = ["doc_id", "slot"]
 _SET = ["set_hash", "parity"]
 
+Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher | None = None) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered from 0.
 
     Lines end at line feeds. Lines without a word always stay. A null text stays null and has no lines. Rows that
     share an id are read side by side, line by line, so fully repeated rows get the same result. A row without an id
     has no place in the order: it loses nothing and takes nothing. Other columns are ignored.
+
+    A ``sketcher`` takes the place of :func:`sketch_with_builtins`. That changes the cost, never the result.
     """
-    marked = _with_removed_slots(docs.select("doc_id", "text"), "slots", threshold)
+    marked = _with_removed_slots(docs.select("doc_id", "text"), "slots", threshold, sketcher)
     removed = F.when(F.col("slots").isNotNull(), F.array_intersect(_slots(lines_of(text_of())), "slots"))
     numbers = F.coalesce(F.transform(removed, _line_number), F.array().cast("array<int>"))
     return marked.withColumn("removed_lines", numbers).select(
@@ -57,45 +61,17 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher | None = None) -> DataFrame:
     """All columns of ``docs``, with the ``text`` of :func:`dedup_lines`. Documents that lose all their words go."""
     slots = free_name(docs, "slots")
-    cleaned = _with_removed_slots(docs, slots, threshold).withColumn("text", _without(F.col("text"), F.col(slots)))
+    marked = _with_removed_slots(docs, slots, threshold, sketcher)
+    cleaned = marked.withColumn("text", _without(F.col("text"), F.col(slots)))
     return cleaned.where(F.col(slots).isNull() | has_word(F.col("text"))).select(*map(named, docs.columns))
 
 
-def _with_removed_slots(docs: DataFrame, name: str, threshold: float) -> DataFrame:
-    """``docs`` with the slots of the lines to remove in the column ``name``, which is null if there are none."""
-    share = exact_share(threshold)
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
-    with scratch(docs.sparkSession) as stash:
-        lines = stash(_describe_lines(texts, _rarity_table(texts), share))
-        earliest = F.min(F.struct(*_PLACE, "size", "half_parity", "prefix")).alias("first")
-        sets = stash(lines.groupBy(*_SET).agg(earliest, F.count("*").alias("n")).select(*_SET, "n", "first.*"))
-        repeated = sets.where("n > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
-        copies = lines.join(repeated, _SET).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-        removed = union_all([copies, *_similar_to_earlier(sets, texts, share, stash)])
-        slots = stored(removed.groupBy("doc_id").agg(F.collect_set("slot").alias(name)))
-    return docs.join(slots, "doc_id", "left")
-
-
-def _rarity_table(texts: DataFrame) -> Column:
-    """A constant array with the frequency level, 0 to 127, of each bucket of tokens, counted over all texts."""
-    tokens = texts.select(F.explode_outer(words_of(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(_bucket(F.xxhash64("token")).alias("bucket")).count()
-    level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
-    levels = [0] * RARITY_BUCKETS
-    for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
-        levels[entry // 128] = entry % 128
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-
-
-def _bucket(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
-
-
-def _describe_lines(texts: DataFrame, rarity: Column, share: Fraction) -> DataFrame:
-    """For every line with a word: its place, the size, hash and sketch of its token set, and its rarest tokens."""
+def sketch_with_builtins(texts: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+    """Per line of the ``texts``: its place, the size, hash and parities of its set, and its rarest tokens."""
+    rarity = _rarity_table(texts)
 
     def sort_key(token_hash: Column) -> Column:
         # No level is null. Saying so lets Spark sort the keys as primitives.
@@ -110,13 +86,8 @@ def _describe_lines(texts: DataFrame, rarity: Column, share: Fraction) -> DataFr
 
         return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
-    lines = texts.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("number", "line"))
     hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
-    keyed = lines.where(has_word(F.col("line"))).select(
-        "doc_id",
-        _slot(F.col("line"), F.col("number")).alias("slot"),
-        F.sort_array(F.array_distinct(F.transform(hashes, sort_key))).alias("keys"),
-    )
+    keyed = lines.select(*_PLACE, F.sort_array(F.array_distinct(F.transform(hashes, sort_key))).alias("keys"))
     size = F.size("keys")
     # A similar set lacks at most this many tokens of the line, so it has one of the first that many plus one.
     lacking = 1 - share
@@ -131,6 +102,42 @@ def _describe_lines(texts: DataFrame, rarity: Column, share: Fraction) -> DataFr
     )
 
 
+def _with_removed_slots(docs: DataFrame, name: str, threshold: float, sketcher: Sketcher | None) -> DataFrame:
+    """``docs`` with the slots of the lines to remove in the column ``name``, which is null if there are none."""
+    share = exact_share(threshold)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
+    with scratch(docs.sparkSession) as stash:
+        lines = stash((sketcher or sketch_with_builtins)(texts, _worded_lines(texts), share))
+        earliest = F.min(F.struct(*_PLACE, "size", "half_parity", "prefix")).alias("first")
+        sets = stash(lines.groupBy(*_SET).agg(earliest, F.count("*").alias("n")).select(*_SET, "n", "first.*"))
+        repeated = sets.where("n > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
+        copies = lines.join(repeated, _SET).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
+        removed = union_all([copies, *_similar_to_earlier(sets, texts, share, stash)])
+        slots = stored(removed.groupBy("doc_id").agg(F.collect_set("slot").alias(name)))
+    return docs.join(slots, "doc_id", "left")
+
+
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("number", "line"))
+    slot = _slot(F.col("line"), F.col("number")).alias("slot")
+    return lines.where(has_word(F.col("line"))).select("doc_id", slot, "line")
+
+
+def _rarity_table(texts: DataFrame) -> Column:
+    """A constant array with the frequency level, 0 to 127, of each bucket of tokens, counted over all texts."""
+    tokens = texts.select(F.explode_outer(words_of(F.col("text"))).alias("token"))
+    counts = tokens.groupBy(_bucket(F.xxhash64("token")).alias("bucket")).count()
+    level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
+    levels = [0] * RARITY_BUCKETS
+    for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
+        levels[entry // 128] = entry % 128
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+
+
+def _bucket(token_hash: Column) -> Column:
+    return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+
+
 def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stash: Stash) -> list[DataFrame]:
     """Tables with the places of those distinct token sets to which an earlier set is similar."""
     # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.

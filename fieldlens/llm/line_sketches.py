@@ -1,0 +1,57 @@
+"""The two passes of line deduplication that touch every word, in NumPy.
+
+Spark interprets functions over arrays element by element, so these passes are half the cost of the built-in form.
+The join, the verification and the result are the same with either.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fieldlens.llm.batches import list_array, map_column, offsets_of, ranges
+from fieldlens.llm.line_dedup import WIDE_SKETCH_TOKENS
+from fieldlens.llm.shingles import Ragged, hash_words, mix
+from fieldlens.operators.vectors import Sums, sum_over_batches
+
+RARITY_BUCKETS = 1 << 20
+
+
+def sketch_with_numpy(texts: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+    """A replacement for :func:`fieldlens.llm.line_dedup.sketch_with_builtins`."""
+    counts = sum_over_batches(texts.select(F.col("text").cast("binary")), _count_buckets)
+    shared = texts.sparkSession.sparkContext.broadcast(np.ceil(4 * np.log2(1 + sum(counts))).astype(np.uint8))
+    lacking = 1 - share
+
+    def sketch(column: pa.Array) -> list[pa.Array]:
+        hashes, offsets = hash_words(column, fold_case=False)
+        sets = Ragged(shared.value.take(_bucket(hashes)).astype(np.uint64) << 56 | hashes >> 8, offsets).distinct()
+        keys, starts, sizes = sets.values, sets.offsets[:-1], sets.sizes
+        lengths = sizes * lacking.numerator // lacking.denominator + 1
+
+        def parity(flips: np.ndarray | np.uint64) -> np.ndarray:
+            return np.bitwise_xor.reduceat(flips << (keys & 63), starts).view(np.int64)
+
+        return [
+            pa.array(sizes, pa.int32()),
+            pa.array(np.add.reduceat(mix(keys), starts).view(np.int64)),
+            pa.array(parity(np.uint64(1))),
+            pa.array(parity(keys >> 6 & 1), mask=sizes < WIDE_SKETCH_TOKENS),
+            list_array(keys[ranges(starts, lengths)].astype(np.int32), offsets_of(lengths)),
+        ]
+
+    added = "size int, set_hash bigint, parity bigint, half_parity bigint, prefix array<int>"
+    return map_column(lines, F.col("line").cast("binary"), sketch, added, ["doc_id", "slot"])
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (RARITY_BUCKETS - 1)
+
+
+def _count_buckets(batch: pa.RecordBatch) -> Sums:
+    buckets = _bucket(hash_words(batch["text"], fold_case=False).values)
+    return [np.bincount(buckets, minlength=RARITY_BUCKETS).astype(np.float32)]

@@ -60,11 +60,12 @@ def byte_windows(data: np.ndarray, dtype: str) -> np.ndarray:
     return np.ndarray(len(data), dtype, padded, strides=(1,))
 
 
-def hash_words(texts: pa.Array | pa.ChunkedArray, separators: str = string.whitespace) -> Ragged:
-    """The words of each text in order, with A to Z lower-cased. ``separators`` are ASCII characters."""
-    folding = bytes.maketrans(
-        (string.ascii_uppercase + separators).encode(), (string.ascii_lowercase + " " * len(separators)).encode()
-    )
+def hash_words(
+    texts: pa.Array | pa.ChunkedArray, separators: str = string.whitespace, fold_case: bool = True
+) -> Ragged:
+    """The words of each text in order, between ASCII ``separators``. ``fold_case`` lower-cases A to Z."""
+    capitals = string.ascii_uppercase if fold_case else ""
+    folding = bytes.maketrans((capitals + separators).encode(), (capitals.lower() + " " * len(separators)).encode())
     data, offsets = flat_bytes(texts)
     spaced = np.frombuffer(np.insert(data, offsets, ord(" ")).tobytes().translate(folding), np.uint8)
     is_blank = spaced == ord(" ")
