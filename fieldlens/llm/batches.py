@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from fieldlens.llm.columns import named, text_of
 
 SLICE_BYTES = 1 << 19
+TRANSFER_BYTES = 4 << 20
+
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(
@@ -32,6 +35,9 @@ def map_column(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, keep: Sequence[str]
 ) -> DataFrame:
     """:func:`map_texts` for a column of any other kind. An added column replaces a kept one of its name."""
+    # The JVM and the worker each hold a few batches in transit. Unless the session has chosen a size, keep them small.
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
     new = StructType.fromDDL(added)
     kept = [name for name in keep if name.lower() not in map(str.lower, new.names)]
     carried = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate(kept)), source.alias("source"))

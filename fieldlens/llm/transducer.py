@@ -16,7 +16,7 @@ from itertools import pairwise
 
 from fieldlens.llm.batches import Memo
 
-MAX_ARCS = 400_000
+MAX_ARCS = 300_000
 MAX_PAIRS = 100_000
 ID_BYTES = 4
 
