@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.llm.batches import Memo, PerWorker, flat_bytes, list_array, map_column, map_texts
+from fieldlens.llm.pieces import split_pieces
 from fieldlens.llm.transducer import ID_BYTES, Transducer
 from fieldlens.llm.utf8 import Utf8Stream
 from fieldlens.llm.vocabularies import vocabulary_file
@@ -52,7 +53,7 @@ class Codec:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         transducer = Transducer(ranks)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._ids_of = Memo(lambda piece: transducer.encode(piece.encode()), REMEMBERED_PIECES).__getitem__
         spelling = {rank: token for token, rank in ranks.items()}
         self._unknown = max(spelling) + 1
@@ -60,7 +61,7 @@ class Codec:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._ids_of, self._split(text)))
+        return b"".join(map(self._ids_of, split_pieces(self._pattern, text)))
 
     def stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each chunk of ids completes, and last what their end leaves. Unknown ids give U+FFFD."""

@@ -1,14 +1,15 @@
 import hashlib
 import random
-import unicodedata
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldlens.llm import bpe, jobs
+from fieldlens.llm.pieces import split_pieces
 from fieldlens.llm.transducer import Transducer
 from fieldlens.llm.utf8 import Utf8Stream
 from fieldlens.runtime import small_frame
@@ -16,6 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_frame, with_clas
 from tests.support import read_pandas, rows_of
 
 PROPERTY = settings(deadline=None, derandomize=True, database=None, max_examples=300)
+ALL_CHARACTERS = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,7 @@ def unpacked(ids: bytes) -> list[int]:
 
 
 @PROPERTY
-@given(st.text(st.sampled_from("ab the'sll \n\t\x1c\x85\xa0=-0é日😀") | st.characters(exclude_categories=["Cs", "Cn"])))
+@given(st.text(st.sampled_from("ab the'sll \n\t\x1c\x85\xa0=-0é日😀") | st.characters(exclude_categories=["Cs"])))
 def test_any_text_encodes_like_the_library_and_decodes_back(codec, expected_ids, text):
     ids = unpacked(codec.encode(text))
     assert ids == expected_ids(text)
@@ -50,11 +52,17 @@ def test_any_text_encodes_like_the_library_and_decodes_back(codec, expected_ids,
 
 
 def test_characters_of_every_class_split_like_the_library(codec, expected_ids):
-    characters = [chr(code) for code in [*range(0x3100), *range(0x3100, 0x20000, 37)]]
-    text = "".join(f"a{c}1{c}. {c}" for c in characters if unicodedata.category(c) not in ("Cs", "Cn"))
+    text = "".join(f"a{c}1{c}. {c}'s" for c in ALL_CHARACTERS[:0x3100] + ALL_CHARACTERS[0x3100::37])
     assert unpacked(codec.encode(text)) == expected_ids(text)
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_same_class_as_in_the_library(character_class):
+    matched_bytes = library_encoder({byte.to_bytes(): byte for byte in range(256)}, character_class)
+    members = split_pieces(regex.compile(character_class), ALL_CHARACTERS)
+    assert not set(members) ^ set(bytes(matched_bytes(ALL_CHARACTERS)).decode())
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_arbitrary_ranks_with_unreachable_tokens_and_a_tiny_state_cache(seed):
     chance = random.Random(seed)
