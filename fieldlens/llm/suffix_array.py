@@ -23,6 +23,8 @@ _LANDS = np.isin((np.arange(PERIOD)[:, None] + np.arange(PERIOD)) % PERIOD, COVE
 # For two remainders, the fewest steps that take both into the cover.
 _STEPS = np.argmax(_LANDS[:, None, :] & _LANDS[None, :, :], axis=2)
 _PLACE_IN_COVER = np.searchsorted(COVER, np.arange(PERIOD))
+# For two remainders, the sample suffix that these steps take the first to, counted from the start of its period.
+_MEETS_AT = np.searchsorted([*COVER, *np.add(COVER, PERIOD)], np.arange(PERIOD)[:, None] + _STEPS)
 
 
 class SuffixSorter:
@@ -32,7 +34,8 @@ class SuffixSorter:
         self._length = len(text)
         self._heads = byte_windows(text, f"S{PERIOD}")
         self._prefixes = byte_windows(text, ">u8")
-        self._ranks = self._rank_sample()
+        # Beyond the end of the text the ranks fall, which puts the shorter of two suffixes first.
+        self._ranks = np.append(self._rank_sample(), -1 - np.arange(2 * len(COVER)))
 
     def buckets(self, positions: np.ndarray, size: int = BUCKET_SUFFIXES) -> Iterator[np.ndarray]:
         """The suffix array of ``positions`` in consecutive parts of about ``size``.
@@ -42,17 +45,22 @@ class SuffixSorter:
         prefixes = self._prefixes[positions].astype(np.uint64)
         stride = max(size // 64, 1)
         splitters = np.unique(np.sort(prefixes[::stride])[size // stride :: size // stride])
-        bucket_of = np.searchsorted(splitters, prefixes)
-        for bucket in range(len(splitters) + 1):
-            members = positions[bucket_of == bucket]
+        bucket_of = np.searchsorted(splitters, prefixes).astype(np.min_scalar_type(len(splitters)))
+        for members in np.split(np.argsort(bucket_of, kind="stable"), np.cumsum(np.bincount(bucket_of))):
             if len(members):
-                yield self._break_ties(*self._sort_by_head(members))
+                yield self._break_ties(*self._sort_by_head(positions[members]))
 
     def _sort_by_head(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions ordered by their first ``PERIOD`` bytes, and for each the place at which its tie starts."""
-        heads = self._heads[positions]
-        order = np.argsort(heads, kind="stable")
-        return positions[order], _tie_starts(heads[order], np.arange(len(order)))
+        prefixes = self._prefixes[positions].astype(np.uint64)
+        order = np.argsort(prefixes)
+        ordered, starts = positions[order], run_starts(prefixes[order])
+        heads, sizes = self._heads[ordered], np.diff(starts, append=len(order))
+        tie = _tie_starts(heads, np.arange(len(order)))
+        # Numbers sort far faster than strings, so whole heads are sorted only where equal prefixes go on differently.
+        mixed = np.flatnonzero(np.repeat(tie[starts + sizes - 1] != starts, sizes))
+        _refine(ordered, tie, mixed, heads[mixed])
+        return ordered, tie
 
     def _rank_sample(self) -> np.ndarray:
         """The rank of each sample suffix, by prefix doubling. A whole number of periods on, the sample goes on."""
@@ -75,15 +83,16 @@ class SuffixSorter:
         while len(places := places[_is_tied(tie[places])]):
             starts = run_starts(tie[places])
             sizes = np.diff(starts, append=len(places))
-            suffixes = ordered[places]
-            pivots = np.repeat(suffixes[starts + (draws.random() * sizes).astype(np.int64)], sizes)
-            steps = _STEPS[suffixes % PERIOD, pivots % PERIOD]
-            side = np.sign(self._rank_at(suffixes + steps) - self._rank_at(pivots + steps))
-            _refine(ordered, tie, places, 3 * tie[places] + side)
+            periods, remainders = np.divmod(ordered[places], PERIOD)
+            pivots = np.repeat(starts + (draws.random() * sizes).astype(np.int64), sizes)
+            first_sample, pairs = periods * len(COVER), remainders * PERIOD + remainders[pivots]
+            own_rank = self._ranks[first_sample + _MEETS_AT.take(pairs)]
+            pivot_rank = self._ranks[first_sample[pivots] + _MEETS_AT.T.take(pairs)]
+            _refine(ordered, tie, places, 3 * tie[places] + np.sign(own_rank - pivot_rank))
         return ordered
 
     def _rank_at(self, positions: np.ndarray) -> np.ndarray:
-        """Sample ranks. Beyond the end of the text they fall, which puts the shorter of two suffixes first."""
+        """The sample ranks so far, which go on falling however far a position lies beyond the end of the text."""
         ranks = self._ranks.take(_sample_index(positions), mode="clip")
         return np.where(positions < self._length, ranks, self._length - 1 - positions)
 
