@@ -14,7 +14,7 @@ from fieldlens.operators.constraints import NULL_KEY, ORPHAN, REPEAT, ForeignKey
 from fieldlens.operators.joins import lookup, union_all
 from fieldlens.operators.ordering import number_rows
 from fieldlens.plans.football.views import TABLES, all_rows, stadium_cities
-from fieldlens.runtime import materialize, run_together
+from fieldlens.runtime import run_together
 from fieldlens.sources.catalog import create_database, database_name, declare_table
 from fieldlens.sources.sql_dump import read_dump
 from fieldlens.sources.store import Store
@@ -124,9 +124,9 @@ def load_football_database(
 ) -> DataFrame:
     """Rebuild the six-table catalog database with types and keys enforced, and account for every row read.
 
-    A row with a null key, a repeated key or a missing parent is refused, and so are its children. Refused rows
-    go to ``quarantine/<table>`` with their fault, and home stadiums without a city to ``missing_cities``.
-    Every output is replaced whole, so a run that stopped is simply run again.
+    A row with a null key, a repeated key or a missing parent is refused, and so are its children. Accepted rows go
+    to ``checked/<table>/state=loaded``, refused ones to ``state=quarantined`` beside it with their fault, and home
+    stadiums without a city to ``missing_cities``. Every output is replaced whole, so a run that stopped is run again.
     """
     store = Store.open(spark, out_dir)
     database = database or database_name("football", store.root)
@@ -136,9 +136,8 @@ def load_football_database(
     loaded: dict[str, DataFrame] = {}
     accounts = []
     for stage in LOAD_STAGES:
-        outcomes = run_together(spark, [partial(_load_table, name, raw, loaded, store) for name in stage])
+        outcomes = run_together(spark, [partial(_load_table, name, raw, loaded, store, database) for name in stage])
         for name, (table, refused) in zip(stage, outcomes, strict=True):
-            declare_table(spark, f"{database}.{name}", store.path(name), table.schema)
             loaded[name] = table
             accounts.append(_account(name, raw[name], table, refused))
 
@@ -165,16 +164,23 @@ def restore_dump(spark: SparkSession, dump_path: str, out_dir: str | None = None
 
 
 def _load_table(
-    name: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], store: Store
+    name: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], store: Store, database: str
 ) -> tuple[DataFrame, DataFrame]:
+    """Check and store one table in a single pass, declare it, and return its accepted and its refused rows."""
     rows, foreign_keys = _typed(name, raw), [key for key in FOREIGN_KEYS if key.table == name]
     order = "line_no" if "line_no" in rows.columns else None
-    judged = materialize(mark_faults(rows, PRIMARY_KEYS.get(name, ()), foreign_keys, parents, order))
-
-    accepted = judged.where("fault IS NULL").drop("n_rows", "fault")
-    table = keyed_managers(accepted) if name == "managers" else accepted.drop("line_no")
-    written = store.write_all({name: table, f"quarantine/{name}": judged.where("fault IS NOT NULL")})
-    return written[name], written[f"quarantine/{name}"]
+    judged = mark_faults(rows, PRIMARY_KEYS.get(name, ()), foreign_keys, parents, order)
+    judged = judged.withColumn("state", F.when(F.col("fault").isNull(), "loaded").otherwise("quarantined"))
+    accepted, refused = store.write_parts(f"checked/{name}", judged, "state", ["loaded", "quarantined"])
+
+    accepted = accepted.drop("n_rows", "fault")
+    if name == "managers":
+        # Consecutive keys can be given only once it is known which rows stay.
+        table, folder = store.write(name, keyed_managers(accepted)), name
+    else:
+        table, folder = accepted.drop("line_no"), f"checked/{name}/state=loaded"
+    declare_table(store.spark, f"{database}.{name}", store.path(folder), table.schema)
+    return table, refused
 
 
 def _typed(name: str, raw: Mapping[str, DataFrame]) -> DataFrame:

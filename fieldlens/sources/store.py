@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -74,6 +74,15 @@ class Store:
         stored = run_together(self.spark, [partial(self.write, name, df) for name, df in tables.items()])
         return dict(zip(tables, stored, strict=True))
 
+    def write_parts(self, name: str, df: DataFrame, column: str, values: Sequence[str]) -> list[DataFrame]:
+        """Store ``df`` in one pass as the tables ``<name>/<column>=<value>``, and return their scans, even if empty."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(column).parquet(self.path(name))
+        parts = [f"{name}/{column}={value}" for value in values]
+        for files, path in map(self.locate, parts):
+            files.mkdirs(path)
+        return [self.read(part, df.drop(column).schema) for part in parts]
+
     def write_csv(self, name: str, df: DataFrame, separator: str = ",") -> None:
         """Export UTF-8 CSV files, each with a header, replacing an earlier export."""
         df.write.mode("overwrite").options(**DIALECT, sep=separator).csv(self.path(name))

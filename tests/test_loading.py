@@ -39,7 +39,9 @@ def test_refusals_cascade_and_a_rerun_leaves_the_same_database(spark, tmp_path,
         assert rows_of(spark.table("cup.goals"), "goal_id", "duration") == [("g2", 67)]
         assert rows_of(spark.table("cup.managers"), "manager_id", "dob") == [(1, datetime(1970, 2, 3))]
         assert rows_of(spark.table("cup.cup_matches"), "stadium_city") == [("Alby",)]
-        assert rows_of(store.read("quarantine/goals"), "goal_id", "fault") == [("g1", "orphan")]
+        assert rows_of(store.read("checked/goals/state=quarantined"), "goal_id", "fault") == [("g1", "orphan")]
+        assert spark.table("cup.goals").columns == read_table(spark, data_dir, "goals").columns
+        assert spark.table("cup.players").isEmpty()
         assert rows_of(store.read("missing_cities"), "stadium", "is_listed") == [("Park", True)]
 
 
