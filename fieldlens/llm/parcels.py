@@ -77,11 +77,11 @@ class Route:
     def _pack(self, records: np.ndarray, span: int) -> pa.Table:
         first = records["to"] // span * span
         order = np.argsort(first, kind="stable")
-        first, rows = first[order], records.view(np.uint8).reshape(-1, records.itemsize)[order]
+        first, rows = first[order], records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
         deflate, addresses, blobs = zstandard.ZstdCompressor(1).compress, [], []
         for start, end in pairwise([*run_starts(first).tolist(), len(first)]):
             # Byte by byte across the records, constant and slowly rising fields compress to almost nothing.
-            blobs.append(deflate(rows[start:end].T.tobytes()))
+            blobs.append(deflate(rows[start:end].T.ravel()))
             # Any destination of the span can forward the parcel. Its content picks one, so a retry picks the same.
             lowest = int(first[start])
             addresses.append(lowest + zlib.crc32(blobs[-1]) % min(span, self.n_destinations - lowest))

@@ -5,8 +5,8 @@ substrings of about half that length, so equal windows have equal anchors. Neigh
 anchor and travel together as one *piece*.
 
 1. Anchors are counted across the corpus. A piece whose anchor is in one document only cannot hold a repeat.
-2. The other pieces go to the shard of their anchor. Each shard sorts its windows' suffixes block by block, and equal
-   windows turn up side by side.
+2. The other pieces go to the shard of their anchor. Each shard keeps equal pieces from their earliest document only,
+   and sorts their windows' suffixes block by block. Equal windows then turn up side by side.
 3. The later ones go back to their documents as spans, and are cut out there.
 
 A batch sends equal pieces from its earliest document only. The pieces of a very frequent anchor are taken apart into
@@ -113,7 +113,10 @@ class _Search:
 
     def find_repeats(self, pieces: np.ndarray) -> pa.Table:
         """Return to their batches the runs of windows in this shard that an earlier document has too."""
-        settled, pieces = pieces[pieces["is_repeat"]], pieces[~pieces["is_repeat"]]
+        is_settled = pieces["is_repeat"].copy()
+        waiting = pieces[~is_settled]
+        is_settled[~is_settled] = _is_copy(self._contents(waiting["bytes"], waiting["n_windows"]), waiting["doc_id"])
+        settled, pieces = pieces[is_settled], pieces[~is_settled]
         n_windows = pieces["n_windows"].astype(np.int64)
         lengths = n_windows + self.width - 1
         text = pieces["bytes"][np.arange(pieces["bytes"].shape[1]) < lengths[:, None]]
@@ -161,22 +164,40 @@ class _Search:
     ) -> np.ndarray:
         """Records for pieces, dealt by anchor or else by content. Copies of an earlier document's piece are settled."""
         longest = self.width + PIECE_WINDOWS - 1
-        stride = 8 * (longest // 8 + 1)
-        content = byte_windows(data, f"S{stride}")[starts].view(np.uint8).reshape(-1, stride)
-        content *= np.arange(stride) < (n_windows + self.width - 1)[:, None]
-        content[:, -1] = n_windows
-        keys = content.view(f"S{stride}").ravel()
-        order = np.argsort(keys, kind="stable")
-        is_repeat = np.empty(len(starts), bool)
-        is_repeat[order] = ids[order] > reduce_runs(np.minimum, ids[order], run_starts(keys[order]))
-
+        stretches = byte_windows(data, f"S{longest}")[starts].view(np.uint8).reshape(-1, longest)
+        content = self._contents(stretches, n_windows)
+        is_repeat = _is_copy(content, ids)
         if anchors is None:
-            anchors = mix(content.view("<u8") + GOLDEN * np.arange(stride // 8, dtype=np.uint64)).sum(axis=1)
+            anchors = _content_hashes(content)
         content[is_repeat] = 0
         shards = np.where(is_repeat, SHARDS_PER_BATCH * batch, anchors % np.uint64(self.pieces.n_destinations))
         place = {"batch": batch, "doc_id": ids, "start": starts, "n_windows": n_windows}
         return self.pieces.records(shards, **place, is_repeat=is_repeat, bytes=content[:, :longest])
 
+    def _contents(self, stretches: np.ndarray, n_windows: np.ndarray) -> np.ndarray:
+        """Rows that are equal exactly for equal pieces: their bytes, zeros and their number of windows."""
+        longest, lengths = stretches.shape[1], n_windows.astype(np.int32) + self.width - 1
+        content = np.zeros((len(stretches), 8 * (longest // 8 + 1)), np.uint8)
+        content[:, :longest] = stretches * (np.arange(longest, dtype=np.int32) < lengths[:, None])
+        content[:, -1] = n_windows
+        return content
+
+
+def _content_hashes(content: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(content), np.uint64)
+    for eights in content.view("<u8").T:
+        hashes = mix(hashes + eights)
+    return hashes
+
+
+def _is_copy(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Marks rows that equal one with a smaller id. A clash of hashes only leaves some of them to the suffix sort."""
+    order = np.argsort(_content_hashes(content))
+    ids, keys = ids[order], content.view(f"S{content.shape[1]}").ravel()[order]
+    is_copy = np.empty(len(ids), bool)
+    is_copy[order] = ids > reduce_runs(np.minimum, ids, run_starts(keys))
+    return is_copy
+
 
 def _anchor_changes(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions from which windows have a new anchor, and those anchors."""

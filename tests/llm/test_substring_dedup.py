@@ -71,6 +71,13 @@ def test_neither_a_common_passage_nor_a_common_phrase_crowds_a_shard():
     assert max(loads.values()) < 1.5 * loads.total() / search.pieces.n_destinations
 
 
+def test_pieces_whose_hashes_clash_are_never_taken_for_copies(monkeypatch):
+    content, ids = np.repeat(np.uint8([[1], [1], [2], [3], [3]]), 8, axis=1), np.array([5, 4, 9, 7, 7])
+    assert substring_dedup._is_copy(content, ids).tolist() == [True, False, False, False, False]
+    monkeypatch.setattr(substring_dedup, "_content_hashes", lambda rows: np.zeros(len(rows), np.uint64))
+    assert not substring_dedup._is_copy(content, ids)[1:].any()
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
