@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,9 +48,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` in executor storage for the passes of an iterative fit."""
-    df.persist()
+def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep ``df`` in executor storage for several passes. What a lost executor held is computed again."""
+    df.persist(level)
     try:
         yield df
     finally:
