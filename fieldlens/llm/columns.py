@@ -32,13 +32,18 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space, in order."""
+def split_at_blanks(text: Column) -> Column:
+    """The pieces between single characters of ASCII white space, empty ones included."""
     # Looking for single bytes and splitting at one literal character is several times faster than any pattern.
     has_rare_blank = reduce(or_, map(text.contains, _RARE_BLANKS))
     parts = F.when(has_rare_blank, F.split(text, f"[ \n{_RARE_BLANKS}]"))
     parts = parts.when(text.contains("\n"), F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " "))
-    return F.array_remove(parts.otherwise(F.split(text, " ")), "")
+    return parts.otherwise(F.split(text, " "))
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters other than ASCII white space, in order."""
+    return F.array_remove(split_at_blanks(text), "")
 
 
 def lines_of(text: Column) -> Column:

@@ -18,16 +18,28 @@ import logging
 from collections.abc import Callable
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldlens.llm.columns import exact_share, free_name, has_word, let, lines_of, named, text_of, words_of
+from fieldlens.llm.columns import (
+    exact_share,
+    free_name,
+    has_word,
+    let,
+    lines_of,
+    named,
+    split_at_blanks,
+    text_of,
+    words_of,
+)
 from fieldlens.llm.scratch import Stash, scratch, stored
 from fieldlens.operators.joins import union_all
+from fieldlens.runtime import cached
 
 # Tokens are counted in this many hash buckets, so the rarity table has a fixed size. Any order keeps the join exact.
 RARITY_BUCKETS = 1 << 18
-FIRST_PARTNERS, PARTNER_GROWTH = 4, 32
+FIRST_PARTNERS, PARTNER_GROWTH = 1, 32
 # From this many tokens on, a sketch of 64 bits stops telling unrelated sets apart, and it gets 64 more.
 WIDE_SKETCH_TOKENS = 72
 
@@ -35,48 +47,81 @@ WIDE_SKETCH_TOKENS = 72
 _PLACE = ["doc_id", "slot"]
 _SET = ["set_hash", "parity"]
 
-Sketcher = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
-
 log = logging.getLogger(__name__)
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher | None = None) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the ``removed_lines``, numbered from 0.
 
     Lines end at line feeds. Lines without a word always stay. A null text stays null and has no lines. Rows that
     share an id are read side by side, line by line, so fully repeated rows get the same result. A row without an id
     has no place in the order: it loses nothing and takes nothing. Other columns are ignored.
-
-    A ``sketcher`` takes the place of :func:`sketch_with_builtins`. That changes the cost, never the result.
     """
-    marked = _with_removed_slots(docs.select("doc_id", "text"), "slots", threshold, sketcher)
-    removed = F.when(F.col("slots").isNotNull(), F.array_intersect(_slots(lines_of(text_of())), "slots"))
+    marked = _with_removed_slots(docs.select("doc_id", "text"), "slots", threshold)
+    lines, slots = F.col("lines"), F.col("slots")
+    removed = F.when(slots.isNotNull(), F.array_intersect(_slots(lines), slots))
     numbers = F.coalesce(F.transform(removed, _line_number), F.array().cast("array<int>"))
-    return marked.withColumn("removed_lines", numbers).select(
+    return marked.withColumn("lines", lines_of(F.col("text"))).withColumn("removed_lines", numbers).select(
         "doc_id",
-        _without(F.col("text"), F.col("slots")).alias("text"),
-        F.coalesce(F.array_size(lines_of(F.col("text"))), F.lit(0)).cast("bigint").alias("n_lines"),
+        _without(F.col("text"), lines, slots).alias("text"),
+        F.coalesce(F.array_size(lines), F.lit(0)).cast("bigint").alias("n_lines"),
         F.size("removed_lines").cast("bigint").alias("n_removed"),
         "removed_lines",
     )
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, sketcher: Sketcher | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All columns of ``docs``, with the ``text`` of :func:`dedup_lines`. Documents that lose all their words go."""
-    slots = free_name(docs, "slots")
-    marked = _with_removed_slots(docs, slots, threshold, sketcher)
-    cleaned = marked.withColumn("text", _without(F.col("text"), F.col(slots)))
-    return cleaned.where(F.col(slots).isNull() | has_word(F.col("text"))).select(*map(named, docs.columns))
+    slots, text = free_name(docs, "slots"), F.col("text")
+    marked = _with_removed_slots(docs, slots, threshold)
+    cleaned = marked.withColumn("text", _without(text, lines_of(text), F.col(slots)))
+    return cleaned.where(F.col(slots).isNull() | has_word(text)).select(*map(named, docs.columns))
+
+
+def _with_removed_slots(docs: DataFrame, name: str, threshold: float) -> DataFrame:
+    """``docs`` with the slots of the lines to remove in the column ``name``, which is null if there are none."""
+    share = exact_share(threshold)
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
+    with scratch(docs.sparkSession) as stash:
+        # Splitting and hashing cost more than counting and sketching, so both passes read one copy of their result.
+        with cached(_token_sets(texts), StorageLevel.DISK_ONLY) as token_sets:
+            lines = stash(_sketches(token_sets, _rarity_table(token_sets), share))
+        copies = stash(_later_copies(lines, stash))
+        similar = _similar_to_earlier(lines.join(copies, _PLACE, "left_anti"), texts, share, stash)
+        slots = stored(union_all([copies, *similar]).groupBy("doc_id").agg(F.collect_set("slot").alias(name)))
+    return docs.join(slots, "doc_id", "left")
+
+
+def _token_sets(texts: DataFrame) -> DataFrame:
+    """Per line, its place and the hashes of its distinct words as ``tokens``."""
+    lines = texts.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("number", "line"))
+    hashes = F.transform(split_at_blanks(F.col("line")), lambda piece: F.xxhash64(piece))
+    tokens = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return lines.select("doc_id", _slot(F.col("line"), F.col("number")).alias("slot"), tokens.alias("tokens"))
+
+
+def _rarity_table(token_sets: DataFrame) -> Column:
+    """A constant array with the frequency level, 0 to 127, of each bucket of tokens, counted over all lines."""
+    tokens = token_sets.select(F.explode("tokens").alias("token"))
+    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
+    level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
+    levels = [0] * RARITY_BUCKETS
+    for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
+        levels[entry // 128] = entry % 128
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+
+
+def _bucket(token_hash: Column) -> Column:
+    return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
 
 
-def sketch_with_builtins(texts: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """Per line of the ``texts``: its place, the size, hash and parities of its set, and its rarest tokens."""
-    rarity = _rarity_table(texts)
+def _sketches(token_sets: DataFrame, rarity: Column, share: Fraction) -> DataFrame:
+    """Per line with a word: its place, the size, hash and parities of its set, and its rarest tokens."""
 
-    def sort_key(token_hash: Column) -> Column:
+    def sort_key(token: Column) -> Column:
         # No level is null. Saying so lets Spark sort the keys as primitives.
-        level = F.coalesce(rarity[_bucket(token_hash)], F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token_hash, 8))
+        level = F.coalesce(rarity[_bucket(token)], F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
     def parity(flips: Callable[[Column], Column]) -> Column:
         """64 bits, of which each token with ``flips`` 1 has flipped the one that its lowest six bits name."""
@@ -86,12 +131,11 @@ def sketch_with_builtins(texts: DataFrame, lines: DataFrame, share: Fraction) ->
 
         return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
-    hashes = F.transform(words_of(F.col("line")), lambda word: F.xxhash64(word))
-    keyed = lines.select(*_PLACE, F.sort_array(F.array_distinct(F.transform(hashes, sort_key))).alias("keys"))
+    worded = token_sets.where(F.size("tokens") > 0)
+    keyed = worded.select(*_PLACE, F.sort_array(F.transform("tokens", sort_key)).alias("keys"))
     size = F.size("keys")
     # A similar set lacks at most this many tokens of the line, so it has one of the first that many plus one.
-    lacking = 1 - share
-    spare = F.call_function("div", size.cast("bigint") * lacking.numerator, F.lit(lacking.denominator))
+    spare = _floor_of(size, 1 - share)
     return keyed.select(
         *_PLACE,
         size.alias("size"),
@@ -102,47 +146,35 @@ def sketch_with_builtins(texts: DataFrame, lines: DataFrame, share: Fraction) ->
     )
 
 
-def _with_removed_slots(docs: DataFrame, name: str, threshold: float, sketcher: Sketcher | None) -> DataFrame:
-    """``docs`` with the slots of the lines to remove in the column ``name``, which is null if there are none."""
-    share = exact_share(threshold)
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
-    with scratch(docs.sparkSession) as stash:
-        lines = stash((sketcher or sketch_with_builtins)(texts, _worded_lines(texts), share))
-        earliest = F.min(F.struct(*_PLACE, "size", "half_parity", "prefix")).alias("first")
-        sets = stash(lines.groupBy(*_SET).agg(earliest, F.count("*").alias("n")).select(*_SET, "n", "first.*"))
-        repeated = sets.where("n > 1").select(*_SET, F.struct(*_PLACE).alias("first"))
-        copies = lines.join(repeated, _SET).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
-        removed = union_all([copies, *_similar_to_earlier(sets, texts, share, stash)])
-        slots = stored(removed.groupBy("doc_id").agg(F.collect_set("slot").alias(name)))
-    return docs.join(slots, "doc_id", "left")
-
+def _floor_of(count: Column, factor: Fraction) -> Column:
+    return F.call_function("div", count.cast("bigint") * factor.numerator, F.lit(factor.denominator))
 
-def _worded_lines(texts: DataFrame) -> DataFrame:
-    lines = texts.select("doc_id", F.posexplode_outer(lines_of(F.col("text"))).alias("number", "line"))
-    slot = _slot(F.col("line"), F.col("number")).alias("slot")
-    return lines.where(has_word(F.col("line"))).select("doc_id", slot, "line")
 
+def _later_copies(lines: DataFrame, stash: Stash) -> DataFrame:
+    """The places of the lines that have the very tokens of an earlier one."""
+    sets = lines.groupBy(*_SET).agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
+    return lines.join(stash(sets.where("n > 1")), _SET).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
 
-def _rarity_table(texts: DataFrame) -> Column:
-    """A constant array with the frequency level, 0 to 127, of each bucket of tokens, counted over all texts."""
-    tokens = texts.select(F.explode_outer(words_of(F.col("text"))).alias("token"))
-    counts = tokens.groupBy(_bucket(F.xxhash64("token")).alias("bucket")).count()
-    level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
-    levels = [0] * RARITY_BUCKETS
-    for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
-        levels[entry // 128] = entry % 128
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
+def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
+    """A row for each prefix token of a set and each size class in which it can find a partner.
 
-def _bucket(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+    Two sets meet in the class of the smaller. The class is part of the join key, so most sets that the length and
+    positional filters would tell apart are never compared.
+    """
+    size = F.col("size")
+    smallest = size - _floor_of(size, 1 - share)
+    largest = F.least(size, _floor_of(size - F.col("position"), (1 + share) / share) - size)
+    classes = F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(largest)))
+    tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    classed = tokens.withColumn("size_class", F.explode_outer(classes))
+    # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.
+    return classed.withColumn("token", F.hash("token", "size_class")).drop("set_hash", "prefix", "size_class")
 
 
 def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stash: Stash) -> list[DataFrame]:
     """Tables with the places of those distinct token sets to which an earlier set is similar."""
-    # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("set_hash", "n", "prefix")
-    could_match = _could_match(share)
+    postings, could_match = _postings(sets, share), _could_match(share)
     own, other = (F.struct(*(F.col(f"{side}.{name}") for name in _PLACE)) for side in ("own", "other"))
     # A semi-join stops at the first partner and emits no pair. Few postings are left after it.
     paired = postings.alias("own").join(postings.alias("other"), could_match & (own != other), "left_semi")
@@ -174,7 +206,8 @@ def _could_match(share: Fraction) -> Column:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(f"own.{name}"), F.col(f"other.{name}")
 
-    size, other_size = (column.cast("bigint") for column in both("size"))
+    # Whole numbers of this size are exact as doubles, and spare every comparison its checks for overflow.
+    size, other_size = (column.cast("double") for column in both("size"))
     position, other_position = both("position")
     whole, half = (left.bitwiseXOR(right) for left, right in (both("parity"), both("half_parity")))
 
@@ -193,7 +226,7 @@ def _could_match(share: Fraction) -> Column:
 
 def _reaches(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     """Whether two sets with this overlap and this sum of sizes have a Jaccard similarity of ``share`` or more."""
-    return overlap.cast("bigint") * (share.numerator + share.denominator) >= both_sizes.cast("bigint") * share.numerator
+    return overlap * float(share.numerator + share.denominator) >= both_sizes * float(share.numerator)
 
 
 def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -228,8 +261,8 @@ def _line_number(slot: Column) -> Column:
     return F.shiftright(slot, 32).cast("int")
 
 
-def _without(text: Column, slots: Column) -> Column:
+def _without(text: Column, lines: Column, slots: Column) -> Column:
     def remaining(lines: Column) -> Column:
         return F.array_join(F.transform(F.array_except(_slots(lines), slots), lambda at: lines[_line_number(at)]), "\n")
 
-    return F.when(slots.isNull(), text).otherwise(let(lines_of(text), remaining))
+    return F.when(slots.isNull(), text).otherwise(let(lines, remaining))

@@ -1,16 +1,14 @@
 import random
+from itertools import product
 
 import pytest
 
 from fieldlens.llm import jobs
 from fieldlens.llm.line_dedup import dedup_lines, drop_repeated_lines
-from fieldlens.llm.line_sketches import sketch_with_numpy
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_frame, with_clashing_columns, words
 from tests.support import assert_same_rows, read_pandas, rows_of
 
-BOTH_SKETCHERS = pytest.mark.parametrize("sketcher", [None, sketch_with_numpy], ids=["builtins", "numpy"])
-
 
 def assert_exact(result, texts, threshold):
     expected = brute_force.removed_lines(texts, threshold)
@@ -28,14 +26,21 @@ def test_lines_from_a_tiny_vocabulary_where_every_token_is_common(spark, at_scal
     assert_exact(dedup_lines(documents(spark, texts), threshold), texts, threshold)
 
 
-@BOTH_SKETCHERS
-def test_odd_texts_long_lines_a_large_group_and_the_threshold_itself(spark, sketcher):
+def test_odd_texts_long_lines_a_large_group_and_the_threshold_itself(spark):
     common, long = prose(30, 2), prose(20_000, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "p q r s t", "s r q p p", "p q r"]
     texts += [long, edited(long, 500, 1), edited(long, 9000, 2)]
     texts += [f"{prose(9, seed + 10)}\n\n{edited(common, seed % 6, seed)}" for seed in range(200)]
     texts.append("\n".join(words(20, 4) * 100))
-    assert_exact(dedup_lines(documents(spark, texts), sketcher=sketcher), texts, 0.8)
+    assert_exact(dedup_lines(documents(spark, texts)), texts, 0.8)
+
+
+def test_sets_at_and_just_below_the_threshold_across_the_borders_of_size_classes(spark):
+    texts = []
+    for size, too_many, order in product(range(2, 170), (0, 1), (1, -1)):
+        tokens = [f"{len(texts)}-{number}" for number in range(size)]
+        texts.append("\n".join([" ".join(tokens), " ".join(tokens[size // 5 + too_many :])][::order]))
+    assert_exact(dedup_lines(documents(spark, texts)), texts, 0.8)
 
 
 def test_dropping_keeps_all_columns_and_defines_missing_and_shared_ids(spark):
@@ -45,9 +50,8 @@ def test_dropping_keeps_all_columns_and_defines_missing_and_shared_ids(spark):
     assert_same_rows(drop_repeated_lines(docs), expected)
 
 
-@BOTH_SKETCHERS
-def test_an_empty_table(spark, sketcher):
-    assert rows_of(dedup_lines(documents(spark, []), sketcher=sketcher)) == []
+def test_an_empty_table(spark):
+    assert rows_of(dedup_lines(documents(spark, []))) == []
 
 
 def test_the_job_agrees_with_brute_force(spark, small_dir):
