@@ -7,8 +7,10 @@ still. The tiles differ from sweep to sweep, so their borders leave no seams.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,11 @@ from fieldlens.operators.cells import Cells, rows_per_cell
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.vectors import Points, as_arrow, as_matrix, draw_vectors, map_vectors, uniform_draw
 from fieldlens.runtime import SEED, materialize, task_count
+from fieldlens.sources.store import Store
 
-SWEEPS = 4
+# The layout has settled once a sweep lowers the strain on its edges by less than this share.
+SETTLING_TOLERANCE = 0.01
+MAX_SWEEPS, COOLING_SWEEPS = 50, 4
 EPOCHS_PER_SWEEP = 30
 # The larger a tile, the more of its points' neighbours move with them. One of this size takes about 100 MB.
 TILE_ROWS = 32_768
@@ -33,23 +38,42 @@ PUSHES_PER_PULL = 5
 START_SPREAD = 2.5
 MAX_MOVE = 4.0
 
+log = logging.getLogger(__name__)
+
 
 def neighbor_layout(
-    points: Points, graph: DataFrame, min_dist: float = 0.1, sweeps: int = SWEEPS, seed: int = SEED
+    points: Points, graph: DataFrame, min_dist: float = 0.1, tolerance: float = SETTLING_TOLERANCE, seed: int = SEED
 ) -> DataFrame:
     """``(id, x, y)`` for the ``points``, given their ``graph`` of rows ``(id, neighbor_id, distance)``.
 
-    The step size falls to zero over the ``sweeps``, so the layout always comes to rest. More cool it more slowly.
+    Sweeps take full steps until one lowers the strain on the edges by less than the share ``tolerance``. The step
+    size then falls to zero over a few more, so the layout always comes to rest.
     """
     positions = materialize(_starting_positions(points, seed))
     if points.n_distinct > 1:
         edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
         tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, TILE_ROWS)
-        for sweep in range(sweeps):
-            tiles = Cells.fit(positions, points.n_distinct, 2, tile_rows, seed + sweep)
-            background = draw_vectors(positions, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
-            relaxation = _Relaxation(sweep, sweeps, seed, points.n_distinct, *curve, background)
-            positions = materialize(_sweep(positions, edges, tiles, relaxation))
+        # Two tables take turns. A checkpoint would hand on its size estimate, which the joins square in every sweep.
+        store = Store.open(graph.sparkSession, None)
+
+        def swept(earlier: DataFrame, sweep: int, rates: tuple[float, float]) -> DataFrame:
+            earlier = earlier.select("id", "vector")
+            tiles = Cells.fit(earlier, points.n_distinct, 2, tile_rows, seed + sweep)
+            background = draw_vectors(earlier, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
+            relaxation = _Relaxation(sweep, rates, seed, points.n_distinct, *curve, background)
+            return store.write(f"positions-{sweep % 2}", _sweep(earlier, edges, tiles, relaxation))
+
+        strain = math.inf
+        for sweep in range(MAX_SWEEPS):
+            positions = swept(positions, sweep, (1.0, 1.0))
+            before, strain = strain, positions.agg(F.avg("strain")).first()[0]
+            log.info("sweep %d leaves a strain of %.4f per point", sweep + 1, strain)
+            if strain >= (1 - tolerance) * before:
+                break
+        else:
+            log.warning("the layout had not settled after %d sweeps", MAX_SWEEPS)
+        for cooling, rates in enumerate(pairwise(np.linspace(1, 0, COOLING_SWEEPS + 1)), sweep + 1):
+            positions = swept(positions, cooling, rates)
     return positions.select("id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y"))
 
 
@@ -95,7 +119,8 @@ def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Re
     starts = tiles.place(positions).withColumn("cell", F.col("cell").cast("int"))
     placed = edges.join(ends, "neighbor_id").join(starts, "id")
     by_tile = placed.repartitionById(task_count(edges.sparkSession), "cell").groupBy("cell")
-    return by_tile.applyInArrow(lambda rows: relaxation.relax(rows), positions.schema.toNullable())
+    schema = positions.schema.toNullable().add("strain", "double")
+    return by_tile.applyInArrow(lambda rows: relaxation.relax(rows), schema)
 
 
 def _memberships(distances: np.ndarray) -> np.ndarray:
@@ -143,7 +168,7 @@ class _Relaxation:
     """One sweep's work on a tile: sampled edges pull their ends together, and random points push them apart."""
 
     sweep: int
-    n_sweeps: int
+    rates: tuple[float, float]
     seed: int
     n_points: int
     a: float
@@ -151,7 +176,10 @@ class _Relaxation:
     background: np.ndarray
 
     def relax(self, edges: pa.Table) -> pa.Table:
-        """The new ``(id, vector)`` of the tile's points, given all edges that start at them."""
+        """The new ``(id, vector, strain)`` of the tile's points, given all edges that start at them.
+
+        The step size runs from the first of the ``rates`` to the second. Strain is the loss that pulling lowers.
+        """
         edges = edges.sort_by([("id", "ascending"), ("neighbor_id", "ascending")])
         ids, first_edges, sources = np.unique(edges["id"].to_numpy(), return_index=True, return_inverse=True)
         neighbors, strengths, n_own = edges["neighbor_id"].to_numpy(), edges["strength"].to_numpy(), len(ids)
@@ -163,7 +191,7 @@ class _Relaxation:
         targets = np.where(np.isin(neighbors, ids), np.searchsorted(ids, neighbors), n_own + np.arange(len(edges)))
         random = np.random.default_rng([self.seed, self.sweep, edges["cell"][0].as_py()])
 
-        for epoch in range(EPOCHS_PER_SWEEP):
+        for rate in np.linspace(*self.rates, EPOCHS_PER_SWEEP, endpoint=False):
             drawn = np.flatnonzero(random.random(len(edges)) < strengths)
             pulled, pushed = sources[drawn], np.repeat(sources[drawn], PUSHES_PER_PULL)
             # A pusher is any point of the whole layout. For one outside the tile, a background point stands in.
@@ -172,11 +200,12 @@ class _Relaxation:
 
             pulls = _total_per_point(pulled, self._pull(places[pulled] - places[targets[drawn]]), n_own)
             pushes = _total_per_point(pushed, self._push(places[pushed] - places[pushers]), n_own)
-            rate = 1 - (self.sweep + epoch / EPOCHS_PER_SWEEP) / self.n_sweeps
             places[:n_own] += rate * (pulls + pushes)
 
         moved = np.column_stack([places[:n_own].real, places[:n_own].imag])
-        return pa.table({"id": edges["id"].take(first_edges), "vector": as_arrow(moved)})
+        lengths = np.abs(places[sources] - places[targets])
+        strain = np.bincount(sources, strengths * np.log1p(self.a * lengths ** (2 * self.b)), n_own)
+        return pa.table({"id": edges["id"].take(first_edges), "vector": as_arrow(moved), "strain": strain})
 
     def _pull(self, offset: np.ndarray) -> np.ndarray:
         square = offset.real**2 + offset.imag**2 + 1e-12

@@ -98,6 +98,13 @@ def test_the_layout_keeps_more_neighbors_than_principal_components(spark, medium
     )
 
 
+def test_a_layout_that_is_stopped_before_it_settles_says_so(spark, small_dir, monkeypatch, caplog):
+    monkeypatch.setattr(layout, "MAX_SWEEPS", 1)
+    result = maps.wine_neighbor_embedding(spark, small_dir).toPandas()
+    assert "had not settled after 1 sweeps" in caplog.text
+    assert np.isfinite(result[["x", "y"]].to_numpy()).all()
+
+
 def test_the_layout_ignores_row_order_and_keeps_copies_together(spark, awkward_dir, tmp_path):
     _, z = wine_matrix(awkward_dir)
     reordered = add_rows(tmp_path, "wines", read_pandas(awkward_dir, "wines").iloc[::-1])
