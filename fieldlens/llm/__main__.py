@@ -6,7 +6,10 @@ from fieldlens.llm import jobs
 JOBS = (
     jobs.archive_pages,
     jobs.assess_quality,
+    jobs.audit_filter_orders,
+    jobs.score_toxicity,
     jobs.score_against_good_documents,
+    jobs.resample_towards_benchmark,
     jobs.remove_repeated_lines,
     jobs.remove_repeated_passages,
     jobs.group_near_duplicates,

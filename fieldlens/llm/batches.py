@@ -35,9 +35,7 @@ def map_column(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[pa.Array]], added: str, keep: Sequence[str]
 ) -> DataFrame:
     """:func:`map_texts` for a column of any other kind. An added column replaces a kept one of its name."""
-    # The JVM and the worker each hold a few batches in transit. Unless the session has chosen a size, keep them small.
-    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
-        rows.sparkSession.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+    limit_transfers(rows.sparkSession)
     new = StructType.fromDDL(added)
     kept = [name for name in keep if name.lower() not in map(str.lower, new.names)]
     carried = rows.select(*(named(name).alias(f"_{place}") for place, name in enumerate(kept)), source.alias("source"))
@@ -52,6 +50,12 @@ def map_column(
     return carried.mapInArrow(run, schema).toDF(*kept, *new.names)
 
 
+def limit_transfers(spark: SparkSession) -> None:
+    """Keep small the batches that the JVM and a worker hold in transit, unless the session has chosen their size."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Whole rows in consecutive parts with about ``SLICE_BYTES`` of ``column``, or of its first field, each."""
     values = batch[column].field(0) if pa.types.is_struct(batch[column].type) else batch[column]

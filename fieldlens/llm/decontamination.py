@@ -12,21 +12,19 @@ Words are compared without regard to case and punctuation.
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.batches import PerWorker, list_array, map_texts, ranges, run_starts
 from fieldlens.llm.columns import exact_share, free_name, named, text_of
 from fieldlens.llm.scratch import stored
-from fieldlens.llm.shingles import Ragged, hash_shingles, hash_words
+from fieldlens.llm.shingles import Ragged, hash_plain_words, hash_shingles
 from fieldlens.runtime import SEED
 
 MISS_CHANCE = 1e-9
@@ -35,7 +33,6 @@ SMALLEST_WINDOW = 16
 BLOCK_BYTES = 16 << 20
 
 _MATCHES = "array<struct<item_id:bigint,containment:double>>"
-_NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
 
 def find_items(
@@ -88,8 +85,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 
 
 def _shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
-    return hash_shingles(hash_words(plain, string.whitespace + string.punctuation), width, keep_short=False)
+    return hash_shingles(hash_plain_words(texts), width, keep_short=False)
 
 
 class _Partition:

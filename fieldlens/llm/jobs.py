@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fieldlens.llm import (
     bpe,
     decontamination,
+    filter_audit,
+    importance,
     line_dedup,
     lm_scoring,
     near_dedup,
@@ -17,8 +19,10 @@ from fieldlens.llm import (
     quality,
     substring_dedup,
     token_counts,
+    toxicity,
     warc,
 )
+from fieldlens.operators.joins import lookup
 from fieldlens.runtime import materialize
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
@@ -105,6 +109,35 @@ def group_near_duplicates(
     return near_dedup.find_groups(read_documents(spark, data_dir), threshold, shingle_words)
 
 
+def score_toxicity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = toxicity.EPOCHS
+) -> DataFrame:
+    """Score every document for toxicity, by a model learnt from the labels of the four fifths that are not held out.
+
+    The model is stored as ``toxicity_model``. A document with several labels is toxic if any of them says so.
+    """
+    taught = read_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1) & ~toxicity.is_held_out())
+    labels = taught.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.ToxicityModel.fit(lookup(texts, labels, "doc_id", "inner"), epochs=epochs)
+    model.save(Store.open(spark, out_dir))
+    scores = model.score(read_documents(spark, data_dir))
+    return scores.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str, part: str = "source") -> DataFrame:
+    """Show per source what each of five filters removes at each step of all 120 orders, and what is lost with it."""
+    return filter_audit.audit(read_documents(spark, data_dir), read_table(spark, data_dir, "labels"), part=part)
+
+
+def resample_towards_benchmark(
+    spark: SparkSession, data_dir: str, percent: int = 10, max_n: int = 1, seed: int = 2024
+) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a share in proportion."""
+    target = read_table(spark, data_dir, "benchmark")
+    return importance.resample(read_documents(spark, data_dir), target, percent, importance.Hashing(max_n), seed=seed)
+
+
 def encode_with_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Packed ``token_ids`` with their number, their SHA-256 and the SHA-256 of the text that they decode to."""
     return bpe.round_trip(docs, bpe.Vocabulary.load(ranks_file)).select(

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the quality verdicts, the near-duplicate groups and the archive listing by brute force."""
+"""DuckDB SQL that states the results of the exact corpus jobs by brute force."""
 
 from fieldlens.llm.quality import INSULTS
 
@@ -83,3 +83,85 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     nullif(first_page, page_id) AS refers_to,
     coalesce(url, 'about:blank') AS url
 FROM payloads"""
+
+FILTER_ORDER_AUDIT = r"""
+WITH judged AS (
+    SELECT coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        concat(
+            if(len(words) < 200, 'A', ''),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+        ) AS fails,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM documents
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter),
+orders AS (
+    SELECT [a.letter, b.letter, c.letter, d.letter, e.letter] AS filters
+    FROM letters AS a, letters AS b, letters AS c, letters AS d, letters AS e
+    WHERE len(list_distinct(filters)) = 5
+),
+fates AS (
+    SELECT part, filters, step::INT AS step, filters[step] AS letter, fails, is_good, is_toxic,
+        coalesce(list_position([contains(fails, name) FOR name IN filters], true), 6) AS leaves_at
+    FROM judged, orders, range(1, 6) AS steps(step)
+),
+counted AS (
+    SELECT part, array_to_string(filters, '') AS filter_order, step,
+        count(*) FILTER (leaves_at > step) AS kept,
+        count(*) FILTER (leaves_at = step) AS removed,
+        count(*) FILTER (leaves_at < step AND contains(fails, letter)) AS redundant,
+        count(*) FILTER (fails = letter) AS unique_fails,
+        count(*) FILTER (leaves_at = step AND is_good) AS good_lost,
+        count(*) FILTER (leaves_at = step AND is_toxic) AS toxic_lost
+    FROM fates
+    GROUP BY part, filters, step
+)
+SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM counted"""
+
+IMPORTANCE_DRAW = r"""
+WITH crc_table AS (
+    SELECT list(
+        list_reduce(range(8), lambda crc, turn: xor(crc >> 1, (crc & 1) * 3988292384), byte) ORDER BY byte
+    ) AS remainders
+    FROM range(256) AS bytes(byte)
+),
+words AS (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM (SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+),
+hashed AS (
+    SELECT word, xor(list_reduce(
+        [('0x' || digits)::BIGINT FOR digits IN regexp_extract_all(hex(encode(word)), '..')],
+        lambda crc, byte: xor(crc >> 8, remainders[1 + (xor(crc, byte) & 255)]), 4294967295
+    ), 4294967295) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM words), crc_table
+),
+features AS (SELECT * FROM words JOIN hashed USING (word)),
+gains AS (
+    SELECT bucket, floor(1000 * ln(
+        (t + 1)::DOUBLE * (sum(s) OVER () + 10000) / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))
+    ))::BIGINT AS gain
+    FROM (SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t
+          FROM features GROUP BY bucket)
+),
+scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        weight + floor(
+            -1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296))
+        )::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+),
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY n_features >= 20 DESC, score DESC, doc_id) AS place,
+        count(*) FILTER (n_features >= 20) OVER () AS n_eligible
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(place <= 10 * n_eligible // 100, place, NULL) AS rank FROM placed"""

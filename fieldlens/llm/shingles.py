@@ -8,12 +8,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fieldlens.llm.batches import flat_bytes, offsets_of, ranges
 
 # The odd 64-bit number nearest to 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
+
 
 class Ragged(NamedTuple):
     """One stretch of ``values`` per text: that of text ``i`` runs from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -88,6 +91,12 @@ def hash_words(
     return Ragged(hashes, np.searchsorted(starts, offsets + np.arange(len(offsets))))
 
 
+def hash_plain_words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    """:func:`hash_words` without regard to case and punctuation in any script."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " ")
+    return hash_words(plain, string.whitespace + string.punctuation)
+
+
 def hash_shingles(words: Ragged, width: int, keep_short: bool) -> Ragged:
     """Every run of ``width`` words in order. With ``keep_short``, fewer words than that form one shingle."""
     sizes = words.sizes
