@@ -22,7 +22,6 @@ from fieldlens.llm import (
     toxicity,
     warc,
 )
-from fieldlens.operators.joins import lookup
 from fieldlens.runtime import materialize
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
@@ -110,16 +109,15 @@ def group_near_duplicates(
 
 
 def score_toxicity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = toxicity.EPOCHS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_labels: int = toxicity.MAX_LABELS
 ) -> DataFrame:
     """Score every document for toxicity, by a model learnt from the labels of the four fifths that are not held out.
 
-    The model is stored as ``toxicity_model``. A document with several labels is toxic if any of them says so.
+    It learns from about ``max_labels`` of them at most, and is stored as ``toxicity_model``.
     """
-    taught = read_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1) & ~toxicity.is_held_out())
-    labels = taught.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.ToxicityModel.fit(lookup(texts, labels, "doc_id", "inner"), epochs=epochs)
+    taught = read_table(spark, data_dir, "labels").where(~toxicity.is_held_out())
+    examples = toxicity.labelled_texts(read_table(spark, data_dir, "documents"), taught, max_labels=max_labels)
+    model = toxicity.ToxicityModel.fit(examples)
     model.save(Store.open(spark, out_dir))
     scores = model.score(read_documents(spark, data_dir))
     return scores.select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")

@@ -1,8 +1,8 @@
 """A toxicity classifier: FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-It learns from all labelled rows. They are hashed into shards of bounded size, which learn side by side from a common
-state and are averaged after each epoch (iterative parameter mixing, McDonald et al., 2010). The L1 penalty leaves few
-weights, never more than there are hash buckets, so the model is broadcast and scoring shuffles nothing.
+The labelled rows are hashed into shards of bounded size, which learn side by side from a common state and are averaged
+after each epoch (iterative parameter mixing, McDonald et al., 2010). The L1 penalty leaves few weights, never more
+than there are hash buckets, so the model is broadcast and scoring shuffles nothing.
 
 Words are compared without regard to case and punctuation. A feature counts once however often a text has it.
 """
@@ -11,15 +11,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +26,14 @@ from fieldlens.llm.columns import text_of
 from fieldlens.llm.ftrl import Coordinates, Ftrl, Learner
 from fieldlens.llm.scratch import scratch
 from fieldlens.llm.shingles import GOLDEN, hash_plain_words, mix
+from fieldlens.operators.vectors import uniform_draw
 from fieldlens.runtime import SEED, cached
 from fieldlens.sources.store import Store
 
 EPOCHS = 5
 FOLDS = 5
+# The most labels that are learnt from. They are broadcast, about 50 MB as a hash table, so that no other text moves.
+MAX_LABELS = 1_000_000
 # The text that one shard learns from. A word must tell the classes apart within a shard to earn a weight.
 SHARD_BYTES = 32 << 20
 # A shard hands on only the coordinates that have come this share of the way to a weight.
@@ -129,9 +130,10 @@ class ToxicityModel:
         state, lot = Coordinates.none(), F.xxhash64(F.lit(SEED), "text", "label")
         limit_transfers(labelled.sparkSession)
         with scratch(labelled.sparkSession) as stash:
-            examples = stash(rows.distinct().withColumn("n_bytes", F.octet_length("text")))
+            examples = stash(rows.distinct().withColumns({"lot": lot, "n_bytes": F.octet_length("text")}))
             n_shards = math.ceil((examples.agg(F.sum("n_bytes")).first()[0] or 1) / shard_bytes)
-            with cached(examples.drop("n_bytes").repartition(n_shards, lot).sortWithinPartitions(lot)) as shards:
+            dealt = examples.drop("n_bytes").withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int"))
+            with cached(dealt.repartitionById(n_shards, "shard")) as shards:
                 for epoch in range(1, epochs + 1):
                     state = _mixed_epoch(shards, features, ftrl, state)
                     log.info("epoch %d leaves %d weights", epoch, np.count_nonzero(ftrl.weights(state.z, state.n)))
@@ -166,6 +168,16 @@ class ToxicityModel:
         return cls(Features(**stored["features"]), np.int32(stored["buckets"]), np.float32(stored["weights"]))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_labels: int = MAX_LABELS) -> DataFrame:
+    """``text`` and ``label`` of the documents labelled 0 or 1, the higher of several labels counting.
+
+    Of more than ``max_labels`` labelled ids, about that many are drawn by their hash.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
+    drawn = known.where(uniform_draw("doc_id", SEED) < max_labels / max(known.count(), 1))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
+
+
 def is_held_out(folds: int = FOLDS) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text is a multiple of ``folds``. A row without an id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
@@ -174,7 +186,19 @@ def is_held_out(folds: int = FOLDS) -> Column:
 def _mixed_epoch(shards: DataFrame, features: Features, ftrl: Ftrl, start: Coordinates) -> Coordinates:
     """The mean of the states in which one pass from ``start`` leaves the shards that have rows."""
     shared = shards.sparkSession.sparkContext.broadcast(tuple(start))
-    states = shards.mapInArrow(partial(_learn_shard, features, ftrl, shared), "bucket int, z float, n float")
+
+    def learn(shard: pa.Table) -> pa.Table:
+        learner = Learner(ftrl, features.n_buckets, Coordinates(*shared.value))
+        for part in (part for batch in shard.sort_by("lot").to_batches() for part in slices(batch, "text")):
+            buckets, values, offsets = features.of(part["text"])
+            for (first, end), label in zip(pairwise(offsets.tolist()), part["label"].to_pylist(), strict=True):
+                learner.learn(buckets[first:end], values[first:end], label)
+        # The n of the bucket -1 counts the shards.
+        counter = Coordinates(np.int32([-1]), np.float32([0]), np.float32([1]))
+        state = map(np.append, counter, learner.coordinates(ADMITTED_SHARE * ftrl.l1))
+        return pa.table(list(state), Coordinates._fields)
+
+    states = shards.groupBy("shard").applyInArrow(learn, "bucket int, z float, n float")
     # Whole numbers add up to the same in any order.
     sums = [F.sum((F.col(name) * _SUM_SCALE).cast("bigint")).alias(name) for name in ("z", "n")]
     totals = states.groupBy("bucket").agg(*sums).toArrow().sort_by("bucket")
@@ -183,21 +207,6 @@ def _mixed_epoch(shards: DataFrame, features: Features, ftrl: Ftrl, start: Coord
     return Coordinates(bucket[1:], *(np.float32(total[1:] / n[0]) for total in (z, n))) if len(totals) else start
 
 
-def _learn_shard(
-    features: Features, ftrl: Ftrl, start: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A shard's state after one pass, and a row for the bucket -1 whose ``n`` counts the shard."""
-    learner = None
-    for part in (part for batch in batches for part in slices(batch, "text")):
-        learner = learner or Learner(ftrl, features.n_buckets, Coordinates(*start.value))
-        buckets, values, offsets = features.of(part["text"])
-        for (first, end), label in zip(pairwise(offsets.tolist()), part["label"].to_pylist(), strict=True):
-            learner.learn(buckets[first:end], values[first:end], label)
-    if learner:
-        yield pa.record_batch(learner.coordinates(ADMITTED_SHARE * ftrl.l1)._asdict())
-        yield pa.record_batch({"bucket": np.int32([-1]), "z": np.float32([0]), "n": np.float32([1])})
-
-
 def _dense(n_buckets: int, buckets: np.ndarray, weights: np.ndarray) -> np.ndarray:
     table = np.zeros(n_buckets, np.float32)
     table[buckets] = weights

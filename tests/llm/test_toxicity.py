@@ -9,7 +9,7 @@ import pytest
 
 from fieldlens.llm import jobs
 from fieldlens.llm.ftrl import Coordinates, Ftrl, Learner
-from fieldlens.llm.toxicity import Features, ToxicityModel
+from fieldlens.llm.toxicity import Features, ToxicityModel, labelled_texts
 from fieldlens.runtime import small_frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_frame, with_clashing_columns, words
 from tests.support import read_pandas, rows_of
@@ -92,6 +92,13 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     assert score[50] < score[51] < 0.5
 
 
+def test_labels_are_merged_per_document_and_bounded(spark):
+    docs = documents(spark, map(str, range(400)))
+    labels = small_frame(spark, [*((number, 0) for number in range(2, 400)), (1, None), (2, 1)], "doc_id int, toxic int")
+    assert dict(rows_of(labelled_texts(docs, labels))) == {str(number): int(number == 2) for number in range(2, 400)}
+    assert 70 < labelled_texts(docs, labels, max_labels=100).count() < 130
+
+
 def test_without_labels_every_score_is_one_half(spark):
     model = ToxicityModel.fit(small_frame(spark, [], LABELLED), features=SMALL, epochs=1)
     assert rows_of(model.score(documents(spark, ["a b", None]))) == [(0, 0.5, 1), (1, 0.5, 1)]
