@@ -1,45 +1,50 @@
 """Skip-gram word vectors with negative sampling, from a corpus with an array of ``terms`` per document.
 
-The model is never in one place. Terms are hashed into blocks, each with a matrix of term vectors and one of context
-vectors, and the counted ``(term, context)`` pairs into the tiles of two blocks. The tiles of one diagonal share no
-vector, so they train side by side without any averaging, and an epoch takes all diagonals in turn (Gemulla et al.,
-2011). The number of blocks follows from the corpus alone, so the vectors do not depend on the session.
+The model is never in one place. Terms are hashed into blocks, and the counted ``(term, context)`` pairs into the tiles
+of two blocks. The tiles of one diagonal share no vector, so they train side by side without any averaging, and an epoch
+takes all diagonals in turn (Gemulla et al., 2011). The number of blocks follows from the corpus alone, so the vectors
+do not depend on the session.
+
+A block's term vectors never leave their partition, and its tiles are shuffled there once. A round shuffles only the
+context rows that its tiles have touched, each straight to its next use (after Yun et al., "NOMAD", 2014). The rounds
+run on co-partitioned RDDs, because a DataFrame forgets its partitioning in a Python step and would move everything.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldlens.models.skip_gram import PAIRS, TERMS, Item, SkipGram, departures
 from fieldlens.operators.corpus import count_terms
-from fieldlens.operators.vectors import as_arrow, in_chunks
-from fieldlens.runtime import SEED, materialize
+from fieldlens.operators.vectors import as_arrow
+from fieldlens.runtime import SEED, materialize, small_frame
 from fieldlens.sources.store import Store
 
 DIMENSION = 100
 WINDOW = 5
 EPOCHS = 10
 MIN_COUNT = 2
-NEGATIVES = 5
-LEARNING_RATE = 0.1
-# Terms above about this share of the text are weighted down, as by word2vec's subsampling.
-FREQUENT_SHARE = 1e-3
-# What one task holds: two blocks of 40 MB at 100 dimensions, and one tile.
+# What one task holds: two blocks of 40 MB at 100 dimensions, and one tile of 160 MB.
 BLOCK_TERMS = 100_000
-TILE_PAIRS = 4_000_000
+TILE_PAIRS = 8_000_000
 # Short of those limits, this many pairs times the cube of the blocks balances idle cores against further rounds.
 ROUND_PAIRS = 40_000
 
-_STEP_PAIRS, _SHARED_NEGATIVES = 512, 32
-_ROUNDS_PER_CHECKPOINT = 8
-_STATE = "role string, block int, state binary"
+_ROUNDS_PER_CHECKPOINT = 10
+_ITEMS = "seat int, item binary"
+
+log = logging.getLogger(__name__)
 
 
 def vocabulary(corpus: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -58,121 +63,97 @@ def word_vectors(
 ) -> DataFrame:
     """``(term, n, vector)`` for the whole :func:`vocabulary`. Contexts never cross documents."""
     terms = materialize(vocabulary(corpus, min_count).withColumn("key", F.xxhash64("term")))
-    n_terms, n_words = terms.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    most_pairs = min(2 * window * n_words, n_terms**2)
-    needs = (2, n_terms / block_terms, math.sqrt(most_pairs / TILE_PAIRS), min(math.cbrt(most_pairs / ROUND_PAIRS), 64))
-    training = _Training(math.ceil(max(needs)), n_words, dimension, seed)
-
-    store = Store.open(corpus.sparkSession, None)
-    tiles = _tiles(corpus, window, training.n_blocks)
-    tiles.write.partitionBy("diagonal").parquet(store.path("tiles"))
-    tiles = store.read("tiles", tiles.schema)
-
-    by_block = terms.withColumn("block", F.pmod("key", F.lit(training.n_blocks)).cast("int")).groupBy("block")
-    model = by_block.applyInArrow(lambda members: training.start(members), _STATE)
-    for number in range(epochs * training.n_blocks if n_terms else 0):
-        model = _train_diagonal(model, tiles, training, number)
-        if (number + 1) % _ROUNDS_PER_CHECKPOINT == 0:
-            model = materialize(model)
-    return materialize(model.where("role = 'terms'").mapInArrow(_rows, "term string, n bigint, vector array<float>"))
-
-
-def _tiles(corpus: DataFrame, window: int, n_blocks: int) -> DataFrame:
-    """One row per tile with its counted pairs. A pair counts less with distance, as under a window of random width."""
+    n_terms, n_words = terms.agg(F.count("*"), F.sum("n")).first()
+    if not n_terms:
+        return small_frame(corpus.sparkSession, [], "term string, n bigint, vector array<float>")
+
+    with Store.scratch(corpus.sparkSession) as scratch:
+        counted = scratch.write("pairs", _count_pairs(corpus, window))
+        n_pairs = 2 * counted.count()
+        needs = (2, n_terms / block_terms, math.sqrt(n_pairs / TILE_PAIRS), min(math.cbrt(n_pairs / ROUND_PAIRS), 64))
+        model = SkipGram(math.ceil(max(needs)), n_words, dimension, seed)
+        log.info("training %d terms on %d pairs in %d blocks", n_terms, n_pairs, model.n_blocks)
+
+        pairs = _placed_pairs(counted, model.n_blocks)
+        seats = _train(model, _first_state(terms, pairs, model), _tiles(pairs, model.n_blocks, scratch), epochs)
+        blocks = seats.flatMap(lambda item: [(pickle.dumps(item[1][1]),)] if item[1][0] == TERMS else [])
+        vectors = blocks.toDF("block binary").mapInArrow(_vector_rows, "key bigint, vector array<float>")
+        return materialize(terms.join(vectors, "key").select("term", "n", "vector"))
+
+
+def _count_pairs(corpus: DataFrame, window: int) -> DataFrame:
+    """Unordered pairs of keys with a ``weight`` that falls with distance, as under a window of random width."""
     keys = corpus.select(F.transform("terms", lambda term: F.xxhash64(term)).alias("keys"))
     gapped = keys.select("keys", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("gap"))
     later = F.slice("keys", F.col("gap") + 1, F.size("keys"))
     forward = gapped.select("gap", F.inline(F.arrays_zip("keys", later)).alias("first", "second")).dropna()
-    counted = forward.groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")).agg(
+    return forward.groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b")).agg(
         (F.sum(window + 1 - F.col("gap")) / window).cast("float").alias("weight")
     )
+
+
+def _block_of(key: str, n_blocks: int) -> Column:
+    return F.pmod(key, F.lit(n_blocks)).cast("int")
+
+
+def _placed_pairs(counted: DataFrame, n_blocks: int) -> DataFrame:
+    """Both directions of each pair, with the ``seat`` and the ``diagonal`` of their tile."""
     pairs = counted.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("term", "context"), "weight")
-    block, other = (F.pmod(side, F.lit(n_blocks)).cast("int") for side in ("term", "context"))
+    seat = _block_of("term", n_blocks)
+    return pairs.withColumns({"seat": seat, "diagonal": F.pmod(_block_of("context", n_blocks) - seat, F.lit(n_blocks))})
+
+
+def _tiles(pairs: DataFrame, n_blocks: int, scratch: Store) -> list[RDD[Item]]:
+    """Per diagonal, its tiles at their seats. Later epochs read the first one's shuffle again."""
 
     def pack(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("term", "ascending"), ("context", "ascending")])
-        state = {name: tile[name].to_numpy() for name in ("term", "context", "weight")}
-        return _state_rows({("pairs", tile["block"][0].as_py()): state}).append_column("diagonal", tile["diagonal"][:1])
-
-    placed = pairs.withColumns({"block": block, "diagonal": F.pmod(other - block, F.lit(n_blocks))})
-    return placed.groupBy("block", "diagonal").applyInArrow(pack, f"{_STATE}, diagonal int")
-
-
-def _train_diagonal(model: DataFrame, tiles: DataFrame, training: _Training, number: int) -> DataFrame:
-    """Bring each tile of the next diagonal together with its two matrices, and return the matrices after it."""
-    diagonal = number % training.n_blocks
-    parts = model.unionByName(tiles.where(F.col("diagonal") == diagonal).drop("diagonal"))
-    shift = F.when(F.col("role") == "contexts", diagonal).otherwise(0)
-    seated = parts.withColumn("seat", F.pmod(F.col("block") - shift, F.lit(training.n_blocks)))
-    by_seat = seated.repartitionById(training.n_blocks, "seat").groupBy("seat")
-    return by_seat.applyInArrow(lambda rows: training.train(rows, number), _STATE)
-
-
-@dataclass(frozen=True)
-class _Training:
-    """The work inside a task."""
-
-    n_blocks: int
-    n_words: int
-    dimension: int
-    seed: int
-
-    def start(self, members: pa.Table) -> pa.Table:
-        """A block's two matrices before training: small random term vectors, and context vectors of zero."""
-        members, block = members.sort_by("key"), members["block"][0].as_py()
-        shared = {"key": members["key"].to_numpy(), "n": members["n"].to_numpy(), "squares": np.zeros(len(members))}
-        noise = np.random.default_rng([self.seed, block]).random((len(members), self.dimension), np.float32)
-        terms = shared | {"term": members["term"].to_pylist(), "vectors": (noise - 0.5) / self.dimension}
-        return _state_rows({("terms", block): terms, ("contexts", block): shared | {"vectors": np.zeros_like(noise)}})
-
-    def train(self, rows: pa.Table, number: int) -> pa.Table:
-        """One pass over a tile's pairs in random order. Matrices that lack a partner or a tile are handed on."""
-        blocks = dict(zip(rows["role"].to_pylist(), rows["block"].to_pylist(), strict=True))
-        states = dict(zip(blocks, map(pickle.loads, rows["state"].to_pylist()), strict=True))
-        if len(states) == 3:
-            self._descend(**states, random=np.random.default_rng([self.seed, number, blocks["terms"]]))
-        return _state_rows({(role, blocks[role]): state for role, state in states.items() if role != "pairs"})
-
-    def _descend(self, pairs: dict, terms: dict, contexts: dict, random: np.random.Generator) -> None:
-        rows, row_weight = self._find(pairs["term"], terms)
-        columns, column_weight = self._find(pairs["context"], contexts)
-        weights = (pairs["weight"] * row_weight * column_weight).astype(np.float32)
-        noise = np.cumsum(contexts["n"] ** 0.75)
-        for step in in_chunks(random.permutation(np.flatnonzero(weights)), _STEP_PAIRS):
-            # The pairs of a step share their negative samples, which turns most of the work into matrix products.
-            negatives = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
-            own = terms["vectors"][rows[step]]
-            seen, unseen = contexts["vectors"][columns[step]], contexts["vectors"][negatives]
-            pull = (weights[step] * _sigmoid(-np.vecdot(own, seen)))[:, None]
-            push = _sigmoid(own @ unseen.T) * (weights[step, None] * (NEGATIVES / _SHARED_NEGATIVES))
-            _adagrad(terms, rows[step], pull * seen - push @ unseen)
-            _adagrad(contexts, np.concatenate([columns[step], negatives]), np.concatenate([pull * own, -push.T @ own]))
-
-    def _find(self, keys: np.ndarray, block: dict) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of ``keys`` in a block, and their weights: lower for frequent terms, 0 outside the vocabulary."""
-        rows = np.minimum(np.searchsorted(block["key"], keys), len(block["key"]) - 1)
-        rarity = FREQUENT_SHARE * self.n_words / block["n"]
-        return rows, np.minimum(np.sqrt(rarity) + rarity, 1)[rows] * (block["key"][rows] == keys)
-
-
-def _adagrad(block: dict, rows: np.ndarray, gains: np.ndarray) -> None:
-    """Move vectors along their ``gains``, each by a rate that falls with all the gains it has had."""
-    width = gains.shape[1]
-    np.add.at(block["squares"], rows, np.vecdot(gains, gains).astype(float) / width)
-    gains *= (LEARNING_RATE / np.sqrt(block["squares"][rows] + 1e-12)).astype(np.float32)[:, None]
-    np.add.at(block["vectors"].reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), gains.ravel())
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
-
-
-def _state_rows(states: dict[tuple[str, int], dict]) -> pa.Table:
-    rows = [{"role": role, "block": block, "state": pickle.dumps(state)} for (role, block), state in states.items()]
-    return pa.Table.from_pylist(rows, pa.schema({"role": pa.string(), "block": pa.int32(), "state": pa.binary()}))
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, names = tile.sort_by([("term", "ascending"), ("context", "ascending")]), ["term", "context", "weight"]
+        item = PAIRS, np.rec.fromarrays([tile[name].to_numpy() for name in names], names=names)
+        return tile.select(["seat", "diagonal"])[:1].append_column("item", [[pickle.dumps(item)]])
+
+    packed = pairs.groupBy("seat", "diagonal").applyInArrow(pack, f"{_ITEMS}, diagonal int")
+    packed.write.partitionBy("diagonal").parquet(scratch.path("tiles"))
+    stored = scratch.read("tiles", packed.schema)
+    return [_seated(stored.where(F.col("diagonal") == diagonal), n_blocks) for diagonal in range(n_blocks)]
+
+
+def _first_state(terms: DataFrame, pairs: DataFrame, model: SkipGram) -> RDD[Item]:
+    """The untrained blocks. A context's itinerary has at most one entry per block, however frequent the term."""
+
+    def start(members: pa.Table) -> pa.Table:
+        seats, items = zip(*model.start(members["seat"][0].as_py(), members), strict=True)
+        return pa.table({"seat": np.int32(seats), "item": list(map(pickle.dumps, items))})
+
+    itineraries = pairs.groupBy(F.col("context").alias("key")).agg(F.collect_set("diagonal").alias("diagonals"))
+    members = terms.drop("term").join(itineraries, "key", "left").withColumn("seat", _block_of("key", model.n_blocks))
+    return _seated(members.groupBy("seat").applyInArrow(start, _ITEMS), model.n_blocks)
+
+
+def _seated(items: DataFrame, n_blocks: int) -> RDD[Item]:
+    return items.rdd.map(lambda row: (row.seat, pickle.loads(row.item))).partitionBy(n_blocks)
+
+
+def _train(model: SkipGram, seats: RDD[Item], tiles: Sequence[RDD[Item]], epochs: int) -> RDD[Item]:
+    """The seats after all rounds. A lost seat is replayed from the last checkpoint and the rows sent to it since."""
+    for numbers in batched(range(epochs * model.n_blocks), _ROUNDS_PER_CHECKPOINT):
+        kept = []
+        for number in numbers:
+            arrivals = seats.mapPartitions(departures).partitionBy(model.n_blocks)
+            # A union of equally partitioned RDDs puts their partitions side by side without a shuffle.
+            present = seats.union(arrivals.union(tiles[number % model.n_blocks]))
+            seats = present.mapPartitionsWithIndex(partial(model.train, number), preservesPartitioning=True)
+            kept.append(seats.persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            seats.checkpoint()
+            seats.count()
+        finally:
+            for state in kept:
+                state.unpersist()
+        log.info("finished round %d of %d", numbers[-1] + 1, epochs * model.n_blocks)
+    return seats
+
+
+def _vector_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in map(pickle.loads, batch["state"].to_pylist()):
-            yield pa.record_batch({"term": block["term"], "n": block["n"], "vector": as_arrow(block["vectors"])})
+        for block in map(pickle.loads, batch["block"].to_pylist()):
+            yield pa.record_batch({"key": block["key"].copy(), "vector": as_arrow(block["vector"].copy())})

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -43,6 +44,18 @@ class Store:
             log.info("outputs go to %s", store.root)
         return store
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[Store]:
+        """A new folder inside the shared one for working tables. It is removed when the block ends."""
+        store = cls(spark, f"{shared_folder(spark)}/fieldlens-scratch-{uuid.uuid4().hex}")
+        files, root = store.locate(".")
+        files.mkdirs(root)
+        try:
+            yield store
+        finally:
+            files.delete(root, True)
+
     def path(self, name: str) -> str:
         """Where the output ``name`` lies."""
         return f"{self.root}/{name}"

@@ -2,9 +2,11 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldlens.models.projection import distance_map
+from fieldlens.models.skip_gram import PAIRS, SkipGram, departures
 from fieldlens.models.word_vectors import word_vectors
 from fieldlens.plans.lyrics import similarity, terms, terms_sql
 from fieldlens.runtime import small_frame
@@ -77,6 +79,32 @@ def test_rare_terms_are_trained_across_many_blocks(spark, at_scale):
     assert unit["kite"] @ unit["sky3"] > unit["kite"] @ unit["sea3"]
 
 
+def test_every_tile_trains_once_an_epoch_and_only_the_rows_it_touches_travel(monkeypatch):
+    n_blocks, epochs, random, trained = 7, 3, np.random.default_rng(3), Counter()
+    model, tiles, itineraries = SkipGram(n_blocks, 1000, 4, 1), {}, {key: set() for key in range(140)}
+    for term, context in {(int(a), int(b) % 140) for a, b in zip(random.integers(140, size=400), random.zipf(1.3, 400))}:
+        tiles.setdefault((term % n_blocks, (context - term) % n_blocks), []).append((term, context))
+        itineraries[context].add((context - term) % n_blocks)
+
+    def descend(_, pairs, terms, contexts, random):
+        assert set(contexts["key"]) == {context for _, context in pairs} and set(terms["key"]) >= set(dict(pairs))
+        trained.update(pairs)
+
+    def members(block):
+        return pa.Table.from_pylist([{"key": k, "n": 2, "diagonals": [*itineraries[k]]} for k in range(block, 140, 7)])
+
+    monkeypatch.setattr(SkipGram, "_descend", descend)
+    items = [item for block in range(n_blocks) for item in model.start(block, members(block))]
+    for number in range(epochs * n_blocks):
+        due = {seat: pairs for (seat, diagonal), pairs in tiles.items() if diagonal == number % n_blocks}
+        present = [*items, *departures(items), *((seat, (PAIRS, pairs)) for seat, pairs in due.items())]
+        seats = (model.train(number, seat, [item for item in present if item[0] == seat]) for seat in range(n_blocks))
+        items = [item for seat in seats for item in seat]
+        travelling = sorted(key for _, (_, (_, rows)) in departures(items) for key in rows["key"])
+        assert travelling == sorted({context for pairs in due.values() for _, context in pairs})
+    assert trained == {pair: epochs for pairs in tiles.values() for pair in pairs}
+
+
 def test_chosen_words_get_their_exact_neighbors(spark, small_dir, small_vectors):
     songs, unit = songs_of(small_dir), directions(small_vectors)
     counts = Counter(word for song in songs for word in song)
