@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.models.comparison import compare_classifiers, compare_table_regressors, predict_with_best
+from fieldlens.models.raw_selection import SELECTION, Fitted, select_regressor
 from fieldlens.operators.cleaning import complete_rows, normalize_missing
 from fieldlens.operators.encoding import apply_codes, fit_codes
 from fieldlens.operators.profiling import numeric_profile
@@ -48,6 +49,22 @@ def predict_for(spark: SparkSession, data_dir: str, table: str, model_dir: str,
     return predict_with_best(_keyed(spark, data_dir, table, key), key, Store(spark, model_dir))
 
 
+def select_regressor_for(
+    spark: SparkSession, data_dir: str, table: str, target: str, key: str = "line_no", out_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate eight regressors for ``target`` on a raw table with automatic preparation, and store the best."""
+    store = Store.open(spark, out_dir).child(SELECTION)
+    return select_regressor(_keyed(spark, data_dir, table, key), key, target, store)
+
+
+def predict_by_selection(
+    spark: SparkSession, data_dir: str, table: str, model_dir: str, key: str = "line_no"
+) -> DataFrame:
+    """Score a raw table with the winner of an earlier selection, whose ``out_dir`` is ``model_dir``."""
+    winner = Fitted.load(Store(spark, model_dir).child(f"{SELECTION}/winner"))
+    return winner.predict(read_table(spark, data_dir, table), [key])
+
+
 def compare_classifiers_for(
     spark: SparkSession, data_dir: str, table: str, target: str, key: str = "line_no", out_dir: str | None = None
 ) -> DataFrame:
