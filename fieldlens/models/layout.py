@@ -2,7 +2,8 @@
 
 The layout is relaxed as a graph job. Each sweep cuts the plane into tiles of bounded size and joins every edge to
 the current positions of its ends. Tiles then move their own points for many epochs while all other points stand
-still. The tiles differ from sweep to sweep, so their borders leave no seams.
+still, and push on the tile as the masses of a quadtree that each sweep sums up afresh. The tiles differ from sweep to
+sweep, so their borders leave no seams.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from fieldlens.models.moments import Moments
 from fieldlens.models.projection import principal_components
 from fieldlens.operators.cells import Cells, rows_per_cell
 from fieldlens.operators.neighbors import nearest_neighbors
-from fieldlens.operators.vectors import Points, as_arrow, as_matrix, draw_vectors, map_vectors, uniform_draw
+from fieldlens.operators.quadtree import PointMasses
+from fieldlens.operators.vectors import Points, as_arrow, as_matrix, map_vectors, uniform_draw
 from fieldlens.runtime import SEED, materialize, task_count
 from fieldlens.sources.store import Store
 
@@ -32,8 +34,8 @@ EPOCHS_PER_SWEEP = 30
 # The larger a tile, the more of its points' neighbours move with them. One of this size takes about 100 MB.
 TILE_ROWS = 32_768
 MIN_TILE_ROWS = 1024
-# Points outside a tile push on it through a sample of this size.
-BACKGROUND_ROWS = 4096
+# A cell of the quadtree is split if it holds more than one in this many of all points.
+MASSES = 8192
 PUSHES_PER_PULL = 5
 START_SPREAD = 2.5
 MAX_MOVE = 4.0
@@ -42,25 +44,35 @@ log = logging.getLogger(__name__)
 
 
 def neighbor_layout(
-    points: Points, graph: DataFrame, min_dist: float = 0.1, tolerance: float = SETTLING_TOLERANCE, seed: int = SEED
+    points: Points,
+    graph: DataFrame,
+    min_dist: float = 0.1,
+    tolerance: float = SETTLING_TOLERANCE,
+    tile_rows: int = TILE_ROWS,
+    masses: int = MASSES,
+    seed: int = SEED,
 ) -> DataFrame:
     """``(id, x, y)`` for the ``points``, given their ``graph`` of rows ``(id, neighbor_id, distance)``.
 
     Sweeps take full steps until one lowers the strain on the edges by less than the share ``tolerance``. The step
-    size then falls to zero over a few more, so the layout always comes to rest.
+    size then falls to zero over a few more, so the layout always comes to rest. A task moves at most about
+    ``tile_rows`` points. With as many ``masses`` as points, every point pushes from its own place.
     """
     positions = materialize(_starting_positions(points, seed))
-    if points.n_distinct > 1:
-        edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
-        tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, TILE_ROWS)
-        # Two tables take turns. A checkpoint would hand on its size estimate, which the joins square in every sweep.
-        store = Store.open(graph.sparkSession, None)
+    coordinates = ["id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y")]
+    if points.n_distinct <= 1:
+        return positions.select(coordinates)
+
+    edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
+    tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, tile_rows)
+    # Two tables take turns. A checkpoint would hand on its size estimate, which the joins square in every sweep.
+    with Store.scratch(graph.sparkSession) as store:
 
         def swept(earlier: DataFrame, sweep: int, rates: tuple[float, float]) -> DataFrame:
             earlier = earlier.select("id", "vector")
             tiles = Cells.fit(earlier, points.n_distinct, 2, tile_rows, seed + sweep)
-            background = draw_vectors(earlier, points.n_distinct, BACKGROUND_ROWS, seed + sweep)
-            relaxation = _Relaxation(sweep, rates, seed, points.n_distinct, *curve, background)
+            field = PointMasses.of(earlier, math.ceil(points.n_distinct / masses))
+            relaxation = _Relaxation(sweep, rates, seed, points.n_distinct, *curve, field)
             return store.write(f"positions-{sweep % 2}", _sweep(earlier, edges, tiles, relaxation))
 
         strain = math.inf
@@ -74,7 +86,7 @@ def neighbor_layout(
             log.warning("the layout had not settled after %d sweeps", MAX_SWEEPS)
         for cooling, rates in enumerate(pairwise(np.linspace(1, 0, COOLING_SWEEPS + 1)), sweep + 1):
             positions = swept(positions, cooling, rates)
-    return positions.select("id", F.col("vector")[0].alias("x"), F.col("vector")[1].alias("y"))
+        return materialize(positions.select(coordinates))
 
 
 def place_among(new: DataFrame, layout: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
@@ -173,7 +185,7 @@ class _Relaxation:
     n_points: int
     a: float
     b: float
-    background: np.ndarray
+    masses: PointMasses
 
     def relax(self, edges: pa.Table) -> pa.Table:
         """The new ``(id, vector, strain)`` of the tile's points, given all edges that start at them.
@@ -184,19 +196,20 @@ class _Relaxation:
         ids, first_edges, sources = np.unique(edges["id"].to_numpy(), return_index=True, return_inverse=True)
         neighbors, strengths, n_own = edges["neighbor_id"].to_numpy(), edges["strength"].to_numpy(), len(ids)
 
-        # One array holds the tile's moving points, then the other ends of its edges, then the background.
-        own = _plane(as_matrix(edges["vector"])[first_edges])
-        outside = np.setdiff1d(_plane(self.background), own)
-        places = np.concatenate([own, _plane(as_matrix(edges["neighbor_vector"])), outside])
+        # One array holds the tile's moving points, then the other ends of its edges, then places in the masses outside.
+        own = as_matrix(edges["vector"])[first_edges]
+        outside, n_outside = self.masses.without(own), len(self.masses.keys)
+        places = np.concatenate([_plane(own), _plane(as_matrix(edges["neighbor_vector"])), np.zeros(n_outside)])
         targets = np.where(np.isin(neighbors, ids), np.searchsorted(ids, neighbors), n_own + np.arange(len(edges)))
         random = np.random.default_rng([self.seed, self.sweep, edges["cell"][0].as_py()])
 
         for rate in np.linspace(*self.rates, EPOCHS_PER_SWEEP, endpoint=False):
             drawn = np.flatnonzero(random.random(len(edges)) < strengths)
             pulled, pushed = sources[drawn], np.repeat(sources[drawn], PUSHES_PER_PULL)
-            # A pusher is any point of the whole layout. For one outside the tile, a background point stands in.
-            pushers = random.integers(self.n_points if len(outside) else n_own, size=len(pushed))
-            pushers = np.where(pushers < n_own, pushers, len(places) - 1 - pushers % max(len(outside), 1))
+            # A pusher is any point of the whole layout. One outside the tile pushes from a place within its mass.
+            places[-n_outside:] = random.permutation(_plane(outside.draw(n_outside, random)))
+            pushers = random.integers(self.n_points, size=len(pushed))
+            pushers = np.where(pushers < n_own, pushers, len(places) - 1 - pushers % n_outside)
 
             pulls = _total_per_point(pulled, self._pull(places[pulled] - places[targets[drawn]]), n_own)
             pushes = _total_per_point(pushed, self._push(places[pushed] - places[pushers]), n_own)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlens.models.layout import SETTLING_TOLERANCE, neighbor_layout
+from fieldlens.models.layout import MASSES, SETTLING_TOLERANCE, TILE_ROWS, neighbor_layout
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import KERNEL_LANDMARKS, discriminant_axes, kernel_components, principal_components
 from fieldlens.operators.neighbors import nearest_neighbors
@@ -86,24 +86,27 @@ def wine_neighbor_embedding(
     out_dir: str | None = None,
     reach: float = GRAPH_REACH,
     tolerance: float = SETTLING_TOLERANCE,
+    tile_rows: int = TILE_ROWS,
+    masses: int = MASSES,
 ) -> DataFrame:
     """Lay the wines out in the plane so that neighbours stay together, stored as ``layout``.
 
     A ``reach`` of 1 builds it on the exact neighbour graph. It is relaxed until 30 more epochs gain less than the
-    share ``tolerance``.
+    share ``tolerance``. A task moves about ``tile_rows`` wines at most, and all others push on them as some ``masses``.
     """
     vectors = Wines.read(spark, data_dir).vectors().select("id", "wine_id", "quality", "vector")
     points = Points.of(vectors)
     if not points.n_rows:
         return small_frame(spark, [], "wine_id bigint, quality int, x double, y double")
-    layout = attach_by_vector(vectors, lay_out(points, reach, tolerance).drop("id"))
+    positions = lay_out(points, reach, tolerance=tolerance, tile_rows=tile_rows, masses=masses)
+    layout = attach_by_vector(vectors, positions.drop("id"))
     return Store.open(spark, out_dir).write("layout", layout.select("wine_id", "quality", "x", "y"))
 
 
-def lay_out(points: Points, reach: float = GRAPH_REACH, tolerance: float = SETTLING_TOLERANCE) -> DataFrame:
+def lay_out(points: Points, reach: float = GRAPH_REACH, **settings: float) -> DataFrame:
     """``(id, vector, x, y)`` for distinct wines, of which there must be at least one."""
     distinct = points.frame.select("id", "vector")
-    return distinct.join(neighbor_layout(points, _graph(distinct, reach), tolerance=tolerance), "id")
+    return distinct.join(neighbor_layout(points, _graph(distinct, reach), **settings), "id")
 
 
 def _graph(vectors: DataFrame, reach: float) -> DataFrame:

@@ -4,8 +4,10 @@ import pytest
 from fieldlens.models import layout
 from fieldlens.models.kernels import KernelMap
 from fieldlens.operators import neighbors
+from fieldlens.operators.quadtree import PointMasses
 from fieldlens.plans.wines import maps, placing
 from fieldlens.plans.wines.measures import MEASURES
+from fieldlens.runtime import small_frame
 from tests import brute_force
 from tests.support import add_rows, assert_same_rows, read_pandas
 
@@ -84,15 +86,14 @@ def test_the_approximate_graph_finds_nearly_all_neighbors(spark, medium_dir, mon
     assert (reported <= np.sort(apart)[:, [15]] + 1e-9).mean() > 0.95
 
 
-def test_the_layout_keeps_more_neighbors_than_principal_components(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(layout, "TILE_ROWS", 256)
+def test_the_layout_keeps_more_neighbors_than_principal_components(spark, medium_dir):
     _, z = wine_matrix(medium_dir)
     truth = brute_force.nearest_others(z, 15)
 
     def retention(positions):
         return (brute_force.nearest_others(positions, 15)[:, :, None] == truth[:, None, :]).any(axis=2).mean()
 
-    result = maps.wine_neighbor_embedding(spark, medium_dir).toPandas().sort_values("wine_id")
+    result = maps.wine_neighbor_embedding(spark, medium_dir, tile_rows=256).toPandas().sort_values("wine_id")
     assert retention(result[["x", "y"]].to_numpy()) > 1.5 * retention(
         z @ np.linalg.svd(z, full_matrices=False)[2][:2].T
     )
@@ -165,3 +166,18 @@ def test_new_wines_join_the_stored_layout_next_to_similar_ones(spark, medium_dir
     again = placing.extend_wine_layout(spark, few, store.root).toPandas().set_index("wine_id")
     assert again.is_new.any()
     np.testing.assert_allclose(again[["x", "y"]], placed.loc[again.index, ["x", "y"]])
+
+
+def test_the_masses_of_a_quadtree_push_like_all_points(spark):
+    random = np.random.default_rng(1)
+    points = np.vstack([random.normal(size=(15_000, 2)), 0.2 * random.normal(size=(5000, 2)) + 3, [[900.0, -1e9]]])
+    positions = small_frame(spark, [(point,) for point in points.tolist()], "vector array<double>")
+    masses, is_own = PointMasses.of(positions, leaf_points=40), points[:, 0] < -0.5
+    assert masses.counts.sum() == len(points) and len(masses.keys) < 2000 and not masses.without(points).counts.any()
+
+    def push_on_tile(pushers):
+        offsets = points[is_own][:100, None] - pushers
+        return (offsets / (0.05 + np.square(offsets).sum(axis=2, keepdims=True))).mean(axis=1)
+
+    stand_ins = masses.without(points[is_own]).draw(20_000, random)
+    np.testing.assert_allclose(push_on_tile(stand_ins), push_on_tile(points[~is_own]), atol=0.005)
