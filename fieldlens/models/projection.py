@@ -35,11 +35,17 @@ class Projection:
             return F.lit(None).cast("double")
         return LinearModel(self.axes[number], -np.dot(self.axes[number], self.centre)).apply(features)
 
+    def coordinate_of(self, number: int, vector: Column | str) -> Column:
+        """:meth:`coordinate` for features that come as one array. Equal arrays get the very same coordinate."""
+        centred = F.zip_with(vector, F.lit(self.centre.tolist()), lambda value, mean: value - mean)
+        terms = F.zip_with(centred, F.lit(self.axes[number].tolist()), lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
 
 def principal_components(moments: Moments, k: int = 2) -> Projection:
     """The ``k`` unit axes of greatest variance."""
     variances, axes = _leading_eigenvectors(moments.covariance, k)
-    return Projection(moments.mean, _oriented(axes), variances / (np.trace(moments.covariance) or 1.0))
+    return Projection(moments.mean, oriented(axes), variances / (np.trace(moments.covariance) or 1.0))
 
 
 def discriminant_axes(df: DataFrame, features: Sequence[str], label: str, k: int = 2) -> Projection | None:
@@ -58,7 +64,7 @@ def discriminant_axes(df: DataFrame, features: Sequence[str], label: str, k: int
     whitening = directions[:, has_spread] / np.sqrt(spread[has_spread])
     whitened = whitening.T @ between @ whitening
     separation, axes = _leading_eigenvectors(whitened, min(k, n_classes - 1))
-    return Projection(total.mean, _oriented(axes @ whitening.T), separation / (np.trace(whitened) or 1.0))
+    return Projection(total.mean, oriented(axes @ whitening.T), separation / (np.trace(whitened) or 1.0))
 
 
 def kernel_components(
@@ -89,7 +95,7 @@ def distance_map(vectors: np.ndarray, steps: int = 300) -> np.ndarray:
     """Positions in the plane whose distances best match those of a handful of vectors (stress majorisation)."""
     centred = vectors - vectors.mean(axis=0)
     wanted = np.linalg.norm(centred[:, None] - centred, axis=2)
-    positions = centred @ _oriented(_leading_eigenvectors(centred.T @ centred, 2)[1]).T
+    positions = centred @ oriented(_leading_eigenvectors(centred.T @ centred, 2)[1]).T
     for _ in range(steps):
         offsets = positions[:, None] - positions
         stretch = wanted / np.maximum(np.linalg.norm(offsets, axis=2), 1e-12)
@@ -125,5 +131,5 @@ def _orientation(rows: np.ndarray) -> np.ndarray:
     return np.array([-1.0 if row[np.abs(row).round(10).argmax()] < 0 else 1.0 for row in rows])
 
 
-def _oriented(axes: np.ndarray) -> np.ndarray:
+def oriented(axes: np.ndarray) -> np.ndarray:
     return axes * _orientation(axes)[:, None]

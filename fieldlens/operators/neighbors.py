@@ -7,7 +7,6 @@ radius. Both passes are equi-joins of blocks of bounded size, and crowded cells
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from fieldlens.functions.values import is_finite
 from fieldlens.operators.cells import Cells, Cones, Splits, join_cells, rows_per_cell
-from fieldlens.operators.joins import LookupTable, lookup_all
 from fieldlens.operators.vectors import as_matrix, fingerprint, in_chunks, squared_distances, squared_length
 from fieldlens.runtime import SEED, materialize, run_together, small_frame
 
@@ -30,10 +28,8 @@ CELL_ROWS = 1024
 WIDE_CELL_ROWS = 8192
 WIDE_FROM_DIMENSION = 24
 MIN_CELL_ROWS = 256
-# Up to this many queries travel with the tasks of one scan, which is cheaper for them than cutting space into cells.
-MAX_SCAN_QUERIES = 1024
-# An approximate search takes the first of these shares of the radius that gives its recall on a sample of queries.
-REACHES = (0.0, 0.02, 0.04, 0.07, 0.1, 0.14, 0.2, 0.3, 0.45, 0.7, 1.0)
+# No more queries than this may travel with the tasks of a scan.
+MAX_SCAN_QUERIES = 16_384
 # Cosines are compared and reported with this many decimals. Beyond them, scaling a vector changes the digits.
 COSINE_DECIMALS = 12
 
@@ -41,8 +37,6 @@ _CHUNK_ROWS = 256
 # Distances from a matrix product are trusted only up to this relative error; finalists are measured again.
 _ROUNDING = 1e-11
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Metric:
@@ -75,15 +69,13 @@ def nearest_neighbors(
     k: int,
     exclude_self: bool = False,
     reach: float = 1.0,
-    recall: float = 1.0,
     metric: Metric = EUCLIDEAN,
 ) -> DataFrame:
     """The ``k`` candidates nearest to each query by Euclidean distance, ties by smaller id.
 
     Both sides have a unique ``id`` and a finite ``vector``. Returns ``(id, rank, neighbor_id, distance)`` and the
     candidates' other columns. With ``exclude_self`` a row is not its own neighbour. A ``reach`` under 1 makes the
-    search approximate: only cells within that share of the radius are visited. A ``recall`` under 1 chooses the reach
-    instead, as the least that finds this share of the true neighbours of a sample of the queries.
+    search approximate: only cells within that share of the radius are visited.
     """
     wanted, compared = k + exclude_self, list(dict.fromkeys(["id", "vector", metric.column]))
     # Among copies only the lowest ids can win. Spark applies this limit before the shuffle as well.
@@ -94,14 +86,12 @@ def nearest_neighbors(
     if not n_rows:
         return _ranked(small_frame(pool.sparkSession, [], schema), k, exclude_self)
 
-    most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION and recall == 1 else CELL_ROWS
+    most = WIDE_CELL_ROWS if dimension >= WIDE_FROM_DIMENSION else CELL_ROWS
     cell_rows = max(rows_per_cell(n_rows, MIN_CELL_ROWS, most), 8 * wanted)
     cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED, Cones if metric.is_angular else Splits)
     unbounded, part_rows = queries.withColumn("radius", F.lit(math.inf)), 2 * cell_rows
     blocks, visits = run_together(pool.sparkSession, [partial(cells.place, side) for side in (pool, unbounded)])
     if not cells.is_single:
-        if recall < 1:
-            reach = _reach_for(recall, queries, blocks, cells, k, exclude_self, metric)
         bounded = join_cells(visits, blocks, partial(_bound_radius, wanted), unbounded.schema.toNullable(), part_rows)
         visits = cells.visits(bounded.withColumn("reach", F.nanvl(reach * F.col("radius"), F.col("radius"))))
     pairs = join_cells(visits, blocks, partial(_nearest_in_block, wanted, metric), schema, part_rows)
@@ -109,27 +99,29 @@ def nearest_neighbors(
 
 
 def cosine_neighbors(
-    queries: DataFrame, candidates: DataFrame, k: int, dimension: int, recall: float = 1.0
+    queries: DataFrame, candidates: DataFrame, k: int, dimension: int, method: str = "cells"
 ) -> DataFrame:
     """``(id, rank, neighbor_id, cosine)`` for each query's ``k`` most similar other vectors, ties by smaller id.
 
-    A query without a usable vector (``dimension`` finite elements, not all zero) gets one row of rank 0. The search is
-    exact unless ``recall`` is under 1. It skips the clusters that are far from a query; among unrelated vectors of
-    many dimensions there are none, and both the shuffle and the arithmetic of an exact search are then quadratic.
+    A query without a usable vector (``dimension`` finite elements, not all zero) gets one row of rank 0. Both methods
+    are exact. 'scan' sends a short list of queries along with one pass over the candidates, and refuses a long one.
+    'cells' takes any number and skips the clusters that are far from a query. Among unrelated vectors of many
+    dimensions there are none, and both its shuffle and its arithmetic are then quadratic.
     """
-    asked, known = (_directions(side, dimension) for side in (queries, candidates))
+    asked, known = (directions(side, dimension) for side in (queries, candidates))
     usable, pool = (side.where("is_usable").drop("is_usable") for side in (asked, known))
-    few = usable.limit(MAX_SCAN_QUERIES + 1).toArrow()
-    if len(few) <= MAX_SCAN_QUERIES:
-        nearest = _ranked(_scan(few, pool, k + 1, ANGULAR, _pair_schema(usable, pool)), k, exclude_self=True)
+    if method == "scan":
+        nearest = _ranked(_scan(usable, pool, k + 1, ANGULAR), k, exclude_self=True)
+    elif method == "cells":
+        nearest = nearest_neighbors(usable, pool, k, exclude_self=True, metric=ANGULAR)
     else:
-        nearest = nearest_neighbors(usable, pool, k, exclude_self=True, recall=recall, metric=ANGULAR)
+        raise ValueError(f"method must be 'scan' or 'cells', not {method!r}")
     cosine = F.round(1 - F.col("distance") ** 2 / 2, COSINE_DECIMALS).alias("cosine")
     unknown = asked.where("NOT is_usable").select("id", F.lit(0).alias("rank"))
     return nearest.select("id", "rank", "neighbor_id", cosine).unionByName(unknown, allowMissingColumns=True)
 
 
-def _directions(df: DataFrame, dimension: int) -> DataFrame:
+def directions(df: DataFrame, dimension: int) -> DataFrame:
     """The vectors scaled to length 1, where a smaller distance means a greater cosine."""
     doubles = df.select("id", F.col("vector").cast("array<double>").alias("vector"))
     measured, length = doubles.withColumn("length", F.sqrt(squared_length("vector"))), F.col("length")
@@ -150,8 +142,11 @@ def _ranked(pairs: DataFrame, k: int, exclude_self: bool) -> DataFrame:
     return others.select("id", rank.alias("rank"), *pairs.columns[1:]).where(F.col("rank") <= k)
 
 
-def _scan(few: pa.Table, pool: DataFrame, k: int, metric: Metric, schema: StructType) -> DataFrame:
-    """Pairs that include the ``k`` nearest of each of a ``few`` queries, from one pass over the pool."""
+def _scan(asked: DataFrame, pool: DataFrame, k: int, metric: Metric) -> DataFrame:
+    """Pairs that include the ``k`` nearest of each of a few queries, from one pass over the pool."""
+    few, schema = asked.limit(MAX_SCAN_QUERIES + 1).toArrow(), _pair_schema(asked, pool)
+    if len(few) > MAX_SCAN_QUERIES:
+        raise ValueError(f"a scan takes at most {MAX_SCAN_QUERIES} queries; search by cells instead")
     queries, names = few.append_column("radius", pa.array(np.full(len(few), np.inf))), schema.names
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,25 +156,6 @@ def _scan(few: pa.Table, pool: DataFrame, k: int, metric: Metric, schema: Struct
     return pool.mapInArrow(search, schema)
 
 
-def _reach_for(
-    recall: float, queries: DataFrame, blocks: DataFrame, cells: Cells, k: int, exclude_self: bool, metric: Metric
-) -> float:
-    """The least of ``REACHES`` at which sample queries visit the cells of enough of their true neighbours."""
-    sample = materialize(queries.orderBy(F.xxhash64("id")).limit(MAX_SCAN_QUERIES))
-    pairs = _scan(sample.toArrow(), blocks, k + exclude_self, metric, _pair_schema(queries, blocks))
-    truth = _ranked(pairs, k, exclude_self).groupBy("id")
-    # The search's own radius is never below this one, so the estimate errs on the low side.
-    needs = truth.agg(F.max("distance").alias("radius"), F.collect_list("cell").alias("needed"))
-    probes = materialize(lookup_all(sample, [LookupTable.of(needs, "id")], "inner"))
-    trials = probes.withColumn("share", F.explode(F.lit(list(REACHES)))).withColumn("reach", F.expr("share * radius"))
-    hits = F.size(F.filter("needed", lambda cell: cell == F.col("cell")))
-    found = dict(cells.visits(trials).groupBy("share").agg(F.sum(hits)).collect())
-    n_needed = probes.agg(F.sum(F.size("needed"))).first()[0] or 0
-    reach = next((share for share in REACHES if found.get(share, 0) >= recall * n_needed), 1.0)
-    log.info("a reach of %s finds %d of %d sampled neighbours", reach, found.get(reach, 0), n_needed)
-    return reach
-
-
 def _bound_radius(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
     if block.num_rows < k:
         return queries

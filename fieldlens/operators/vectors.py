@@ -23,6 +23,7 @@ FAN_IN = 16
 CHUNK_ROWS = 1024
 
 Sums = list[np.ndarray]
+Add = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Sliceable = TypeVar("Sliceable", np.ndarray, pa.Array, pa.RecordBatch)
 
 
@@ -85,8 +86,8 @@ def attach_by_vector(rows: DataFrame, results: DataFrame) -> DataFrame:
     return lookup_all(rows, [LookupTable.of(results, *fingerprint())]).drop(*fingerprint())
 
 
-def sum_over_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Sums], add: np.ufunc = np.add) -> Sums:
-    """Combine by ``add`` the arrays of fixed shapes that ``summarize`` gives for each batch, in one pass."""
+def sum_over_batches(df: DataFrame, summarize: Callable[[pa.RecordBatch], Sums], add: Add = np.add) -> Sums:
+    """Combine by ``add`` the arrays of bounded size that ``summarize`` gives for each batch, in one pass."""
     partials = df.mapInArrow(partial(_sum_task, summarize, add), "sums binary")
     tasks = df.rdd.getNumPartitions()
     while tasks > FAN_IN:
@@ -136,19 +137,19 @@ class Points:
         return draw_vectors(self.frame, self.n_distinct, size, seed, boost)
 
 
-def _add(parts: Iterable[Sums], add: np.ufunc) -> Sums:
+def _add(parts: Iterable[Sums], add: Add) -> Sums:
     total: Sums = []
     for part in parts:
         total = [add(a, b) for a, b in zip(total, part, strict=True)] if total else part
     return total
 
 
-def _sum_partials(add: np.ufunc, batch: pa.RecordBatch) -> Sums:
+def _sum_partials(add: Add, batch: pa.RecordBatch) -> Sums:
     return _add((pickle.loads(part.as_py()) for part in batch["sums"]), add)
 
 
 def _sum_task(
-    summarize: Callable[[pa.RecordBatch], Sums], add: np.ufunc, batches: Iterator[pa.RecordBatch]
+    summarize: Callable[[pa.RecordBatch], Sums], add: Add, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     total = _add((summarize(chunk) for batch in batches for chunk in in_chunks(batch)), add)
     if total:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.models.projection import distance_map
+from fieldlens.models.svd import randomized_components
 from fieldlens.models.word_vectors import DIMENSION, word_vectors
 from fieldlens.operators.corpus import MAX_FEATURES, count_terms, tfidf, top_terms
 from fieldlens.operators.joins import lookup
+from fieldlens.operators.neighbor_graph import descend
 from fieldlens.operators.neighbors import cosine_neighbors
 from fieldlens.operators.shaping import name_list
 from fieldlens.plans.lyrics.terms import SONG, corpus_statistics, song_terms
@@ -56,9 +58,9 @@ def lyrics_similar_words(
 
 
 def lyrics_thesaurus(spark: SparkSession, data_dir: str, recall: float = THESAURUS_RECALL) -> DataFrame:
-    """List five similar terms for every term, by a search tuned to find the ``recall`` share of the true five."""
+    """List five similar terms for every term, from a graph refined until it finds the ``recall`` share of them."""
     vectors = word_vectors(materialize(song_terms(spark, data_dir))).select(F.col("term").alias("id"), "vector")
-    nearest = cosine_neighbors(vectors, vectors, SIMILAR_WORDS, DIMENSION, recall).where("rank > 0")
+    nearest = descend(vectors, SIMILAR_WORDS, DIMENSION, recall).rows
     lists = nearest.groupBy("id").agg(F.collect_list(F.struct("rank", "neighbor_id", "cosine")).alias("similar"))
     similar = F.sort_array(F.coalesce("similar", F.array()))
     return vectors.join(lists, "id", "left").select(
@@ -71,6 +73,11 @@ def lyrics_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_map(*_scores_and_vectors(materialize(song_terms(spark, data_dir))))
 
 
+def lyrics_vocabulary_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every term on the first two principal axes of the word vectors, with the variance that these explain."""
+    return vocabulary_map(lyrics_word_vectors(spark, data_dir))
+
+
 def analyse_lyrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, probes: Sequence[str] = DEFAULT_PROBES
 ) -> DataFrame:
@@ -97,11 +104,11 @@ def analyse_lyrics(
 
 
 def similar_words(words: DataFrame, vectors: DataFrame, k: int = SIMILAR_WORDS) -> DataFrame:
-    """``(term, rank, similar_term, cosine)`` for each ``term`` of ``words``; rank 0 marks one without a vector."""
+    """``(term, rank, similar_term, cosine)`` for each ``term`` of a short list; rank 0 marks one without a vector."""
     known = vectors.select(F.col("term").alias("id"), "vector")
     ids = materialize(words.select(F.col("term").alias("id")))
     asked = materialize(ids.join(lookup(known, ids, "id", "left_semi"), "id", "left"))
-    return cosine_neighbors(asked, known, k, DIMENSION).toDF("term", "rank", "similar_term", "cosine")
+    return cosine_neighbors(asked, known, k, DIMENSION, method="scan").toDF("term", "rank", "similar_term", "cosine")
 
 
 def word_map(scores: DataFrame, vectors: DataFrame, size: int = MAP_TERMS) -> DataFrame:
@@ -113,6 +120,15 @@ def word_map(scores: DataFrame, vectors: DataFrame, size: int = MAP_TERMS) -> Da
     return small_frame(scores.sparkSession, rows, "term string, rank int, score double, x double, y double")
 
 
+def vocabulary_map(vectors: DataFrame) -> DataFrame:
+    """Add ``x`` and ``y`` to stored rows with a ``vector``, and the shares of all variance that these two explain."""
+    projection, names = randomized_components(vectors), ("x", "y", "explained_1", "explained_2")
+    if projection is None:
+        return vectors.withColumns(dict.fromkeys(names, F.lit(0.0)))
+    columns = [*(projection.coordinate_of(axis, "vector") for axis in range(2)), *map(F.lit, projection.shares.tolist())]
+    return vectors.withColumns(dict(zip(names, columns, strict=True)))
+
+
 def _scores_and_vectors(corpus: DataFrame) -> list[DataFrame]:
     def scores() -> DataFrame:
         return materialize(top_terms(tfidf(corpus, SONG), MAX_FEATURES).select("term", "rank", "score"))

@@ -3,6 +3,7 @@ import pytest
 
 from fieldlens.operators import cells, neighbors
 from fieldlens.operators.cells import Cones, Splits
+from fieldlens.operators.neighbor_graph import descend
 from fieldlens.operators.neighbors import cosine_neighbors, nearest_neighbors
 from fieldlens.plans.lab.diagnosis import knn_diagnosis
 from fieldlens.plans.lab.samples import MEASURES
@@ -80,14 +81,53 @@ def test_the_cosine_search_is_exact_with_several_levels_of_cones(spark, at_scale
     np.testing.assert_array_equal(found[:, 2].reshape(-1, 4), brute_force.nearest_others(points, 4))
 
 
-@pytest.mark.parametrize("scanned", [0, 100], ids=["by_cells", "by_scan"])
-def test_scaled_copies_of_a_vector_tie_and_go_by_id(spark, monkeypatch, scanned):
-    monkeypatch.setattr(neighbors, "MAX_SCAN_QUERIES", scanned)
+@pytest.mark.parametrize("method", ["cells", "scan"])
+def test_scaled_copies_of_a_vector_tie_and_go_by_id(spark, method):
     table = frame_of(spark, np.outer(range(1, 25, 2), np.random.default_rng(4).normal(size=64)))
-    found = cosine_neighbors(table, table, 5, 64).where("id = 0")
+    found = cosine_neighbors(table, table, 5, 64, method).where("id = 0")
     assert rows_of(found) == [(0, rank, rank, 1.0) for rank in range(1, 6)]
 
 
+def curved_directions(count):
+    """Points of an eight-dimensional cloud, bent into 32 dimensions."""
+    random = np.random.default_rng(6)
+    bend = random.normal(size=(8, 32))
+    points = np.tanh(random.normal(size=(count, 8)) @ bend)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def true_recall(points, graph):
+    """Of up to 2,000 rows, which must list five other vectors with their true cosines in falling order."""
+    found = np.array(rows_of(graph.rows.where("id < 2000"))).reshape(-1, 5, 4)
+    cosines = points[:2000] @ points.T
+    np.fill_diagonal(cosines, -2)
+    np.testing.assert_allclose(found[:, :, 3], np.take_along_axis(cosines, found[:, :, 2].astype(int), 1), atol=1e-9)
+    assert (np.diff(found[:, :, 3]) <= 0).all() and (np.diff(np.sort(found[:, :, 2])) > 0).all()
+    return np.mean(found[:, :, 3] >= np.partition(cosines, -5)[:, [-5]] - 1e-9)
+
+
+def test_the_graph_keeps_its_recall_and_its_work_per_vector_on_ten_times_the_vectors(spark):
+    work = []
+    for points in (curved_directions(1500), curved_directions(15_000)):
+        graph = descend(frame_of(spark, points), 5, 32, recall=0.95)
+        assert graph.rows.count() == 5 * len(points) and true_recall(points, graph) > 0.93
+        work.append(graph.comparisons_per_vector)
+    assert work[1] < 2.5 * work[0]
+
+
+def test_short_lists_grow_until_the_recall_is_met_in_spite_of_many_copies(spark, at_scale):
+    points = np.random.default_rng(7).normal(size=(450, 24))
+    points[::3] = points[0]
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    assert true_recall(points, descend(frame_of(spark, points), 5, 24, recall=0.95, degree=5)) >= 0.95
+
+
+def test_a_graph_of_fewer_vectors_than_wanted(spark):
+    table = frame_of(spark, [[1, 0], [0, 0], [0, 2], [-1, 0]])
+    assert rows_of(descend(table, 5, 2, recall=1).rows.where("id = 2")) == [(2, 1, 0, 0.0), (2, 2, 3, 0.0)]
+    assert rows_of(descend(table.where("id < 2"), 5, 2, recall=1).rows) == []
+
+
 def test_a_tie_for_the_last_neighbor_goes_to_the_smaller_id(spark, tmp_path):
     samples = []
     for group in range(40):
