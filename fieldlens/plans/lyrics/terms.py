@@ -22,11 +22,22 @@ def cut_into_songs(files: DataFrame) -> DataFrame:
     return split_documents(files.select("file_id", "file_text"), "file_text", SONG_MARKER).toDF(*SONG, "text")
 
 
-def song_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def song_terms(spark: SparkSession, data_dir: str, lexicon: DataFrame | None = None) -> DataFrame:
     """``(file_id, song_no, words_before, terms)`` for every song, also those left without terms."""
+    lexicon = read_table(spark, data_dir, "lexicon") if lexicon is None else lexicon
     # Shuffling whole songs evens out long files, and spares the shuffle of single words when they are regrouped.
     songs = cut_into_songs(read_table(spark, data_dir, "track_files")).repartition(task_count(spark), *SONG)
-    return extract_terms(songs, SONG, materialize(term_table(read_table(spark, data_dir, "lexicon"), LEMMA_STOP_LIST)))
+    return extract_terms(songs, SONG, materialize(term_table(lexicon, LEMMA_STOP_LIST)))
+
+
+def cleaned_songs(corpus: DataFrame) -> DataFrame:
+    """The songs of :func:`song_terms` that have any, as text with their lengths before and after."""
+    return corpus.where(F.size("terms") > 0).select(
+        *SONG,
+        F.array_join("terms", " ").alias("clean_text"),
+        "words_before",
+        F.size("terms").cast("bigint").alias("words_after"),
+    )
 
 
 def corpus_statistics(corpus: DataFrame) -> DataFrame:
@@ -57,12 +68,7 @@ def split_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_lyrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce every song to its lemmas without stop words, in order. Songs with none left are dropped."""
-    return song_terms(spark, data_dir).where(F.size("terms") > 0).select(
-        *SONG,
-        F.array_join("terms", " ").alias("clean_text"),
-        "words_before",
-        F.size("terms").cast("bigint").alias("words_after"),
-    )
+    return cleaned_songs(song_terms(spark, data_dir))
 
 
 def lyrics_corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:

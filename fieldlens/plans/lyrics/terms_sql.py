@@ -67,3 +67,20 @@ SELECT row_number() OVER (ORDER BY round(sum(weight), 9) DESC, term)::INTEGER AS
 FROM ({TFIDF_WEIGHTS})
 GROUP BY term
 QUALIFY rank <= 10"""
+
+GUESSED_LEMMAS = f"""{_SONGS},
+words AS (SELECT form AS word, count(*) AS n FROM tokens WHERE form NOT IN (SELECT form FROM lexicon) GROUP BY form),
+rules AS (
+    SELECT form, len([size FOR size IN range(1, length(form) + 1) IF form[:size] = lemma[:size]]) AS shared,
+        length(form) - shared AS cut, lemma[shared + 1:] AS added
+    FROM (SELECT form, arg_min(lemma, entry_no) AS lemma FROM lexicon GROUP BY form)
+),
+backing AS (
+    SELECT right(form, size) AS ending, cut, added, count(*) AS support
+    FROM (SELECT *, unnest(range(greatest(cut, 1), length(form) + 1)) AS size FROM rules)
+    GROUP BY ALL
+    UNION ALL SELECT '', 0, '', 0
+)
+SELECT word, n, left(word, length(word) - cut) || added AS lemma, ending, support
+FROM (SELECT *, right(word, unnest(range(length(word)))) AS ending FROM words) JOIN backing USING (ending)
+QUALIFY row_number() OVER (PARTITION BY word ORDER BY length(ending) DESC, support DESC, lemma) = 1"""

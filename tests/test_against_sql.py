@@ -18,7 +18,7 @@ from fieldlens.plans.football import (
 from fieldlens.plans.football import statistics as match_statistics
 from fieldlens.plans.football import statistics_sql as match_statistics_sql
 from fieldlens.plans.lab import diagnosis, diagnosis_sql, markers, markers_sql
-from fieldlens.plans.lyrics import similarity, similarity_sql, terms, terms_sql
+from fieldlens.plans.lyrics import similarity, similarity_sql, terms, terms_sql, unlisted
 from fieldlens.plans.salaries import regression, regression_sql
 from fieldlens.plans.salaries import statistics as salary_statistics
 from fieldlens.plans.salaries import statistics_sql as salary_statistics_sql
@@ -78,6 +78,7 @@ SQL_OF = {
     grades.grade_profiles: grades_sql.GRADE_PROFILES,
     terms.split_songs: terms_sql.SONGS,
     terms.clean_lyrics: terms_sql.CLEAN_LYRICS,
+    unlisted.guess_unlisted_lemmas: terms_sql.GUESSED_LEMMAS,
     terms.lyrics_corpus_stats: terms_sql.CORPUS_STATS,
     terms.lyrics_tfidf: terms_sql.TFIDF_WEIGHTS,
     terms.lyrics_top_terms: terms_sql.TOP_TERMS,
