@@ -1,4 +1,4 @@
-"""CSV files in a known dialect, read and written by Spark's own CSV source."""
+"""CSV files in a known dialect: cut into records by many tasks, and into fields by Spark's own parser."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from fieldlens.runtime import small_frame
 from fieldlens.sources.csv_splits import read_records
 
 # RFC 4180: a header, quotation marks doubled inside quotes, and spaces that belong to the value.
@@ -22,36 +23,20 @@ def read_csv(
     keep_text: Collection[str] = (),
     position: str | None = None,
 ) -> DataFrame:
-    """Read UTF-8 CSV files with a header. Quoted fields may span lines, and a large file is read by many tasks.
+    """Read UTF-8 CSV files with a header, by one grammar whatever their size.
 
+    Records end at LF, CRLF or CR, and inside quotes these stay as written. Lines of nothing but spaces are skipped.
     Columns are text unless ``infer_types`` is set. Even then those named, in lower case, in ``keep_text`` stay text,
     so that the id '007' does not become 7. A last column named ``position`` sorts the rows by file and record.
     """
-    options = {**DIALECT, "sep": separator}
-    rows = spark.read.options(**options, multiLine=True).csv(path)
-    titles = rows.columns
-
-    def typed(inferred: StructType) -> StructType:
-        pairs = zip(titles, inferred, strict=True)
-        return StructType([StructField(t, StringType() if t.lower() in keep_text else f.dataType) for t, f in pairs])
-
-    # Spark's reader gives a task whole files if fields may span lines, which is all that files of one split need.
-    if _largest_file(spark, path) <= spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes():
-        if infer_types:
-            schema = typed(spark.read.options(**options, multiLine=True, inferSchema=True).csv(path).schema)
-            rows = spark.read.options(**options, multiLine=True).csv(path, schema)
-        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-        return rows.withColumn(position, place) if position else rows
-
-    records, schema = read_records(spark, path, separator).where("record != ''"), rows.schema
-    if infer_types:
-        header_first = records.where("number = 0").limit(1).union(records.where("number > 0")).select("record")
-        strings = getattr(header_first._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        schema = typed(DataFrame(spark.read.options(**options, inferSchema=True)._jreader.csv(strings), spark).schema)
-    settings = {name: str(value) for name, value in options.items()}
-    parsed = records.where("number > 0").withColumn("fields", F.from_csv("record", schema.toDDL(), settings))
-    return parsed.select("fields.*", *([F.struct("file", "number").alias(position)] if position else []))
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+    options, records = {**DIALECT, "sep": separator}, read_records(spark, path, separator)
+    header = records.where("number = 0").orderBy("file").select("record").limit(1).collect()
+    rows, lines = records.where("number > 0"), small_frame(spark, header, "record string")
+    lines = lines.union(rows.select("record")) if infer_types else lines
+
+    strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = DataFrame(spark.read.options(**options, inferSchema=infer_types)._jreader.csv(strings), spark).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name.lower() in keep_text else f for f in inferred])
+    fields = F.from_csv("record", schema.json(), {name: str(value) for name, value in options.items()})
+    places = [F.struct("file", "number").alias(position)] if position else []
+    return rows.withColumn("fields", fields).select("fields.*", *places)

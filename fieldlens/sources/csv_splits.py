@@ -1,4 +1,4 @@
-"""Cutting large CSV files into whole records in parallel, although quoted fields may span lines.
+"""Cutting CSV files into whole records in parallel, although quoted fields may span lines.
 
 A split cannot know whether it starts inside quotes. So each first reports how it would end in either case, and
 chaining these reports through the file tells every split its case. Records that cross a border are then put together.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from itertools import groupby
 
 import numpy as np
@@ -19,11 +20,16 @@ from pyspark.sql import functions as F
 from fieldlens.runtime import materialize
 
 _Split = tuple[str, int]
+_PEEKED_BYTES = 1 << 16
 
 
 def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Every ``record`` of the UTF-8 files at ``path``, with its ``file`` and its ``number`` there from 0."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    """Every ``record`` of the UTF-8 files at ``path``, with its ``file`` and its ``number`` there from 0.
+
+    A record ends at any CR or LF outside quotes, and one of nothing but spaces does not count.
+    """
+    line_end = _usual_line_end(spark, path)
+    lines = spark.read.text(path, lineSep=line_end.decode()).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("line"),
@@ -33,12 +39,13 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     left_open = f'^(?:(?:"(?:[^"]|"")*")?(?:{other})?{re.escape(separator)})*"(?:[^"]|"")*$'
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), parts in groupby(_by_split(batches), lambda part: part[0]):
+        for (file, start), parts in groupby(_by_split(batches, line_end), lambda part: part[0]):
             is_open, n_records = [False, True], [0, 0]
             for _, part in parts:
+                is_filled = _is_filled(part)
                 for case, is_open_after in enumerate(_open_after(part, left_open)[np.array(is_open, int)]):
                     is_open[case] = bool(is_open_after[-1])
-                    n_records[case] += int(np.count_nonzero(~is_open_after))
+                    n_records[case] += int(np.count_nonzero(is_filled & ~is_open_after))
             yield pa.record_batch({"file": [file], "start": [start], "is_open": [is_open], "n_records": [n_records]})
 
     # One row per split, as many as the scan has tasks.
@@ -52,36 +59,64 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(beginnings)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), parts in groupby(_by_split(batches), lambda part: part[0]):
+        for (file, start), parts in groupby(_by_split(batches, line_end), lambda part: part[0]):
             is_open, number = shared.value[file, start]
             for turn, (_, part) in enumerate(parts):
                 is_open_after = _open_after(part, left_open)[int(is_open)]
+                matters = is_open_after | _is_filled(part)
+                part, is_open_after = part.filter(matters), is_open_after[matters]
+                if not len(part):
+                    continue
                 bounds = np.unique([0, *(np.flatnonzero(~is_open_after) + 1), len(part)]).astype(np.int32)
                 count = len(bounds) - 1
                 is_whole = np.ones(count, bool)
                 is_whole[0] &= not is_open
                 is_whole[-1] &= not is_open_after[-1]
                 place = {"file": [file] * count, "start": np.full(count, start), "turn": np.full(count, turn)}
-                text = pc.binary_join(pa.ListArray.from_arrays(bounds, part), pa.scalar(b"\n", part.type))
+                text = pc.binary_join(pa.ListArray.from_arrays(bounds, part), pa.scalar(b"", part.type))
                 yield pa.record_batch(place | {"number": number + np.arange(count), "is_whole": is_whole, "text": text})
                 is_open, number = is_open_after[-1], number + np.count_nonzero(~is_open_after)
 
     schema = "file string, start bigint, turn bigint, number bigint, is_whole boolean, text binary"
     pieces = materialize(lines.mapInArrow(assemble, schema).withColumn("text", F.col("text").cast("string")))
     in_order = F.sort_array(F.collect_list(F.struct("start", "turn", "text"))).text
-    joined = pieces.where("NOT is_whole").groupBy("file", "number").agg(F.array_join(in_order, "\n").alias("text"))
+    joined = pieces.where("NOT is_whole").groupBy("file", "number").agg(F.array_join(in_order, "").alias("text"))
     records = pieces.where("is_whole").select(joined.columns).union(joined)
-    return records.select("file", "number", F.rtrim("text", F.lit("\r")).alias("record"))
+    return records.select("file", "number", F.rtrim("text", F.lit("\r\n")).alias("record"))
+
+
+def _usual_line_end(spark: SparkSession, path: str) -> bytes:
+    """Where the scan may cut the files. That decides how evenly tasks are loaded, and never what the records are."""
+    context = spark.sparkContext
+    for name in spark.read.text(path).inputFiles()[:1]:
+        file = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(name))
+        with closing(file.getFileSystem(context._jsc.hadoopConfiguration()).open(file)) as stream:
+            beginning = stream.readNBytes(_PEEKED_BYTES)
+        if beginning.count(b"\r") > 2 * beginning.count(b"\n"):
+            return b"\r"
+    return b"\n"
+
+
+def _with_endings(scanned: pa.Array, line_end: bytes) -> pa.Array:
+    """Lines that were cut at ``line_end``, cut at the other of CR and LF too, each with the character that ends it."""
+    other_end = b"\r\n".replace(line_end, b"")
+    pieces = pc.split_pattern(scanned, other_end)
+    is_last = np.diff(pc.list_parent_indices(pieces).to_numpy(), append=-1) != 0
+    return pc.binary_join_element_wise(pieces.flatten(), pc.if_else(is_last, line_end, other_end), b"")
+
+
+def _is_filled(lines: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(lines, r"[^ \r\n]").to_numpy(False)
 
 
-def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, pa.Array]]:
-    """The lines in order, in runs that lie within one split."""
+def _by_split(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[tuple[_Split, pa.Array]]:
+    """The lines in order and with their endings, in runs that lie within one split."""
     for batch in batches:
         files, starts = batch["file"], batch["start"]
         changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         firsts = [0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist())]
         for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=True):
-            yield (files[first].as_py(), starts[first].as_py()), batch["line"][first:end]
+            yield (files[first].as_py(), starts[first].as_py()), _with_endings(batch["line"][first:end], line_end)
 
 
 def _open_after(lines: pa.Array, left_open: str) -> np.ndarray:

@@ -40,6 +40,22 @@ def test_one_csv_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
             assert (table.select(F.spark_partition_id()).distinct().count() > 3) == (split_bytes == 2000)
 
 
+@pytest.mark.parametrize(
+    ("line_end", "before", "between"),
+    [("\n", "\n", ""), ("\r\n", "", ""), ("\n", "", "   \n"), ("\r", "", "\r")],
+    ids=["blank_first_line", "crlf", "line_of_spaces", "cr"],
+)
+def test_a_csv_file_reads_alike_at_every_split_size(spark, tmp_path, line_end, before, between):
+    rows = [(number, ["x\r\ny", "x\ry", "x\n \ny", "z\r"][number % 4] if number % 5 == 0 else "p") for number in range(99)]
+    lines = [f'{between}{number},"{note}"' for number, note in rows]
+    (tmp_path / "file.csv").write_bytes((before + line_end.join(["no,note", *lines])).encode())
+    for split_bytes in (1 << 20, 101):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = read_csv(spark, str(tmp_path / "file.csv"), infer_types=True)
+            assert table.dtypes == [("no", "int"), ("note", "string")]
+            assert rows_of(table) == rows
+
+
 def test_a_micro_batch_does_not_shuffle_the_standing_keys(spark, at_scale):
     known = standing_keys(spark.range(1000).select(F.hex("id").alias("key")))
     unknown = unknown_keys(spark.range(998, 1001).select(F.hex("id").alias("key")), known)
