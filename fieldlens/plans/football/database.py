@@ -151,10 +151,11 @@ def restore_dump(spark: SparkSession, dump_path: str, out_dir: str | None = None
 
     ``out_dir`` can then serve other jobs as their data folder. Keys and references are not checked.
     """
-    tables = read_dump(spark, dump_path)
-    if not tables or not all(name.isidentifier() for name in tables):
-        raise ValueError(f"expected tables with plain names in {dump_path}, found {list(tables)}")
-    written = Store.open(spark, out_dir).write_all({f"{name}.parquet": table for name, table in tables.items()})
+    with Store.scratch(spark) as scratch:
+        tables = read_dump(spark, dump_path, scratch)
+        if not tables or not all(name.isidentifier() for name in tables):
+            raise ValueError(f"expected tables with plain names in {dump_path}, found {list(tables)}")
+        written = Store.open(spark, out_dir).write_all({f"{name}.parquet": table for name, table in tables.items()})
 
     def listed(name: str, table: DataFrame) -> DataFrame:
         cells = F.array(*(table[place].cast("string") for place in range(len(table.columns))))

@@ -1,12 +1,12 @@
-"""Tables from a plain-text SQL dump with ``COPY ... FROM stdin`` blocks, read without a database server.
+"""Tables from a plain-text SQL dump with ``COPY`` blocks or ``INSERT`` lines, read without a database server.
 
-The dump is scanned in splits like any text. Only its statements reach the submitting process; rows never do.
+The dump is scanned in splits like any text. Only its table declarations reach the submitting process; rows never do.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldlens.runtime import collect_bounded
 from fieldlens.sources.store import Store
 
-MAX_STATEMENT_LINES = 1_000_000
+MAX_SCHEMA_LINES = 100_000
 
 # Spark's type for each declared one. Whatever is not listed, text types included, is kept as text.
 _TYPES = {
@@ -38,14 +38,17 @@ _NULL, _END_OF_ROWS = "\\N", "\\."
 _NAME = r'(?:"(?:[^"]|"")+"|\w+)'
 _COPY = rf"^COPY (?:{_NAME}\.)?({_NAME}) \((.*)\) FROM stdin;$"
 _CREATE = rf"(?msi)^CREATE (?:UNLOGGED )?TABLE (?:IF NOT EXISTS )?(?:{_NAME}\.)?({_NAME})\s*\((.*?)\);$"
+_INSERT = rf"(?i)^(INSERT INTO (?:{_NAME}\.)?({_NAME})(?: \(((?:{_NAME}(?:, )?)+)\))? VALUES )"
+_LITERAL = r"'(?:[^']++|'')*+'|[-+.\w]++"
 _POSITION = ("file", "split", "number")
 
 
-def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+def read_dump(spark: SparkSession, path: str, scratch: Store) -> dict[str, DataFrame]:
     """Every table that the dump declares, typed and with lower-case column names.
 
     ``path`` is one UTF-8 file, or a folder of files that were cut at line ends and follow each other in name order.
-    A table without a block of rows is empty. A cut-off block or a row that does not fit its table fails the job.
+    A table without rows is empty. A cut-off block, a row that does not fit its table, or an ``INSERT`` that is not one
+    row of plain values on one line fails the job. The tables read a numbered copy of the lines, kept in ``scratch``.
     """
     text = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
@@ -53,29 +56,65 @@ def read_dump(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         F.monotonically_increasing_id().alias("number"),
         F.rtrim("value", F.lit("\r")).alias("line"),
     )
-    lines = Store.open(spark, None).write("lines", text)
+    lines = scratch.write("lines", text)
     blocks = _blocks(lines)
-    is_statement = ~F.array_contains(F.array(F.lit(False), *(_between(*block) for block in blocks)), True)
-    statements = collect_bounded(lines.where(is_statement), MAX_STATEMENT_LINES, "lines outside the blocks of rows")
-    script = "\n".join(row.line for row in sorted(statements) if not row.line.lstrip().startswith("--"))
-    declared = {_plain(name): dict(_columns(body)) for name, body in re.findall(_CREATE, script)}
-
-    tables = {name: _typed(lines.limit(0), list(types), types) for name, types in declared.items()}
-    for opening, end in blocks:
-        quoted, listed = re.match(_COPY, opening.line).groups()
+    statements = lines.where(~_any(_between(*block) for block in blocks))
+    declared = {_plain(name): dict(_columns(body)) for name, body in re.findall(_CREATE, _declarations(statements))}
+
+    fields = F.transform(F.split("line", "\t"), _unescaped)
+    copied = [(*re.match(_COPY, first.line).groups(), lines.where(_between(first, end)), fields) for first, end in blocks]
+    tables = {name: _typed(lines.limit(0), fields, list(types), types) for name, types in declared.items()}
+    for quoted, listed, rows, values in [*copied, *_inserted(statements)]:
         if (name := _plain(quoted)) not in declared:
             raise ValueError(f"the dump has rows for {name} but does not declare it")
-        order = [_plain(column) for column in re.findall(_NAME, listed)]
-        tables[name] = tables[name].union(_typed(lines.where(_between(opening, end)), order, declared[name]))
+        order = [_plain(column) for column in re.findall(_NAME, listed)] if listed else list(declared[name])
+        tables[name] = tables[name].union(_typed(rows, values, order, declared[name]))
     return tables
 
 
+def _declarations(statements: DataFrame) -> str:
+    """The text of the ``CREATE TABLE`` statements, each up to its first line that ends in a semicolon."""
+    line, position = F.col("line"), F.struct(*_POSITION)
+    is_opening = line.rlike("(?i)^CREATE (UNLOGGED )?TABLE ")
+    openings = collect_bounded(statements.where(is_opening), MAX_SCHEMA_LINES, "tables")
+    firsts = [F.struct(*(F.lit(opening[name]).alias(name) for name in _POSITION)) for opening in openings]
+    closings = F.array(*(F.min(F.when(position >= first, position)) for first in firsts))
+    lasts = statements.where(line.endswith(";")).groupBy().agg(closings).first()[0]
+    if None in lasts:
+        raise ValueError("the dump ends inside the declaration of a table")
+    spans = zip(openings, (last.asDict() | {"number": last.number + 1} for last in lasts), strict=True)
+    wanted = statements.where((is_opening | _any(_between(*span) for span in spans)) & ~line.rlike(r"^\s*--"))
+    return "\n".join(row.line for row in sorted(collect_bounded(wanted, MAX_SCHEMA_LINES, "lines that declare tables")))
+
+
+def _inserted(statements: DataFrame) -> Iterator[tuple[str, str | None, DataFrame, Column]]:
+    """Per table and column list that ``INSERT`` lines name: those two, the lines, and a line's values."""
+    inserts = statements.where(F.col("line").rlike(r"(?i)^\s*INSERT\s"))
+    is_plain = F.col("line").rlike(rf"{_INSERT}\((?:(?:{_LITERAL})(?:, ?|(?=\))))++\);$")
+    heads = inserts.select(F.when(is_plain, F.regexp_extract("line", _INSERT, 1))).distinct()
+
+    def value(literal: Column) -> Column:
+        text = F.replace(F.substr(literal, F.lit(2), F.length(literal) - 2), F.lit("''"), F.lit("'"))
+        return F.when(literal.startswith("'"), text).when(F.upper(literal) != "NULL", literal)
+
+    for (head,) in collect_bounded(heads, MAX_SCHEMA_LINES, "kinds of INSERT"):
+        if head is None:
+            raise ValueError(f"expected one row of plain values on one line: {inserts.where(~is_plain).first().line}")
+        literals = F.regexp_extract_all(F.substr("line", F.lit(len(head) + 1)), F.lit(_LITERAL), 0)
+        rows = inserts.where(F.col("line").startswith(head))
+        yield *re.match(_INSERT, head).groups()[1:], rows, F.transform(literals, value)
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return F.array_contains(F.array(F.lit(False), *conditions), True)
+
+
 def _blocks(lines: DataFrame) -> list[tuple[Row, Row]]:
     """The opening and the closing line of each block. Inside a block, a line that looks like an opening is a row."""
     line = F.col("line")
     marks = lines.where((line == _END_OF_ROWS) | (line.startswith("COPY ") & line.rlike(_COPY)))
     blocks, opening = [], None
-    for mark in sorted(collect_bounded(marks, MAX_STATEMENT_LINES, "lines that open or close a block of rows")):
+    for mark in sorted(collect_bounded(marks, MAX_SCHEMA_LINES, "lines that open or close a block of rows")):
         if mark.line != _END_OF_ROWS:
             opening = opening or mark
         elif opening:
@@ -86,7 +125,7 @@ def _blocks(lines: DataFrame) -> list[tuple[Row, Row]]:
     return blocks
 
 
-def _between(first: Row, last: Row) -> Column:
+def _between(first: Row, last: Row | Mapping) -> Column:
     """Whether a line lies strictly between two others, in comparisons that let Parquet skip the other splits."""
     after, before = F.lit(False), F.lit(False)
     for name in reversed(_POSITION):
@@ -116,12 +155,11 @@ def _columns(body: str) -> Iterator[tuple[str, str]]:
             yield _plain(name), f"decimal{decimal[1]}" if decimal else next(known, "string")
 
 
-def _typed(rows: DataFrame, order: Sequence[str], types: dict[str, str]) -> DataFrame:
-    """Lines whose fields are the columns ``order`` as a table with the columns and ``types`` declared."""
-    fields = F.split("line", "\t")
+def _typed(rows: DataFrame, fields: Column, order: Sequence[str], types: dict[str, str]) -> DataFrame:
+    """Lines whose ``fields`` are the columns ``order`` as a table with the columns and ``types`` declared."""
     misfit = F.raise_error(F.concat(F.lit(f"expected {len(order)} fields in the row: "), "line"))
     split = rows.select(F.when(F.size(fields) == len(order), fields).otherwise(misfit).alias("fields"))
-    values = {name: _unescaped(F.col("fields")[place]) for place, name in enumerate(order)}
+    values = {name: F.col("fields")[place] for place, name in enumerate(order)}
     return split.select(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()))
 
 

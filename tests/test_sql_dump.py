@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from fieldlens.plans.football.database import restore_dump
+from fieldlens.sources import sql_dump
 from fieldlens.sources.sql_dump import read_dump
 from tests.support import rows_of, session_settings
 
@@ -55,10 +56,32 @@ def test_a_dump_in_many_splits_and_files(spark, tmp_path, store, lines_per_file)
     assert store.read("unused.parquet").dtypes == [("n", "int")]
 
 
-def test_a_damaged_dump_is_refused(spark, tmp_path):
+def test_a_damaged_dump_is_refused(spark, tmp_path, store):
     (tmp_path / "cut.sql").write_text(DUMP[: DUMP.index("\\.")])
     with pytest.raises(ValueError, match="ends inside the rows"):
-        read_dump(spark, str(tmp_path / "cut.sql"))
+        read_dump(spark, str(tmp_path / "cut.sql"), store)
     (tmp_path / "short.sql").write_text(DUMP.replace("\t2\t", "\t"))
     with pytest.raises(Exception, match="expected 4 fields"):
-        read_dump(spark, str(tmp_path / "short.sql"))["fees"].collect()
+        read_dump(spark, str(tmp_path / "short.sql"), store)["fees"].collect()
+
+
+def test_inserted_rows_are_restored_and_only_declarations_are_collected(spark, tmp_path, store, monkeypatch):
+    inserts = [
+        "INSERT INTO public.fees VALUES (-4, 'it''s, (NULL);', 1.5, '2020-01-02 03:04:05');",
+        """INSERT INTO fees ("NOTE", "ID") VALUES (NULL, 5);""",
+        """INSERT INTO fees ("NOTE", "ID") VALUES ('', 6);""",
+    ]
+    (tmp_path / "dump.sql").write_text("\n".join([DUMP, *inserts, *["SELECT 1;"] * 100]))
+    monkeypatch.setattr(sql_dump, "MAX_SCHEMA_LINES", 10)
+    assert rows_of(read_dump(spark, str(tmp_path / "dump.sql"), store)["fees"].where("id NOT IN (1, 2, 3)")) == [
+        (-4, "it's, (NULL);", Decimal("1.50"), datetime(2020, 1, 2, 3, 4, 5)),
+        (5, None, None, None),
+        (6, "", None, None),
+    ]
+
+
+@pytest.mark.parametrize("values", ["('a'), ('b')", "('two\nlines')", "(lower('A'))"])
+def test_an_insert_that_cannot_be_read_is_refused(spark, tmp_path, store, values):
+    (tmp_path / "dump.sql").write_text(f"{DUMP}INSERT INTO public.remarks VALUES {values};")
+    with pytest.raises(ValueError, match="one row of plain values"):
+        read_dump(spark, str(tmp_path / "dump.sql"), store)
