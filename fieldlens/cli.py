@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fieldlens.plans.datasets import any_table, importing, profiles
+from fieldlens.plans.datasets import any_table, importing, profiles, recovery
 from fieldlens.plans.football import (
     attendance,
     dashboard,
@@ -23,10 +23,10 @@ from fieldlens.plans.football import (
 )
 from fieldlens.plans.football import statistics as match_statistics
 from fieldlens.plans.lab import diagnosis, markers
-from fieldlens.plans.lyrics import similarity, terms
+from fieldlens.plans.lyrics import similarity, terms, unlisted
 from fieldlens.plans.salaries import loading, regression
 from fieldlens.plans.salaries import statistics as salary_statistics
-from fieldlens.plans.wines import clusters, grades, maps, placing
+from fieldlens.plans.wines import clusters, grades, maps, placing, tree
 from fieldlens.session import build_session
 from fieldlens.sources.csv_files import DIALECT
 from fieldlens.streaming import football as football_streams
@@ -35,11 +35,14 @@ Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
     importing.import_table,
+    recovery.recover_csv_folder,
     any_table.profile_numbers,
     any_table.compare_groups,
     any_table.correlate_with,
     any_table.compare_regressors_for,
     any_table.predict_for,
+    any_table.select_regressor_for,
+    any_table.predict_by_selection,
     any_table.compare_classifiers_for,
     database.load_football_database,
     database.restore_dump,
@@ -86,6 +89,8 @@ JOBS: tuple[Job, ...] = (
     outcomes.compare_home_win_classifiers,
     outcomes.compare_goal_regressors,
     attendance.train_attendance_forest,
+    attendance.grow_exact_attendance_forest,
+    attendance.attendance_feature_importances,
     attendance.predict_attendance,
     attendance.select_attendance_model,
     attendance.predict_with_selected_model,
@@ -106,6 +111,7 @@ JOBS: tuple[Job, ...] = (
     regression.salary_residual_histogram,
     regression.prepare_salary_features,
     regression.compare_salary_regressors,
+    regression.select_salary_model,
     regression.estimate_missing_salaries,
     markers.lab_normality,
     markers.lab_group_tests,
@@ -134,11 +140,16 @@ JOBS: tuple[Job, ...] = (
     placing.extend_wine_layout,
     clusters.choose_cluster_count,
     clusters.wine_ward_hierarchy,
+    tree.wine_merge_tree,
+    tree.cut_wine_merge_tree,
     clusters.cluster_wines,
     clusters.compare_wine_clusterings,
     clusters.wine_cluster_profiles,
     terms.split_songs,
     terms.clean_lyrics,
+    unlisted.guess_unlisted_lemmas,
+    unlisted.lemma_guess_accuracy,
+    unlisted.clean_lyrics_with_guesses,
     terms.lyrics_corpus_stats,
     terms.lyrics_tfidf,
     terms.lyrics_top_terms,
@@ -147,6 +158,7 @@ JOBS: tuple[Job, ...] = (
     similarity.lyrics_similar_words,
     similarity.lyrics_thesaurus,
     similarity.lyrics_word_map,
+    similarity.lyrics_vocabulary_map,
     similarity.analyse_lyrics,
     football_streams.stream_goal_load,
     football_streams.stream_season_stats,
