@@ -5,30 +5,31 @@ No bucket is turned into its pairs, and none is cut short:
 1. Documents with equal sets are linked to the first of them, and only that one goes on.
 2. Each document is checked against the smallest id in any of its buckets. That settles most groups in linear time.
 3. Buckets that still hold several groups are finished exactly: whoever is outside a bucket's largest group is checked
-   against all its members.
+   against all its members. In crowded buckets, as pages of one template fill them, a lossless filter first rules out
+   the documents that have too many shingles which no other group has.
 
 Both checks run in tiles of bounded size, which emit only the links that join different groups.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlens.llm.batches import binary_array, flat_bytes, list_array, map_texts
+from fieldlens.llm.batches import binary_array, flat_bytes, list_array, map_column, map_texts
 from fieldlens.llm.columns import exact_share, named
 from fieldlens.llm.components import connected_components
 from fieldlens.llm.minhash import BAND_ROWS, MinHasher, fingerprints
-from fieldlens.llm.scratch import Stash, scratch, stored
+from fieldlens.llm.scratch import Stash, counted_ids, scratch, stored
 from fieldlens.llm.shingles import Ragged
 from fieldlens.runtime import task_count
 
 # A tile compares two blocks of documents, each with about this many shingles and minima.
 BLOCK_VALUES = 400_000
-# Up to this many ids, about 100 MB as a hash table, are broadcast to spare the texts a shuffle.
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def find_groups(
@@ -42,6 +43,7 @@ def find_groups(
 
     A null or wordless text has an empty set and is linked with nothing. So is a row without an id, which is kept with
     a null component. Rows that share an id are one document with the links of them all. Other columns are ignored.
+    Whole texts of any length are compared, and an empty table gives no rows.
     """
     with scratch(docs.sparkSession) as stash:
         sketches, components = _components(docs, MinHasher(shingle_words, exact_share(threshold)), block_values, stash)
@@ -50,12 +52,18 @@ def find_groups(
         return stored(rows.select("doc_id", "n_shingles", component, F.col("component").isNull().alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """The rows, unchanged, that :func:`find_groups` keeps: the first document of each group."""
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, versions: DataFrame | None = None
+) -> DataFrame:
+    """The rows, unchanged, that :func:`find_groups` keeps: the first document of each group.
+
+    ``versions`` may hold further ``(doc_id, text)`` of these documents, which link them too.
+    """
+    texts = docs if versions is None else docs.select("doc_id", "text").union(versions.select("doc_id", "text"))
     with scratch(docs.sparkSession) as stash:
-        _, components = _components(docs, MinHasher(shingle_words, exact_share(threshold)), BLOCK_VALUES, stash)
+        _, components = _components(texts, MinHasher(shingle_words, exact_share(threshold)), BLOCK_VALUES, stash)
         later = stored(components.select(F.col("node").alias("doc_id")))
-    return docs.join(_ids_of(later), "doc_id", "left_anti").select(*map(named, docs.columns))
+    return docs.join(counted_ids(later), "doc_id", "left_anti").select(*map(named, docs.columns))
 
 
 def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: Stash) -> tuple[DataFrame, DataFrame]:
@@ -72,21 +80,17 @@ def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: St
     sizes = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     members = stash(postings.join(stash(sizes.where("n > 1").drop("n")), "bucket"))
     candidates = stash(members.groupBy("doc_id").agg(F.min("leader").alias("group"), F.max("weight").alias("weight")))
-    full_sets = stash(_full_sets(docs.join(_ids_of(candidates), "doc_id", "left_semi"), hasher))
+    full_sets = stash(_full_sets(docs.join(counted_ids(candidates), "doc_id", "left_semi"), hasher))
 
     def check(groups: DataFrame) -> DataFrame:
-        return _check_in_tiles(stash(groups), full_sets, hasher, block_values, stash)
+        return _check_in_tiles(groups, full_sets, hasher, block_values, stash)
 
-    stars = connected_components(check(_around_leaders(candidates)), stash)
-    remaining = check(_unsettled_buckets(members, stars, stash))
+    stars = connected_components(check(stash(_around_leaders(candidates))), stash)
+    unsettled = stash(_unsettled_buckets(members, stars, stash))
+    remaining = check(_thinned(unsettled, full_sets, hasher.threshold, block_values, stash))
     return sketches, connected_components(copies.union(stars).union(remaining), stash)
 
 
-def _ids_of(table: DataFrame) -> DataFrame:
-    ids = table.select("doc_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def _sketch(docs: DataFrame, hasher: MinHasher) -> DataFrame:
     def compute(texts: pa.Array) -> list[pa.Array]:
         sets, rows = hasher.sets(texts), np.arange(len(texts) + 1)
@@ -128,6 +132,38 @@ def _unsettled_buckets(members: DataFrame, components: DataFrame, stash: Stash)
     return groups.withColumns({"is_probe": F.col("label") != F.col("group"), "is_target": F.lit(True)})
 
 
+def _thinned(groups: DataFrame, full_sets: DataFrame, share: Fraction, block_values: int, stash: Stash) -> DataFrame:
+    """The groups without those members of the crowded ones that cannot be linked to another label.
+
+    Only a document's shingles that another label has too can be shared. They must make up ``share`` of both sets of a
+    link, and ``2 * share / (1 + share)`` of the smaller. So the documents that reach the latter can serve as the probes.
+    """
+    loads = groups.where("is_probe").groupBy("group").agg(F.sum("weight").alias("load"))
+    crowded = stash(loads.where(F.col("load") > block_values))
+    if crowded.isEmpty():
+        return groups
+
+    def unpack(packed: pa.Array) -> list[pa.Array]:
+        data, offsets = flat_bytes(packed)
+        return [list_array(data.view(np.int64), offsets // 8)]
+
+    def reaches(part: Fraction) -> Column:
+        return F.bool_or(F.col("count") * part.denominator >= F.col("size").cast("bigint") * part.numerator)
+
+    members = groups.join(crowded, "group", "left_semi")
+    sets = full_sets.join(members.select("doc_id", "label").distinct(), "doc_id")
+    listed = map_column(sets, F.col("shingles"), unpack, "listed array<bigint>", ["doc_id", "label"])
+    shingles = listed.withColumn("size", F.size("listed")).withColumn("shingle", F.explode("listed")).drop("listed")
+    common = stash(shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("common")).where("common"))
+    counts = shingles.join(common, "shingle", "left_semi").groupBy("doc_id", "size").count()
+    chances = counts.groupBy("doc_id").agg(reaches(share).alias("may"), reaches(2 * share / (1 + share)).alias("leads"))
+    left = stash(members.join(chances.where("may"), "doc_id"))
+
+    has_fewer_leaders = left.groupBy("group").agg((F.count_if("leads") < F.count_if("is_probe")).alias("swap"))
+    recast = left.join(has_fewer_leaders, "group").withColumn("is_probe", F.expr("if(swap, leads, is_probe)"))
+    return stash(groups.join(crowded, "group", "left_anti").unionByName(recast.select(groups.columns)))
+
+
 def _check_in_tiles(
     groups: DataFrame, full_sets: DataFrame, hasher: MinHasher, block_values: int, stash: Stash
 ) -> DataFrame:
@@ -156,7 +192,7 @@ def _check_in_tiles(
         links = hasher.links(sets, signatures, labels, np.flatnonzero(probes), np.flatnonzero(~probes))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    shapes = stash(groups.groupBy("group").agg(n_blocks("probe"), n_blocks("target")))
+    shapes = stash(groups.groupBy("group").agg(n_blocks("probe"), n_blocks("target")).dropna())
     places = F.inline(F.concat(seats("probe", "target"), seats("target", "probe")))
     seated = groups.join(shapes, "group").join(full_sets, "doc_id")
     tiles = seated.select("group", places, "label", "shingles", "signature")

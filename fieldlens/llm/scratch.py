@@ -7,28 +7,32 @@ which adaptive execution splits the partitions of hot keys.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldlens.sources.store import Store
 
+# Up to this many ids, about 100 MB as a hash table, are broadcast to spare the texts a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Stash = Callable[[DataFrame], DataFrame]
 
+_setting_lock = threading.Lock()
+
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Stash]:
     """Yield a function that stores a table and returns its scan. These tables are removed when the block ends."""
-    store, numbers = Store.open(spark, None), count()
-    try:
+    numbers = count()
+    with Store.scratch(spark) as store:
         yield lambda df: _write(store, f"step-{next(numbers)}", df)
-    finally:
-        files, folder = store.locate(".")
-        files.delete(folder, True)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -36,12 +40,22 @@ def stored(df: DataFrame) -> DataFrame:
     return _write(Store.open(df.sparkSession, None), "result", df)
 
 
+def counted_ids(table: DataFrame) -> DataFrame:
+    """The ``doc_id`` of a stored table, to be broadcast if they are counted to be few."""
+    ids = table.select("doc_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def _write(store: Store, name: str, df: DataFrame) -> DataFrame:
     """Write a table and release its shuffle files at once, so that disk use peaks with one step and not their sum."""
     settings = store.spark.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
+    # Of writes that overlap, only the one that switched the setting on puts it back.
+    with _setting_lock:
+        was_off = settings.get(_RELEASE_SHUFFLES) == "false"
+        settings.set(_RELEASE_SHUFFLES, True)
     try:
         return store.write(name, df)
     finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
+        if was_off:
+            with _setting_lock:
+                settings.set(_RELEASE_SHUFFLES, False)

@@ -5,8 +5,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from fieldlens.llm import jobs, jobs_sql
+from fieldlens.llm import jobs, jobs_sql, near_dedup
 from fieldlens.llm.components import connected_components
 from fieldlens.llm.minhash import MinHasher
 from fieldlens.llm.near_dedup import BLOCK_VALUES, drop_near_duplicates, find_groups
@@ -50,11 +51,28 @@ def test_a_large_group_around_the_threshold_chains_and_odd_texts(spark, at_scale
     assert found == brute_force.near_duplicate_groups(texts, threshold, width)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    template, compared, check = prose(160, 1), [], near_dedup._check_in_tiles
+    texts = [f"{template} {prose(25, seed)}" for seed in range(10, 310)]
+    texts += [edited(texts[200], 1, 1), edited(texts[201], 2, 2), *[texts[202]] * 5]
+
+    def counting(groups, *others):
+        pairs = groups.groupBy("group").agg((F.count_if("is_probe") * F.count_if("is_target")).alias("n"))
+        compared.append(sum(row.n for row in pairs.collect()))
+        return check(groups, *others)
+
+    monkeypatch.setattr(near_dedup, "_check_in_tiles", counting)
+    assert rows_of(find_groups(documents(spark, texts), 0.85, 3, 3000)) == brute_force.near_duplicate_groups(texts, 0.85, 3)
+    assert sum(compared) < 30 * len(texts)
+
+
 def test_dropping_keeps_all_columns_and_defines_missing_and_shared_ids(spark):
     first, second = prose(100, 7), prose(100, 8)
     kept = [(1, first), (1, first), (1, second), (None, first), (4, None), (5, None)]
     docs = with_clashing_columns(rows_frame(spark, [*kept, (2, first), (3, edited(second, 1, 1))]))
     assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(rows_frame(spark, kept)))
+    groups = [(None, None, True), *[(1, 1, True)] * 3, (2, 1, False), (3, 1, False), (4, 4, True), (5, 5, True)]
+    assert rows_of(find_groups(docs), "doc_id", "component_id", "kept") == groups
 
 
 def test_an_empty_table(spark):
