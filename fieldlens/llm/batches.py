@@ -123,6 +123,10 @@ class PerWorker:
             slot["built"] = self._build(*slot["inputs"])
         return slot["built"]
 
+    def release(self) -> None:
+        """Free the inputs everywhere, once nothing that uses them can run again."""
+        self._shared.destroy()
+
 
 class Memo(dict):
     """The results of ``compute`` by argument. It starts afresh when it holds ``capacity`` of them."""

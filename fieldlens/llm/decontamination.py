@@ -6,7 +6,8 @@ MinHash measures resemblance, and a short item hardly resembles a long document.
 items. Containment then implies a known chance that an item shares a hash minimum with some window, and a partition
 takes as many hashes as make a miss negligible. Every candidate is verified against the document's full shingle set.
 
-Words are compared without regard to case and punctuation.
+Words are compared without regard to case and punctuation. In scripts that are written without spaces, every character
+is a word.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from fieldlens.llm.batches import PerWorker, list_array, map_texts, ranges, run_
 from fieldlens.llm.columns import exact_share, free_name, named, text_of
 from fieldlens.llm.scratch import stored
 from fieldlens.llm.shingles import Ragged, hash_plain_words, hash_shingles
+from fieldlens.operators.joins import lookup, union_all
 from fieldlens.runtime import SEED
 
 MISS_CHANCE = 1e-9
@@ -33,6 +36,7 @@ SMALLEST_WINDOW = 16
 BLOCK_BYTES = 16 << 20
 
 _MATCHES = "array<struct<item_id:bigint,containment:double>>"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 def find_items(
@@ -46,24 +50,33 @@ def find_items(
 ) -> DataFrame:
     """The columns ``keep`` and, as ``output``, the sorted ``(item_id, containment)`` of the items in each ``text``.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. Its index is broadcast, so documents are not shuffled.
-    Texts and items that are null or shorter than one shingle match nothing. Repeated items are listed once, and an
-    item without an id is listed with a null one. Each row is judged by its own text, whatever its other columns hold.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. Its index is broadcast, one block at a time, and each block
+    scans the documents. An item of fewer words than a shingle is found where all its words stand in a row, so take out
+    items so short that any text may have them. Null and wordless texts and items match nothing. Repeated items are
+    listed once, and an item without an id is listed with a null one. Each row is judged by its own whole text, however
+    long, and whatever its other columns hold. Empty ``docs`` give no rows, and an empty benchmark no matches.
     """
     share, kept = exact_share(threshold), [name for name in keep if name.lower() != output.lower()]
-    carried = list(dict.fromkeys([*kept, "text"]))
-    so_far, found = free_name(docs, "so_far"), free_name(docs, "found")
-    rows = docs.select(*map(named, carried), F.array().cast(_MATCHES).alias(so_far))
-    blocks = _blocks(benchmark, block_bytes)
-    for block in blocks:
-        index = PerWorker(docs.sparkSession, _ItemIndex, block.toArrow(), share, shingle_words)
-        is_last = block is blocks[-1]
-        columns = [*(kept if is_last else carried), so_far]
-        rows = map_texts(rows, lambda texts, index=index: [index.get().search(texts)], f"{found} {_MATCHES}", columns)
-        rows = rows.withColumn(so_far, F.array_union(so_far, found)).drop(found)
-        # Storing the rows between passes keeps the workers from holding all indexes at once.
-        rows = rows if is_last else stored(rows)
-    return rows.select(*map(named, kept), F.sort_array(so_far).alias(output))
+    digest, earlier, found = (free_name(docs, name) for name in ("digest", "earlier", "found"))
+
+    def index_of(block: DataFrame) -> PerWorker:
+        return PerWorker(docs.sparkSession, _ItemIndex, block.toArrow(), share, shingle_words)
+
+    def search(rows: DataFrame, index: PerWorker, columns: Sequence[str]) -> DataFrame:
+        return map_texts(rows, lambda texts: [index.get().search(texts)], f"{found} {_MATCHES}", columns)
+
+    # Of all blocks but the last, only the matches are stored, by the digest of their text.
+    *others, last = _blocks(benchmark, block_bytes)
+    rows, hits = docs.withColumn(digest, F.unhex(F.sha2(text_of(), 256))), []
+    for index in map(index_of, others):
+        hits.append(stored(search(rows, index, [digest]).select(digest, F.explode(found).alias(earlier)).distinct()))
+        index.release()
+    if hits:
+        rows = lookup(rows, union_all(hits).groupBy(digest).agg(F.collect_set(earlier).alias(earlier)), digest)
+    else:
+        rows = rows.withColumn(earlier, F.array().cast(_MATCHES))
+    matches = F.sort_array(F.array_union(found, F.coalesce(earlier, found)))
+    return search(rows, index_of(last), [*kept, earlier]).select(*map(named, kept), matches.alias(output))
 
 
 def drop_contaminated(
@@ -84,8 +97,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block) for block in range(count)]
 
 
-def _shingles(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
-    return hash_shingles(hash_plain_words(texts), width, keep_short=False)
+def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:
+    return hash_plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
 
 
 class _Partition:
@@ -97,7 +110,8 @@ class _Partition:
         # unless one of the window's other shingles beats all those of the item.
         smallest = int(sets.sizes.min())
         chance = float(share) * smallest / (smallest + window)
-        n_hashes = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance))
+        # A single shingle always is the lowest of a window of one.
+        n_hashes = math.ceil(math.log(MISS_CHANCE) / math.log1p(-chance)) if window > 1 else 1
         self._hashes = np.random.default_rng(SEED).integers(1 << 32, size=(n_hashes, 2), dtype=np.uint32) | 1
 
         values = sets.values.astype(np.uint32)
@@ -127,20 +141,20 @@ class _Partition:
         return np.repeat(positions, n_items), self._members[ranges(first, n_items)]
 
 
-class _ItemIndex:
-    """Searches texts for a block of benchmark items."""
+class _WidthIndex:
+    """Searches texts for the items whose shingles have ``width`` words."""
 
-    def __init__(self, items: pa.Table, share: Fraction, width: int) -> None:
-        self._ids, self._share, self._width = items["item_id"].combine_chunks(), share, width
-        self._sets = _shingles(items["text"], width).distinct()
-        usable = np.flatnonzero(self._sets.sizes)
-        windows = 1 << np.ceil(np.log2(np.maximum(self._sets.sizes[usable], SMALLEST_WINDOW))).astype(np.int64)
-        groups = {window: usable[windows == window] for window in np.unique(windows).tolist()}
+    def __init__(self, items: Ragged, members: np.ndarray, width: int, share: Fraction) -> None:
+        self._members, self._width, self._share = members, width, share
+        self._sets = hash_shingles(items.take(members), width, keep_short=False).distinct()
+        sizes = self._sets.sizes
+        windows = np.where(sizes > 1, 1 << np.ceil(np.log2(np.maximum(sizes, SMALLEST_WINDOW))).astype(np.int64), 1)
+        groups = {window: np.flatnonzero(windows == window) for window in np.unique(windows).tolist()}
         self._partitions = [_Partition(rows, self._sets.take(rows), window, share) for window, rows in groups.items()]
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the list of the items that it contains."""
-        shingles, n_items = _shingles(texts, self._width), max(len(self._ids), 1)
+    def search(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of a text, that of an item which it contains, and the containment, for every match."""
+        shingles, n_items = hash_shingles(words, self._width, keep_short=False), len(self._members)
         pairs = [np.empty(0, np.int64)]
         for partition in self._partitions if len(shingles.values) else ():
             positions, items = partition.candidates(shingles.values)
@@ -153,6 +167,23 @@ class _ItemIndex:
             is_shared = own.take(np.searchsorted(own, theirs.values), mode="clip") == theirs.values
             shared[start:end], sizes[start:end] = np.add.reduceat(is_shared, theirs.offsets[:-1]), theirs.sizes
         found = shared * self._share.denominator >= sizes * self._share.numerator
-        columns = [self._ids.take(items[found]), shared[found] / sizes[found]]
-        matches = pa.StructArray.from_arrays(columns, ["item_id", "containment"])
-        return list_array(matches, np.searchsorted(rows[found], np.arange(len(texts) + 1)))
+        return rows[found], self._members[items[found]], shared[found] / sizes[found]
+
+
+class _ItemIndex:
+    """Searches texts for a block of benchmark items, each by shingles of ``width`` words or of all that it has."""
+
+    def __init__(self, items: pa.Table, share: Fraction, width: int) -> None:
+        self._ids, words = items["item_id"].combine_chunks(), _words(items["text"])
+        widths = np.minimum(words.sizes, width)
+        present = np.unique(widths[widths > 0]).tolist()
+        self._indexes = [_WidthIndex(words, np.flatnonzero(widths == own), own, share) for own in present]
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """For each text, the list of the items that it contains."""
+        words, nothing = _words(texts), (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        found = zip(nothing, *(index.search(words) for index in self._indexes), strict=True)
+        rows, items, shares = map(np.concatenate, found)
+        order = np.argsort(rows)
+        matches = pa.StructArray.from_arrays([self._ids.take(items[order]), shares[order]], ["item_id", "containment"])
+        return list_array(matches, np.searchsorted(rows[order], np.arange(len(texts) + 1)))

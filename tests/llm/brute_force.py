@@ -5,7 +5,9 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
+from unicodedata import category
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -31,6 +33,23 @@ def base_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def is_good(text, insults):
+    n_words, n_chars, n_symbols, _, n_repeated = base_measures(text)
+    if n_words < 20 or 100 * n_repeated > 30 * n_words:
+        return False
+    lines, kinds = [line for line in text.split("\n") if words_of(line)], Counter(map(category, "".join(words_of(text))))
+    n_insults = sum(word in insults for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return not (
+        n_symbols > 0.1 * n_words
+        or not 3 <= n_chars / n_words <= 12
+        or kinds["Lu"] > 0.5 * n_chars
+        or sum(n for kind, n in kinds.items() if kind[0] not in "LM") > 0.4 * n_chars
+        or (len(set(lines)) < 0.7 * len(lines) and sum(map(len, set(lines))) < 0.8 * sum(map(len, lines)))
+        or len(set(words_of(text))) < math.sqrt(n_words)
+        or n_insults > max(1, 0.005 * n_words)
+    )
+
+
 def components(nodes, links):
     smallest = {node: node for node in nodes}
     while changed := [(a, b) for a, b in links if smallest[a] != smallest[b]]:
@@ -77,11 +96,16 @@ def without_repeats(rows, width):
 
 
 def contained_items(text, items, threshold, width=5):
-    def shingles(text):
-        return set(windows(re.findall(r"[^\W_]+", (text or "").lower()), width))
+    def split(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    def share_of(item):
+        size = min(width, len(item))
+        theirs = set(windows(item, size))
+        return Fraction(len(own(size) & theirs), len(theirs))
 
-    own, sets = shingles(text), [(item_id, shingles(item)) for item_id, item in items]
-    shares = ((item_id, Fraction(len(own & theirs), len(theirs))) for item_id, theirs in sets if theirs)
+    own = cache(lambda size: set(windows(split(text), size)))
+    shares = ((item_id, share_of(split(item))) for item_id, item in items if split(item))
     return sorted({(item_id, float(share)) for item_id, share in shares if share >= Fraction(str(threshold))})
 
 

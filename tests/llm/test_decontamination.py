@@ -1,8 +1,11 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from fieldlens.llm import jobs
 from fieldlens.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_items
-from fieldlens.runtime import small_frame
+from fieldlens.runtime import shared_folder, small_frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_frame, with_clashing_columns, words
 from tests.support import assert_same_rows, read_pandas
@@ -42,11 +45,26 @@ def test_odd_items_and_empty_tables(spark):
     text = ITEMS[3][1]
     items = [(1, None), (2, ""), (3, " ".join(text.split()[:4])), (4, text), (4, text), (5, text), (None, text)]
     docs = documents(spark, [text, None])
-    assert matches_of(find_items(docs, benchmark(spark, items))) == [[(None, 1.0), (4, 1.0), (5, 1.0)], []]
+    assert matches_of(find_items(docs, benchmark(spark, items))) == [[(None, 1.0), (3, 1.0), (4, 1.0), (5, 1.0)], []]
     assert matches_of(find_items(docs, benchmark(spark, []))) == [[], []]
     assert find_items(documents(spark, []), benchmark(spark, items)).count() == 0
 
 
+def test_short_items_and_items_in_unspaced_scripts(spark):
+    items = [(1, "Who wrote Moby Dick?"), (2, "中国的首都是哪座城市？"), (3, "首都"), (4, "zugzwang")]
+    texts = ["So: who wrote MOBY DICK, then", "who wrote Moby", "请问中国的首都是哪座城市呢", "a zugzwang 在首都"]
+    found = matches_of(find_items(documents(spark, texts), benchmark(spark, items)))
+    assert found == [[(1, 1.0)], [], [(2, 1.0), (3, 1.0)], [(3, 1.0), (4, 1.0)]]
+
+
+def test_a_benchmark_of_several_blocks_stores_no_text(spark):
+    folder = Path(shared_folder(spark))
+    before, docs = set(folder.rglob("*.parquet")), documents(spark, [item for _, item in ITEMS])
+    assert all(matches_of(find_items(docs, benchmark(spark, ITEMS), keep=docs.columns, block_bytes=4000)))
+    written = set(folder.rglob("*.parquet")) - before
+    assert written and all(pq.read_schema(file).names == ["digest", "earlier"] for file in written)
+
+
 def test_dropping_keeps_clean_rows_exactly_as_they_are(spark):
     leak = ITEMS[4][1]
     rows = [(1, leak), (1, "same id"), (None, leak), (None, "no id"), (2, None), (3, "twice"), (3, "twice")]
