@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import filterfalse
 from typing import NamedTuple
 
 import numpy as np
@@ -11,39 +12,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    ("latin", "female"): (
-        "Alice Amelia Anna Barbara Camille Carmen Charlotte Claire Claudia Elena Elizabeth Emily Emma Fatima Hannah "
-        "Helen Isabel Jane Jennifer Jessica Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria Marie Mary "
-        "Monika Nathalie Olivia Patricia Priya Sabine Sarah Sophie Susan"
-    ),
-    ("latin", "male"): (
-        "Ahmed Alexander Andreas Andrew Antonio Carlos Charles Daniel David Edward François George Hans Henry Jacques "
-        "James Javier John José Joseph Juan Klaus Louis Luis Manuel Martin Matthew Michael Miguel Nicolas Paul Peter "
-        "Philippe Pierre Richard Robert Stefan Thomas William Wolfgang"
-    ),
-    ("cyrillic", "female"): (
-        "Анастасия Анна Вера Галина Дарья Екатерина Елена Ирина Людмила Марина Мария Наталья Ольга Светлана Татьяна "
-        "Юлия"
-    ),
-    ("cyrillic", "male"): (
-        "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Игорь Максим Михаил Николай Олег Павел Пётр Сергей"
-    ),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Ευαγγελία Μαρία Σοφία",
-    ("greek", "male"): "Αθανάσιος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος",
-}
+from fieldlens.llm.names import GivenNames
 
 # Forms of address, after which a capitalised word is a surname.
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señor|Señora|господин|госпожа"
 
+# Small words between the parts of a name. They stay in the text.
+_PARTICLES = "al|bin|da|de|del|della|den|der|di|dos|du|la|le|los|ter|van|von|zu"
+# A name has at most this many parts, besides titles, initials and particles.
+_MAX_NAME_PARTS = 5
+
 # Endings that show a surname's gender or case. They stay in the text, and the stem before them names the family.
-_GENDERED_ENDING = regex.compile(
+GENDERED_ENDING = (
     r"(?<=..)(?:(?:[оеё]в|[иы]н)(?:а|у|е|ым|ой)?|[сц]к(?:ий|ая|ого|ой|ому|ую|им)"
-    r"|[oe]va?|[sc]k[ia]|ová|[οόηήαά]ς|ο[υύ])$",
-    regex.IGNORECASE,
+    r"|[oe]va?|[sc]k[ia]|ová|[οόηήαά]ς|ο[υύ])$"
 )
+WORD = r"\p{L}+(?:['’-]\p{Lu}\p{L}+)*"
 
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # For each kind: a cheap clue without which a line cannot hold it, and a pattern whose one matching group is the value.
@@ -57,7 +43,10 @@ _FORMATS = {
     "email": (r"@", r"(?<![\w.%+'-])[.%+'-]*+(\w[\w.%+'-]*+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"),
     "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b"),
     "ipv4": (r"\d\.\d+\.\d+\.\d", rf"(?a)(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
-    "ipv6": (r"(?::[0-9A-Fa-f]{1,4}){7}", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4})(?![\w:])"),
+    "ipv6": (
+        rf"(?::{_HEXTET}){{7}}|{_HEXTET}::{_HEXTET}",
+        rf"(?<![\w:])((?:{_HEXTET}:){{7}}{_HEXTET}|(?=[A-Fa-f:]*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?![\w:])",
+    ),
     "card": (
         r"\d{4}[ -]?\d{4}[ -]?\d\d",
         r"(?a)(?<![\w+])(?<!\d\.)(\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})(?!\w)",
@@ -87,31 +76,35 @@ def canonical(kind: str, spelling: str) -> str:
     return spelling if kind == "secret" else spelling.lower()
 
 
+def stem_of(surname: str) -> str:
+    """A surname as written, without the ending that shows its gender or case."""
+    return regex.sub(GENDERED_ENDING, "", surname, flags=regex.IGNORECASE)
+
+
 class Detector:
     """Finds the mentions in texts. The clues run over all lines at once, and only lines that have one are searched."""
 
-    def __init__(self) -> None:
-        names = "|".join(" ".join(GIVEN_NAMES.values()).split())
-        capitalised = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*"
+    def __init__(self, further_names: Iterable[tuple[str, str]] = ()) -> None:
+        self.given_names = GivenNames(further_names)
         self._formats = {kind: (re.compile(clue), re.compile(pattern)) for kind, (clue, pattern) in _FORMATS.items()}
         self._format_clue = "|".join(clue for clue, _ in _FORMATS.values())
-        self._name_clue = rf"(?:{names}|(?:{_TITLES})\.?) \p{{Lu}}"
-        self._person = regex.compile(
-            rf"\b(?:(?:{_TITLES})\.? (?:(?P<given>{names}) )*|(?:(?P<given>{names}) )+)"
-            rf"(?:\p{{Lu}}\. )*(?P<family>{capitalised})\b"
-        )
-        self._word = regex.compile(rf"\b(?:{capitalised}|\p{{Lu}}{{2,}})\b")
-
-    def search(self, texts: pa.Array) -> list[list[Mention]]:
-        """The mentions of each text, in order and without overlaps."""
+        title, between = rf"(?:{_TITLES}|{_TITLES.upper()})\.? ", rf"(?:\p{{Lu}}\. |(?:{_PARTICLES}) )*"
+        self._name_clue = rf"(?:{title}|\p{{Lu}}\p{{L}}+ ){between}\p{{Lu}}"
+        self._word = regex.compile(rf"\b(?=\p{{Lu}}(?:\p{{L}}|['’]\p{{Lu}})){WORD}\b")
+        part = rf"(?!{title})(?P<part>{self._word.pattern})"
+        self._run = regex.compile(rf"\b(?:(?P<title>(?:{title})+){between})?{part}(?: {between}{part})*")
+
+    def search(self, texts: pa.Array, surnames: Mapping[int, Iterable[str]] | None = None) -> list[list[Mention]]:
+        """The mentions of each text, in order and without overlaps. ``surnames`` has stems known for some rows."""
+        surnames = surnames or {}
         found: list[list[Mention]] = [[] for _ in range(len(texts))]
         for row in _matching(texts, self._format_clue):
             lines = pc.split_pattern(texts[row], "\n").values
             starts = np.concatenate([[0], np.cumsum(pc.utf8_length(lines).to_numpy() + 1)]).tolist()
             for line in _matching(lines, self._format_clue):
                 found[row] += self._formatted(lines[line].as_py(), starts[line])
-        for row in _matching(texts, self._name_clue):
-            found[row] += self._names(texts[row].as_py())
+        for row in {*_matching(texts, self._name_clue), *surnames}:
+            found[row] += self._names(texts[row].as_py(), set(surnames.get(row, ())))
         return [_without_overlaps(mentions) if mentions else mentions for mentions in found]
 
     def _formatted(self, line: str, offset: int) -> Iterator[Mention]:
@@ -120,18 +113,25 @@ class Detector:
                 start, end = match.span(match.lastindex)
                 yield Mention(offset + start, offset + end, kind, canonical(kind, line[start:end]))
 
-    def _names(self, text: str) -> Iterator[Mention]:
-        """A full or titled name introduces a person. Its parts then count wherever the text has them."""
-        given, families = set(), set()
-        for match in self._person.finditer(text):
-            given.update(map(str.lower, match.captures("given")))
-            families.add(_GENDERED_ENDING.sub("", match["family"]).lower())
-        for match in self._word.finditer(text) if families else ():
-            stem = _GENDERED_ENDING.sub("", match[0])
-            if match[0].lower() in given:
-                yield Mention(*match.span(), "given_name", match[0].lower())
-            elif stem.lower() in families:
-                yield Mention(match.start(), match.start() + len(stem), "surname", stem.lower())
+    def _names(self, text: str, families: set[str]) -> Iterator[Mention]:
+        """A title, or a given name and more, introduces a person. The parts then count wherever the text has them.
+
+        A name is a whole run of capitalised words. Its last part is the surname, and so is any other that is no listed
+        given name.
+        """
+        name_of, given = self.given_names.name_of, set()
+        for run in self._run.finditer(text):
+            parts = run.captures("part")
+            first = 0 if run["title"] else next((at for at, part in enumerate(parts[:-1]) if name_of(part)), None)
+            if first is not None:
+                *others, last = parts[first : first + _MAX_NAME_PARTS]
+                given.update(filter(None, map(name_of, others)))
+                families.update(stem_of(part).lower() for part in (last, *filterfalse(name_of, others)))
+        for word in self._word.finditer(text) if families else ():
+            if (name := name_of(word[0])) in given:
+                yield Mention(*word.span(), "given_name", name)
+            elif (stem := stem_of(word[0])).lower() in families:
+                yield Mention(word.start(), word.start() + len(stem), "surname", stem.lower())
 
 
 def _matching(texts: pa.Array, clue: str) -> list[int]:

@@ -28,7 +28,6 @@ from fieldlens.sources.tables import read_table
 
 # Spark hides the value of any setting with "secret" in its name from logs and listings.
 KEY_SETTING = "spark.fieldlens.pii.secret"
-_TRIAL_KEY = "trial runs only"
 _SMALL_TABLE_BYTES = 64 << 20
 
 log = logging.getLogger(__name__)
@@ -75,12 +74,13 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str, threshold: float =
 def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document with its personal data replaced by stand-ins.
 
-    Set ``spark.fieldlens.pii.secret`` to your key. Without it a public key is used, which protects nothing.
+    Set ``spark.fieldlens.pii.secret`` to your key. Without it one is derived from all the texts, so the stand-ins
+    repeat only for this very table.
     """
-    key = spark.conf.get(KEY_SETTING, None)
+    key, docs = spark.conf.get(KEY_SETTING, None), read_documents(spark, data_dir)
     if not key:
-        log.warning("%s is not set; anyone can check guesses against these stand-ins", KEY_SETTING)
-    return pii.pseudonymize(read_documents(spark, data_dir), key or _TRIAL_KEY)
+        log.warning("%s is not set; these stand-ins will not match those of any other table", KEY_SETTING)
+    return pii.pseudonymize(docs, key or pii.corpus_key(docs))
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

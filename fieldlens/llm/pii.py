@@ -2,14 +2,17 @@
 
 Across the whole corpus, all mentions of one entity get one stand-in, two entities never get the same, and no stand-in
 is a value that really occurs. Given names are the exception to the last rule: they are exchanged for other common
-names of the same gender and script.
+names of the same gender and script. A surname that any document introduces is replaced in all of them, unless it is an
+ordinary word, which more documents write in small letters than with a capital.
 
 A first pass gathers the entities and checks their stand-ins for collisions. Nearly every entity keeps its first draw,
-which the second pass can repeat from the key alone. Only the exceptions are joined to the documents.
+which the second pass can repeat from the key alone. Only the exceptions, and where a surname from elsewhere stands, are
+joined to the documents.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -22,9 +25,13 @@ from pyspark.sql import functions as F
 from fieldlens.llm import surrogates
 from fieldlens.llm.batches import PerWorker, map_column, map_texts
 from fieldlens.llm.columns import free_name
-from fieldlens.llm.entities import Detector
-from fieldlens.llm.scratch import Stash, scratch, stored
+from fieldlens.llm.entities import GENDERED_ENDING, WORD, Detector, canonical
+from fieldlens.llm.names import GivenNames
+from fieldlens.llm.scratch import MAX_BROADCAST_IDS, Stash, scratch, stored
 from fieldlens.operators.joins import union_all
+from fieldlens.runtime import collect_bounded
+
+MAX_GIVEN_NAMES = 200_000
 
 _ENTITY = ["kind", "value"]
 _SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
@@ -32,35 +39,49 @@ _SPAN = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
 log = logging.getLogger(__name__)
 
 
-def pseudonymize(docs: DataFrame, key: str | bytes, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def pseudonymize(
+    docs: DataFrame, key: str | bytes, keep: Sequence[str] = ("doc_id",), given_names: DataFrame | None = None
+) -> DataFrame:
     """The columns ``keep``, the rewritten ``text``, ``n_replaced`` and the ``spans`` of the stand-ins in that text.
 
     E-mail and IP addresses, phone, card, bank and social security numbers, access secrets and personal names are
     replaced. The same ``key`` and corpus give the same result. Anyone who has the key can test guesses, so keep it
     secret. Detected values are stored in the shared folder while the call runs, and are removed before it returns.
+    ``given_names`` may list up to ``MAX_GIVEN_NAMES`` further ``(name, gender)``, at least two per script and gender.
 
     A null text stays null, and a text without personal data is unchanged. Every row is rewritten by its own text, so
-    null ids, shared ids and repeated rows are all fine. An output column replaces a kept one of its name.
+    null ids, shared ids and repeated rows are all fine. An output column replaces a kept one of its name. Texts of
+    any length are searched whole, and an empty table gives no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
     secret = key.encode() if isinstance(key, str) else key
+    named = [] if given_names is None else _further_names(given_names)
+    detector = PerWorker(docs.sparkSession, Detector, named)
     with scratch(docs.sparkSession) as stash:
-        mentions = stash(find_mentions(docs))
-        redrawn = assign_surrogates(mentions.select(*_ENTITY).distinct(), secret, stash).where("attempt > 0")
-        by_document = mentions.join(redrawn, _ENTITY).groupBy("document")
-        exceptions = stored(by_document.agg(F.collect_set(F.struct("start", "attempt")).alias("attempts")))
+        mentions = stash(find_mentions(docs, detector))
+        assigned = assign_surrogates(mentions.where("kind != 'given_name'").select(*_ENTITY).distinct(), secret, stash)
+        redrawn = mentions.join(assigned.where("attempt > 0"), _ENTITY)
+        marks = union_all([redrawn, *_surnames_anywhere(docs, assigned.where("kind = 'surname'"), stash)])
+        exceptions = stored(marks.groupBy("document").agg(F.collect_set(F.struct("start", "end", "kind", "attempt"))))
 
     document, attempts = free_name(docs, "document"), free_name(docs, "attempts")
     rows = docs.withColumn(document, _document_key()).join(exceptions.toDF(document, attempts), document, "left")
     source = F.struct(F.make_valid_utf8("text").alias("text"), F.col(attempts).alias("attempts"))
     added = "text string, n_replaced bigint, spans array<struct<start:int,end:int,kind:string>>"
-    return map_column(rows, source, partial(_rewrite, PerWorker(docs.sparkSession, Detector), secret), added, keep)
+    return map_column(rows, source, partial(_rewrite, detector, secret), added, keep)
+
+
+def corpus_key(docs: DataFrame) -> bytes:
+    """A key that only the holders of all the original texts can work out. It changes whenever a text does."""
+    digests = docs.select(F.sha2(F.col("text"), 256).alias("digest"))
+    sums = (F.sum(F.conv(F.substring("digest", start, 16), 16, 10).cast("decimal(38,0)")) for start in (1, 17, 33, 49))
+    return hashlib.sha256(repr(tuple(digests.agg(*sums).first())).encode()).digest()
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, detector: PerWorker | None = None) -> DataFrame:
     """One row per mention: its ``document``, its code points ``start`` to ``end``, and its ``kind`` and ``value``."""
-    detector = PerWorker(docs.sparkSession, Detector)
+    detector = detector or PerWorker(docs.sparkSession, Detector)
 
     def detect(texts: pa.Array) -> list[pa.Array]:
         return [pa.array(detector.get().search(texts), pa.list_(pa.struct([*_SPAN, ("value", pa.string())])))]
@@ -77,7 +98,7 @@ def assign_surrogates(entities: DataFrame, key: bytes, stash: Stash) -> DataFram
     ``attempt`` counts those further draws.
     """
     waiting = stash(entities)
-    real = waiting.where(F.col("kind") != "given_name").select("kind", F.col("value").alias("surrogate"))
+    real = waiting.select("kind", F.col("value").alias("surrogate"))
     settled: list[DataFrame] = []
     for attempt in count():
         taken = union_all([real, *(table.select("kind", "surrogate") for table in settled)])
@@ -91,6 +112,32 @@ def assign_surrogates(entities: DataFrame, key: bytes, stash: Stash) -> DataFram
     return union_all(settled)
 
 
+def _further_names(table: DataFrame) -> list[tuple[str, str]]:
+    listed = table.where("name != '' AND gender IS NOT NULL").select("name", "gender")
+    names = list(map(tuple, collect_bounded(listed, MAX_GIVEN_NAMES, "given names")))
+    known = GivenNames(names)
+    if alone := [name for name, _ in names if known.exchange(b"", name.lower()) == name.lower()]:
+        raise ValueError(f"no other name of their script and gender could stand in for {alone}")
+    return names
+
+
+def _surnames_anywhere(docs: DataFrame, surnames: DataFrame, stash: Stash) -> list[DataFrame]:
+    """A table, if there are any ``surnames``, with their rows at one place of each document that capitalises them."""
+    if not (n_surnames := surnames.count()):
+        return []
+    text, word = F.col("text"), F.col("word")
+    words = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)))
+    split = docs.select(_document_key().alias("document"), F.make_valid_utf8(text).alias("text")).withColumn("word", words)
+    stems = split.withColumn("value", F.regexp_replace(F.lower(word), GENDERED_ENDING, ""))
+    start = F.when(word.rlike(r"^\p{Lu}"), F.position(word, text) - 1).alias("start")
+    if n_surnames <= MAX_BROADCAST_IDS:
+        stems = stems.join(F.broadcast(surnames.select("value")), "value", "left_semi")
+    uses = stash(stems.select("document", "value", start).join(surnames, "value"))
+    proper = uses.groupBy("value").agg((2 * F.count("start") >= F.count("*")).alias("is_proper")).where("is_proper")
+    capitalised = uses.where("start IS NOT NULL").join(proper, "value", "left_semi")
+    return [capitalised.withColumn("end", F.col("start") + F.length("value"))]
+
+
 def _document_key() -> Column:
     """The id and a hash of the text, as one struct, which unlike a bare id also joins where the id is null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
@@ -105,15 +152,23 @@ def _draw(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
 
 
 def _rewrite(detector: PerWorker, key: bytes, rows: pa.StructArray) -> list[pa.Array]:
-    texts, attempts = rows.field("text").to_pylist(), rows.field("attempts").to_pylist()
+    texts, given_names = rows.field("text").to_pylist(), detector.get().given_names
+    attempts = [
+        {(kind, canonical(kind, text[start:end])): attempt for start, end, kind, attempt in map(dict.values, marks or ())}
+        for text, marks in zip(texts, rows.field("attempts").to_pylist(), strict=True)
+    ]
+    surnames = {row: [value for kind, value in own if kind == "surname"] for row, own in enumerate(attempts) if own}
     spans = [[] for _ in texts]
-    for row, mentions in enumerate(detector.get().search(rows.field("text"))):
+    for row, mentions in enumerate(detector.get().search(rows.field("text"), surnames)):
         if not mentions:
             continue
-        attempt_at = {entry["start"]: entry["attempt"] for entry in attempts[row] or ()}
         text, parts, read, written = texts[row], [], 0, 0
         for start, end, kind, value in mentions:
-            new = surrogates.spell(kind, surrogates.draw(key, kind, value, attempt_at.get(start, 0)), text[start:end])
+            if kind == "given_name":
+                drawn = given_names.inflect_like(given_names.exchange(key, value), text[start:end])
+            else:
+                drawn = surrogates.draw(key, kind, value, attempts[row].get((kind, value), 0))
+            new = surrogates.spell(kind, drawn, text[start:end])
             parts += [text[read:start], new]
             written += start - read + len(new)
             spans[row].append((written - len(new), written, kind))

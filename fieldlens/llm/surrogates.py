@@ -6,8 +6,6 @@ import hmac
 import random
 import string
 
-from fieldlens.llm.entities import GIVEN_NAMES
-
 # After this many failed draws a format counts as used up, and the stand-in gets one more character.
 DRAWS_PER_LENGTH = 8
 
@@ -24,15 +22,10 @@ _CLASSES = (
 )
 _CLASS_OF = {letter: drawn for drawn, others in _CLASSES for letter in drawn + others}
 _HEX_CLASS_OF = {letter: drawn for drawn in (string.digits, "abcdef") for letter in drawn}
-_PEERS_OF = {name: names.lower().split() for names in GIVEN_NAMES.values() for name in names.lower().split()}
 
 
 def draw(key: bytes, kind: str, value: str, attempt: int) -> str:
     """The stand-in that ``key`` proposes for an entity at its ``attempt``-th try, in the entity's canonical form."""
-    if kind == "given_name":
-        # One keyed cycle through the names of a script and gender moves every name, and no two to the same.
-        cycle = sorted(_PEERS_OF[value], key=lambda name: _keyed(key, kind, name))
-        return cycle[cycle.index(value) - 1]
     chance = random.Random(_keyed(key, kind, value, str(attempt)))
     extra = attempt // DRAWS_PER_LENGTH
     if kind == "ipv4":
