@@ -2,12 +2,15 @@
 
 Each task writes one ``.warc.zst`` file with a dictionary trained on that file's first records. The bytes go through
 Spark's own writer, so they reach any file system that Spark does, and the files of failed attempts are never seen.
+Spark's commit publishes the archive as a whole. The files get their usual ending afterwards, which no
+reader here waits for.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import chain
 
@@ -30,6 +33,8 @@ TRAINING_BYTES = 2 << 20
 FILE_BYTES = 64 << 20
 
 _HEADER_BYTES = 400
+_UNNAMED = "part-*.txt"
+_PARALLEL_RENAMES = 64
 _RECORDS = (
     "page_id bigint, url string, record_type string, record_id string, refers_to_record string, "
     "payload_digest string, payload binary, file string, offset bigint, compressed_bytes bigint"
@@ -49,6 +54,7 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Among pages with the same payload of ``min_revisit_bytes`` or
     more, the smallest id is a response and the others revisit it. A row without an id is a response that nothing
     refers to, and repeated rows give repeated records. A missing URL is ``about:blank``. Other columns are ignored.
+    A page of any size is one record, and an empty table gives an archive without records.
     """
     spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -76,23 +82,33 @@ def write_archives(
         chunks = planned.mapInArrow(lambda batches: _archive(batches, date), "chunk binary")
         writer = chunks.select(F.col("chunk").cast("string")).write
         writer.options(compression="none", lineSep="\n", maxRecordsPerFile=0).text(store.path(name))
-
-    files, pattern = store.locate(f"{name}/part-*.txt")
-    for status in files.globStatus(pattern):
-        written = status.getPath()
-        if not status.getLen():
-            files.delete(written, False)
-        elif not files.rename(written, store.locate(f"{name}/{written.getName().removesuffix('txt')}warc.zst")[1]):
-            raise OSError(f"could not give {written} its final name")
+    name_archives(spark, store.path(name))
     return store.path(name)
 
 
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of a written archive their ending ``.warc.zst``, many at a time. It can be stopped and repeated."""
+    archive = Store(spark, folder)
+    files, pattern = archive.locate(_UNNAMED)
+
+    def rename(name: str) -> None:
+        if not files.rename(archive.locate(name)[1], archive.locate(f"{name.removesuffix('txt')}warc.zst")[1]):
+            raise OSError(f"could not give {name} its final name")
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(rename, [status.getPath().getName() for status in files.globStatus(pattern)]))
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the ``.warc.zst`` files at ``path``, with the ``file`` and ``offset`` of its frame.
 
     Only responses have a ``payload``, and their ``payload_digest`` is computed from it. A digest that differs from the
-    declared one, or a damaged frame, fails the job.
+    declared one, or a damaged frame, fails the job, and so does a folder whose writing never finished.
     """
+    folder = Store(spark, path)
+    if folder.exists("_temporary"):
+        raise ValueError(f"the archive at {path} was not written to its end")
+    endings = f"{{*.warc.zst,{_UNNAMED}}}" if folder.has(".") else "*.warc.zst"
     schema = StructType.fromDDL(_RECORDS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -104,7 +120,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     columns = zip(*(_describe(record, file) for record in group), strict=True)
                     yield pa.record_batch(list(map(list, columns)), arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", endings).load(path)
     return files.select("path", "content").mapInArrow(parse, schema)
 
 

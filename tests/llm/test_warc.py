@@ -11,7 +11,7 @@ from fieldlens.llm import jobs, jobs_sql, warc, warc_format
 from fieldlens.runtime import small_frame
 from fieldlens.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, prose
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, read_pandas, rows_of, run_sql
 
 COLUMNS = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -82,5 +82,26 @@ def test_nearly_nothing_to_archive(spark, store, rows):
     assert rows_of(index, *COLUMNS) == [listing(page_id, html) for page_id, _, html in rows]
 
 
-def test_the_job_agrees_with_its_sql(spark, small_dir):
-    assert_same_rows(jobs.archive_pages(spark, small_dir), run_sql(jobs_sql.ARCHIVED_PAGES, small_dir))
+def test_an_interrupted_archive_is_whole_or_refused(spark, store, monkeypatch):
+    rows = [(number, "u", prose(30, number)) for number in range(40)]
+    with monkeypatch.context() as patch:
+        patch.setattr(warc, "name_archives", lambda *_: None)
+        folder = Path(warc.write_archives(pages(spark, rows), store, file_bytes=8000))
+    first = next(folder.glob("part-*"))
+    first.rename(first.with_suffix(".warc.zst"))
+    assert warc.read_archives(spark, str(folder)).count() == len(rows)
+
+    warc.name_archives(spark, str(folder))
+    assert not list(folder.glob("*.txt")) and warc.read_archives(spark, str(folder)).count() == len(rows)
+    (folder / "_temporary").mkdir()
+    with pytest.raises(ValueError, match="not written to its end"):
+        warc.read_archives(spark, str(folder))
+
+
+def test_the_job_agrees_with_its_sql_and_with_brute_force(spark, medium_dir):
+    result, first_with, expected = jobs.archive_pages(spark, medium_dir), {}, []
+    for page in read_pandas(medium_dir, "pages").sort_values("page_id").itertuples():
+        expected.append(listing(page.page_id, page.html, first_with.get(page.html or "")))
+        first_with.setdefault(page.html or "", page.page_id)
+    assert rows_of(result, *COLUMNS) == expected
+    assert_same_rows(result, run_sql(jobs_sql.ARCHIVED_PAGES, medium_dir))
