@@ -5,7 +5,8 @@ in the order of rejections per second, and a document leaves at the first rule t
 running time and which failed rule is named, never which documents are kept.
 
 Words are runs of characters other than ASCII white space. A null text has no words and is rejected as too short.
-Every row is judged by its own text alone, so ids, repeated rows and other columns make no difference.
+Every row is judged by its own text alone, so ids, repeated rows and other columns make no difference. Texts
+of any length are judged whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from fieldlens.llm.columns import has_word, let, lines_of, text_of, words_of
 from fieldlens.runtime import SEED, cached
 
 SAMPLE_ROWS = 1000
+# A rule's cost is the least of this many timings, since a first one includes compiling it.
+TIMINGS = 2
 MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
@@ -164,7 +167,7 @@ def assess(docs: DataFrame, rules: Sequence[Rule] | None = None, sample_rows: in
     repeated windows. The others go through the cascade of ``rules``. ``rejected_by`` is ``'base'``, the name of the
     first failed rule, or null for a document that is ``kept``.
     """
-    cascade = plan_cascade(docs, further_rules() if rules is None else rules, sample_rows)
+    cascade = plan_cascade(docs, further_rules() if rules is None else rules, sample_rows, after=BASE_RULES)
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     split = docs.select("doc_id", text_of().alias("text"), words_of(text_of()).alias("words"))
     measures = {
@@ -196,17 +199,24 @@ def first_failure(cascade: Sequence[Rule], text: Column, words: Column) -> Colum
     return verdict
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Time the rules on a uniform sample of about ``sample_rows`` documents and order them by rejection per cost."""
+def plan_cascade(
+    docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS, after: Sequence[Rule] = ()
+) -> list[Rule]:
+    """Time the rules on a uniform sample of about ``sample_rows`` documents and order them by rejection per cost.
+
+    Documents that fail one of the rules ``after`` which the cascade runs never reach it, and leave the sample.
+    """
     if len(rules) < 2:
         return list(rules)
     fraction = min(1.0, sample_rows / max(docs.count(), 1))
     drawn = docs.select(text_of().alias("text")).sample(fraction, SEED)
+    if after:
+        drawn = drawn.where(first_failure(after, F.col("text"), words_of(F.col("text"))).isNull())
     # In a single partition, a rule's time is not hidden by scheduling or by uneven tasks.
     with cached(drawn.repartition(1).withColumn("words", words_of(F.col("text")))) as sample:
         failures = [F.coalesce(rule.fails(F.col("text"), F.col("words")), F.lit(False)) for rule in rules]
         outcomes = sample.groupBy(F.array(*failures).alias("failed")).count().collect()
-        idle = min(_seconds(sample, F.size("words") > F.octet_length("text")) for _ in range(2))
+        idle = _seconds(sample, F.size("words") > F.octet_length("text"))
         costs = [max(_seconds(sample, failure) - idle, 0.1 * idle) for failure in failures]
     cascade = [rules[index] for index in order_by_yield({tuple(failed): n for failed, n in outcomes}, costs)]
     log.info("quality rules run in the order %s", ", ".join(rule.name for rule in cascade))
@@ -229,9 +239,11 @@ def order_by_yield(outcomes: Mapping[tuple[bool, ...], int], costs: Sequence[flo
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:
-    trial = sample.agg(F.count_if(condition))
-    # Planning is done beforehand, because it takes longer for a long expression but is paid only once per job.
-    trial._jdf.queryExecution().executedPlan()
-    start = time.perf_counter()
-    trial.collect()
-    return time.perf_counter() - start
+    def timed(trial: DataFrame) -> float:
+        # Planning is done beforehand, because it takes longer for a long expression but is paid only once per job.
+        trial._jdf.queryExecution().executedPlan()
+        start = time.perf_counter()
+        trial.collect()
+        return time.perf_counter() - start
+
+    return min(timed(sample.agg(F.count_if(condition))) for _ in range(TIMINGS))

@@ -60,6 +60,12 @@ def test_measured_costs_put_a_slow_rule_behind_an_equally_strict_fast_one(spark)
     assert [rule.name for rule in cascade] == ["fast", "slow"]
 
 
+def test_a_rule_gets_no_credit_for_documents_that_never_reach_it(spark):
+    rules = [Rule("tiny", lambda _, words: F.size(words) < 5), Rule("long", lambda _, words: F.size(words) > 25)]
+    docs = documents(spark, ["x"] * 200 + [prose(30, 1)])
+    assert [rule.name for rule in quality.plan_cascade(docs, rules, after=quality.BASE_RULES)] == ["long", "tiny"]
+
+
 def test_rules_after_the_first_failure_are_not_evaluated(spark):
     trap = Rule("trap", lambda text, _: F.raise_error(text).cast("boolean"))
     verdict = quality.first_failure([quality.BASE_RULES[0], trap], F.col("text"), words_of(F.col("text")))
@@ -73,6 +79,8 @@ def test_an_empty_table(spark):
 def test_the_job_agrees_with_its_sql_and_with_the_labels(spark, medium_dir):
     result = jobs.assess_quality(spark, medium_dir).toArrow()
     assert_same_rows(result, run_sql(jobs_sql.QUALITY_VERDICTS, medium_dir))
+    verdicts = result.to_pandas().merge(read_pandas(medium_dir, "documents"))
+    assert list(verdicts.kept) == [brute_force.is_good(text, quality.INSULTS) for text in verdicts.text]
     kept = result.to_pandas().merge(read_pandas(medium_dir, "labels")).query("n_words >= 20")
     assert kept.query("quality == 1 and toxic == 0").kept.mean() > 0.98
     assert kept.query("quality == 0").kept.mean() < 0.02
