@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from fieldlens.llm.columns import (
     exact_share,
     free_name,
-    has_word,
     let,
     lines_of,
     named,
@@ -55,7 +54,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Lines end at line feeds. Lines without a word always stay. A null text stays null and has no lines. Rows that
     share an id are read side by side, line by line, so fully repeated rows get the same result. A row without an id
-    has no place in the order: it loses nothing and takes nothing. Other columns are ignored.
+    has no place in the order: it loses nothing and takes nothing. Other columns are ignored. Texts and lines of any
+    length are compared whole, and an empty table gives no rows.
     """
     marked = _with_removed_slots(docs.select("doc_id", "text"), "slots", threshold)
     lines, slots = F.col("lines"), F.col("slots")
@@ -70,12 +70,13 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All columns of ``docs``, with the ``text`` of :func:`dedup_lines`. Documents that lose all their words go."""
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, min_words: int = 1) -> DataFrame:
+    """All columns of ``docs``, with the ``text`` of :func:`dedup_lines`. Documents cut to under ``min_words`` go."""
     slots, text = free_name(docs, "slots"), F.col("text")
     marked = _with_removed_slots(docs, slots, threshold)
     cleaned = marked.withColumn("text", _without(text, lines_of(text), F.col(slots)))
-    return cleaned.where(F.col(slots).isNull() | has_word(text)).select(*map(named, docs.columns))
+    has_enough = text.rlike(rf"\A(?:\s*+\S++){{{min_words}}}")
+    return cleaned.where(F.col(slots).isNull() | has_enough).select(*map(named, docs.columns))
 
 
 def _with_removed_slots(docs: DataFrame, name: str, threshold: float) -> DataFrame:

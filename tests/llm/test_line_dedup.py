@@ -48,6 +48,8 @@ def test_dropping_keeps_all_columns_and_defines_missing_and_shared_ids(spark):
     after = [(1, "a b\nc d"), (1, "a b\nc d"), (1, "e f"), (3, "g"), (4, None), (5, " ")]
     docs, expected = (with_clashing_columns(rows_frame(spark, [*rows, (None, "g\na b")])) for rows in (before, after))
     assert_same_rows(drop_repeated_lines(docs), expected)
+    removed = [(None, []), (1, []), (1, []), (1, [1]), (2, [0]), (3, [1]), (4, []), (5, [])]
+    assert rows_of(dedup_lines(docs), "doc_id", "removed_lines") == removed
 
 
 def test_an_empty_table(spark):
