@@ -2,7 +2,7 @@
 
 A null text encodes like the empty text, to no tokens, and null ids decode to the empty text. Strings that look like
 special tokens are ordinary text. The columns in ``keep`` are carried along as they are, nulls and repeats included,
-unless an output column has their name.
+unless an output column has their name. A text of any length is encoded whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

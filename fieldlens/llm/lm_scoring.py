@@ -49,6 +49,7 @@ def score_documents(
 
     A null or wordless text has no tokens and null losses. A row without an id is scored but is never in the target.
     Repeated rows all count. Without a target both models are uniform and all scores are 0. Other columns are ignored.
+    A text of any length is counted and scored whole, and an empty table gives no rows.
     """
     if order < 1 or prior_weight <= 0:
         raise ValueError("the order must be at least 1, and the prior weight positive")

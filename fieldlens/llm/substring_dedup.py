@@ -51,6 +51,7 @@ def remove_repeats(
 
     A null text is empty. Repeats within one document stay. Rows that share an id take nothing from each other and
     each get their own result. A row without an id has no place in the order: it loses nothing and takes nothing.
+    A text of any length is searched whole, and an empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("repeats must be at least 8 bytes long")

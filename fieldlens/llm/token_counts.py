@@ -92,7 +92,8 @@ def count_tokens(docs: DataFrame, model_path: str | None = None, keep: Sequence[
     """``n_tokens`` of each ``text`` when the model's pieces and scores are read as a unigram vocabulary.
 
     Rows are counted on their own, without a shuffle. Null and empty texts have 0 tokens. The columns in ``keep`` are
-    carried along as they are, nulls and repeats included, except that an ``n_tokens`` among them is replaced.
+    carried along as they are, nulls and repeats included, except that an ``n_tokens`` among them is replaced. A text
+    of any length is counted whole, and an empty table gives no rows.
     """
     counter = PerWorker(docs.sparkSession, ModelCounter, vocabulary_file(model_path, DEFAULT_MODEL))
 
