@@ -3,8 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return the columns that they were given, whatever these are named.
 
-Null and empty texts fail the quality rules. Rows without an id cannot be ordered, so the two deduplication stages
-pass them on untouched. Fully repeated rows are one document, and stay or go together. An empty table gives no rows.
+Removing lines cuts near copies and leaked test items apart. The two stages after it therefore judge each of their
+documents by its present text and by its uncut one in the ``documents`` table.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. Rows without an id cannot be ordered,
+so the two deduplication stages pass them on untouched. Fully repeated rows are one document, and stay or go together.
 
     spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
@@ -18,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlens.llm import decontamination, jobs, line_dedup, near_dedup, quality
+from fieldlens.llm.columns import named
+from fieldlens.llm.scratch import counted_ids, stored
+from fieldlens.llm.uncut import uncut_texts
 from fieldlens.session import build_session
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import read_table
@@ -26,30 +32,42 @@ log = logging.getLogger("fieldlens.corpus_pipeline")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects, which null and empty texts are among."""
     return quality.keep_good(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, drop documents left without a word, and renew ``n_chars``."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
+    """Remove lines that nearly repeat an earlier one, drop documents that this leaves too short, and renew ``n_chars``.
+
+    Null and wordless texts have no line to lose, and stay.
+    """
+    cleaned = line_dedup.drop_repeated_lines(docs, min_words=quality.MIN_WORDS)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are at least 0.8 alike."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Keep the first of each group of documents whose five-word shingles are at least 0.8 alike, now or uncut.
+
+    Null and wordless texts are like no other, and stay.
+    """
+    return near_dedup.drop_near_duplicates(docs, versions=uncut_texts(docs, jobs.read_documents(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the ``benchmark`` table, now or uncut. Null and empty texts stay."""
+    benchmark, uncut = read_table(spark, sf_dir, "benchmark"), uncut_texts(docs, jobs.read_documents(spark, sf_dir))
+    leaked = stored(decontamination.find_items(uncut, benchmark).where(F.size("matches") > 0))
+    others = docs.join(counted_ids(leaked), "doc_id", "left_anti").select(*map(named, docs.columns))
+    return decontamination.drop_contaminated(others, benchmark)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into packed token ids, with digests of the ids and of the text that they decode to."""
+    """Turn each document into packed token ids, with digests of the ids and of the text that they decode to.
+
+    A null or empty text has no tokens.
+    """
     return jobs.encode_with_digests(docs)
 
 
@@ -66,17 +84,29 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply all stages to the ``documents`` table, and return the last one's result.
 
     Every stage is written as Parquet under its name and read again. With the ``out_dir`` of an interrupted run on the
-    same documents, the stages that were finished are not repeated.
+    same documents and benchmark, the stages that were finished are not repeated. Other input starts afresh.
     """
-    store = Store.open(spark, out_dir)
-    docs, resuming = read_table(spark, sf_dir, "documents"), True
-    for name, stage in STAGES:
-        resuming = resuming and store.has(name)
-        log.info("%s: %s", name, "finished earlier" if resuming else "running")
-        docs = store.read(name) if resuming else store.write(name, stage(spark, jobs.on_all_cores(docs), sf_dir))
+    store, inputs = Store.open(spark, out_dir), _fingerprints(spark, sf_dir) if out_dir else {}
+    progress = store.read_parameters("progress") if store.has("progress") else {}
+    finished = progress["finished"] if progress.get("inputs") == inputs else 0
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (name, stage) in enumerate(STAGES):
+        log.info("%s: %s", name, "finished earlier" if number < finished else "running")
+        if number >= finished:
+            store.write_parameters("progress", {"inputs": inputs, "finished": number})
+            store.write(name, stage(spark, jobs.on_all_cores(docs), sf_dir))
+        docs = store.read(name)
+    store.write_parameters("progress", {"inputs": inputs, "finished": len(STAGES)})
     return docs
 
 
+def _fingerprints(spark: SparkSession, sf_dir: str) -> dict[str, str]:
+    """Per input table, its columns and a sum of row hashes that does not depend on order or files."""
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))
+    tables = {name: read_table(spark, sf_dir, name) for name in ("documents", "benchmark")}
+    return {name: f"{table.schema.simpleString()} {table.agg(checksum).first()[0]}" for name, table in tables.items()}
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
