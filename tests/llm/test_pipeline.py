@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from fieldlens.runtime import small_frame
-from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns, words
+from tests.llm.corpora import ODD_TEXTS, edited, prose, rows_frame, with_clashing_columns, words
 from tests.support import rows_of
 
 ITEM, FOOTER, LONG = prose(30, 1), prose(25, 2), prose(50_000, 3)
@@ -26,11 +26,11 @@ TEXTS = {
 }
 
 
-def write_tables(spark, folder, rows):
+def write_tables(spark, folder, rows, item=ITEM):
     columns = "doc_id bigint, text string, lang string, n_chars bigint"
     docs = small_frame(spark, [(*row, None, 0) for row in rows], columns)
     with_clashing_columns(docs).write.parquet(str(folder / "documents.parquet"))
-    small_frame(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    small_frame(spark, [(1, item)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -51,5 +51,29 @@ def test_every_stage_takes_effect_and_a_finished_run_is_not_repeated(spark, tmp_
     assert rows_of(corpus_pipeline.run(spark, data_dir, store.root), "doc_id", "decoded_sha256") == result
 
 
+def test_what_line_removal_cuts_apart_is_still_caught_and_other_input_is_not_resumed(spark, tmp_path, store):
+    question, answer, page = prose(20, 12), prose(30, 13), wrapped(words(400, 14), 20)
+    rows = [
+        (1, f"{question}\n{prose(40, 15)}"),
+        (2, f"{prose(40, 16)}\n{question}\n{answer}"),
+        (3, page),
+        (4, f"{page}\n{prose(30, 17)}"),
+        (5, f"{prose(40, 15)}\n{prose(19, 18)}"),
+    ]
+    for folder, item, kept in (("leaked", f"{question}\n{answer}", [1, 3]), ("other", ITEM, [1, 2, 3])):
+        result = corpus_pipeline.run(spark, write_tables(spark, tmp_path / folder, rows, item), store.root)
+        assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == kept
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_a_later_stage_alone_passes_on_null_empty_and_very_long_texts(spark, tmp_path, name, stage):
+    data_dir = write_tables(spark, tmp_path, [(number, f"{ITEM}\n{FOOTER}") for number in (1, 4, 5)])
+    rows = [(None, "no id"), (1, None), (2, ""), (3, " \n"), (4, LONG), (5, "twice"), (5, "twice")]
+    result = stage(spark, with_clashing_columns(rows_frame(spark, rows)), data_dir)
+    if name == "bpe_encoding":
+        rows = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in rows]
+    assert rows_of(result, "doc_id", "decoded_sha256" if name == "bpe_encoding" else "text") == rows
+
+
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).count() == 0
