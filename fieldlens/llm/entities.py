@@ -45,7 +45,8 @@ _FORMATS = {
     "ipv4": (r"\d\.\d+\.\d+\.\d", rf"(?a)(?<!\d)(?<!\d\.)({_OCTET}(?:\.{_OCTET}){{3}})(?!\.?\d)"),
     "ipv6": (
         rf"(?::{_HEXTET}){{7}}|{_HEXTET}::{_HEXTET}",
-        rf"(?<![\w:])((?:{_HEXTET}:){{7}}{_HEXTET}|(?=[A-Fa-f:]*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?![\w:])",
+        rf"(?<![\w:])((?:{_HEXTET}:){{7}}{_HEXTET}"
+        rf"|(?=[A-Fa-f:]*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})(?![\w:])",
     ),
     "card": (
         r"\d{4}[ -]?\d{4}[ -]?\d\d",

@@ -59,7 +59,7 @@ def _has_markup(text: Column, _: Column) -> Column:
 
 
 # Under 200 words; under half of the words distinct; over 2% of the code points A to Z; any markup character.
-STANDARD_FILTERS: Mapping[str, Filter] = {"A": _is_short, "B": _is_repetitive, "C": _has_many_capitals, "D": _has_markup}
+STANDARD_FILTERS = {"A": _is_short, "B": _is_repetitive, "C": _has_many_capitals, "D": _has_markup}
 
 
 def audit(

@@ -136,7 +136,7 @@ def _thinned(groups: DataFrame, full_sets: DataFrame, share: Fraction, block_val
     """The groups without those members of the crowded ones that cannot be linked to another label.
 
     Only a document's shingles that another label has too can be shared. They must make up ``share`` of both sets of a
-    link, and ``2 * share / (1 + share)`` of the smaller. So the documents that reach the latter can serve as the probes.
+    link, and ``2 * share / (1 + share)`` of the smaller. So those that reach the latter can serve as the probes.
     """
     loads = groups.where("is_probe").groupBy("group").agg(F.sum("weight").alias("load"))
     crowded = stash(loads.where(F.col("load") > block_values))

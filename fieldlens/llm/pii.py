@@ -127,8 +127,8 @@ def _surnames_anywhere(docs: DataFrame, surnames: DataFrame, stash: Stash) -> li
         return []
     text, word = F.col("text"), F.col("word")
     words = F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)))
-    split = docs.select(_document_key().alias("document"), F.make_valid_utf8(text).alias("text")).withColumn("word", words)
-    stems = split.withColumn("value", F.regexp_replace(F.lower(word), GENDERED_ENDING, ""))
+    keyed = docs.select(_document_key().alias("document"), F.make_valid_utf8(text).alias("text"))
+    stems = keyed.withColumn("word", words).withColumn("value", F.regexp_replace(F.lower(word), GENDERED_ENDING, ""))
     start = F.when(word.rlike(r"^\p{Lu}"), F.position(word, text) - 1).alias("start")
     if n_surnames <= MAX_BROADCAST_IDS:
         stems = stems.join(F.broadcast(surnames.select("value")), "value", "left_semi")
@@ -154,8 +154,8 @@ def _draw(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
 def _rewrite(detector: PerWorker, key: bytes, rows: pa.StructArray) -> list[pa.Array]:
     texts, given_names = rows.field("text").to_pylist(), detector.get().given_names
     attempts = [
-        {(kind, canonical(kind, text[start:end])): attempt for start, end, kind, attempt in map(dict.values, marks or ())}
-        for text, marks in zip(texts, rows.field("attempts").to_pylist(), strict=True)
+        {(kind, canonical(kind, text[start:end])): attempt for start, end, kind, attempt in map(dict.values, marks)}
+        for text, marks in zip(texts, rows.field("attempts").fill_null([]).to_pylist(), strict=True)
     ]
     surnames = {row: [value for kind, value in own if kind == "surname"] for row, own in enumerate(attempts) if own}
     spans = [[] for _ in texts]

@@ -36,8 +36,11 @@ def scratch(spark: SparkSession) -> Iterator[Stash]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Store a table that a returned result goes on reading, and return its scan."""
-    return _write(Store.open(df.sparkSession, None), "result", df)
+    """Store a table that a returned result goes on reading, and return its scan. It goes when the application ends."""
+    store = Store.open(df.sparkSession, None)
+    files, folder = store.locate(".")
+    files.deleteOnExit(folder)
+    return _write(store, "result", df)
 
 
 def counted_ids(table: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def write_archives(
 
 
 def name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files of a written archive their ending ``.warc.zst``, many at a time. It can be stopped and repeated."""
+    """Give the files of a written archive their ending ``.warc.zst``, many at a time. This can be repeated."""
     archive = Store(spark, folder)
     files, pattern = archive.locate(_UNNAMED)
 

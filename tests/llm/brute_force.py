@@ -37,7 +37,8 @@ def is_good(text, insults):
     n_words, n_chars, n_symbols, _, n_repeated = base_measures(text)
     if n_words < 20 or 100 * n_repeated > 30 * n_words:
         return False
-    lines, kinds = [line for line in text.split("\n") if words_of(line)], Counter(map(category, "".join(words_of(text))))
+    lines = [line for line in text.split("\n") if words_of(line)]
+    kinds = Counter(map(category, "".join(words_of(text))))
     n_insults = sum(word in insults for word in re.findall(r"[^\W\d_]+", text.lower()))
     return not (
         n_symbols > 0.1 * n_words

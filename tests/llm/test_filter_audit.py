@@ -44,7 +44,8 @@ def apply_every_order(rows, labels):
 
 def test_the_audit_equals_applying_every_order(spark, at_scale):
     half = " ".join(f"w{number}" for number in range(100))
-    at_the_limits = [prose(199, 1), prose(200, 1), f"{half} {half}", f"{half} {half} w0", "A" + "😀" * 49, "A" + "😀" * 48]
+    at_the_limits = [prose(199, 1), prose(200, 1), f"{half} {half}", f"{half} {half} w0"]
+    at_the_limits += ["A" + "😀" * 49, "A" + "😀" * 48]
     texts = [*ODD_TEXTS, *at_the_limits, prose(60_000, 2) + "|", "A # " * 150, prose(300, 3).upper(), prose(300, 4)]
     rows = [(number, text, [None, "", "web", "it's {x}"][number % 4]) for number, text in enumerate(texts * 3)]
     rows += [(None, prose(300, 4), "web"), (None, prose(300, 5), "web"), *[(99, prose(300, 5), "clean")] * 2]

@@ -62,7 +62,8 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch)
         return check(groups, *others)
 
     monkeypatch.setattr(near_dedup, "_check_in_tiles", counting)
-    assert rows_of(find_groups(documents(spark, texts), 0.85, 3, 3000)) == brute_force.near_duplicate_groups(texts, 0.85, 3)
+    found = rows_of(find_groups(documents(spark, texts), 0.85, 3, block_values=3000))
+    assert found == brute_force.near_duplicate_groups(texts, 0.85, 3)
     assert sum(compared) < 30 * len(texts)
 
 

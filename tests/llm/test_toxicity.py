@@ -5,7 +5,6 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from fieldlens.llm import jobs
 from fieldlens.llm.ftrl import Coordinates, Ftrl, Learner
@@ -94,7 +93,8 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
 
 def test_labels_are_merged_per_document_and_bounded(spark):
     docs = documents(spark, map(str, range(400)))
-    labels = small_frame(spark, [*((number, 0) for number in range(2, 400)), (1, None), (2, 1)], "doc_id int, toxic int")
+    marks = [*((number, 0) for number in range(2, 400)), (1, None), (2, 1)]
+    labels = small_frame(spark, marks, "doc_id int, toxic int")
     assert dict(rows_of(labelled_texts(docs, labels))) == {str(number): int(number == 2) for number in range(2, 400)}
     assert 70 < labelled_texts(docs, labels, max_labels=100).count() < 130
 
