@@ -35,6 +35,7 @@ Job = Callable[..., DataFrame]
 
 JOBS: tuple[Job, ...] = (
     importing.import_table,
+    importing.import_unmarked_csv,
     recovery.recover_csv_folder,
     any_table.profile_numbers,
     any_table.compare_groups,

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.operators.ordering import number_rows
 from fieldlens.operators.shaping import conform_columns
+from fieldlens.plans.datasets.recovery import models_from_file
+from fieldlens.runtime import materialize
 from fieldlens.sources.csv_files import read_csv
 from fieldlens.sources.files import read_binary_files, read_text_files
+from fieldlens.sources.mixed_csv import combine_by_title, parse_unmarked_csv_files
+from fieldlens.sources.store import Store
 from fieldlens.sources.tables import SCHEMAS, read_table, table_path
 
 WHOLE_FILE_TABLES = {"match_files": read_binary_files, "track_files": read_text_files}
 
 _POSITION = "_position"
 
+log = logging.getLogger(__name__)
+
 
 def import_table(spark: SparkSession, data_dir: str, table: str, path: str, separator: str = ",") -> DataFrame:
     """Turn the files at ``path`` into a new table of the data folder.
@@ -35,6 +43,33 @@ def import_table(spark: SparkSession, data_dir: str, table: str, path: str, sepa
     return read_table(spark, data_dir, table)
 
 
+def import_unmarked_csv(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    path: str,
+    sample_path: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Turn CSV files that each have an unknown encoding, separator and column order into a new table.
+
+    ``sample_path`` names UTF-8 text in their languages. Records that do not fit their file's header are kept in
+    ``malformed_records``. A task reads a file whole, so use ``import_table`` for very large files of a known dialect.
+    """
+    models, store = models_from_file(spark, sample_path), Store.open(spark, out_dir)
+    parsed = parse_unmarked_csv_files(read_binary_files(spark, path), models.decode)
+    plain = F.transform("header", lambda title: F.regexp_replace(F.lower(F.trim(title)), r"(?U)\W+", "_"))
+    records = materialize(parsed.withColumn("header", plain))
+    malformed = records.where("is_malformed").select("file_name", "record_no", "header", "fields")
+    if n_malformed := store.write("malformed_records", malformed).count():
+        log.warning("%d records do not fit their header; see %s", n_malformed, store.path("malformed_records"))
+
+    rows = combine_by_title(records, table not in SCHEMAS, [F.struct("file_name", "record_no").alias(_POSITION)])
+    rows = _as_declared(rows, SCHEMAS[table]) if table in SCHEMAS else _with_line_numbers(rows)
+    rows.write.parquet(table_path(data_dir, table))
+    return read_table(spark, data_dir, table)
+
+
 def _with_plain_names(records: DataFrame) -> DataFrame:
     return records.toDF(*(re.sub(r"\W+", "_", title.strip().lower()) for title in records.columns))
 

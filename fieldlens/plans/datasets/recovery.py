@@ -26,11 +26,16 @@ def recover_csv_folder(
     ``sample_path`` names UTF-8 text in the languages of the files, which makes the detection surer. The records are
     written to ``recovered_records``, and what was found for each file to ``detected_dialects``.
     """
-    sample = spark.read.text(sample_path) if sample_path else small_frame(spark, [], "value string")
-    models = ByteModels.fit(sample, "value", encodings)
+    models = models_from_file(spark, sample_path, encodings)
     return recover_records(read_binary_files(spark, path), models, Store.open(spark, out_dir))
 
 
+def models_from_file(spark: SparkSession, sample_path: str | None, encodings: Sequence[str] = ENCODINGS) -> ByteModels:
+    """Byte models from the UTF-8 text at ``sample_path``, or from general rules alone."""
+    sample = spark.read.text(sample_path) if sample_path else small_frame(spark, [], "value string")
+    return ByteModels.fit(sample, "value", encodings)
+
+
 def recover_records(files: DataFrame, models: ByteModels, store: Store) -> DataFrame:
     """Store and return every record of rows with a unique ``file_id`` and ``file_bytes``. Record 0 is the header.
 

@@ -4,6 +4,7 @@ from itertools import product
 
 import pytest
 
+from fieldlens.plans.datasets.importing import import_unmarked_csv
 from fieldlens.plans.datasets.recovery import recover_csv_folder, recover_records
 from fieldlens.runtime import small_frame
 from fieldlens.sources.charsets import ENCODINGS, ByteModels
@@ -80,3 +81,17 @@ def test_the_separator_that_keeps_the_records_alike_wins(spark, store):
     recover_records(small_frame(spark, enumerate(files), "file_id int, file_bytes binary"), models_of(spark, []), store)
     found = rows_of(store.read("detected_dialects"), "file_id", "separator", "n_records", "n_malformed")
     assert [row[1:] for row in found] == list(files.values())
+
+
+def test_files_of_different_dialects_become_one_typed_table(spark, tmp_path, store):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "a").write_bytes("NAME;CITY;COUNTRY;CAPACITY\nЗаречье;Тверь;;900\ncut off\n".encode("cp866"))
+    (folder / "b").write_bytes("Capacity|Name|Área m2\n 12 |Écluse|7.5\n".encode("iso-8859-1"))
+    (folder / "c").write_bytes(b"\n")
+
+    own = import_unmarked_csv(spark, str(tmp_path), "grounds", str(folder), out_dir=store.root)
+    expected = [(1, "Заречье", 900, None, None), (2, "Écluse", 12, 7.5, None)]
+    assert rows_of(own, "line_no", "name", "capacity", "área_m2", "country") == expected
+    assert rows_of(store.read("malformed_records"), "fields") == [(["cut off"],)]
+    known = import_unmarked_csv(spark, str(tmp_path), "stadiums", str(folder))
+    assert rows_of(known) == [(1, "Заречье", "Тверь", None, 900), (2, "Écluse", None, None, 12)]
