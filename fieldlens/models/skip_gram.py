@@ -1,8 +1,8 @@
 """What one task does when word vectors are trained: descend on one tile, and send its context rows on their way.
 
 Seat ``i`` keeps term block ``i`` for good. On diagonal ``d`` it trains the tile of that block with context block
-``i + d``. A context row carries its itinerary, one bit per diagonal on which a tile needs it. After use it goes straight
-to the seat of its next such diagonal and waits there, so a row that few tiles touch seldom moves.
+``i + d``. A context row carries its itinerary, one bit per diagonal on which a tile needs it. After use it goes
+straight to the seat of its next such diagonal and waits there, so a row that few tiles touch seldom moves.
 """
 
 from __future__ import annotations

@@ -29,7 +29,7 @@ from fieldlens.runtime import SEED, materialize, small_frame, task_count
 from fieldlens.sources.store import Store
 
 DEGREE = 24
-# The lists start within cones that are nearest to about this many vectors. Each vector joins this many cones.
+# The lists start within cones that are nearest to about this many vectors. Each joins at least this many cones.
 CONE_ROWS, CONES_JOINED = 128, 3
 # A cone that more vectors join is dealt into parts of about this size.
 PART_ROWS = 1024
@@ -112,7 +112,7 @@ def _sample_bars(nodes: DataFrame, k: int, dimension: int) -> DataFrame:
 
 
 def _progress(found: DataFrame, links: DataFrame, bars: DataFrame, k: int) -> tuple[int, float, int, float]:
-    """A round's comparisons, the share of links that it renewed, the nodes with ``k`` links, and the sample's recall."""
+    """A round's comparisons, the share of links it renewed, the nodes with ``k`` links, and the sample's recall."""
     entries = links.where(F.col("rank") <= k).join(F.broadcast(bars), "node")
     hits = entries.agg(F.count_if(F.col("cosine") >= F.col("bar") - 1e-9)).scalar()
     totals = links.agg(F.zeroifnull(F.avg(F.col("is_new").cast("int"))), F.count_if(F.col("rank") == k))
@@ -124,11 +124,13 @@ def _in_cones(nodes: DataFrame, cones: Cells, degree: int) -> DataFrame:
         everyone = np.arange(len(part))[None]
         return _compare(everyone, np.array([len(part)]), part.sort_by("node"), degree)
 
-    visits = cones.visits(nodes.select("id", "node", "vector", F.lit(CONES_JOINED - 1.0).alias("reach")))
+    per_level = math.ceil(CONES_JOINED ** (1 / (1 + len(cones.inner_levels))))
+    visits = cones.visits(nodes.select("id", "node", "vector", F.lit(per_level - 1.0).alias("reach")))
     loads = visits.groupBy("cell").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     block = F.xxhash64("cell", F.pmod(F.xxhash64("cell", "node"), "parts")).alias("block")
     rows = lookup(visits.select("cell", "node"), loads, "cell", "inner").join(nodes.select("node", "packed"), "node")
-    return _by_block(rows.select("node", "packed", F.lit(_NO_FLOOR).alias("floor"), block)).applyInArrow(compare, _LINKS)
+    parts = rows.select("node", "packed", F.lit(_NO_FLOOR).alias("floor"), block)
+    return _by_block(parts).applyInArrow(compare, _LINKS)
 
 
 def _neighborhoods(links: DataFrame, n_nodes: int, degree: int, number: int, is_fresh: bool) -> DataFrame:
@@ -167,7 +169,7 @@ def _best_links(links: DataFrame | None, found: DataFrame, degree: int) -> DataF
     offers = found.select("node", "neighbor", "cosine", F.lit(True).alias("is_new")).where("node IS NOT NULL")
     if links is not None:
         offers = offers.union(links.select("node", "neighbor", "cosine", F.lit(False)))
-    distinct = offers.groupBy("node", "neighbor").agg(F.max("cosine").alias("cosine"), F.every("is_new").alias("is_new"))
+    distinct = offers.groupBy("node", "neighbor").agg(F.max("cosine"), F.every("is_new")).toDF(*offers.columns)
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), "neighbor"))
     return distinct.withColumn("rank", rank).where(F.col("rank") <= degree)
 
@@ -190,14 +192,15 @@ def _packed(vectors: pa.Array) -> pa.Array:
 
 
 def _compare(seats: np.ndarray, n_new: np.ndarray, vectors: pa.Table, degree: int) -> pa.Table:
-    """Each node's ``degree`` best links above its floor, between the first ``n_new`` of a row of ``seats`` and the rest.
+    """Each node's ``degree`` best links above its floor, from the first ``n_new`` of a row of ``seats`` to all.
 
     A seat is a row number of ``vectors``, or -1. A last row without a node says how many pairs were ``compared``.
     """
     units = np.frombuffer(b"".join(vectors["packed"].to_pylist())).reshape(len(vectors), -1)
     floors, nodes = vectors["floor"].fill_null(_NO_FLOOR).to_numpy(), vectors["node"].to_numpy()
     pairs, cosines = [np.empty(0, np.int64)], [np.empty(0)]
-    for chunk in in_chunks(np.argsort(-n_new)[: np.count_nonzero(n_new)], max(_PAIRS_AT_ONCE // seats.shape[1] ** 2, 1)):
+    with_news = np.argsort(-n_new)[: np.count_nonzero(n_new)]
+    for chunk in in_chunks(with_news, max(_PAIRS_AT_ONCE // seats.shape[1] ** 2, 1)):
         width, present = n_new[chunk[0]], units[seats[chunk]]
         own, other = seats[chunk, :width, None], seats[chunk, None, :]
         products = (present[:, :width] @ present.mT).round(COSINE_DECIMALS)

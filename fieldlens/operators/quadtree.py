@@ -1,4 +1,4 @@
-"""All points of a plane as a bounded number of point masses: the leaves of a quadtree that is fine where they are dense."""
+"""All points of a plane as a bounded number of masses: the leaves of a quadtree, fine where they are dense."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ class PointMasses:
         return replace(self, counts=self.counts - np.bincount(leaves[self.keys[leaves] == keys], None, len(self.keys)))
 
     def draw(self, size: int, random: np.random.Generator) -> np.ndarray:
-        """Places at even steps through the total mass, from a random start, so every point is as likely as any other."""
+        """Places at even steps through the total mass, from a random start, so all points are equally likely."""
         running = np.cumsum(self.counts)
         leaves = np.searchsorted(running[:-1], (np.arange(size) + random.random()) * running[-1] / size, "right")
         return self.centres[leaves] + self.spreads[leaves] * random.uniform(-1, 1, (size, 2))

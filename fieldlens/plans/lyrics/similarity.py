@@ -125,8 +125,8 @@ def vocabulary_map(vectors: DataFrame) -> DataFrame:
     projection, names = randomized_components(vectors), ("x", "y", "explained_1", "explained_2")
     if projection is None:
         return vectors.withColumns(dict.fromkeys(names, F.lit(0.0)))
-    columns = [*(projection.coordinate_of(axis, "vector") for axis in range(2)), *map(F.lit, projection.shares.tolist())]
-    return vectors.withColumns(dict(zip(names, columns, strict=True)))
+    coordinates = [projection.coordinate_of(axis, "vector") for axis in range(2)]
+    return vectors.withColumns(dict(zip(names, [*coordinates, *map(F.lit, projection.shares.tolist())], strict=True)))
 
 
 def _scores_and_vectors(corpus: DataFrame) -> list[DataFrame]:

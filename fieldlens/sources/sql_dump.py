@@ -62,7 +62,7 @@ def read_dump(spark: SparkSession, path: str, scratch: Store) -> dict[str, DataF
     declared = {_plain(name): dict(_columns(body)) for name, body in re.findall(_CREATE, _declarations(statements))}
 
     fields = F.transform(F.split("line", "\t"), _unescaped)
-    copied = [(*re.match(_COPY, first.line).groups(), lines.where(_between(first, end)), fields) for first, end in blocks]
+    copied = [(*re.match(_COPY, block[0].line).groups(), lines.where(_between(*block)), fields) for block in blocks]
     tables = {name: _typed(lines.limit(0), fields, list(types), types) for name, types in declared.items()}
     for quoted, listed, rows, values in [*copied, *_inserted(statements)]:
         if (name := _plain(quoted)) not in declared:

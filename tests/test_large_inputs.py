@@ -46,7 +46,8 @@ def test_one_csv_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
     ids=["blank_first_line", "crlf", "line_of_spaces", "cr"],
 )
 def test_a_csv_file_reads_alike_at_every_split_size(spark, tmp_path, line_end, before, between):
-    rows = [(number, ["x\r\ny", "x\ry", "x\n \ny", "z\r"][number % 4] if number % 5 == 0 else "p") for number in range(99)]
+    notes = ["x\r\ny", "x\ry", "x\n \ny", "z\r"]
+    rows = [(number, notes[number % 4] if number % 5 == 0 else "p") for number in range(99)]
     lines = [f'{between}{number},"{note}"' for number, note in rows]
     (tmp_path / "file.csv").write_bytes((before + line_end.join(["no,note", *lines])).encode())
     for split_bytes in (1 << 20, 101):

@@ -82,7 +82,7 @@ def test_rare_terms_are_trained_across_many_blocks(spark, at_scale):
 def test_every_tile_trains_once_an_epoch_and_only_the_rows_it_touches_travel(monkeypatch):
     n_blocks, epochs, random, trained = 7, 3, np.random.default_rng(3), Counter()
     model, tiles, itineraries = SkipGram(n_blocks, 1000, 4, 1), {}, {key: set() for key in range(140)}
-    for term, context in {(int(a), int(b) % 140) for a, b in zip(random.integers(140, size=400), random.zipf(1.3, 400))}:
+    for term, context in {(int(random.integers(140)), int(random.zipf(1.3)) % 140) for _ in range(400)}:
         tiles.setdefault((term % n_blocks, (context - term) % n_blocks), []).append((term, context))
         itineraries[context].add((context - term) % n_blocks)
 
