@@ -5,7 +5,7 @@ In each round, all that a vector links to or is linked from are compared with ea
 is likely to be near. That takes the same number of comparisons per vector however many vectors there are.
 
 A sample is searched exactly, and rounds go on until the graph finds enough of its true neighbours. Whenever the graph
-settles short of that, the lists are made longer. Every vector is indexed, and there is one method at every size.
+settles short of that, the lists are made longer and filled from new cones. There is one method at every size.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -28,7 +29,7 @@ from fieldlens.operators.vectors import as_matrix, in_chunks
 from fieldlens.runtime import SEED, materialize, small_frame, task_count
 from fieldlens.sources.store import Store
 
-DEGREE = 24
+DEGREE = 16
 # The lists start within cones that are nearest to about this many vectors. Each joins at least this many cones.
 CONE_ROWS, CONES_JOINED = 128, 3
 # A cone that more vectors join is dealt into parts of about this size.
@@ -39,7 +40,7 @@ STRANGERS = 2
 BLOCK_VECTORS = 65_536
 SAMPLE_ROWS = 1000
 # The graph has settled once a round renews less than this share of the links.
-SETTLED_SHARE = 0.03
+SETTLED_SHARE = 0.05
 
 _PAIRS_AT_ONCE = 1 << 18
 _NO_FLOOR = -2.0
@@ -83,7 +84,8 @@ def descend(vectors: DataFrame, k: int, dimension: int, recall: float, degree: i
             nothing = units.limit(0).selectExpr("id", "1 AS rank", "id AS neighbor_id", "1D AS cosine")
             return NeighborGraph(small_frame(spark, [], nothing.schema), 1.0, 0.0)
 
-        cones = Cells.fit(units, n_nodes, dimension, CONE_ROWS, SEED, _OverlappingCones)
+        draw_cones = partial(Cells.fit, units, n_nodes, dimension, CONE_ROWS, shape=_OverlappingCones)
+        cones = draw_cones(SEED)
         numbered = number_rows(cones.place(units), ["cell", "id"], "node", start=0)
         nodes = scratch.write("nodes", numbered.withColumn("packed", F.arrow_udf(_packed, "binary")("vector")))
         k = min(k, n_nodes - 1)
@@ -98,9 +100,11 @@ def descend(vectors: DataFrame, k: int, dimension: int, recall: float, degree: i
             if reached >= recall and n_complete == n_nodes:
                 return NeighborGraph(materialize(_named(links, nodes, k)), reached, compared / n_nodes)
             if renewed < SETTLED_SHARE:
-                degree, is_fresh = min(math.ceil(1.5 * degree), n_nodes), True
-            members = _neighborhoods(links, n_nodes, degree, number, is_fresh)
-            found, is_fresh = scratch.write("found", _local_joins(members, nodes, links, degree)), False
+                degree = min(math.ceil(1.5 * degree), n_nodes)
+                found = _in_cones(nodes, draw_cones(SEED + 1 + number), degree)
+            else:
+                found = _local_joins(_neighborhoods(links, n_nodes, degree, number, is_fresh), nodes, links, degree)
+            found, is_fresh = scratch.write("found", found), renewed < SETTLED_SHARE
 
 
 def _sample_bars(nodes: DataFrame, k: int, dimension: int) -> DataFrame:
@@ -140,9 +144,8 @@ def _neighborhoods(links: DataFrame, n_nodes: int, degree: int, number: int, is_
     reverse = links.withColumn("turn", turn).where(F.col("turn") <= degree).select("neighbor", "node", "is_new")
     strangers = (F.pmod(F.xxhash64("node", F.lit(number), F.lit(draw)), F.lit(n_nodes)) for draw in range(STRANGERS))
     others = F.explode(F.array("node", *(strangers if is_fresh else ())))
-    own = links.sparkSession.range(n_nodes).toDF("node").select("node", others, F.lit(False))
-    members = links.select("node", "neighbor", "is_new").union(reverse).union(own).toDF("pivot", "node", "is_new")
-    return members.withColumn("is_new", F.col("is_new") | is_fresh)
+    own = links.sparkSession.range(n_nodes).toDF("node").withColumn("other", others).selectExpr("*", "node != other")
+    return links.select("node", "neighbor", "is_new").union(reverse).union(own).toDF("pivot", "node", "is_new")
 
 
 def _local_joins(members: DataFrame, nodes: DataFrame, links: DataFrame, degree: int) -> DataFrame:
