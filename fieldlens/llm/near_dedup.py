@@ -77,8 +77,8 @@ def _components(docs: DataFrame, hasher: MinHasher, block_values: int, stash: St
 
     weight = (F.col("n_shingles") + hasher.n_bands * BAND_ROWS).alias("weight")
     postings = sets.select(F.explode("buckets").alias("bucket"), F.col("first").alias("doc_id"), weight)
-    sizes = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    members = stash(postings.join(stash(sizes.where("n > 1").drop("n")), "bucket"))
+    spans = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    members = stash(postings.join(stash(spans.where("leader < last").drop("last")), "bucket"))
     candidates = stash(members.groupBy("doc_id").agg(F.min("leader").alias("group"), F.max("weight").alias("weight")))
     full_sets = stash(_full_sets(docs.join(counted_ids(candidates), "doc_id", "left_semi"), hasher))
 
