@@ -8,6 +8,9 @@ joins for near duplicate detection", 2008: with tokens ordered by rarity, simila
 few, and their sizes and that token's positions bound their overlap. A parity sketch of each set bounds it
 once more. What passes all filters is verified on the words themselves.
 
+Short lines, as in logs, may have only common tokens. Similar sets also share a second token among their first few plus
+one, so a common token is joined together with each later one of these. That splits its holders over many keys.
+
 One earlier match is enough to remove a line. So lines are compared with the earliest holders of their tokens first,
 and only those without a match go on to ever longer stretches. A large group of similar lines never yields its pairs.
 """
@@ -15,6 +18,7 @@ and only those without a match go on to ever longer stretches. A large group of
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -41,6 +45,8 @@ RARITY_BUCKETS = 1 << 18
 FIRST_PARTNERS, PARTNER_GROWTH = 1, 32
 # From this many tokens on, a sketch of 64 bits stops telling unrelated sets apart, and it gets 64 more.
 WIDE_SKETCH_TOKENS = 72
+# A token is common if its bucket has this many times the mean count. Only sets of under 2 ** 5 tokens pair them up.
+COMMON_FACTOR, PAIRED_CLASSES = 64, 5
 
 # A line is named by its document and its slot: the line number in the upper half, a hash of the line in the lower.
 _PLACE = ["doc_id", "slot"]
@@ -86,7 +92,7 @@ def _with_removed_slots(docs: DataFrame, name: str, threshold: float) -> DataFra
     with scratch(docs.sparkSession) as stash:
         # Splitting and hashing cost more than counting and sketching, so both passes read one copy of their result.
         with cached(_token_sets(texts), StorageLevel.DISK_ONLY) as token_sets:
-            lines = stash(_sketches(token_sets, _rarity_table(token_sets), share))
+            lines = stash(_sketches(token_sets, *_rarity_table(token_sets), share))
         copies = stash(_later_copies(lines, stash))
         similar = _similar_to_earlier(lines.join(copies, _PLACE, "left_anti"), texts, share, stash)
         slots = stored(union_all([copies, *similar]).groupBy("doc_id").agg(F.collect_set("slot").alias(name)))
@@ -101,23 +107,28 @@ def _token_sets(texts: DataFrame) -> DataFrame:
     return lines.select("doc_id", _slot(F.col("line"), F.col("number")).alias("slot"), tokens.alias("tokens"))
 
 
-def _rarity_table(token_sets: DataFrame) -> Column:
-    """A constant array with the frequency level, 0 to 127, of each bucket of tokens, counted over all lines."""
+def _rarity_table(token_sets: DataFrame) -> tuple[Column, int]:
+    """A constant array with each bucket's frequency level, 0 to 127, over all lines, and the lowest common key."""
     tokens = token_sets.select(F.explode("tokens").alias("token"))
     counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
     level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
     levels = [0] * RARITY_BUCKETS
     for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
         levels[entry // 128] = entry % 128
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    mean = sum(2 ** (level / 2.5) for level in levels if level) / RARITY_BUCKETS
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+    return table, min(math.ceil(2.5 * math.log2(COMMON_FACTOR * max(mean, 1))), 127) << 56
 
 
 def _bucket(token_hash: Column) -> Column:
     return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
 
 
-def _sketches(token_sets: DataFrame, rarity: Column, share: Fraction) -> DataFrame:
-    """Per line with a word: its place, the size, hash and parities of its set, and its rarest tokens."""
+def _sketches(token_sets: DataFrame, rarity: Column, common: int, share: Fraction) -> DataFrame:
+    """Per line with a word: its place, the size, hash and parities of its set, and its rarest tokens.
+
+    ``first_common`` is the position of the first common token, if the prefix has one.
+    """
 
     def sort_key(token: Column) -> Column:
         # No level is null. Saying so lets Spark sort the keys as primitives.
@@ -135,15 +146,17 @@ def _sketches(token_sets: DataFrame, rarity: Column, share: Fraction) -> DataFra
     worded = token_sets.where(F.size("tokens") > 0)
     keyed = worded.select(*_PLACE, F.sort_array(F.transform("tokens", sort_key)).alias("keys"))
     size = F.size("keys")
-    # A similar set lacks at most this many tokens of the line, so it has one of the first that many plus one.
+    # A similar set lacks at most this many tokens of the line, so it has two of the first that many plus two.
     spare = _floor_of(size, 1 - share)
+    n_rare = F.size(F.filter("keys", lambda key: key < common))
     return keyed.select(
         *_PLACE,
         size.alias("size"),
         F.xxhash64("keys").alias("set_hash"),
         parity(lambda _: F.lit(1).cast("bigint")).alias("parity"),
         F.when(size >= WIDE_SKETCH_TOKENS, parity(lambda key: F.shiftright(key, 6).bitwiseAND(1))).alias("half_parity"),
-        F.transform(F.slice("keys", 1, (spare + 1).cast("int")), lambda key: F.hash(key)).alias("prefix"),
+        F.transform(F.slice("keys", 1, (spare + 2).cast("int")), lambda key: F.hash(key)).alias("prefix"),
+        F.when(F.col("keys")[spare] >= common, n_rare).alias("first_common"),
     )
 
 
@@ -163,14 +176,19 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     Two sets meet in the class of the smaller. The class is part of the join key, so most sets that the length and
     positional filters would tell apart are never compared.
     """
-    size = F.col("size")
+    size, position = F.col("size"), F.col("position")
     smallest = size - _floor_of(size, 1 - share)
-    largest = F.least(size, _floor_of(size - F.col("position"), (1 + share) / share) - size)
+    largest = F.least(size, _floor_of(size - position, (1 + share) / share) - size)
     classes = F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(largest)))
     tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    classed = tokens.withColumn("size_class", F.explode_outer(classes))
+    leading = tokens.where(position <= size - smallest)
+    # Sets so small that one shared token can make them similar are never paired.
+    is_paired = F.col("size_class").between(math.floor(math.log2(1 / share)) + 1, PAIRED_CLASSES - 1)
+    later = F.when(is_paired & (position >= F.col("first_common")), F.slice("prefix", position + 2, size))
+    classed = leading.withColumn("size_class", F.explode_outer(classes)).withColumn("second", F.explode_outer(later))
+    keyed = classed.withColumn("token", F.hash("token", "size_class", "second"))
     # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.
-    return classed.withColumn("token", F.hash("token", "size_class")).drop("set_hash", "prefix", "size_class")
+    return keyed.drop("set_hash", "prefix", "first_common", "size_class", "second")
 
 
 def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stash: Stash) -> list[DataFrame]:

@@ -1,9 +1,10 @@
 import random
+from fractions import Fraction
 from itertools import product
 
 import pytest
 
-from fieldlens.llm import jobs
+from fieldlens.llm import jobs, line_dedup
 from fieldlens.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_frame, with_clashing_columns, words
@@ -26,6 +27,15 @@ def test_lines_from_a_tiny_vocabulary_where_every_token_is_common(spark, at_scal
     assert_exact(dedup_lines(documents(spark, texts), threshold), texts, threshold)
 
 
+def test_lines_of_common_tokens_only_are_spread_over_many_join_keys(spark):
+    chance, share = random.Random(2), Fraction(4, 5)
+    lines = [" ".join(f"{field}={chance.randrange(25)}" for field in range(12)) for _ in range(4000)]
+    token_sets = line_dedup._token_sets(documents(spark, lines))
+    sketches = line_dedup._sketches(token_sets, *line_dedup._rarity_table(token_sets), share)
+    holders = [n for _, n in line_dedup._postings(sketches, share).groupBy("token").count().collect()]
+    assert max(holders) < len(lines) / 25 / 5 and sum(n * n for n in holders) < 50 * len(lines)
+
+
 def test_odd_texts_long_lines_a_large_group_and_the_threshold_itself(spark):
     common, long = prose(30, 2), prose(20_000, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "p q r s t", "s r q p p", "p q r"]
