@@ -4,6 +4,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from fieldlens.models.projection import distance_map
 from fieldlens.models.skip_gram import PAIRS, SkipGram, departures
@@ -79,6 +80,14 @@ def test_rare_terms_are_trained_across_many_blocks(spark, at_scale):
     assert unit["kite"] @ unit["sky3"] > unit["kite"] @ unit["sea3"]
 
 
+def test_seats_that_are_lost_after_every_round_are_replayed_to_the_same_vectors(spark, monkeypatch):
+    songs = np.random.default_rng(4).choice(list("abcdefgh"), (30, 6)).tolist()
+    corpus = small_frame(spark, enumerate(songs), "id int, terms array<string>")
+    expected = rows_of(word_vectors(corpus, epochs=2, block_terms=3))
+    monkeypatch.setattr(RDD, "persist", lambda seats, level: seats)
+    assert rows_of(word_vectors(corpus, epochs=2, block_terms=3)) == expected
+
+
 def test_every_tile_trains_once_an_epoch_and_only_the_rows_it_touches_travel(monkeypatch):
     n_blocks, epochs, random, trained = 7, 3, np.random.default_rng(3), Counter()
     model, tiles, itineraries = SkipGram(n_blocks, 1000, 4, 1), {}, {key: set() for key in range(140)}

@@ -45,6 +45,7 @@ def test_marks_late_evidence_damage_and_further_code_pages(spark):
     assert models.decode("é".encode("utf-8-sig")) == ("utf-8", "é")
     assert models.decode(b"") == ("utf-8", "")
     assert models.decode(b"1,2\n" * 500_000 + "Добро,3".encode("koi8-r"))[0] == "koi8-r"
+    # Deliberately damaged for the test: a stray NUL, and half a character at the end.
     assert models.decode("Добрый день\0, друг".encode()[:-1])[0] == "utf-8"
     assert models.decode("名前,都市\n山田,東京\n".encode("utf-16-be"))[0] == "utf-16-be"
     assert models.decode("μέρα,κόσμος".encode("iso-8859-7"))[0] == "iso-8859-7"
