@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from fieldlens.operators.ordering import number_rows
 from fieldlens.operators.shaping import conform_columns
 from fieldlens.plans.datasets.recovery import models_from_file
 from fieldlens.runtime import materialize
+from fieldlens.sources.charsets import ENCODINGS
 from fieldlens.sources.csv_files import read_csv
 from fieldlens.sources.files import read_binary_files, read_text_files
-from fieldlens.sources.mixed_csv import combine_by_title, parse_unmarked_csv_files
+from fieldlens.sources.mixed_csv import combine_by_title
 from fieldlens.sources.store import Store
 from fieldlens.sources.tables import SCHEMAS, read_table, table_path
+from fieldlens.sources.unmarked_csv import read_unmarked_csv
 
 WHOLE_FILE_TABLES = {"match_files": read_binary_files, "track_files": read_text_files}
 
@@ -50,14 +53,15 @@ def import_unmarked_csv(
     path: str,
     sample_path: str | None = None,
     out_dir: str | None = None,
+    encodings: Sequence[str] = ENCODINGS,
 ) -> DataFrame:
     """Turn CSV files that each have an unknown encoding, separator and column order into a new table.
 
     ``sample_path`` names UTF-8 text in their languages. Records that do not fit their file's header are kept in
-    ``malformed_records``. A task reads a file whole, so use ``import_table`` for very large files of a known dialect.
+    ``malformed_records``. Files may have any size, and any of the ``encodings``.
     """
-    models, store = models_from_file(spark, sample_path), Store.open(spark, out_dir)
-    parsed = parse_unmarked_csv_files(read_binary_files(spark, path), models.decode)
+    models, store = models_from_file(spark, sample_path, encodings), Store.open(spark, out_dir)
+    parsed = read_unmarked_csv(spark, path, models)
     plain = F.transform("header", lambda title: F.regexp_replace(F.lower(F.trim(title)), r"(?U)\W+", "_"))
     records = materialize(parsed.withColumn("header", plain))
     malformed = records.where("is_malformed").select("file_name", "record_no", "header", "fields")

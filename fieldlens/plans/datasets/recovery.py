@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from fieldlens.runtime import materialize, small_frame
 from fieldlens.sources.charsets import ENCODINGS, ByteModels
-from fieldlens.sources.files import read_binary_files
 from fieldlens.sources.mixed_csv import parse_unmarked_csv_files
 from fieldlens.sources.store import Store
+from fieldlens.sources.unmarked_csv import read_unmarked_csv
 
 
 def recover_csv_folder(
@@ -21,13 +21,13 @@ def recover_csv_folder(
     out_dir: str | None = None,
     encodings: Sequence[str] = ENCODINGS,
 ) -> DataFrame:
-    """Detect the encoding and separator of every file at ``path``, and recover its records.
+    """Detect the encoding and separator of every file at ``path``, however large, and recover its records.
 
     ``sample_path`` names UTF-8 text in the languages of the files, which makes the detection surer. The records are
     written to ``recovered_records``, and what was found for each file to ``detected_dialects``.
     """
     models = models_from_file(spark, sample_path, encodings)
-    return recover_records(read_binary_files(spark, path), models, Store.open(spark, out_dir))
+    return _stored(read_unmarked_csv(spark, path, models), Store.open(spark, out_dir))
 
 
 def models_from_file(spark: SparkSession, sample_path: str | None, encodings: Sequence[str] = ENCODINGS) -> ByteModels:
@@ -42,11 +42,15 @@ def recover_records(files: DataFrame, models: ByteModels, store: Store) -> DataF
     ``detected_dialects`` gets a row per file with its other columns, encoding, separator, and its counts of records and
     of those that do not fit the header. A file without records has only that row, with a null separator.
     """
-    records = materialize(parse_unmarked_csv_files(files, models.decode))
-    is_record = F.col("separator").isNotNull()
+    return _stored(parse_unmarked_csv_files(files, models.decode), store)
+
+
+def _stored(parsed: DataFrame, store: Store) -> DataFrame:
+    records, is_record = materialize(parsed), F.col("separator").isNotNull()
+    of_file = records.drop("header", "record_no", "fields", "is_malformed").columns
     outputs = {
         "recovered_records": records.where(is_record).select("file_id", "record_no", "encoding", "separator", "fields"),
-        "detected_dialects": records.groupBy(*files.drop("file_bytes").columns, "encoding", "separator").agg(
+        "detected_dialects": records.groupBy(of_file).agg(
             F.count_if(is_record).alias("n_records"), F.count_if("is_malformed").alias("n_malformed")
         ),
     }

@@ -3,7 +3,8 @@
 One aggregate counts the pairs of neighbouring characters in sample text of the expected languages. For a code page, a
 pair of bytes costs the bits of the two characters that it stands for there. Pairs that the sample lacks fall back on
 the characters' kinds: words keep to one script, and a capital seldom follows a small letter. UTF-8 and UTF-16 are told
-by their structure. A whole file is judged from its histogram of byte pairs, and the cheapest reading wins.
+by their structure, and encodings such as Shift-JIS by how often the sample has each character. A whole file is judged
+from its histogram of byte pairs, and the cheapest reading wins. Costs add up, so its parts can be judged side by side.
 """
 
 from __future__ import annotations
@@ -12,17 +13,26 @@ import codecs
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The first of these wins a tie, as for plain ASCII. Any other single-byte code page may be added.
+# The first of these wins a tie, as for plain ASCII. Other code pages and multi-byte encodings may be added.
 ENCODINGS = ("utf-8", "utf-16-le", "utf-16-be", "windows-1251", "koi8-r", "cp866", "iso-8859-1")
 # The cost in bits of what text does not hold, such as a NUL or a broken sequence. One of them does not decide.
 IMPOSSIBLE = 30.0
+# Pairs cannot show that a run of continuation bytes is too long. So UTF-8 pays this for every byte it cannot decode.
+UNDECODABLE = 8
 # An estimate counts for half after this many sample pairs, and never for more than this share.
 HALF_TRUST_PAIRS, MAX_TRUST = 20, 0.8
+# How often a character of a multi-byte encoding is taken to be followed by ASCII.
+ASCII_SHARE = 0.3
+# Costs are added as whole numbers of this many to the bit, so that no order of addition breaks a tie.
+UNITS_PER_BIT = 1024
+# A file is judged as if it followed these bytes, so that its first character begins a word.
+FILE_OPENING = b"\n\n"
 
 _MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
 _UNDEFINED = "\N{REPLACEMENT CHARACTER}"
@@ -39,9 +49,12 @@ class ByteModels:
     @classmethod
     def fit(cls, sample: DataFrame, text: str, encodings: Sequence[str] = ENCODINGS) -> ByteModels:
         """Learn from all of the column ``text``. Without any sample, the kinds of characters alone decide."""
-        pages = {name: bytes(range(256)).decode(name, "replace") for name in encodings if name not in _MARKS.values()}
-        if wide := [name for name, page in pages.items() if len(page) != 256]:
-            raise ValueError(f"{wide} are neither single-byte code pages nor one of {list(_MARKS.values())}")
+        legacy = [name for name in encodings if name not in _MARKS.values()]
+        pages = {name: page for name in legacy if len(page := bytes(range(256)).decode(name, "replace")) == 256}
+        wide = [name for name in legacy if name not in pages]
+        if unfit := [name for name in wide if not _extends_ascii(name)]:
+            raise ValueError(f"{unfit} are not single-byte, not stateless extensions of ASCII and not in {ENCODINGS}")
+        characters = _count_characters(sample, text) if wide else None
         alphabet = sorted({" ", _UNDEFINED, *map(_folded, "".join(pages.values()))})
         bits = _pair_bits(alphabet, _count_pairs(sample, text, alphabet))
 
@@ -49,21 +62,47 @@ class ByteModels:
             if name.startswith("utf-16"):
                 units = _code_unit_costs(alphabet).reshape(256, 256)
                 return [units.T if name.endswith("le") else units, np.zeros_like(units)]
+            if name in wide:
+                return [_multi_byte_costs(name, characters)] * 2
             return [_code_page_costs(pages[name], alphabet, bits) if name in pages else _utf8_costs()] * 2
 
         return cls(tuple(encodings), np.array(list(map(costs_of, encodings)), np.float16).reshape(len(encodings), -1))
 
     def decode(self, content: bytes) -> tuple[str, str]:
         """The likeliest encoding of a file and its text. A byte-order mark settles the matter and is dropped."""
-        for mark, encoding in _MARKS.items():
-            if content.startswith(mark):
-                return encoding, content[len(mark) :].decode(encoding, "replace")
-        padded = b"\n\n" + content + b"\n"
-        pairs = (np.frombuffer(padded, ">u2", (len(padded) - offset) // 2, offset) for offset in (0, 1))
+        if encoding := marked_encoding(content):
+            return encoding, content.decode(encoding, "replace")[1:]
+        encoding = self.encodings[self.cost(FILE_OPENING + content + b"\n")[0].argmin()]
+        return encoding, content.decode(encoding, "replace")
+
+    def cost(self, content: bytes) -> np.ndarray:
+        """The cost of some bytes in each encoding: one row for a start at an even offset, and one for an odd."""
+        pairs = (np.frombuffer(content, ">u2", (len(content) - offset) // 2, offset) for offset in (0, 1))
         counts = np.concatenate([np.bincount(part, minlength=1 << 16) for part in pairs])
         present = np.flatnonzero(counts)
-        encoding = self.encodings[(self.costs[:, present] @ counts[present].astype(float)).argmin()]
-        return encoding, content.decode(encoding, "replace")
+        bits = np.array([self.costs[:, present], self.costs[:, present ^ (1 << 16)]], float)
+        n_undecodable = len(content) - len(content.decode("utf-8", "ignore").encode())
+        penalties = [UNITS_PER_BIT * UNDECODABLE * n_undecodable * (name == "utf-8") for name in self.encodings]
+        return np.rint(UNITS_PER_BIT * bits).astype(np.int64) @ counts[present] + penalties
+
+
+def marked_encoding(content: bytes) -> str | None:
+    """The encoding whose byte-order mark the bytes begin with, if any."""
+    return next((encoding for mark, encoding in _MARKS.items() if content.startswith(mark)), None)
+
+
+def _extends_ascii(name: str) -> bool:
+    """Whether an encoding leaves ASCII as it is, and writes a character alike whatever comes before it."""
+    return "a\n日日".encode(name, "ignore") == b"a\n" + 2 * "日".encode(name, "ignore")
+
+
+def _count_characters(sample: DataFrame, text: str) -> np.ndarray:
+    """How often each code point of the basic plane beyond ASCII occurs."""
+    characters = F.explode(F.regexp_extract_all(text, F.lit(r"[\x{80}-\x{d7ff}\x{e000}-\x{ffff}]"), 0))
+    counts = np.zeros(1 << 16)
+    for character, n in sample.select(characters.alias("character")).groupBy("character").count().collect():
+        counts[ord(character)] = n
+    return counts
 
 
 def _count_pairs(sample: DataFrame, text: str, alphabet: Sequence[str]) -> np.ndarray:
@@ -124,9 +163,34 @@ def _code_page_costs(page: str, alphabet: Sequence[str], bits: np.ndarray) -> np
     return np.where(is_plain & is_plain[:, None], 0.0, bits[np.ix_(places, places)])
 
 
+def _multi_byte_costs(name: str, counts: np.ndarray) -> np.ndarray:
+    """The cost of each byte after each, in text whose characters are drawn by their ``counts`` in the sample."""
+    codes = {point: code for point in range(0x80, len(counts)) if (code := chr(point).encode(name, "ignore"))}
+    seen, leads = counts[list(codes)], np.array([code[0] for code in codes.values()])
+    # These encodings keep common characters under the same first bytes, which so vouch for those that the sample lacks.
+    by_lead = np.bincount(leads, seen)[leads] / np.bincount(leads)[leads]
+    shares = (1 - ASCII_SHARE) * _blend(seen[None], _blend(by_lead[None], np.ones((1, len(codes)))))[0]
+
+    within, opens, closes, is_plain = np.zeros((256, 256)), np.zeros(256), np.zeros(256), _plain_bytes()
+    for code, share in zip(codes.values(), shares, strict=True):
+        opens[code[0]] += share
+        closes[code[-1]] += share
+        for pair in pairwise(code):
+            within[pair] += share
+    # Which ASCII character comes is free, as it is in the code pages.
+    opens[is_plain] = ASCII_SHARE
+    closes[is_plain] += ASCII_SHARE / is_plain.sum()
+    occurs = within.sum(axis=1) + closes
+    chances = (within + np.outer(closes, opens)) / np.where(occurs > 0, occurs, 1)[:, None]
+    return np.where(is_plain & is_plain[:, None], 0.0, -np.log2(np.maximum(chances, 2**-IMPOSSIBLE)))
+
+
+def _plain_bytes() -> np.ndarray:
+    return np.array([code < 0x80 and _kind(chr(code)) != _CONTROL for code in range(256)])
+
+
 def _utf8_costs() -> np.ndarray:
-    byte = np.arange(256)
-    is_plain = np.array([code < 0x80 and _kind(chr(code)) != _CONTROL for code in range(256)])
+    byte, is_plain = np.arange(256), _plain_bytes()
     continues, leads = (byte >= 0x80) & (byte <= 0xBF), (byte >= 0xC2) & (byte <= 0xF4)
     is_legal = np.outer(byte <= 0xBF, is_plain | leads) | np.outer(leads | continues, continues)
     return np.where(is_legal, np.where(continues, 4.0, 0.0), IMPOSSIBLE)

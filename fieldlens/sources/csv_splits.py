@@ -7,9 +7,10 @@ chaining these reports through the file tells every split its case. Records that
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,45 @@ _Split = tuple[str, int]
 _PEEKED_BYTES = 1 << 16
 
 
+class Dialect(NamedTuple):
+    """A file's ``encoding``, and the ``separators`` after any of which a quotation mark opens a quoted field."""
+
+    encoding: str
+    separators: Sequence[str]
+
+    @property
+    def left_open(self) -> str:
+        """The pattern of a line in which, after any number of whole fields, a quote is opened and not closed."""
+        characters, ends = re.escape("".join(self.separators)), "|".join(map(re.escape, self.separators))
+        return f'^(?:(?:"(?:[^"]|"")*")?(?:[^"{characters}][^{characters}]*)?(?:{ends}))*"(?:[^"]|"")*$'
+
+
 def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Every ``record`` of the UTF-8 files at ``path``, with its ``file`` and its ``number`` there from 0.
 
     A record ends at any CR or LF outside quotes, and one of nothing but spaces does not count.
     """
-    line_end = _usual_line_end(spark, path)
-    lines = spark.read.text(path, lineSep=line_end.decode()).select(
+    line_end = usual_line_end(spark, path)
+    return cut_records(scan_lines(spark, path, line_end), line_end, lambda _: Dialect("utf-8", [separator]))
+
+
+def scan_lines(spark: SparkSession, path: str, line_end: bytes) -> DataFrame:
+    """The bytes of each ``line`` before a ``line_end``, with its ``file`` and the ``start`` of its split."""
+    return spark.read.text(path, lineSep=line_end.decode()).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("start"),
         F.col("value").cast("binary").alias("line"),
     )
-    other = f'[^"{re.escape(separator)}][^{re.escape(separator)}]*'
-    # A line ends inside quotes if, after any number of whole fields, a field opens a quote and does not close it.
-    left_open = f'^(?:(?:"(?:[^"]|"")*")?(?:{other})?{re.escape(separator)})*"(?:[^"]|"")*$'
+
+
+def cut_records(lines: DataFrame, line_end: bytes, dialect_of: Callable[[str], Dialect]) -> DataFrame:
+    """:func:`read_records` for scanned ``lines``, each file cut at the character ``line_end`` in its own encoding."""
+    spark = lines.sparkSession
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), parts in groupby(_by_split(batches, line_end), lambda part: part[0]):
-            is_open, n_records = [False, True], [0, 0]
-            for _, part in parts:
+        for (file, start), runs in lines_by_split(batches):
+            is_open, n_records, left_open = [False, True], [0, 0], dialect_of(file).left_open
+            for part in _readable(runs, start, dialect_of(file).encoding, line_end):
                 is_filled = _is_filled(part)
                 for case, is_open_after in enumerate(_open_after(part, left_open)[np.array(is_open, int)]):
                     is_open[case] = bool(is_open_after[-1])
@@ -59,9 +80,9 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(beginnings)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, start), parts in groupby(_by_split(batches, line_end), lambda part: part[0]):
-            is_open, number = shared.value[file, start]
-            for turn, (_, part) in enumerate(parts):
+        for (file, start), runs in lines_by_split(batches):
+            (is_open, number), left_open = shared.value[file, start], dialect_of(file).left_open
+            for turn, part in enumerate(_readable(runs, start, dialect_of(file).encoding, line_end)):
                 is_open_after = _open_after(part, left_open)[int(is_open)]
                 matters = is_open_after | _is_filled(part)
                 part, is_open_after = part.filter(matters), is_open_after[matters]
@@ -82,10 +103,10 @@ def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "turn", "text"))).text
     joined = pieces.where("NOT is_whole").groupBy("file", "number").agg(F.array_join(in_order, "").alias("text"))
     records = pieces.where("is_whole").select(joined.columns).union(joined)
-    return records.select("file", "number", F.rtrim("text", F.lit("\r\n")).alias("record"))
+    return records.select("file", "number", F.rtrim(F.make_valid_utf8("text"), F.lit("\r\n")).alias("record"))
 
 
-def _usual_line_end(spark: SparkSession, path: str) -> bytes:
+def usual_line_end(spark: SparkSession, path: str) -> bytes:
     """Where the scan may cut the files. That decides how evenly tasks are loaded, and never what the records are."""
     context = spark.sparkContext
     for name in spark.read.text(path).inputFiles()[:1]:
@@ -97,6 +118,23 @@ def _usual_line_end(spark: SparkSession, path: str) -> bytes:
     return b"\n"
 
 
+def lines_by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, Iterator[pa.Array]]]:
+    """Each split that a task scans, with its lines in consecutive runs."""
+    for split, runs in groupby(_runs(batches), lambda run: run[0]):
+        yield split, (lines for _, lines in runs)
+
+
+def _readable(runs: Iterator[pa.Array], start: int, encoding: str, line_end: bytes) -> Iterator[pa.Array]:
+    """The runs of a split in UTF-8, as lines with their endings. The scan itself drops the byte-order mark of UTF-8."""
+    for turn, lines in enumerate(runs):
+        if encoding != "utf-8":
+            texts = [line.decode(encoding, "replace") for line in lines.to_pylist()]
+            if start == turn == 0:
+                texts[0] = texts[0].removeprefix("\N{BYTE ORDER MARK}")
+            lines = pa.array(texts, lines.type)
+        yield _with_endings(lines, line_end)
+
+
 def _with_endings(scanned: pa.Array, line_end: bytes) -> pa.Array:
     """Lines that were cut at ``line_end``, cut at the other of CR and LF too, each with the character that ends it."""
     other_end = b"\r\n".replace(line_end, b"")
@@ -109,14 +147,14 @@ def _is_filled(lines: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(lines, r"[^ \r\n]").to_numpy(False)
 
 
-def _by_split(batches: Iterator[pa.RecordBatch], line_end: bytes) -> Iterator[tuple[_Split, pa.Array]]:
-    """The lines in order and with their endings, in runs that lie within one split."""
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, pa.Array]]:
+    """The lines in order, in runs that lie within one split."""
     for batch in batches:
         files, starts = batch["file"], batch["start"]
         changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         firsts = [0, *(row + 1 for row in pc.indices_nonzero(changes).to_pylist())]
         for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=True):
-            yield (files[first].as_py(), starts[first].as_py()), _with_endings(batch["line"][first:end], line_end)
+            yield (files[first].as_py(), starts[first].as_py()), batch["line"][first:end]
 
 
 def _open_after(lines: pa.Array, left_open: str) -> np.ndarray:

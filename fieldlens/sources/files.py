@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def read_binary_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, file_name, received_at, file_bytes)`` for the files at ``path``, a folder or a pattern."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    return _per_file(spark, path, F.col("content").alias("file_bytes"))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, file_name, received_at, file, size)`` without opening any file. Scans name it by ``file``."""
+    return _per_file(spark, path, F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, file_name, file_text)`` for the UTF-8 files at ``path``, a folder or a pattern."""
     text = F.make_valid_utf8(F.col("file_bytes").cast("string"))
     return read_binary_files(spark, path).select("file_id", "file_name", text.alias("file_text"))
+
+
+def _per_file(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        *more,
+    )

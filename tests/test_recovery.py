@@ -1,15 +1,19 @@
 import csv
 import io
+import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldlens.plans.datasets.importing import import_unmarked_csv
 from fieldlens.plans.datasets.recovery import recover_csv_folder, recover_records
 from fieldlens.runtime import small_frame
 from fieldlens.sources.charsets import ENCODINGS, ByteModels
-from fieldlens.sources.mixed_csv import SNIFFED_SEPARATORS
-from tests.support import read_pandas, rows_of
+from fieldlens.sources.files import read_binary_files
+from fieldlens.sources.mixed_csv import SNIFFED_SEPARATORS, parse_unmarked_csv_files
+from fieldlens.sources.unmarked_csv import read_unmarked_csv
+from tests.support import read_pandas, rows_of, session_settings
 
 # Records made up for the tests. Every separator also occurs inside the fields.
 RECORDS = [
@@ -19,6 +23,38 @@ RECORDS = [
     ["3", "", " two\r\nlines\n"],
 ]
 
+# Sentences written for the tests. The first text of a language is its sample, and the others are held out.
+JAPANESE = (
+    "今日は天気がよいので、友達と公園へ行きました。サッカーの試合は午後三時に始まります。東京の人口は日本で一番多い。",
+    "明日の会議はありません",
+    "大阪のスタジアムは満員でした",
+    "新しい選手がチームに入った",
+)
+SIMPLIFIED = (
+    "今天天气很好，我和朋友一起去了公园。足球比赛下午三点开始。北京是中国的首都，有很多大学和历史建筑。",
+    "明天的会议已经取消了",
+    "上海的体育场坐满了观众",
+    "这个球队来了一名新队员",
+)
+TRADITIONAL = (
+    "今天天氣很好，我和朋友一起去了公園。足球比賽下午三點開始。台北有很多大學和歷史建築。",
+    "明天的會議已經取消了",
+    "高雄的體育場坐滿了觀眾",
+    "這個球隊來了一名新隊員",
+)
+KOREAN = (
+    "오늘은 날씨가 좋아서 친구와 함께 공원에 갔습니다. 축구 경기는 오후 세 시에 시작합니다. 서울에는 대학교가 많이 있다.",
+    "내일 회의는 취소되었습니다",
+    "부산 경기장은 관중으로 가득 찼다",
+    "새로운 선수가 팀에 들어왔다",
+)
+EAST_ASIAN = {"shift_jis": JAPANESE, "euc_jp": JAPANESE, "gbk": SIMPLIFIED, "big5": TRADITIONAL, "euc_kr": KOREAN}
+
+
+def in_splits_of(spark, n_bytes):
+    settings = {"spark.sql.files.maxPartitionBytes": n_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    return session_settings(spark, settings)
+
 
 def models_of(spark, texts, encodings=ENCODINGS):
     return ByteModels.fit(small_frame(spark, [(text,) for text in texts], "text string"), "text", encodings)
@@ -50,7 +86,7 @@ def test_marks_late_evidence_damage_and_further_code_pages(spark):
     assert models.decode("名前,都市\n山田,東京\n".encode("utf-16-be"))[0] == "utf-16-be"
     assert models.decode("μέρα,κόσμος".encode("iso-8859-7"))[0] == "iso-8859-7"
     with pytest.raises(ValueError, match="single-byte"):
-        models_of(spark, [], ["shift_jis"])
+        models_of(spark, [], ["utf-32-le"])
 
 
 def test_a_folder_of_every_encoding_and_separator_is_recovered(spark, tmp_path, store):
@@ -96,3 +132,61 @@ def test_files_of_different_dialects_become_one_typed_table(spark, tmp_path, sto
     assert rows_of(store.read("malformed_records"), "fields") == [(["cut off"],)]
     known = import_unmarked_csv(spark, str(tmp_path), "stadiums", str(folder))
     assert rows_of(known) == [(1, "Заречье", "Тверь", None, 900), (2, "Écluse", None, None, 12)]
+
+
+def test_files_read_in_many_splits_give_what_they_give_whole(spark, tmp_path, at_scale):
+    chance, models = random.Random(1), models_of(spark, ["Заря над речкой", "École Müller"])
+    # In UTF-16, the first letter has the byte of a line feed and the emoji takes two units.
+    records = [RECORDS[0], *chance.choices([*RECORDS[1:], ["4", "Њ 🙂", "стих\n" * 90]], k=16)]
+
+    def written(encoding, separator):
+        text = io.StringIO()
+        csv.writer(text, delimiter=separator).writerows(records)
+        return text.getvalue().encode(encoding, "replace")
+
+    files = {
+        "little": written("utf-16-le", ";"),
+        "big": written("utf-16-be", "\t"),
+        "it's marked 100%": written("utf-16", ":"),
+        "page": written("koi8-r", "|"),
+        "late evidence": b"no;name\n" + b"1;2\n" * 300 + "3;Заречье".encode("cp866"),
+        # The quote opens a field only if the comma is the separator, and would then swallow the last two lines.
+        "stray quote": b"a;b\n" + b"1;2\n" * 200 + b'3;x,"y\n4;5\n6;7\n',
+        # Deliberately damaged for the test: marked as UTF-8, but continued in a code page.
+        "damaged": "a,b\n".encode("utf-8-sig") + "1,Заречье\n".encode("windows-1251"),
+        "blank": b"\n\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    whole = parse_unmarked_csv_files(read_binary_files(spark, str(tmp_path)), models.decode)
+    assert [row.fields for row in whole.where("file_name LIKE '%little'").orderBy("record_no").collect()] == records
+
+    expected = rows_of(whole)
+    with in_splits_of(spark, 501):
+        assert rows_of(read_unmarked_csv(spark, str(tmp_path), models), *whole.columns) == expected
+
+
+def test_one_unmarked_file_is_read_by_many_tasks_even_with_bare_carriage_returns(spark, tmp_path):
+    rows = [["no", "team"], *([str(number), "Заречье"] for number in range(300))]
+    (tmp_path / "old").write_bytes("\r".join(map("|".join, rows)).encode("utf-16-le"))
+    with in_splits_of(spark, 999):
+        records = read_unmarked_csv(spark, str(tmp_path), models_of(spark, []))
+        assert rows_of(records, "record_no", "fields") == list(enumerate(rows))
+        assert records.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_multi_byte_encodings_are_told_apart_by_one_unseen_sentence(spark, tmp_path):
+    encodings, samples = [*ENCODINGS, *EAST_ASIAN], sorted({texts[0] for texts in EAST_ASIAN.values()})
+    models = models_of(spark, [*samples, "Заря над речкой", "École Müller"], encodings)
+    for encoding, (_, *sentences) in EAST_ASIAN.items():
+        for text in (f"7,{sentence}\n" for sentence in sentences):
+            assert models.decode(text.encode(encoding)) == (encoding, text)
+    for encoding in ENCODINGS:
+        assert models.decode(as_csv(",").encode(encoding, "replace"))[0] == encoding
+
+    # In Shift-JIS, the second byte of the first letter is that of the bar.
+    (tmp_path / "old.csv").write_bytes("no|note\n1|ポストの前で待っています\n".encode("shift_jis"))
+    (tmp_path / "sample.txt").write_text("\n".join(samples))
+    paths = (str(tmp_path / name) for name in ("old.csv", "sample.txt"))
+    table = import_unmarked_csv(spark, str(tmp_path), "notes", *paths, encodings=encodings)
+    assert rows_of(table, "no", "note") == [(1, "ポストの前で待っています")]
