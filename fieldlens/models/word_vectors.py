@@ -12,6 +12,7 @@ run on co-partitioned RDDs, because a DataFrame forgets its partitioning in a Py
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 import pickle
@@ -22,10 +23,11 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldlens.models.skip_gram import PAIRS, TERMS, Item, SkipGram, departures
+from fieldlens.models.snapshots import Snapshots
 from fieldlens.operators.corpus import count_terms
 from fieldlens.operators.vectors import as_arrow
 from fieldlens.runtime import SEED, materialize, small_frame
@@ -60,8 +62,18 @@ def word_vectors(
     min_count: int = MIN_COUNT,
     block_terms: int = BLOCK_TERMS,
     seed: int = SEED,
+    store: Store | None = None,
 ) -> DataFrame:
-    """``(term, n, vector)`` for the whole :func:`vocabulary`. Contexts never cross documents."""
+    """``(term, n, vector)`` for the whole :func:`vocabulary`. Contexts never cross documents.
+
+    A ``store`` keeps the vectors, and the state at most once an epoch. For the same documents and settings, a later
+    call reads the vectors from there or goes on from that state, with the very result of an unbroken run.
+    """
+    settings = {"settings": [dimension, window, epochs, min_count, block_terms, seed]}
+    snapshots = store and Snapshots(store, settings | {"corpus": _checksum(corpus)})
+    if snapshots and (finished := snapshots.result()) is not None:
+        return finished
+
     terms = materialize(vocabulary(corpus, min_count).withColumn("key", F.xxhash64("term")))
     n_terms, n_words = terms.agg(F.count("*"), F.sum("n")).first()
     if not n_terms:
@@ -75,10 +87,19 @@ def word_vectors(
         log.info("training %d terms on %d pairs in %d blocks", n_terms, n_pairs, model.n_blocks)
 
         pairs = _placed_pairs(counted, model.n_blocks)
-        seats = _train(model, _first_state(terms, pairs, model), _tiles(pairs, model.n_blocks, scratch), epochs)
+        n_done, state = snapshots.latest() if snapshots else (0, None)
+        seats = _restored(state, model.n_blocks) if n_done else _first_state(terms, pairs, model)
+        rounds = range(n_done, epochs * model.n_blocks)
+        seats = _train(model, seats, _tiles(pairs, model.n_blocks, scratch), rounds, snapshots)
         blocks = seats.flatMap(lambda item: [(pickle.dumps(item[1][1]),)] if item[1][0] == TERMS else [])
         vectors = blocks.toDF("block binary").mapInArrow(_vector_rows, "key bigint, vector array<float>")
-        return materialize(terms.join(vectors, "key").select("term", "n", "vector"))
+        named = terms.join(vectors, "key").select("term", "n", "vector")
+        return snapshots.finish(named) if snapshots else materialize(named)
+
+
+def _checksum(corpus: DataFrame) -> str:
+    """A sum over the documents, so that their order does not count and their repeats do."""
+    return str(corpus.agg(F.sum(F.xxhash64("terms").cast("decimal(28)"))).first()[0])
 
 
 def _count_pairs(corpus: DataFrame, window: int) -> DataFrame:
@@ -133,9 +154,11 @@ def _seated(items: DataFrame, n_blocks: int) -> RDD[Item]:
     return items.rdd.map(lambda row: (row.seat, pickle.loads(row.item))).partitionBy(n_blocks)
 
 
-def _train(model: SkipGram, seats: RDD[Item], tiles: Sequence[RDD[Item]], epochs: int) -> RDD[Item]:
-    """The seats after all rounds. A lost seat is replayed from the last checkpoint and the rows sent to it since."""
-    for numbers in batched(range(epochs * model.n_blocks), _ROUNDS_PER_CHECKPOINT):
+def _train(
+    model: SkipGram, seats: RDD[Item], tiles: Sequence[RDD[Item]], rounds: range, snapshots: Snapshots | None
+) -> RDD[Item]:
+    """The seats after the rounds. A lost seat is replayed from the last checkpoint and the rows sent to it since."""
+    for numbers in batched(rounds, _ROUNDS_PER_CHECKPOINT):
         kept = []
         for number in numbers:
             arrivals = seats.mapPartitions(departures).partitionBy(model.n_blocks)
@@ -149,10 +172,29 @@ def _train(model: SkipGram, seats: RDD[Item], tiles: Sequence[RDD[Item]], epochs
         finally:
             for state in kept:
                 state.unpersist()
-        log.info("finished round %d of %d", numbers[-1] + 1, epochs * model.n_blocks)
+        n_done = numbers[-1] + 1
+        log.info("finished round %d of %d", n_done, rounds.stop)
+        if snapshots and n_done < rounds.stop and n_done // model.n_blocks > numbers[0] // model.n_blocks:
+            snapshots.keep(n_done, seats.map(_as_row).toDF("seat int, kind string, diagonal int, rows binary"))
     return seats
 
 
+def _as_row(item: Item) -> tuple[int, str, int | None, bytes]:
+    """An item in NumPy's file format. Unlike a pickle, that is safe to load from a folder that others can write to."""
+    seat, (kind, thing) = item
+    diagonal, rows = (None, thing) if kind == TERMS else thing
+    np.save(file := io.BytesIO(), rows)
+    return seat, kind, diagonal, file.getvalue()
+
+
+def _restored(state: DataFrame, n_blocks: int) -> RDD[Item]:
+    def as_item(row: Row) -> Item:
+        rows = np.load(io.BytesIO(row.rows))
+        return row.seat, (row.kind, rows if row.kind == TERMS else (row.diagonal, rows))
+
+    return state.rdd.map(as_item).partitionBy(n_blocks)
+
+
 def _vector_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in map(pickle.loads, batch["block"].to_pylist()):

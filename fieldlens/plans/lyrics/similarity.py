@@ -1,4 +1,7 @@
-"""Word vectors of the lyrics, and what they say about which words are used alike."""
+"""Word vectors of the lyrics, and what they say about which words are used alike.
+
+Jobs that are given one ``out_dir`` share the vectors in its ``word_model``, which are learnt anew if the songs change.
+"""
 
 from __future__ import annotations
 
@@ -27,11 +30,15 @@ MAP_TERMS = 15
 DEFAULT_PROBES = ("брат", "курю", "дым", "холодный")
 FREQUENT_PROBES = 10
 THESAURUS_RECALL = 0.95
+WORD_MODEL = "word_model"
+
 
+def lyrics_word_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn a skip-gram vector for every recurring term.
 
-def lyrics_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a skip-gram vector for every recurring term."""
-    return word_vectors(materialize(song_terms(spark, data_dir)))
+    In an ``out_dir``, they are kept as ``word_model`` for the other lyrics jobs, and a stopped run is resumed.
+    """
+    return _vectors_of(materialize(song_terms(spark, data_dir)), out_dir)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS, dimension: int = 64) -> DataFrame:
@@ -41,14 +48,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = SIMILAR_WORDS,
 
 
 def lyrics_similar_words(
-    spark: SparkSession, data_dir: str, probes: Sequence[str] = DEFAULT_PROBES, frequent: int = FREQUENT_PROBES
+    spark: SparkSession,
+    data_dir: str,
+    probes: Sequence[str] = DEFAULT_PROBES,
+    frequent: int = FREQUENT_PROBES,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Give the five most similar terms, with both vectors, for the ``probes`` and the most ``frequent`` terms.
 
     A word without a vector gets one row of rank 0.
     """
     corpus = materialize(song_terms(spark, data_dir))
-    vectors = word_vectors(corpus).select("term", "vector")
+    vectors = _vectors_of(corpus, out_dir).select("term", "vector")
     leading = count_terms(corpus).orderBy(F.desc("n"), "term").limit(frequent).select("term")
     similar = similar_words(leading.union(name_list(spark, "term", probes)).distinct(), vectors)
     answers = materialize(similar.toDF("probe", "rank", "neighbor", "cosine"))
@@ -57,9 +68,11 @@ def lyrics_similar_words(
     return answers.select("probe", "rank", "neighbor", "cosine", "probe_vector", "neighbor_vector")
 
 
-def lyrics_thesaurus(spark: SparkSession, data_dir: str, recall: float = THESAURUS_RECALL) -> DataFrame:
+def lyrics_thesaurus(
+    spark: SparkSession, data_dir: str, recall: float = THESAURUS_RECALL, out_dir: str | None = None
+) -> DataFrame:
     """List five similar terms for every term, from a graph refined until it finds the ``recall`` share of them."""
-    vectors = word_vectors(materialize(song_terms(spark, data_dir))).select(F.col("term").alias("id"), "vector")
+    vectors = lyrics_word_vectors(spark, data_dir, out_dir).select(F.col("term").alias("id"), "vector")
     nearest = descend(vectors, SIMILAR_WORDS, DIMENSION, recall).rows
     lists = nearest.groupBy("id").agg(F.collect_list(F.struct("rank", "neighbor_id", "cosine")).alias("similar"))
     similar = F.sort_array(F.coalesce("similar", F.array()))
@@ -68,14 +81,14 @@ def lyrics_thesaurus(spark: SparkSession, data_dir: str, recall: float = THESAUR
     )
 
 
-def lyrics_word_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def lyrics_word_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place the 15 best TF-IDF terms that have a vector on a plane, with similar words close together."""
-    return word_map(*_scores_and_vectors(materialize(song_terms(spark, data_dir))))
+    return word_map(*_scores_and_vectors(materialize(song_terms(spark, data_dir)), out_dir))
 
 
-def lyrics_vocabulary_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def lyrics_vocabulary_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place every term on the first two principal axes of the word vectors, with the variance that these explain."""
-    return vocabulary_map(lyrics_word_vectors(spark, data_dir))
+    return vocabulary_map(lyrics_word_vectors(spark, data_dir, out_dir))
 
 
 def analyse_lyrics(
@@ -87,7 +100,7 @@ def analyse_lyrics(
     ``word_map``, and ``probe_words``: the neighbours of the caller's ``probes``, flagged if they have no vector.
     """
     corpus = materialize(song_terms(spark, data_dir))
-    scores, vectors = _scores_and_vectors(corpus)
+    scores, vectors = _scores_and_vectors(corpus, out_dir)
     asked = name_list(spark, "term", set(probes))
     similar = materialize(similar_words(scores.select("term").union(asked).distinct(), vectors))
     outputs = {
@@ -129,8 +142,12 @@ def vocabulary_map(vectors: DataFrame) -> DataFrame:
     return vectors.withColumns(dict(zip(names, [*coordinates, *map(F.lit, projection.shares.tolist())], strict=True)))
 
 
-def _scores_and_vectors(corpus: DataFrame) -> list[DataFrame]:
+def _vectors_of(corpus: DataFrame, out_dir: str | None) -> DataFrame:
+    return word_vectors(corpus, store=Store.open(corpus.sparkSession, out_dir).child(WORD_MODEL) if out_dir else None)
+
+
+def _scores_and_vectors(corpus: DataFrame, out_dir: str | None) -> list[DataFrame]:
     def scores() -> DataFrame:
         return materialize(top_terms(tfidf(corpus, SONG), MAX_FEATURES).select("term", "rank", "score"))
 
-    return run_together(corpus.sparkSession, [scores, lambda: word_vectors(corpus)])
+    return run_together(corpus.sparkSession, [scores, lambda: _vectors_of(corpus, out_dir)])

@@ -8,6 +8,7 @@ from pyspark import RDD
 
 from fieldlens.models.projection import distance_map
 from fieldlens.models.skip_gram import PAIRS, SkipGram, departures
+from fieldlens.models.snapshots import Snapshots
 from fieldlens.models.word_vectors import word_vectors
 from fieldlens.plans.lyrics import similarity, terms, terms_sql
 from fieldlens.runtime import small_frame
@@ -88,6 +89,37 @@ def test_seats_that_are_lost_after_every_round_are_replayed_to_the_same_vectors(
     assert rows_of(word_vectors(corpus, epochs=2, block_terms=3)) == expected
 
 
+def test_a_stopped_run_is_resumed_to_the_same_vectors_and_then_reused(spark, store, monkeypatch, caplog):
+    songs = np.random.default_rng(4).choice(list("abcdefgh"), (30, 6)).tolist()
+
+    def rounds_and_vectors(songs, store):
+        caplog.clear()
+        with caplog.at_level("INFO", "fieldlens"):
+            corpus = small_frame(spark, enumerate(songs), "id int, terms array<string>")
+            vectors = rows_of(word_vectors(corpus, epochs=4, block_terms=3, store=store))
+        return [record.args[0] for record in caplog.records if record.msg.startswith("finished round")], vectors
+
+    rounds, expected = rounds_and_vectors(songs, None)
+    with monkeypatch.context() as stopping, pytest.raises(AttributeError, match="finish"):
+        stopping.delattr(Snapshots, "finish")
+        rounds_and_vectors(songs, store)
+    assert rounds == [10, 12]
+    assert rounds_and_vectors(songs, store) == ([12], expected)
+    assert rounds_and_vectors(songs[::-1], store) == ([], expected)
+    assert rounds_and_vectors([["other"]], store) == ([], [])
+
+
+def test_a_failed_snapshot_leaves_the_one_before_and_another_run_finds_none(spark, store):
+    snapshots = Snapshots(store, {"corpus": "1"})
+    for steps in (1, 2):
+        snapshots.keep(steps, spark.range(steps))
+    with pytest.raises(Exception, match="disk full"):
+        snapshots.keep(3, spark.range(1).where("raise_error('disk full') IS NULL"))
+    steps, state = snapshots.latest()
+    assert steps == state.count() == 2 and snapshots.result() is None
+    assert Snapshots(store, {"corpus": "2"}).latest() == (0, None)
+
+
 def test_every_tile_trains_once_an_epoch_and_only_the_rows_it_touches_travel(monkeypatch):
     n_blocks, epochs, random, trained = 7, 3, np.random.default_rng(3), Counter()
     model, tiles, itineraries = SkipGram(n_blocks, 1000, 4, 1), {}, {key: set() for key in range(140)}
@@ -151,6 +183,7 @@ def test_the_whole_analysis(spark, small_dir, small_vectors, store):
     assert store.read("word_counts").count() == store.read("corpus_statistics").first().n_songs
     assert store.read("word_map").count() == 15
     assert_same_rows(similarity.lyrics_word_map(spark, small_dir), store.read("word_map"))
+    assert rows_of(similarity.lyrics_word_vectors(spark, small_dir, store.root)) == sorted(map(tuple, small_vectors))
 
     mapped = store.read("word_map").toPandas()
     spaces = (mapped[["x", "y"]].to_numpy(), np.array([unit[term] for term in mapped.term]))
