@@ -92,6 +92,9 @@ JOBS: tuple[Job, ...] = (
     attendance.train_attendance_forest,
     attendance.grow_exact_attendance_forest,
     attendance.attendance_feature_importances,
+    attendance.attendance_permutation_importances,
+    attendance.attendance_out_of_bag,
+    attendance.explain_attendance_predictions,
     attendance.predict_attendance,
     attendance.select_attendance_model,
     attendance.predict_with_selected_model,
