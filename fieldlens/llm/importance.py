@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.batches import limit_transfers, map_texts, slices
-from fieldlens.llm.columns import text_of
-from fieldlens.llm.scratch import stored
+from fieldlens.llm.columns import named, text_of
+from fieldlens.llm.scratch import counted_ids, stored
 from fieldlens.operators.ordering import number_rows
 from fieldlens.runtime import SEED, run_together
 
@@ -156,6 +156,15 @@ def resample(
     return everyone.select("doc_id", "n_features", "weight", "score", rank)
 
 
+def keep_drawn(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """All columns of the rows of ``docs`` that have a rank in the ``draw`` of :func:`resample`.
+
+    Rows that share an id stay if any of them was drawn, and rows without an id go.
+    """
+    drawn = stored(draw.where(F.col("rank").isNotNull()).select("doc_id"))
+    return docs.join(counted_ids(drawn), "doc_id", "left_semi").select(*map(named, docs.columns))
+
+
 def gumbel_noise(seed: int) -> Column:
     """A standard Gumbel draw in thousandths, from the first 32 bits of the SHA-256 of ``<seed>:<doc_id>``."""
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256)

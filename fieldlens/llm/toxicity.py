@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.llm.batches import PerWorker, limit_transfers, map_texts, run_starts, slices
-from fieldlens.llm.columns import text_of
+from fieldlens.llm.columns import named, text_of
 from fieldlens.llm.ftrl import Coordinates, Ftrl, Learner
 from fieldlens.llm.scratch import scratch
 from fieldlens.llm.shingles import GOLDEN, hash_plain_words, mix
@@ -157,6 +157,11 @@ class ToxicityModel:
         scored = map_texts(docs, compute, "score double", keep)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
+    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """All columns of the rows whose :meth:`score` is below ``threshold``. Nothing is shuffled."""
+        packed = docs.select(F.struct(*map(named, docs.columns)).alias("row"), "text")
+        return self.score(packed, keep=["row"]).where(F.col("score") < threshold).select("row.*")
+
     def save(self, store: Store, name: str = "toxicity_model") -> None:
         """Keep the model as one small document."""
         store.write_parameters(name, asdict(self))

@@ -49,7 +49,9 @@ def test_the_draw_equals_a_plain_one(spark, at_scale, hashing):
     target = [prose(30, 30), None, "", prose(25, 25).upper()]
     docs = with_clashing_columns(rows_frame(spark, rows)).selectExpr("*", "0 AS weight", "0 AS score", "0 AS place")
     result = importance.resample(docs, documents(spark, target), 40, hashing, seed=7)
-    assert Counter(rows_of(result)) == draw_one_by_one(rows, target, 40, hashing, 7)
+    assert Counter(rows_of(result)) == (expected := draw_one_by_one(rows, target, 40, hashing, 7))
+    drawn = [doc_id for doc_id, *_, rank in expected if rank]
+    assert_same_rows(importance.keep_drawn(docs, result), docs.where(F.col("doc_id").isin(drawn)))
 
 
 def test_equal_scores_go_to_the_smaller_id(spark, monkeypatch):

@@ -11,7 +11,7 @@ from fieldlens.llm.ftrl import Coordinates, Ftrl, Learner
 from fieldlens.llm.toxicity import Features, ToxicityModel, labelled_texts
 from fieldlens.runtime import small_frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, rows_frame, with_clashing_columns, words
-from tests.support import read_pandas, rows_of
+from tests.support import assert_same_rows, read_pandas, rows_of
 
 SMALL = Features(bits=18)
 LABELLED = "doc_id bigint, text string, toxic int"
@@ -89,6 +89,8 @@ def test_odd_rows_are_learnt_from_and_scored(spark):
     assert len(scored) == len(rows) and all(0 < value < 1 for value in score.values())
     assert score[0] == score[1] == score[2] and score[None] == score[52] > 0.5
     assert score[50] < score[51] < 0.5
+    harmless = [doc_id for doc_id, value in score.items() if value < 0.5]
+    assert_same_rows(model.drop_toxic(docs), docs.where(docs.doc_id.isin(harmless)))
 
 
 def test_labels_are_merged_per_document_and_bounded(spark):
