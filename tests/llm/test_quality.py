@@ -1,5 +1,7 @@
+import math
 import random
 
+import regex
 from pyspark.sql import functions as F
 
 from fieldlens.llm import jobs, jobs_sql, quality
@@ -44,6 +46,32 @@ def test_each_rule_rejects_its_own_kind_and_the_filter_agrees(spark):
     assert not any(node in plan_of(kept) for node in ("Python", "Arrow", "Pandas"))
 
 
+def is_good(text):
+    """The verdict of all standard rules, each worked out in plain Python."""
+    text = text or ""
+    n_words, n_chars, n_symbols, _, n_repeated = brute_force.base_measures(text)
+    if n_words < 20 or 100 * n_repeated > 30 * n_words:
+        return False
+    lines = [line for line in text.split("\n") if line.encode().split()]
+    distinct = set(lines)
+    n_insults = sum(word in quality.INSULTS for word in regex.findall(r"\p{L}+", text.lower()))
+    faults = [
+        n_symbols > 0.1 * n_words,
+        not 3 <= n_chars / n_words <= 12,
+        len(regex.findall(r"\p{Lu}", text)) > 0.5 * n_chars,
+        len(regex.findall(r"[^\p{L}\p{M}\x20\x09-\x0D]", text)) > 0.4 * n_chars,
+        len(distinct) < 0.7 * len(lines) and sum(map(len, distinct)) < 0.8 * sum(map(len, lines)),
+        len(set(text.encode().split())) < math.sqrt(n_words),
+        n_insults >= 2 and n_insults > 0.005 * n_words,
+    ]
+    return not any(faults)
+
+
+def test_the_cascade_keeps_what_passes_every_rule_one_by_one(spark, medium_dir):
+    texts = [*ODD_TEXTS, *SPOILED.values(), *read_pandas(medium_dir, "documents").text]
+    assert rows_of(quality.assess(documents(spark, texts)), "doc_id", "kept") == list(enumerate(map(is_good, texts)))
+
+
 def test_rules_are_ordered_by_what_they_add_per_cost():
     # Rule 1 rejects the most but is dear. Rule 2 only rejects what the cheaper rule 0 has taken already.
     outcomes = {(True, True, True, False): 10, (False, True, False, False): 30, (False, False, False, True): 2}
