@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -61,6 +61,26 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action makes. They are watched, because Spark may soon remove them."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes = [Path(folder) for folder in disk.localDirsString()], {}
+
+    def look() -> int:
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+        return sum(sizes.values())
+
+    before = look()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], 0.1).not_done:
+            look()
+    running.result()
+    return look() - before
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns and the same rows in any order, doubles up to rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
