@@ -28,7 +28,12 @@ SAMPLE_PER_CELL = 32
 MAX_SAMPLE_NUMBERS = 1 << 23
 MAX_INNER_DEPTH = 10
 CENTRE_PASSES = 4
+# Adjacent cells form a district, whose residents hold at most about this many numbers.
+DISTRICT_NUMBERS = 1 << 19
+MIN_DISTRICTS = 16
 
+# A visit is one number: its district, followed by a bit for each of that district's cells.
+_MAX_DISTRICT_CELLS = 32
 _ROUTED_AT_ONCE = 1024
 
 
@@ -120,6 +125,7 @@ class Cones:
 
 
 Shape = type[Splits] | type[Cones]
+Combine = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -158,19 +164,51 @@ class Cells:
 
     def visits(self, df: DataFrame) -> DataFrame:
         """Each row once per ``cell`` that is within its ``reach``, a column that is dropped."""
+        return self._routed(df, _cell_lists)
+
+    def join_within_reach(
+        self, visitors: DataFrame, residents: DataFrame, combine: Combine, schema: StructType, cell_size: Sequence[int]
+    ) -> DataFrame:
+        """Bring ``visitors`` to the placed ``residents`` of all cells within their ``reach``, a district at a time.
+
+        The more cells there are, the more of them a row reaches. But these lie together, so it is shuffled only once
+        per district. ``combine(visits, residents)`` learns from :func:`meetings` who visits which cell. ``cell_size``
+        is the rows and the dimension of a cell.
+        """
+        n_cells = self.top.count << sum(depth for depth, _ in self.inner_levels)
+        most = min(_MAX_DISTRICT_CELLS, DISTRICT_NUMBERS // math.prod(cell_size), n_cells // MIN_DISTRICTS)
+        bits = max(most, 1).bit_length() - 1
+        cell = F.col("cell")
+        visits = self._routed(visitors, partial(_district_lists, bits)).withColumns(
+            {"cell": F.shiftright(cell, _MAX_DISTRICT_CELLS), "_members": cell % (1 << _MAX_DISTRICT_CELLS)}
+        )
+        residents = residents.withColumns({"cell": F.shiftright(cell, bits), "_member": cell % (1 << bits)})
+        return join_cells(visits, residents, combine, schema, 2 * cell_size[0] << bits)
+
+    def _routed(self, df: DataFrame, last_lists: Callable[..., pa.Array]) -> DataFrame:
+        """Lead the rows through all levels. ``cell`` is each entry of the lists that the last one makes."""
         schema = StructType(list(df.schema)).add("cells", ArrayType(LongType())).toNullable()
 
         def one_per_cell(routed: DataFrame) -> DataFrame:
             # Visits are read several times. Stored before the explode, they are routed once and take little room.
             return materialize(routed).select(*df.columns, F.explode("cells").alias("cell"))
 
-        visits = one_per_cell(df.mapInArrow(partial(_route_batches, self.top), schema))
-        for depth, level in self.inner_levels:
-            route = partial(_route_inside, type(self.top), depth)
+        top_lists, *inner_lists = *[_cell_lists] * len(self.inner_levels), last_lists
+        visits = one_per_cell(df.mapInArrow(partial(_route_batches, top_lists, self.top), schema))
+        for lists, (depth, level) in zip(inner_lists, self.inner_levels, strict=True):
+            route = partial(_route_inside, lists, type(self.top), depth)
             visits = one_per_cell(join_cells(visits, level, route, schema, _ROUTED_AT_ONCE))
         return visits.drop("reach")
 
 
+def meetings(visits: pa.Table, residents: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell of a district that has both, the row numbers of its visits and of its residents."""
+    wanted, members = visits["_members"].to_numpy(), residents["_member"].to_numpy()
+    for member in np.flatnonzero(np.bincount(members)):
+        if len(rows := np.flatnonzero(wanted >> member & 1)):
+            yield rows, np.flatnonzero(members == member)
+
+
 def rows_per_cell(n_rows: int, least: int, most: int) -> int:
     """A cell size in the given range: the ``most``, unless that would keep only a few tasks busy."""
     return min(most, max(math.ceil(n_rows / MIN_CELLS), least))
@@ -179,7 +217,7 @@ def rows_per_cell(n_rows: int, least: int, most: int) -> int:
 def join_cells(
     visits: DataFrame,
     residents: DataFrame,
-    combine: Callable[[pa.Table, pa.Table], pa.Table],
+    combine: Combine,
     schema: StructType,
     part_rows: int,
 ) -> DataFrame:
@@ -217,16 +255,25 @@ def _cell_lists(splits: Splits | Cones, rows: pa.Table | pa.RecordBatch, first_c
     return pa.ListArray.from_arrays(offsets, first_cell + boxes[np.argsort(owners, kind="stable")])
 
 
-def _route_batches(top: Splits | Cones, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _district_lists(bits: int, splits: Splits | Cones, rows: pa.Table | pa.RecordBatch, first: int = 0) -> pa.Array:
+    owners, boxes = splits.boxes_within(as_matrix(rows["vector"]), rows["reach"].to_numpy())
+    owners, boxes = np.divmod(np.sort(owners * splits.count + boxes), splits.count)
+    districts, members = np.divmod(first + boxes, 1 << bits)
+    starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(districts, prepend=-1))
+    visits = districts[starts] << _MAX_DISTRICT_CELLS | np.bitwise_or.reduceat(1 << members, starts)
+    return pa.ListArray.from_arrays(np.append(0, np.bincount(owners[starts]).cumsum()).astype(np.int32), visits)
+
+
+def _route_batches(lists: Callable, top: Splits | Cones, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in in_chunks(batch, _ROUTED_AT_ONCE):
-            yield chunk.append_column("cells", _cell_lists(top, chunk))
+            yield chunk.append_column("cells", lists(top, chunk))
 
 
-def _route_inside(shape: Shape, depth: int, rows: pa.Table, stored: pa.Table) -> pa.Table:
+def _route_inside(lists: Callable, shape: Shape, depth: int, rows: pa.Table, stored: pa.Table) -> pa.Table:
     if stored.num_rows:
         splits = shape(*(as_matrix(matrix.values) for matrix in stored["matrices"][0].values))
     else:
         # A cell that the sample missed is small enough to stay whole.
         splits = shape.from_sample(as_matrix(rows["vector"][:1]), 0)
-    return rows.append_column("cells", _cell_lists(splits, rows, rows["cell"][0].as_py() << depth))
+    return rows.append_column("cells", lists(splits, rows, rows["cell"][0].as_py() << depth))

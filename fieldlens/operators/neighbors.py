@@ -2,13 +2,14 @@
 
 Space is cut into cells of about equally many candidates. A first pass finds each query's k-th distance inside
 its own cell, which no true neighbour can exceed. A second pass sends the query only to the cells within that
-radius. Both passes are equi-joins of blocks of bounded size, and crowded cells are split over many tasks.
+radius, once for each district of adjacent cells. Both passes are equi-joins of blocks of bounded size, and crowded
+cells are split over many tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlens.functions.values import is_finite
-from fieldlens.operators.cells import Cells, Cones, Splits, join_cells, rows_per_cell
+from fieldlens.operators.cells import Cells, Cones, Splits, join_cells, meetings, rows_per_cell
 from fieldlens.operators.vectors import as_matrix, fingerprint, in_chunks, squared_distances, squared_length
 from fieldlens.runtime import SEED, materialize, run_together, small_frame
 
@@ -33,7 +34,7 @@ MAX_SCAN_QUERIES = 16_384
 # Cosines are compared and reported with this many decimals. Beyond them, scaling a vector changes the digits.
 COSINE_DECIMALS = 12
 
-_CHUNK_ROWS = 256
+_CHUNK_ROWS, _RANKED_AT_ONCE = 256, 8192
 # Distances from a matrix product are trusted only up to this relative error; finalists are measured again.
 _ROUNDING = 1e-11
 
@@ -91,10 +92,13 @@ def nearest_neighbors(
     cells = Cells.fit(pool, n_rows, dimension, cell_rows, SEED, Cones if metric.is_angular else Splits)
     unbounded, part_rows = queries.withColumn("radius", F.lit(math.inf)), 2 * cell_rows
     blocks, visits = run_together(pool.sparkSession, [partial(cells.place, side) for side in (pool, unbounded)])
-    if not cells.is_single:
+    if cells.is_single:
+        pairs = join_cells(visits, blocks, partial(_nearest_in_block, wanted, metric), schema, part_rows)
+    else:
         bounded = join_cells(visits, blocks, partial(_bound_radius, wanted), unbounded.schema.toNullable(), part_rows)
-        visits = cells.visits(bounded.withColumn("reach", F.nanvl(reach * F.col("radius"), F.col("radius"))))
-    pairs = join_cells(visits, blocks, partial(_nearest_in_block, wanted, metric), schema, part_rows)
+        visitors = bounded.withColumn("reach", F.nanvl(reach * F.col("radius"), F.col("radius")))
+        search = partial(_nearest_in_district, wanted, metric)
+        pairs = cells.join_within_reach(visitors, blocks, search, schema, (cell_rows, dimension))
     return _ranked(pairs, k, exclude_self)
 
 
@@ -165,18 +169,34 @@ def _bound_radius(k: int, queries: pa.Table, block: pa.Table) -> pa.Table:
 
 
 def _nearest_in_block(k: int, metric: Metric, queries: pa.Table, block: pa.Table) -> pa.Table:
-    block = block.sort_by("id")
+    return _nearest_met(k, metric, queries, block.sort_by("id"), [(np.arange(len(queries)), np.arange(len(block)))])
+
+
+def _nearest_in_district(k: int, metric: Metric, queries: pa.Table, block: pa.Table) -> pa.Table:
+    block, parts = block.sort_by("id"), list(in_chunks(queries, _RANKED_AT_ONCE)) or [queries]
+    return pa.concat_tables(_nearest_met(k, metric, part, block, meetings(part, block)) for part in parts)
+
+
+def _nearest_met(
+    k: int, metric: Metric, queries: pa.Table, block: pa.Table, met: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.Table:
+    """Each query's ``k`` nearest of a block in id order. ``met`` has the row numbers of both sides to compare."""
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+
+    def best(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray) -> list[np.ndarray]:
+        order = np.lexsort((columns, distances, rows))
+        is_kept = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k
+        return [side[order[is_kept]] for side in (rows, columns, distances)]
+
     if block.num_rows and queries.num_rows:
         left, right, radius = as_matrix(queries["vector"]), as_matrix(block["vector"]), queries["radius"].to_numpy()
         own, theirs = as_matrix(queries[metric.column]), as_matrix(block[metric.column])
-        for chunk in in_chunks(np.arange(len(left)), _CHUNK_ROWS):
-            rows, columns = _finalists(left[chunk], radius[chunk], right, k)
-            distances = metric.distances(own[chunk[rows]], theirs[columns])
-            # The sort is stable and the block is in id order, so ties go to the smaller id.
-            best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-            found.append((chunk[rows[best]], columns[best], distances[best]))
-    rows, columns, distances = (np.concatenate(part) for part in zip(*found, strict=True))
+        for visitors, residents in met:
+            for chunk in in_chunks(visitors, _CHUNK_ROWS):
+                rows, columns = _finalists(left[chunk], radius[chunk], right[residents], k)
+                rows, columns = chunk[rows], residents[columns]
+                found.append(best(rows, columns, metric.distances(own[rows], theirs[columns])))
+    rows, columns, distances = best(*(np.concatenate(part) for part in zip(*found, strict=True)))
     pairs = block.drop_columns({"vector", metric.column}).take(columns).rename_columns({"id": "neighbor_id"})
     return pairs.append_column("id", queries["id"].take(rows)).append_column("distance", pa.array(distances))
 

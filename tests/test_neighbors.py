@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
 from fieldlens.operators import cells, neighbors
-from fieldlens.operators.cells import Cones, Splits
+from fieldlens.operators.cells import Cones, Splits, meetings
 from fieldlens.operators.neighbor_graph import descend
 from fieldlens.operators.neighbors import cosine_neighbors, nearest_neighbors
 from fieldlens.plans.lab.diagnosis import knn_diagnosis
@@ -136,3 +138,23 @@ def test_a_tie_for_the_last_neighbor_goes_to_the_smaller_id(spark, tmp_path):
             readings = {**dict.fromkeys(MEASURES, 1), "osmo": 37 * group + offset}
             samples.append({"sample_id": len(samples), "target": target, **readings})
     assert rows_of(knn_diagnosis(spark, add_rows(tmp_path, "lab_samples", samples)), "probability") == [(0.6,)] * 40
+
+
+def test_a_row_travels_once_to_a_district_and_meets_all_cells_in_its_reach(spark):
+    points = np.random.default_rng(5).normal(size=(1024, 4))
+    table = frame_of(spark, points)
+    boxes, visitors = cells.Cells.fit(table, len(points), 4, 4, seed=1), table.selectExpr("*", "0.8D AS reach")
+
+    def cells_met(visits, residents):
+        met = [[] for _ in range(len(visits))]
+        for rows, columns in meetings(visits, residents):
+            for row in rows:
+                met[row].append(residents["home"][columns[0]].as_py())
+        return visits.append_column("met", pa.array(met, pa.list_(pa.int64())))
+
+    residents = boxes.place(table).selectExpr("*", "cell AS home")
+    schema = StructType.fromDDL("id bigint, met array<bigint>")
+    visits = boxes.join_within_reach(visitors, residents, cells_met, schema, (4, 4)).collect()
+    expected = rows_of(boxes.visits(visitors), "id", "cell")
+    assert sorted((row.id, cell) for row in visits for cell in row.met) == expected
+    assert len(visits) < len(expected) / 3
