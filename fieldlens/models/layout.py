@@ -1,30 +1,34 @@
 """A two-dimensional layout that keeps neighbours together, with the objective of UMAP (McInnes et al., 2018).
 
-The layout is relaxed as a graph job. Each sweep cuts the plane into tiles of bounded size and joins every edge to
-the current positions of its ends. Tiles then move their own points for many epochs while all other points stand
-still, and push on the tile as the masses of a quadtree that each sweep sums up afresh. The tiles differ from sweep to
-sweep, so their borders leave no seams.
+The layout is relaxed as a graph job. Each sweep cuts the plane into tiles of bounded size. A tile gets the edge lists
+of its points, and once each the positions of their neighbours in other tiles. Tiles then move their own points for many
+epochs while all other points stand still, and push on the tile as the masses of a quadtree that each sweep sums up
+afresh. The tiles differ from sweep to sweep, so their borders leave no seams.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import principal_components
+from fieldlens.operators.bundles import bundled, unbundled
 from fieldlens.operators.cells import Cells, rows_per_cell
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.quadtree import PointMasses
 from fieldlens.operators.vectors import Points, as_arrow, as_matrix, map_vectors, uniform_draw
-from fieldlens.runtime import SEED, materialize, task_count
+from fieldlens.runtime import SEED, cached, materialize, task_count
 from fieldlens.sources.store import Store
 
 # The layout has settled once a sweep lowers the strain on its edges by less than this share.
@@ -63,17 +67,20 @@ def neighbor_layout(
     if points.n_distinct <= 1:
         return positions.select(coordinates)
 
-    edges, curve = materialize(fuzzy_edges(graph)), _closeness_curve(min_dist)
+    curve = _closeness_curve(min_dist)
     tile_rows = rows_per_cell(points.n_distinct, MIN_TILE_ROWS, tile_rows)
     # Two tables take turns. A checkpoint would hand on its size estimate, which the joins square in every sweep.
-    with Store.scratch(graph.sparkSession) as store:
+    with Store.scratch(graph.sparkSession) as store, cached(_edge_lists(fuzzy_edges(graph))) as edges:
+        # A filled cache is known to be partitioned by id, so positions come to the lists and not both to each other.
+        edges.count()
 
         def swept(earlier: DataFrame, sweep: int, rates: tuple[float, float]) -> DataFrame:
             earlier = earlier.select("id", "vector")
             tiles = Cells.fit(earlier, points.n_distinct, 2, tile_rows, seed + sweep)
             field = PointMasses.of(earlier, math.ceil(points.n_distinct / masses))
             relaxation = _Relaxation(sweep, rates, seed, points.n_distinct, *curve, field)
-            return store.write(f"positions-{sweep % 2}", _sweep(earlier, edges, tiles, relaxation))
+            with _sweep(earlier, edges, tiles, relaxation) as moved:
+                return store.write(f"positions-{sweep % 2}", moved)
 
         strain = math.inf
         for sweep in range(MAX_SWEEPS):
@@ -110,7 +117,14 @@ def fuzzy_edges(graph: DataFrame) -> DataFrame:
     directed = scored.select("id", F.inline(F.arrays_zip("neighbor_id", "strength")))
     both_ways = F.stack(F.lit(2), "id", "neighbor_id", "neighbor_id", "id").alias("id", "neighbor_id")
     either = 1 - F.product(1 - F.col("strength"))
-    return directed.select(both_ways, "strength").groupBy("id", "neighbor_id").agg(either.alias("strength"))
+    by_start = directed.select(both_ways, "strength").repartition(task_count(graph.sparkSession), "id")
+    return by_start.groupBy("id", "neighbor_id").agg(either.alias("strength"))
+
+
+def _edge_lists(edges: DataFrame) -> DataFrame:
+    """One row per ``id``, with the ``neighbor_id`` and the ``strength`` of its edges as arrays."""
+    lists = edges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("neighbor_id", "strength"))).alias("edges"))
+    return lists.select("id", "edges.neighbor_id", "edges.strength").sortWithinPartitions("id")
 
 
 def _starting_positions(points: Points, seed: int) -> DataFrame:
@@ -126,13 +140,39 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
     return columns.select("id", F.array(*shaken).alias("vector"))
 
 
-def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> DataFrame:
-    ends = positions.select(F.col("id").alias("neighbor_id"), F.col("vector").alias("neighbor_vector"))
+@contextmanager
+def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> Iterator[DataFrame]:
+    """Yield the next positions. Until the block ends, the edge lists stay at the tiles that they were sent to."""
     starts = tiles.place(positions).withColumn("cell", F.col("cell").cast("int"))
-    placed = edges.join(ends, "neighbor_id").join(starts, "id")
-    by_tile = placed.repartitionById(task_count(edges.sparkSession), "cell").groupBy("cell")
-    schema = positions.schema.toNullable().add("strain", "double")
-    return by_tile.applyInArrow(lambda rows: relaxation.relax(rows), schema)
+    with cached(_by_tile(edges.join(starts, "id"))) as members:
+        wanted = members.groupBy("cell").applyInArrow(_foreign_ends, starts.select("id", "cell").schema.toNullable())
+        ends = _by_tile(materialize(wanted).join(positions, "id"))
+        paired, schema = members.groupBy("cell").cogroup(ends.groupBy("cell")), positions.schema.toNullable()
+        yield paired.applyInArrow(lambda a, b: relaxation.relax(_tile_edges(a, b)), schema.add("strain", "double"))
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return bundled(rows, "cell").repartitionById(task_count(rows.sparkSession), "cell")
+
+
+def _foreign_ends(members: pa.Table) -> pa.Table:
+    """``(id, cell)`` for each point outside a tile to which any of its edges lead."""
+    points = unbundled(members["bundle"].to_pylist())
+    ends = pc.unique(pc.list_flatten(points["neighbor_id"]))
+    ends = ends.filter(pc.invert(pc.is_in(ends, points["id"])))
+    return pa.table({"id": ends, "cell": pa.repeat(members["cell"][0], len(ends))})
+
+
+def _tile_edges(members: pa.Table, ends: pa.Table) -> pa.Table:
+    """The edges that start in a tile, with the positions of both ends, from the bundles of its members and ends."""
+    points = unbundled(members["bundle"].to_pylist())
+    others = [unbundled(ends["bundle"].to_pylist())] if len(ends) else []
+    known = pa.concat_tables([points.select(["id", "vector"]), *others], promote_options="permissive")
+    edges = points.select(["id", "vector"]).take(pc.list_parent_indices(points["neighbor_id"]))
+    for name in ("neighbor_id", "strength"):
+        edges = edges.append_column(name, pc.list_flatten(points[name]))
+    edges = edges.append_column("neighbor_vector", known["vector"].take(pc.index_in(edges["neighbor_id"], known["id"])))
+    return edges.append_column("cell", pa.repeat(members["cell"][0], len(edges))).drop_null()
 
 
 def _memberships(distances: np.ndarray) -> np.ndarray:

@@ -5,11 +5,12 @@ from fieldlens.models import layout
 from fieldlens.models.kernels import KernelMap
 from fieldlens.operators import neighbors
 from fieldlens.operators.quadtree import PointMasses
+from fieldlens.operators.vectors import Points
 from fieldlens.plans.wines import maps, placing
 from fieldlens.plans.wines.measures import MEASURES
 from fieldlens.runtime import small_frame
 from tests import brute_force
-from tests.support import add_rows, assert_same_rows, read_pandas
+from tests.support import add_rows, assert_same_rows, read_pandas, shuffled_bytes
 
 
 def wine_matrix(data_dir, *also_filled):
@@ -181,3 +182,12 @@ def test_the_masses_of_a_quadtree_push_like_all_points(spark):
 
     stand_ins = masses.without(points[is_own]).draw(20_000, random)
     np.testing.assert_allclose(push_on_tile(stand_ins), push_on_tile(points[~is_own]), atol=0.005)
+
+
+def test_a_sweep_shuffles_an_edge_once_and_without_the_positions_of_its_ends(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_SWEEPS", 1)
+    monkeypatch.setattr(layout, "COOLING_SWEEPS", 1)
+    points = Points.of(spark.range(2000).selectExpr("id", "array(sin(id), cos(3 * id)) AS vector"))
+    steps = spark.range(2000).selectExpr("id", "explode(sequence(1, 50)) AS step")
+    graph = steps.selectExpr("id", "(id + step * step) % 2000 AS neighbor_id", "abs(sin(id * step)) AS distance")
+    assert 0 < shuffled_bytes(spark, lambda: layout.neighbor_layout(points, graph)) < 55 * 200_000
