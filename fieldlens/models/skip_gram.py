@@ -29,6 +29,8 @@ _STEP_PAIRS, _SHARED_NEGATIVES = 512, 32
 
 # The seat that a thing belongs to, its kind, and the thing. Context rows come with the diagonal that they wait for.
 Item = tuple[int, tuple[str, Any]]
+# The distinct keys of a tile's terms and each pair's number among them, the same two for its contexts, and the weights.
+Tile = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -83,23 +85,33 @@ class SkipGram:
         for diagonal in np.unique(next_use).tolist():
             yield (block - diagonal) % self.n_blocks, (LEAVING, (diagonal, contexts[next_use == diagonal]))
 
-    def _descend(self, pairs: np.ndarray, terms: np.ndarray, contexts: np.ndarray, random: np.random.Generator) -> None:
-        """One pass over a tile's pairs in random order."""
-        rows, row_weight = self._find(pairs["term"], terms)
-        columns, column_weight = self._find(pairs["context"], contexts)
-        weights = (pairs["weight"] * row_weight * column_weight).astype(np.float32)
+    def _descend(self, pairs: Tile, terms: np.ndarray, contexts: np.ndarray, random: np.random.Generator) -> None:
+        """One pass over a tile's pairs in random order. Beside that order, all is worked out one step at a time."""
+        term_keys, term_codes, context_keys, context_codes, pair_weights = pairs
+        row_of, row_weight = self._find(term_keys, terms)
+        column_of, column_weight = self._find(context_keys, contexts)
+        order = np.flatnonzero((row_weight > 0)[term_codes] & (column_weight > 0)[context_codes])
+        random.shuffle(order)
         # A context is drawn as noise only where it is present. It makes up for the other tiles by being drawn more.
         noise = np.cumsum(contexts["n"] ** 0.75 / np.bitwise_count(contexts["itinerary"]).sum(axis=1))
         term_side, context_side = _AdaGrad(terms), _AdaGrad(contexts)
-        for step in in_chunks(random.permutation(np.flatnonzero(weights)), _STEP_PAIRS):
+        for step in in_chunks(order, _STEP_PAIRS):
+            term, context = term_codes.take(step), context_codes.take(step)
+            rows, columns = row_of.take(term), column_of.take(context)
+            weights = (pair_weights.take(step) * row_weight.take(term) * column_weight.take(context)).astype(np.float32)
             # The pairs of a step share their negative samples, which turns most of the work into matrix products.
-            negatives = np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1])
-            own = term_side.vectors[rows[step]]
-            seen, unseen = context_side.vectors[columns[step]], context_side.vectors[negatives]
-            pull = (weights[step] * _sigmoid(-np.vecdot(own, seen)))[:, None]
-            push = _sigmoid(own @ unseen.T) * (weights[step, None] * (-NEGATIVES / _SHARED_NEGATIVES))
-            term_side.move(rows[step], pull * seen + push @ unseen)
-            context_side.move(np.concatenate([columns[step], negatives]), np.concatenate([pull * own, push.T @ own]))
+            columns = np.append(columns, np.searchsorted(noise, random.random(_SHARED_NEGATIVES) * noise[-1]))
+            own, others = term_side.vectors.take(rows, axis=0), context_side.vectors.take(columns, axis=0)
+            seen, unseen = others[: len(step)], others[len(step) :]
+            pull = (weights * _sigmoid(-np.vecdot(own, seen)))[:, None]
+            push = _sigmoid(own @ unseen.T) * (weights[:, None] * (-NEGATIVES / _SHARED_NEGATIVES))
+            # The copies of the contexts are overwritten by the gains of the terms, and then by their own.
+            seen *= pull
+            seen += push @ unseen
+            term_side.move(rows, seen)
+            np.multiply(pull, own, out=seen)
+            np.matmul(push.T, own, out=unseen)
+            context_side.move(columns, others)
         for block, side in ((terms, term_side), (contexts, context_side)):
             block["vector"], block["squares"] = side.vectors, side.squares
 
@@ -111,6 +123,17 @@ class SkipGram:
         return rows, np.minimum(np.sqrt(rarity) + rarity, 1)[rows] * (known[rows] == keys)
 
 
+def as_tile(terms: np.ndarray, contexts: np.ndarray, weights: np.ndarray) -> Tile:
+    """Distinct pairs of keys in the order of term and context, with each key stored once."""
+    sides = []
+    for keys in (terms, contexts):
+        distinct = np.unique(keys)
+        sides += [distinct, pc.index_in(keys, pa.array(distinct)).to_numpy().astype(np.min_scalar_type(len(distinct)))]
+    term_keys, term_codes, context_keys, context_codes = sides
+    order = np.lexsort((context_codes, term_codes))
+    return term_keys, term_codes[order], context_keys, context_codes[order], weights[order]
+
+
 def departures(items: Iterable[Item]) -> Iterator[Item]:
     """The context rows that leave a seat, as they will wait at the next."""
     return ((seat, (WAITING, thing)) for seat, (kind, thing) in items if kind == LEAVING)
@@ -122,14 +145,16 @@ class _AdaGrad:
     def __init__(self, block: np.ndarray) -> None:
         # Unpickled arrays have a type object of their own, with which add.at takes a path that is ten times slower.
         self.vectors, self.squares = block["vector"].astype(np.float32, order="C"), block["squares"].astype(np.float64)
-        self._columns = np.arange(self.vectors.shape[1])
+        # Two neighbouring numbers are added as one complex number, with the same result in half the steps.
+        self._flat = self.vectors.reshape(-1).view(np.float32 if self.vectors.shape[1] % 2 else np.complex64)
+        self._columns = np.arange(len(self._flat) // len(block))
 
     def move(self, rows: np.ndarray, gains: np.ndarray) -> None:
         """Move ``rows``, which may repeat, along their ``gains``."""
-        width = len(self._columns)
-        np.add.at(self.squares, rows, np.vecdot(gains, gains).astype(np.float64) / width)
+        np.add.at(self.squares, rows, np.vecdot(gains, gains).astype(np.float64) / gains.shape[1])
         gains *= (LEARNING_RATE / np.sqrt(self.squares[rows] + 1e-12)).astype(np.float32)[:, None]
-        np.add.at(self.vectors.reshape(-1), (rows[:, None] * width + self._columns).ravel(), gains.ravel())
+        places = rows[:, None] * len(self._columns) + self._columns
+        np.add.at(self._flat, places.ravel(), gains.ravel().view(self._flat.dtype))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

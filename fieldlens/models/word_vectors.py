@@ -26,7 +26,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldlens.models.skip_gram import PAIRS, TERMS, Item, SkipGram, departures
+from fieldlens.models.skip_gram import PAIRS, TERMS, Item, SkipGram, as_tile, departures
 from fieldlens.models.snapshots import Snapshots
 from fieldlens.operators.corpus import count_terms
 from fieldlens.operators.vectors import as_arrow
@@ -37,7 +37,7 @@ DIMENSION = 100
 WINDOW = 5
 EPOCHS = 10
 MIN_COUNT = 2
-# What one task holds: two blocks of 40 MB at 100 dimensions, and one tile of 160 MB.
+# What one task holds: two blocks of 40 MB at 100 dimensions, and one tile of at most 96 MB.
 BLOCK_TERMS = 100_000
 TILE_PAIRS = 8_000_000
 # Short of those limits, this many pairs times the cube of the blocks balances idle cores against further rounds.
@@ -128,8 +128,7 @@ def _tiles(pairs: DataFrame, n_blocks: int, scratch: Store) -> list[RDD[Item]]:
     """Per diagonal, its tiles at their seats. Later epochs read the first one's shuffle again."""
 
     def pack(tile: pa.Table) -> pa.Table:
-        tile, names = tile.sort_by([("term", "ascending"), ("context", "ascending")]), ["term", "context", "weight"]
-        item = PAIRS, np.rec.fromarrays([tile[name].to_numpy() for name in names], names=names)
+        item = PAIRS, as_tile(*(tile[name].to_numpy() for name in ("term", "context", "weight")))
         return tile.select(["seat", "diagonal"])[:1].append_column("item", [[pickle.dumps(item)]])
 
     packed = pairs.groupBy("seat", "diagonal").applyInArrow(pack, f"{_ITEMS}, diagonal int")

@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from fieldlens.models.projection import distance_map
-from fieldlens.models.skip_gram import PAIRS, SkipGram, departures
+from fieldlens.models.skip_gram import PAIRS, SkipGram, as_tile, departures
 from fieldlens.models.snapshots import Snapshots
 from fieldlens.models.word_vectors import word_vectors
 from fieldlens.plans.lyrics import similarity, terms, terms_sql
@@ -146,6 +147,19 @@ def test_every_tile_trains_once_an_epoch_and_only_the_rows_it_touches_travel(mon
     assert trained == {pair: epochs for pairs in tiles.values() for pair in pairs}
 
 
+def test_a_tile_and_its_training_take_few_bytes_a_pair():
+    model, keys = SkipGram(1, 10**6, 4, 1), np.arange(700)
+    items = list(model.start(0, pa.table({"key": keys, "n": keys + 2, "diagonals": [[0]] * 700})))
+    tile = as_tile(*np.divmod(np.arange(700**2), 700), np.ones(700**2, np.float32))
+    tracemalloc.start()
+    try:
+        *_, (_, (_, terms)) = model.train(0, 0, [*items, *departures(items), (0, (PAIRS, tile))])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert terms["squares"].all() and peak + sum(part.nbytes for part in tile) < 20 * 700**2
+
+
 def test_chosen_words_get_their_exact_neighbors(spark, small_dir, small_vectors):
     songs, unit = songs_of(small_dir), directions(small_vectors)
     counts = Counter(word for song in songs for word in song)
