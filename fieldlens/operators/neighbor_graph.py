@@ -194,12 +194,20 @@ def _packed(vectors: pa.Array) -> pa.Array:
     return pa.array(map(np.ndarray.tobytes, as_matrix(vectors)), pa.binary())
 
 
+def _unpacked(packed: pa.Array) -> np.ndarray:
+    """Packed vectors as a matrix that shares their memory."""
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]].tolist()
+    return np.frombuffer(data[first:last]).reshape(len(packed), -1)
+
+
 def _compare(seats: np.ndarray, n_new: np.ndarray, vectors: pa.Table, degree: int) -> pa.Table:
     """Each node's ``degree`` best links above its floor, from the first ``n_new`` of a row of ``seats`` to all.
 
     A seat is a row number of ``vectors``, or -1. A last row without a node says how many pairs were ``compared``.
     """
-    units = np.frombuffer(b"".join(vectors["packed"].to_pylist())).reshape(len(vectors), -1)
+    units = _unpacked(vectors.combine_chunks()["packed"].chunk(0))
     floors, nodes = vectors["floor"].fill_null(_NO_FLOOR).to_numpy(), vectors["node"].to_numpy()
     pairs, cosines = [np.empty(0, np.int64)], [np.empty(0)]
     with_news = np.argsort(-n_new)[: np.count_nonzero(n_new)]

@@ -1,9 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from fieldlens.operators import cells, neighbors
+from fieldlens.operators import cells, neighbor_graph, neighbors
 from fieldlens.operators.cells import Cones, Splits, meetings
 from fieldlens.operators.neighbor_graph import descend
 from fieldlens.operators.neighbors import cosine_neighbors, nearest_neighbors
@@ -158,3 +160,16 @@ def test_a_row_travels_once_to_a_district_and_meets_all_cells_in_its_reach(spark
     expected = rows_of(boxes.visits(visitors), "id", "cell")
     assert sorted((row.id, cell) for row in visits for cell in row.met) == expected
     assert len(visits) < len(expected) / 3
+
+
+def test_the_vectors_of_a_block_are_compared_without_being_copied():
+    units = np.random.default_rng(5).random((5001, 100)) / 10
+    block = pa.table({"node": range(5001), "packed": map(np.ndarray.tobytes, units), "floor": np.zeros(5001)})[1:]
+    tracemalloc.start()
+    try:
+        links = neighbor_graph._compare(np.array([[0, 4999]]), np.array([2]), block, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert links["cosine"].drop_null().to_pylist() == pytest.approx([units[1] @ units[5000]] * 2)
+    assert peak < units.nbytes / 2
