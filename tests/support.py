@@ -81,6 +81,12 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return look() - before
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that are on disk now."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    return {path for folder in disk.localDirsString() for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns and the same rows in any order, doubles up to rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
