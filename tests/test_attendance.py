@@ -1,5 +1,6 @@
 import math
 import shutil
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -166,3 +167,19 @@ def test_a_selected_model_survives_storage_and_unseen_categories(spark, store, n
     assert dict(SelectedModel.load(store).predict(asked).collect()) == pytest.approx(
         {"0": 0, "2": 20, "unseen": 10}, abs=0.01
     )
+
+
+def numbered_matches(spark, n):
+    """Matches made up for the tests, whose attendance is their number."""
+    columns = [*(f"string(id % 3) AS {name}" for name in CATEGORIES), *(f"int(id % 4) AS {name}" for name in SCORES)]
+    return spark.range(n).selectExpr("string(id) AS match_id", *columns, "int(id) AS attendance")
+
+
+def test_answering_requests_sums_up_the_present_history_once(spark, store, monkeypatch):
+    summed, summarize = [], attendance_models.History.of
+    monkeypatch.setattr(attendance_models.History, "of", lambda matches: summed.append(matches) or summarize(matches))
+    monkeypatch.setattr(Forest, "fit", partial(Forest.fit, trees=2, max_depth=1))
+    for call, n in enumerate((21, 41), 1):
+        answers = attendance.answer_requests(numbered_matches(spark, 1), numbered_matches(spark, n), store)
+        assert rows_of(answers, "avg_attendance", "max_attendance") == [(n // 2, n - 1)]
+        assert len(summed) == call
