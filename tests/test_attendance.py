@@ -13,10 +13,11 @@ from fieldlens.models.selection import CANDIDATES, SelectedModel, Task, cross_va
 from fieldlens.operators.encoding import TargetMeans
 from fieldlens.plans.football import attendance, attendance_models
 from fieldlens.plans.football.views import CATEGORIES, SCORES
+from fieldlens.runtime import materialize_wide
 from fieldlens.sources.store import Store
 from fieldlens.streaming.football import stream_attendance_predictions
 from tests import brute_force
-from tests.support import add_rows, assert_same_rows, read_pandas, rows_of
+from tests.support import add_rows, assert_same_rows, read_pandas, rows_of, shuffle_files
 
 
 @pytest.fixture(scope="module")
@@ -183,3 +184,13 @@ def test_answering_requests_sums_up_the_present_history_once(spark, store, monke
         answers = attendance.answer_requests(numbered_matches(spark, 1), numbered_matches(spark, n), store)
         assert rows_of(answers, "avg_attendance", "max_attendance") == [(n // 2, n - 1)]
         assert len(summed) == call
+
+
+def test_the_shuffle_of_the_history_is_gone_before_training_starts(spark, store, monkeypatch):
+    history, before = numbered_matches(spark, 50).distinct(), shuffle_files(spark)
+    monkeypatch.setattr(attendance_models.AttendanceForest, "train", lambda matches, _: matches)
+    kept = attendance_models.AttendanceForest.load_or_train(history, store)
+    assert shuffle_files(spark) <= before
+    widened = materialize_wide(history, "match_id")
+    assert shuffle_files(spark) <= before
+    assert rows_of(kept) == rows_of(widened) == rows_of(history)
