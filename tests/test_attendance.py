@@ -17,7 +17,7 @@ from fieldlens.runtime import materialize_wide
 from fieldlens.sources.store import Store
 from fieldlens.streaming.football import stream_attendance_predictions
 from tests import brute_force
-from tests.support import add_rows, assert_same_rows, read_pandas, rows_of, shuffle_files
+from tests.support import add_rows, assert_same_rows, read_pandas, rows_of, shuffle_files, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +194,11 @@ def test_the_shuffle_of_the_history_is_gone_before_training_starts(spark, store,
     widened = materialize_wide(history, "match_id")
     assert shuffle_files(spark) <= before
     assert rows_of(kept) == rows_of(widened) == rows_of(history)
+
+
+def test_predicting_shuffles_a_mean_per_category_and_not_the_sums_of_all_folds(spark, at_scale):
+    names = ["a", "b", "c", "d"]
+    categories = [f"string(pmod(hash(id, '{name}'), 2000)) AS {name}" for name in names]
+    rows = spark.range(50_000).selectExpr("id", *categories, "sin(id) AS y")
+    predicted = SelectedModel.fit("ridge", rows, Task("id", names, [], "y")).predict(rows)
+    assert 0 < shuffled_bytes(spark, predicted.agg(F.sum("predicted")).collect) < 150 * 50_000
