@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldlens.models import selection
 from fieldlens.models.forest import Forest
 from fieldlens.models.selection import CANDIDATES, SelectedModel, Task, cross_validate
+from fieldlens.models.trees import in_training_order
 from fieldlens.operators.encoding import TargetMeans
 from fieldlens.plans.football import attendance, attendance_models
 from fieldlens.plans.football.views import CATEGORIES, SCORES
@@ -202,3 +203,10 @@ def test_predicting_shuffles_a_mean_per_category_and_not_the_sums_of_all_folds(s
     rows = spark.range(50_000).selectExpr("id", *categories, "sin(id) AS y")
     predicted = SelectedModel.fit("ridge", rows, Task("id", names, [], "y")).predict(rows)
     assert 0 < shuffled_bytes(spark, predicted.agg(F.sum("predicted")).collect) < 150 * 50_000
+
+
+def test_rows_in_training_order_keep_none_of_the_shuffles_of_their_joins(spark, at_scale):
+    joined, before = spark.range(100).join(spark.range(50, 200), "id"), shuffle_files(spark)
+    ordered = in_training_order(joined, "id", 50)
+    assert shuffle_files(spark) <= before
+    assert rows_of(ordered) == [(number,) for number in range(50, 100)]
