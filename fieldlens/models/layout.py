@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldlens.models.moments import Moments
 from fieldlens.models.projection import principal_components
-from fieldlens.operators.bundles import bundled, unbundled
+from fieldlens.operators.bundles import bundled, bundles_by, packed, unbundled
 from fieldlens.operators.cells import Cells, rows_per_cell
 from fieldlens.operators.neighbors import nearest_neighbors
 from fieldlens.operators.quadtree import PointMasses
@@ -38,12 +39,16 @@ EPOCHS_PER_SWEEP = 30
 # The larger a tile, the more of its points' neighbours move with them. One of this size takes about 100 MB.
 TILE_ROWS = 32_768
 MIN_TILE_ROWS = 1024
+# Tiles exchange positions through shards of about this many points.
+SHARD_ROWS = 65_536
 # A cell of the quadtree is split if it holds more than one in this many of all points.
 MASSES = 8192
 PUSHES_PER_PULL = 5
 START_SPREAD = 2.5
 MAX_MOVE = 4.0
 
+_LETTERS = "shard int, bundle binary, asker int"
+
 log = logging.getLogger(__name__)
 
 
@@ -144,23 +149,39 @@ def _starting_positions(points: Points, seed: int) -> DataFrame:
 def _sweep(positions: DataFrame, edges: DataFrame, tiles: Cells, relaxation: _Relaxation) -> Iterator[DataFrame]:
     """Yield the next positions. Until the block ends, the edge lists stay at the tiles that they were sent to."""
     starts = tiles.place(positions).withColumn("cell", F.col("cell").cast("int"))
-    with cached(_by_tile(edges.join(starts, "id"))) as members:
-        wanted = members.groupBy("cell").applyInArrow(_foreign_ends, starts.select("id", "cell").schema.toNullable())
-        ends = _by_tile(materialize(wanted).join(positions, "id"))
+    n_shards, n_tasks = math.ceil(relaxation.n_points / SHARD_ROWS), task_count(positions.sparkSession)
+    with cached(bundled(edges.join(starts, "id"), "cell").repartitionById(n_tasks, "cell")) as members:
+        letters = members.groupBy("cell").applyInArrow(lambda tile: _to_shards(tile, n_shards), _LETTERS)
+        by_shard = letters.repartitionById(n_tasks, "shard").groupBy("shard")
+        ends = by_shard.applyInArrow(_to_tiles, "cell int, bundle binary").repartitionById(n_tasks, "cell")
         paired, schema = members.groupBy("cell").cogroup(ends.groupBy("cell")), positions.schema.toNullable()
         yield paired.applyInArrow(lambda a, b: relaxation.relax(_tile_edges(a, b)), schema.add("strain", "double"))
 
 
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return bundled(rows, "cell").repartitionById(task_count(rows.sparkSession), "cell")
+def _to_shards(members: pa.Table, n_shards: int) -> pa.Table:
+    """Per shard, a bundle of a tile's positions, and one of the outside points that it needs, with it as ``asker``."""
 
+    def letters(rows: pa.Table, asker: int | None) -> pa.Table:
+        # Ids in order compress to about a byte each.
+        rows = rows.sort_by("id")
+        shards = pd.util.hash_array(rows["id"].to_numpy()) % n_shards
+        bundles = pa.table(bundles_by(rows.append_column("shard", [shards]), "shard"))
+        return bundles.append_column("asker", pa.array([asker] * len(bundles), pa.int32()))
 
-def _foreign_ends(members: pa.Table) -> pa.Table:
-    """``(id, cell)`` for each point outside a tile to which any of its edges lead."""
     points = unbundled(members["bundle"].to_pylist())
-    ends = pc.unique(pc.list_flatten(points["neighbor_id"]))
+    ends = pc.unique(pc.list_flatten(points["neighbor_id"])).drop_null()
     ends = ends.filter(pc.invert(pc.is_in(ends, points["id"])))
-    return pa.table({"id": ends, "cell": pa.repeat(members["cell"][0], len(ends))})
+    questions = [letters(pa.table({"id": ends}), members["cell"][0].as_py())] if len(ends) else []
+    return pa.concat_tables([letters(points.select(["id", "vector"]), None), *questions])
+
+
+def _to_tiles(letters: pa.Table) -> pa.Table:
+    """Per tile that has asked a shard, a bundle of the positions that it needs from there."""
+    known = unbundled(letters["bundle"].filter(letters["asker"].is_null()).to_pylist())
+    ids, questions = pd.Index(known["id"].to_numpy()), letters.drop_null()
+    places = (ids.get_indexer_for(unbundled([asked.as_py()])["id"].to_numpy()) for asked in questions["bundle"])
+    answers = [packed(known.take(rows[rows >= 0])) for rows in places]
+    return pa.table({"cell": questions["asker"], "bundle": pa.array(answers, pa.binary())})
 
 
 def _tile_edges(members: pa.Table, ends: pa.Table) -> pa.Table:

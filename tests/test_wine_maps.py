@@ -191,3 +191,27 @@ def test_a_sweep_shuffles_an_edge_once_and_without_the_positions_of_its_ends(spa
     steps = spark.range(2000).selectExpr("id", "explode(sequence(1, 50)) AS step")
     graph = steps.selectExpr("id", "(id + step * step) % 2000 AS neighbor_id", "abs(sin(id * step)) AS distance")
     assert 0 < shuffled_bytes(spark, lambda: layout.neighbor_layout(points, graph)) < 55 * 200_000
+
+
+def test_tiles_get_the_positions_of_far_neighbors_from_many_shards_in_few_bytes(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(layout, "SHARD_ROWS", 5000, raising=False)
+    points = spark.range(16_000)
+    positions = points.selectExpr("id", "array(sin(id), cos(3 * id)) AS vector")
+    ends = "transform(sequence(1, 40), step -> (id + step * step) % 16000) AS neighbor_id"
+    edges = points.selectExpr("id", ends, "array_repeat(1D, 40) AS strength").repartition(8, "id")
+
+    class EndErrors:
+        n_points = 16_000
+
+        def relax(self, edges):
+            errors = np.stack(edges["neighbor_vector"].to_numpy())[:, 0] - np.sin(edges["neighbor_id"].to_numpy())
+            return edges.select(["id", "vector"]).append_column("strain", [np.abs(errors)])
+
+    def sweep():
+        with layout._sweep(positions, edges, tiles, EndErrors()) as moved:
+            assert moved.where("strain < 1e-9").count() == 40 * 16_000
+
+    tiles = layout.Cells.fit(positions, 16_000, 2, 1000, 1)
+    with layout.cached(edges):
+        edges.count()
+        assert 0 < shuffled_bytes(spark, sweep) < 360 * 16_000
