@@ -21,6 +21,8 @@ NEGATIVES = 5
 LEARNING_RATE = 0.1
 # Terms above about this share of the text are weighted down, as by word2vec's subsampling.
 FREQUENT_SHARE = 1e-3
+# Rows are handed on in pieces of this many, so that no block is ever read, copied or serialised whole on its way.
+PIECE_ROWS = 2048
 
 # The kinds of things at a seat: its term block, a tile's pairs, context rows that wait there, and those that leave.
 TERMS, PAIRS, WAITING, LEAVING = "terms", "pairs", "waiting", "leaving"
@@ -56,34 +58,34 @@ class SkipGram:
         is_needed, diagonals = np.zeros((len(members), self.n_blocks), bool), members["diagonals"]
         is_needed[pc.list_parent_indices(diagonals), pc.list_flatten(diagonals)] = True
         contexts["itinerary"] = np.packbits(is_needed, axis=1)
-        yield block, (TERMS, terms)
+        yield from ((block, (TERMS, piece)) for piece in in_chunks(terms, PIECE_ROWS))
         yield from self._dispatch(contexts[is_needed.any(axis=1)], block, after=-1)
 
     def train(self, number: int, seat: int, items: Iterable[Item]) -> Iterator[Item]:
         """Round ``number`` at a seat. What has left in the round before is dropped, and all else is handed on."""
-        diagonal, held, due = number % self.n_blocks, {}, []
+        diagonal, held, due = number % self.n_blocks, {TERMS: [], PAIRS: []}, []
         for _, (kind, thing) in items:
             if kind == WAITING and thing[0] == diagonal:
                 due.append(thing[1])
             elif kind == WAITING:
                 yield seat, (WAITING, thing)
             elif kind != LEAVING:
-                held[kind] = thing
+                held[kind].append(thing)
+        terms = _joined(held[TERMS]) if held[TERMS] else np.empty(0)
         if due:
-            contexts = np.concatenate(due)
-            contexts = contexts[np.argsort(contexts["key"])]
-            if TERMS in held:
-                self._descend(held[PAIRS], held[TERMS], contexts, np.random.default_rng([self.seed, number, seat]))
+            contexts = _joined(due)
+            if len(terms):
+                self._descend(held[PAIRS].pop(), terms, contexts, np.random.default_rng([self.seed, number, seat]))
             yield from self._dispatch(contexts, (seat + diagonal) % self.n_blocks, after=diagonal)
-        if TERMS in held:
-            yield seat, (TERMS, held[TERMS])
+        yield from ((seat, (TERMS, piece)) for piece in in_chunks(terms, PIECE_ROWS))
 
     def _dispatch(self, contexts: np.ndarray, block: int, after: int) -> Iterator[Item]:
         """Address each row of a context block to the seat of the next diagonal that needs it."""
         is_needed = np.unpackbits(contexts["itinerary"], axis=1, count=self.n_blocks)
         next_use = (after + 1 + np.roll(is_needed, -after - 1, axis=1).argmax(axis=1)) % self.n_blocks
         for diagonal in np.unique(next_use).tolist():
-            yield (block - diagonal) % self.n_blocks, (LEAVING, (diagonal, contexts[next_use == diagonal]))
+            for rows in in_chunks(np.flatnonzero(next_use == diagonal), PIECE_ROWS):
+                yield (block - diagonal) % self.n_blocks, (LEAVING, (diagonal, contexts.take(rows)))
 
     def _descend(self, pairs: Tile, terms: np.ndarray, contexts: np.ndarray, random: np.random.Generator) -> None:
         """One pass over a tile's pairs in random order. Beside that order, all is worked out one step at a time."""
@@ -139,6 +141,18 @@ def departures(items: Iterable[Item]) -> Iterator[Item]:
     return ((seat, (WAITING, thing)) for seat, (kind, thing) in items if kind == LEAVING)
 
 
+def _joined(pieces: list[np.ndarray]) -> np.ndarray:
+    """The rows of all ``pieces`` in the order of their keys. The list is emptied, so that no row is held twice."""
+    places = np.argsort(np.argsort(np.concatenate([piece["key"] for piece in pieces]), kind="stable"))
+    rows = np.empty(len(places), pieces[0].dtype)
+    # Records are copied much faster as plain bytes than field by field.
+    plain = np.dtype((np.void, rows.itemsize))
+    while pieces:
+        places, own = np.split(places, [len(places) - len(pieces[-1])])
+        rows.view(plain)[own] = pieces.pop().view(plain)
+    return rows
+
+
 class _AdaGrad:
     """A working copy of some rows' vectors, each with a rate that falls with all the gains it has had."""
 

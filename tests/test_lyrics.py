@@ -1,3 +1,4 @@
+import pickle
 import tracemalloc
 from collections import Counter
 from itertools import pairwise
@@ -218,3 +219,13 @@ def test_a_map_of_points_in_a_plane_keeps_their_distances(count):
     np.testing.assert_allclose(
         brute_force.distances(positions, positions), brute_force.distances(points, points), atol=1e-9
     )
+
+
+def test_a_large_block_is_handed_on_in_small_pieces_that_may_come_in_any_order():
+    model, keys = SkipGram(1, 10**6, 100, 1), np.arange(20_000)
+    started = list(model.start(0, pa.table({"key": keys, "n": keys + 2, "diagonals": [[0]] * len(keys)})))
+    items = [*started, *departures(started), (0, (PAIRS, as_tile(keys, keys[::-1], np.ones(len(keys), np.float32))))]
+    sent = list(map(pickle.dumps, items))
+    first, second = ([*map(pickle.dumps, model.train(0, 0, map(pickle.loads, order)))] for order in (sent, sent[::-1]))
+    assert max(map(len, [*sent, *first])) < 1 << 20
+    assert first == second
