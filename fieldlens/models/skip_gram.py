@@ -162,13 +162,23 @@ class _AdaGrad:
         # Two neighbouring numbers are added as one complex number, with the same result in half the steps.
         self._flat = self.vectors.reshape(-1).view(np.float32 if self.vectors.shape[1] % 2 else np.complex64)
         self._columns = np.arange(len(self._flat) // len(block))
+        self._first_turns = np.empty(len(block), int)
 
     def move(self, rows: np.ndarray, gains: np.ndarray) -> None:
         """Move ``rows``, which may repeat, along their ``gains``."""
         np.add.at(self.squares, rows, np.vecdot(gains, gains).astype(np.float64) / gains.shape[1])
         gains *= (LEARNING_RATE / np.sqrt(self.squares[rows] + 1e-12)).astype(np.float32)[:, None]
-        places = rows[:, None] * len(self._columns) + self._columns
-        np.add.at(self._flat, places.ravel(), gains.ravel().view(self._flat.dtype))
+        # A row's first gain is added as a whole vector. Only its repeats need the slower addition number by number.
+        turns = np.arange(len(rows))
+        self._first_turns[rows] = len(rows)
+        np.minimum.at(self._first_turns, rows, turns)
+        first_turns = self._first_turns.take(rows)
+        moved = gains.take(first_turns, axis=0)
+        moved += self.vectors.take(rows, axis=0)
+        self.vectors[rows] = moved
+        repeats = np.flatnonzero(first_turns != turns)
+        places = rows.take(repeats)[:, None] * len(self._columns) + self._columns
+        np.add.at(self._flat, places.ravel(), gains.take(repeats, axis=0).ravel().view(self._flat.dtype))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

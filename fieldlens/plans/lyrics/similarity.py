@@ -63,8 +63,11 @@ def lyrics_similar_words(
     leading = count_terms(corpus).orderBy(F.desc("n"), "term").limit(frequent).select("term")
     similar = similar_words(leading.union(name_list(spark, "term", probes)).distinct(), vectors)
     answers = materialize(similar.toDF("probe", "rank", "neighbor", "cosine"))
+    # The few vectors that are shown are picked out in one scan, so the vocabulary is neither copied nor shuffled.
+    named = answers.select(F.explode(F.array("probe", "neighbor")).alias("term"))
+    shown = materialize(vectors.join(F.broadcast(named), "term", "left_semi"))
     for side in ("probe", "neighbor"):
-        answers = lookup(answers, vectors.toDF(side, f"{side}_vector"), side)
+        answers = answers.join(shown.toDF(side, f"{side}_vector"), side, "left")
     return answers.select("probe", "rank", "neighbor", "cosine", "probe_vector", "neighbor_vector")
 
 

@@ -16,7 +16,7 @@ from fieldlens.plans.lyrics import similarity, terms, terms_sql
 from fieldlens.runtime import small_frame
 from fieldlens.sources.files import read_text_files
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql, session_settings
+from tests.support import add_rows, assert_same_rows, rows_of, run_sql, session_settings, shuffled_bytes
 
 
 def directions(vectors):
@@ -229,3 +229,16 @@ def test_a_large_block_is_handed_on_in_small_pieces_that_may_come_in_any_order()
     first, second = ([*map(pickle.dumps, model.train(0, 0, map(pickle.loads, order)))] for order in (sent, sent[::-1]))
     assert max(map(len, [*sent, *first])) < 1 << 20
     assert first == second
+
+
+def test_answering_probes_shuffles_only_the_vectors_that_it_shows(spark, at_scale, tmp_path, monkeypatch):
+    # The song and the vectors are made up for the test.
+    add_rows(tmp_path, "lexicon", [])
+    data_dir = add_rows(tmp_path, "track_files", [{"file_id": 1, "file_text": "lalala"}])
+    vector = "transform(sequence(1, 100), place -> float(sin(hash(id, place)))) AS vector"
+    vectors = spark.range(10_000).selectExpr("string(id) AS term", vector)
+    monkeypatch.setattr(similarity, "_vectors_of", lambda *_: vectors)
+    answers = similarity.lyrics_similar_words(spark, data_dir, probes=["7"])
+    assert shuffled_bytes(spark, answers.collect) < 10 * 10_000
+    assert rows_of(answers, "probe", "rank") == [*(("7", rank) for rank in range(1, 6)), ("lalala", 0)]
+    assert answers.where("size(probe_vector) = 100 AND size(neighbor_vector) = 100").count() == 5
