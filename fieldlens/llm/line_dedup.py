@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -36,12 +35,14 @@ from fieldlens.llm.columns import (
     text_of,
     words_of,
 )
-from fieldlens.llm.scratch import Stash, scratch, stored
+from fieldlens.llm.scratch import Stash, counted_ids, scratch, stored
 from fieldlens.operators.joins import union_all
 from fieldlens.runtime import cached
 
 # Tokens are counted in this many hash buckets, so the rarity table has a fixed size. Any order keeps the join exact.
 RARITY_BUCKETS = 1 << 18
+# 2 ** 3 buckets are counted in one row. Few, wide rows stay in the processor's cache and cost less to shuffle.
+COUNTER_BITS = 3
 FIRST_PARTNERS, PARTNER_GROWTH = 1, 32
 # From this many tokens on, a sketch of 64 bits stops telling unrelated sets apart, and it gets 64 more.
 WIDE_SKETCH_TOKENS = 72
@@ -51,6 +52,7 @@ COMMON_FACTOR, PAIRED_CLASSES = 64, 5
 # A line is named by its document and its slot: the line number in the upper half, a hash of the line in the lower.
 _PLACE = ["doc_id", "slot"]
 _SET = ["set_hash", "parity"]
+_SINGLE_BITS = [*(1 << bit for bit in range(63)), -1 << 63]
 
 log = logging.getLogger(__name__)
 
@@ -109,19 +111,33 @@ def _token_sets(texts: DataFrame) -> DataFrame:
 
 def _rarity_table(token_sets: DataFrame) -> tuple[Column, int]:
     """A constant array with each bucket's frequency level, 0 to 127, over all lines, and the lowest common key."""
-    tokens = token_sets.select(F.explode("tokens").alias("token"))
-    counts = tokens.groupBy(_bucket(F.col("token")).alias("bucket")).count()
+    counts = _bucket_counts(token_sets)
     level = F.least(F.ceil(2.5 * F.log2("count")), F.lit(127))
     levels = [0] * RARITY_BUCKETS
     for entry in counts.agg(F.collect_list(128 * F.col("bucket") + level)).first()[0]:
         levels[entry // 128] = entry % 128
     mean = sum(2 ** (level / 2.5) for level in levels if level) / RARITY_BUCKETS
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
-    return table, min(math.ceil(2.5 * math.log2(COMMON_FACTOR * max(mean, 1))), 127) << 56
+    return _constant_array(levels), min(math.ceil(2.5 * math.log2(COMMON_FACTOR * max(mean, 1))), 127) << 56
+
+
+def _constant_array(numbers: list[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
+def _bucket_counts(token_sets: DataFrame) -> DataFrame:
+    """The ``count`` of tokens in each ``bucket`` that has any."""
+    bucket, width = _bucket(F.col("token")), 1 << COUNTER_BITS
+    one_hot = F.call_function("shiftleft", F.lit(1), bucket.bitwiseAND(width - 1).cast("int"))
+    tokens = token_sets.select(F.explode("tokens").alias("token"))
+    marks = tokens.select(F.shiftright(bucket, COUNTER_BITS).alias("row"), one_hot.alias("mark"))
+    counters = F.array(*(F.sum(F.shiftright("mark", column).bitwiseAND(1)) for column in range(width)))
+    rows = marks.groupBy("row").agg(counters.alias("counters"))
+    cells = rows.select("row", F.posexplode("counters").alias("column", "count")).where("count > 0")
+    return cells.select((width * F.col("row") + F.col("column")).alias("bucket"), "count")
 
 
 def _bucket(token_hash: Column) -> Column:
-    return token_hash.bitwiseAND(RARITY_BUCKETS - 1).cast("int")
+    return token_hash.bitwiseAND(RARITY_BUCKETS - 1)
 
 
 def _sketches(token_sets: DataFrame, rarity: Column, common: int, share: Fraction) -> DataFrame:
@@ -135,11 +151,12 @@ def _sketches(token_sets: DataFrame, rarity: Column, common: int, share: Fractio
         level = F.coalesce(rarity[_bucket(token)], F.lit(0))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
 
-    def parity(flips: Callable[[Column], Column]) -> Column:
-        """64 bits, of which each token with ``flips`` 1 has flipped the one that its lowest six bits name."""
+    def parity(lowest: int) -> Column:
+        """64 bits. A token whose last seven bits are ``lowest`` or more flips the one that its last six name."""
+        masks = _constant_array([_SINGLE_BITS[end % 64] if end >= lowest else 0 for end in range(128)])
 
         def flip(bits: Column, key: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(key), key.bitwiseAND(63).cast("int")))
+            return bits.bitwiseXOR(masks[key.bitwiseAND(127)])
 
         return F.aggregate("keys", F.lit(0).cast("bigint"), flip)
 
@@ -153,8 +170,8 @@ def _sketches(token_sets: DataFrame, rarity: Column, common: int, share: Fractio
         *_PLACE,
         size.alias("size"),
         F.xxhash64("keys").alias("set_hash"),
-        parity(lambda _: F.lit(1).cast("bigint")).alias("parity"),
-        F.when(size >= WIDE_SKETCH_TOKENS, parity(lambda key: F.shiftright(key, 6).bitwiseAND(1))).alias("half_parity"),
+        parity(0).alias("parity"),
+        F.when(size >= WIDE_SKETCH_TOKENS, parity(64)).alias("half_parity"),
         F.transform(F.slice("keys", 1, (spare + 2).cast("int")), lambda key: F.hash(key)).alias("prefix"),
         F.when(F.col("keys")[spare] >= common, n_rare).alias("first_common"),
     )
@@ -178,15 +195,19 @@ def _postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """
     size, position = F.col("size"), F.col("position")
     smallest = size - _floor_of(size, 1 - share)
-    largest = F.least(size, _floor_of(size - position, (1 + share) / share) - size)
-    classes = F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(largest)))
-    tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
-    leading = tokens.where(position <= size - smallest)
+    classes = F.sequence(F.floor(F.log2(smallest)), F.floor(F.log2(size)))
+    classed = sets.withColumn("size_class", F.explode_outer(classes))
+    # The smallest partner in a class needs the least overlap, and so the most tokens of the prefix.
+    both_sizes = size + F.greatest(smallest, F.call_function("shiftleft", F.lit(1), F.col("size_class").cast("int")))
+    overlap = both_sizes - _floor_of(both_sizes, 1 / (1 + share))
+    leading = F.slice("prefix", 1, (size - overlap + 1).cast("int"))
+    tokens = classed.select("*", F.posexplode_outer(leading).alias("position", "token"))
     # Sets so small that one shared token can make them similar are never paired.
     is_paired = F.col("size_class").between(math.floor(math.log2(1 / share)) + 1, PAIRED_CLASSES - 1)
     later = F.when(is_paired & (position >= F.col("first_common")), F.slice("prefix", position + 2, size))
-    classed = leading.withColumn("size_class", F.explode_outer(classes)).withColumn("second", F.explode_outer(later))
-    keyed = classed.withColumn("token", F.hash("token", "size_class", "second"))
+    # Keys without a sign differ in four bytes instead of eight, which halves the passes of the join's sorts.
+    key = F.hash("token", "size_class", "second").bitwiseAND(0xFFFFFFFF)
+    keyed = tokens.withColumn("second", F.explode_outer(later)).withColumn("token", key)
     # With the columns in the table's own order, both sides of the self-join have the same plan and share one shuffle.
     return keyed.drop("set_hash", "prefix", "first_common", "size_class", "second")
 
@@ -195,8 +216,9 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stas
     """Tables with the places of those distinct token sets to which an earlier set is similar."""
     postings, could_match = _postings(sets, share), _could_match(share)
     own, other = (F.struct(*(F.col(f"{side}.{name}") for name in _PLACE)) for side in ("own", "other"))
+    is_another = (F.col("own.slot") != F.col("other.slot")) | (F.col("own.doc_id") != F.col("other.doc_id"))
     # A semi-join stops at the first partner and emits no pair. Few postings are left after it.
-    paired = postings.alias("own").join(postings.alias("other"), could_match & (own != other), "left_semi")
+    paired = postings.alias("own").join(postings.alias("other"), is_another & could_match, "left_semi")
     # Any numbering of a token's holders will do. Numbering them within each stored split cuts up hot tokens.
     holders = Window.partitionBy("token", "split").orderBy(*_PLACE)
     live = stash(paired).withColumn("split", F.spark_partition_id())
@@ -205,16 +227,20 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, share: Fraction, stas
     if last_turn is None:
         return []
 
-    lines = stash(_lines_at(live.select(*_PLACE), texts))
-    matched, unmatched, done, until = [], live, 0, FIRST_PARTNERS
+    lines = stash(_lines_at(live.select(*_PLACE), texts, stash))
+    splits = live.where("turn = 1").groupBy("token").agg(F.count("*").alias("n_splits"))
+    seekers = live.join(stash(splits.where("n_splits > 1")), "token", "left")
+    matched, unmatched, done, until = [], seekers, 0, FIRST_PARTNERS
     while done < last_turn:
         log.info("comparing lines with holders %d to %d of their rarest tokens", done + 1, until)
         partners = live.where(F.col("turn").between(done + 1, until))
-        candidates = unmatched.alias("own").join(partners.alias("other"), could_match & (other < own))
+        # Unless its token is cut up, a holder has met all earlier ones once the turns before its own are done.
+        waiting = unmatched.where((F.col("turn") > done + 1) | F.col("n_splits").isNotNull())
+        candidates = waiting.alias("own").join(partners.alias("other"), could_match & (other < own))
         both_sizes = (F.col("own.size") + F.col("other.size")).alias("both_sizes")
         pairs = candidates.select(own.alias("later"), other.alias("earlier"), both_sizes).distinct()
         matched.append(stash(_verified(pairs, lines, share)))
-        unmatched = live.join(union_all(matched), _PLACE, "left_anti")
+        unmatched = seekers.join(union_all(matched), _PLACE, "left_anti")
         done, until = until, until * PARTNER_GROWTH
     return matched
 
@@ -248,9 +274,10 @@ def _reaches(overlap: Column, both_sizes: Column, share: Fraction) -> Column:
     return overlap * float(share.numerator + share.denominator) >= both_sizes * float(share.numerator)
 
 
-def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _lines_at(places: DataFrame, texts: DataFrame, stash: Stash) -> DataFrame:
     """The ``line`` at each ``place``."""
-    wanted = texts.join(places.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")), "doc_id")
+    by_document = stash(places.groupBy("doc_id").agg(F.collect_set("slot").alias("slots")))
+    wanted = texts.join(counted_ids(by_document), "doc_id", "left_semi").join(by_document, "doc_id")
 
     def chosen(lines: Column) -> Column:
         slots = F.array_intersect(_slots(lines), "slots")
@@ -263,7 +290,7 @@ def _lines_at(places: DataFrame, texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     """The places of the ``later`` lines that really are similar to an ``earlier`` line that they are paired with."""
     both = pairs.join(lines.toDF("earlier", "theirs"), "earlier").join(lines.toDF("later", "ours"), "later")
-    overlap = F.size(F.array_intersect(words_of(F.col("ours")), words_of(F.col("theirs"))))
+    overlap = F.size(F.array_intersect(words_of(F.col("ours")), split_at_blanks(F.col("theirs"))))
     similar = both.where(_reaches(overlap, F.col("both_sizes"), share))
     return similar.select("later.*").distinct()
 

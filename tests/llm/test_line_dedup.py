@@ -3,12 +3,13 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldlens.llm import jobs, line_dedup
 from fieldlens.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, rows_frame, with_clashing_columns, words
-from tests.support import assert_same_rows, read_pandas, rows_of
+from tests.support import assert_same_rows, read_pandas, rows_of, session_settings, shuffled_bytes
 
 
 def assert_exact(result, texts, threshold):
@@ -36,6 +37,29 @@ def test_lines_of_common_tokens_only_are_spread_over_many_join_keys(spark):
     assert max(holders) < len(lines) / 25 / 5 and sum(n * n for n in holders) < 50 * len(lines)
 
 
+def test_holders_of_a_token_meet_although_they_are_stored_in_different_splits(spark):
+    texts = [f"{prose(30, seed)} {ending}" for seed in range(4) for ending in ("first", "second")]
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1, "spark.sql.files.maxPartitionBytes": "1m"}):
+        assert_exact(dedup_lines(documents(spark, texts)), texts, 0.8)
+
+
+def test_every_token_is_counted_and_a_bucket_shuffles_only_a_few_bytes(spark):
+    tokens = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda number: F.xxhash64("id", number))
+    token_sets = spark.range(20_000, numPartitions=2).select(tokens.alias("tokens"))
+    assert shuffled_bytes(spark, lambda: line_dedup._rarity_table(token_sets)) < 16 * line_dedup.RARITY_BUCKETS
+    buckets = token_sets.select(F.explode("tokens")).select(line_dedup._bucket(F.col("col")).alias("bucket"))
+    counts, expected = line_dedup._bucket_counts(token_sets), buckets.groupBy("bucket").count()
+    assert counts.toArrow().sort_by("bucket").to_pydict() == expected.toArrow().sort_by("bucket").to_pydict()
+
+
+def test_texts_without_a_line_to_verify_are_not_shuffled_for_the_search(spark, at_scale):
+    long_word = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(500)), lambda n: F.hex(F.xxhash64("id", n))), "")
+    unrelated = spark.range(2, 1002).select(F.col("id").alias("doc_id"), long_word.alias("text"))
+    docs, results = documents(spark, ["p q r s t", "p q r s"]).select("doc_id", "text").union(unrelated), []
+    assert shuffled_bytes(spark, lambda: results.append(dedup_lines(docs))) < 2_000_000
+    assert rows_of(results[0].where("n_removed > 0"), "doc_id", "removed_lines") == [(1, [0])]
+
+
 def test_odd_texts_long_lines_a_large_group_and_the_threshold_itself(spark):
     common, long = prose(30, 2), prose(20_000, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "p q r s t", "s r q p p", "p q r"]
